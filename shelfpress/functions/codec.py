@@ -1,0 +1,64 @@
+"""Picture conversion inside tasks, through the system's GD graphics library."""
+
+from __future__ import annotations
+
+import ctypes
+from ctypes import c_int, c_void_p
+from ctypes.util import find_library
+
+from shelfpress.functions.images import SIGNATURES, read_pixel_size
+
+# A header may claim any size. Decoding takes four bytes per pixel, so larger pictures are left alone.
+MAX_PIXELS = 50_000_000
+
+
+def load_library(name: str, *returning_pointers: str) -> ctypes.CDLL:
+    """A shared library of this machine, with the named functions declared to return pointers."""
+    path = find_library(name)
+    if path is None:
+        raise RuntimeError(f"This job needs the system library lib{name} on every executor.")
+    library = ctypes.CDLL(path)
+    # A subclass is handed back as it is, whereas a plain c_void_p would become an int and lose its width.
+    pointer = type("Pointer", (c_void_p,), {})
+    for function in returning_pointers:
+        getattr(library, function).restype = pointer
+    return library
+
+
+class Codec:
+    """Create one per task. Every method gives None for content that is not a whole, readable picture."""
+
+    def __init__(self) -> None:
+        readers = (f"gdImageCreateFrom{name}Ptr" for name in ("Jpeg", "Png", "Webp"))
+        self._gd = load_library("gd", *readers, "gdImageJpegPtr", "gdImageWebpPtrEx")
+
+    def to_webp(self, content: bytes, quality: int) -> bytes | None:
+        return self._convert(content, self._gd.gdImageWebpPtrEx, quality)
+
+    def to_jpeg(self, content: bytes, quality: int = 90) -> bytes | None:
+        if _whole_format(content) == "jpeg":
+            return content
+        return self._convert(content, self._gd.gdImageJpegPtr, quality)
+
+    def _convert(self, content: bytes, encode, quality: int) -> bytes | None:
+        gd, found = self._gd, _whole_format(content)
+        picture = found and getattr(gd, f"gdImageCreateFrom{found.title()}Ptr")(len(content), content)
+        if not picture:
+            return None
+        size = c_int()
+        gd.gdImagePaletteToTrueColor(picture)
+        encoded = encode(picture, ctypes.byref(size), quality)
+        converted = ctypes.string_at(encoded, size.value) if encoded else None
+        gd.gdFree(encoded)
+        gd.gdImageDestroy(picture)
+        return converted
+
+
+def _whole_format(content: bytes) -> str | None:
+    if content[:4] == b"RIFF" and content[8:12] == b"WEBP":
+        return "webp"
+    width, height = read_pixel_size(content) or (0, 0)
+    for name, (first, last) in SIGNATURES.items():
+        if content.startswith(first) and content.endswith(last) and 0 < width * height <= MAX_PIXELS:
+            return name
+    return None

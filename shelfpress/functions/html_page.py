@@ -8,8 +8,7 @@ copy inline elements that were left unclosed, nor move stray content out of tabl
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
 
@@ -50,14 +49,27 @@ _END_CLOSES = {
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _TEXT = r"(?:[^<]++|<(?![a-z!?]|/.))++"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
-_RAW = rf"<(?P<raw>{_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>(.*?)(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)"
-_TOKEN = re.compile(rf"({_TEXT})|{_RAW}|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)|({_COMMENT})", _FLAGS)
+_COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
+_NAME = r"[a-z][^\s/>]*+"
+# Must follow exactly one other capturing group, as it refers to its own first one by number.
+_RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\2[\s/>]))*+)[^>]*+>?"
+_TOKEN = re.compile(rf"({_TEXT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|({_COMMENT})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#([xX])?0*([0-9a-fA-F]+);?|[0-9A-Za-z]+[;=]?)")
 _WORD = re.compile(r"\S+", re.ASCII)
 
 
+def start_tag_pattern(tags: Collection[str | None]) -> str:
+    """A pattern for ``regexp_extract_all`` whose first group finds the real start tags with these names.
+
+    None stands for any name. Comments, scripts and cut-off tags are stepped over and give empty matches.
+    """
+    names = _NAME if None in tags else "|".join(sorted(map(re.escape, tags)))
+    plain = rf"(?!<(?:{_TEXT_ONLY})[\s/>])"
+    other = rf"</{_NAME}{_ATTRIBUTES}>?|(?!<(?:{names}|{_TEXT_ONLY})[\s/>])<{_NAME}{_ATTRIBUTES}>?"
+    return rf"(?is)\G(?:{_TEXT}|{other}|{_COMMENT})*+(?:({plain}<{_NAME}{_ATTRIBUTES}>)|{_RAW})"
+
+
 def _decode(text: str, in_attribute: bool = False) -> str:
     def character(entity: re.Match) -> str:
         # In an attribute, "&copy=1" is part of a query string and not a copyright sign.
@@ -108,7 +120,7 @@ class Element:
 
 def _nest(html: str) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
-    elements, stack, open_tags = [], [Element("")], Counter()
+    elements, stack, open_tags = [], [Element("")], {}
 
     def close(ended: set[str], shields: set[str]) -> bool:
         if not open_tags.keys().isdisjoint(ended):
@@ -165,27 +177,12 @@ def _nest(html: str) -> list[Element]:
 
 
 class Page:
-    """One page, read only as deeply as the questions asked of it require."""
+    """The elements of one page."""
 
     def __init__(self, html: str) -> None:
-        self._html = html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html
-        self._elements: list[Element] | None = None
+        self._elements = _nest(html.replace("\r\n", "\n").replace("\r", "\n"))
 
-    def elements(self, selector: Selector) -> Iterator[Element]:
-        """The matching elements with their content, in document order."""
-        if self._elements is None:
-            self._elements = _nest(self._html)
+    def select(self, selector: Selector) -> Iterator[Element]:
+        """The matching elements in document order."""
         tag = selector.tag
         return (each for each in self._elements if (tag is None or each.tag == tag) and each.matches(selector))
-
-    def tags(self, selector: Selector) -> Iterator[Element]:
-        """The matching elements for their attributes only, which is several times faster."""
-        if self._elements is not None:
-            return self.elements(selector)
-        name = re.escape(selector.tag) if selector.tag else r"[a-z][^\s/>]*+"
-        wanted = rf"<{name}(?=[\s/])" if selector.attribute else rf"<{name}(?=[\s/>])"
-        other = rf"(?!{wanted}|<(?:{_TEXT_ONLY})[\s/>])</?[a-z][^\s/>]*+{_ATTRIBUTES}>?"
-        scan = rf"(?:{_TEXT}|{other}|{_COMMENT})*+(?:{_RAW}|{wanted}({_ATTRIBUTES})(>?)|\Z)"
-        found = re.findall(scan, self._html, _FLAGS)
-        elements = (Element(selector.tag, attributes) for _, _, attributes, whole in found if whole)
-        return (each for each in elements if each.matches(selector))

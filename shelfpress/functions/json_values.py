@@ -40,6 +40,14 @@ def parse(text: Column) -> Column:
     return F.get(_read_whole(text), 0)
 
 
+def once(parsed: Column) -> Column:
+    """Use as ``withColumn(name, once(...))`` to have a costly value computed one time per row.
+
+    Behind a plain projection, the optimizer copies it into every filter and join key that mentions it.
+    """
+    return F.explode(F.array(parsed))
+
+
 def elements(value: Column) -> Column:
     """The values in an array; null for anything else."""
     return F.from_json(value, "array<string>", _STRICT)

@@ -1,0 +1,129 @@
+"""Drawing one catalogue document as a PDF inside a task, through the system's Cairo and Pango libraries."""
+
+from __future__ import annotations
+
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from ctypes import c_double
+from functools import partial
+
+from shelfpress.functions.codec import Codec, load_library
+from shelfpress.functions.images import read_pixel_size
+
+# Lengths are in points. Photos stand three to a row on the left, and the text to the right of them.
+MM = 72 / 25.4
+PAPER_WIDTH, PAPER_HEIGHT = 400 * MM, 720 * MM
+GAP = 10 * MM
+PHOTO_SIZE, PHOTOS_PER_ROW = 80 * MM, 3
+TEXT_LEFT = 2 * GAP + PHOTOS_PER_ROW * PHOTO_SIZE
+
+# A card is its pictures and its paragraphs, each with a font size. A strip is a height and how to draw at a y.
+Card = tuple[list[bytes], list[tuple[str, int]]]
+Strip = tuple[float, Callable[[float], None]]
+
+
+def _points(*lengths: float) -> list[c_double]:
+    return [c_double(length) for length in lengths]
+
+
+class Printer:
+    """Create one per task."""
+
+    def __init__(self) -> None:
+        self._codec = Codec()
+        self._lib = load_library(
+            "pangocairo-1.0",
+            "cairo_pdf_surface_create_for_stream",
+            "cairo_image_surface_create",
+            "cairo_create",
+            "pango_cairo_create_layout",
+            "pango_font_description_from_string",
+            "pango_layout_get_line_readonly",
+        )
+
+    def print(self, heading: str, cards: list[Card]) -> tuple[bytes, int]:
+        """The PDF and its number of pages. A card is split only if it is taller than a page."""
+        lib, written = self._lib, []
+
+        @ctypes.CFUNCTYPE(ctypes.c_int, ctypes.c_void_p, ctypes.c_void_p, ctypes.c_uint)
+        def write(_, data: int, length: int) -> int:
+            written.append(ctypes.string_at(data, length))
+            return 0
+
+        with ExitStack() as self._cleanup:
+            surface = lib.cairo_pdf_surface_create_for_stream(write, None, *_points(PAPER_WIDTH, PAPER_HEIGHT))
+            self._cleanup.callback(lib.cairo_surface_destroy, surface)
+            self._canvas = lib.cairo_create(surface)
+            self._cleanup.callback(lib.cairo_destroy, self._canvas)
+
+            blocks = [[list(self._lines(heading, 28, GAP))]]
+            for pictures, paragraphs in cards:
+                lines = [line for text, size in paragraphs for line in self._lines(text, size, TEXT_LEFT)]
+                blocks.append([list(self._photo_rows(pictures)), lines])
+            pages = _paginate(blocks)
+            for page in pages:
+                for draw in page:
+                    draw()
+                lib.cairo_show_page(self._canvas)
+        return b"".join(written), len(pages)
+
+    def _lines(self, text: str, size: int, left: float) -> Iterator[Strip]:
+        lib = self._lib
+        layout = lib.pango_cairo_create_layout(self._canvas)
+        self._cleanup.callback(lib.g_object_unref, layout)
+        font = lib.pango_font_description_from_string(f"Sans {size}px".encode())
+        lib.pango_layout_set_font_description(layout, font)
+        lib.pango_font_description_free(font)
+        # Pango counts in 1024ths of a point. Wrap mode 2 breaks within a word that fits on no line.
+        lib.pango_layout_set_width(layout, int((PAPER_WIDTH - GAP - left) * 1024))
+        lib.pango_layout_set_wrap(layout, 2)
+        lib.pango_layout_set_text(layout, text.replace("\0", "").encode(), -1)
+
+        def draw(number: int, top: float) -> None:
+            lib.cairo_move_to(self._canvas, *_points(left, top + size))
+            lib.pango_cairo_show_layout_line(self._canvas, lib.pango_layout_get_line_readonly(layout, number))
+
+        return ((size * 1.6, partial(draw, number)) for number in range(lib.pango_layout_get_line_count(layout)))
+
+    def _photo_rows(self, pictures: list[bytes]) -> Iterator[Strip]:
+        def draw(row: list[bytes], top: float) -> None:
+            for column, jpeg in enumerate(row):
+                self._draw_jpeg(jpeg, GAP + column * PHOTO_SIZE, top)
+
+        jpegs = [jpeg for jpeg in map(self._codec.to_jpeg, pictures) if jpeg]
+        for first in range(0, len(jpegs), PHOTOS_PER_ROW):
+            yield PHOTO_SIZE, partial(draw, jpegs[first : first + PHOTOS_PER_ROW])
+
+    def _draw_jpeg(self, jpeg: bytes, left: float, top: float) -> None:
+        """Cairo embeds the JPEG that is attached to a blank surface of its size, without decoding it."""
+        lib, canvas, (width, height) = self._lib, self._canvas, read_pixel_size(jpeg)
+        scale = (PHOTO_SIZE - 3 * MM) / max(width, height)
+        picture = lib.cairo_image_surface_create(1, width, height)
+        lib.cairo_surface_set_mime_data(picture, b"image/jpeg", jpeg, ctypes.c_ulong(len(jpeg)), None, None)
+        if lib.cairo_surface_status(picture) == 0:
+            lib.cairo_save(canvas)
+            lib.cairo_translate(canvas, *_points(left, top))
+            lib.cairo_scale(canvas, *_points(scale, scale))
+            lib.cairo_set_source_surface(canvas, picture, *_points(0, 0))
+            lib.cairo_paint(canvas)
+            lib.cairo_restore(canvas)
+        lib.cairo_surface_destroy(picture)
+
+
+def _paginate(blocks: list[list[list[Strip]]]) -> list[list[Callable[[], None]]]:
+    """What to draw on each page, for blocks of side-by-side columns of strips."""
+    pages, end = {0: []}, (0, 0.0)
+    for columns in blocks:
+        height = max(sum(strip[0] for strip in column) for column in columns)
+        moves_on = end[1] + height > PAPER_HEIGHT - GAP >= height
+        start = (end[0] + 1, GAP) if moves_on else (end[0], end[1] + GAP)
+        for column in columns:
+            page, top = start
+            for strip_height, draw in column:
+                if top + strip_height > PAPER_HEIGHT:
+                    page, top = page + 1, GAP
+                pages.setdefault(page, []).append(partial(draw, top))
+                top += strip_height
+            end = max(end, (page, top))
+    return [pages[number] for number in sorted(pages)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MISSING = "--"
 NO_COLOUR = "-"
 LIST_SEPARATOR = ",,,"
+WORD = r"[\p{L}\p{Nd}]+"
 
 # The ampersand comes first, or the other entities would be escaped again.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;"}
@@ -87,11 +88,12 @@ def has_digit(article: Column) -> Column:
     return article.rlike("[0-9]")
 
 
-def words(*texts: Column | str) -> Column:
-    """The lower-cased runs of letters or digits in the texts, in order. Null texts have none."""
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+def word_set(*texts: Column | str) -> Column:
+    """The distinct lower-cased runs of letters or digits, sorted so that equal sets are equal arrays."""
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(WORD), 0)
+    return F.sort_array(F.array_distinct(words))
 
 
-def word_set(*texts: Column | str) -> Column:
-    """The distinct words, sorted, so that equal sets are equal arrays."""
-    return F.sort_array(F.array_distinct(words(*texts)))
+def word_set_id(sorted_words: Column | str) -> Column:
+    """A fixed-size key for a ``word_set``."""
+    return F.unhex(F.sha2(F.array_join(sorted_words, " "), 256))

@@ -22,17 +22,17 @@ def newest(captures: DataFrame, keys: Sequence[str], id_column: str, keep: Seque
     return captures.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
-def current_pages(pages: DataFrame, keep: Sequence[str] = ("html",)) -> DataFrame:
-    """The newest page that was received for each URL, whatever its status."""
-    return newest(pages.where(F.col("html").isNotNull()), ["url"], "page_id", keep)
+def current_pages(pages: DataFrame, keep: Sequence[str] = ("html",), showing: Sequence[Selector] = ()) -> DataFrame:
+    """The newest page that was received for each URL, whatever its status.
 
-
-def current_pages_showing(pages: DataFrame, selector: Selector) -> DataFrame:
-    """``current_pages`` for a reader of one selector: markup that cannot match is blanked before the shuffle."""
+    A reader that needs only what lies in or under certain selectors names them in ``showing``. Pages that
+    cannot match any are then blanked before the shuffle.
+    """
     html = F.col("html")
     received = pages.where(html.isNotNull())
-    blanked = received.withColumn("html", F.when(may_match(html, selector), html).otherwise(""))
-    return newest(blanked, ["url"], "page_id", ["html"])
+    if showing:
+        received = received.withColumn("html", F.when(may_match(html, *showing), html).otherwise(""))
+    return newest(received, ["url"], "page_id", keep)
 
 
 def current_searches(responses: DataFrame) -> DataFrame:

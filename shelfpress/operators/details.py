@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpress.functions import json_values as J
 from shelfpress.functions.names import fallback_url, primary_url
 from shelfpress.functions.text import clean_size_text
-from shelfpress.operators.captures import current_details, current_pages_showing
+from shelfpress.operators.captures import current_details, current_pages
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import detail_members, member_text, with_hit_fields
 from shelfpress.operators.lookup import lookup
@@ -34,7 +34,7 @@ def _with_detail_fields(rows: DataFrame, shops: DataFrame, members: Column) -> D
 def read_details(responses: DataFrame, shops: DataFrame) -> DataFrame:
     """Each article's current response, parsed. ``state`` is ``ok``, ``no_product`` or ``bad_json``."""
     body, members = F.col("body"), F.col("members")
-    parsed = current_details(responses).withColumn("members", F.explode(F.array(detail_members(J.parse(body)))))
+    parsed = current_details(responses).withColumn("members", J.once(detail_members(J.parse(body))))
     state = F.when(members.isNotNull(), "ok").when(J.is_valid(body), "no_product").otherwise("bad_json")
     details = _with_detail_fields(parsed.withColumn("state", state), shops, members)
     return details.select(*ARTICLE_KEY, "state", "code", "primary_url", "fallback_url", "size_and_fit")
@@ -80,7 +80,7 @@ def choose_galleries(
     addresses = F.create_map(F.lit("primary"), "primary_url", F.lit("fallback"), "fallback_url")
     found = lookup(
         items.select(*key, F.explode(addresses).alias("role", "url")),
-        current_pages_showing(pages, markup.gallery_photo),
+        current_pages(pages, showing=[markup.gallery_photo]),
         on=["url"],
         spread_by=key,
         how="inner",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.operators.captures import current_pages_showing, current_searches
+from shelfpress.operators.captures import current_pages, current_searches
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.lookup import lookup
@@ -24,7 +24,7 @@ def discover_listings(targets: DataFrame, pages: DataFrame, markup: Markup = Mar
     """The discovery of the HTML targets: the product links on the current page at each one's URL."""
     listings = lookup(
         targets.where(F.col("kind") == "html").select(*_TARGET),
-        current_pages_showing(pages, markup.product_link),
+        current_pages(pages, showing=[markup.product_link]),
         on=["url"],
         spread_by=CATEGORY_KEY,
         load=lambda found: extract(found, items=attributes(markup.product_link, "href")),
@@ -45,6 +45,12 @@ def listed_links(discovery: DataFrame) -> DataFrame:
     return links.select(*CATEGORY_KEY, F.col("pos").cast("long").alias("item_pos"), F.col("col").alias("href"))
 
 
+def distinct_links(pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
+    """Replace ``html`` by the page's ``links``: its product links that lead somewhere, each once."""
+    listed = extract(pages, links=attributes(markup.product_link, "href"))
+    return listed.withColumn("links", F.array_distinct(F.filter("links", lambda href: href != "")))
+
+
 def listed_hits(discovery: DataFrame) -> DataFrame:
     """One row per hit, as ``unpack_hits`` gives it."""
     return unpack_hits(discovery.where(F.col("kind") == "json"), F.coalesce("items", F.array()), CATEGORY_KEY)

@@ -6,8 +6,10 @@ column expressions, and the markup itself never leaves this step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import operator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from html.entities import html5
 from typing import Any
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shelfpress.functions.html_page import Element, Page
+from shelfpress.functions.html_page import Element, Page, start_tag_pattern
 from shelfpress.settings import Selector
 
 _TEXTS = T.ArrayType(T.StringType())
@@ -27,16 +29,21 @@ _TAB_BODY = T.StructType().add("tag", T.StringType()).add("nodes", T.ArrayType(_
 
 @dataclass(frozen=True)
 class Field:
-    """Something to read off every page, and the column type of the answer."""
+    """Something to read off every page, and the column type of the answer.
+
+    ``start_tags`` is set if the answer depends on nothing but the start tags that this selector matches.
+    """
 
     data_type: T.DataType
     read: Callable[[Page], Any]
+    start_tags: Selector | None = None
 
 
 def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null markup reads as an empty page.
 
-    All fields share one reading of a page, and equal pages within a batch are read once.
+    All fields share one reading of a page, and equal pages within a batch are read once. If the fields ask
+    only about start tags, a native expression finds those first and the rest never reaches Python.
     """
     kept = pages.drop("html").schema
     schema = T.StructType([*kept, *(T.StructField(name, field.data_type) for name, field in fields.items())])
@@ -57,42 +64,57 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
 
+    html = F.coalesce("html", F.lit(""))
+    selectors = [field.start_tags for field in fields.values()]
+    if all(selectors):
+        html = _candidate_tags(html, selectors)
     # Bytes, so that a page in a broken encoding cannot fail its task.
-    markup = F.coalesce("html", F.lit("")).cast("binary").alias("html")
-    return pages.select(*kept.names, markup).mapInArrow(read_batches, schema)
+    return pages.select(*kept.names, html.cast("binary").alias("html")).mapInArrow(read_batches, schema)
+
+
+def _candidate_tags(html: Column, selectors: Sequence[Selector]) -> Column:
+    """A page reduced to the start tags that may match one of the selectors."""
+    tags = F.regexp_extract_all(html, F.lit(start_tag_pattern({each.tag for each in selectors})), 1)
+    if not all(each.value for each in selectors):
+        return F.array_join(tags, "")
+    candidates = F.filter(tags, lambda tag: may_match(tag, *selectors))
+    return F.when(may_match(html, *selectors), F.array_join(candidates, "")).otherwise("")
 
 
-def may_match(html: Column, selector: Selector) -> Column:
-    """False only for pages that cannot hold a match, which then need be neither shuffled nor read.
+def may_match(html: Column, *selectors: Selector) -> Column:
+    """False only for markup that cannot hold a match, which then need be neither shuffled nor read.
 
-    A match requires the selector's value in the markup, either as it is or spelt with entities.
+    A match requires a selector's value in the markup, either as it is or spelt with entities.
     """
-    codes = sorted({ord(character) for character in selector.value})
-    spellings = [f"#0*{code}(?![0-9])|#x0*{code:x}(?![0-9a-f])" for code in codes]
-    spellings += [name for name, text in html5.items() if text in selector.value]
-    return html.contains(selector.value) | html.rlike(f"&(?i:{'|'.join(spellings)})")
+    values = "".join(selector.value for selector in selectors)
+    codes = sorted(set(map(ord, values)))
+    decimal, hexadecimal = "|".join(map(str, codes)), "|".join(f"{code:x}" for code in codes)
+    spellings = [f"#0*(?:{decimal})(?![0-9])", f"#x0*(?:{hexadecimal})(?![0-9a-f])"]
+    spellings += [name for name, text in html5.items() if text in values]
+    literal = reduce(operator.or_, (html.contains(selector.value) for selector in selectors))
+    return literal | html.rlike(f"&(?i:{'|'.join(spellings)})")
 
 
 def present(selector: Selector) -> Field:
     """Whether any element matches."""
-    return Field(T.BooleanType(), lambda page: any(page.tags(selector)))
+    return Field(T.BooleanType(), lambda page: any(page.select(selector)), selector)
 
 
 def attributes(selector: Selector, name: str) -> Field:
     """One attribute of every match, in document order; null where an element lacks it."""
-    return Field(_TEXTS, lambda page: [element.get(name) for element in page.tags(selector)])
+    return Field(_TEXTS, lambda page: [element.get(name) for element in page.select(selector)], selector)
 
 
 def first_text(selector: Selector) -> Field:
     """All the text within the first match; null without a match."""
-    return Field(T.StringType(), lambda page: next((each.text() for each in page.elements(selector)), None))
+    return Field(T.StringType(), lambda page: next((each.text() for each in page.select(selector)), None))
 
 
 def first_child_text(selector: Selector) -> Field:
     """All the text within the first child element of the first match."""
 
     def read(page: Page) -> str | None:
-        parent = next(page.elements(selector), None)
+        parent = next(page.select(selector), None)
         child = parent and _child(parent, 1)
         return child and child.text()
 
@@ -104,7 +126,7 @@ def sole_texts(selector: Selector) -> Field:
 
     def read(page: Page) -> list[str]:
         texts = []
-        for node in page.elements(selector):
+        for node in page.select(selector):
             while isinstance(node, Element) and len(node.nodes) == 1:
                 node = node.nodes[0]
             if isinstance(node, str):
@@ -122,13 +144,13 @@ def tab_body(tabs: Selector, number: int) -> Field:
     """
 
     def read(page: Page) -> tuple | None:
-        found = (_child(container, number, "li") for container in page.elements(tabs))
+        found = (_child(container, number, "li") for container in page.select(tabs))
         panels = (_child(tab, 2, "div") for tab in found if tab)
         bodies = {_child(panel, 1) for panel in panels if panel} - {None}
         if not bodies:
             return None
         # Containers may be nested, so the first container need not hold the first body.
-        body = next(each for each in page.elements(Selector(None)) if each in bodies)
+        body = next(each for each in page.select(Selector(None)) if each in bodies)
         nodes = [(True, each.text()) if isinstance(each, Element) else (False, each or "") for each in body.nodes]
         return body.tag, nodes
 

@@ -45,10 +45,8 @@ def with_hit_fields(rows: DataFrame, entries: Column) -> DataFrame:
         "subtitle": _text_or_missing(members, "subtitle"),
         "colours": _text_or_missing(colour, "group"),
     }
-    # Behind a generator each text is parsed once. Behind a projection, the optimizer would copy the parsing
-    # into every filter and join key that mentions a field.
-    parsed = rows.withColumn("members", F.explode(F.array(entries)))
-    parsed = parsed.withColumn("_colour", F.explode(F.array(J.members(J.member(members, "color")))))
+    parsed = rows.withColumn("members", J.once(entries))
+    parsed = parsed.withColumn("_colour", J.once(J.members(J.member(members, "color"))))
     return parsed.withColumns(fields).drop("_colour")
 
 

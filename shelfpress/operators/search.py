@@ -52,7 +52,7 @@ def search(index: DataFrame, targets: DataFrame) -> DataFrame:
 def as_hits(found: DataFrame) -> DataFrame:
     """Rows of ``search`` as the service would have sent them: a null field is a key with a null value."""
     sent = F.to_json(F.struct("style_ref", "color", "title", "subtitle"), {"ignoreNullFields": "false"})
-    return found.withColumn("color", F.struct("color.code", "color.group")).select(
+    return found.select(
         *ITEM_KEY,
         article_key(F.col("style_ref"), F.col("color.code")).alias("article"),
         product_members(J.parse(sent)).alias("members"),

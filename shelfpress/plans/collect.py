@@ -4,7 +4,7 @@ Every job here writes the same folder:
 
 * ``products`` and ``rejects``, by site and category. A run replaces the categories that it could read, also
   those that are now empty, and touches no others, so a stopped run is simply started again.
-* ``reports/<site>``, with the run's ``unusable_targets`` and ``discovered_counts``.
+* ``reports/for-<site>``, with the run's ``unusable_targets`` and ``discovered_counts``.
 * ``csv``, where asked for.
 """
 
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +25,13 @@ from shelfpress.operators.search import as_hits, search
 from shelfpress.operators.targets import for_site, resolve_targets
 from shelfpress.operators.translations import for_languages, translation_table
 from shelfpress.plans.discover import KINDS, discover, read_targets
-from shelfpress.schemas import CATEGORY_KEY, LAYOUTS
+from shelfpress.schemas import CATEGORY_KEY, LAYOUTS, REJECTS
 from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sinks.category_csv import write_category_csv
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location, materialize, output_folder, stage, write_table
+from shelfpress.workspace import Location, materialize, output_folder, report_folder, stage, write_table
 
-REJECTS = "site string, category string, item_pos bigint, reason string"
 DEFAULT_AS_OF = datetime(2025, 3, 17, tzinfo=UTC)
 
 
@@ -53,16 +51,15 @@ class Collection:
         CategoryTable(folder / "rejects", REJECTS).replace(O.rejects_of(self.outcomes), self.categories)
 
 
-def report_folder(folder: Location, site: str) -> Location:
-    """Reports are kept per choice of site, so a run for one shop leaves those of the others."""
-    return folder / "reports" / f"sites-{quote(site, safe='')}"
-
-
-def collect(tables: Tables, discovery: DataFrame, kinds: Sequence[str], markup: Markup = Markup()) -> Collection:
+def collect(
+    tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup(), discovery: DataFrame | None = None
+) -> Collection:
     """Turn every discovered item into a product or a reject, and check that none was lost or doubled."""
+    if discovery is None:
+        discovery = stage(discover(tables, kinds, markup=markup))
     pages, parts = tables["captured_pages"], []
     if "html" in kinds:
-        translations = translation_table(for_languages(tables["translation_pages"]), markup)
+        translations = translation_table(for_languages(tables.on_all_cores("translation_pages")), markup)
         parts.append(O.collect_links(D.listed_links(discovery), pages, translations, markup))
     if "json" in kinds:
         hits = D.listed_hits(discovery)
@@ -87,7 +84,7 @@ def run_collection(
     discovery = stage(discover(tables, kinds, site, markup))
     write_table(D.count_discovered(discovery), reports / "discovered_counts")
 
-    collection = collect(tables, discovery, kinds, markup)
+    collection = collect(tables, kinds, markup, discovery)
     collection.write(folder)
     if csv:
         write_category_csv(collection.products, tables["shops"], folder / "csv", collection.categories)

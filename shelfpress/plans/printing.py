@@ -1,0 +1,71 @@
+"""Printing the published catalogue documents to PDF."""
+
+from __future__ import annotations
+
+from base64 import b64decode
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfpress.functions.html_page import Element, Page
+from shelfpress.functions.printer import Card, Printer
+from shelfpress.operators.targets import for_site
+from shelfpress.plans.publish import publish_catalog
+from shelfpress.settings import ALL_SITES, Selector
+from shelfpress.sinks.named_files import in_site_folder, write_files
+from shelfpress.sources.folders import read_site_folders
+from shelfpress.workspace import Location, output_folder, stage
+
+FONT_SIZES = {"h2": 18, "p": 12}
+
+
+def _read_document(html: str) -> tuple[str, list[Card]]:
+    heading, cards = "", []
+    for element in Page(html).select(Selector(None)):
+        if element.tag == "h1":
+            heading = element.text()
+        elif element.tag == "article":
+            cards.append(([], []))
+        elif cards and element.tag == "img":
+            cards[-1][0].append(b64decode(element.get("src").rpartition(",")[2]))
+        elif cards and element.tag in FONT_SIZES:
+            # Within a card's texts, the only elements are line breaks.
+            text = "".join("\n" if isinstance(node, Element) else node for node in element.nodes)
+            cards[-1][1].append((text.upper() if element.tag == "h2" else text, FONT_SIZES[element.tag]))
+    return heading, cards
+
+
+def print_documents(documents: DataFrame, folder: Location) -> DataFrame:
+    """Print rows of ``site``, ``file_name`` and ``html`` to ``pdf/<site>/<pdf_name>``. Nothing is shuffled."""
+
+    @F.arrow_udf("pdf binary, n_pages int")
+    def print_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        printer = Printer()
+        for batch in batches:
+            printed = [printer.print(*_read_document(html.as_py())) for html in batch]
+            yield pa.array(printed, pa.struct({"pdf": pa.binary(), "n_pages": pa.int32()}))
+
+    pdf_name = F.regexp_replace("file_name", r"\.html\z", ".pdf").alias("pdf_name")
+    printed = stage(documents.withColumn("printed", print_all("html")).select("site", "file_name", pdf_name, "printed.*"))
+    write_files(printed, folder / "pdf", in_site_folder(F.col("pdf_name")), F.col("pdf"))
+    return printed.withColumn("n_bytes", F.length("pdf").cast("long")).drop("pdf")
+
+
+def print_catalog_pdfs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    site: str = ALL_SITES,
+    html_folder: str | None = None,
+) -> DataFrame:
+    """Publish the category files and print every document on 400 by 720 mm paper. Returns one row per PDF.
+
+    With ``html_folder``, the ``html`` folder of an earlier publication, only the printing is done.
+    """
+    folder = output_folder(spark, output, "print_catalog_pdfs")
+    if html_folder is None:
+        return print_documents(publish_catalog(spark, data_dir, folder.path, site), folder)
+    files = for_site(read_site_folders(spark, html_folder), site).where(F.col("file_name").endswith(".html"))
+    return print_documents(files.withColumnRenamed("content", "html"), folder)

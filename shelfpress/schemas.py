@@ -27,6 +27,13 @@ PRODUCTS = "site string, category string, item_pos bigint, " + ", ".join(
     f"{name} {data_type}" for name, data_type in PRODUCT_FIELDS.items()
 )
 
+REJECTS = "site string, category string, item_pos bigint, reason string"
+
+DOCUMENTS = (
+    "site string, category string, chunk int, file_name string, heading string, n_records bigint, "
+    "first_item_pos bigint, n_images bigint, image_bytes bigint, html string"
+)
+
 # Tables with one row per request. A null payload is a failed fetch.
 CAPTURE_LOGS = {
     "captured_pages": (

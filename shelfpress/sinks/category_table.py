@@ -23,6 +23,12 @@ def category_folder(category: Column) -> Column:
     return F.when(fits, category).otherwise(stand_in_name(category))
 
 
+def partition_folder() -> Column:
+    """For ``CategoryTable.read``: the folder that a row was read from, relative to the table."""
+    encoded = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def replacing_categories(rows: DataFrame) -> DataFrameWriter:
     """A writer that swaps the folders of the categories in ``rows`` at commit and leaves the others."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*CATEGORY_KEY)
@@ -59,6 +65,8 @@ class CategoryTable:
 
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""
+        if not self.location.exists():
+            return self.location.spark.createDataFrame([], self.schema)
         reader = self.location.spark.read.schema(f"{self.schema}, {_FULL_NAME} string")
         stored = reader.parquet(self.location.path).where(F.col(self.position).isNotNull())
         return stored.select(

@@ -29,6 +29,13 @@ class Tables:
             return rows.where(F.col("fetched_at") < F.lit(self.as_of))
         return rows
 
+    def on_all_cores(self, name: str) -> DataFrame:
+        """The table for a job that parses every row: shuffled only if it has fewer splits than cores."""
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() >= cores:
+            return rows
+        return rows.repartition(cores)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: each Parquet file that appears in it is read once."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])

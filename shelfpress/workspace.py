@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,11 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
     return replace(shared_folder(spark) / f"{job}-{uuid.uuid4().hex}", fresh=True)
 
 
+def report_folder(folder: Location, site: str) -> Location:
+    """Reports are kept per choice of site, so a run for one shop leaves those of the others."""
+    return folder / "reports" / f"for-{quote(site, safe='')}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that reusing them or losing an executor is cheap."""
     shared_folder(rows.sparkSession)
