@@ -15,11 +15,12 @@ from shelfpress.workspace import Location
 _FULL_NAME = "full_category"
 # Escaping can triple the length of a folder name, and file systems allow 255 bytes.
 _MAX_FOLDER_BYTES = 80
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def category_folder(category: Column) -> Column:
-    """The partition value of a category: its name, unless that is empty or too long for a folder."""
-    fits = F.octet_length(category).between(1, _MAX_FOLDER_BYTES)
+    """The partition value of a category: its name, unless that cannot be read back from a folder's."""
+    fits = F.octet_length(category).between(1, _MAX_FOLDER_BYTES) & (category != _NULL_FOLDER)
     return F.when(fits, category).otherwise(stand_in_name(category))
 
 
