@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +9,24 @@ from shelfpress.operators.ordering import number_rows
 from shelfpress.schemas import CATEGORY_KEY
 from shelfpress.settings import Chunking
 
+# Positions are unique within a category, so no task ranks more rows of one category at a time than this.
+POSITIONS_PER_BLOCK = 1024
+
 
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def assign_chunks(
-    rows: DataFrame, chunking: Chunking = Chunking(), keys: Sequence[str] = CATEGORY_KEY, order: str = "item_pos"
-) -> DataFrame:
-    """Add each row's ``chunk``, its ``chunk_pos`` in it and the chunk's ``n_records``.
+def assign_chunks(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """``cut_into_chunks`` for products, by category and in listing order."""
+    block = F.floor(F.col("item_pos") / POSITIONS_PER_BLOCK)
+    return cut_into_chunks(number_rows(products, CATEGORY_KEY, ["item_pos"], block), chunking)
+
+
+def cut_into_chunks(numbered: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Turn the columns of ``number_rows`` into each row's ``chunk``, its ``chunk_pos`` and the ``n_records`` there.
 
-    A category's ``n`` rows are cut, in order, into ``k`` contiguous chunks numbered from 0. The first
+    A group's ``n`` rows are cut, in order, into ``k`` contiguous chunks numbered from 0. The first
     ``n mod k`` hold one row more than the others.
     """
     n, rank = F.col("group_size"), F.col("rank")
@@ -34,4 +39,4 @@ def assign_chunks(
     # Without the extra row of each long chunk, all chunks before a short one are short too.
     place = F.when(in_long_chunk, rank).otherwise(rank - n_long)
     fields = {"chunk": _div(place, size).cast("int"), "chunk_pos": place % size, "n_records": size}
-    return number_rows(rows, keys, [order]).withColumns(fields).drop("rank", "group_size")
+    return numbered.withColumns(fields).drop("rank", "group_size")

@@ -13,7 +13,7 @@ from shelfpress.functions.text import clean_size_text
 from shelfpress.operators.captures import current_details, current_pages
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import detail_members, member_text, with_hit_fields
-from shelfpress.operators.lookup import lookup
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import ARTICLE_KEY, ITEM_KEY
 from shelfpress.settings import Markup
 
@@ -78,9 +78,10 @@ def choose_galleries(
     Both addresses go through one lookup, so the pages are scanned and parsed once.
     """
     addresses = F.create_map(F.lit("primary"), "primary_url", F.lit("fallback"), "fallback_url")
+    requests = items.select(*key, F.explode(addresses).alias("role", "url"))
     found = lookup(
-        items.select(*key, F.explode(addresses).alias("role", "url")),
-        current_pages(pages, showing=[markup.gallery_photo]),
+        requests,
+        current_pages(thin_out(pages, requests, ["url"]), showing=[markup.gallery_photo]),
         on=["url"],
         spread_by=key,
         how="inner",

@@ -6,19 +6,23 @@ go on is a single number, observed during that write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfpress.workspace import stage
+from shelfpress.session import shuffle_width
+from shelfpress.workspace import materialize, stage
 
 
-def _stage_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+def _stage_measuring(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = stage
+) -> tuple[DataFrame, float]:
     """Stage ``rows``, and return with them an aggregate over them; 0 if there are none."""
     observation = Observation()
-    staged = stage(rows.observe(observation, measure.alias("value")))
+    staged = store(rows.observe(observation, measure.alias("value")))
     return staged, observation.get["value"] or 0
 
 
@@ -91,22 +95,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` of each ``node``. ``nodes`` gives their ``out_links``; ``edges`` has no repeats.
+    """The PageRank ``score`` of each ``node``, for ``edges`` without repeats.
 
-    Nodes without a way out share their score among all, so the scores always sum to 1.
+    Nodes without a way out share their score among all, so the scores always sum to 1. The links are
+    partitioned once and kept; only scores move. A node's links come from one page, so its list is bounded.
     """
-    nodes, n_nodes = _stage_measuring(nodes.select("node", "out_links"), F.count("*"))
+    lists = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
+    links, n_nodes = _stage_measuring(nodes.select("node").join(lists, "node", "left"), F.count("*"))
+    links = links.repartition(shuffle_width(nodes.sparkSession), "node").persist()
     n_nodes = max(n_nodes, 1)
-    stranded = F.sum(F.when(F.col("out_links") == 0, F.col("score")))
-    scores, dead_end_score = _stage_measuring(nodes.withColumn("score", F.lit(1 / n_nodes)), stranded)
+
+    def store(scores: DataFrame) -> tuple[DataFrame, float]:
+        return _stage_measuring(scores, F.sum(F.when(F.col("dead_end"), F.col("score"))), materialize)
+
+    def message(to: Column, share: Column, dead_end: Column) -> Column:
+        return F.struct(to.alias("node"), share.alias("share"), dead_end.alias("dead_end"))
+
+    # Each node also sends nothing to itself, which keeps those that nobody links to in the table.
+    shares = F.transform("targets", lambda to: message(to, F.col("score") / F.size("targets"), F.lit(False)))
+    messages = F.array_append(F.coalesce(shares, F.array()), message(F.col("node"), F.lit(0.0), F.isnull("targets")))
+    scores, stranded = store(links.select("node", F.isnull("targets").alias("dead_end"), F.lit(1 / n_nodes).alias("score")))
     for _ in range(iterations):
-        sent = scores.join(edges, F.col("node") == F.col("src")).select(
-            F.col("dst").alias("node"), (F.col("score") / F.col("out_links")).alias("share")
-        )
-        base = (1 - damping + damping * dead_end_score) / n_nodes
-        received = sent.unionByName(nodes, allowMissingColumns=True).groupBy("node").agg(
-            F.max("out_links").alias("out_links"),
-            (base + damping * F.coalesce(F.sum("share"), F.lit(0.0))).alias("score"),
+        base = (1 - damping + damping * stranded) / n_nodes
+        received = links.join(scores.hint("shuffle_hash"), "node").select(F.inline(messages)).groupBy("node")
+        scores, stranded = store(
+            received.agg(F.max("dead_end").alias("dead_end"), (base + damping * F.sum("share")).alias("score"))
         )
-        scores, dead_end_score = _stage_measuring(received, stranded)
+    links.unpersist()
     return scores.select("node", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.codec import Codec
-from shelfpress.operators.lookup import asked_for, lookup
+from shelfpress.operators.lookup import lookup
 from shelfpress.schemas import ITEM_KEY
 
 WEBP_QUALITY = 50
@@ -26,8 +26,12 @@ def photos_with_images(products: DataFrame, images: DataFrame, keep: Sequence[st
 
     A care label may be shown by a third of all products, hence the salted lookup.
     """
-    entries = photo_entries(products, keep)
-    return lookup(entries, asked_for(images, entries, ["url"]), ["url"], spread_by=ITEM_KEY, how="inner")
+    return lookup(photo_entries(products, keep), images, ["url"], spread_by=ITEM_KEY, how="inner")
+
+
+def shown_images(images: DataFrame, products: DataFrame) -> DataFrame:
+    """Those of ``images``, one row per URL, that some product shows."""
+    return images.join(photo_entries(products).select("url").distinct(), "url", "left_semi")
 
 
 def to_webp(images: DataFrame, quality: int = WEBP_QUALITY) -> DataFrame:

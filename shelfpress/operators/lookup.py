@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfpress.session import shuffle_width
 
 MAX_SALTS = 1024
+MAX_BROADCAST_KEYS = 1_000_000
 _SALT = "_salt"
 
 
@@ -42,10 +43,13 @@ def lookup(
     return salted.join(answers.withColumn(_SALT, F.explode_outer(_SALT)), [*on, _SALT], how).drop(_SALT)
 
 
-def asked_for(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The part of ``table`` whose keys occur in ``rows``.
+def thin_out(captures: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop captures that none of ``rows`` asks for, if that can be done without a shuffle; else keep all.
 
-    When the keys are few, the optimizer moves this filter below the aggregate that picks current captures,
-    so a run for one shop does not shuffle the payloads of all the others.
+    So a run for one shop does not shuffle or parse the payloads of all the others. Only 64-bit hashes are
+    broadcast, and only after counting them. Results never depend on this step.
     """
-    return table.join(rows.select(*on).distinct(), list(on), "left_semi")
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return captures
+    asked = F.broadcast(rows.select(F.xxhash64(*on).alias("_asked")))
+    return captures.join(asked, F.xxhash64(*on) == F.col("_asked"), "left_semi")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.workspace import materialize
@@ -28,20 +28,27 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` in its group, from 0, and the ``group_size``."""
-    blocks = _in_blocks(rows, keys, order)
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, and the ``group_size``.
+
+    A caller that knows how ``order`` is distributed can give the ``block`` of each row, rising with the order.
+    That spares the sample and the stored copy, and the rows are shuffled only once.
+    """
+    if block is None:
+        blocks = _in_blocks(rows, keys, order)
+        first_place = F.min("_place")
+    else:
+        within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+        blocks = rows.withColumn("_block", block).withColumn("_place", F.row_number().over(within_block))
+        first_place = F.lit(1)
+    summaries = blocks.groupBy(*keys, "_block").agg(F.count("*").alias("n_rows"), first_place.alias("first_place"))
     group = Window.partitionBy(*keys)
     rows_before = F.sum("n_rows").over(group.orderBy("_block")) - F.col("n_rows")
-    offsets = (
-        blocks.groupBy(*keys, "_block")
-        .agg(F.count("*").alias("n_rows"), F.min("_place").alias("first_place"))
-        .select(
-            *keys,
-            "_block",
-            (rows_before - F.col("first_place")).alias("_offset"),
-            F.sum("n_rows").over(group).alias("group_size"),
-        )
+    offsets = summaries.select(
+        *keys,
+        "_block",
+        (rows_before - F.col("first_place")).alias("_offset"),
+        F.sum("n_rows").over(group).alias("group_size"),
     )
     return blocks.join(offsets, [*keys, "_block"]).select(
         *rows.columns, (F.col("_place") + F.col("_offset")).alias("rank"), "group_size"

@@ -14,7 +14,7 @@ from shelfpress.functions.text import NO_COLOUR, field_text
 from shelfpress.operators.captures import current_pages
 from shelfpress.operators.details import choose_galleries, enrich_hits, has_gallery_addresses
 from shelfpress.operators.discovery import count_discovered
-from shelfpress.operators.lookup import asked_for, lookup
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.operators.product_pages import read_product_pages
 from shelfpress.operators.translations import translate_products
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
@@ -40,7 +40,7 @@ def follow_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup())
     links = links.withColumnRenamed("href", "url")
     items = lookup(
         links,
-        asked_for(current_pages(pages), links, ["url"]),
+        current_pages(thin_out(pages, links, ["url"])),
         on=["url"],
         spread_by=ITEM_KEY,
         load=lambda asked: read_product_pages(asked, markup=markup),

@@ -10,7 +10,7 @@ Every job here writes the same folder:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from shelfpress.operators import discovery as D
 from shelfpress.operators import outcomes as O
-from shelfpress.operators.lookup import asked_for
+from shelfpress.operators.changes import mark_categories
 from shelfpress.operators.search import as_hits, search
 from shelfpress.operators.targets import for_site, resolve_targets
 from shelfpress.operators.translations import for_languages, translation_table
 from shelfpress.plans.discover import KINDS, discover, read_targets
-from shelfpress.schemas import CATEGORY_KEY, LAYOUTS, REJECTS
+from shelfpress.schemas import LAYOUTS, REJECTS
+from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sinks.category_csv import write_category_csv
 from shelfpress.sinks.category_table import CategoryTable
@@ -46,9 +47,15 @@ class Collection:
     def products(self) -> DataFrame:
         return O.products_of(self.outcomes)
 
-    def write(self, folder: Location) -> None:
-        CategoryTable(folder / "products").replace(self.products, self.categories)
-        CategoryTable(folder / "rejects", REJECTS).replace(O.rejects_of(self.outcomes), self.categories)
+    def write(self, folder: Location, *also: Callable[[], None]) -> None:
+        """Replace the categories in ``products`` and ``rejects``, and ``also`` do any other writes meanwhile."""
+        products, rejects = CategoryTable(folder / "products"), CategoryTable(folder / "rejects", REJECTS)
+        together(
+            folder.spark,
+            lambda: products.replace(self.products, self.categories),
+            lambda: rejects.replace(O.rejects_of(self.outcomes), self.categories),
+            *also,
+        )
 
 
 def collect(
@@ -56,15 +63,19 @@ def collect(
 ) -> Collection:
     """Turn every discovered item into a product or a reject, and check that none was lost or doubled."""
     if discovery is None:
-        discovery = stage(discover(tables, kinds, markup=markup))
-    pages, parts = tables["captured_pages"], []
-    if "html" in kinds:
+        discovery = materialize(discover(tables, kinds, markup=markup))
+    pages = tables["captured_pages"]
+
+    def from_links() -> DataFrame:
         translations = translation_table(for_languages(tables.on_all_cores("translation_pages")), markup)
-        parts.append(O.collect_links(D.listed_links(discovery), pages, translations, markup))
-    if "json" in kinds:
+        return materialize(O.collect_links(D.listed_links(discovery), pages, translations, markup))
+
+    def from_hits() -> DataFrame:
         hits = D.listed_hits(discovery)
-        parts.append(O.collect_hits(hits, tables["detail_responses"], pages, tables["shops"], markup))
-    outcomes = materialize(reduce(DataFrame.unionByName, parts))
+        return materialize(O.collect_hits(hits, tables["detail_responses"], pages, tables["shops"], markup))
+
+    branches = {"html": from_links, "json": from_hits}
+    outcomes = reduce(DataFrame.unionByName, together(tables.spark, *(branches[kind] for kind in kinds)))
     O.check_complete(discovery, outcomes)
     return Collection(D.readable_categories(discovery), outcomes)
 
@@ -80,14 +91,19 @@ def run_collection(
     """Report what is to be collected, collect it, and write the result into ``folder``."""
     reports = report_folder(folder, site)
     targets = resolve_targets(for_site(tables["crawl_targets"], site), tables["shops"])
-    write_table(targets.where(F.col("state") != "usable"), reports / "unusable_targets")
-    discovery = stage(discover(tables, kinds, site, markup))
+    discovery, _ = together(
+        tables.spark,
+        lambda: materialize(discover(tables, kinds, site, markup)),
+        lambda: write_table(targets.where(F.col("state") != "usable"), reports / "unusable_targets"),
+    )
     write_table(D.count_discovered(discovery), reports / "discovered_counts")
-
     collection = collect(tables, kinds, markup, discovery)
-    collection.write(folder)
-    if csv:
-        write_category_csv(collection.products, tables["shops"], folder / "csv", collection.categories)
+
+    def export() -> None:
+        if csv:
+            write_category_csv(collection.products, tables["shops"], folder / "csv", collection.categories)
+
+    collection.write(folder, export)
     return collection
 
 
@@ -123,7 +139,7 @@ def collect_all_sites(
     folder = output_folder(spark, output, "collect_all_sites")
     collection = run_collection(Tables(spark, data_dir), folder, KINDS, site, markup, csv)
     written = for_site(CategoryTable(folder / "products").read(), site)
-    return O.as_text(written if folder.fresh else asked_for(written, collection.categories, CATEGORY_KEY))
+    return O.as_text(written if folder.fresh else mark_categories(written, collection.categories).where("selected"))
 
 
 def collect_from_index(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpress.operators import discovery as D
 from shelfpress.operators import targets as T
-from shelfpress.operators.lookup import lookup
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sources.tables import Tables
@@ -31,7 +31,8 @@ def discover(
     targets = read_targets(tables, site)
     parts = []
     if "html" in kinds:
-        parts.append(D.discover_listings(targets, tables["captured_pages"], markup))
+        pages = thin_out(tables["captured_pages"], T.for_site(tables["crawl_targets"], site), ["url"])
+        parts.append(D.discover_listings(targets, pages, markup))
     if "json" in kinds:
         parts.append(D.discover_searches(targets, tables["search_responses"]))
     return reduce(DataFrame.unionByName, parts)

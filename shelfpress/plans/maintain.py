@@ -11,6 +11,7 @@ from shelfpress.operators.outcomes import as_text
 from shelfpress.plans.category_files import load_records
 from shelfpress.plans.collect import collect
 from shelfpress.schemas import ARTICLE_KEY, INPUT_TABLES, PRODUCT_FIELDS
+from shelfpress.session import together
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.category_csv import products_in
@@ -26,11 +27,13 @@ def refresh_categories(spark: SparkSession, data_dir: str, output: str | None =
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "refresh_categories")
     table = CategoryTable(folder / "products", INPUT_TABLES["stored_products"])
-    if not (folder / "_started").exists():
-        table.replace(tables["stored_products"])
-        (folder / "_started").write_note(str(data_dir))
 
-    collection = collect(tables)
+    def start_table() -> None:
+        if not (folder / "_started").exists():
+            table.replace(tables["stored_products"])
+            (folder / "_started").write_note(str(data_dir))
+
+    collection, _ = together(spark, lambda: collect(tables), start_table)
     table.replace(collection.products, collection.categories)
     products = mark_categories(table.read(), collection.categories)
     origin = F.when(F.col("selected"), "fresh").otherwise("kept")

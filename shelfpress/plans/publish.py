@@ -15,14 +15,16 @@ from shelfpress.functions.text import empty_to_null, or_missing
 from shelfpress.operators import render as R
 from shelfpress.operators.captures import current_images
 from shelfpress.operators.changes import compare_documents, mark_categories
-from shelfpress.operators.chunks import assign_chunks
+from shelfpress.operators.chunks import assign_chunks, cut_into_chunks
 from shelfpress.operators.extract import extract, first_text
-from shelfpress.operators.images import photo_entries, photos_with_images, to_webp
-from shelfpress.operators.lookup import asked_for
+from shelfpress.operators.images import photo_entries, photos_with_images, shown_images, to_webp
+from shelfpress.operators.lookup import thin_out
+from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
 from shelfpress.plans.category_files import load_records
 from shelfpress.plans.collect import collect, run_collection
 from shelfpress.schemas import DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
+from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Chunking, Labels, Selector
 from shelfpress.sinks.category_table import CategoryTable, partition_folder
 from shelfpress.sinks.named_files import in_site_folder, remove_own_files, write_files
@@ -31,6 +33,14 @@ from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, materialize, output_folder, report_folder, stage, write_table
 
 
+def _chunked(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    return materialize(assign_chunks(products.select(*ITEM_KEY, *R.SHOWN_FIELDS), chunking))
+
+
+def _images_for(products: DataFrame, tables: Tables) -> DataFrame:
+    return current_images(thin_out(tables["captured_images"], photo_entries(products), ["url"]))
+
+
 def build_documents(
     products: DataFrame,
     tables: Tables,
@@ -42,10 +52,10 @@ def build_documents(
 
     Chunks are assigned first, so that no image takes part in the ranking.
     """
-    chunked = assign_chunks(products.select(*ITEM_KEY, *R.SHOWN_FIELDS), chunking)
-    images = current_images(tables["captured_images"])
+    chunked = _chunked(products, chunking)
+    images = _images_for(chunked, tables)
     if webp:
-        images = to_webp(asked_for(images, photo_entries(chunked), ["url"]))
+        images = to_webp(shown_images(images, chunked))
     return R.assemble_documents(R.document_pieces(chunked, images, tables["shops"], labels))
 
 
@@ -136,21 +146,25 @@ def republish_changed_documents(spark: SparkSession, data_dir: str, output: str
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "republish_changed_documents")
     path = in_site_folder(document_name(*DOCUMENT_KEY))
+    stored = tables["stored_products"]
 
     def publish(chunked: DataFrame) -> None:
-        pieces = R.document_pieces(chunked, current_images(tables["captured_images"]), tables["shops"])
+        pieces = R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"])
         write_files(R.in_file_order(pieces), folder / "html", path, F.col("markup"))
 
-    shown = [*ITEM_KEY, *R.SHOWN_FIELDS]
-    stored = tables["stored_products"].select(*shown)
-    old = assign_chunks(stored)
-    if not (folder / "_started").exists():
-        publish(old)
-        (folder / "_started").write_note(str(data_dir))
+    def old_edition() -> DataFrame:
+        chunked = _chunked(stored)
+        if not (folder / "_started").exists():
+            publish(chunked)
+            (folder / "_started").write_note(str(data_dir))
+        return chunked
+
+    def new_edition() -> DataFrame:
+        collection = collect(tables)
+        kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
+        return _chunked(kept.unionByName(collection.products, allowMissingColumns=True))
 
-    collection = collect(tables)
-    kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
-    new = assign_chunks(kept.select(*shown).union(collection.products.select(*shown)))
+    old, new = together(spark, old_edition, new_edition)
     changes = write_table(compare_documents(old, new), folder / "changes")
     action = F.col("action")
     publish(stage(new.join(changes.where(action.isin("created", "rewritten")), DOCUMENT_KEY, "left_semi")))
@@ -192,9 +206,9 @@ def outline_web_pages(spark: SparkSession, data_dir: str, chunking: Chunking = C
     """
     pages = Tables(spark, data_dir)["pages"]
     category = or_missing(empty_to_null(first_path_segment(F.col("url"))))
-    chunked = assign_chunks(pages.select(category.alias("category"), "page_id"), chunking, ["category"], "page_id")
-    openers = chunked.where(F.col("chunk_pos") == 0).select("category", "chunk", "n_records", "page_id")
-    titled = extract(pages.select("page_id", "html").join(stage(openers), "page_id"), title=first_text(Selector("h1")))
+    numbered = number_rows(pages.select(category.alias("category"), "page_id"), ["category"], ["page_id"])
+    openers = stage(cut_into_chunks(numbered, chunking).where(F.col("chunk_pos") == 0))
+    titled = extract(pages.drop("url").join(openers, "page_id"), title=first_text(Selector("h1")))
     return titled.select(
         "category",
         "chunk",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfpress.functions.text import field_text
 from shelfpress.operators.targets import with_kind
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS
-from shelfpress.session import shuffle_width
-from shelfpress.sinks.category_table import category_folder, replacing_categories
+from shelfpress.session import shuffle_width, together
+from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_categories
 from shelfpress.workspace import Location
 
 # Quotes are doubled, nothing is trimmed, and a field is quoted only if it holds a separator, a quote or a
@@ -52,13 +52,16 @@ def write_category_csv(
     order of their names they hold the records in listing order.
     """
     in_folder = {"category": category_folder(F.col("category"))}
-    for layout in LAYOUTS:
+
+    def write_layout(layout: str) -> None:
         rows = with_kind(products, shops).where(_layout() == layout).withColumns(in_folder)
         ordered = rows.repartitionByRange(shuffle_width(folder.spark), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
         writer = replacing_categories(ordered.select(*CATEGORY_KEY, *_fields(layout)))
         writer.options(**DIALECT).csv(folder.path, header=True)
 
-    if categories is not None:
-        filled = products.select(*CATEGORY_KEY).distinct()
-        emptied = with_kind(categories.select(*CATEGORY_KEY).join(filled, CATEGORY_KEY, "left_anti"), shops)
-        replacing_categories(emptied.select(*CATEGORY_KEY, _header()).withColumns(in_folder)).csv(folder.path)
+    def write_emptied() -> None:
+        if categories is not None:
+            emptied = with_kind(categories_without_rows(categories, products), shops).withColumns(in_folder)
+            replacing_categories(emptied.select(*CATEGORY_KEY, _header())).csv(folder.path)
+
+    together(folder.spark, lambda: write_layout("html"), lambda: write_layout("json"), write_emptied)

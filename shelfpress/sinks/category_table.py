@@ -30,6 +30,10 @@ def partition_folder() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def categories_without_rows(categories: DataFrame, rows: DataFrame) -> DataFrame:
+    return categories.select(*CATEGORY_KEY).join(rows.select(*CATEGORY_KEY).distinct(), CATEGORY_KEY, "left_anti")
+
+
 def replacing_categories(rows: DataFrame) -> DataFrameWriter:
     """A writer that swaps the folders of the categories in ``rows`` at commit and leaves the others."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*CATEGORY_KEY)
@@ -54,9 +58,7 @@ class CategoryTable:
         a position, which ``read`` skips. Repeating the call after a failure gives the same table.
         """
         if categories is not None and self.location.exists():
-            filled = rows.select(*CATEGORY_KEY).distinct()
-            emptied = categories.select(*CATEGORY_KEY).join(filled, CATEGORY_KEY, "left_anti")
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
+            rows = rows.unionByName(categories_without_rows(categories, rows), allowMissingColumns=True)
         category = F.col("category")
         folder = category_folder(category)
         rows = rows.withColumns({"category": folder, _FULL_NAME: F.when(folder != category, category)})
@@ -67,7 +69,7 @@ class CategoryTable:
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""
         if not self.location.exists():
-            return self.location.spark.createDataFrame([], self.schema)
+            return self.location.spark.createDataFrame([], self.schema).limit(0)
         reader = self.location.spark.read.schema(f"{self.schema}, {_FULL_NAME} string")
         stored = reader.parquet(self.location.path).where(F.col(self.position).isNotNull())
         return stored.select(

@@ -30,9 +30,9 @@ class Tables:
         return rows
 
     def on_all_cores(self, name: str) -> DataFrame:
-        """The table for a job that parses every row: shuffled only if it has fewer splits than cores."""
+        """The table for a job that parses every row: shuffled only if it is too small to occupy half the cores."""
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() >= cores:
+        if 2 * rows.rdd.getNumPartitions() >= cores:
             return rows
         return rows.repartition(cores)
 
