@@ -75,7 +75,7 @@ def _decode(text: str, in_attribute: bool = False) -> str:
         # In an attribute, "&copy=1" is part of a query string and not a copyright sign.
         if in_attribute and not entity[2] and entity[0][1:] not in html5:
             return entity[0]
-        return "�" if len(entity[2] or "") > 1000 else unescape(entity[0])
+        return "\N{REPLACEMENT CHARACTER}" if len(entity[2] or "") > 1000 else unescape(entity[0])
 
     return _ENTITY.sub(character, text) if "&" in text else text
 

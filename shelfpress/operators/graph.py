@@ -114,7 +114,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # Each node also sends nothing to itself, which keeps those that nobody links to in the table.
     shares = F.transform("targets", lambda to: message(to, F.col("score") / F.size("targets"), F.lit(False)))
     messages = F.array_append(F.coalesce(shares, F.array()), message(F.col("node"), F.lit(0.0), F.isnull("targets")))
-    scores, stranded = store(links.select("node", F.isnull("targets").alias("dead_end"), F.lit(1 / n_nodes).alias("score")))
+    uniform = links.select("node", F.isnull("targets").alias("dead_end"), F.lit(1 / n_nodes).alias("score"))
+    scores, stranded = store(uniform)
     for _ in range(iterations):
         base = (1 - damping + damping * stranded) / n_nodes
         received = links.join(scores.hint("shuffle_hash"), "node").select(F.inline(messages)).groupBy("node")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,8 @@ from shelfpress.operators.lookup import lookup
 from shelfpress.workspace import materialize
 
 # A model holds labels times vocabulary numbers, whatever the size of the data.
-MAX_LABELS = 256
-VOCABULARY_SIZE = 1 << 16
+MAX_LABELS = 128
+VOCABULARY_SIZE = 1 << 15
 
 
 def split_of(label: Column, row_id: Column) -> Column:
@@ -23,32 +25,40 @@ def split_of(label: Column, row_id: Column) -> Column:
     return F.when(label.isNull(), "unlabelled").when(row_id % 5 == 0, "test").otherwise("train")
 
 
-def _tokenizer(column: str) -> RegexTokenizer:
-    return RegexTokenizer(inputCol=column, outputCol="words", pattern=WORD, gaps=False)
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SIZE, binary=True)
 
 
 def fit_labeller(examples: DataFrame) -> PipelineModel | None:
     """Learn ``label`` from ``text``; None without examples. The model adds ``predicted`` and ``probability``.
 
-    Naive Bayes needs one counting pass, and short product texts give it little to get wrong. It chooses
-    among the ``MAX_LABELS`` commonest labels.
+    One word of a product text usually decides the label and the others are noise, which calls for a lasso.
+    Its penalty falls with the noise, as the root of the number of examples. The model chooses among the
+    ``MAX_LABELS`` commonest labels.
     """
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS)
-    if not commonest:
+    counts = dict(examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
+    if not counts:
         return None
-    labels = [row["label"] for row in commonest]
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_index", handleInvalid="skip")
-    features = [_tokenizer("text"), HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SIZE, binary=True)]
-    indexed = indexer.transform(PipelineModel(features).transform(examples))
-    classifier = NaiveBayes(labelCol="label_index", smoothing=0.05).fit(indexed)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([*features, classifier, namer])
+    indexer = StringIndexerModel.from_labels(list(counts), "label", "label_index", handleInvalid="skip")
+    stages = [
+        # The end of the text counts as a word, so that the vocabulary is never empty.
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=rf"{WORD}|\z", gaps=False, minTokenLength=0),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        LogisticRegression(
+            labelCol="label_index",
+            family="multinomial",
+            elasticNetParam=1.0,
+            regParam=0.35 / math.sqrt(sum(counts.values())),
+            maxIter=15,
+        ),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=list(counts)),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(examples))
 
 
 def page_features() -> PipelineModel:
     """Turns ``html`` into ``features``: which words occur anywhere in it, tag and class names included."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SIZE, binary=True)
-    return PipelineModel([_tokenizer("html"), hashing])
+    return PipelineModel([RegexTokenizer(inputCol="html", outputCol="words", pattern=WORD, gaps=False), _hashing()])
 
 
 def fit_detector(examples: DataFrame) -> PipelineModel | None:
@@ -64,7 +74,9 @@ def fit_detector(examples: DataFrame) -> PipelineModel | None:
         F.col("label").cast("double").alias("target"),
         F.when(F.col("label"), counts[False] / counts[True]).otherwise(1.0).alias("weight"),
     )
-    learner = LogisticRegression(labelCol="target", weightCol="weight", regParam=0.01, standardization=False, maxIter=20)
+    learner = LogisticRegression(
+        labelCol="target", weightCol="weight", regParam=0.01, standardization=False, maxIter=20
+    )
     return PipelineModel([*page_features().stages, learner.fit(weighted)])
 
 
@@ -74,14 +86,11 @@ def cluster_word_sets(sets: DataFrame, n_sections: int, seed: int = 0, attempts:
     K-means can leave a section empty or let one swallow most rows. It is then started again from other
     seeds, and the most even result is kept.
     """
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SIZE, binary=True)
-    vectors = hashing.transform(sets)
+    vectors = _hashing().transform(sets)
+    learner = KMeans(k=n_sections, distanceMeasure="cosine", weightCol="weight", predictionCol="section", maxIter=12)
     results = []
     for attempt in range(attempts):
-        learner = KMeans(
-            k=n_sections, distanceMeasure="cosine", weightCol="weight", predictionCol="section", seed=seed + attempt, maxIter=12
-        )
-        sections = materialize(learner.fit(vectors).transform(vectors).drop("features"))
+        sections = materialize(learner.setSeed(seed + attempt).fit(vectors).transform(vectors).drop("features"))
         sizes = [size for _, size in sections.groupBy("section").sum("weight").take(n_sections)]
         n_unused, largest_share = n_sections - len(sizes), max(sizes) / sum(sizes)
         if n_unused == 0 and largest_share <= 0.5:
@@ -92,7 +101,8 @@ def cluster_word_sets(sets: DataFrame, n_sections: int, seed: int = 0, attempts:
 
 def with_section_similarity(sections: DataFrame) -> DataFrame:
     """Per ``set_id``, its ``section`` and the cosine ``similarity`` to that section's mean, on the real words."""
-    uses = sections.select("set_id", "section", "weight", F.pow(F.size("words"), -0.5).alias("x"), F.explode("words").alias("word"))
+    coordinate = F.pow(F.size("words"), -0.5).alias("x")
+    uses = sections.select("set_id", "section", "weight", coordinate, F.explode("words").alias("word"))
     sums = materialize(uses.groupBy("section", "word").agg(F.sum(F.col("weight") * F.col("x")).alias("total")))
     lengths = sums.groupBy("section").agg(F.sqrt(F.sum(F.col("total") ** 2)).alias("length"))
     directions = lookup(sums, lengths, ["section"], spread_by=["word"])

@@ -17,7 +17,7 @@ from shelfpress.functions.images import data_uri, mime_type
 from shelfpress.functions.names import document_heading, document_name
 from shelfpress.functions.text import escape_html, list_to_breaks
 from shelfpress.operators.images import photos_with_images
-from shelfpress.operators.targets import with_kind
+from shelfpress.operators.targets import layout, with_kind
 from shelfpress.schemas import DOCUMENT_KEY, ITEM_KEY
 from shelfpress.settings import Labels
 
@@ -46,7 +46,7 @@ def _joined(*parts: Column | str) -> Column:
 
 def escaped_fields() -> dict[str, Column]:
     """The texts of a card as safe markup. Those that the shop's ``kind`` does not show are null."""
-    is_json = F.col("kind").eqNullSafe("json")
+    is_json = layout() == "json"
 
     def lines(name: str) -> Column:
         return F.coalesce(list_to_breaks(F.transform(F.array_compact(name), escape_html)), F.lit(""))

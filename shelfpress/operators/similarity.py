@@ -121,7 +121,7 @@ def _text_signatures(texts: DataFrame, n_segments: int, edited: bool) -> DataFra
         between(start(first + 1) + early, start(second) + early),
         between(start(second + 1) + late, F.col("length")),
     )
-    measured = texts.distinct().select("text", F.xxhash64(text).alias("key"), F.length(text).cast("long").alias("length"))
+    measured = texts.distinct().withColumns({"key": F.xxhash64(text), "length": F.length(text).cast("long")})
     return measured.select("*", F.inline(patterns)).select("key", signature.alias("signature"))
 
 

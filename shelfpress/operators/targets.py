@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.names import category_from_url
@@ -21,6 +21,11 @@ def with_kind(rows: DataFrame, shops: DataFrame) -> DataFrame:
     return rows.join(shops.select("site", "kind"), "site", "left")
 
 
+def layout() -> Column:
+    """The layout of files and cards for a row's ``kind``. A site that is no known shop gets the HTML one."""
+    return F.when(F.col("kind") == "json", "json").otherwise("html")
+
+
 def of_kind(rows: DataFrame, shops: DataFrame, kind: str) -> DataFrame:
     """The rows whose shop is of this kind."""
     return rows.join(shops.where(F.col("kind") == kind), "site", "left_semi")

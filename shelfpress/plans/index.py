@@ -75,7 +75,7 @@ def flatten_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         article_key(F.col("style_ref"), F.col("color.code")).alias("article"),
         F.posexplode(J.elements(J.parse(F.col("products")))).alias("variant_pos", "variant"),
     )
-    variants = listed.where(J.type_name(F.col("variant")) == "object").withColumn("members", J.members(F.col("variant")))
+    variants = listed.withColumn("members", J.once(J.members(F.col("variant")))).where(F.isnotnull("members"))
     names = {"sku": "sku", "ean": "ean", "variant_size": "size"}
     fields = (member_text(F.col("members"), key).alias(name) for name, key in names.items())
     flat = variants.select("record_id", "variant_pos", "site", "article", *fields)

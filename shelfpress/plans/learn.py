@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,11 @@ def _predict_label(table: DataFrame, id_column: str, label: Column, folder: Loca
     else:
         model.write().overwrite().save((folder / "model").path)
         scored = model.transform(rows).withColumn("confidence", F.array_max(vector_to_array("probability")))
-    predictions = write_table(scored.select(id_column, "split", "label", "predicted", "confidence"), folder / "predictions")
-    accuracy = predictions.where(F.col("split") == "test").agg(
-        F.count("*").alias("n_test_rows"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")
-    )
+    scored = scored.select(id_column, "split", "label", "predicted", "confidence")
+    predictions = write_table(scored, folder / "predictions")
+    right = (F.col("predicted") == F.col("label")).cast("double")
+    held_out = predictions.where(F.col("split") == "test")
+    accuracy = held_out.agg(F.count("*").alias("n_test_rows"), F.avg(right).alias("accuracy"))
     write_table(accuracy, folder / "accuracy")
     return predictions
 
@@ -67,7 +69,9 @@ def detect_soft_error_pages(spark: SparkSession, data_dir: str, output: str | No
         scored = pages.withColumn("error_score", F.lit(0.0))
     else:
         model.write().overwrite().save((folder / "model").path)
-        scored = model.stages[-1].transform(pages).withColumn("error_score", vector_to_array("probability")[1])
+        # A freshly fitted two-class model holds on to the session, which cannot always be sent to tasks.
+        classifier = PipelineModel.load((folder / "model").path).stages[-1]
+        scored = classifier.transform(pages).withColumn("error_score", vector_to_array("probability")[1])
     scored = scored.withColumn("suspect", (F.col("error_score") >= 0.5) & ~F.col("label").eqNullSafe(True))
     write_table(scored.where("suspect").select("page_id", "site", "url", "error_score"), folder / "refetch")
     return scored.select("page_id", "split", "label", "error_score", "suspect")

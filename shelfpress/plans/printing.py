@@ -48,7 +48,8 @@ def print_documents(documents: DataFrame, folder: Location) -> DataFrame:
             yield pa.array(printed, pa.struct({"pdf": pa.binary(), "n_pages": pa.int32()}))
 
     pdf_name = F.regexp_replace("file_name", r"\.html\z", ".pdf").alias("pdf_name")
-    printed = stage(documents.withColumn("printed", print_all("html")).select("site", "file_name", pdf_name, "printed.*"))
+    printed = documents.withColumn("printed", print_all("html"))
+    printed = stage(printed.select("site", "file_name", pdf_name, "printed.*"))
     write_files(printed, folder / "pdf", in_site_folder(F.col("pdf_name")), F.col("pdf"))
     return printed.withColumn("n_bytes", F.length("pdf").cast("long")).drop("pdf")
 

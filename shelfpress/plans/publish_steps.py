@@ -13,7 +13,7 @@ from shelfpress.operators.chunks import assign_chunks
 from shelfpress.operators.lookup import lookup
 from shelfpress.operators.outcomes import as_text
 from shelfpress.operators.render import render_cards
-from shelfpress.operators.targets import of_kind
+from shelfpress.operators.targets import layout, with_kind
 from shelfpress.plans.category_files import load_records
 from shelfpress.plans.publish import build_documents, write_documents
 from shelfpress.schemas import CATEGORY_KEY, DOCUMENT_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
@@ -127,20 +127,20 @@ def document_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cards_of_kind(tables: Tables, kind: str) -> DataFrame:
-    products = of_kind(tables["stored_products"], tables["shops"], kind)
+def _cards_in_layout(tables: Tables, name: str) -> DataFrame:
+    products = with_kind(tables["stored_products"], tables["shops"]).where(layout() == name).drop("kind")
     cards = render_cards(products, current_images(tables["captured_images"]), tables["shops"])
     return cards.select(*ITEM_KEY, "n_images", "card_html")
 
 
 def render_detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards of the HTML shops' stored products, which show details and materials."""
-    return _cards_of_kind(Tables(spark, data_dir), "html")
+    """The stored products' cards that show details and materials: those of all but the JSON shops."""
+    return _cards_in_layout(Tables(spark, data_dir), "html")
 
 
 def render_size_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of the JSON shops' stored products, which show the size text."""
-    return _cards_of_kind(Tables(spark, data_dir), "json")
+    return _cards_in_layout(Tables(spark, data_dir), "json")
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:

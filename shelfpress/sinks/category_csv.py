@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.text import field_text
-from shelfpress.operators.targets import with_kind
+from shelfpress.operators.targets import layout, with_kind
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS
 from shelfpress.session import shuffle_width, together
 from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_categories
@@ -24,22 +24,18 @@ DIALECT = {
 }
 
 
-def _layout() -> Column:
-    return F.when(F.col("kind") == "json", "json").otherwise("html")
-
-
 def _header() -> Column:
-    return F.when(_layout() == "json", ";".join(LAYOUTS["json"])).otherwise(";".join(LAYOUTS["html"]))
+    return F.when(layout() == "json", ";".join(LAYOUTS["json"])).otherwise(";".join(LAYOUTS["html"]))
 
 
-def _fields(layout: str) -> list[Column]:
-    return [field_text(name).alias(name) for name in LAYOUTS[layout]]
+def _fields(kind: str) -> list[Column]:
+    return [field_text(name).alias(name) for name in LAYOUTS[kind]]
 
 
 def csv_records(products: DataFrame, shops: DataFrame) -> DataFrame:
     """Each product's ``header`` and ``record``, from the encoder that also writes the files."""
-    records = {layout: F.to_csv(F.struct(*_fields(layout)), DIALECT) for layout in LAYOUTS}
-    record = F.when(_layout() == "json", records["json"]).otherwise(records["html"])
+    records = {kind: F.to_csv(F.struct(*_fields(kind)), DIALECT) for kind in LAYOUTS}
+    record = F.when(layout() == "json", records["json"]).otherwise(records["html"])
     return with_kind(products, shops).select(*ITEM_KEY, _header().alias("header"), record.alias("record"))
 
 
@@ -53,10 +49,10 @@ def write_category_csv(
     """
     in_folder = {"category": category_folder(F.col("category"))}
 
-    def write_layout(layout: str) -> None:
-        rows = with_kind(products, shops).where(_layout() == layout).withColumns(in_folder)
+    def write_layout(kind: str) -> None:
+        rows = with_kind(products, shops).where(layout() == kind).withColumns(in_folder)
         ordered = rows.repartitionByRange(shuffle_width(folder.spark), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
-        writer = replacing_categories(ordered.select(*CATEGORY_KEY, *_fields(layout)))
+        writer = replacing_categories(ordered.select(*CATEGORY_KEY, *_fields(kind)))
         writer.options(**DIALECT).csv(folder.path, header=True)
 
     def write_emptied() -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -49,6 +49,7 @@ def write_files(rows: DataFrame, folder: Location, path: Column, content: Column
     Consecutive rows of a partition with the same path are pieces of one file, which is streamed and may
     therefore be larger than any row or memory.
     """
+    folder.create()
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,5 +84,5 @@ def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:
     _run(rows.select(path.alias("path")), remove)
 
 
-def _run(rows: DataFrame, task) -> None:
+def _run(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> None:
     rows.mapInArrow(task, "done boolean").write.format("noop").mode("append").save()

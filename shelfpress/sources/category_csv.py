@@ -14,6 +14,7 @@ from shelfpress.functions.text import decode_list, decode_photos, empty_to_null
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
 
 ENDING = ".csv"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote opens only at the start of a field, and an unclosed one runs to the end of the file.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -41,7 +42,7 @@ def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` as a list of names, or else its ``refusal``: not_csv, empty or bad_header."""
     content, is_csv = F.col("content"), F.col("file_name").endswith(ENDING)
     headers = [
-        F.when(is_csv & content.rlike(rf"^﻿?{';'.join(names)}(?:\r?\n|\z)"), F.lit(names))
+        F.when(is_csv & content.rlike(rf"^{_BYTE_ORDER_MARK}?{';'.join(names)}(?:\r?\n|\z)"), F.lit(names))
         for names in LAYOUTS.values()
     ]
     refusal = F.when(~is_csv, "not_csv").when(content == "", "empty").when(F.isnull("header"), "bad_header")

@@ -55,8 +55,10 @@ def stream_category_hits(
         quarantine.write(batch_id, responses.where(unreadable).drop("hits"))
 
         age = F.struct("fetched_at", "response_id")
-        arrived = newest(responses.where(~unreadable), CATEGORY_KEY, "response_id", ["response_id", "fetched_at", "hits"])
-        compared = arrived.join(shown.read(batch_id - 1).select(*CATEGORY_KEY, age.alias("shown")), CATEGORY_KEY, "left")
+        readable = responses.where(~unreadable)
+        arrived = newest(readable, CATEGORY_KEY, "response_id", ["response_id", "fetched_at", "hits"])
+        before = shown.read(batch_id - 1).select(*CATEGORY_KEY, age.alias("shown"))
+        compared = arrived.join(before, CATEGORY_KEY, "left")
         newer = materialize(compared.where(F.isnull("shown") | (age > F.col("shown"))).drop("shown"))
         unpacked = unpack_hits(newer, F.col("hits"), [*CATEGORY_KEY, "response_id"])
         hits.replace(unpacked.drop("members"), categories=newer)
@@ -70,7 +72,8 @@ def stream_translation_table(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``translations``: each text's newest translation, with its attempts and refusals."""
-    answers = read_answers(Tables(spark, data_dir).stream("translation_pages", files_per_batch).dropDuplicates(["translation_id"]))
+    captures = Tables(spark, data_dir).stream("translation_pages", files_per_batch)
+    answers = read_answers(captures.dropDuplicates(["translation_id"]))
     texts = answers.groupBy(*TRANSLATION_KEY).agg(
         newest_answer()["translated_text"].alias("translated_text"),
         F.count("*").alias("n_attempts"),
@@ -122,7 +125,7 @@ def stream_hit_detail_match(
     slot = time_slot("fetched_at", patience)
     searches = tables.stream("search_responses", files_per_batch)
     hits = unpack_hits(searches, hit_values(F.col("body")), [*CATEGORY_KEY, "response_id", "fetched_at"])
-    hits = hits.where(F.isnotnull("article")).select(*ITEM_KEY, "article", "response_id", "fetched_at", slot.alias("slot"))
+    hits = hits.select(*ITEM_KEY, "article", "response_id", "fetched_at", slot.alias("slot")).dropna(subset="article")
     details = tables.stream("detail_responses", files_per_batch).where(F.isnotnull("body"))
     details = details.select(*ARTICLE_KEY, "detail_id", "fetched_at", F.explode(F.array(slot - 1, slot)).alias("slot"))
     run_stream(hits.unionByName(details, allowMissingColumns=True), folder / "checkpoint", write_batch)

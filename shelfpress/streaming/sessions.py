@@ -79,8 +79,8 @@ def stream_crawl_sessions(
         changes = touched.select(*_SLOT_KEY).join(recounted, _SLOT_KEY, "left")
         sessions.write(batch_id, changes, deleted=F.isnull("n_fetches"))
 
-    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch).select(
-        "site", time_slot("fetched_at", gap).alias("slot"), "page_id", "url", F.isnull("html").alias("failed"), "fetched_at"
-    )
+    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch)
+    slot, failed = time_slot("fetched_at", gap).alias("slot"), F.isnull("html").alias("failed")
+    captures = captures.select("site", slot, "page_id", "url", failed, "fetched_at")
     run_stream(captures, folder / "checkpoint", write_batch)
     return sessions.read().drop("slot")

@@ -45,6 +45,10 @@ class Location:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def create(self) -> None:
+        file_system, path = self._open()
+        file_system.mkdirs(path)
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         file_system, path = self._open()

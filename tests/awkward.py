@@ -146,7 +146,12 @@ def _json_shop(crawl: Crawl) -> None:
         crawl.detail("beta", "S1_C1", detail_body(code=code), at(minutes))
     crawl.repeat_last("detail_responses")
     crawl.detail("ghost", "S1_C1", details["S1"])
-    pages = {"p/1": gallery("a.png", "x&amp;y"), "p/bare": "", "two": gallery("b.png"), "p/broken": "<img alt=aria_openGallery>"}
+    pages = {
+        "p/1": gallery("a.png", "x&amp;y"),
+        "p/bare": "",
+        "two": gallery("b.png"),
+        "p/broken": "<img alt=aria_openGallery>",
+    }
     for path, html in pages.items():
         crawl.page(f"https://beta.example/{path}", html, site="beta")
 
@@ -220,12 +225,12 @@ def _stored(crawl: Crawl) -> None:
         crawl.stored("beta", "chain", number * 7, f"link {'x' * number}", [f"c{number}", f"c{number + 1}"])
     for size in (5, 9, 16, 20, 64, 90):
         words = [f"w{size}n{number}" for number in range(size + size // 4 + 1)]
-        for offset, (site, chosen) in enumerate(
-            (("alpha", words[:size]), ("alpha", words[:size]), ("beta", words[:-1]), ("beta", words), ("ghost", words[1:]))
-        ):
+        offers = zip(("alpha", "alpha", "beta", "beta", "ghost"), [words[:size]] * 2 + [words[:-1], words, words[1:]])
+        for offset, (site, chosen) in enumerate(offers):
             crawl.stored(site, "wordy", size * 10 + offset, "Refined trim", title=" ".join(chosen))
 
 
 def _web_pages(crawl: Crawl) -> None:
-    for url in (None, "no scheme/a", "https://h", "https://h?x=/a", "https://h//a", "https://h/Odd%20#/b", "a://b?c://d/e"):
+    without_segment = (None, "no scheme/a", "https://h", "https://h?x=/a", "https://h//a", "a://b?c://d/e")
+    for url in (*without_segment, "https://h/Odd%20#/b"):
         crawl.add("pages", url, "<h1> A &amp; <i>B</i></h1>" if url else None)

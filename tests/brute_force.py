@@ -112,7 +112,7 @@ def page_fields(html):
         "article": next((line for line in map(sole_text, root.find("li")) if re.search(f"R[eé]f.|{CODE}", line)), None),
         "title": next((heading.text for heading in root.find("h1", "main-title")), "--"),
         "subtitle": short[0].children[0].text if short and short[0].children else "--",
-        "more_details": [n.text for n in details.nodes[:-2] if n in details.children] if details.tag == "ul" else ["--"],
+        "more_details": {"ul": [n.text for n in details.nodes[:-2] if n in details.children]}.get(details.tag, ["--"]),
         "materials": {"ul": [n.text for n in materials.children], "p": [materials.text]}.get(materials.tag, ["--"]),
         "photos": [source for source in sources if source is not None],
         "photo_src_missing": None in sources,
@@ -263,8 +263,8 @@ class BruteForce:
 
     @cached_property
     def _russian(self):
-        entries = self.build_translation_table()
-        return {e["source_text"]: e["translated_text"] for e in entries if (e["src_lang"], e["dst_lang"]) == ("en", "ru")}
+        entries = grouped(self.build_translation_table(), "src_lang", "dst_lang")["en", "ru"]
+        return {entry["source_text"]: entry["translated_text"] for entry in entries}
 
     def _kind(self, row):
         return dig(self._shops, row["site"], "kind")
@@ -396,12 +396,12 @@ class BruteForce:
         return [{"url": url, "article": page_fields(h)["article"] or recovered(h)[1]} for url, h in self._pages.items()]
 
     def extract_links(self):
-        pages = self._pages.items()
-        return [{"url": url, "link_pos": at, "href": href} for url, h in pages for at, href in enumerate(product_links(h))]
+        found = {url: enumerate(product_links(html)) for url, html in self._pages.items()}
+        return [{"url": url, "link_pos": at, "href": href} for url in found for at, href in found[url]]
 
     def extract_gallery(self):
-        pages = self._pages.items()
-        return [{"url": url, "photo_pos": at, "src": src} for url, h in pages for at, src in enumerate(gallery_sources(h))]
+        found = {url: enumerate(gallery_sources(html)) for url, html in self._pages.items()}
+        return [{"url": url, "photo_pos": at, "src": src} for url in found for at, src in found[url]]
 
     def product_details(self):
         rows = []
@@ -416,7 +416,8 @@ class BruteForce:
 
     def gallery_fallback(self):
         return [
-            pick(row | self._gallery(row["primary_url"], row["fallback_url"]), "site", "article", "gallery", "photos", "reason")
+            pick(row, "site", "article")
+            | pick(self._gallery(row["primary_url"], row["fallback_url"]), "gallery", "photos", "reason")
             for row in self.product_details()
             if row["primary_url"] and row["fallback_url"]
         ]
@@ -457,7 +458,7 @@ class BruteForce:
             matches = [record for record in records[site, "PRODUCT"] if wanted & set(record["namespaces"] or [])]
             limit = 1000 if target["hit_limit"] is None else max(target["hit_limit"], 0)
             for position, record in enumerate(matches[:limit]):
-                rows.append({"site": site, "category": category, "item_pos": position} | self._hit_outcome(site, record))
+                rows.append(dict(zip(KEY, (site, category, position))) | self._hit_outcome(site, record))
         return [pick(row, *KEY, *JSON_FIELDS, "reason") for row in rows]
 
     def refresh_categories(self):
@@ -537,7 +538,11 @@ class BruteForce:
         return [pick(row, *KEY, *JSON_FIELDS) for row in self._imported if "size_and_fit" in row]
 
     def photos_decode(self):
-        return [pick(r, *KEY) | {"photo_pos": at, "url": url} for r in self._imported for at, url in enumerate(r["photos"])]
+        return [
+            pick(row, *KEY) | {"photo_pos": at, "url": url}
+            for row in self._imported
+            for at, url in enumerate(row["photos"])
+        ]
 
     def category_overwrite(self):
         delivered = {(file["site"], file["file_name"][:-4]) for file in self._files if file["header"]}
@@ -573,7 +578,10 @@ class BruteForce:
     def upsert_article_master(self):
         stored = [row | {"seen_at": row["collected_at"]} for row in self._table("stored_products")]
         master, batch = (
-            {key: max(rows, key=itemgetter("seen_at")) for key, rows in grouped(side, "site", "article", order=KEY).items()}
+            {
+                key: max(rows, key=itemgetter("seen_at"))
+                for key, rows in grouped(side, "site", "article", order=KEY).items()
+            }
             for side in (stored, [row for row in self._imported if row["article"] is not None])
         )
         merged = {key: row | {"action": "retained"} for key, row in master.items()}
@@ -624,8 +632,9 @@ class BruteForce:
         return self._documents(self._table("stored_products"), max_rows=20)
 
     def republish_changed_documents(self):
+        shown = [name for name in FIELDS if name != "colours"]
         old, new = (
-            {key: [[row.get(f) for f in FIELDS if f != "colours"] for row in rows] for key, rows in chunks(side).items()}
+            {key: [list(map(row.get, shown)) for row in rows] for key, rows in chunks(side).items()}
             for side in (self._table("stored_products"), self._refreshed)
         )
         rows = []
@@ -670,7 +679,8 @@ class BruteForce:
         known = {itemgetter(*key)(row): row["translated_text"] for row in self.build_translation_table()}
         return [
             pick(rows[0], *key)
-            | {"translated_text": known.get(text), "n_attempts": len(rows), "n_blocked": sum(r["blocked"] for r in rows)}
+            | {"translated_text": known.get(text), "n_attempts": len(rows)}
+            | {"n_blocked": sum(row["blocked"] for row in rows)}
             for text, rows in grouped(self._answers, *key).items()
         ]
 
@@ -749,8 +759,9 @@ class BruteForce:
                 for field, value in (hit | {f"color.{key}": value for key, value in colour.items()}).items():
                     seen[response["site"], field, names.get(type(value), "null")].append(response["fetched_at"])
         return [
-            dict(zip(("site", "field", "json_type"), key), n_hits=len(times), first_seen=min(times), last_seen=max(times))
-            for key, times in seen.items()
+            {"site": site, "field": field, "json_type": json_type, "n_hits": len(times)}
+            | {"first_seen": min(times), "last_seen": max(times)}
+            for (site, field, json_type), times in seen.items()
         ]
 
     def _snapshots(self):
@@ -777,7 +788,8 @@ class BruteForce:
 
     def stream_product_pages(self):
         pages = [row | page_fields(row["html"]) for row in self._current("captured_pages", "url").values()]
-        return [pick(row, "url", "site", "page_id", "fetched_at", *FIELDS[:5], "photos") for row in pages if row["article"]]
+        names = ("url", "site", "page_id", "fetched_at", *FIELDS[:5], "photos")
+        return [pick(row, *names) for row in pages if row["article"]]
 
     def follow_listing_pagination(self):
         rows = []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -66,8 +66,8 @@ def result_of(request, spark, data_dir):
         for test in request.session.items:
             if "result_of" in test.fixturenames and "job" in test.fixturenames:
                 start(test.callspec.params["job"])
+        wait(started.values())
         yield lambda job: start(job).result()
-        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

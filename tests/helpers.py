@@ -1,4 +1,4 @@
-"""Comparing results."""
+"""Finding jobs, and comparing their results and files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import importlib
 import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable
+from ctypes.util import find_library
 from functools import cache
+from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfpress import plans, streaming
@@ -43,3 +46,20 @@ def job_named(name: str) -> Callable[..., DataFrame]:
 
 def jobs(names: str) -> list[Callable[..., DataFrame]]:
     return [job_named(name) for name in names.split()]
+
+
+def files_in(folder: Path, pattern: str = "*") -> dict[str, bytes]:
+    files = (path for path in sorted(folder.rglob(pattern)) if path.is_file())
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
+def needs_library(name: str) -> pytest.MarkDecorator:
+    return pytest.mark.skipif(find_library(name) is None, reason=f"lib{name} is not installed")
+
+
+class Stopped(Exception):
+    """Stands for a machine that went down."""
+
+
+def stop(*_, **__):
+    raise Stopped
