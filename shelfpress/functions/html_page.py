@@ -24,8 +24,12 @@ _BLOCKS = _HEADINGS | frozenset(
     "footer form header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
 _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "noscript", "select"}
+_FRAME = frozenset("html head body".split())
 _TEXT_ONLY = "iframe|noembed|noframes|script|style|template|textarea|title|xmp"
 
+# Only this many open elements are remembered, so that endless nesting cannot make reading quadratic.
+_MAX_OPEN = 512
+
 # What a tag closes: (the open elements that it ends, the open elements that shield them from it).
 _PARAGRAPH = ({"p"}, _SCOPE | {"button"})
 _ITEM_SHIELDS = _SPECIAL - {"address", "div", "p"}
@@ -53,7 +57,8 @@ _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^
 _NAME = r"[a-z][^\s/>]*+"
 # Must follow exactly one other capturing group, as it refers to its own first one by number.
 _RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\2[\s/>]))*+)[^>]*+>?"
-_TOKEN = re.compile(rf"({_TEXT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|({_COMMENT})", _FLAGS)
+# A token is a comment, a text-only element or a tag, together with the text after it.
+_TOKEN = re.compile(rf"(?:({_COMMENT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|^)({_TEXT})?", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#([xX])?0*([0-9a-fA-F]+);?|[0-9A-Za-z]+[;=]?)")
 _WORD = re.compile(r"\S+", re.ASCII)
@@ -120,59 +125,56 @@ class Element:
 
 def _nest(html: str) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
-    elements, stack, open_tags = [], [Element("")], {}
-
-    def close(ended: set[str], shields: set[str]) -> bool:
-        if not open_tags.keys().isdisjoint(ended):
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ended:
-                    while len(stack) > depth:
-                        pop()
-                    return True
-                if stack[depth].tag in shields:
-                    break
+    # The names of the open elements, outermost first, and the list of nodes of each.
+    elements, open_tags, open_nodes = [], [""], [[]]
+
+    def close(ended: Collection[str], shields: Collection[str]) -> bool:
+        for depth in range(len(open_tags) - 1, 0, -1):
+            if open_tags[depth] in ended:
+                del open_tags[depth:], open_nodes[depth:]
+                return True
+            if open_tags[depth] in shields:
+                break
         return False
 
-    def pop() -> None:
-        tag = stack.pop().tag
-        if (left := open_tags.pop(tag) - 1) > 0:
-            open_tags[tag] = left
-
-    def add(element: Element) -> Element:
-        stack[-1].nodes.append(element)
+    def add(tag: str, attributes: str = "") -> list:
+        element = Element(tag, attributes)
+        open_nodes[-1].append(element)
         elements.append(element)
-        return element
+        return element.nodes
 
-    for text, raw_tag, raw_text, is_end, tag, attributes, whole, comment in _TOKEN.findall(html):
-        tag = (tag or raw_tag).lower()
-        if text:
-            nodes = stack[-1].nodes
-            nodes.append((nodes.pop() if nodes and isinstance(nodes[-1], str) else "") + _decode(text))
+    for comment, raw_tag, raw_text, is_end, tag, attributes, whole, text in _TOKEN.findall(html):
+        tag = tag.lower()
+        if is_end and tag == open_tags[-1]:
+            del open_tags[-1], open_nodes[-1]
         elif comment:
-            stack[-1].nodes.append(None)
+            open_nodes[-1].append(None)
         elif raw_tag:
-            nodes = add(Element(tag)).nodes
+            nodes = add(tag := raw_tag.lower())
             if raw_text and tag != "template":
                 nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
-        elif not whole or tag in ("html", "head", "body"):
-            continue
+        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and "table" not in open_tags):
+            pass
         elif is_end:
-            if tag == stack[-1].tag:
-                pop()
-            elif not close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
-                add(Element(tag))
-        elif tag not in _TABLE_PARTS or "table" in open_tags:
+            if not close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
+                add(tag)
+        else:
             if tag in _START_CLOSES:
                 close(*_START_CLOSES[tag])
             if tag in _BLOCKS and "p" in open_tags:
                 close(*_PARAGRAPH)
-            if tag in _HEADINGS and stack[-1].tag in _HEADINGS:
-                pop()
-            element = add(Element(tag, attributes))
-            self_closed = attributes.endswith("/") and (tag == "svg" or "svg" in open_tags)
+            if tag in _HEADINGS and open_tags[-1] in _HEADINGS:
+                close(_HEADINGS, ())
+            nodes = add(tag, attributes)
+            self_closed = attributes[-1:] == "/" and (tag == "svg" or "svg" in open_tags)
             if tag not in _VOID and not self_closed:
-                stack.append(element)
-                open_tags[tag] = open_tags.get(tag, 0) + 1
+                open_tags.append(tag)
+                open_nodes.append(nodes)
+                if len(open_tags) > _MAX_OPEN:
+                    del open_tags[1], open_nodes[1]
+        if text:
+            nodes, text = open_nodes[-1], _decode(text) if "&" in text else text
+            nodes.append(nodes.pop() + text if nodes and isinstance(nodes[-1], str) else text)
     return elements
 
 

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfpress.operators.lookup import lookup
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import materialize, stage
 
@@ -35,13 +36,15 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("distance"))
     jumps, stride = edges, 1
     while True:
-        further = reached.join(jumps, F.col("node") == F.col("src")).select("start", "dst", F.col("distance") + stride)
+        jumped = lookup(reached, jumps.toDF("node", "dst"), ["node"], spread_by=["start"], how="inner")
+        further = jumped.select("start", "dst", F.col("distance") + stride)
         nearest = reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance"))
         reached, longest = _stage_measuring(nearest, F.max("distance"))
         stride *= 2
         if longest < stride - 1:
             return reached
-        jumps = stage(jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via").select("src", "dst"))
+        doubled = lookup(jumps.toDF("src", "via"), jumps.toDF("via", "dst"), ["via"], spread_by=["src"], how="inner")
+        jumps = stage(doubled.select("src", "dst"))
 
 
 def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -80,15 +83,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         ends = F.array("src", "dst")
         around = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("near", F.explode("ends"))
-        leader = F.min_by("near", F.xxhash64("near", F.lit(len(merges))))
+        # The first pass goes by the ids themselves, which folds up any star around its smallest node.
+        leader = F.min_by("near", F.xxhash64("near", F.lit(len(merges)))) if merges else F.min("near")
         merge = stage(around.groupBy("node").agg(leader.alias("component")))
         merges.append(merge)
-        for end in ("src", "dst"):
-            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges, remaining = simplified(edges)
+        merged_ends = lookup(edges.withColumn("node", F.explode(ends)), merge, ["node"], spread_by=["src", "dst"])
+        spans = merged_ends.groupBy("src", "dst").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        edges, remaining = simplified(spans.select(F.col("low").alias("src"), F.col("high").alias("dst")))
 
     def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        merged = earlier.join(later.toDF("component", "final"), "component", "left")
+        merged = lookup(earlier, later.toDF("component", "final"), ["component"], spread_by=["node"])
         return merged.select("node", F.coalesce("final", "component").alias("component"))
 
     return reduce(compose, reversed(merges))

@@ -16,7 +16,7 @@ from shelfpress.operators.details import choose_galleries, enrich_hits, has_gall
 from shelfpress.operators.discovery import count_discovered
 from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.operators.product_pages import read_product_pages
-from shelfpress.operators.translations import translate_products
+from shelfpress.operators.translations import text_uses, translate_products, translation_table
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
 from shelfpress.settings import Markup
 from shelfpress.workspace import materialize
@@ -55,10 +55,12 @@ def follow_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup())
 
 
 def collect_links(
-    links: DataFrame, pages: DataFrame, translations: DataFrame, markup: Markup = Markup()
+    links: DataFrame, pages: DataFrame, translation_pages: DataFrame, markup: Markup = Markup()
 ) -> DataFrame:
-    """The outcomes of an HTML shop's links, translated."""
-    return translate_products(materialize(follow_links(links, pages, markup)), translations).drop("n_changed")
+    """The outcomes of an HTML shop's links, translated with the captured answers for one language pair."""
+    outcomes = materialize(follow_links(links, pages, markup))
+    translations = translation_table(thin_out(translation_pages, text_uses(outcomes), ["source_text"]), markup)
+    return translate_products(outcomes, translations).drop("n_changed")
 
 
 def collect_hits(

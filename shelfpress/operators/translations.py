@@ -49,15 +49,20 @@ def translatable_texts() -> Column:
     return F.concat(F.array("title", "subtitle"), *lists)
 
 
+def text_uses(products: DataFrame) -> DataFrame:
+    """One row per product and distinct ``source_text`` that it wants translated."""
+    uses = products.select(*ITEM_KEY, F.explode(F.array_distinct(translatable_texts())).alias("source_text"))
+    return uses.where(F.col("source_text") != MISSING)
+
+
 def translate_products(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Translate each of the ``translatable_texts`` whole, and count in ``n_changed`` those that now differ.
 
     ``translations`` holds one language pair. Text without an entry stays, as does the ``--`` placeholder.
     All four fields share a single lookup.
     """
-    uses = products.select(*ITEM_KEY, F.explode(F.array_distinct(translatable_texts())).alias("source_text"))
     found = lookup(
-        uses.where(F.col("source_text") != MISSING),
+        text_uses(products),
         translations.select("source_text", "translated_text"),
         on=["source_text"],
         spread_by=ITEM_KEY,

@@ -14,23 +14,24 @@ from shelfpress.settings import ALL_SITES
 from shelfpress.sinks.category_csv import csv_records, write_category_csv
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources import category_csv as C
-from shelfpress.sources.folders import read_exported_csv, read_site_folders
+from shelfpress.sources.folders import is_export, read_exported_csv, read_site_folders
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location, materialize, output_folder, report_folder, write_table
+from shelfpress.workspace import materialize, output_folder, report_folder, write_table
 
 
-def load_records(tables: Tables, site: str = ALL_SITES, csv_folder: str | None = None) -> DataFrame:
-    """The parsed records (see ``sources.category_csv``) of one shop's category files or of all.
+def load_records(tables: Tables, csv_folder: str | None = None) -> DataFrame:
+    """The parsed records (see ``sources.category_csv``) of the category files.
 
     The files are those packed into the ``catalog_files`` table, or else those in ``csv_folder``. That may
     hold ``<site>/<category>.csv`` or be the folder that an export or a collection wrote.
     """
     if csv_folder is None:
-        return materialize(C.read_records(for_site(tables.on_all_cores("catalog_files"), site)))
-    if not any(name.startswith("site=") for name in Location(tables.spark, str(csv_folder)).children()):
-        return materialize(C.read_records(for_site(read_site_folders(tables.spark, csv_folder), site)))
+        return materialize(C.read_records(tables.on_all_cores("catalog_files")))
+    if not is_export(tables.spark, csv_folder):
+        return materialize(C.read_records(read_site_folders(tables.spark, csv_folder, tables.site)))
 
-    parts = materialize(C.read_records(for_site(read_exported_csv(tables.spark, csv_folder), site)))
+    # An exported category may have several files, whose records are numbered through.
+    parts = materialize(C.read_records(for_site(read_exported_csv(tables.spark, csv_folder), tables.site)))
     files = parts.where(F.col("item_pos").isNull()).dropDuplicates([*CATEGORY_KEY, "raw"])
     numbered = number_rows(parts.where(F.col("item_pos").isNotNull()), CATEGORY_KEY, ["part", "item_pos"])
     return files.unionByName(numbered.withColumn("item_pos", F.col("rank")).select(*parts.columns))
@@ -56,7 +57,7 @@ def import_catalog_files(
     Returns the products with their lists as a catalogue would show them.
     """
     folder = output_folder(spark, output, "import_catalog_files")
-    records = load_records(Tables(spark, data_dir), site, csv_folder)
+    records = load_records(Tables(spark, data_dir, site), csv_folder)
     write_table(C.problems_in(records), report_folder(folder, site) / "quarantine")
     products = C.products_in(records)
     CategoryTable(folder / "products").replace(products, C.categories_in(records))

@@ -23,7 +23,7 @@ from shelfpress.operators import outcomes as O
 from shelfpress.operators.changes import mark_categories
 from shelfpress.operators.search import as_hits, search
 from shelfpress.operators.targets import for_site, resolve_targets
-from shelfpress.operators.translations import for_languages, translation_table
+from shelfpress.operators.translations import for_languages
 from shelfpress.plans.discover import KINDS, discover, read_targets
 from shelfpress.schemas import LAYOUTS, REJECTS
 from shelfpress.session import together
@@ -63,12 +63,12 @@ def collect(
 ) -> Collection:
     """Turn every discovered item into a product or a reject, and check that none was lost or doubled."""
     if discovery is None:
-        discovery = materialize(discover(tables, kinds, markup=markup))
+        discovery = materialize(discover(tables, kinds, markup))
     pages = tables["captured_pages"]
 
     def from_links() -> DataFrame:
-        translations = translation_table(for_languages(tables.on_all_cores("translation_pages")), markup)
-        return materialize(O.collect_links(D.listed_links(discovery), pages, translations, markup))
+        answers = for_languages(tables.on_all_cores("translation_pages"))
+        return materialize(O.collect_links(D.listed_links(discovery), pages, answers, markup))
 
     def from_hits() -> DataFrame:
         hits = D.listed_hits(discovery)
@@ -81,19 +81,14 @@ def collect(
 
 
 def run_collection(
-    tables: Tables,
-    folder: Location,
-    kinds: Sequence[str] = KINDS,
-    site: str = ALL_SITES,
-    markup: Markup = Markup(),
-    csv: bool = False,
+    tables: Tables, folder: Location, kinds: Sequence[str] = KINDS, markup: Markup = Markup(), csv: bool = False
 ) -> Collection:
     """Report what is to be collected, collect it, and write the result into ``folder``."""
-    reports = report_folder(folder, site)
-    targets = resolve_targets(for_site(tables["crawl_targets"], site), tables["shops"])
+    reports = report_folder(folder, tables.site)
+    targets = resolve_targets(tables["crawl_targets"], tables["shops"])
     discovery, _ = together(
         tables.spark,
-        lambda: materialize(discover(tables, kinds, site, markup)),
+        lambda: materialize(discover(tables, kinds, markup)),
         lambda: write_table(targets.where(F.col("state") != "usable"), reports / "unusable_targets"),
     )
     write_table(D.count_discovered(discovery), reports / "discovered_counts")
@@ -107,9 +102,9 @@ def run_collection(
     return collection
 
 
-def _collect_kind(tables: Tables, kind: str, output: str | None, site: str, markup: Markup) -> DataFrame:
+def _collect_kind(tables: Tables, kind: str, output: str | None, markup: Markup) -> DataFrame:
     folder = output_folder(tables.spark, output, f"collect_{kind}_catalog")
-    collection = run_collection(tables, folder, [kind], site, markup, csv=True)
+    collection = run_collection(tables, folder, [kind], markup, csv=True)
     return O.as_text(collection.outcomes, [*LAYOUTS[kind], "reason"])
 
 
@@ -117,14 +112,14 @@ def collect_html_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, markup: Markup = Markup()
 ) -> DataFrame:
     """Collect the HTML shops: listing, link, product page, translation. Returns one outcome per link."""
-    return _collect_kind(Tables(spark, data_dir), "html", output, site, markup)
+    return _collect_kind(Tables(spark, data_dir, site), "html", output, markup)
 
 
 def collect_json_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, markup: Markup = Markup()
 ) -> DataFrame:
     """Collect the JSON shops: search hit, detail, gallery. Returns one outcome per hit."""
-    return _collect_kind(Tables(spark, data_dir), "json", output, site, markup)
+    return _collect_kind(Tables(spark, data_dir, site), "json", output, markup)
 
 
 def collect_all_sites(
@@ -137,7 +132,7 @@ def collect_all_sites(
 ) -> DataFrame:
     """Collect one shop or all of them into one table. Returns the collected products as read back."""
     folder = output_folder(spark, output, "collect_all_sites")
-    collection = run_collection(Tables(spark, data_dir), folder, KINDS, site, markup, csv)
+    collection = run_collection(Tables(spark, data_dir, site), folder, KINDS, markup, csv)
     written = for_site(CategoryTable(folder / "products").read(), site)
     return O.as_text(written if folder.fresh else mark_categories(written, collection.categories).where("selected"))
 
@@ -146,9 +141,9 @@ def collect_from_index(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, markup: Markup = Markup()
 ) -> DataFrame:
     """Collect the JSON shops from a dump of their search index. Returns one outcome per hit."""
-    tables = Tables(spark, data_dir)
-    targets = read_targets(tables, site).where(F.col("kind") == "json")
-    hits = materialize(as_hits(search(for_site(tables["product_index"], site), targets)))
+    tables = Tables(spark, data_dir, site)
+    targets = read_targets(tables).where(F.col("kind") == "json")
+    hits = materialize(as_hits(search(tables["product_index"], targets)))
     outcomes = O.collect_hits(hits, tables["detail_responses"], tables["captured_pages"], tables["shops"], markup)
     collection = Collection(targets, materialize(outcomes))
     collection.write(output_folder(spark, output, "collect_from_index"))
@@ -165,4 +160,4 @@ def replay_collection_as_of(
     as_of = as_of.astimezone(UTC) if as_of.tzinfo else as_of.replace(tzinfo=UTC)
     stamp = as_of.isoformat().replace("+00:00", "Z").replace(":", "")
     snapshot = output_folder(spark, output, "replay_collection_as_of") / f"as_of={stamp}"
-    return O.as_text(run_collection(Tables(spark, data_dir, as_of), snapshot).products)
+    return O.as_text(run_collection(Tables(spark, data_dir, as_of=as_of), snapshot).products)

@@ -14,7 +14,6 @@ from shelfpress.operators.discovery import listed_hits, listed_links
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.search import HIT_FIELDS, first_matches, indexed_products, match_targets
-from shelfpress.operators.targets import for_site
 from shelfpress.operators.translations import read_answers
 from shelfpress.plans.collect import collect
 from shelfpress.plans.discover import discover, read_targets
@@ -33,7 +32,7 @@ def seed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_filter(spark: SparkSession, data_dir: str, site: str = ALL_SITES) -> DataFrame:
     """The stored products that a run for ``site`` concerns: all by default, none for an unknown name."""
-    return O.as_text(for_site(Tables(spark, data_dir)["stored_products"], site))
+    return O.as_text(Tables(spark, data_dir, site)["stored_products"])
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:

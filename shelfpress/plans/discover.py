@@ -12,26 +12,23 @@ from shelfpress.operators import discovery as D
 from shelfpress.operators import targets as T
 from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
-from shelfpress.settings import ALL_SITES, Markup
+from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, write_table
 
 KINDS = ("html", "json")
 
 
-def read_targets(tables: Tables, site: str = ALL_SITES) -> DataFrame:
-    """The usable targets of one shop or of all."""
-    return T.usable_targets(T.for_site(tables["crawl_targets"], site), tables["shops"])
+def read_targets(tables: Tables) -> DataFrame:
+    return T.usable_targets(tables["crawl_targets"], tables["shops"])
 
 
-def discover(
-    tables: Tables, kinds: Sequence[str] = KINDS, site: str = ALL_SITES, markup: Markup = Markup()
-) -> DataFrame:
+def discover(tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup()) -> DataFrame:
     """The discovery (see ``operators.discovery``) of the usable targets at these kinds of shop."""
-    targets = read_targets(tables, site)
+    targets = read_targets(tables)
     parts = []
     if "html" in kinds:
-        pages = thin_out(tables["captured_pages"], T.for_site(tables["crawl_targets"], site), ["url"])
+        pages = thin_out(tables["captured_pages"], tables["crawl_targets"], ["url"])
         parts.append(D.discover_listings(targets, pages, markup))
     if "json" in kinds:
         parts.append(D.discover_searches(targets, tables["search_responses"]))

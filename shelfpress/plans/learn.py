@@ -14,6 +14,15 @@ from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, materialize, output_folder, write_table
 
 
+def _saved(model: PipelineModel, folder: Location) -> PipelineModel:
+    """Write ``model``, and return it as later runs will load it.
+
+    A freshly fitted two-class model holds on to the session, which cannot always be sent to tasks.
+    """
+    model.write().overwrite().save((folder / "model").path)
+    return PipelineModel.load((folder / "model").path)
+
+
 def _predict_label(table: DataFrame, id_column: str, label: Column, folder: Location) -> DataFrame:
     """Learn ``label`` from title and subtitle, save the ``model``, and write its ``accuracy`` on held-out rows."""
     rows = table.select(
@@ -26,8 +35,8 @@ def _predict_label(table: DataFrame, id_column: str, label: Column, folder: Loca
     if model is None:
         scored = rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     else:
-        model.write().overwrite().save((folder / "model").path)
-        scored = model.transform(rows).withColumn("confidence", F.array_max(vector_to_array("probability")))
+        confidence = F.array_max(vector_to_array("probability"))
+        scored = _saved(model, folder).transform(rows).withColumn("confidence", confidence)
     scored = scored.select(id_column, "split", "label", "predicted", "confidence")
     predictions = write_table(scored, folder / "predictions")
     right = (F.col("predicted") == F.col("label")).cast("double")
@@ -68,9 +77,7 @@ def detect_soft_error_pages(spark: SparkSession, data_dir: str, output: str | No
     if model is None:
         scored = pages.withColumn("error_score", F.lit(0.0))
     else:
-        model.write().overwrite().save((folder / "model").path)
-        # A freshly fitted two-class model holds on to the session, which cannot always be sent to tasks.
-        classifier = PipelineModel.load((folder / "model").path).stages[-1]
+        classifier = _saved(model, folder).stages[-1]
         scored = classifier.transform(pages).withColumn("error_score", vector_to_array("probability")[1])
     scored = scored.withColumn("suspect", (F.col("error_score") >= 0.5) & ~F.col("label").eqNullSafe(True))
     write_table(scored.where("suspect").select("page_id", "site", "url", "error_score"), folder / "refetch")

@@ -61,19 +61,21 @@ def match_products_across_shops(
     offers = products.groupBy("set_id", "site").count()
     offers = offers.select("set_id", F.struct("count", "set_id", "site").alias("offer"))
     site_a, site_b = F.col("a.site"), F.col("b.site")
-    offer_pairs = (
+    offer_pairs = materialize(
         set_pairs.join(offers.toDF("set_a", "a"), "set_a")
         .join(offers.toDF("set_b", "b"), "set_b")
         .where(F.when(F.col("set_a") == F.col("set_b"), site_a < site_b).otherwise(site_a != site_b))
         .select(F.greatest("a", "b").alias("larger"), F.least("a", "b").alias("smaller"), "jaccard")
     )
 
-    # The rows of the larger offer are the ones that get spread over tasks.
+    # The rows of the larger offer are spread over tasks, and those of the smaller one are sent to them.
     key = ["set_id", "site"]
     rows = products.select(*key, F.struct("row_id", "site").alias("one"))
-    halves = lookup(rows, offer_pairs.select("larger.*", "smaller", "jaccard"), key, spread_by=["one"], how="inner")
-    halves = materialize(halves.select("smaller.set_id", "smaller.site", "one", "jaccard"))
-    pairs = lookup(halves, rows.withColumnRenamed("one", "other"), key, spread_by=["one"], how="inner")
+    larger = lookup(rows, offer_pairs.select("larger.*", "smaller", "jaccard"), key, spread_by=["one"], how="inner")
+    larger = materialize(larger.select("smaller.set_id", "smaller.site", "one", "jaccard"))
+    partners = offer_pairs.select("smaller.set_id", "smaller.site").distinct()
+    smaller = lookup(rows, partners, key, spread_by=["one"], how="inner").withColumnRenamed("one", "other")
+    pairs = lookup(larger, smaller, key, spread_by=["one"], how="inner")
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
         first["row_id"].alias("row_id_a"),

@@ -17,6 +17,7 @@ from shelfpress.operators.images import photo_entries
 from shelfpress.operators.outcomes import collect_hits, follow_links
 from shelfpress.plans.discover import discover
 from shelfpress.schemas import CATEGORY_KEY
+from shelfpress.session import shuffle_width
 from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, stage
@@ -84,10 +85,10 @@ def fetch_backlog(spark: SparkSession, data_dir: str, output: str | None = None)
         .unionByName(articles.join(details, ["site", "resource"], "left_anti"))
         .unionByName(_uncaptured(images, tables["captured_images"], "content"))
     )
-    table = output_folder(spark, output, "fetch_backlog") / "requests"
-    backlog.hint("rebalance", "need", "site").write.mode("overwrite").partitionBy("need", "site").option(
-        "partitionOverwriteMode", "static"
-    ).parquet(table.path)
+    # Ranges keep a small shop in one file and split a large one.
+    spread = backlog.repartitionByRange(shuffle_width(spark), "need", "site", "resource")
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("need", "site")
+    writer.parquet((output_folder(spark, output, "fetch_backlog") / "requests").path)
     return backlog
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfpress.functions.html_page import Element, Page
 from shelfpress.functions.printer import Card, Printer
-from shelfpress.operators.targets import for_site
 from shelfpress.plans.publish import publish_catalog
 from shelfpress.settings import ALL_SITES, Selector
 from shelfpress.sinks.named_files import in_site_folder, write_files
@@ -68,5 +67,5 @@ def print_catalog_pdfs(
     folder = output_folder(spark, output, "print_catalog_pdfs")
     if html_folder is None:
         return print_documents(publish_catalog(spark, data_dir, folder.path, site), folder)
-    files = for_site(read_site_folders(spark, html_folder), site).where(F.col("file_name").endswith(".html"))
+    files = read_site_folders(spark, html_folder, site).where(F.col("file_name").endswith(".html"))
     return print_documents(files.withColumnRenamed("content", "html"), folder)

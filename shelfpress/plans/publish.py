@@ -89,8 +89,8 @@ def publish_catalog(
 
     Unreadable files and records go to the ``quarantine`` report; a missing image is left out.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "publish_catalog")
-    records = load_records(tables, site, csv_folder)
+    tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_catalog")
+    records = load_records(tables, csv_folder)
     write_table(problems_in(records), report_folder(folder, site) / "quarantine")
     return _publish(build_documents(products_in(records), tables, chunking, labels, webp), folder, site)
 
@@ -108,11 +108,11 @@ def collect_and_publish(
 
     If an earlier run into the same folder stopped while publishing, its products are not collected again.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "collect_and_publish")
+    tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "collect_and_publish")
     progress, collected = report_folder(folder, site) / "_progress", f"collected {data_dir}"
     if progress.read_note() != collected:
         progress.write_note("collecting")
-        run_collection(tables, folder, site=site)
+        run_collection(tables, folder)
         progress.write_note(collected)
     products = materialize(for_site(CategoryTable(folder / "products").read(), site))
     documents = _publish(build_documents(products, tables, chunking, labels, webp), folder, site)

@@ -13,14 +13,15 @@ from shelfpress.session import shuffle_width
 from shelfpress.workspace import Location
 
 _FULL_NAME = "full_category"
-# Escaping can triple the length of a folder name, and file systems allow 255 bytes.
-_MAX_FOLDER_BYTES = 80
+# File systems allow 255 bytes, and Spark escapes a punctuation mark as three.
+_MAX_FOLDER_BYTES = 240
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def category_folder(category: Column) -> Column:
     """The partition value of a category: its name, unless that cannot be read back from a folder's."""
-    fits = F.octet_length(category).between(1, _MAX_FOLDER_BYTES) & (category != _NULL_FOLDER)
+    n_bytes = F.octet_length(category) + 2 * F.regexp_count(category, F.lit(r"\p{Punct}"))
+    fits = n_bytes.between(1, _MAX_FOLDER_BYTES) & ~category.rlike(rf"\p{{Cntrl}}|^{_NULL_FOLDER}$")
     return F.when(fits, category).otherwise(stand_in_name(category))
 
 
@@ -57,14 +58,16 @@ class CategoryTable:
         Spark replaces only partitions that receive a row, so an emptied category gets a placeholder without
         a position, which ``read`` skips. Repeating the call after a failure gives the same table.
         """
-        if categories is not None and self.location.exists():
+        is_new = not self.location.exists()
+        if categories is not None and not is_new:
             rows = rows.unionByName(categories_without_rows(categories, rows), allowMissingColumns=True)
         category = F.col("category")
         folder = category_folder(category)
         rows = rows.withColumns({"category": folder, _FULL_NAME: F.when(folder != category, category)})
         part = F.floor(F.col(self.position) / self.positions_per_file)
         spread = rows.repartition(shuffle_width(rows.sparkSession), *CATEGORY_KEY, part)
-        replacing_categories(spread).parquet(self.location.path)
+        writer = spread.write.partitionBy(*CATEGORY_KEY) if is_new else replacing_categories(spread)
+        writer.parquet(self.location.path)
 
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpress.functions.images import image_format
+from shelfpress.operators.targets import for_site
+from shelfpress.settings import ALL_SITES
 from shelfpress.workspace import Location
 
 
@@ -13,22 +15,35 @@ def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+def _read_files(folder: Location) -> DataFrame:
+    """Every file at any depth, with its ``path`` relative to the folder."""
+    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+    return files.withColumn("path", F.substr("path", F.lit(len(folder.uri) + 2)))
 
 
-def read_site_folders(spark: SparkSession, folder: str) -> DataFrame:
+def read_site_folders(spark: SparkSession, folder: str, site: str = ALL_SITES) -> DataFrame:
     """The files at ``<folder>/<site>/<file_name>``, with ``written_at`` and their ``content`` as text.
 
     Like every Spark file source, this skips files of zero bytes and names that start with ``.`` or ``_``.
     """
+    root = Location(spark, str(folder))
+    if site != ALL_SITES and site in root.children():
+        files = _read_files(root / site).withColumn("path", F.concat(F.lit(f"{site}/"), "path"))
+    else:
+        files = _read_files(root)
     steps = F.split("path", "/")
-    return _read_files(spark, folder).select(
-        F.element_at(steps, -2).alias("site"),
-        F.element_at(steps, -1).alias("file_name"),
+    named = files.where(F.size(steps) == 2).select(
+        F.get(steps, 0).alias("site"),
+        F.get(steps, 1).alias("file_name"),
         F.col("modificationTime").alias("written_at"),
         _as_text("content").alias("content"),
     )
+    return for_site(named, site)
+
+
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_category_csv`` wrote this folder."""
+    return any(name.startswith("site=") for name in Location(spark, str(folder)).children())
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +63,9 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_mirror(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
     """The files at ``<folder>/<host>/<path>``, as mirroring tools save them, under their URLs."""
-    relative = F.substr("path", F.lit(len(Location(spark, str(folder)).uri) + 2))
-    return _read_files(spark, folder).select(
-        F.xxhash64(relative).alias("id"),
-        F.concat(F.lit(f"{scheme}://"), relative).alias("url"),
+    return _read_files(Location(spark, str(folder))).select(
+        F.xxhash64("path").alias("id"),
+        F.concat(F.lit(f"{scheme}://"), "path").alias("url"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )

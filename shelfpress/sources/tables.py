@@ -9,25 +9,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpress.operators.targets import for_site
 from shelfpress.schemas import CAPTURE_LOGS, INPUT_TABLES
+from shelfpress.settings import ALL_SITES
+
+_KEYED_BY_SHOP = frozenset(
+    ("crawl_targets", "search_responses", "detail_responses", "product_index", "catalog_files", "stored_products")
+)
 
 
 @dataclass(frozen=True)
 class Tables:
     """``tables["shops"]`` reads ``<folder>/shops.parquet``, which may be one file or a folder of files.
 
-    With ``as_of``, the capture logs hold only what had been fetched before that moment.
+    With ``as_of``, the capture logs hold only what had been fetched before that moment. With ``site``, the
+    tables that are keyed by shop hold only that shop; pages stay whole, as a link may lead to another shop.
     """
 
     spark: SparkSession
     folder: str
+    site: str = ALL_SITES
     as_of: datetime | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
         if self.as_of is not None and name in CAPTURE_LOGS:
-            return rows.where(F.col("fetched_at") < F.lit(self.as_of))
-        return rows
+            rows = rows.where(F.col("fetched_at") < F.lit(self.as_of))
+        return for_site(rows, self.site) if name in _KEYED_BY_SHOP else rows
 
     def on_all_cores(self, name: str) -> DataFrame:
         """The table for a job that parses every row: shuffled only if it is too small to occupy half the cores."""
