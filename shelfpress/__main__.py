@@ -15,6 +15,12 @@ from shelfpress.settings import ALL_SITES, Chunking, Markup
 from shelfpress.workspace import Location
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfpress", description="Collect products and publish catalogues.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -31,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--recover-articles", action="store_true", help="guess missing articles from details")
     publish.add_argument("--csv-folder", help="read the files here instead of the catalog_files table")
     for command in (publish, run):
-        command.add_argument("--max-rows", type=int, help="the most products in one document")
+        command.add_argument("--max-rows", type=_positive, help="the most products in one document")
         command.add_argument("--webp", action="store_true", help="embed the images as WebP")
         command.add_argument("--pdf", action="store_true", help="also print the documents to PDF")
     return parser

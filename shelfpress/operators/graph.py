@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +16,9 @@ from shelfpress.operators.lookup import lookup
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import materialize, stage
 
+_MAX_WAYS_IN = 4
+_LONGEST_SHORTCUT = 1 << 24
+
 
 def _stage_measuring(
     rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = stage
@@ -47,24 +49,53 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
         jumps = stage(doubled.select("src", "dst"))
 
 
-def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``depth`` and its nearest ``root``; the smallest root wins a tie.
+def nearest_roots(roots: DataFrame, edges: DataFrame, levels: int = 16) -> DataFrame:
+    """Each reachable ``node`` with its nearest ``root`` and its ``depth``; the smallest root wins a tie.
 
-    ``roots`` has the columns ``node`` and ``root``. The search is breadth first, and writes only its frontier.
+    ``roots`` has the columns ``node`` and ``root``. The first ``levels`` are searched breadth first, writing
+    only the frontier. What lies deeper is usually long chains of pages, which ``_settle`` crosses faster.
     """
-    frontier, size = _stage_measuring(roots.select("node", "root", F.lit(0).alias("depth")), F.count("*"))
-    layers = [frontier]
-    for depth in count(1):
-        visited = reduce(DataFrame.union, layers)
-        if size == 0:
-            return visited
-        if len(layers) > 8:
-            layers = [visited := stage(visited)]
+    visited = frontier = stage(roots.select("node", "root", F.lit(0).alias("depth")))
+    for depth in range(1, levels + 1):
         neighbours = frontier.join(edges, F.col("node") == F.col("src"))
         nearest = neighbours.groupBy(F.col("dst").alias("node")).agg(F.min("root").alias("root"))
         unseen = nearest.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth))
         frontier, size = _stage_measuring(unseen, F.count("*"))
-        layers.append(frontier)
+        if size == 0:
+            return visited
+        visited = visited.union(frontier)
+    onward = edges.join(visited, F.col("dst") == F.col("node"), "left_anti")
+    return visited.union(_settle(frontier, onward).where(F.col("depth") > levels))
+
+
+def _settle(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Improve ``node``, ``root`` and ``depth`` along the edges until nothing changes.
+
+    Each pass also adds shortcuts twice as long as the last ones, between nodes with few ways in. They only
+    save passes: the result is exact because the plain edges are always followed as well.
+    """
+    paths = shortcuts = stage(edges.select("src", "dst", F.lit(1).alias("length")))
+    while True:
+        offers = labels.join(paths, F.col("node") == F.col("src"))
+        offers = offers.select("dst", "root", F.col("depth") + F.col("length"), F.lit(True))
+        choices = labels.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
+        best = choices.agg(F.min(F.struct("depth", "root", "improved")).alias("best")).select("node", "best.*")
+        best, n_improved = _stage_measuring(best, F.count_if("improved"))
+        labels = best.select("node", "root", "depth")
+        if n_improved == 0:
+            return labels
+        if not shortcuts.isEmpty():
+            shortcuts = stage(_doubled(shortcuts))
+            paths = paths.union(shortcuts)
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    in_chains = paths.groupBy("dst").count().where(F.col("count") <= _MAX_WAYS_IN).select("dst")
+    halves = lookup(paths, in_chains, ["dst"], spread_by=["src"], how="inner").select("src", "dst", "length")
+    joined = halves.toDF("src", "via", "first").join(halves.toDF("via", "dst", "second"), "via")
+    length = F.col("first") + F.col("second")
+    useful = joined.where((F.col("src") != F.col("dst")) & (length <= _LONGEST_SHORTCUT))
+    return useful.groupBy("src", "dst").agg(F.min(length).alias("length"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions import json_values as J
@@ -37,16 +37,26 @@ def match_targets(index: DataFrame, targets: DataFrame) -> DataFrame:
     return matches.drop("namespace").distinct()
 
 
-def first_matches(matches: DataFrame) -> DataFrame:
-    """Each target's matches in the service's order, numbered by ``item_pos``, up to its hit limit."""
-    ranked = number_rows(matches.drop("colour_group"), CATEGORY_KEY, ["sort_rank", "record_id"])
+def first_matches(matches: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each target's matches in the service's order, numbered by ``item_pos``, up to its hit limit.
+
+    Up to the default limit, Spark keeps each task's best before it shuffles. It does not for greater limits,
+    so if a target has one, all matches are ranked in blocks instead.
+    """
+    order, narrow = ["sort_rank", "record_id"], matches.drop("colour_group")
+    if targets.where(F.col("hit_limit") > DEFAULT_HIT_LIMIT).isEmpty():
+        placed = narrow.withColumn("place", F.row_number().over(Window.partitionBy(*CATEGORY_KEY).orderBy(*order)))
+        ranked = placed.where(F.col("place") <= DEFAULT_HIT_LIMIT).withColumn("rank", F.col("place").cast("long") - 1)
+    else:
+        ranked = number_rows(narrow, CATEGORY_KEY, order)
     kept = ranked.where(F.col("rank") < F.col("hit_limit"))
     return kept.select(*CATEGORY_KEY, F.col("rank").alias("item_pos"), "record_id")
 
 
 def search(index: DataFrame, targets: DataFrame) -> DataFrame:
     """The hits of every target. Only ids are ranked; the wide fields are fetched for the winners."""
-    return first_matches(match_targets(index, targets)).join(index.select("record_id", *HIT_FIELDS), "record_id")
+    winners = first_matches(match_targets(index, targets), targets)
+    return winners.join(index.select("record_id", *HIT_FIELDS), "record_id")
 
 
 def as_hits(found: DataFrame) -> DataFrame:

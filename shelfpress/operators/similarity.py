@@ -8,24 +8,34 @@ from __future__ import annotations
 
 import json
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.operators.lookup import lookup
-from shelfpress.workspace import materialize
+from shelfpress.session import shuffle_width
+from shelfpress.workspace import materialize, stage
 
 MAX_EDITS = 2
+N_SEGMENTS = 8
+# A signature that more texts share is split further. Below this, pairing them costs less than splitting.
+CROWD = 1000
 
 
 def _ceil_times(count: Column, share: Fraction) -> Column:
     return F.floor((count * share.numerator + share.denominator - 1) / share.denominator).cast("int")
 
 
-def _signature_width(n_words: Column) -> Column:
-    """How many words make a signature. More are more selective, but a long text has too many choices."""
-    return F.when(n_words.between(5, 16), 4).when(n_words.between(17, 64), 2).otherwise(1)
+def _least_shared(n_words: Column, threshold: Fraction) -> Column:
+    """How many of its words a set shares with any similar set that is at least as large."""
+    return _ceil_times(n_words, 2 * threshold / (1 + threshold))
+
+
+def _signature_width(n_words: Column, threshold: Fraction) -> Column:
+    """How many words make a signature: all that must be shared, unless a long text has too many such choices."""
+    short = F.when(n_words <= 11, _least_shared(n_words, threshold))
+    return short.when(n_words <= 16, 4).when(n_words <= 64, 2).otherwise(1)
 
 
 def _word_signatures(words: Column, width: Column, unshared: Column) -> Column:
@@ -46,101 +56,115 @@ def _word_signatures(words: Column, width: Column, unshared: Column) -> Column:
 
 
 def similar_word_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs (``set_a``, ``set_b``, ``jaccard``) of different sets whose Jaccard index reaches ``threshold``.
+    """All pairs (``set_a``, ``set_b``, ``jaccard``) of different owners whose Jaccard index reaches ``threshold``.
 
-    ``sets`` has a unique ``set_id`` and distinct ``words``. This is prefix filtering: with all words ordered
-    rarest first, two sets that lack at most ``d`` of each other's words have their first ``k`` shared words
-    among their first ``k + d``. Rare words in combination keep the groups that share a signature tiny.
+    ``sets`` has a unique ``set_id``, an ``owner`` and distinct ``words``. This is prefix filtering: with all
+    words ordered rarest first, two sets that lack at most ``d`` of each other's words have their first ``k``
+    shared words among their first ``k + d``. For short texts ``k`` is so high that little but true pairs meet.
     """
     if not Fraction(2, 3) <= threshold <= 1:
-        raise ValueError("Signatures of four words need a threshold from 2/3 to 1.")
-    uses = sets.select("set_id", F.explode("words").alias("word"))
+        raise ValueError("The threshold must be from 2/3 to 1; a lower one needs too many signatures.")
+    uses = sets.select("set_id", "owner", F.explode("words").alias("word"))
     counted = lookup(uses, uses.groupBy("word").count(), ["word"], spread_by=["set_id"], how="inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = materialize(counted.groupBy("set_id").agg(rarest_first.alias("words")))
+    ordered = materialize(counted.groupBy("set_id", "owner").agg(rarest_first.alias("words")))
+
+    def signed(rows: DataFrame, side: str, width: Column, n_shared: Column) -> DataFrame:
+        signatures = F.explode(_word_signatures(F.col("words"), width, F.size("words") - n_shared))
+        names = (f"set_{side}", f"owner_{side}", f"size_{side}", "signature")
+        return rows.select("set_id", "owner", F.size("words"), signatures).toDF(*names)
 
     # In a pair, ``a`` is the smaller set. It can spare fewer words, and its size decides the width.
-    words, size = F.col("words"), F.size("words")
-    least_shared = _ceil_times(size, 2 * threshold / (1 + threshold))
-    smaller = ordered.select(
-        F.col("set_id").alias("set_a"),
-        size.alias("size_a"),
-        F.explode(_word_signatures(words, _signature_width(size), size - least_shared)).alias("signature"),
-    )
+    size = F.size("words")
+    smaller = signed(ordered, "a", _signature_width(size, threshold), _least_shared(size, threshold))
     smallest_partner = _ceil_times(size, threshold)
-    widths = F.array_distinct(F.transform(F.sequence(smallest_partner, size), _signature_width))
-    larger = ordered.withColumn("width", F.explode(widths)).select(
-        F.col("set_id").alias("set_b"),
-        size.alias("size_b"),
-        F.explode(_word_signatures(words, F.col("width"), size - smallest_partner)).alias("signature"),
-    )
+    widths = F.transform(F.sequence(smallest_partner, size), lambda partner: _signature_width(partner, threshold))
+    by_width = ordered.withColumn("width", F.explode(F.array_distinct(widths)))
+    larger = signed(by_width, "b", F.col("width"), F.greatest("width", smallest_partner))
+
+    # A set first learns which other owners have its signature, so that sets of one owner never meet.
+    owners = smaller.select("signature", "owner_a").distinct()
+    routed = lookup(larger, owners, ["signature"], spread_by=["set_b"], how="inner")
     candidates = (
-        lookup(larger, smaller, ["signature"], spread_by=["set_b"], how="inner")
+        routed.where(F.col("owner_a") != F.col("owner_b"))
+        .join(smaller, ["signature", "owner_a"])
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
         .where(F.col("size_a") >= _ceil_times(F.col("size_b"), threshold))
         .select("set_a", "set_b")
         .distinct()
     )
-    pairs = candidates.join(ordered.toDF("set_a", "a"), "set_a").join(ordered.toDF("set_b", "b"), "set_b")
+    words = ordered.drop("owner")
+    pairs = candidates.join(words.toDF("set_a", "a"), "set_a").join(words.toDF("set_b", "b"), "set_b")
     shared, either = F.size(F.array_intersect("a", "b")), F.size(F.array_union("a", "b"))
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
     return similar.select("set_a", "set_b", (shared / either).alias("jaccard"))
 
 
-def _edit_patterns(n_segments: int, edited: bool) -> list[dict[str, int]]:
+def _edit_patterns(edited: bool) -> list[dict[str, int]]:
     """Every choice of two segments, and, for ``edited`` text, of how much two edits can lengthen each."""
     patterns = []
-    for first, second in combinations(range(n_segments), 2):
+    for first, second in combinations(range(N_SEGMENTS), 2):
         growths = list(product((-1, 0, 1), repeat=2)) if edited else [(0, 0)]
         # Both edits may fall into one segment. One partner for that segment is then enough.
         if edited and second == first + 1:
-            growths += [(-2, 0), (2, 0)] + [(0, -2), (0, 2)] * (second == n_segments - 1)
+            growths += [(-2, 0), (2, 0)] + [(0, -2), (0, 2)] * (second == N_SEGMENTS - 1)
         patterns += [{"first": first, "second": second, "grown_1": one, "grown_2": two} for one, two in growths]
     return patterns
 
 
-def _text_signatures(texts: DataFrame, n_segments: int, edited: bool) -> DataFrame:
-    """Per distinct ``text``, a hash of what is left without two of its segments, for every pattern."""
+def _text_signatures(texts: DataFrame, edited: bool) -> DataFrame:
+    """For every pattern, fold ``text`` into ``signature`` but for two segments, which become the new ``text``."""
     schema = "array<struct<first: int, second: int, grown_1: int, grown_2: int>>"
-    patterns = F.from_json(F.lit(json.dumps(_edit_patterns(n_segments, edited))), schema)
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
+    patterns = F.from_json(F.lit(json.dumps(_edit_patterns(edited))), schema)
+    first, second = F.col("first"), F.col("second")
     early, late = F.col("grown_1"), F.col("grown_1") + F.col("grown_2")
     unedited_length = F.col("length") - late
 
     def start(segment: Column) -> Column:
-        return F.floor(segment * unedited_length / n_segments)
-
-    def between(begin: Column, end: Column) -> Column:
-        return F.substr(text, begin + 1, end - begin)
-
-    signature = F.xxhash64(
-        unedited_length,
-        first,
-        second,
-        between(F.lit(0), start(first)),
-        between(start(first + 1) + early, start(second) + early),
-        between(start(second + 1) + late, F.col("length")),
+        return F.floor(segment * unedited_length / N_SEGMENTS)
+
+    cuts = [start(first), start(first + 1) + early, start(second) + early, start(second + 1) + late]
+    pieces = [F.substr("text", begin + 1, end - begin) for begin, end in pairwise([F.lit(0), *cuts, F.col("length")])]
+    return texts.select("*", F.length("text").cast("long").alias("length")).select("*", F.inline(patterns)).select(
+        "key",
+        F.xxhash64("signature", unedited_length, first, second, *pieces[::2]).alias("signature"),
+        F.concat(*pieces[1::2]).alias("text"),
     )
-    measured = texts.distinct().withColumns({"key": F.xxhash64(text), "length": F.length(text).cast("long")})
-    return measured.select("*", F.inline(patterns)).select("key", signature.alias("signature"))
 
 
-def near_texts(left: DataFrame, left_text: str, right: DataFrame, right_text: str, n_segments: int = 8) -> DataFrame:
+def _text_candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``left_key`` and ``right_key`` of texts that share a signature.
+
+    Templated texts may differ in only a small part, so that a crowd has the same signature. Within a crowd
+    the same search is run again on just that part, until it is too short to tell anything apart.
+    """
+    probes = _text_signatures(probes, edited=True)
+    targets = _text_signatures(targets, edited=False)
+    sizes = targets.where(F.length("text") > MAX_EDITS).groupBy("signature").count()
+    crowds = stage(sizes.where(F.col("count") > CROWD).select("signature"))
+
+    uncrowded = targets.join(crowds, "signature", "left_anti").select("signature", F.col("key").alias("right_key"))
+    met = probes.select("signature", F.col("key").alias("left_key")).join(uncrowded.hint("shuffle_merge"), "signature")
+    if crowds.isEmpty():
+        return met.drop("signature")
+    probes, targets = (materialize(side.join(crowds, "signature", "left_semi")) for side in (probes, targets))
+    return met.drop("signature").union(_text_candidates(probes, targets))
+
+
+def near_texts(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """All pairs of rows whose texts, lower-cased, are at most two edits apart, with their ``distance``.
 
     Two edits touch at most two of a text's segments, so all the others survive, merely shifted. A signature
-    is those other segments together, three quarters of the text, which tells even templated texts apart.
-    ``left`` tries every shift and so should be the smaller side.
+    is those other segments together. ``left`` tries every shift and so should be the smaller side.
     """
     lower_left, lower_right = F.lower(left_text), F.lower(right_text)
-    probes = _text_signatures(left.select(lower_left.alias("text")), n_segments, edited=True)
-    targets = _text_signatures(right.select(lower_right.alias("text")), n_segments, edited=False)
-    candidates = (
-        probes.toDF("left_key", "signature")
-        .join(targets.toDF("right_key", "signature").hint("shuffle_merge"), "signature")
-        .select("left_key", "right_key")
-        .distinct()
-    )
+
+    def keyed(rows: DataFrame, text: Column) -> DataFrame:
+        # Each text grows into many signatures, so even a few texts are worth all the partitions.
+        texts = rows.select(text.alias("text")).distinct().repartition(shuffle_width(rows.sparkSession))
+        return texts.withColumns({"key": F.xxhash64("text"), "signature": F.lit(0)})
+
+    candidates = _text_candidates(keyed(left, lower_left), keyed(right, lower_right)).distinct()
     pairs = candidates.join(left, F.col("left_key") == F.xxhash64(lower_left)).join(
         right, F.col("right_key") == F.xxhash64(lower_right)
     )

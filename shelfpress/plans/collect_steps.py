@@ -172,18 +172,17 @@ def union_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.as_text(collect(Tables(spark, data_dir)).products)
 
 
-def _index_matches(tables: Tables) -> DataFrame:
-    return match_targets(tables["product_index"], read_targets(tables))
-
-
 def namespace_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index records that pass each JSON category's search filter."""
-    return _index_matches(Tables(spark, data_dir)).select(*CATEGORY_KEY, "record_id")
+    tables = Tables(spark, data_dir)
+    return match_targets(tables["product_index"], read_targets(tables)).select(*CATEGORY_KEY, "record_id")
 
 
 def limit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index records that also fall within the category's hit limit, with their places."""
-    return first_matches(_index_matches(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    targets = read_targets(tables)
+    return first_matches(match_targets(tables["product_index"], targets), targets)
 
 
 def hit_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def colour_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreached_index_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that no category search returns, and whether namespaces or hit limits are to blame."""
     tables = Tables(spark, data_dir)
-    index = tables["product_index"]
-    matches = materialize(match_targets(index, read_targets(tables)))
+    index, targets = tables["product_index"], read_targets(tables)
+    matches = materialize(match_targets(index, targets))
     wanted = matches.groupBy("record_id").agg(F.count("*").alias("n_targets"))
-    unreached = indexed_products(index).join(first_matches(matches), "record_id", "left_anti")
+    unreached = indexed_products(index).join(first_matches(matches, targets), "record_id", "left_anti")
     cause = (
         F.when(F.isnotnull("n_targets"), "over_limit")
         .when(F.exists("namespaces", F.isnotnull), "no_target")

@@ -47,35 +47,32 @@ def match_products_across_shops(
 ) -> DataFrame:
     """All pairs of products at different shops whose titles and subtitles use nearly the same words.
 
-    Similarity is worked out between distinct sets of words, then between the shops that offer them, and
-    only then expanded to rows. Copies within one shop, however many, are never paired with each other.
+    Similarity is worked out between *offers*, the distinct sets of words of each shop, and only then expanded
+    to rows. Copies within one shop, however many, are never paired with each other.
     """
     products = Tables(spark, data_dir)["stored_products"].withColumn("words", word_set("title", "subtitle"))
-    products = materialize(products.select("row_id", "site", "words", word_set_id("words").alias("set_id")))
+    offer_id = word_set_id(F.array_append("words", F.hex("site")))
+    products = materialize(products.select("row_id", "site", "words", offer_id.alias("set_id")))
     products = products.where(F.size("words") >= min_words)
-    sets = products.select("set_id", "words").distinct()
-    identical = sets.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0))
-    set_pairs = similar_word_sets(sets, threshold).union(identical)
-
-    # An offer is one set of words at one shop. A set has at most as many offers as there are shops.
-    offers = products.groupBy("set_id", "site").count()
-    offers = offers.select("set_id", F.struct("count", "set_id", "site").alias("offer"))
-    site_a, site_b = F.col("a.site"), F.col("b.site")
+    offers = materialize(products.groupBy("set_id", F.col("site").alias("owner"), "words").count())
+
+    sizes = offers.select("set_id", F.struct("count", "set_id"))
     offer_pairs = materialize(
-        set_pairs.join(offers.toDF("set_a", "a"), "set_a")
-        .join(offers.toDF("set_b", "b"), "set_b")
-        .where(F.when(F.col("set_a") == F.col("set_b"), site_a < site_b).otherwise(site_a != site_b))
-        .select(F.greatest("a", "b").alias("larger"), F.least("a", "b").alias("smaller"), "jaccard")
+        similar_word_sets(offers, threshold)
+        .join(sizes.toDF("set_a", "a"), "set_a")
+        .join(sizes.toDF("set_b", "b"), "set_b")
+        .select(F.greatest("a", "b")["set_id"].alias("set_id"), F.least("a", "b")["set_id"].alias("partner"), "jaccard")
     )
 
-    # The rows of the larger offer are spread over tasks, and those of the smaller one are sent to them.
-    key = ["set_id", "site"]
-    rows = products.select(*key, F.struct("row_id", "site").alias("one"))
-    larger = lookup(rows, offer_pairs.select("larger.*", "smaller", "jaccard"), key, spread_by=["one"], how="inner")
-    larger = materialize(larger.select("smaller.set_id", "smaller.site", "one", "jaccard"))
-    partners = offer_pairs.select("smaller.set_id", "smaller.site").distinct()
-    smaller = lookup(rows, partners, key, spread_by=["one"], how="inner").withColumnRenamed("one", "other")
-    pairs = lookup(larger, smaller, key, spread_by=["one"], how="inner")
+    # The rows of the offer with more of them are spread over tasks, and those of its partner are sent to them.
+    def spread_join(spread: DataFrame, sent: DataFrame) -> DataFrame:
+        return lookup(spread, sent, ["set_id"], spread_by=["one"], how="inner")
+
+    rows = products.select("set_id", F.struct("row_id", "site").alias("one"))
+    partner = F.col("partner").alias("set_id")
+    larger = materialize(spread_join(rows, offer_pairs).select(partner, "one", "jaccard"))
+    smaller = spread_join(rows, offer_pairs.select(partner).distinct()).withColumnRenamed("one", "other")
+    pairs = spread_join(larger, smaller)
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
         first["row_id"].alias("row_id_a"),

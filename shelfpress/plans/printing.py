@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 
@@ -15,9 +16,16 @@ from shelfpress.plans.publish import publish_catalog
 from shelfpress.settings import ALL_SITES, Selector
 from shelfpress.sinks.named_files import in_site_folder, write_files
 from shelfpress.sources.folders import read_site_folders
-from shelfpress.workspace import Location, output_folder, stage
+from shelfpress.workspace import Location, materialize, output_folder
 
 FONT_SIZES = {"h2": 18, "p": 12}
+_WHITE_SPACE = re.compile(r"\s+", re.ASCII)
+
+
+def _as_displayed(paragraph: Element) -> str:
+    """A card's text with white space collapsed. The only elements within it are line breaks."""
+    pieces = ("\n" if isinstance(node, Element) else _WHITE_SPACE.sub(" ", node or "") for node in paragraph.nodes)
+    return "".join(piece.strip(" ") for piece in pieces)
 
 
 def _read_document(html: str) -> tuple[str, list[Card]]:
@@ -28,10 +36,10 @@ def _read_document(html: str) -> tuple[str, list[Card]]:
         elif element.tag == "article":
             cards.append(([], []))
         elif cards and element.tag == "img":
-            cards[-1][0].append(b64decode(element.get("src").rpartition(",")[2]))
+            _, inline, content = (element.get("src") or "").rpartition(";base64,")
+            cards[-1][0].append(b64decode(content) if inline else b"")
         elif cards and element.tag in FONT_SIZES:
-            # Within a card's texts, the only elements are line breaks.
-            text = "".join("\n" if isinstance(node, Element) else node for node in element.nodes)
+            text = _as_displayed(element)
             cards[-1][1].append((text.upper() if element.tag == "h2" else text, FONT_SIZES[element.tag]))
     return heading, cards
 
@@ -48,7 +56,7 @@ def print_documents(documents: DataFrame, folder: Location) -> DataFrame:
 
     pdf_name = F.regexp_replace("file_name", r"\.html\z", ".pdf").alias("pdf_name")
     printed = documents.withColumn("printed", print_all("html"))
-    printed = stage(printed.select("site", "file_name", pdf_name, "printed.*"))
+    printed = materialize(printed.select("site", "file_name", pdf_name, "printed.*"))
     write_files(printed, folder / "pdf", in_site_folder(F.col("pdf_name")), F.col("pdf"))
     return printed.withColumn("n_bytes", F.length("pdf").cast("long")).drop("pdf")
 

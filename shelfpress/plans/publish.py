@@ -69,7 +69,7 @@ def write_documents(documents: DataFrame, folder: Location) -> None:
 
 def _publish(documents: DataFrame, folder: Location, site: str) -> DataFrame:
     """Write the files, and then the report that lists them as this run's edition."""
-    documents = stage(documents)
+    documents = materialize(documents)
     write_documents(documents, folder)
     write_table(documents.drop("html"), report_folder(folder, site) / "documents")
     return documents

@@ -67,7 +67,8 @@ class CategoryTable:
         part = F.floor(F.col(self.position) / self.positions_per_file)
         spread = rows.repartition(shuffle_width(rows.sparkSession), *CATEGORY_KEY, part)
         writer = spread.write.partitionBy(*CATEGORY_KEY) if is_new else replacing_categories(spread)
-        writer.parquet(self.location.path)
+        # Parquet would otherwise buffer a hundred rows before it looks at their size, and a row may be a document.
+        writer.option("parquet.page.size.row.check.min", 1).parquet(self.location.path)
 
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpress.operators.lookup import thin_out
 from shelfpress.workspace import Location
 
 
@@ -38,12 +39,17 @@ class KeyedTable:
         last = max(started, default=0)
         return last + 1 if self.has(last) else last
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest.
+
+        ``wanted`` may give values for some of the key columns. Other rows are then left out where that is cheap.
+        """
         version = self.next_version() - 1 if version is None else version
         if version < 0:
             return self.location.spark.createDataFrame([], self.schema).limit(0)
         stored = self._stored(version)
+        if wanted is not None and version > 0:
+            stored = thin_out(stored, wanted, wanted.columns)
         return (self._merged(stored) if version % self.full_every else stored).drop("_version", "_deleted")
 
     def write(self, version: int, changes: DataFrame, deleted: Column | None = None) -> None:

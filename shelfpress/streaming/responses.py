@@ -17,7 +17,7 @@ from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import maintain_table, run_stream
-from shelfpress.workspace import materialize, output_folder, stage
+from shelfpress.workspace import materialize, output_folder
 
 _SHOWN_RESPONSES = "site string, category string, response_id bigint, fetched_at timestamp"
 _HITS = (
@@ -116,9 +116,11 @@ def stream_hit_detail_match(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Of the details at one instant only the first can ever be an answer.
-        arrived = stage(batch.groupBy(*batch.drop("detail_id").columns).agg(F.min("detail_id").alias("detail_id")))
+        alike = batch.groupBy(*batch.drop("detail_id").columns)
+        arrived = materialize(alike.agg(F.min("detail_id").alias("detail_id")))
         events.write(batch_id, arrived)
-        earlier = events.read(batch_id - 1).join(arrived.select(*_CELL).distinct(), _CELL, "left_semi")
+        cells = arrived.select(*_CELL)
+        earlier = events.read(batch_id - 1, cells).join(cells.distinct(), _CELL, "left_semi")
         in_touched_cells = arrived.unionByName(earlier).distinct() if batch_id else arrived
         matches.write(batch_id, _answer_hits(in_touched_cells, patience))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions.clock import micros, time_slot
+from shelfpress.operators.lookup import lookup
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import run_stream
@@ -64,8 +65,7 @@ def stream_crawl_sessions(
         slots.write(batch_id, touched.where("new").select(*_SLOT_KEY, "started_at", "ended_at"))
 
         recounted = (
-            fetches.read(batch_id)
-            .join(touched, _SLOT_KEY)
+            lookup(fetches.read(batch_id, touched.select(*_SLOT_KEY)), touched, _SLOT_KEY, ["page_id"], "inner")
             .groupBy("site", F.col("first_slot").alias("slot"))
             .agg(
                 F.min("started_at").alias("started_at"),

@@ -11,9 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpress.operators import graph, lookup
+from shelfpress.operators import graph, lookup, similarity
 from shelfpress.operators.chunks import assign_chunks
 from shelfpress.operators.ordering import number_rows, number_runs
+from shelfpress.operators.search import first_matches
 from shelfpress.operators.similarity import near_texts, similar_word_sets
 from shelfpress.settings import Chunking
 from tests.brute_force import edit_distance
@@ -78,14 +79,19 @@ def test_no_similar_word_sets_are_missed(scattered, chance, threshold):
     for size in (*range(1, 24), 60, 66, 80):
         pool = chance.sample(range(120), size + size // 4 + 1)
         sets |= {frozenset(chance.sample(pool, chance.randint(size, len(pool)))) for _ in range(12)}
-    sets = dict(enumerate(sets))
-    table = scattered.createDataFrame([(key, list(map(str, sets[key]))) for key in sets], ["set_id", "words"])
-    jaccard = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
+    sets = dict(enumerate([*sets, *list(sets)[:20]]))
+    rows = [(key, key % 9, list(map(str, words))) for key, words in sets.items()]
+    table = scattered.createDataFrame(rows, ["set_id", "owner", "words"])
+    pairs = [(a, b) for a, b in combinations(sets, 2) if a % 9 != b % 9]
+    jaccard = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
     found = sorted((min(a, b), max(a, b), value) for a, b, value in similar_word_sets(table, threshold).collect())
     assert found == [(*pair, float(value)) for pair, value in jaccard.items() if value >= threshold]
 
 
-def test_no_near_texts_are_missed(scattered, chance):
+@pytest.mark.parametrize("crowd", [similarity.CROWD, 4])
+def test_no_near_texts_are_missed(scattered, chance, crowd, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
+
     def edited(text):
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
@@ -93,6 +99,7 @@ def test_no_near_texts_are_missed(scattered, chance):
         return text
 
     known = {"".join(chance.choices("abя😀", k=length)) for length in (*range(30), 200) for _ in range(3)}
+    known |= {f"one template for {''.join(chance.choices('abc', k=5))} and all others" for _ in range(30)}
     asked = {edited(text) for text in sorted(known) for _ in range(12)}
     left, right = scattered.createDataFrame(zip(asked), ["a"]), scattered.createDataFrame(zip(known), ["b"])
     distances = {(a, b): edit_distance(a.lower(), b, 2) for a in asked for b in known}
@@ -114,3 +121,29 @@ def test_chains_are_followed_until_they_end_or_loop(scattered):
     paths = {0: range(70), 60: [*range(60, 70), *range(40, 60)], 100: [100], 200: [200, 201], 300: [300]}
     expected = [(start, node, distance) for start, path in paths.items() for distance, node in enumerate(path)]
     assert graph.follow_chains(starts, edges).orderBy("start", "distance").collect() == expected
+
+
+def test_depths_in_long_chains_are_exact_and_take_few_passes(scattered, chance, monkeypatch):
+    one_way, both_ways = range(300), range(1000, 1200)
+    edges = [*pairwise(one_way), *pairwise(both_ways), *pairwise(reversed(both_ways)), (1199, 250), (40, 1150)]
+    edges += [(node, 2000 + chance.randrange(20)) for node in (*one_way, *both_ways)]
+    expected, queue = {}, [(0, "a", 0), (1000, "b", 0)]
+    for node, root, depth in queue:
+        if node not in expected:
+            expected[node] = (node, root, depth)
+            queue += [(dst, root, depth + 1) for src, dst in edges if src == node]
+
+    passes, measure = [], graph._stage_measuring
+    monkeypatch.setattr(graph, "_stage_measuring", lambda *args: passes.append(1) or measure(*args))
+    roots = scattered.createDataFrame([(0, "a"), (1000, "b")], ["node", "root"])
+    found = graph.nearest_roots(roots, scattered.createDataFrame(edges, ["src", "dst"]), levels=2)
+    assert sorted(found.collect()) == sorted(expected.values())
+    assert len(passes) < 20
+
+
+@pytest.mark.parametrize("hit_limit", [1000, 1001])
+def test_hit_limits_on_both_sides_of_the_default(scattered, hit_limit):
+    columns = ("'beta' site", "'bags' category", f"{hit_limit} hit_limit", "id record_id", "id % 2 sort_rank")
+    matches = scattered.range(1500).selectExpr(*columns)
+    kept = first_matches(matches, targets=matches.limit(1)).select("item_pos", "record_id")
+    assert sorted(kept.collect()) == list(enumerate([*range(0, 1500, 2), *range(1, 1500, 2)]))[:hit_limit]
