@@ -59,6 +59,7 @@ _NAME = r"[a-z][^\s/>]*+"
 _RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\2[\s/>]))*+)[^>]*+>?"
 # A token is a comment, a text-only element or a tag, together with the text after it.
 _TOKEN = re.compile(rf"(?:({_COMMENT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|^)({_TEXT})?", _FLAGS)
+_START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#([xX])?0*([0-9a-fA-F]+);?|[0-9A-Za-z]+[;=]?)")
 _WORD = re.compile(r"\S+", re.ASCII)
@@ -179,10 +180,14 @@ def _nest(html: str) -> list[Element]:
 
 
 class Page:
-    """The elements of one page."""
+    """The elements of one page. A page that was reduced to some of its ``start_tags`` has no structure."""
 
-    def __init__(self, html: str) -> None:
-        self._elements = _nest(html.replace("\r\n", "\n").replace("\r", "\n"))
+    def __init__(self, html: str, start_tags: bool = False) -> None:
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
+        if start_tags:
+            self._elements = [Element(tag.lower(), attributes) for tag, attributes in _START_TAG.findall(html)]
+        else:
+            self._elements = _nest(html)
 
     def select(self, selector: Selector) -> Iterator[Element]:
         """The matching elements in document order."""

@@ -49,9 +49,11 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     schema = T.StructType([*kept, *(T.StructField(name, field.data_type) for name, field in fields.items())])
     arrow_types = [to_arrow_type(field.data_type) for field in fields.values()]
     readers = [field.read for field in fields.values()]
+    selectors = [field.start_tags for field in fields.values()]
+    only_tags = all(selectors)
 
     def read_page(markup: pa.Scalar) -> list:
-        page = Page(markup.as_py().decode("utf-8", "replace"))
+        page = Page(markup.as_py().decode("utf-8", "replace"), start_tags=only_tags)
         return [read(page) for read in readers]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +67,7 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
 
     html = F.coalesce("html", F.lit(""))
-    selectors = [field.start_tags for field in fields.values()]
-    if all(selectors):
+    if only_tags:
         html = _candidate_tags(html, selectors)
     # Bytes, so that a page in a broken encoding cannot fail its task.
     return pages.select(*kept.names, html.cast("binary").alias("html")).mapInArrow(read_batches, schema)

@@ -29,23 +29,31 @@ def read_product_pages(
         "_materials": X.tab_body(markup.tabs, markup.materials_tab),
         "_sources": X.attributes(markup.photo, "src"),
     }
-    recovered = recovered_article(F.col("_details"))
-    article = F.get(F.filter("_lines", lambda line: line.rlike(markup.article_pattern)), 0)
+    needed = {}
+
+    def part(name: str) -> Column:
+        """Only the parts that the chosen fields ask for are read off the pages."""
+        needed[name] = parts[name]
+        return F.col(name)
+
+    def article() -> Column:
+        labelled = F.get(F.filter(part("_lines"), lambda line: line.rlike(markup.article_pattern)), 0)
+        if markup.recover_articles:
+            return F.coalesce(labelled, recovered_article(part("_details"))["article"])
+        return labelled
+
     rules = {
-        "article": (article, ["_lines"]),
-        "recovered": (recovered, ["_details"]),
-        "title": (or_missing(F.col("_title")), ["_title"]),
-        "subtitle": (or_missing(F.col("_subtitle")), ["_subtitle"]),
-        "more_details": (detail_items(F.col("_details"), markup.details_tail), ["_details"]),
-        "materials": (material_items(F.col("_materials")), ["_materials"]),
-        "photos": (F.array_compact("_sources"), ["_sources"]),
-        "photo_src_missing": (F.exists("_sources", F.isnull), ["_sources"]),
+        "article": article,
+        "recovered": lambda: recovered_article(part("_details")),
+        "title": lambda: or_missing(part("_title")),
+        "subtitle": lambda: or_missing(part("_subtitle")),
+        "more_details": lambda: detail_items(part("_details"), markup.details_tail),
+        "materials": lambda: material_items(part("_materials")),
+        "photos": lambda: F.array_compact(part("_sources")),
+        "photo_src_missing": lambda: F.exists(part("_sources"), F.isnull),
     }
-    if markup.recover_articles:
-        rules["article"] = (F.coalesce(article, recovered["article"]), ["_lines", "_details"])
-
-    needed = {name: part for name, part in parts.items() if any(name in rules[field][1] for field in fields)}
-    return X.extract(pages, **needed).withColumns({field: rules[field][0] for field in fields}).drop(*needed)
+    columns = {field: rules[field]() for field in fields}
+    return X.extract(pages, **needed).withColumns(columns).drop(*needed)
 
 
 def _element_texts(nodes: Column) -> Column:

@@ -2,8 +2,8 @@
 
 Every job here writes the same folder:
 
-* ``products`` and ``rejects``, by site and category. A run replaces the categories that it could read, also
-  those that are now empty, and touches no others, so a stopped run is simply started again.
+* ``products`` and ``rejects``. A run replaces the categories that it could read, also those
+  that are now empty, and touches no others, so a stopped run is simply started again.
 * ``reports/for-<site>``, with the run's ``unusable_targets`` and ``discovered_counts``.
 * ``csv``, where asked for.
 """
@@ -36,6 +36,14 @@ from shelfpress.workspace import Location, materialize, output_folder, report_fo
 DEFAULT_AS_OF = datetime(2025, 3, 17, tzinfo=UTC)
 
 
+def product_table(folder: Location) -> CategoryTable:
+    return CategoryTable(folder / "products")
+
+
+def reject_table(folder: Location) -> CategoryTable:
+    return CategoryTable(folder / "rejects", REJECTS, folder_per_category=False)
+
+
 @dataclass(frozen=True)
 class Collection:
     """The ``outcomes`` of a run, and the ``categories`` that it speaks for."""
@@ -49,11 +57,10 @@ class Collection:
 
     def write(self, folder: Location, *also: Callable[[], None]) -> None:
         """Replace the categories in ``products`` and ``rejects``, and ``also`` do any other writes meanwhile."""
-        products, rejects = CategoryTable(folder / "products"), CategoryTable(folder / "rejects", REJECTS)
         together(
             folder.spark,
-            lambda: products.replace(self.products, self.categories),
-            lambda: rejects.replace(O.rejects_of(self.outcomes), self.categories),
+            lambda: product_table(folder).replace(self.products, self.categories),
+            lambda: reject_table(folder).replace(O.rejects_of(self.outcomes), self.categories),
             *also,
         )
 
@@ -133,7 +140,7 @@ def collect_all_sites(
     """Collect one shop or all of them into one table. Returns the collected products as read back."""
     folder = output_folder(spark, output, "collect_all_sites")
     collection = run_collection(Tables(spark, data_dir, site), folder, KINDS, markup, csv)
-    written = for_site(CategoryTable(folder / "products").read(), site)
+    written = for_site(product_table(folder).read(), site)
     return O.as_text(written if folder.fresh else mark_categories(written, collection.categories).where("selected"))
 
 

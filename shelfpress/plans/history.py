@@ -41,7 +41,7 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Captures without links are passed over, so a failed fetch or an error page never looks like a sell-out.
     """
-    pages = Tables(spark, data_dir)["captured_pages"].select("page_id", "url", "fetched_at", "html")
+    pages = Tables(spark, data_dir).on_all_cores("captured_pages").select("page_id", "url", "fetched_at", "html")
     snapshots = distinct_links(pages).where(F.size("links") > 0).distinct()
     numbered = number_rows(snapshots, ["url"], ["fetched_at", "page_id"])
     compared = with_neighbour(numbered, ["url"], "rank", -1, previous_page_id="page_id", previous_links="links")

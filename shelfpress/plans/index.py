@@ -69,7 +69,7 @@ def colourway_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup from SKU and barcode to article: one row per variant, with its barcode checked."""
-    listed = Tables(spark, data_dir)["product_index"].select(
+    listed = Tables(spark, data_dir).on_all_cores("product_index").select(
         "record_id",
         "site",
         article_key(F.col("style_ref"), F.col("color.code")).alias("article"),

@@ -22,7 +22,7 @@ from shelfpress.operators.lookup import thin_out
 from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
 from shelfpress.plans.category_files import load_records
-from shelfpress.plans.collect import collect, run_collection
+from shelfpress.plans.collect import collect, product_table, run_collection
 from shelfpress.schemas import DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Chunking, Labels, Selector
@@ -59,10 +59,6 @@ def build_documents(
     return R.assemble_documents(R.document_pieces(chunked, images, tables["shops"], labels))
 
 
-def document_table(folder: Location) -> CategoryTable:
-    return CategoryTable(folder / "documents", DOCUMENTS, position="chunk", positions_per_file=64)
-
-
 def write_documents(documents: DataFrame, folder: Location) -> None:
     write_files(documents, folder / "html", in_site_folder(F.col("file_name")), F.col("html"))
 
@@ -114,7 +110,7 @@ def collect_and_publish(
         progress.write_note("collecting")
         run_collection(tables, folder)
         progress.write_note(collected)
-    products = materialize(for_site(CategoryTable(folder / "products").read(), site))
+    products = materialize(for_site(product_table(folder).read(), site))
     documents = _publish(build_documents(products, tables, chunking, labels, webp), folder, site)
     progress.write_note("published")
     return documents
@@ -128,8 +124,8 @@ def publish_capped_documents(
     The result is the ``documents`` table. Each category's files lie in ``_html`` inside its partition, so
     when a rerun replaces the partition, no file of a category that has shrunk is left over.
     """
-    tables = Tables(spark, data_dir)
-    table = document_table(output_folder(spark, output, "publish_capped_documents"))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "publish_capped_documents")
+    table = CategoryTable(folder / "documents", DOCUMENTS, position="chunk", positions_per_file=64)
     table.replace(build_documents(tables["stored_products"], tables, Chunking(max_rows=max_rows)))
     documents = table.read(partition_folder().alias("folder"))
     path = F.concat("folder", F.lit("/_html/"), safe_file_name(F.col("file_name")))

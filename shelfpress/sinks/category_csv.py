@@ -9,7 +9,7 @@ from shelfpress.functions.text import field_text
 from shelfpress.operators.targets import layout, with_kind
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS
 from shelfpress.session import shuffle_width, together
-from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_categories
+from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_folders
 from shelfpress.workspace import Location
 
 # Quotes are doubled, nothing is trimmed, and a field is quoted only if it holds a separator, a quote or a
@@ -52,12 +52,12 @@ def write_category_csv(
     def write_layout(kind: str) -> None:
         rows = with_kind(products, shops).where(layout() == kind).withColumns(in_folder)
         ordered = rows.repartitionByRange(shuffle_width(folder.spark), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
-        writer = replacing_categories(ordered.select(*CATEGORY_KEY, *_fields(kind)))
+        writer = replacing_folders(ordered.select(*CATEGORY_KEY, *_fields(kind)))
         writer.options(**DIALECT).csv(folder.path, header=True)
 
     def write_emptied() -> None:
         if categories is not None:
             emptied = with_kind(categories_without_rows(categories, products), shops).withColumns(in_folder)
-            replacing_categories(emptied.select(*CATEGORY_KEY, _header())).csv(folder.path)
+            replacing_folders(emptied.select(*CATEGORY_KEY, _header())).csv(folder.path)
 
     together(folder.spark, lambda: write_layout("html"), lambda: write_layout("json"), write_emptied)

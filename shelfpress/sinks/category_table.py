@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpress.functions.names import stand_in_name
 from shelfpress.schemas import CATEGORY_KEY, PRODUCTS
 from shelfpress.session import shuffle_width
-from shelfpress.workspace import Location
+from shelfpress.workspace import LARGE_ROWS, Location, materialize
 
 _FULL_NAME = "full_category"
 # File systems allow 255 bytes, and Spark escapes a punctuation mark as three.
@@ -35,40 +36,54 @@ def categories_without_rows(categories: DataFrame, rows: DataFrame) -> DataFrame
     return categories.select(*CATEGORY_KEY).join(rows.select(*CATEGORY_KEY).distinct(), CATEGORY_KEY, "left_anti")
 
 
-def replacing_categories(rows: DataFrame) -> DataFrameWriter:
-    """A writer that swaps the folders of the categories in ``rows`` at commit and leaves the others."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*CATEGORY_KEY)
+def replacing_folders(rows: DataFrame, folders: Sequence[str] = CATEGORY_KEY) -> DataFrameWriter:
+    """A writer that swaps, at commit, the folders for which there are ``rows``, and leaves the others."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
 
 
 @dataclass(frozen=True)
 class CategoryTable:
     """Rows that belong to a category and have a ``position`` in it.
 
-    A category is spread over one task and file per ``positions_per_file`` positions.
+    A category is spread over one task and file per ``positions_per_file`` positions. A table with only a few
+    rows per category does without a ``folder_per_category``, and is then rewritten site by site.
     """
 
     location: Location
     schema: str = PRODUCTS
     position: str = "item_pos"
     positions_per_file: int = 250_000
+    folder_per_category: bool = True
 
     def replace(self, rows: DataFrame, categories: DataFrame | None = None) -> None:
-        """Make ``rows`` the content of their categories, and empty those ``categories`` that have no row.
+        """Make ``rows`` the whole content of ``categories``, by default of those that occur in the rows.
 
-        Spark replaces only partitions that receive a row, so an emptied category gets a placeholder without
-        a position, which ``read`` skips. Repeating the call after a failure gives the same table.
+        Spark replaces only folders that receive a row, so an emptied category gets a placeholder without a
+        position, which ``read`` skips. Repeating the call after a failure gives the same table.
         """
         is_new = not self.location.exists()
-        if categories is not None and not is_new:
+        if not is_new and categories is not None:
             rows = rows.unionByName(categories_without_rows(categories, rows), allowMissingColumns=True)
+        if not is_new and not self.folder_per_category:
+            rows = rows.unionByName(self._other_categories(rows))
+
         category = F.col("category")
         folder = category_folder(category)
         rows = rows.withColumns({"category": folder, _FULL_NAME: F.when(folder != category, category)})
-        part = F.floor(F.col(self.position) / self.positions_per_file)
-        spread = rows.repartition(shuffle_width(rows.sparkSession), *CATEGORY_KEY, part)
-        writer = spread.write.partitionBy(*CATEGORY_KEY) if is_new else replacing_categories(spread)
-        # Parquet would otherwise buffer a hundred rows before it looks at their size, and a row may be a document.
-        writer.option("parquet.page.size.row.check.min", 1).parquet(self.location.path)
+        n_tasks = shuffle_width(rows.sparkSession)
+        if self.folder_per_category:
+            part = F.floor(F.col(self.position) / self.positions_per_file)
+            folders, spread = CATEGORY_KEY, rows.repartition(n_tasks, *CATEGORY_KEY, part)
+        else:
+            folders, spread = ["site"], rows.repartitionByRange(n_tasks, *CATEGORY_KEY, self.position)
+        writer = spread.write.partitionBy(*folders) if is_new else replacing_folders(spread, folders)
+        writer.options(**LARGE_ROWS).parquet(self.location.path)
+
+    def _other_categories(self, rows: DataFrame) -> DataFrame:
+        """What the sites of ``rows`` hold besides their categories, copied so that it outlives the rewrite."""
+        replaced = rows.select(*CATEGORY_KEY).distinct()
+        of_these_sites = self.read().join(replaced.select("site").distinct(), "site", "left_semi")
+        return materialize(of_these_sites.join(replaced, CATEGORY_KEY, "left_anti"))
 
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""

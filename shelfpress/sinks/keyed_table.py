@@ -6,11 +6,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.operators.lookup import thin_out
-from shelfpress.workspace import Location
+from shelfpress.workspace import LARGE_ROWS, Location
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class KeyedTable:
             rows = rows.where(~F.col("_deleted"))
         elif version % self.full_every == 0:
             rows = self._merged(self._stored(version - 1).unionByName(rows))
-        rows.write.mode("overwrite").parquet(self._folder(version).path)
+        rows.write.mode("overwrite").options(**LARGE_ROWS).parquet(self._folder(version).path)
 
     def _stored(self, version: int) -> DataFrame:
         folders = [self._folder(each).path for each in range(version - version % self.full_every, version + 1)]
@@ -76,3 +76,19 @@ class KeyedTable:
         latest = F.max_by(F.struct(*stored.drop(*self.keys).columns), "_version").alias("latest")
         rows = stored.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
         return rows.where(~F.col("_deleted")).select(*stored.columns)
+
+
+class GroupedTable(KeyedTable):
+    """A ``KeyedTable`` with several rows per key, which are always replaced together.
+
+    It suits groups that come from one payload, such as a category's hits, and are therefore bounded.
+    """
+
+    def replace(self, version: int, rows: DataFrame, groups: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``groups``, also of those that have no row."""
+        clearings = groups.select(*self.keys, F.lit(True).alias("_deleted"))
+        self.write(version, rows.unionByName(clearings, allowMissingColumns=True), F.isnotnull("_deleted"))
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        dated = stored.withColumn("_latest", F.max("_version").over(Window.partitionBy(*self.keys)))
+        return dated.where((F.col("_version") == F.col("_latest")) & ~F.col("_deleted")).drop("_latest")

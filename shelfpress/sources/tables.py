@@ -38,17 +38,19 @@ class Tables:
         return for_site(rows, self.site) if name in _KEYED_BY_SHOP else rows
 
     def on_all_cores(self, name: str) -> DataFrame:
-        """The table for a job that parses every row: shuffled only if it is too small to occupy half the cores."""
-        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() >= cores:
-            return rows
-        return rows.repartition(cores)
+        """The table for a job that parses every row: shuffled only if it is too small to occupy all cores."""
+        return self._widened(self[name], name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, on_all_cores: bool = False) -> DataFrame:
         """The table as a stream: each Parquet file that appears in it is read once."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern also matches a table that is a single file.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return self._widened(rows, name) if on_all_cores else rows
+
+    def _widened(self, rows: DataFrame, name: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows if self[name].rdd.getNumPartitions() >= cores else rows.repartition(cores)

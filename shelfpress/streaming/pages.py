@@ -24,8 +24,8 @@ def stream_product_pages(
     """
     capture = ["site", "page_id", "fetched_at"]
     fields = ["article", "title", "subtitle", "more_details", "materials", "photos"]
-    received = Tables(spark, data_dir).stream("captured_pages", files_per_batch).where(F.isnotnull("html"))
-    pages = read_product_pages(received.select("url", *capture, "html"), fields)
+    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch, on_all_cores=True)
+    pages = read_product_pages(captures.where(F.isnotnull("html")).drop("status"), fields)
     current = newest(pages, ["url"], "page_id", [*capture, *fields])
     folder = output_folder(spark, output, "stream_product_pages")
     products = maintain_table(current, folder, "products", ["url"], deleted=F.isnull("article"))
@@ -36,7 +36,8 @@ def stream_new_links(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``links``: every product link ever seen at a shop, with its first and last sighting."""
-    pages = distinct_links(Tables(spark, data_dir).stream("captured_pages", files_per_batch).drop("status"))
+    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch, on_all_cores=True)
+    pages = distinct_links(captures.drop("status"))
     first = F.min(F.struct("fetched_at", "page_id", "url"))
     register = pages.withColumn("href", F.explode("links")).groupBy("site", "href").agg(
         first["page_id"].alias("first_page_id"),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpress.plans.publish import build_documents, document_table, write_documents
+from shelfpress.plans.publish import build_documents, write_documents
+from shelfpress.schemas import CATEGORY_KEY, DOCUMENTS
 from shelfpress.settings import Chunking, Labels
+from shelfpress.sinks.keyed_table import GroupedTable
 from shelfpress.sources.category_csv import categories_in, problems_in, products_in, read_records
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import run_stream
@@ -26,14 +28,16 @@ def stream_publish_catalog(
     Refused files and records go to ``quarantine``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "stream_publish_catalog")
-    table = document_table(folder)
+    table = GroupedTable(folder / "documents", CATEGORY_KEY, DOCUMENTS)
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
         records = materialize(read_records(files))
         write_table(problems_in(records), folder / "quarantine" / f"batch={batch_id}")
         documents = materialize(build_documents(products_in(records), tables, chunking, labels))
         write_documents(documents, folder)
-        table.replace(documents, categories_in(records))
+        table.replace(batch_id, documents, categories_in(records))
 
     run_stream(tables.stream("catalog_files", files_per_batch), folder / "checkpoint", write_batch)
     return table.read()

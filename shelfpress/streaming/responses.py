@@ -13,8 +13,7 @@ from shelfpress.operators.captures import newest
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.translations import newest_answer, read_answers
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY, INPUT_TABLES, ITEM_KEY, TRANSLATION_KEY
-from shelfpress.sinks.category_table import CategoryTable
-from shelfpress.sinks.keyed_table import KeyedTable
+from shelfpress.sinks.keyed_table import GroupedTable, KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import maintain_table, run_stream
 from shelfpress.workspace import materialize, output_folder
@@ -44,7 +43,7 @@ def stream_category_hits(
     nothing. Unreadable responses go to ``quarantine``.
     """
     folder = output_folder(spark, output, "stream_category_hits")
-    hits = CategoryTable(folder / "hits", _HITS)
+    hits = GroupedTable(folder / "hits", CATEGORY_KEY, _HITS)
     shown = KeyedTable(folder / "shown", CATEGORY_KEY, _SHOWN_RESPONSES)
     quarantine = KeyedTable(folder / "quarantine", ["response_id"], INPUT_TABLES["search_responses"])
 
@@ -61,7 +60,7 @@ def stream_category_hits(
         compared = arrived.join(before, CATEGORY_KEY, "left")
         newer = materialize(compared.where(F.isnull("shown") | (age > F.col("shown"))).drop("shown"))
         unpacked = unpack_hits(newer, F.col("hits"), [*CATEGORY_KEY, "response_id"])
-        hits.replace(unpacked.drop("members"), categories=newer)
+        hits.replace(batch_id, unpacked.drop("members"), groups=newer)
         shown.write(batch_id, newer.drop("hits"))
 
     run_stream(Tables(spark, data_dir).stream("search_responses", files_per_batch), folder / "checkpoint", write_batch)
@@ -125,7 +124,7 @@ def stream_hit_detail_match(
         matches.write(batch_id, _answer_hits(in_touched_cells, patience))
 
     slot = time_slot("fetched_at", patience)
-    searches = tables.stream("search_responses", files_per_batch)
+    searches = tables.stream("search_responses", files_per_batch, on_all_cores=True)
     hits = unpack_hits(searches, hit_values(F.col("body")), [*CATEGORY_KEY, "response_id", "fetched_at"])
     hits = hits.select(*ITEM_KEY, "article", "response_id", "fetched_at", slot.alias("slot")).dropna(subset="article")
     details = tables.stream("detail_responses", files_per_batch).where(F.isnotnull("body"))

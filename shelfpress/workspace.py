@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet would otherwise buffer a hundred rows before it looks at their size, and a row may be a whole document.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 
 @dataclass(frozen=True)
 class Location:

@@ -38,6 +38,7 @@ PRODUCT_PAGES = [
     tabs("<ul><li>no code</li><li>x</li></ul>"),
     tabs("<ul><li>a</li>\n<!-- note --></ul>"),
     tabs("<p>not a list</p>") + "<li>Ref. 2",
+    '<table><tr><td class="product_infos_tabs"></td></tr></table>',
     "",
 ]
 

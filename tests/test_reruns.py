@@ -12,13 +12,12 @@ from shelfpress.__main__ import main
 from shelfpress.operators.outcomes import IncompleteCollection, check_complete
 from shelfpress.plans import publish
 from shelfpress.plans.category_files import export_category_csv, import_catalog_files
-from shelfpress.plans.collect import collect_all_sites, replay_collection_as_of
+from shelfpress.plans.collect import collect_all_sites, product_table, reject_table, replay_collection_as_of
 from shelfpress.plans.images import prune_image_store
 from shelfpress.plans.maintain import compact_page_store, refresh_categories, upsert_article_master
 from shelfpress.plans.publish_steps import csv_write
 from shelfpress.plans.translate import retranslate_stored_products
 from shelfpress.schemas import INPUT_TABLES, REJECTS
-from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location
@@ -54,8 +53,8 @@ def test_a_run_for_one_site_replaces_only_its_categories(spark, two_shops, tmp_p
 
     two_shops.page("hats", "<p>Sold out</p>", at(60))
     assert categories(collect_all_sites(spark, two_shops.write(), output.path, "alpha", csv=True)) == ["coats"]
-    assert categories(CategoryTable(output / "products").read()) == ["bags", "coats"]
-    assert categories(CategoryTable(output / "rejects", REJECTS).read()) == ["coats"]
+    assert categories(product_table(output).read()) == ["bags", "coats"]
+    assert categories(reject_table(output).read()) == ["coats"]
     assert files_in(tmp_path / "out/products/site=beta") == other_site
     assert [content.decode() for content in files_in(tmp_path / "out/csv/site=alpha", "*.csv").values()] == [
         f"{HTML_HEADER}\nRef. 1;Coat;--;Lined;Wool;-;['a.png']\n",
@@ -63,6 +62,17 @@ def test_a_run_for_one_site_replaces_only_its_categories(spark, two_shops, tmp_p
     ]
 
 
+def test_rejects_of_other_categories_survive_the_rewrite_of_their_site(spark, tmp_path):
+    def rejects(reason, *keys):
+        return spark.createDataFrame([(*key, 0, reason) for key in keys], REJECTS)
+
+    coats, hats, unnamed, bags = ("alpha", "coats"), ("alpha", "hats"), ("alpha", ""), ("beta", "bags")
+    table = reject_table(Location(spark, str(tmp_path)))
+    table.replace(rejects("old", coats, hats, unnamed, bags))
+    table.replace(rejects("new", coats), categories=rejects(None, coats, hats, bags))
+    assert sorted(table.read().collect()) == [(*unnamed, 0, "old"), (*coats, 0, "new")]
+
+
 def test_lost_or_doubled_items_stop_a_collection(spark):
     discovery = spark.sql("SELECT 'alpha' site, 'coats' category, 'html' kind, true captured, array('a', 'b') items")
     outcomes = discovery.select("site", "category", F.explode("items"))
@@ -119,7 +129,7 @@ def test_refreshing_twice_equals_refreshing_once(spark, two_shops, tmp_path):
 def test_a_header_only_delivery_empties_its_category(spark, crawl, tmp_path):
     delivery = tmp_path / "csv/alpha/007.csv"
     delivery.parent.mkdir(parents=True)
-    table = CategoryTable(Location(spark, str(tmp_path / "out/products")))
+    table = product_table(Location(spark, str(tmp_path / "out")))
     for records, lists in (("A1;;;a,,,b;;-;[]\n", [("007", ["a", "b"])]), ("", [])):
         delivery.write_text(f"{HTML_HEADER}\n{records}")
         import_catalog_files(spark, crawl.write(), tmp_path / "out", csv_folder=tmp_path / "csv")

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpress.schemas import INPUT_TABLES
-from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.streaming.pages import stream_fetch_health, stream_new_links, stream_product_pages
 from shelfpress.streaming.publish import stream_publish_catalog
@@ -33,19 +32,15 @@ def deliver(data_dir: str, folder: Path, streamed: list[str], part: int, n_parts
             target.symlink_to(source)
 
 
-def stop_after_first_write(patch: pytest.MonkeyPatch, folder: Path) -> None:
-    """Fail a batch when it has written one table in ``folder``, before Spark can record it as done."""
+def stop_after_first_write(patch: pytest.MonkeyPatch) -> None:
+    """Fail a batch when it has written one table, before Spark can record it as done."""
+    write = KeyedTable.write
 
-    def stopping(write):
-        def write_and_stop(table, *args, **named):
-            write(table, *args, **named)
-            if Path(table.location.path).is_relative_to(folder):
-                stop()
+    def write_and_stop(table, *args, **named):
+        write(table, *args, **named)
+        stop()
 
-        return write_and_stop
-
-    patch.setattr(KeyedTable, "write", stopping(KeyedTable.write))
-    patch.setattr(CategoryTable, "replace", stopping(CategoryTable.replace))
+    patch.setattr(KeyedTable, "write", write_and_stop)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +63,7 @@ def test_shuffled_batches_with_a_stop_equal_one_batch(job, streamed, spark, data
     deliver(data_dir, tmp_path, streamed, 2)
     in_one_batch = result_of(job)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        stop_after_first_write(patch, tmp_path)
+        stop_after_first_write(patch)
         job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1)
     assert_same_rows(rows_of(job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1)), in_one_batch)
 
