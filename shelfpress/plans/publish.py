@@ -6,7 +6,7 @@ stopped run leaves none half written and is simply started again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions.images import data_uri, mime_type
@@ -133,25 +133,44 @@ def publish_capped_documents(
     return documents.drop("folder")
 
 
+def _document_path() -> Column:
+    return in_site_folder(document_name(*DOCUMENT_KEY))
+
+
+def _stream_documents(chunked: DataFrame, tables: Tables, folder: Location) -> None:
+    """Write documents piece by piece, so that one of a huge category need not fit into a row."""
+    pieces = R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"])
+    write_files(R.in_file_order(pieces), folder / "html", _document_path(), F.col("markup"))
+
+
+def update_publication(old: DataFrame, new: DataFrame, tables: Tables, folder: Location) -> DataFrame:
+    """Turn a folder that holds the documents of the chunked products ``old`` into those of ``new``.
+
+    Returns the ``action`` taken on every document. Those that no longer exist are listed in ``withdrawn``.
+    They are also removed if this run made the folder; from a folder that a caller names, they never are.
+    """
+    changes, action = write_table(compare_documents(old, new), folder / "changes"), F.col("action")
+    due = new.join(changes.where(action.isin("created", "rewritten")), DOCUMENT_KEY, "left_semi")
+    _stream_documents(materialize(due), tables, folder)
+    gone = changes.where(action == "deleted").select(_document_path().alias("path"))
+    withdrawn = write_table(gone, folder / "withdrawn")
+    if folder.fresh:
+        remove_own_files(withdrawn, folder / "html", F.col("path"))
+    return changes
+
+
 def republish_changed_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring a publication of the stored products up to date with a new collection, touching little.
+    """Bring a publication of the stored products up to date with a new collection, rewriting only what changed.
 
-    The stored products are published first, unless the folder already holds them. Returns the ``action``
-    taken on every old or new document. Those that no longer exist are listed in ``withdrawn``; they are also
-    removed if this run made the folder, but from a folder that the caller names nothing is ever deleted.
+    The stored products are published first, unless the folder already holds them. See ``update_publication``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "republish_changed_documents")
-    path = in_site_folder(document_name(*DOCUMENT_KEY))
     stored = tables["stored_products"]
 
-    def publish(chunked: DataFrame) -> None:
-        pieces = R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"])
-        write_files(R.in_file_order(pieces), folder / "html", path, F.col("markup"))
-
     def old_edition() -> DataFrame:
         chunked = _chunked(stored)
         if not (folder / "_started").exists():
-            publish(chunked)
+            _stream_documents(chunked, tables, folder)
             (folder / "_started").write_note(str(data_dir))
         return chunked
 
@@ -160,14 +179,7 @@ def republish_changed_documents(spark: SparkSession, data_dir: str, output: str
         kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
         return _chunked(kept.unionByName(collection.products, allowMissingColumns=True))
 
-    old, new = together(spark, old_edition, new_edition)
-    changes = write_table(compare_documents(old, new), folder / "changes")
-    action = F.col("action")
-    publish(stage(new.join(changes.where(action.isin("created", "rewritten")), DOCUMENT_KEY, "left_semi")))
-    withdrawn = write_table(changes.where(action == "deleted").select(path.alias("path")), folder / "withdrawn")
-    if folder.fresh:
-        remove_own_files(withdrawn, folder / "html", F.col("path"))
-    return changes
+    return update_publication(*together(spark, old_edition, new_edition), tables, folder)
 
 
 def balanced_chunks(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
@@ -180,12 +192,10 @@ def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored photo that has an image, as an inline data URI. ``image_pos`` closes the gaps."""
     tables = Tables(spark, data_dir)
     photos = photos_with_images(tables["stored_products"], current_images(tables["captured_images"]))
-    return photos.select(
-        *ITEM_KEY,
-        "photo_pos",
-        (F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy("photo_pos")) - 1).alias("image_pos"),
-        *("url", "mime", "content"),
-    ).withColumn("data_uri", data_uri(mime_type(F.col("mime")), F.col("content"))).drop("mime", "content")
+    image_pos = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy("photo_pos")) - 1
+    # Encoding comes after the window, so that the smaller raw bytes are what is shuffled.
+    uri = data_uri(mime_type(F.col("mime")), F.col("content")).alias("data_uri")
+    return photos.withColumn("image_pos", image_pos).select(*ITEM_KEY, "photo_pos", "image_pos", "url", uri)
 
 
 def render_product_cards(spark: SparkSession, data_dir: str, labels: Labels = Labels()) -> DataFrame:
