@@ -25,6 +25,7 @@ _MARKER = re.compile(rb"\xff++([^\x00])")
 
 
 def mime_type(declared: Column) -> Column:
+    """The type under which an image is embedded."""
     return F.coalesce(declared, F.lit(DEFAULT_MIME))
 
 
@@ -34,6 +35,7 @@ def data_uri(mime: Column, content: Column) -> Column:
 
 
 def base64_length(n_bytes: Column) -> Column:
+    """How many characters the bytes take in padded base64."""
     return F.ceil(n_bytes / 3) * 4
 
 

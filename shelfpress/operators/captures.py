@@ -36,10 +36,12 @@ def current_pages(pages: DataFrame, keep: Sequence[str] = ("html",), showing: Se
 
 
 def current_searches(responses: DataFrame) -> DataFrame:
+    """The newest search response that was received for each category, readable or not."""
     return newest(responses.where(F.col("body").isNotNull()), CATEGORY_KEY, "response_id", ["body"])
 
 
 def current_details(responses: DataFrame) -> DataFrame:
+    """The newest detail response that was received for each article, readable or not."""
     return newest(responses.where(F.col("body").isNotNull()), ARTICLE_KEY, "detail_id", ["body"])
 
 

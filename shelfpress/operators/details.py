@@ -69,9 +69,7 @@ def read_galleries(pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
     return extract(pages, sources=attributes(markup.gallery_photo, "src"))
 
 
-def choose_galleries(
-    items: DataFrame, pages: DataFrame, key: Sequence[str], markup: Markup = Markup()
-) -> DataFrame:
+def choose_galleries(items: DataFrame, pages: DataFrame, key: Sequence[str], markup: Markup = Markup()) -> DataFrame:
     """Add each item's ``photos`` and the ``gallery`` they come from, or else the ``reason`` it has none.
 
     The page at ``fallback_url`` counts only when the one at ``primary_url`` exists and shows no gallery.

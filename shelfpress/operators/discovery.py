@@ -68,5 +68,6 @@ def unreadable_targets(discovery: DataFrame) -> DataFrame:
 
 
 def count_discovered(discovery: DataFrame) -> DataFrame:
+    """Replace ``items`` by ``n_discovered``, which is 0 where they could not be read."""
     n_items = F.coalesce(F.array_size("items"), F.lit(0)).cast("long")
     return discovery.select(*CATEGORY_KEY, "kind", "captured", n_items.alias("n_discovered"))

@@ -28,6 +28,7 @@ def detail_members(document: Column) -> Column:
 
 
 def member_text(entries: Column, key: str) -> Column:
+    """A key's value as text; null if it is absent or null."""
     return J.as_text(J.member(entries, key))
 
 

@@ -14,9 +14,7 @@ from shelfpress.settings import ARTICLE_CODE, Markup, Selector
 PAGE_FIELDS = ("article", "title", "subtitle", "more_details", "materials", "photos", "photo_src_missing")
 
 
-def read_product_pages(
-    pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, markup: Markup = Markup()
-) -> DataFrame:
+def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, markup: Markup = Markup()) -> DataFrame:
     """Replace ``html`` by the chosen ``PAGE_FIELDS``, or by ``recovered`` (see ``recovered_article``).
 
     A page without an article line has a null article. Other missing fields are ``--``.

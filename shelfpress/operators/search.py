@@ -18,6 +18,7 @@ HIT_FIELDS = ["style_ref", "color", "title", "subtitle", "products", "size"]
 
 
 def indexed_products(index: DataFrame) -> DataFrame:
+    """The index without looks and other records that no search returns."""
     return index.where(F.col("type") == PRODUCT_TYPE)
 
 

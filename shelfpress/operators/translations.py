@@ -13,6 +13,7 @@ from shelfpress.settings import Markup
 
 
 def for_languages(captures: DataFrame, source: str = "en", target: str = "ru") -> DataFrame:
+    """The requests for one language pair."""
     return captures.where((F.col("src_lang") == source) & (F.col("dst_lang") == target))
 
 

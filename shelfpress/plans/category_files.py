@@ -46,11 +46,7 @@ def export_category_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def import_catalog_files(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    site: str = ALL_SITES,
-    csv_folder: str | None = None,
+    spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, csv_folder: str | None = None
 ) -> DataFrame:
     """Load category files of both layouts into the ``products`` table, setting aside what cannot be read.
 

@@ -2,8 +2,8 @@
 
 Every job here writes the same folder:
 
-* ``products`` and ``rejects``. A run replaces the categories that it could read, also those
-  that are now empty, and touches no others, so a stopped run is simply started again.
+* ``products`` and ``rejects``. A run replaces the categories that it could read, also those that are now empty,
+  and changes no others, so a stopped run is simply started again.
 * ``reports/for-<site>``, with the run's ``unusable_targets`` and ``discovered_counts``.
 * ``csv``, where asked for.
 """
@@ -37,10 +37,12 @@ DEFAULT_AS_OF = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def product_table(folder: Location) -> CategoryTable:
+    """The products that collections wrote into this output folder."""
     return CategoryTable(folder / "products")
 
 
 def reject_table(folder: Location) -> CategoryTable:
+    """The items that collections into this output folder skipped."""
     return CategoryTable(folder / "rejects", REJECTS, folder_per_category=False)
 
 
@@ -158,7 +160,11 @@ def collect_from_index(
 
 
 def replay_collection_as_of(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    markup: Markup = Markup(),
 ) -> DataFrame:
     """Collect from the captures fetched before ``as_of``, for a backfill or a rollback.
 
@@ -167,4 +173,4 @@ def replay_collection_as_of(
     as_of = as_of.astimezone(UTC) if as_of.tzinfo else as_of.replace(tzinfo=UTC)
     stamp = as_of.isoformat().replace("+00:00", "Z").replace(":", "")
     snapshot = output_folder(spark, output, "replay_collection_as_of") / f"as_of={stamp}"
-    return O.as_text(run_collection(Tables(spark, data_dir, as_of=as_of), snapshot).products)
+    return O.as_text(run_collection(Tables(spark, data_dir, as_of=as_of), snapshot, KINDS, markup).products)

@@ -20,6 +20,7 @@ KINDS = ("html", "json")
 
 
 def read_targets(tables: Tables) -> DataFrame:
+    """The usable targets."""
     return T.usable_targets(tables["crawl_targets"], tables["shops"])
 
 
@@ -41,9 +42,9 @@ def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.resolve_targets(tables["crawl_targets"], tables["shops"])
 
 
-def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_links(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """Every product link on the first listing page of each HTML category, in page order."""
-    return D.listed_links(discover(Tables(spark, data_dir), ["html"]))
+    return D.listed_links(discover(Tables(spark, data_dir), ["html"], markup))
 
 
 def search_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,9 +58,9 @@ def search_hits(spark: SparkSession, data_dir: str, output: str | None = None) -
     return D.listed_hits(discovery).select(*ITEM_KEY, "article", "title", "subtitle", "colours")
 
 
-def discovered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovered_counts(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """How many items each category lists, with totals per site and overall: the size of the run ahead."""
-    counts = materialize(D.count_discovered(discover(Tables(spark, data_dir))))
+    counts = materialize(D.count_discovered(discover(Tables(spark, data_dir), KINDS, markup)))
     site_totals = counts.groupBy("site").agg(F.sum("n_discovered").alias("site_total"))
     run_total = counts.agg(F.sum("n_discovered")).scalar()
     return lookup(counts, site_totals, ["site"], spread_by=CATEGORY_KEY).withColumn("run_total", run_total)

@@ -10,6 +10,7 @@ from shelfpress.operators.discovery import distinct_links
 from shelfpress.operators.hits import detail_members, hit_values, member_text, unpack_hits
 from shelfpress.operators.ordering import number_rows, number_runs, with_neighbour
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY
+from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, write_table
 
@@ -36,13 +37,13 @@ def detail_history(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
-def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_churn(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """How many product links each capture of a listing gained and lost against the one before.
 
     Captures without links are passed over, so a failed fetch or an error page never looks like a sell-out.
     """
     pages = Tables(spark, data_dir).on_all_cores("captured_pages").select("page_id", "url", "fetched_at", "html")
-    snapshots = distinct_links(pages).where(F.size("links") > 0).distinct()
+    snapshots = distinct_links(pages, markup).where(F.size("links") > 0).distinct()
     numbered = number_rows(snapshots, ["url"], ["fetched_at", "page_id"])
     compared = with_neighbour(numbered, ["url"], "rank", -1, previous_page_id="page_id", previous_links="links")
     return compared.select(

@@ -11,7 +11,7 @@ from shelfpress.functions.text import MISSING, NO_COLOUR, word_set, word_set_id
 from shelfpress.operators import models as M
 from shelfpress.operators.lookup import lookup
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location, materialize, output_folder, write_table
+from shelfpress.workspace import Location, materialize, output_folder, replaceable, write_table
 
 
 def _saved(model: PipelineModel, folder: Location) -> PipelineModel:
@@ -19,7 +19,7 @@ def _saved(model: PipelineModel, folder: Location) -> PipelineModel:
 
     A freshly fitted two-class model holds on to the session, which cannot always be sent to tasks.
     """
-    model.write().overwrite().save((folder / "model").path)
+    model.write().overwrite().save(replaceable(folder / "model"))
     return PipelineModel.load((folder / "model").path)
 
 

@@ -12,6 +12,7 @@ from shelfpress.plans.category_files import load_records
 from shelfpress.plans.collect import collect
 from shelfpress.schemas import ARTICLE_KEY, INPUT_TABLES, PRODUCT_FIELDS
 from shelfpress.session import together
+from shelfpress.settings import Markup
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.category_csv import products_in
@@ -19,7 +20,9 @@ from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, write_table
 
 
-def refresh_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_categories(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
     """Collect anew into the ``products`` table, which starts as a copy of the stored products.
 
     Categories that could be read are replaced whole, even by nothing; the files of the others are not
@@ -33,17 +36,17 @@ def refresh_categories(spark: SparkSession, data_dir: str, output: str | None =
             table.replace(tables["stored_products"])
             (folder / "_started").write_note(str(data_dir))
 
-    collection, _ = together(spark, lambda: collect(tables), start_table)
+    collection, _ = together(spark, lambda: collect(tables, markup=markup), start_table)
     table.replace(collection.products, collection.categories)
     products = mark_categories(table.read(), collection.categories)
     origin = F.when(F.col("selected"), "fresh").otherwise("kept")
     return as_text(products.withColumn("origin", origin), [*PRODUCT_FIELDS, "origin"])
 
 
-def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_changes(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """What a refresh would change: articles added, articles removed and each field that differs."""
     tables = Tables(spark, data_dir)
-    collection = collect(tables)
+    collection = collect(tables, markup=markup)
     old = mark_categories(tables["stored_products"], collection.categories).where("selected")
     return compare_articles(old, collection.products)
 

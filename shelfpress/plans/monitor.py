@@ -20,7 +20,7 @@ from shelfpress.schemas import CATEGORY_KEY
 from shelfpress.session import shuffle_width
 from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import materialize, output_folder, stage
+from shelfpress.workspace import materialize, output_folder, replaceable, stage
 
 # Each kind of payload, with the table and the column that hold it.
 PAYLOADS = {
@@ -32,12 +32,12 @@ PAYLOADS = {
 }
 
 
-def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_summary(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """Per category, how many items become products and why the others are skipped."""
     tables = Tables(spark, data_dir)
-    discovery, pages = stage(discover(tables)), tables["captured_pages"]
-    outcomes = follow_links(listed_links(discovery), pages).unionByName(
-        collect_hits(listed_hits(discovery), tables["detail_responses"], pages, tables["shops"])
+    discovery, pages = stage(discover(tables, markup=markup)), tables["captured_pages"]
+    outcomes = follow_links(listed_links(discovery), pages, markup).unionByName(
+        collect_hits(listed_hits(discovery), tables["detail_responses"], pages, tables["shops"], markup)
     )
     counts = outcomes.groupBy(*CATEGORY_KEY, F.coalesce("reason", F.lit("collected")).alias("outcome")).agg(
         F.count("*").alias("n_items"), F.min("item_pos").alias("first_item_pos")
@@ -59,13 +59,15 @@ def _uncaptured(requests: DataFrame, captures: DataFrame, payload: str) -> DataF
     return requests.join(captured, "resource", "left_anti")
 
 
-def fetch_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fetch_backlog(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
     """Write ``requests``: what the crawler has yet to fetch, and how many items wait on each request.
 
     Both sides are reduced to distinct keys before they meet, so a URL that everything asks for is one row.
     """
     tables = Tables(spark, data_dir)
-    discovery = stage(discover(tables))
+    discovery = stage(discover(tables, markup=markup))
     details = read_details(tables["detail_responses"], tables["shops"]).where(F.col("state") == "ok")
     details = materialize(details.select("site", F.col("article").alias("resource"), "primary_url"))
 
@@ -88,7 +90,7 @@ def fetch_backlog(spark: SparkSession, data_dir: str, output: str | None = None)
     # Ranges keep a small shop in one file and split a large one.
     spread = backlog.repartitionByRange(shuffle_width(spark), "need", "site", "resource")
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("need", "site")
-    writer.parquet((output_folder(spark, output, "fetch_backlog") / "requests").path)
+    writer.parquet(replaceable(output_folder(spark, output, "fetch_backlog") / "requests"))
     return backlog
 
 

@@ -32,9 +32,9 @@ def product_page_tabs(spark: SparkSession, data_dir: str, markup: Markup = Marku
     return current_page_fields(spark, data_dir, "more_details", "materials", markup=markup)
 
 
-def recover_missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_missing_articles(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """What ``Markup(recover_articles=True)`` would give the pages that have details but no article line."""
-    pages = current_page_fields(spark, data_dir, "article", "recovered")
+    pages = current_page_fields(spark, data_dir, "article", "recovered", markup=markup)
     return pages.where(F.col("article").isNull() & F.col("recovered").isNotNull()).select("url", "recovered.*")
 
 

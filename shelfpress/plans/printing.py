@@ -62,11 +62,7 @@ def print_documents(documents: DataFrame, folder: Location) -> DataFrame:
 
 
 def print_catalog_pdfs(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    site: str = ALL_SITES,
-    html_folder: str | None = None,
+    spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, html_folder: str | None = None
 ) -> DataFrame:
     """Publish the category files and print every document on 400 by 720 mm paper. Returns one row per PDF.
 

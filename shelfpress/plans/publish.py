@@ -25,7 +25,7 @@ from shelfpress.plans.category_files import load_records
 from shelfpress.plans.collect import collect, product_table, run_collection
 from shelfpress.schemas import DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
 from shelfpress.session import together
-from shelfpress.settings import ALL_SITES, Chunking, Labels, Selector
+from shelfpress.settings import ALL_SITES, Chunking, Labels, Markup, Selector
 from shelfpress.sinks.category_table import CategoryTable, partition_folder
 from shelfpress.sinks.named_files import in_site_folder, remove_own_files, write_files
 from shelfpress.sources.category_csv import problems_in, products_in
@@ -42,11 +42,7 @@ def _images_for(products: DataFrame, tables: Tables) -> DataFrame:
 
 
 def build_documents(
-    products: DataFrame,
-    tables: Tables,
-    chunking: Chunking = Chunking(),
-    labels: Labels = Labels(),
-    webp: bool = False,
+    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels(), webp: bool = False
 ) -> DataFrame:
     """One row per document, with images as stored or, for smaller documents, converted to ``webp``.
 
@@ -60,6 +56,7 @@ def build_documents(
 
 
 def write_documents(documents: DataFrame, folder: Location) -> None:
+    """Write each document to ``html/<site>/<file_name>``."""
     write_files(documents, folder / "html", in_site_folder(F.col("file_name")), F.col("html"))
 
 
@@ -99,6 +96,7 @@ def collect_and_publish(
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
     webp: bool = False,
+    markup: Markup = Markup(),
 ) -> DataFrame:
     """The whole run: collect into the product table, then publish that table. Returns the documents.
 
@@ -108,7 +106,7 @@ def collect_and_publish(
     progress, collected = report_folder(folder, site) / "_progress", f"collected {data_dir}"
     if progress.read_note() != collected:
         progress.write_note("collecting")
-        run_collection(tables, folder)
+        run_collection(tables, folder, markup=markup)
         progress.write_note(collected)
     products = materialize(for_site(product_table(folder).read(), site))
     documents = _publish(build_documents(products, tables, chunking, labels, webp), folder, site)
@@ -159,7 +157,9 @@ def update_publication(old: DataFrame, new: DataFrame, tables: Tables, folder: L
     return changes
 
 
-def republish_changed_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def republish_changed_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
     """Bring a publication of the stored products up to date with a new collection, rewriting only what changed.
 
     The stored products are published first, unless the folder already holds them. See ``update_publication``.
@@ -175,7 +175,7 @@ def republish_changed_documents(spark: SparkSession, data_dir: str, output: str
         return chunked
 
     def new_edition() -> DataFrame:
-        collection = collect(tables)
+        collection = collect(tables, markup=markup)
         kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
         return _chunked(kept.unionByName(collection.products, allowMissingColumns=True))
 

@@ -14,6 +14,7 @@ from shelfpress.operators.product_pages import read_product_pages
 from shelfpress.operators.similarity import near_texts
 from shelfpress.operators.targets import of_kind
 from shelfpress.schemas import INPUT_TABLES, TRANSLATION_KEY
+from shelfpress.settings import Markup
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, write_table
@@ -22,30 +23,34 @@ TRANSLATED_FIELDS = ("title", "subtitle", "more_details", "materials")
 _LANGUAGES = ["src_lang", "dst_lang"]
 
 
-def build_translation_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_translation_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
     """Write ``translations``: the newest successful answer for each language pair and text."""
-    translations = T.translation_table(Tables(spark, data_dir).on_all_cores("translation_pages"))
+    translations = T.translation_table(Tables(spark, data_dir).on_all_cores("translation_pages"), markup)
     return write_table(translations, output_folder(spark, output, "build_translation_table") / "translations")
 
 
-def translation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def translation_backlog(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """Each text on a current page that has no Russian translation yet, with its use and earlier attempts."""
     tables = Tables(spark, data_dir)
-    pages = read_product_pages(current_pages(tables["captured_pages"]), TRANSLATED_FIELDS)
+    pages = read_product_pages(current_pages(tables["captured_pages"]), TRANSLATED_FIELDS, markup)
     uses = (
         pages.select("url", F.explode(T.translatable_texts()).alias("source_text"))
         .where(~F.col("source_text").isin(MISSING, ""))
         .groupBy("source_text")
         .agg(F.count("*").alias("n_uses"), F.count_distinct("url").alias("n_pages"))
     )
-    answers = T.read_answers(T.for_languages(tables.on_all_cores("translation_pages")))
+    answers = T.read_answers(T.for_languages(tables.on_all_cores("translation_pages")), markup)
     attempts = answers.groupBy("source_text").agg(
         F.count_distinct("translation_id").alias("n_attempts"), F.count("translated_text").alias("n_answers")
     )
     return uses.join(attempts, "source_text", "left").fillna(0).where(F.col("n_answers") == 0).drop("n_answers")
 
 
-def retranslate_stored_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retranslate_stored_products(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
     """Translate what stayed English in the HTML shops' stored products, with the answers captured since.
 
     ``products`` starts as a copy of the stored table, and only the rows that change are written to it.
@@ -55,18 +60,18 @@ def retranslate_stored_products(spark: SparkSession, data_dir: str, output: str
     table = KeyedTable(folder / "products", ["row_id"], INPUT_TABLES["stored_products"])
     table.write(0, stored)
 
-    translations = T.translation_table(T.for_languages(tables.on_all_cores("translation_pages")))
+    translations = T.translation_table(T.for_languages(tables.on_all_cores("translation_pages")), markup)
     repaired = materialize(T.translate_products(of_kind(stored, tables["shops"], "html"), translations))
     table.write(table.next_version(), repaired.where(F.col("n_changed") > 0).select(*stored.columns))
     return as_text(repaired, [*TRANSLATED_FIELDS, "n_changed"])
 
 
-def translation_block_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def translation_block_spells(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """Each unbroken run of refused requests per language pair, and when the service answered again."""
     received = Tables(spark, data_dir).on_all_cores("translation_pages").where(F.isnotnull("html"))
     refused_text = F.when(F.col("blocked"), F.col("source_text")).alias("refused_text")
     order = ["fetched_at", "translation_id"]
-    requests = T.read_answers(received).select(*_LANGUAGES, *order, "blocked", refused_text).distinct()
+    requests = T.read_answers(received, markup).select(*_LANGUAGES, *order, "blocked", refused_text).distinct()
     runs = number_runs(requests, _LANGUAGES, order, state=["blocked"]).groupBy(*_LANGUAGES, "run", "blocked")
     periods = runs.agg(
         F.min_by("translation_id", F.struct(*order)).alias("first_id"),
@@ -90,10 +95,12 @@ def frequent_translation_requests(spark: SparkSession, data_dir: str, min_share:
     return counts.where(F.col("n_requests") >= total * min_share)
 
 
-def suggest_near_translations(spark: SparkSession, data_dir: str, min_length: int = 8) -> DataFrame:
+def suggest_near_translations(
+    spark: SparkSession, data_dir: str, min_length: int = 8, markup: Markup = Markup()
+) -> DataFrame:
     """For each text that was never answered, the translations of all texts at most two edits away."""
     captures = T.for_languages(Tables(spark, data_dir).on_all_cores("translation_pages"))
-    texts = materialize(T.requested_texts(captures).select("source_text", "translated_text"))
+    texts = materialize(T.requested_texts(captures, markup).select("source_text", "translated_text"))
     answered = F.col("translated_text").isNotNull()
     unanswered = texts.where(~answered & (F.length("source_text") >= min_length)).select("source_text")
     known = texts.where(answered).withColumnRenamed("source_text", "known_text")

@@ -1,4 +1,4 @@
-"""What differs from shop to shop and from catalogue to catalogue: selectors, patterns, labels and sizes."""
+"""What differs between shops, catalogues and deployments: selectors, patterns, labels, sizes and pace."""
 
 from __future__ import annotations
 
@@ -69,3 +69,15 @@ class Labels:
     size: str = "Размеры и посадка:"
     details: str = "Больше деталей:"
     materials: str = "Материалы:"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its files.
+
+    Without an ``interval`` it returns once it has caught up. With one, such as ``"1 minute"``, it keeps looking
+    for new files until its query is stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None

@@ -46,7 +46,8 @@ class CategoryTable:
     """Rows that belong to a category and have a ``position`` in it.
 
     A category is spread over one task and file per ``positions_per_file`` positions. A table with only a few
-    rows per category does without a ``folder_per_category``, and is then rewritten site by site.
+    rows per category does without a ``folder_per_category``, and is then rewritten site by site. That suits
+    only rows that the next run can recreate, since a crash in the midst of the swap may lose a site's folder.
     """
 
     location: Location

@@ -82,6 +82,7 @@ def read_records(files: DataFrame) -> DataFrame:
 
 
 def products_in(records: DataFrame, *extra: str) -> DataFrame:
+    """The readable records as products, with any ``extra`` columns of their files."""
     readable = F.col("item_pos").isNotNull() & F.col("problem").isNull()
     return records.where(readable).select(*ITEM_KEY, *PRODUCT_FIELDS, *extra)
 

@@ -10,13 +10,14 @@ from shelfpress.functions.text import field_text
 from shelfpress.operators.captures import newest
 from shelfpress.operators.discovery import distinct_links
 from shelfpress.operators.product_pages import read_product_pages
+from shelfpress.settings import Markup, Pace
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import maintain_table
 from shelfpress.workspace import output_folder
 
 
 def stream_product_pages(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), markup: Markup = Markup()
 ) -> DataFrame:
     """Keep ``products`` equal to what each URL's current page shows, deleting those that lose their article.
 
@@ -24,20 +25,20 @@ def stream_product_pages(
     """
     capture = ["site", "page_id", "fetched_at"]
     fields = ["article", "title", "subtitle", "more_details", "materials", "photos"]
-    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch, on_all_cores=True)
-    pages = read_product_pages(captures.where(F.isnotnull("html")).drop("status"), fields)
+    captures = Tables(spark, data_dir).stream("captured_pages", pace.files_per_batch, on_all_cores=True)
+    pages = read_product_pages(captures.where(F.isnotnull("html")).drop("status"), fields, markup)
     current = newest(pages, ["url"], "page_id", [*capture, *fields])
     folder = output_folder(spark, output, "stream_product_pages")
-    products = maintain_table(current, folder, "products", ["url"], deleted=F.isnull("article"))
+    products = maintain_table(current, folder, pace, "products", ["url"], deleted=F.isnull("article"))
     return products.select("url", *capture, *(field_text(name).alias(name) for name in fields))
 
 
 def stream_new_links(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), markup: Markup = Markup()
 ) -> DataFrame:
     """Keep ``links``: every product link ever seen at a shop, with its first and last sighting."""
-    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch, on_all_cores=True)
-    pages = distinct_links(captures.drop("status"))
+    captures = Tables(spark, data_dir).stream("captured_pages", pace.files_per_batch, on_all_cores=True)
+    pages = distinct_links(captures.drop("status"), markup)
     first = F.min(F.struct("fetched_at", "page_id", "url"))
     register = pages.withColumn("href", F.explode("links")).groupBy("site", "href").agg(
         first["page_id"].alias("first_page_id"),
@@ -45,14 +46,14 @@ def stream_new_links(
         first["url"].alias("listing_url"),
         F.max("fetched_at").alias("last_seen"),
     )
-    return maintain_table(register, output_folder(spark, output, "stream_new_links"), "links", ["site", "href"])
+    return maintain_table(register, output_folder(spark, output, "stream_new_links"), pace, "links", ["site", "href"])
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``health``: each shop's fetches, failures, throttling, errors and volume per UTC hour."""
-    fetches = Tables(spark, data_dir).stream("captured_pages", files_per_batch).select(
+    fetches = Tables(spark, data_dir).stream("captured_pages", pace.files_per_batch).select(
         "page_id", "site", "status", utc_hour("fetched_at").alias("hour_start"), F.octet_length("html").alias("n_bytes")
     )
     key = ["site", "hour_start"]
@@ -63,4 +64,4 @@ def stream_fetch_health(
         F.count_if(F.col("status") >= 400).alias("n_errors"),
         F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("html_bytes"),
     )
-    return maintain_table(hours, output_folder(spark, output, "stream_fetch_health"), "health", key)
+    return maintain_table(hours, output_folder(spark, output, "stream_fetch_health"), pace, "health", key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpress.plans.publish import build_documents, write_documents
 from shelfpress.schemas import CATEGORY_KEY, DOCUMENTS
-from shelfpress.settings import Chunking, Labels
+from shelfpress.settings import Chunking, Labels, Pace
 from shelfpress.sinks.keyed_table import GroupedTable
 from shelfpress.sources.category_csv import categories_in, problems_in, products_in, read_records
 from shelfpress.sources.tables import Tables
@@ -18,7 +18,7 @@ def stream_publish_catalog(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
 ) -> DataFrame:
@@ -39,5 +39,5 @@ def stream_publish_catalog(
         write_documents(documents, folder)
         table.replace(batch_id, documents, categories_in(records))
 
-    run_stream(tables.stream("catalog_files", files_per_batch), folder / "checkpoint", write_batch)
+    run_stream(tables.stream("catalog_files", pace.files_per_batch), folder, pace, write_batch)
     return table.read()

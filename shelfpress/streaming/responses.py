@@ -13,6 +13,7 @@ from shelfpress.operators.captures import newest
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.translations import newest_answer, read_answers
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY, INPUT_TABLES, ITEM_KEY, TRANSLATION_KEY
+from shelfpress.settings import Markup, Pace
 from shelfpress.sinks.keyed_table import GroupedTable, KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import maintain_table, run_stream
@@ -35,7 +36,7 @@ _MATCHES = (
 
 
 def stream_category_hits(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``hits``: a category's whole list is replaced whenever a newer readable response for it arrives.
 
@@ -63,23 +64,23 @@ def stream_category_hits(
         hits.replace(batch_id, unpacked.drop("members"), groups=newer)
         shown.write(batch_id, newer.drop("hits"))
 
-    run_stream(Tables(spark, data_dir).stream("search_responses", files_per_batch), folder / "checkpoint", write_batch)
+    run_stream(Tables(spark, data_dir).stream("search_responses", pace.files_per_batch), folder, pace, write_batch)
     return hits.read()
 
 
 def stream_translation_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), markup: Markup = Markup()
 ) -> DataFrame:
     """Keep ``translations``: each text's newest translation, with its attempts and refusals."""
-    captures = Tables(spark, data_dir).stream("translation_pages", files_per_batch)
-    answers = read_answers(captures.dropDuplicates(["translation_id"]))
+    captures = Tables(spark, data_dir).stream("translation_pages", pace.files_per_batch)
+    answers = read_answers(captures.dropDuplicates(["translation_id"]), markup)
     texts = answers.groupBy(*TRANSLATION_KEY).agg(
         newest_answer()["translated_text"].alias("translated_text"),
         F.count("*").alias("n_attempts"),
         F.count_if("blocked").alias("n_blocked"),
     )
     folder = output_folder(spark, output, "stream_translation_table")
-    return maintain_table(texts, folder, "translations", TRANSLATION_KEY)
+    return maintain_table(texts, folder, pace, "translations", TRANSLATION_KEY)
 
 
 def _answer_hits(events: DataFrame, patience: timedelta) -> DataFrame:
@@ -100,7 +101,7 @@ def stream_hit_detail_match(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     patience: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Keep ``matches``: each search hit with the first detail response within ``patience``, if any came.
@@ -124,10 +125,10 @@ def stream_hit_detail_match(
         matches.write(batch_id, _answer_hits(in_touched_cells, patience))
 
     slot = time_slot("fetched_at", patience)
-    searches = tables.stream("search_responses", files_per_batch, on_all_cores=True)
+    searches = tables.stream("search_responses", pace.files_per_batch, on_all_cores=True)
     hits = unpack_hits(searches, hit_values(F.col("body")), [*CATEGORY_KEY, "response_id", "fetched_at"])
     hits = hits.select(*ITEM_KEY, "article", "response_id", "fetched_at", slot.alias("slot")).dropna(subset="article")
-    details = tables.stream("detail_responses", files_per_batch).where(F.isnotnull("body"))
+    details = tables.stream("detail_responses", pace.files_per_batch).where(F.isnotnull("body"))
     details = details.select(*ARTICLE_KEY, "detail_id", "fetched_at", F.explode(F.array(slot - 1, slot)).alias("slot"))
-    run_stream(hits.unionByName(details, allowMissingColumns=True), folder / "checkpoint", write_batch)
+    run_stream(hits.unionByName(details, allowMissingColumns=True), folder, pace, write_batch)
     return matches.read()

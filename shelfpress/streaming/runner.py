@@ -1,4 +1,4 @@
-"""How every stream is run: through all that has arrived, and next time on from where it stopped.
+"""How every stream is run: from where it last stopped, with a ``checkpoint`` in its output folder.
 
 Captures arrive late by no known bound and none may be dropped, so no stream here sets a watermark. Their
 state therefore lasts, and is kept in RocksDB rather than on the heap.
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.workspace import Location
 
@@ -17,18 +18,19 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_stream(updates: DataFrame, checkpoint: Location, write_batch: Callable[[DataFrame, int], None]) -> None:
+def run_stream(updates: DataFrame, folder: Location, pace: Pace, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or changed rows to ``write_batch``, which must be safe to repeat.
 
     After a stop, Spark calls it again with the same rows and the same batch number.
     """
     settings = updates.sparkSession.conf
     chosen = settings.get(_STATE_STORE, None)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", (folder / "checkpoint").path)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     # A stream copies the session's settings when it starts, so the caller's session is left as it was.
     settings.set(_STATE_STORE, chosen or _ROCKSDB)
     try:
-        query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
+        query = writer.foreachBatch(write_batch).trigger(**trigger).start()
     finally:
         if chosen is None:
             settings.unset(_STATE_STORE)
@@ -36,7 +38,7 @@ def run_stream(updates: DataFrame, checkpoint: Location, write_batch: Callable[[
 
 
 def maintain_table(
-    updates: DataFrame, folder: Location, name: str, keys: Sequence[str], deleted: Column | None = None
+    updates: DataFrame, folder: Location, pace: Pace, name: str, keys: Sequence[str], deleted: Column | None = None
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only changed rows. Returns the table."""
     table = KeyedTable(folder / name, keys, updates.schema.toNullable().toDDL())
@@ -47,5 +49,5 @@ def maintain_table(
             changes.write.format("noop").mode("append").save()
         table.write(batch_id, changes, deleted)
 
-    run_stream(updates, folder / "checkpoint", write_batch)
+    run_stream(updates, folder, pace, write_batch)
     return table.read()

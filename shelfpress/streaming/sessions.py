@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpress.functions.clock import micros, time_slot
 from shelfpress.operators.lookup import lookup
+from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
 from shelfpress.streaming.runner import run_stream
@@ -44,7 +45,7 @@ def stream_crawl_sessions(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
     gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Keep ``sessions``: runs of a shop's captures without a pause longer than ``gap``.
@@ -79,8 +80,8 @@ def stream_crawl_sessions(
         changes = touched.select(*_SLOT_KEY).join(recounted, _SLOT_KEY, "left")
         sessions.write(batch_id, changes, deleted=F.isnull("n_fetches"))
 
-    captures = Tables(spark, data_dir).stream("captured_pages", files_per_batch)
+    captures = Tables(spark, data_dir).stream("captured_pages", pace.files_per_batch)
     slot, failed = time_slot("fetched_at", gap).alias("slot"), F.isnull("html").alias("failed")
     captures = captures.select("site", slot, "page_id", "url", failed, "fetched_at")
-    run_stream(captures, folder / "checkpoint", write_batch)
+    run_stream(captures, folder, pace, write_batch)
     return sessions.read().drop("slot")

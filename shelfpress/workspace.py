@@ -19,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet would otherwise buffer a hundred rows before it looks at their size, and a row may be a whole document.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
+# What Spark's writers put at the top of a table or a saved model.
+_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*)|_temporary|\.spark-staging-.*|\w+=.*|metadata|stages")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -108,9 +111,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replaceable(folder: Location) -> str:
+    """The path of a folder that a job is about to write anew. One that holds anything but Spark output is refused."""
+    if foreign := [name for name in folder.children() if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{folder.path} holds {foreign[0]}, which no job wrote. Choose another output folder.")
+    return folder.path
+
+
 def write_table(rows: DataFrame, table: Location) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table, and return the table as read back."""
-    rows.write.mode("overwrite").parquet(table.path)
+    rows.write.mode("overwrite").parquet(replaceable(table))
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 

@@ -118,5 +118,7 @@ class Crawl:
                 schema = to_arrow_schema(StructType.fromDDL(ddl))
                 table.mkdir(parents=True, exist_ok=True)
                 records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-                pq.write_table(pa.Table.from_pylist(records, schema), table / f"{next(self._ids)}.parquet")
+                # A running stream must not see the file before it is whole.
+                pq.write_table(pa.Table.from_pylist(records, schema), table / ".draft")
+                (table / ".draft").rename(table / f"{next(self._ids)}.parquet")
         return str(self.folder)

@@ -20,7 +20,7 @@ from shelfpress.plans.translate import retranslate_stored_products
 from shelfpress.schemas import INPUT_TABLES, REJECTS
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location
+from shelfpress.workspace import Location, write_table
 from tests.builders import HTML_HEADER, at, detail_body, gallery, hit, listing, png, product_page, search_body
 from tests.helpers import Stopped, assert_same_rows, files_in, rows_of, stop
 
@@ -73,6 +73,15 @@ def test_rejects_of_other_categories_survive_the_rewrite_of_their_site(spark, tm
     assert sorted(table.read().collect()) == [(*unnamed, 0, "old"), (*coats, 0, "new")]
 
 
+def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
+    table = Location(spark, str(tmp_path))
+    assert [write_table(spark.range(n_rows), table).count() for n_rows in (3, 2)] == [3, 2]
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), table)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_lost_or_doubled_items_stop_a_collection(spark):
     discovery = spark.sql("SELECT 'alpha' site, 'coats' category, 'html' kind, true captured, array('a', 'b') items")
     outcomes = discovery.select("site", "category", F.explode("items"))

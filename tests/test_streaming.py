@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpress.schemas import INPUT_TABLES
+from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.streaming.pages import stream_fetch_health, stream_new_links, stream_product_pages
 from shelfpress.streaming.publish import stream_publish_catalog
@@ -64,8 +67,25 @@ def test_shuffled_batches_with_a_stop_equal_one_batch(job, streamed, spark, data
     in_one_batch = result_of(job)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         stop_after_first_write(patch)
-        job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1)
-    assert_same_rows(rows_of(job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1)), in_one_batch)
+        job(spark, str(tmp_path), tmp_path / "out", Pace(files_per_batch=1))
+    assert_same_rows(rows_of(job(spark, str(tmp_path), tmp_path / "out", Pace(files_per_batch=1))), in_one_batch)
+
+
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, crawl, tmp_path):
+    crawl.page("p", "first")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_fetch_health, spark, crawl.write(), tmp_path / "out", Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            crawl.page("p", "second")
+            crawl.write()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert running.result().select("n_fetches").collect() == [(2,)]
 
 
 def test_a_late_capture_does_not_bring_a_removed_product_back(spark, crawl, tmp_path):
