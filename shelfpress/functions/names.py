@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands before the category in a listing URL.
 LANGUAGE_PREFIX = "en/"
 MAX_FILE_NAME_BYTES = 250
 

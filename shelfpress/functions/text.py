@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The placeholders for a field that a shop left out and for the HTML shops' colour, and the glue of list items.
 MISSING = "--"
 NO_COLOUR = "-"
 LIST_SEPARATOR = ",,,"
+
 WORD = r"[\p{L}\p{Nd}]+"
 
 # The ampersand comes first, or the other entities would be escaped again.

@@ -1,15 +1,13 @@
 """Graph algorithms as loops of joins. ``edges`` always has the columns ``src`` and ``dst``.
 
-Every step is written to shared storage, so a lost executor repeats one step at most. What decides whether to
-go on is a single number, observed during that write.
+Every step is written to shared storage, so a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.operators.lookup import lookup
@@ -20,15 +18,6 @@ _MAX_WAYS_IN = 4
 _LONGEST_SHORTCUT = 1 << 24
 
 
-def _stage_measuring(
-    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = stage
-) -> tuple[DataFrame, float]:
-    """Stage ``rows``, and return with them an aggregate over them; 0 if there are none."""
-    observation = Observation()
-    staged = store(rows.observe(observation, measure.alias("value")))
-    return staged, observation.get["value"] or 0
-
-
 def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``start``, every ``node`` on the path from it and its ``distance``, until the path ends or loops.
 
@@ -40,10 +29,9 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         jumped = lookup(reached, jumps.toDF("node", "dst"), ["node"], spread_by=["start"], how="inner")
         further = jumped.select("start", "dst", F.col("distance") + stride)
-        nearest = reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance"))
-        reached, longest = _stage_measuring(nearest, F.max("distance"))
+        reached = stage(reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance")))
         stride *= 2
-        if longest < stride - 1:
+        if reached.where(F.col("distance") == stride - 1).isEmpty():
             return reached
         doubled = lookup(jumps.toDF("src", "via"), jumps.toDF("via", "dst"), ["via"], spread_by=["src"], how="inner")
         jumps = stage(doubled.select("src", "dst"))
@@ -59,9 +47,8 @@ def nearest_roots(roots: DataFrame, edges: DataFrame, levels: int = 16) -> DataF
     for depth in range(1, levels + 1):
         neighbours = frontier.join(edges, F.col("node") == F.col("src"))
         nearest = neighbours.groupBy(F.col("dst").alias("node")).agg(F.min("root").alias("root"))
-        unseen = nearest.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth))
-        frontier, size = _stage_measuring(unseen, F.count("*"))
-        if size == 0:
+        frontier = stage(nearest.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth)))
+        if frontier.isEmpty():
             return visited
         visited = visited.union(frontier)
     onward = edges.join(visited, F.col("dst") == F.col("node"), "left_anti")
@@ -79,10 +66,9 @@ def _settle(labels: DataFrame, edges: DataFrame) -> DataFrame:
         offers = labels.join(paths, F.col("node") == F.col("src"))
         offers = offers.select("dst", "root", F.col("depth") + F.col("length"), F.lit(True))
         choices = labels.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
-        best = choices.agg(F.min(F.struct("depth", "root", "improved")).alias("best")).select("node", "best.*")
-        best, n_improved = _stage_measuring(best, F.count_if("improved"))
+        best = stage(choices.agg(F.min(F.struct("depth", "root", "improved")).alias("best")).select("node", "best.*"))
         labels = best.select("node", "root", "depth")
-        if n_improved == 0:
+        if best.where("improved").isEmpty():
             return labels
         if not shortcuts.isEmpty():
             shortcuts = stage(_doubled(shortcuts))
@@ -98,29 +84,27 @@ def _doubled(paths: DataFrame) -> DataFrame:
     return useful.groupBy("src", "dst").agg(F.min(length).alias("length"))
 
 
+def _simplified(pairs: DataFrame) -> DataFrame:
+    """Pairs of a lower and a higher node as edges, without loops and repeats."""
+    return stage(pairs.toDF("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with a ``component`` number that is one of its component's nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     least hash. The graph shrinks by a constant factor per pass, so even one long chain takes few of them.
     """
-
-    def simplified(links: DataFrame) -> tuple[DataFrame, float]:
-        pairs = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        return _stage_measuring(pairs.where(F.col("src") != F.col("dst")).distinct(), F.count("*"))
-
-    merges = []
-    edges, remaining = simplified(edges)
-    while remaining or not merges:
-        ends = F.array("src", "dst")
-        around = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("near", F.explode("ends"))
+    ends, merges = F.array("src", "dst"), []
+    edges = _simplified(edges.select(F.least("src", "dst"), F.greatest("src", "dst")))
+    while not merges or not edges.isEmpty():
+        at_each_end = edges.withColumn("node", F.explode(ends))
         # The first pass goes by the ids themselves, which folds up any star around its smallest node.
         leader = F.min_by("near", F.xxhash64("near", F.lit(len(merges)))) if merges else F.min("near")
-        merge = stage(around.groupBy("node").agg(leader.alias("component")))
-        merges.append(merge)
-        merged_ends = lookup(edges.withColumn("node", F.explode(ends)), merge, ["node"], spread_by=["src", "dst"])
-        spans = merged_ends.groupBy("src", "dst").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        edges, remaining = simplified(spans.select(F.col("low").alias("src"), F.col("high").alias("dst")))
+        around = at_each_end.withColumn("near", F.explode(ends)).groupBy("node")
+        merges.append(stage(around.agg(leader.alias("component"))))
+        merged = lookup(at_each_end, merges[-1], ["node"], spread_by=["src", "dst"]).groupBy("src", "dst")
+        edges = _simplified(merged.agg(F.min("component"), F.max("component")).drop("src", "dst"))
 
     def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
         merged = lookup(earlier, later.toDF("component", "final"), ["component"], spread_by=["node"])
@@ -136,12 +120,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     partitioned once and kept; only scores move. A node's links come from one page, so its list is bounded.
     """
     lists = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("targets"))
-    links, n_nodes = _stage_measuring(nodes.select("node").join(lists, "node", "left"), F.count("*"))
+    links = stage(nodes.select("node").join(lists, "node", "left"))
+    n_nodes = max(links.count(), 1)
     links = links.repartition(shuffle_width(nodes.sparkSession), "node").persist()
-    n_nodes = max(n_nodes, 1)
-
-    def store(scores: DataFrame) -> tuple[DataFrame, float]:
-        return _stage_measuring(scores, F.sum(F.when(F.col("dead_end"), F.col("score"))), materialize)
 
     def message(to: Column, share: Column, dead_end: Column) -> Column:
         return F.struct(to.alias("node"), share.alias("share"), dead_end.alias("dead_end"))
@@ -149,13 +130,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # Each node also sends nothing to itself, which keeps those that nobody links to in the table.
     shares = F.transform("targets", lambda to: message(to, F.col("score") / F.size("targets"), F.lit(False)))
     messages = F.array_append(F.coalesce(shares, F.array()), message(F.col("node"), F.lit(0.0), F.isnull("targets")))
-    uniform = links.select("node", F.isnull("targets").alias("dead_end"), F.lit(1 / n_nodes).alias("score"))
-    scores, stranded = store(uniform)
+    scores = links.select("node", F.isnull("targets").alias("dead_end"), F.lit(1 / n_nodes).alias("score"))
     for _ in range(iterations):
-        base = (1 - damping + damping * stranded) / n_nodes
-        received = links.join(scores.hint("shuffle_hash"), "node").select(F.inline(messages)).groupBy("node")
-        scores, stranded = store(
-            received.agg(F.max("dead_end").alias("dead_end"), (base + damping * F.sum("share")).alias("score"))
-        )
+        stranded = F.coalesce(scores.where("dead_end").agg(F.sum("score")).scalar(), F.lit(0.0))
+        inboxes = links.join(scores.hint("shuffle_hash"), "node").select(F.inline(messages)).groupBy("node")
+        received = inboxes.agg(F.max("dead_end").alias("dead_end"), F.sum("share").alias("share"))
+        score = (1 - damping) / n_nodes + damping * (F.col("share") + stranded / n_nodes)
+        scores = materialize(received.select("node", "dead_end", score.alias("score")))
     links.unpersist()
     return scores.select("node", "score")

@@ -12,6 +12,7 @@ from shelfpress.operators.lookup import lookup
 from shelfpress.operators.ordering import number_rows
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 
+# What a search asks for: the type of record, how many unless the target says, and which fields.
 PRODUCT_TYPE = "PRODUCT"
 DEFAULT_HIT_LIMIT = 1000
 HIT_FIELDS = ["style_ref", "color", "title", "subtitle", "products", "size"]

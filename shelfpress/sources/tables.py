@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from shelfpress.operators.targets import for_site
 from shelfpress.schemas import CAPTURE_LOGS, INPUT_TABLES
 from shelfpress.settings import ALL_SITES
+from shelfpress.workspace import Location
+
+# Shuffling by site would put a large shop into one task, so the list of shops is sent to every task instead.
+MAX_BROADCAST_SHOP_BYTES = 1 << 20
 
 _KEYED_BY_SHOP = frozenset(
     ("crawl_targets", "search_responses", "detail_responses", "product_index", "catalog_files", "stored_products")
@@ -32,7 +36,10 @@ class Tables:
     as_of: datetime | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        table = Location(self.spark, f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(table.path)
+        if name == "shops" and table.n_bytes() <= MAX_BROADCAST_SHOP_BYTES:
+            return F.broadcast(rows)
         if self.as_of is not None and name in CAPTURE_LOGS:
             rows = rows.where(F.col("fetched_at") < F.lit(self.as_of))
         return for_site(rows, self.site) if name in _KEYED_BY_SHOP else rows

@@ -51,6 +51,11 @@ class Location:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files in this folder."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         file_system, path = self._open()
         file_system.mkdirs(path)

@@ -102,7 +102,7 @@ def test_a_saved_model_scores_new_text_and_never_learns_from_test_rows(spark, cr
 
 
 def test_error_pages_are_recognised_on_held_out_rows(spark, data_dir, tmp_path):
-    # A session that has observed a metric, as the graph jobs do, can no longer be serialized.
+    # A session that has observed a metric can no longer be serialized.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = rows_of(detect_soft_error_pages(spark, data_dir, tmp_path))
     pages = {page["page_id"]: page["html"] for page in read(data_dir, "captured_pages") if page["html"] is not None}

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, groupby, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -133,12 +134,12 @@ def test_depths_in_long_chains_are_exact_and_take_few_passes(scattered, chance,
             expected[node] = (node, root, depth)
             queue += [(dst, root, depth + 1) for src, dst in edges if src == node]
 
-    passes, measure = [], graph._stage_measuring
-    monkeypatch.setattr(graph, "_stage_measuring", lambda *args: passes.append(1) or measure(*args))
+    monkeypatch.setattr(graph, "stage", Mock(wraps=graph.stage))
     roots = scattered.createDataFrame([(0, "a"), (1000, "b")], ["node", "root"])
     found = graph.nearest_roots(roots, scattered.createDataFrame(edges, ["src", "dst"]), levels=2)
     assert sorted(found.collect()) == sorted(expected.values())
-    assert len(passes) < 20
+    # A pass stages two tables. Level by level, this graph would take 250 passes.
+    assert graph.stage.call_count < 2 * 20
 
 
 @pytest.mark.parametrize("hit_limit", [1000, 1001])

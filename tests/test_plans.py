@@ -27,11 +27,16 @@ def shuffled_columns(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", ["balanced_chunks", "render_product_cards", "product_details", "colour_facets"])
-def test_native_jobs_need_no_python_no_cross_join_and_no_single_task(name, scattered, data_dir, plan_of):
+def test_native_jobs_need_no_python_no_cross_join_and_no_single_task(name, scattered, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("shelfpress.sources.tables.MAX_BROADCAST_SHOP_BYTES", 0)
     plan = plan_of(job_named(name)(scattered, data_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_a_short_list_of_shops_spares_the_shuffle_by_site(scattered, data_dir, plan_of):
+    assert not shuffled_columns(plan_of(job_named("normalize_article_codes")(scattered, data_dir)))
+
+
 @pytest.mark.parametrize("name", ["product_page_fields", "recover_missing_articles", "extract_links"])
 def test_pages_are_reduced_before_their_one_shuffle_and_parsed_once(name, scattered, data_dir, plan_of):
     plan = plan_of(job_named(name)(scattered, data_dir))

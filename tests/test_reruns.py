@@ -1,4 +1,7 @@
-"""What the jobs leave in their output folders, and what a second run or a restart makes of it."""
+"""What the jobs leave in their output folders, and what a second run or a restart makes of it.
+
+The shops and the half-written files are made up.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams end with the same tables however their input is ordered and batched, and wherever they are stopped."""
+"""Streams end with the same tables however their input is ordered and batched, and wherever they are stopped.
+
+The broken responses and files are made up.
+"""
 
 from __future__ import annotations
 
