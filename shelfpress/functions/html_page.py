@@ -53,14 +53,14 @@ _END_CLOSES = {
 # The pieces of the syntax, in the dialect that Python and Java share. None of them backtracks.
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 # All up to the ">" that ends a tag; one inside a quoted value does not.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 # Text, including any "<" that opens nothing.
-_TEXT = r"(?:[^<]++|<(?![a-z!?]|/.))++"
+_TEXT = r"(?:[^<]+|<(?![a-z!?]|/.))++"
 # A comment, or what browsers treat like one: a doctype, "<?...>" or an end tag without a name.
-_COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
+_COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 _NAME = r"[a-z][^\s/>]*+"
 # A text-only element: its name, which must be group 2 of the whole pattern, and its content.
-_RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/\2[\s/>]))*+)[^>]*+>?"
+_RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]+|<(?!/\2[\s/>]))*+)[^>]*+>?"
 # A token is a comment, a text-only element or a tag, together with the text after it.
 _TOKEN = re.compile(rf"(?:({_COMMENT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|^)({_TEXT})?", _FLAGS)
 _START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})>", _FLAGS)

@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = "'"
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING_REST = r'(?:[^"\\]+|\\.)*+"'
 # From the end of the previous match through the opening quote of the next string that is not a key.
-_THROUGH_NEXT_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")'
+_THROUGH_NEXT_VALUE = rf'\G((?:[^"]+|"{_STRING_REST}\s*+:)*+")'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 

@@ -17,8 +17,8 @@ ENDING = ".csv"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote opens only at the start of a field, and an unclosed one runs to the end of the file.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^;\r\n]+|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
 
 
