@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("shelfpress").setLevel(logging.INFO)
     n_written = _run(build_session(), args).count()
     print(f"Wrote {n_written} {'products' if args.command == 'collect' else 'documents'} to {args.output}")
 

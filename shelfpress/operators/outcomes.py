@@ -5,6 +5,7 @@ Both kinds of shop give the same columns, so their outcomes can share a table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
 from shelfpress.settings import Markup
 from shelfpress.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 class IncompleteCollection(RuntimeError):
     """A category's products and rejects do not add up to its discovered items."""
@@ -90,9 +93,11 @@ def as_text(products: DataFrame, fields: Sequence[str] = tuple(PRODUCT_FIELDS))
 
 
 def check_complete(discovery: DataFrame, outcomes: DataFrame) -> None:
-    """Raise unless every category has exactly as many outcomes as discovered items."""
-    expected = count_discovered(discovery).select(*CATEGORY_KEY, F.col("n_discovered").alias("balance"))
-    ledger = expected.unionByName(outcomes.select(*CATEGORY_KEY, F.lit(-1).alias("balance")))
-    balances = ledger.groupBy(*CATEGORY_KEY).agg(F.sum("balance").alias("unaccounted"))
-    if example := balances.where(F.col("unaccounted") != 0).first():
-        raise IncompleteCollection(f"Products and rejects differ from the discovered items: {example}")
+    """Log the totals of a run, and raise unless every category has as many outcomes as discovered items."""
+    counts = outcomes.groupBy(*CATEGORY_KEY).agg(F.count("*").alias("n_outcomes"), F.count("reason").alias("n_rejects"))
+    ledger = count_discovered(discovery).join(counts, CATEGORY_KEY, "full").fillna(0)
+    unbalanced = F.when(F.col("n_discovered") != F.col("n_outcomes"), F.struct(*CATEGORY_KEY))
+    n_items, n_rejects, example = ledger.agg(F.sum("n_discovered"), F.sum("n_rejects"), F.min(unbalanced)).first()
+    if example:
+        raise IncompleteCollection(f"Products and rejects differ from the discovered items, as in {example}.")
+    logger.info("Of %d discovered items, %d were rejected.", n_items or 0, n_rejects or 0)

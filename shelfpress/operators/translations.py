@@ -69,7 +69,7 @@ def translate_products(products: DataFrame, translations: DataFrame) -> DataFram
         spread_by=ITEM_KEY,
         how="inner",
     )
-    glossary = F.map_from_entries(F.collect_list(F.struct("source_text", "translated_text")))
+    glossary = F.map_from_entries(F.collect_set(F.struct("source_text", "translated_text")))
     glossaries = found.groupBy(*ITEM_KEY).agg(glossary.alias("glossary"))
 
     def translated(text: Column) -> Column:

@@ -85,10 +85,12 @@ def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_lost_or_doubled_items_stop_a_collection(spark):
-    discovery = spark.sql("SELECT 'alpha' site, 'coats' category, 'html' kind, true captured, array('a', 'b') items")
-    outcomes = discovery.select("site", "category", F.explode("items"))
-    check_complete(discovery, outcomes)
+def test_lost_or_doubled_items_stop_a_collection(spark, caplog):
+    discovery = spark.sql("SELECT 'alpha' site, 'coats' category, 'html' kind, true captured, array('a', NULL) items")
+    outcomes = discovery.select("site", "category", F.explode("items").alias("reason"))
+    with caplog.at_level("INFO", "shelfpress"):
+        check_complete(discovery, outcomes)
+    assert "Of 2 discovered items, 1 were rejected." in caplog.messages
     for wrong in (outcomes.limit(1), outcomes.union(outcomes)):
         with pytest.raises(IncompleteCollection):
             check_complete(discovery, wrong)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import duckdb
 import pytest
 
 from shelfpress.plans import collect_steps
 from shelfpress.schemas import INPUT_TABLES
+from shelfpress.session import together
 from shelfpress.statements import sql_statements
 from tests.awkward import STRICT_JSON_SITE
 from tests.helpers import assert_same_rows, job_named, jobs
@@ -80,3 +83,15 @@ def test_enriched_hits_carry_the_texts_of_the_collected_products(result_of, brut
         assert addressed == (outcome["reason"] not in ("key_missing", "detail_missing"))
         if outcome["reason"] is None:
             assert all(row[name] == outcome[name] for name in row.keys() & outcome.keys())
+
+
+def test_jobs_that_loop_learn_or_read_back_cope_with_empty_tables(spark, crawl):
+    chosen = jobs(
+        """
+        collect_and_publish publish_capped_documents document_write csv_write upsert_article_master
+        follow_listing_pagination crawl_depth page_link_rank product_identity_groups suggest_near_translations
+        predict_namespace detect_soft_error_pages cluster_catalog_sections stream_crawl_sessions
+        """
+    )
+    data_dir = crawl.write()
+    assert all(result.isEmpty() for result in together(spark, *(partial(job, spark, data_dir) for job in chosen)))
