@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.operators.lookup import thin_out
@@ -62,6 +63,8 @@ class KeyedTable:
         marks = {"_deleted": F.lit(False) if deleted is None else deleted, "_version": F.lit(version).cast("long")}
         rows = changes.withColumns(marks)
         if version == 0:
+            layout = {"keys": list(self.keys), "schema": self.schema, "full_every": self.full_every}
+            (self.location / "_layout").write_note(json.dumps({"grouped": isinstance(self, GroupedTable), **layout}))
             rows = rows.where(~F.col("_deleted"))
         elif version % self.full_every == 0:
             rows = self._merged(self._stored(version - 1).unionByName(rows))
@@ -92,3 +95,14 @@ class GroupedTable(KeyedTable):
     def _merged(self, stored: DataFrame) -> DataFrame:
         dated = stored.withColumn("_latest", F.max("_version").over(Window.partitionBy(*self.keys)))
         return dated.where((F.col("_version") == F.col("_latest")) & ~F.col("_deleted")).drop("_latest")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest rows of the keyed or grouped table in this folder. It is safe while a job writes to it."""
+    location = Location(spark, str(path))
+    note = (location / "_layout").read_note()
+    if note is None:
+        raise FileNotFoundError(f"There is no keyed table in {path}.")
+    layout = json.loads(note)
+    kind = GroupedTable if layout.pop("grouped") else KeyedTable
+    return kind(location, **layout).read()

@@ -12,7 +12,7 @@ from shelfpress.operators.discovery import distinct_links
 from shelfpress.operators.product_pages import read_product_pages
 from shelfpress.settings import Markup, Pace
 from shelfpress.sources.tables import Tables
-from shelfpress.streaming.runner import maintain_table
+from shelfpress.streaming.runner import each_once, maintain_table
 from shelfpress.workspace import output_folder
 
 
@@ -57,7 +57,7 @@ def stream_fetch_health(
         "page_id", "site", "status", utc_hour("fetched_at").alias("hour_start"), F.octet_length("html").alias("n_bytes")
     )
     key = ["site", "hour_start"]
-    hours = fetches.dropDuplicates(["page_id"]).groupBy(*key).agg(
+    hours = each_once(fetches, "page_id").groupBy(*key).agg(
         F.count("*").alias("n_fetches"),
         F.count_if(F.isnull("n_bytes")).alias("n_failed"),
         F.count_if(F.col("status") == 429).alias("n_throttled"),

@@ -16,7 +16,7 @@ from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY, INPUT_TABLES, ITEM_KEY
 from shelfpress.settings import Markup, Pace
 from shelfpress.sinks.keyed_table import GroupedTable, KeyedTable
 from shelfpress.sources.tables import Tables
-from shelfpress.streaming.runner import maintain_table, run_stream
+from shelfpress.streaming.runner import each_once, maintain_table, run_stream
 from shelfpress.workspace import materialize, output_folder
 
 _SHOWN_RESPONSES = "site string, category string, response_id bigint, fetched_at timestamp"
@@ -72,8 +72,8 @@ def stream_translation_table(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), markup: Markup = Markup()
 ) -> DataFrame:
     """Keep ``translations``: each text's newest translation, with its attempts and refusals."""
-    captures = Tables(spark, data_dir).stream("translation_pages", pace.files_per_batch)
-    answers = read_answers(captures.dropDuplicates(["translation_id"]), markup)
+    captures = Tables(spark, data_dir).stream("translation_pages", pace.files_per_batch, on_all_cores=True)
+    answers = each_once(read_answers(captures, markup), "translation_id")
     texts = answers.groupBy(*TRANSLATION_KEY).agg(
         newest_answer()["translated_text"].alias("translated_text"),
         F.count("*").alias("n_attempts"),

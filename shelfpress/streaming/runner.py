@@ -6,8 +6,10 @@ state therefore lasts, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from shelfpress.settings import Pace
@@ -18,6 +20,21 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def each_once(captures: DataFrame, id_column: str) -> DataFrame:
+    """The stream without repeated ids, even if a repeat comes in a later batch.
+
+    On a stream, Spark shuffles every copy to the one task that remembers its id. Copies that lie near each
+    other are therefore dropped first.
+    """
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch.column(id_column), return_index=True)
+            yield batch.take(first_places)
+
+    return captures.mapInArrow(without_near_copies, captures.schema).dropDuplicates([id_column])
+
+
 def run_stream(updates: DataFrame, folder: Location, pace: Pace, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or changed rows to ``write_batch``, which must be safe to repeat.
 

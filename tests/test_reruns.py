@@ -20,8 +20,8 @@ from shelfpress.plans.images import prune_image_store
 from shelfpress.plans.maintain import compact_page_store, refresh_categories, upsert_article_master
 from shelfpress.plans.publish_steps import csv_write
 from shelfpress.plans.translate import retranslate_stored_products
-from shelfpress.schemas import INPUT_TABLES, REJECTS
-from shelfpress.sinks.keyed_table import KeyedTable
+from shelfpress.schemas import REJECTS
+from shelfpress.sinks.keyed_table import GroupedTable, KeyedTable, read_table
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, write_table
 from tests.builders import HTML_HEADER, at, detail_body, gallery, hit, listing, png, product_page, search_body
@@ -184,6 +184,8 @@ def test_merging_the_same_delivery_again_changes_no_record(spark, crawl, tmp_pat
     assert [row.action for row in first.collect()] == ["retained", "inserted", "updated", "stale"]
     assert [row.action for row in second.collect()] == ["retained", "stale", "stale", "stale"]
     assert first.drop("action").collect() == second.drop("action").collect()
+    master = read_table(spark, tmp_path / "out/master").orderBy("article")
+    assert [row.title for row in master.collect()] == ["stored", "delivered", "delivered", "stored"]
     assert spark.read.parquet(str(tmp_path / "out/set_aside")).count() == 1
 
 
@@ -194,8 +196,7 @@ def test_retranslation_updates_only_what_changed(spark, crawl, tmp_path):
     retranslate_stored_products(spark, crawl.write(), tmp_path / "out")
     expected = rows_of(Tables(spark, crawl.write())["stored_products"].orderBy("row_id"))
     expected[0]["title"] = "Пальто"
-    table = KeyedTable(Location(spark, str(tmp_path / "out/products")), ["row_id"], INPUT_TABLES["stored_products"])
-    assert rows_of(table.read().orderBy("row_id")) == expected
+    assert rows_of(read_table(spark, tmp_path / "out/products").orderBy("row_id")) == expected
 
 
 def test_compacted_stores_hold_the_current_payloads_unchanged(spark, crawl, tmp_path):
@@ -227,3 +228,14 @@ def test_a_keyed_table_follows_its_changes_through_full_versions_and_stops(spark
             table.write(version, spark.createDataFrame(changes.items(), table.schema), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(expected.items())
+
+
+def test_a_grouped_table_replaces_whole_groups_through_full_versions(spark, tmp_path):
+    table = GroupedTable(Location(spark, str(tmp_path)), ["key"], "key string, value int", full_every=2)
+    expected = {}
+    for version, groups in enumerate(({"a": [1, 2, 3], "b": [1], "c": [1]}, {"a": [4]}, {"b": []}, {"b": [5, 5]})):
+        rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], table.schema)
+        table.replace(version, rows, spark.createDataFrame(zip(groups), ["key"]))
+        expected |= groups
+        held = sorted(read_table(spark, tmp_path).collect())
+        assert held == [(key, value) for key in expected for value in expected[key]]

@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfpress.schemas import INPUT_TABLES
 from shelfpress.settings import Pace
-from shelfpress.sinks.keyed_table import KeyedTable
+from shelfpress.sinks.keyed_table import KeyedTable, read_table
 from shelfpress.streaming.pages import stream_fetch_health, stream_new_links, stream_product_pages
 from shelfpress.streaming.publish import stream_publish_catalog
 from shelfpress.streaming.responses import stream_category_hits, stream_hit_detail_match, stream_translation_table
@@ -113,7 +113,7 @@ def test_an_empty_response_clears_a_category_for_good(spark, crawl, tmp_path):
         crawl.search("beta", "bags", search_body(*hits), at(minutes))
         crawl.search("beta", "bags", "{", at(9))
         assert stream_category_hits(spark, crawl.write(), tmp_path / "out").count() == expected
-    assert [row.body for row in spark.read.parquet(str(tmp_path / "out/quarantine/v*")).collect()] == ["{"] * 3
+    assert [row.body for row in read_table(spark, tmp_path / "out/quarantine").collect()] == ["{"] * 3
 
 
 def test_finished_files_are_not_published_again(spark, crawl, tmp_path):
