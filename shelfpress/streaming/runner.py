@@ -6,11 +6,13 @@ state therefore lasts, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable
@@ -18,6 +20,7 @@ from shelfpress.workspace import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def each_once(captures: DataFrame, id_column: str) -> DataFrame:
@@ -35,22 +38,28 @@ def each_once(captures: DataFrame, id_column: str) -> DataFrame:
     return captures.mapInArrow(without_near_copies, captures.schema).dropDuplicates([id_column])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB, unless the session has made a choice, just while a stream starts and copies the settings."""
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE)
+
+
 def run_stream(updates: DataFrame, folder: Location, pace: Pace, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or changed rows to ``write_batch``, which must be safe to repeat.
 
     After a stop, Spark calls it again with the same rows and the same batch number.
     """
-    settings = updates.sparkSession.conf
-    chosen = settings.get(_STATE_STORE, None)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", (folder / "checkpoint").path)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # A stream copies the session's settings when it starts, so the caller's session is left as it was.
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with _state_on_disk(updates.sparkSession):
         query = writer.foreachBatch(write_batch).trigger(**trigger).start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE)
     query.awaitTermination()
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpress.schemas import INPUT_TABLES
+from shelfpress.session import together
 from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable, read_table
 from shelfpress.streaming.pages import stream_fetch_health, stream_new_links, stream_product_pages
@@ -91,6 +93,14 @@ def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, crawl, t
         assert running.result().select("n_fetches").collect() == [(2,)]
 
 
+def test_streams_started_together_all_keep_their_state_on_disk(spark, crawl, tmp_path):
+    crawl.page("p", "")
+    folders, data_dir = [tmp_path / name for name in "abc"], crawl.write()
+    together(spark, *(partial(stream_fetch_health, spark, data_dir, folder) for folder in folders))
+    assert all("RocksDB" in (folder / "checkpoint/offsets/0").read_text() for folder in folders)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_capture_does_not_bring_a_removed_product_back(spark, crawl, tmp_path):
     for minutes, page, expected in ((1, product_page("Coat", "Ref. 1"), 1), (3, "Gone", 0), (2, "<li>Ref. 1", 0)):
         crawl.page("p", page, at(minutes))
