@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 # What stands before the category in a listing URL.
 LANGUAGE_PREFIX = "en/"
+
 MAX_FILE_NAME_BYTES = 250
 
+# The file that marks a table whose category folders have URL-encoded names.
+ENCODED_NAMES = "_encoded_names"
+
 
 def category_from_url(url: Column) -> Column:
     """The text after the first ``en/``, up to the next one or the end; null if there is none."""

@@ -47,7 +47,7 @@ def write_category_csv(
     A large category is split by position into several files. Each starts with the header, and in the
     order of their names they hold the records in listing order.
     """
-    in_folder = {"category": category_folder(F.col("category"))}
+    in_folder = {"category": category_folder(folder)}
 
     def write_layout(kind: str) -> None:
         rows = with_kind(products, shops).where(layout() == kind).withColumns(in_folder)

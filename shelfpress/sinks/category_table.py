@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfpress.functions.names import stand_in_name
+from shelfpress.functions.names import ENCODED_NAMES, stand_in_name
 from shelfpress.schemas import CATEGORY_KEY, PRODUCTS
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import LARGE_ROWS, Location, materialize
@@ -19,8 +19,19 @@ _MAX_FOLDER_BYTES = 240
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def category_folder(category: Column) -> Column:
-    """The partition value of a category: its name, unless that cannot be read back from a folder's."""
+def _encodes_names(table: Location) -> bool:
+    """Whether the table's folders have URL-encoded names. The choice is noted, so that all later runs keep to it."""
+    note = table / ENCODED_NAMES
+    if not note.exists() and not table.takes_any_name():
+        if any(name.startswith("site=") for name in table.children()):
+            raise OSError(f"{table.path} was written under a UTF-8 locale. Start Spark with LANG=C.UTF-8.")
+        note.write_note("Category folders have URL-encoded names.")
+    return note.exists()
+
+
+def category_folder(table: Location) -> Column:
+    """The partition value of a row's category: its name, unless that cannot be read back from a folder's."""
+    category = F.url_encode("category") if _encodes_names(table) else F.col("category")
     n_bytes = F.octet_length(category) + 2 * F.regexp_count(category, F.lit(r"\p{Punct}"))
     fits = n_bytes.between(1, _MAX_FOLDER_BYTES) & ~category.rlike(rf"\p{{Cntrl}}|^{_NULL_FOLDER}$")
     return F.when(fits, category).otherwise(stand_in_name(category))
@@ -69,7 +80,7 @@ class CategoryTable:
             rows = rows.unionByName(self._other_categories(rows))
 
         category = F.col("category")
-        folder = category_folder(category)
+        folder = category_folder(self.location)
         rows = rows.withColumns({"category": folder, _FULL_NAME: F.when(folder != category, category)})
         n_tasks = shuffle_width(rows.sparkSession)
         if self.folder_per_category:
@@ -77,7 +88,7 @@ class CategoryTable:
             folders, spread = CATEGORY_KEY, rows.repartition(n_tasks, *CATEGORY_KEY, part)
         else:
             folders, spread = ["site"], rows.repartitionByRange(n_tasks, *CATEGORY_KEY, self.position)
-        writer = spread.write.partitionBy(*folders) if is_new else replacing_folders(spread, folders)
+        writer = spread.write.mode("append").partitionBy(*folders) if is_new else replacing_folders(spread, folders)
         writer.options(**LARGE_ROWS).parquet(self.location.path)
 
     def _other_categories(self, rows: DataFrame) -> DataFrame:

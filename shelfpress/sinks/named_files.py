@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.names import safe_file_name
-from shelfpress.workspace import Location
+from shelfpress.workspace import Location, open_in_task
 
 
 def in_site_folder(file_name: Column) -> Column:
@@ -23,12 +22,6 @@ def in_site_folder(file_name: Column) -> Column:
     return F.concat(safe_file_name(F.col("site")), F.lit("/"), safe_file_name(file_name))
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", uri).groups()
-    file_system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
-    return file_system, top.rstrip("/") + path
-
-
 def _write_whole(file_system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
     """Write under a hidden name and rename, so that no reader or retry ever sees half a file."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
@@ -53,7 +46,7 @@ def write_files(rows: DataFrame, folder: Location, path: Column, content: Column
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
+        file_system, root = open_in_task(uri)
         pieces = ((name.as_py(), piece.as_py()) for batch in batches for name, piece in zip(*batch.columns))
         known_folders = set()
         for name, parts in groupby(pieces, key=itemgetter(0)):
@@ -74,7 +67,7 @@ def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:
     uri = folder.uri
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(uri)
+        file_system, root = open_in_task(uri)
         for batch in batches:
             for file in file_system.get_file_info([f"{root}/{name}" for name in batch.column(0).to_pylist()]):
                 if file.is_file:

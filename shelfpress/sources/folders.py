@@ -2,43 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfpress.functions.images import image_format
+from shelfpress.functions.names import ENCODED_NAMES
 from shelfpress.operators.targets import for_site
+from shelfpress.session import shuffle_width
 from shelfpress.settings import ALL_SITES
-from shelfpress.workspace import Location
+from shelfpress.workspace import Location, open_in_task
+
+_LISTED = "site string, file_name string, written_at timestamp"
 
 
 def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _read_files(folder: Location) -> DataFrame:
-    """Every file at any depth, with its ``path`` relative to the folder."""
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    return files.withColumn("path", F.substr("path", F.lit(len(folder.uri) + 2)))
-
-
 def read_site_folders(spark: SparkSession, folder: str, site: str = ALL_SITES) -> DataFrame:
     """The files at ``<folder>/<site>/<file_name>``, with ``written_at`` and their ``content`` as text.
 
-    Like every Spark file source, this skips files of zero bytes and names that start with ``.`` or ``_``.
+    Tasks list and read them, skipping only names that start with a dot. Spark's file sources would also pass
+    over empty files and names with a leading underscore, which must be reported or published like any other.
     """
     root = Location(spark, str(folder))
-    if site != ALL_SITES and site in root.children():
-        files = _read_files(root / site).withColumn("path", F.concat(F.lit(f"{site}/"), "path"))
-    else:
-        files = _read_files(root)
-    steps = F.split("path", "/")
-    named = files.where(F.size(steps) == 2).select(
-        F.get(steps, 0).alias("site"),
-        F.get(steps, 1).alias("file_name"),
-        F.col("modificationTime").alias("written_at"),
-        _as_text("content").alias("content"),
-    )
-    return for_site(named, site)
+    if not root.exists():
+        raise FileNotFoundError(root.path)
+    uri, listed = root.uri, to_arrow_schema(StructType.fromDDL(_LISTED))
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_in_task(uri)
+        for name in (name for batch in batches for name in batch.column("site").to_pylist()):
+            if not file_system.get_file_info(f"{top}/{name}").is_file:
+                found = file_system.get_file_info(fs.FileSelector(f"{top}/{name}"))
+                rows = [dict(zip(listed.names, (name, each.base_name, each.mtime))) for each in found if each.is_file]
+                yield pa.RecordBatch.from_pylist(rows, listed)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_in_task(uri)
+        for file in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            with file_system.open_input_file(f"{top}/{file['site'][0]}/{file['file_name'][0]}") as stream:
+                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
+
+    sites = for_site(spark.createDataFrame(pa.table({"site": pa.array(root.children(), pa.string())})), site)
+    names = sites.mapInArrow(list_files, _LISTED).where(~F.col("file_name").startswith("."))
+    files = names.repartition(shuffle_width(spark)).mapInArrow(read_files, f"{_LISTED}, content binary")
+    return files.withColumn("content", _as_text("content"))
 
 
 def is_export(spark: SparkSession, folder: str) -> bool:
@@ -51,10 +66,11 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     A category may have several files; ``part`` orders them.
     """
+    encoded = (Location(spark, str(folder)) / ENCODED_NAMES).exists()
     reader = spark.read.schema("value string, site string, category string")
     return reader.text(str(folder), wholetext=True).select(
         "site",
-        F.concat("category", F.lit(".csv")).alias("file_name"),
+        F.concat(F.try_url_decode("category") if encoded else "category", F.lit(".csv")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("_metadata.file_name").alias("part"),
         _as_text("value").alias("content"),
@@ -63,9 +79,12 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_mirror(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
     """The files at ``<folder>/<host>/<path>``, as mirroring tools save them, under their URLs."""
-    return _read_files(Location(spark, str(folder))).select(
-        F.xxhash64("path").alias("id"),
-        F.concat(F.lit(f"{scheme}://"), "path").alias("url"),
+    root = Location(spark, str(folder))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
+    relative = F.substr("path", F.lit(len(root.uri) + 2))
+    return files.select(
+        F.xxhash64(relative).alias("id"),
+        F.concat(F.lit(f"{scheme}://"), relative).alias("url"),
         F.col("modificationTime").alias("fetched_at"),
         "content",
     )

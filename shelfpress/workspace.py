@@ -12,6 +12,7 @@ import uuid
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +48,11 @@ class Location:
         file_system, path = self._open()
         return file_system.makeQualified(path).toString()
 
+    def takes_any_name(self) -> bool:
+        """False on a local disk under a JVM that was started without a UTF-8 locale, which can write only ASCII."""
+        encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or not self.uri.startswith("file:")
+
     def exists(self) -> bool:
         file_system, path = self._open()
         return file_system.exists(path)
@@ -87,6 +93,13 @@ class Location:
             stream.close()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a ``Location.uri``, for Python code on an executor."""
+    scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", uri).groups()
+    file_system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return file_system, top.rstrip("/") + path
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext

@@ -76,6 +76,22 @@ def test_rejects_of_other_categories_survive_the_rewrite_of_their_site(spark, tm
     assert sorted(table.read().collect()) == [(*unnamed, 0, "old"), (*coats, 0, "new")]
 
 
+def test_without_a_utf8_locale_folder_names_are_encoded_for_good(spark, crawl, tmp_path, monkeypatch):
+    crawl.stored("alpha", "été 100%", 0, "A1")
+    products = Tables(spark, crawl.write())["stored_products"]
+    natural, encoded = (product_table(Location(spark, str(tmp_path / name))) for name in ("natural", "encoded"))
+    natural.replace(products)
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "takes_any_name", lambda _: False)
+        encoded.replace(products)
+        assert categories(csv_write(spark, crawl.write(), tmp_path / "encoded")) == ["été 100%"]
+        with pytest.raises(OSError, match="UTF-8"):
+            natural.replace(products)
+    encoded.replace(products)
+    assert categories(encoded.read()) == ["été 100%"]
+    assert all(name.isascii() for name in files_in(tmp_path / "encoded"))
+
+
 def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
     table = Location(spark, str(tmp_path))
     assert [write_table(spark.range(n_rows), table).count() for n_rows in (3, 2)] == [3, 2]
