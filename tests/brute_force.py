@@ -818,9 +818,10 @@ class BruteForce:
 
     def page_link_rank(self):
         graph = self._link_graph()
-        scores = dict.fromkeys(graph, 1 / len(graph))
+        scores = {url: 1 / len(graph) for url in graph}
         for _ in range(20):
-            received = dict.fromkeys(graph, sum(scores[url] for url in graph if not graph[url]) / len(graph))
+            stranded = sum(scores[url] for url in graph if not graph[url])
+            received = {url: stranded / len(graph) for url in graph}
             for url, links in graph.items():
                 for linked in links:
                     received[linked] += scores[url] / len(links)
