@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfpress.functions.text import replace_each
+
 _MARK = "'"
 _STRING_REST = r'(?:[^"\\]+|\\.)*+"'
 # From the end of the previous match through the opening quote of the next string that is not a key.
 _THROUGH_NEXT_VALUE = rf'\G((?:[^"]+|"{_STRING_REST}\s*+:)*+")'
+# Any backslash but those of the two escapes that together spell one character.
+_BACKSLASH_OUTSIDE_PAIR = r"\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -100,9 +104,22 @@ def as_string(value: Column) -> Column:
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
+def _with_emoji(text: Column) -> Column:
+    """JSON text in which characters beyond U+FFFF, which Spark writes as two escapes, stand for themselves.
+
+    The text is read as one JSON string, after escaping every quote and every other backslash in it. It holds no
+    bare line feed, so that can stand in for those backslashes meanwhile.
+    """
+    held = F.regexp_replace(F.replace(text, F.lit(r"\\"), F.lit("\n\n")), _BACKSLASH_OUTSIDE_PAIR, "\n")
+    escaped = replace_each(held, {'"': r"\"", "\n": r"\\"})
+    decoded = F.get(elements(F.concat(F.lit('["'), escaped, F.lit('"]'))), 0)
+    return F.when(text.contains(r"\uD"), decoded).otherwise(text)
+
+
 def as_json(value: Column) -> Column:
     """A value other than a string as compact JSON text."""
-    return F.regexp_replace(value, f"{_THROUGH_NEXT_VALUE}{_MARK}({_STRING_REST})", "$1$2")
+    unmarked = F.regexp_replace(value, f"{_THROUGH_NEXT_VALUE}{_MARK}({_STRING_REST})", "$1$2")
+    return F.get(F.transform(F.array(unmarked), _with_emoji), 0)
 
 
 def as_text(value: Column) -> Column:

@@ -15,11 +15,11 @@ from tests.brute_force import INVALID, json_text, load
 from tests.builders import JSON_HEADER
 
 
-def random_value(chance: random.Random, depth: int = 0):
-    texts = ["", "'", "end", '"', "\\", '":', "{}", "[1]", "null", "é\n"]
+def random_value(chance: random.Random, depth: int = 0, more_texts: tuple[str, ...] = ()):
+    texts = ["", "'", "end", '"', "\\", '":', "{}", "[1]", "null", "é\n", *more_texts]
     choices = [None, True, 12, -0.5, 2.0, *texts]
     if depth < 3:
-        members = [random_value(chance, depth + 1) for _ in range(chance.randrange(3))]
+        members = [random_value(chance, depth + 1, more_texts) for _ in range(chance.randrange(3))]
         choices += [members, dict(zip(chance.sample(texts, 3), members))] * 12
     return chance.choice(choices)
 
@@ -38,6 +38,26 @@ def test_json_is_valid_and_reads_exactly_when_the_standard_library_says_so(spark
         assert (valid, found) == ((False, None) if value is INVALID else (True, json_text(value))), source
 
 
+def test_emoji_survive_in_compact_json_beside_any_escape(spark):
+    chance, emoji = random.Random(5), ("😀", '\\😀"\x01\n', "\\uD83D\\uDE00", "😀😀\\")
+    values = [random_value(chance, more_texts=emoji) for _ in range(1000)]
+    compact = {json.dumps(value, ensure_ascii=chance.random() < 0.5): json_text(value) for value in values}
+    texts = spark.createDataFrame(zip(compact), ["text"])
+    assert dict(texts.select("text", J.as_text(J.parse(F.col("text")))).collect()) == compact
+
+
+def test_only_whole_surrogate_pairs_are_decoded_in_compact_json(spark):
+    compact = {
+        r'["😀"]': '["😀"]',
+        # UTF-8 cannot hold half a pair, so only JSON text keeps one.
+        r'"\uD83D"': "?",
+        r'["\\uD83D\\uDE00"]': r'["\\uD83D\\uDE00"]',
+        r'["\uD83D", "\uDE00😀"]': r'["\uD83D","\uDE00😀"]',
+    }
+    texts = spark.createDataFrame(zip(compact), ["text"])
+    assert dict(texts.select("text", J.as_text(J.parse(F.col("text")))).collect()) == compact
+
+
 def test_csv_records_and_fields_are_those_of_the_standard_library(spark):
     chance, pieces = random.Random(4), [*';;;;;;"ab ', '""', ';"', '";', "\n", "\r\n"]
     bodies = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(1500)]
