@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.operators.extract import may_match
+from shelfpress.operators.extract import candidate_tags
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY
 from shelfpress.settings import Selector
 
@@ -25,13 +25,13 @@ def newest(captures: DataFrame, keys: Sequence[str], id_column: str, keep: Seque
 def current_pages(pages: DataFrame, keep: Sequence[str] = ("html",), showing: Sequence[Selector] = ()) -> DataFrame:
     """The newest page that was received for each URL, whatever its status.
 
-    A reader that needs only what lies in or under certain selectors names them in ``showing``. Pages that
-    cannot match any are then blanked before the shuffle.
+    A reader that needs only the attributes of certain elements names their selectors in ``showing``. Every page
+    is then cut down to those start tags before it is sorted and shuffled.
     """
     html = F.col("html")
     received = pages.where(html.isNotNull())
     if showing:
-        received = received.withColumn("html", F.when(may_match(html, *showing), html).otherwise(""))
+        received = received.withColumn("html", candidate_tags(html, showing))
     return newest(received, ["url"], "page_id", keep)
 
 

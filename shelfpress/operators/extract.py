@@ -68,12 +68,12 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
 
     html = F.coalesce("html", F.lit(""))
     if only_tags:
-        html = _candidate_tags(html, selectors)
+        html = candidate_tags(html, selectors)
     # Bytes, so that a page in a broken encoding cannot fail its task.
     return pages.select(*kept.names, html.cast("binary").alias("html")).mapInArrow(read_batches, schema)
 
 
-def _candidate_tags(html: Column, selectors: Sequence[Selector]) -> Column:
+def candidate_tags(html: Column, selectors: Sequence[Selector]) -> Column:
     """A page reduced to the start tags that may match one of the selectors."""
     tags = F.regexp_extract_all(html, F.lit(start_tag_pattern({each.tag for each in selectors})), 1)
     if not all(each.value for each in selectors):

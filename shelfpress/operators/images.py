@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.codec import Codec
-from shelfpress.operators.lookup import lookup
+from shelfpress.operators.lookup import lookup_payloads
 from shelfpress.schemas import ITEM_KEY
 
 WEBP_QUALITY = 50
@@ -24,9 +24,9 @@ def photo_entries(products: DataFrame, keep: Sequence[str] = ITEM_KEY) -> DataFr
 def photos_with_images(products: DataFrame, images: DataFrame, keep: Sequence[str] = ITEM_KEY) -> DataFrame:
     """The ``photo_entries`` that have an image, with its columns. ``images`` has one row per URL.
 
-    A care label may be shown by a third of all products, hence the salted lookup.
+    A care label may be shown by a third of all products, so popular images are spread over many tasks.
     """
-    return lookup(photo_entries(products, keep), images, ["url"], spread_by=ITEM_KEY, how="inner")
+    return lookup_payloads(photo_entries(products, keep), images, ["url"], spread_by=ITEM_KEY)
 
 
 def shown_images(images: DataFrame, products: DataFrame) -> DataFrame:

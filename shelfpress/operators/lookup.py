@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from shelfpress.session import shuffle_width
 
 MAX_SALTS = 1024
-MAX_BROADCAST_KEYS = 1_000_000
+# One task can still hand out a payload this many times.
+HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+# With ten million keys, a filter of this many 64-bit words lets about one in fifteen other keys through.
+FILTER_WORDS = 1 << 20
 _SALT = "_salt"
 
 
@@ -43,13 +48,33 @@ def lookup(
     return salted.join(answers.withColumn(_SALT, F.explode_outer(_SALT)), [*on, _SALT], how).drop(_SALT)
 
 
+def lookup_payloads(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` in a table of large rows that comes out of an aggregate on the same keys.
+
+    Salting would shuffle every payload again. So only the hot keys are salted, in a pass of their own over the
+    table, and all others are joined where the aggregate left them. A key that is not among the ``MAX_HOT_KEYS``
+    hottest takes the plain join, where it has at most ``HOT_ROWS`` rows or less than a thousandth of all.
+    """
+    digest = F.xxhash64(*on)
+    popular = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > HOT_ROWS)
+    hottest = [key.digest for key in popular.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hottest:
+        return rows.join(table, list(on))
+    hot = digest.isin(hottest)
+    spread = lookup(rows.where(hot), table.where(hot), on, spread_by, "inner")
+    return rows.where(~hot).join(table, list(on)).unionByName(spread)
+
+
 def thin_out(captures: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop captures that none of ``rows`` asks for, if that can be done without a shuffle; else keep all.
+    """Drop most of the captures that none of ``rows`` asks for, without shuffling any.
 
-    So a run for one shop does not shuffle or parse the payloads of all the others. Only 64-bit hashes are
-    broadcast, and only after counting them. Results never depend on this step.
+    So a run for one shop does not shuffle or parse the payloads of all the others. The keys are folded into a
+    Bloom filter, each setting three bits of one word, and so no more than ``FILTER_WORDS`` rows are ever broadcast.
+    A fuller filter only lets more captures through; results never depend on this step.
     """
-    if rows.count() > MAX_BROADCAST_KEYS:
-        return captures
-    asked = F.broadcast(rows.select(F.xxhash64(*on).alias("_asked")))
-    return captures.join(asked, F.xxhash64(*on) == F.col("_asked"), "left_semi")
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = ((F.shiftrightunsigned(digest, shift) % 64).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    asked = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return captures.join(asked, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")

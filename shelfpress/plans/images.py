@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfpress.functions.images import base64_length, image_format, is_complete, pixel_size
 from shelfpress.operators.captures import current_images, newest
 from shelfpress.operators.images import WEBP_QUALITY, photo_entries, shown_images, to_webp
-from shelfpress.operators.lookup import lookup
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, write_table
@@ -57,7 +57,8 @@ def prune_image_store(spark: SparkSession, data_dir: str, output: str | None = N
     """
     tables = Tables(spark, data_dir)
     images, shown = tables["captured_images"], photo_entries(tables["stored_products"])
-    kept = shown_images(current_images(images, images.drop("url").columns), tables["stored_products"])
+    candidates = current_images(thin_out(images, shown, ["url"]), images.drop("url").columns)
+    kept = shown_images(candidates, tables["stored_products"])
     write_table(kept.select(*images.columns), output_folder(spark, output, "prune_image_store") / "kept_images")
 
     n_bytes = F.length("content").cast("long").alias("n_bytes")

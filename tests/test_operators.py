@@ -42,11 +42,31 @@ def test_lookup_equals_a_join_spreads_a_hot_key_and_loads_each_key_once(scattere
     assert max(row["count"] for row in hot_rows_per_task.collect()) < 1000
 
 
-def test_keys_are_broadcast_only_up_to_the_limit(scattered, monkeypatch):
-    captures, rows = scattered.range(100), scattered.range(5)
-    assert lookup.thin_out(captures, rows, ["id"]).count() == 5
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 4)
-    assert lookup.thin_out(captures, rows, ["id"]) is captures
+@pytest.mark.parametrize("max_hot_keys", [1, 5])
+def test_payload_lookup_equals_a_join_however_many_keys_are_hot(scattered, max_hot_keys, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_ROWS", 100)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", max_hot_keys)
+    key = "CASE WHEN id < 2000 THEN 0 WHEN id < 2200 THEN 1 WHEN id < 2400 THEN 99 WHEN id > 2600 THEN id % 50 END"
+    rows = scattered.range(3000).selectExpr("id", f"{key} AS key")
+    table = scattered.range(-40, 40).selectExpr("id AS key", "id * 10 AS value")
+    joined = lookup.lookup_payloads(rows, table, ["key"], spread_by=["id"])
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key").collect())
+    hot_rows_per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    assert max(row["count"] for row in hot_rows_per_task.collect()) < 1000
+
+
+def test_thinning_drops_what_nobody_asks_for_also_beyond_a_million_keys(scattered):
+    assert lookup.thin_out(scattered.range(100), scattered.range(5), ["id"]).count() == 5
+    kept = lookup.thin_out(scattered.range(-100_000, 100_000), scattered.range(2_000_000), ["id"])
+    n_asked, n_others = kept.agg(F.count_if(F.col("id") >= 0), F.count_if(F.col("id") < 0)).first()
+    assert n_asked == 100_000 and n_others < 1000
+
+
+def test_an_overfull_filter_stays_within_its_size_and_loses_nothing(scattered, monkeypatch):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 4)
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    assert lookup.thin_out(scattered.range(5000), scattered.range(5000), ["id"]).count() == 5000
+    assert F.broadcast.call_args.args[0].count() == 4
 
 
 def test_ranks_and_runs_continue_across_blocks(scattered, chance):

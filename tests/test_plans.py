@@ -7,9 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfpress.operators.captures import current_pages
+from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import shared_folder
-from tests.builders import at
+from tests.builders import at, listing
 from tests.helpers import job_named
 
 
@@ -44,6 +46,17 @@ def test_pages_are_reduced_before_their_one_shuffle_and_parsed_once(name, scatte
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
 
 
+def test_images_are_shuffled_to_their_url_and_to_their_product_only(scattered, data_dir, plan_of):
+    shuffles = shuffled_columns(plan_of(job_named("attach_images")(scattered, data_dir)))
+    assert len([columns for columns in shuffles if re.search("content|valueWithExtremumOrdering", columns)]) == 2
+
+
+def test_only_the_wanted_tags_of_a_page_are_shuffled(spark, crawl):
+    crawl.page("p", f"<p>Long text</p><!-- {listing('decoy')} -->{listing('p1')}<a href='other'>")
+    pages = current_pages(Tables(spark, crawl.write())["captured_pages"], showing=[Markup().product_link])
+    assert pages.first().html == '<a class="product-thumbnail" href="p1">'
+
+
 def test_unused_columns_are_not_read(scattered, data_dir, plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of(job_named("balanced_chunks")(scattered, data_dir)))
     assert schemas and not re.search("title|photos", "".join(schemas))
