@@ -130,9 +130,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def replaceable(folder: Location) -> str:
-    """The path of a folder that a job is about to write anew. One that holds anything but Spark output is refused."""
-    if foreign := [name for name in folder.children() if not _SPARK_OUTPUT.fullmatch(name)]:
+    """The path of a folder that a job is about to write anew.
+
+    The first write leaves a hidden note beside the folder. Without that note, what the folder holds is somebody
+    else's, even if it is a table, and the folder is refused. So is one to which other files were added since.
+    """
+    parent, name = folder.uri.rsplit("/", 1)
+    claim = Location(folder.spark, f"{parent}/.{name}.shelfpress")
+    claimed = claim.exists()
+    if foreign := [each for each in folder.children() if not (claimed and _SPARK_OUTPUT.fullmatch(each))]:
         raise FileExistsError(f"{folder.path} holds {foreign[0]}, which no job wrote. Choose another output folder.")
+    if not claimed:
+        claim.write_note(f"Each run writes {name} anew.")
     return folder.path
 
 
@@ -149,7 +158,7 @@ def stage(rows: DataFrame) -> DataFrame:
     size, which matters in loops, where inherited estimates multiply without bound.
     """
     table = output_folder(rows.sparkSession, None, "stage")
-    staged = write_table(rows, table)
+    rows.write.parquet(table.path)
     file_system, path = table._open()
     file_system.deleteOnExit(path)
-    return staged
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

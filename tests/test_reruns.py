@@ -101,6 +101,16 @@ def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_that_another_program_wrote_is_never_replaced(spark, tmp_path):
+    table = Location(spark, str(tmp_path / "history"))
+    spark.range(3).write.parquet(table.path)
+    before = files_in(tmp_path)
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="no job wrote"):
+            write_table(spark.range(1), table)
+    assert files_in(tmp_path) == before
+
+
 def test_lost_or_doubled_items_stop_a_collection(spark, caplog):
     discovery = spark.sql("SELECT 'alpha' site, 'coats' category, 'html' kind, true captured, array('a', NULL) items")
     outcomes = discovery.select("site", "category", F.explode("items").alias("reason"))
