@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--site", default=ALL_SITES, help="one shop's name (default: all)")
     collect.add_argument("--recover-articles", action="store_true", help="guess missing articles from details")
+    collect.add_argument("--resolve-links", action="store_true", help="follow relative product links too")
     publish.add_argument("--csv-folder", help="read the files here instead of the catalog_files table")
     for command in (publish, run):
         command.add_argument("--max-rows", type=_positive, help="the most products in one document")
@@ -49,9 +50,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return print_catalog_pdfs(spark, args.output, args.output, args.site, html_folder=f"{args.output}/html")
     common = (spark, args.data, args.output, args.site)
     if args.command == "collect":
-        return collect_all_sites(*common, markup=Markup(recover_articles=args.recover_articles), csv=True)
+        markup = Markup(recover_articles=args.recover_articles, resolve_links=args.resolve_links)
+        return collect_all_sites(*common, markup=markup, csv=True)
 
-    layout = {"chunking": Chunking(max_rows=args.max_rows), "webp": args.webp}
+    layout = {"chunking": Chunking(max_rows=args.max_rows), "webp": args.webp, "return_html": args.pdf}
     if args.command == "publish":
         documents = publish_catalog(*common, csv_folder=args.csv_folder, **layout)
     else:

@@ -7,9 +7,10 @@ one response, so a row is never larger than that payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpress.functions.urls import absolute_url
 from shelfpress.operators.captures import current_pages, current_searches
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import hit_values, unpack_hits
@@ -20,6 +21,13 @@ from shelfpress.settings import Markup
 _TARGET = [*CATEGORY_KEY, "kind", "url"]
 
 
+def links_to_follow(hrefs: str, markup: Markup) -> Column:
+    """The list of links found on the page at ``url``, made absolute if the ``markup`` asks for it."""
+    if not markup.resolve_links:
+        return F.col(hrefs)
+    return F.transform(hrefs, lambda href: absolute_url(F.col("url"), href)).alias(hrefs)
+
+
 def discover_listings(targets: DataFrame, pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
     """The discovery of the HTML targets: the product links on the current page at each one's URL."""
     listings = lookup(
@@ -29,7 +37,7 @@ def discover_listings(targets: DataFrame, pages: DataFrame, markup: Markup = Mar
         spread_by=CATEGORY_KEY,
         load=lambda found: extract(found, items=attributes(markup.product_link, "href")),
     )
-    return listings.select(*_TARGET, F.col("items").isNotNull().alias("captured"), "items")
+    return listings.select(*_TARGET, F.col("items").isNotNull().alias("captured"), links_to_follow("items", markup))
 
 
 def discover_searches(targets: DataFrame, responses: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def discover_searches(targets: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def listed_links(discovery: DataFrame) -> DataFrame:
-    """One row per link, with its ``item_pos`` and its ``href`` as written."""
+    """One row per link, with its ``item_pos`` and its ``href``."""
     links = discovery.where(F.col("kind") == "html").select(*CATEGORY_KEY, F.posexplode("items"))
     return links.select(*CATEGORY_KEY, F.col("pos").cast("long").alias("item_pos"), F.col("col").alias("href"))
 

@@ -133,19 +133,23 @@ def in_file_order(pieces: DataFrame) -> DataFrame:
     return pieces.repartition(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY, "item_pos", "slot")
 
 
-def assemble_documents(pieces: DataFrame) -> DataFrame:
-    """One row per document. A row holds at most 2 GB; ``Chunking.max_rows`` keeps documents far below that."""
-    totals = {
-        "n_records": F.count_if(F.col("slot") == _BEFORE_PHOTOS),
-        "first_item_pos": F.min("item_pos"),
-        "n_images": F.count("n_bytes"),
-        "image_bytes": F.coalesce(F.sum("n_bytes"), F.lit(0)),
-    }
-    documents = _gather(pieces, DOCUMENT_KEY, *(total.alias(name) for name, total in totals.items()))
-    return documents.select(
-        *DOCUMENT_KEY,
+def _document_facts() -> list[Column]:
+    """What describes a document, from its pieces grouped by the document's key."""
+    return [
         document_name(*DOCUMENT_KEY).alias("file_name"),
         document_heading("site", "category").alias("heading"),
-        *totals,
-        "html",
-    )
+        F.count_if(F.col("slot") == _BEFORE_PHOTOS).alias("n_records"),
+        F.min("item_pos").alias("first_item_pos"),
+        F.count("n_bytes").alias("n_images"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("image_bytes"),
+    ]
+
+
+def list_documents(pieces: DataFrame) -> DataFrame:
+    """One row per document, with its names and totals but without its markup."""
+    return pieces.groupBy(*DOCUMENT_KEY).agg(*_document_facts())
+
+
+def assemble_documents(pieces: DataFrame) -> DataFrame:
+    """``list_documents`` with the ``html``. A row holds at most 2 GB; ``Chunking.max_rows`` keeps it far below."""
+    return _gather(pieces, DOCUMENT_KEY, *_document_facts())

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpress.functions.urls import absolute_url
 from shelfpress.operators.captures import current_pages
+from shelfpress.operators.discovery import links_to_follow
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.graph import follow_chains, nearest_roots, page_rank
 from shelfpress.operators.lookup import lookup
 from shelfpress.operators.ordering import number_rows
-from shelfpress.plans.discover import read_targets
-from shelfpress.schemas import CATEGORY_KEY
+from shelfpress.operators.outcomes import follow_links
+from shelfpress.plans.discover import discover, read_targets
+from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 from shelfpress.settings import Markup, Selector
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import stage
@@ -23,7 +28,8 @@ def _listing_targets(tables: Tables) -> DataFrame:
 
 def _link_graph(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The current pages, each with a numeric ``node``, and the distinct links between different ones."""
-    pages = extract(current_pages(tables["captured_pages"]), hrefs=attributes(Selector("a"), "href"))
+    anchor = Selector("a")
+    pages = extract(current_pages(tables["captured_pages"], showing=[anchor]), hrefs=attributes(anchor, "href"))
     pages = stage(pages.withColumn("node", F.monotonically_increasing_id()))
     links = pages.select(F.col("node").alias("src"), F.explode(F.array_distinct("hrefs")).alias("url"))
     edges = lookup(links, pages.select("url", F.col("node").alias("dst")), ["url"], spread_by=["src"], how="inner")
@@ -34,9 +40,8 @@ def follow_listing_pagination(spark: SparkSession, data_dir: str, markup: Markup
     """Every product link of each HTML category, following its next-page links until they end or loop."""
     tables = Tables(spark, data_dir)
     current = current_pages(tables["captured_pages"], showing=[markup.product_link, markup.next_link])
-    pages = stage(
-        extract(current, hrefs=attributes(markup.product_link, "href"), next=attributes(markup.next_link, "href"))
-    )
+    found = extract(current, hrefs=attributes(markup.product_link, "href"), next=attributes(markup.next_link, "href"))
+    pages = stage(found.select("url", links_to_follow("hrefs", markup), links_to_follow("next", markup)))
     steps = pages.select(F.col("url").alias("src"), F.get("next", 0).alias("dst")).where(F.isnotnull("dst"))
     targets = stage(_listing_targets(tables).withColumnRenamed("url", "start"))
     # A chain may end at a URL without a page. That has no products, so it drops out of the join.
@@ -46,6 +51,20 @@ def follow_listing_pagination(spark: SparkSession, data_dir: str, markup: Markup
     return numbered.select(*CATEGORY_KEY, F.col("rank").alias("item_pos"), "page_no", "href")
 
 
+def resolve_relative_links(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
+    """Each relative link on a listing, with the ``url`` that it means and the ``article`` or reject ``reason`` there.
+
+    Collection looks links up as they are written, so these are the products that ``Markup.resolve_links`` would add.
+    """
+    tables = Tables(spark, data_dir)
+    listings = discover(tables, ["html"], replace(markup, resolve_links=False))
+    links = listings.select(*CATEGORY_KEY, "url", F.posexplode("items").alias("item_pos", "href"))
+    fields = {"item_pos": F.col("item_pos").cast("long"), "url": absolute_url(F.col("url"), F.col("href"))}
+    relative = stage(links.withColumns(fields).where(F.col("url") != F.col("href")))
+    outcomes = follow_links(relative.select(*ITEM_KEY, F.col("url").alias("href")), tables["captured_pages"], markup)
+    return relative.join(outcomes, ITEM_KEY).select(*ITEM_KEY, "href", "url", "article", "reason")
+
+
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page lies from the nearest configured listing; null if none leads to it."""
     tables = Tables(spark, data_dir)

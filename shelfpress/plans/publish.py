@@ -27,7 +27,7 @@ from shelfpress.schemas import DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Chunking, Labels, Markup, Selector
 from shelfpress.sinks.category_table import CategoryTable, partition_folder
-from shelfpress.sinks.named_files import in_site_folder, remove_own_files, write_files
+from shelfpress.sinks.named_files import in_site_folder, remove_own_files, through_files, write_files
 from shelfpress.sources.category_csv import problems_in, products_in
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, materialize, output_folder, report_folder, stage, write_table
@@ -41,18 +41,20 @@ def _images_for(products: DataFrame, tables: Tables) -> DataFrame:
     return current_images(thin_out(tables["captured_images"], photo_entries(products), ["url"]))
 
 
-def build_documents(
-    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels(), webp: bool = False
-) -> DataFrame:
-    """One row per document, with images as stored or, for smaller documents, converted to ``webp``.
-
-    Chunks are assigned first, so that no image takes part in the ranking.
-    """
+def _pieces(products: DataFrame, tables: Tables, chunking: Chunking, labels: Labels, webp: bool) -> DataFrame:
+    """The pieces of all documents. Chunks are assigned first, so that no image takes part in the ranking."""
     chunked = _chunked(products, chunking)
     images = _images_for(chunked, tables)
     if webp:
         images = to_webp(shown_images(images, chunked))
-    return R.assemble_documents(R.document_pieces(chunked, images, tables["shops"], labels))
+    return R.document_pieces(chunked, images, tables["shops"], labels)
+
+
+def build_documents(
+    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels(), webp: bool = False
+) -> DataFrame:
+    """One row per document, with images as stored or, for smaller documents, converted to ``webp``."""
+    return R.assemble_documents(_pieces(products, tables, chunking, labels, webp))
 
 
 def write_documents(documents: DataFrame, folder: Location) -> None:
@@ -60,11 +62,24 @@ def write_documents(documents: DataFrame, folder: Location) -> None:
     write_files(documents, folder / "html", in_site_folder(F.col("file_name")), F.col("html"))
 
 
-def _publish(documents: DataFrame, folder: Location, site: str) -> DataFrame:
-    """Write the files, and then the report that lists them as this run's edition."""
-    documents = materialize(documents)
+def _document_path() -> Column:
+    return in_site_folder(document_name(*DOCUMENT_KEY))
+
+
+def _publish(pieces: DataFrame, folder: Location, site: str, return_html: bool) -> DataFrame:
+    """Write the files, and then the report that lists them as this run's edition.
+
+    Unless their ``html`` is to be returned, documents are never put together: the pieces run straight into the
+    files, which spares a stored copy of them all and sets no limit to their size.
+    """
+    report = report_folder(folder, site) / "documents"
+    if not return_html:
+        facts = pieces.drop("markup").columns
+        written = through_files(R.in_file_order(pieces), folder / "html", _document_path(), F.col("markup"), facts)
+        return write_table(R.list_documents(written), report)
+    documents = materialize(R.assemble_documents(pieces))
     write_documents(documents, folder)
-    write_table(documents.drop("html"), report_folder(folder, site) / "documents")
+    write_table(documents.drop("html"), report)
     return documents
 
 
@@ -77,15 +92,34 @@ def publish_catalog(
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
     webp: bool = False,
+    return_html: bool = True,
 ) -> DataFrame:
     """Publish the category CSV files of one shop or of all. Returns the documents.
 
-    Unreadable files and records go to the ``quarantine`` report; a missing image is left out.
+    Unreadable files and records go to the ``quarantine`` report; a missing image is left out. A caller that
+    needs only the files turns off ``return_html``, and they may then be of any size.
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_catalog")
     records = load_records(tables, csv_folder)
     write_table(problems_in(records), report_folder(folder, site) / "quarantine")
-    return _publish(build_documents(products_in(records), tables, chunking, labels, webp), folder, site)
+    return _publish(_pieces(products_in(records), tables, chunking, labels, webp), folder, site, return_html)
+
+
+def publish_stored_products(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    site: str = ALL_SITES,
+    chunking: Chunking = Chunking(),
+    labels: Labels = Labels(),
+    webp: bool = False,
+) -> DataFrame:
+    """Publish the stored product table as it stands. Returns the list of documents, without their markup.
+
+    A stored category has no bound on its size, so each file is written piece by piece.
+    """
+    tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_stored_products")
+    return _publish(_pieces(tables["stored_products"], tables, chunking, labels, webp), folder, site, return_html=False)
 
 
 def collect_and_publish(
@@ -97,6 +131,7 @@ def collect_and_publish(
     labels: Labels = Labels(),
     webp: bool = False,
     markup: Markup = Markup(),
+    return_html: bool = True,
 ) -> DataFrame:
     """The whole run: collect into the product table, then publish that table. Returns the documents.
 
@@ -109,7 +144,7 @@ def collect_and_publish(
         run_collection(tables, folder, markup=markup)
         progress.write_note(collected)
     products = materialize(for_site(product_table(folder).read(), site))
-    documents = _publish(build_documents(products, tables, chunking, labels, webp), folder, site)
+    documents = _publish(_pieces(products, tables, chunking, labels, webp), folder, site, return_html)
     progress.write_note("published")
     return documents
 
@@ -131,10 +166,6 @@ def publish_capped_documents(
     return documents.drop("folder")
 
 
-def _document_path() -> Column:
-    return in_site_folder(document_name(*DOCUMENT_KEY))
-
-
 def _stream_documents(chunked: DataFrame, tables: Tables, folder: Location) -> None:
     """Write documents piece by piece, so that one of a huge category need not fit into a row."""
     pieces = R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"])

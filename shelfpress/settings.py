@@ -44,6 +44,8 @@ class Markup:
     article_pattern: str = rf"{ARTICLE_LABEL}[^\n]|{ARTICLE_CODE} "
     # Whether a page without an article line takes one from the end of its details list.
     recover_articles: bool = False
+    # Whether a listing's relative links are made absolute before they are looked up.
+    resolve_links: bool = False
 
 
 @dataclass(frozen=True)

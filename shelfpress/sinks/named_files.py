@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,42 +22,54 @@ def in_site_folder(file_name: Column) -> Column:
     return F.concat(safe_file_name(F.col("site")), F.lit("/"), safe_file_name(file_name))
 
 
-def _write_whole(file_system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+@contextmanager
+def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename, so that no reader or retry ever sees half a file."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
     stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
     try:
         with stream:
-            for piece in pieces:
-                stream.write(piece)
+            yield stream
     except BaseException:
         file_system.delete_file(draft)
         raise
     file_system.move(draft, path)
 
 
-def write_files(rows: DataFrame, folder: Location, path: Column, content: Column) -> None:
-    """Write ``content`` (text as UTF-8) to the relative ``path``, replacing a file of that name.
+def through_files(
+    rows: DataFrame, folder: Location, path: Column, content: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``path`` and the ``keep`` columns of ``rows``. Computing them does what ``write_files`` does.
 
-    Consecutive rows of a partition with the same path are pieces of one file, which is streamed and may
-    therefore be larger than any row or memory.
+    A job can thus account for its files in the pass that writes them. It should compute the result once and whole.
     """
     folder.create()
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_in_task(uri)
-        pieces = ((name.as_py(), piece.as_py()) for batch in batches for name, piece in zip(*batch.columns))
-        known_folders = set()
-        for name, parts in groupby(pieces, key=itemgetter(0)):
-            target = f"{root}/{name}"
-            if (parent := posixpath.dirname(target)) not in known_folders:
-                file_system.create_dir(parent)
-                known_folders.add(parent)
-            _write_whole(file_system, target, map(itemgetter(1), parts))
-        return iter(())
+        create_folder, open_name = cache(file_system.create_dir), None
+        with ExitStack() as open_file:
+            for batch in batches:
+                for name, piece in zip(batch["path"].to_pylist(), batch["content"]):
+                    if name != open_name:
+                        open_file.close()
+                        create_folder(posixpath.dirname(f"{root}/{name}"))
+                        stream, open_name = open_file.enter_context(_whole_file(file_system, f"{root}/{name}")), name
+                    stream.write(piece.as_py())
+                yield batch.drop_columns("content")
+
+    pieces = rows.select(path.alias("path"), *keep, content.cast("binary").alias("content"))
+    return pieces.mapInArrow(write, pieces.drop("content").schema)
+
 
-    _run(rows.select(path.alias("path"), content.cast("binary").alias("content")), write)
+def write_files(rows: DataFrame, folder: Location, path: Column, content: Column) -> None:
+    """Write ``content`` (text as UTF-8) to the relative ``path``, replacing a file of that name.
+
+    Consecutive rows of a partition with the same path are pieces of one file, which is streamed and may
+    therefore be larger than any row or memory.
+    """
+    _run(through_files(rows, folder, path, content))
 
 
 def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:
@@ -74,8 +86,8 @@ def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:
                     file_system.delete_file(file.path)
         return iter(())
 
-    _run(rows.select(path.alias("path")), remove)
+    _run(rows.select(path.alias("path")).mapInArrow(remove, "done boolean"))
 
 
-def _run(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> None:
-    rows.mapInArrow(task, "done boolean").write.format("noop").mode("append").save()
+def _run(steps: DataFrame) -> None:
+    steps.write.format("noop").mode("append").save()

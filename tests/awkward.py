@@ -69,6 +69,7 @@ def add_awkward_rows(crawl: Crawl) -> None:
         crawl.shop(site, kind)
     for add in (_html_shop, _links, _json_shop, _index, _translations, _images, _files, _stored, _web_pages):
         add(crawl)
+    _relative_links(crawl)
 
 
 def _html_shop(crawl: Crawl) -> None:
@@ -106,6 +107,13 @@ def _links(crawl: Crawl) -> None:
     crawl.target("alpha", "chain middle", "chain6")
 
 
+def _relative_links(crawl: Crawl) -> None:
+    hrefs = ("/p/1", "../../p/1", " //alpha.example/p/1\n", "/p/1#size", "?page=2", "#top", " ", "mailto:shop")
+    crawl.page("https://alpha.example/en/sale/all?page=1", listing(*hrefs))
+    crawl.page("https://alpha.example/p/1", product_page("Coat", "Ref. 1"))
+    crawl.target("alpha", "relative", "https://alpha.example/en/sale/all?page=1")
+
+
 def _json_shop(crawl: Crawl) -> None:
     hits = [
         *(hit(f"S{number}") for number in range(1, 11)),

@@ -15,6 +15,7 @@ from functools import cache, cached_property
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import urljoin, urlsplit
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -83,6 +84,11 @@ def product_links(html):
     return [link.attrs.get("href") for link in tree(html).find("a", "product-thumbnail")]
 
 
+def absolute(page_url, href):
+    link = (href or "").strip()
+    return urljoin(page_url, link) if link and not urlsplit(link).scheme and urlsplit(page_url).netloc else href
+
+
 def gallery_sources(html):
     return [img.attrs.get("src") for img in tree(html).find("img") if "aria_openGallery" in img.attrs.get("alt", "")]
 
@@ -425,6 +431,14 @@ class BruteForce:
     def follow_links(self):
         return [pick(row, *KEY, "article", "reason") for row in self._followed]
 
+    def resolve_relative_links(self):
+        rows = []
+        for key, href in self._items("html"):
+            url = absolute(self._targets[key["site"], key["category"]]["url"], href)
+            if url != href:
+                rows.append(key | {"href": href, "url": url} | pick(self._link_outcome(url), "article", "reason"))
+        return rows
+
     def product_projection(self):
         return [pick(row, *KEY, *HTML_FIELDS) for row in self._followed if "reason" not in row]
 
@@ -628,6 +642,10 @@ class BruteForce:
     def collect_and_publish(self):
         return self._documents(self._products)
 
+    def publish_stored_products(self):
+        documents = self._documents(self._table("stored_products"))
+        return [{name: value for name, value in row.items() if name != "products"} for row in documents]
+
     def publish_capped_documents(self):
         return self._documents(self._table("stored_products"), max_rows=20)
 

@@ -27,7 +27,7 @@ BRUTE_FORCE_JOBS = jobs(
     crawl_depth page_link_rank product_identity_groups stream_product_pages stream_new_links
     stream_translation_table search_hits_scan article_fallback extract_links extract_gallery extract_translation
     follow_links product_projection translate_fields require_photos reject_rows union_sites csv_read_html_source
-    csv_read_json_source photos_decode category_overwrite chunk_collect
+    csv_read_json_source photos_decode category_overwrite chunk_collect publish_stored_products resolve_relative_links
     """
 )
 
