@@ -11,6 +11,8 @@ from shelfpress.settings import Chunking
 
 # Positions are unique within a category, so no task ranks more rows of one category at a time than this.
 POSITIONS_PER_BLOCK = 1024
+# One task adds up the sizes of a category's blocks, so there must not be more of them than this.
+MAX_BLOCKS = 1_000_000
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -18,9 +20,14 @@ def _div(dividend: Column, divisor: Column) -> Column:
 
 
 def assign_chunks(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """``cut_into_chunks`` for products, by category and in listing order."""
+    """``cut_into_chunks`` for products, by category and in listing order.
+
+    Blocks are fixed stretches of positions, unless a category may fill too many. They are then found by sampling.
+    """
     block = F.floor(F.col("item_pos") / POSITIONS_PER_BLOCK)
-    return cut_into_chunks(number_rows(products, CATEGORY_KEY, ["item_pos"], block), chunking)
+    most_blocks = F.least(F.count("*"), F.max(block) - F.min(block) + 1).alias("most_blocks")
+    all_fit = products.groupBy(*CATEGORY_KEY).agg(most_blocks).where(F.col("most_blocks") > MAX_BLOCKS).isEmpty()
+    return cut_into_chunks(number_rows(products, CATEGORY_KEY, ["item_pos"], block if all_fit else None), chunking)
 
 
 def cut_into_chunks(numbered: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

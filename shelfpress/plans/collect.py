@@ -24,7 +24,7 @@ from shelfpress.operators.changes import mark_categories
 from shelfpress.operators.search import as_hits, search
 from shelfpress.operators.targets import for_site, resolve_targets
 from shelfpress.operators.translations import for_languages
-from shelfpress.plans.discover import KINDS, discover, read_targets
+from shelfpress.plans.discover import KINDS, discover, listings_and_galleries, read_targets
 from shelfpress.schemas import LAYOUTS, REJECTS
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Markup
@@ -68,20 +68,24 @@ class Collection:
 
 
 def collect(
-    tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup(), discovery: DataFrame | None = None
+    tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup(), counts: Location | None = None
 ) -> Collection:
-    """Turn every discovered item into a product or a reject, and check that none was lost or doubled."""
-    if discovery is None:
-        discovery = materialize(discover(tables, kinds, markup))
-    pages = tables["captured_pages"]
+    """Turn every discovered item into a product or a reject, and check that none was lost or doubled.
+
+    If a table for the ``counts`` is given, each category's number of items is written to it first.
+    """
+    tagged = listings_and_galleries(tables, kinds, markup)
+    discovery = materialize(discover(tables, kinds, markup, tagged))
+    if counts is not None:
+        write_table(D.count_discovered(discovery), counts)
 
     def from_links() -> DataFrame:
         answers = for_languages(tables.on_all_cores("translation_pages"))
-        return materialize(O.collect_links(D.listed_links(discovery), pages, answers, markup))
+        return materialize(O.collect_links(D.listed_links(discovery), tables["captured_pages"], answers, markup))
 
     def from_hits() -> DataFrame:
         hits = D.listed_hits(discovery)
-        return materialize(O.collect_hits(hits, tables["detail_responses"], pages, tables["shops"], markup))
+        return materialize(O.collect_hits(hits, tables["detail_responses"], tagged, tables["shops"], markup))
 
     branches = {"html": from_links, "json": from_hits}
     outcomes = reduce(DataFrame.unionByName, together(tables.spark, *(branches[kind] for kind in kinds)))
@@ -95,13 +99,11 @@ def run_collection(
     """Report what is to be collected, collect it, and write the result into ``folder``."""
     reports = report_folder(folder, tables.site)
     targets = resolve_targets(tables["crawl_targets"], tables["shops"])
-    discovery, _ = together(
+    collection, _ = together(
         tables.spark,
-        lambda: materialize(discover(tables, kinds, markup)),
+        lambda: collect(tables, kinds, markup, counts=reports / "discovered_counts"),
         lambda: write_table(targets.where(F.col("state") != "usable"), reports / "unusable_targets"),
     )
-    write_table(D.count_discovered(discovery), reports / "discovered_counts")
-    collection = collect(tables, kinds, markup, discovery)
 
     def export() -> None:
         if csv:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfpress.operators import discovery as D
 from shelfpress.operators import targets as T
+from shelfpress.operators.captures import current_pages
 from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
-from shelfpress.settings import Markup
+from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import materialize, output_folder, write_table
+from shelfpress.workspace import materialize, output_folder, stage, write_table
 
 KINDS = ("html", "json")
 
@@ -24,13 +25,30 @@ def read_targets(tables: Tables) -> DataFrame:
     return T.usable_targets(tables["crawl_targets"], tables["shops"])
 
 
-def discover(tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup()) -> DataFrame:
-    """The discovery (see ``operators.discovery``) of the usable targets at these kinds of shop."""
+def listings_and_galleries(tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup()) -> DataFrame:
+    """The captures in which a collection looks for product links and gallery photos.
+
+    A run for all shops of both kinds would read the whole page log for each of the two. It gets a stored copy
+    instead, made in one pass, that has only those tags of each current page.
+    """
+    pages = tables["captured_pages"]
+    if tables.site != ALL_SITES or set(kinds) != set(KINDS):
+        return pages
+    return stage(current_pages(pages, ["page_id", "fetched_at", "html"], [markup.product_link, markup.gallery_photo]))
+
+
+def discover(
+    tables: Tables, kinds: Sequence[str] = KINDS, markup: Markup = Markup(), pages: DataFrame | None = None
+) -> DataFrame:
+    """The discovery (see ``operators.discovery``) of the usable targets at these kinds of shop.
+
+    Listings are looked up in ``pages``, by default the page log.
+    """
     targets = read_targets(tables)
     parts = []
     if "html" in kinds:
-        pages = thin_out(tables["captured_pages"], tables["crawl_targets"], ["url"])
-        parts.append(D.discover_listings(targets, pages, markup))
+        listings = thin_out(tables["captured_pages"] if pages is None else pages, tables["crawl_targets"], ["url"])
+        parts.append(D.discover_listings(targets, listings, markup))
     if "json" in kinds:
         parts.append(D.discover_searches(targets, tables["search_responses"]))
     return reduce(DataFrame.unionByName, parts)

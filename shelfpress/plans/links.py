@@ -44,8 +44,10 @@ def follow_listing_pagination(spark: SparkSession, data_dir: str, markup: Markup
     pages = stage(found.select("url", links_to_follow("hrefs", markup), links_to_follow("next", markup)))
     steps = pages.select(F.col("url").alias("src"), F.get("next", 0).alias("dst")).where(F.isnotnull("dst"))
     targets = stage(_listing_targets(tables).withColumnRenamed("url", "start"))
+    chains = follow_chains(targets, steps).withColumnRenamed("node", "url")
     # A chain may end at a URL without a page. That has no products, so it drops out of the join.
-    visits = targets.join(follow_chains(targets, steps), "start").join(pages, F.col("node") == F.col("url"))
+    on_chains = lookup(chains, pages, ["url"], spread_by=["start"], how="inner")
+    visits = lookup(targets, on_chains, ["start"], spread_by=CATEGORY_KEY, how="inner")
     links = visits.select(*CATEGORY_KEY, F.col("distance").alias("page_no"), F.posexplode("hrefs").alias("pos", "href"))
     numbered = number_rows(links, CATEGORY_KEY, ["page_no", "pos"])
     return numbered.select(*CATEGORY_KEY, F.col("rank").alias("item_pos"), "page_no", "href")

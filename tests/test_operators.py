@@ -94,6 +94,17 @@ def test_chunks_are_balanced_for_every_category_size(scattered, max_rows):
     assert chunked.select("chunk", "chunk_pos", "n_records").collect() == expected
 
 
+@pytest.mark.parametrize(("max_blocks", "sampled"), [(199, True), (200, False)])
+def test_far_flung_positions_are_sampled_only_beyond_the_limit(scattered, max_blocks, sampled, monkeypatch):
+    monkeypatch.setattr("shelfpress.operators.chunks.MAX_BLOCKS", max_blocks)
+    ranking = Mock(wraps=number_rows)
+    monkeypatch.setattr("shelfpress.operators.chunks.number_rows", ranking)
+    products = scattered.range(-100, 100).selectExpr("'shop' AS site", "'bags' AS category", "id << 56 AS item_pos")
+    chunked = assign_chunks(products).orderBy("item_pos")
+    assert chunked.select("chunk", "chunk_pos").collect() == [divmod(rank, 10) for rank in range(200)]
+    assert (ranking.call_args.args[-1] is None) == sampled
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
 def test_no_similar_word_sets_are_missed(scattered, chance, threshold):
     sets = set()
