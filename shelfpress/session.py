@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Pages and pictures run to hundreds of kilobytes each; the default batch of 4096 would be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One collection compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to its session, so compiling need not look for any there.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
