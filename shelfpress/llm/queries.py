@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpress.llm.language_id import identify_languages, learn_languages
+from shelfpress.llm.licenses import scan_licenses
 from shelfpress.llm.line_dedup import remove_boilerplate
 from shelfpress.llm.lm_scoring import score_documents, train_language_model
 from shelfpress.llm.mixing import mix_sources, repeating_weights
+from shelfpress.llm.neighbours import build_graph, search
 from shelfpress.llm.packing import pack_documents
+from shelfpress.llm.quality import judge_quality
 from shelfpress.llm.simhash import near_duplicate_groups
 from shelfpress.workspace import Location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
+N_NEIGHBOURS = 20
 _SPLIT_BYTES = 4 << 20
 
 
@@ -59,6 +63,12 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding by id, the twenty others with the largest inner product that the graph leads to."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_graph(vectors, N_NEIGHBOURS), vectors.where(F.col("vec_id") % 20 == 0), N_NEIGHBOURS)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a recurrent model. A seventh is held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _in_fold(7, 2).alias("held_out"), "text")
@@ -76,3 +86,15 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    found = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("n_matches", F.size("matches").cast("long")).drop("matches")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed rules and resembles its language and source."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return judge_quality(docs).drop("lang", "source")
