@@ -13,7 +13,9 @@ import numpy as np
 from shelfpress.llm.batches import offsets_of
 
 END = 0
-_WINDOW_TOKENS = 1 << 13
+_WINDOW_TOKENS = 1 << 14
+_CACHED_TOKENS = 1 << 10
+_SAFE_LOGIT = 40
 _MAX_LANES = 512
 _MIN_UPDATES = 300
 
@@ -21,107 +23,135 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(masses: np.ndarray, n_hidden: int, seed: int) -> Weights:
-    """Small random weights, with biases that predict each symbol by its mass; ``masses`` is (classes, width)."""
+    """Small random weights that predict each symbol by its mass; ``masses`` is (classes, width).
+
+    The last column of an output matrix is its bias.
+    """
     random, n_inputs = np.random.default_rng(seed), max(n_hidden // 2, 1)
+
+    def output(of: np.ndarray) -> np.ndarray:
+        bias = np.log(of / of.sum(axis=-1, keepdims=True))
+        return np.concatenate([random.normal(0, 0.01, (*of.shape, n_hidden)), bias[..., None]], axis=-1)
+
     weights = {
         "embedding": random.normal(0, 0.1, (masses.size, n_inputs)),
         "input": random.normal(0, n_inputs**-0.5, (3 * n_hidden, n_inputs)),
         "recurrent": random.normal(0, 0.5 * n_hidden**-0.5, (3 * n_hidden, n_hidden)),
         # The units start with memories from one step to about fifty.
-        "gate_bias": np.concatenate([np.linspace(-1, 4, n_hidden), np.zeros(2 * n_hidden)])[:, None],
-        "class": random.normal(0, 0.01, (len(masses), n_hidden)),
-        "class_bias": np.log(masses.sum(axis=1, keepdims=True) / masses.sum()),
-        "member": random.normal(0, 0.01, (*masses.shape, n_hidden)),
-        "member_bias": np.log(masses / masses.sum(axis=1, keepdims=True))[..., None],
+        "gate_bias": np.concatenate([np.linspace(-0.5, 2, n_hidden), np.zeros(2 * n_hidden)])[:, None],
+        "class": output(masses.sum(axis=1)),
+        "member": output(masses),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-    """The state after each step, and what the backward pass needs. Reading ``END`` clears a lane's state first."""
-    size = len(state)
-    driven = weights["input"] @ weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1) + weights["gate_bias"]
-    carries = (inputs != END).astype(state.dtype)
-    states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
-    for step, carry in enumerate(carries):
+def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
+    """The state after each step as (steps, lanes, hidden), followed by a 1 for the output's bias.
+
+    Reading ``END`` clears a lane's state first. ``tape`` gets what the backward pass needs.
+    """
+    size, embedded = len(state), weights["embedding"].take(inputs, axis=0)
+    states = np.ones((*inputs.shape, size + 1), state.dtype)
+    for step, carry in enumerate((inputs != END).astype(state.dtype)):
         before = state * carry
-        recalled = weights["recurrent"] @ before
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[step, : 2 * size] + recalled[: 2 * size]))
-        proposal = np.tanh(driven[step, 2 * size :] + gates[size:] * recalled[2 * size :])
-        states[step] = state = proposal + gates[:size] * (before - proposal)
-        tape.append((carry, before, gates, recalled[2 * size :], proposal))
-    return states, tape
+        sums, recalled = weights["input"].dot(embedded[step].T), weights["recurrent"].dot(before)
+        sums += weights["gate_bias"]
+        # The update and the reset gate. (1 + tanh) / 2 is the logistic function of twice the sum.
+        gates, proposal = sums[: 2 * size], sums[2 * size :]
+        gates += recalled[: 2 * size]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        proposal += gates[size:] * recalled[2 * size :]
+        np.tanh(proposal, out=proposal)
+        state = before - proposal
+        state *= gates[:size]
+        state += proposal
+        states[step, :, :size] = state.T
+        if tape is not None:
+            tape.append((carry, before, gates, recalled[2 * size :].copy(), proposal, embedded[step]))
+    return states
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> np.ndarray:
-    """The log probability of the chosen row in each column. On request, ``logits`` becomes the slopes of its negative."""
+    """The log probability of the chosen row in each column. On request, ``logits`` becomes the slopes of the loss."""
     picked = chosen, np.arange(len(chosen))
-    logits -= logits.max(axis=0)
+    if np.abs(peaks := logits.max(axis=0)).max() > _SAFE_LOGIT:
+        logits -= peaks
     scores = logits[picked]
     totals = np.exp(logits, out=logits).sum(axis=0)
     if with_slopes:
-        logits /= totals
+        logits *= 1 / totals
         logits[picked] -= 1
     return scores - np.log(totals)
 
 
+def _predict(weights: Weights, hidden: np.ndarray, targets: np.ndarray, slopes: Weights | None) -> np.ndarray:
+    """The log probabilities of sorted targets. Given ``slopes``, adds to them and turns ``hidden`` into its own."""
+    classes, members = np.divmod(targets, weights["member"].shape[1])
+    bounds = np.searchsorted(classes, np.arange(len(weights["class"]) + 1))
+    runs = [(each, slice(bounds[each], bounds[each + 1])) for each in np.flatnonzero(np.diff(bounds))]
+    by_class = weights["class"] @ hidden.T
+    by_member = np.empty((weights["member"].shape[1], len(hidden)), hidden.dtype)
+    for each, run in runs:
+        np.matmul(weights["member"][each], hidden[run].T, out=by_member[:, run])
+    scores = _softmax(by_class, classes, slopes is not None) + _softmax(by_member, members, slopes is not None)
+    if slopes is not None:
+        slopes["class"] += by_class @ hidden
+        for each, run in runs:
+            slopes["member"][each] += by_member[:, run] @ hidden[run]
+            np.matmul(by_member[:, run].T, weights["member"][each], out=hidden[run])
+        hidden += by_class.T @ weights["class"]
+    return scores
+
+
 def _emit(
     weights: Weights, states: np.ndarray, targets: np.ndarray, real: np.ndarray, slopes: Weights | None = None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each ``real`` target. With ``slopes``, fills in those of the output and gives the states'."""
-    n_classes, width, size = weights["member"].shape
-    places = np.flatnonzero(real)
+) -> np.ndarray:
+    """``_predict`` for the ``real`` targets of a window, sorted by symbol and in parts that fit the processor's cache."""
+    places, flat_states, scores = np.flatnonzero(real), states.reshape(targets.size, -1), np.zeros(targets.size)
     places = places[np.argsort(targets.ravel()[places], kind="stable")]
-    hidden = states.transpose(0, 2, 1).reshape(-1, size).take(places, axis=0)
-    classes, members = np.divmod(targets.ravel()[places], width)
-    bounds = np.searchsorted(classes, np.arange(n_classes + 1))
-    runs = [(each, slice(bounds[each], bounds[each + 1])) for each in np.flatnonzero(np.diff(bounds))]
-
-    by_class, by_member = weights["class"] @ hidden.T, np.empty((width, len(hidden)), hidden.dtype)
-    by_class += weights["class_bias"]
-    for each, run in runs:
-        np.add(weights["member"][each] @ hidden[run].T, weights["member_bias"][each], out=by_member[:, run])
-    scores = np.zeros(targets.size)
-    scores[places] = _softmax(by_class, classes, slopes is not None) + _softmax(by_member, members, slopes is not None)
-    if slopes is None:
-        return scores.reshape(targets.shape), None
-
-    slopes["class"], slopes["class_bias"] = by_class @ hidden, by_class.sum(axis=1, keepdims=True)
-    of_hidden = by_class.T @ weights["class"]
-    for each, run in runs:
-        slopes["member"][each] = by_member[:, run] @ hidden[run]
-        slopes["member_bias"][each] = by_member[:, run].sum(axis=1, keepdims=True)
-        of_hidden[run] += by_member[:, run].T @ weights["member"][each]
-    of_states = np.zeros((targets.size, size), hidden.dtype)
-    of_states[places] = of_hidden
-    return scores.reshape(targets.shape), of_states.reshape(*targets.shape, size).transpose(0, 2, 1).copy()
+    for start in range(0, len(places), _CACHED_TOKENS):
+        part = places[start : start + _CACHED_TOKENS]
+        hidden = flat_states.take(part, axis=0)
+        scores[part] = _predict(weights, hidden, targets.ravel()[part], slopes)
+        if slopes is not None:
+            flat_states[part] = hidden
+    return scores.reshape(targets.shape)
 
 
 def window_gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
     """The loss of one window, its slopes by backpropagation that stops at the window's start, and the last state."""
-    size, slopes = len(state), {name: np.zeros_like(values) for name, values in weights.items()}
-    states, tape = _recur(weights, inputs, state)
-    scores, of_states = _emit(weights, states, targets, real, slopes)
-    of_driven, of_state = np.empty((len(inputs), 3 * size, inputs.shape[1]), state.dtype), np.zeros_like(state)
+    size, tape, slopes = len(state), [], {name: np.zeros_like(values) for name, values in weights.items()}
+    states = _recur(weights, inputs, state, tape)
+    last_state = states[-1, :, :size].T.copy()
+    loss = -_emit(weights, states, targets, real, slopes).sum()
+    states[~real] = 0
+
+    of_state, of_sums = np.zeros_like(state), np.empty((3 * size, inputs.shape[1]), state.dtype)
+    of_biases, of_inputs = np.zeros_like(of_sums), np.empty((weights["input"].shape[1], *inputs.shape))
+    of_update, of_reset, of_proposal = np.split(of_sums, 3)
     for step in reversed(range(len(inputs))):
-        carry, before, gates, recalled, proposal = tape[step]
-        of_state += of_states[step]
-        kept, of_sums = of_state * gates[:size], of_driven[step]
-        of_sums[2 * size :] = (of_state - kept) * (1 - proposal * proposal)
-        of_sums[:size], of_sums[size : 2 * size] = of_state * (before - proposal), of_sums[2 * size :] * recalled
-        of_sums[: 2 * size] *= gates * (1 - gates)
-        of_recalled = np.concatenate([of_sums[: 2 * size], of_sums[2 * size :] * gates[size:]])
-        slopes["recurrent"] += of_recalled @ before.T
-        of_state = (kept + weights["recurrent"].T @ of_recalled) * carry
-
-    slopes["gate_bias"] = of_driven.sum(axis=0).sum(axis=1, keepdims=True)
-    slopes["input"] = (of_driven @ weights["embedding"].take(inputs, axis=0)).sum(axis=0)
-    read = inputs.ravel().astype(np.intp)
-    for column, of_inputs in enumerate((weights["input"].T @ of_driven).transpose(1, 0, 2)):
-        slopes["embedding"][:, column] = np.bincount(read, of_inputs.ravel(), len(slopes["embedding"]))
-    return -scores.sum(), slopes, states[-1]
+        carry, before, gates, recalled, proposal, embedded = tape.pop()
+        of_state += states[step, :, :size].T
+        kept = of_state * gates[:size]
+        np.multiply(of_state - kept, 1 - proposal * proposal, out=of_proposal)
+        np.multiply(of_state, before - proposal, out=of_update)
+        np.multiply(of_proposal, recalled, out=of_reset)
+        of_sums[: 2 * size] *= gates - gates * gates
+        of_biases += of_sums
+        slopes["input"] += of_sums @ embedded
+        of_inputs[:, step] = weights["input"].T @ of_sums
+        of_proposal *= gates[size:]
+        slopes["recurrent"] += of_sums @ before.T
+        of_state = (kept + weights["recurrent"].T @ of_sums) * carry
+
+    slopes["gate_bias"], read = of_biases.sum(axis=1, keepdims=True), inputs.ravel().astype(np.intp)
+    for column, values in enumerate(of_inputs):
+        slopes["embedding"][:, column] = np.bincount(read, values.ravel(), len(slopes["embedding"]))
+    return loss, slopes, last_state
 
 
 def fit(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> Weights:
@@ -164,9 +194,9 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
         while len(lanes):
             steps = np.arange(done, min(done + _WINDOW_TOKENS // len(lanes), lengths[lanes[0]]))[:, None]
             at = starts[lanes] + np.minimum(steps, lengths[lanes] - 1)
-            states, _ = _recur(weights, symbols[at - 1], state)
-            totals[lanes] += _emit(weights, states, symbols[at], steps < lengths[lanes])[0].sum(axis=0)
+            states = _recur(weights, symbols[at - 1], state)
+            totals[lanes] += _emit(weights, states, symbols[at], steps < lengths[lanes]).sum(axis=0)
             done += len(steps)
             lanes = lanes[lengths[lanes] > done]
-            state = states[-1, :, : len(lanes)]
+            state = states[-1, : len(lanes), :-1].T.copy()
     return totals
