@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfpress {collect,publish,run,print} --data DIR --output DIR``."""
+"""The command line: ``python -m shelfpress {collect,publish,run} --data DIR --output DIR``."""
 
 from __future__ import annotations
 
@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpress.plans.collect import collect_all_sites
-from shelfpress.plans.printing import print_catalog_pdfs, print_documents
 from shelfpress.plans.publish import collect_and_publish, publish_catalog
 from shelfpress.session import build_session
 from shelfpress.settings import ALL_SITES, Chunking, Markup
-from shelfpress.workspace import Location
 
 
 def _positive(text: str) -> int:
@@ -28,11 +26,9 @@ def _parser() -> argparse.ArgumentParser:
     collect = commands.add_parser("collect", help="turn captures into the product table and category CSV files")
     publish = commands.add_parser("publish", help="turn category CSV files into HTML catalogues")
     run = commands.add_parser("run", help="collect, then publish the product table")
-    printing = commands.add_parser("print", help="print the HTML catalogues in the output folder to PDF")
 
     for command in (collect, publish, run):
         command.add_argument("--data", required=True, help="the folder of input tables")
-    for command in (collect, publish, run, printing):
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--site", default=ALL_SITES, help="one shop's name (default: all)")
     collect.add_argument("--recover-articles", action="store_true", help="guess missing articles from details")
@@ -40,25 +36,19 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--csv-folder", help="read the files here instead of the catalog_files table")
     for command in (publish, run):
         command.add_argument("--max-rows", type=_positive, help="the most products in one document")
-        command.add_argument("--webp", action="store_true", help="embed the images as WebP")
-        command.add_argument("--pdf", action="store_true", help="also print the documents to PDF")
     return parser
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.command == "print":
-        return print_catalog_pdfs(spark, args.output, args.output, args.site, html_folder=f"{args.output}/html")
     common = (spark, args.data, args.output, args.site)
     if args.command == "collect":
         markup = Markup(recover_articles=args.recover_articles, resolve_links=args.resolve_links)
         return collect_all_sites(*common, markup=markup, csv=True)
 
-    layout = {"chunking": Chunking(max_rows=args.max_rows), "webp": args.webp, "return_html": args.pdf}
+    layout = {"chunking": Chunking(max_rows=args.max_rows), "return_html": False}
     if args.command == "publish":
-        documents = publish_catalog(*common, csv_folder=args.csv_folder, **layout)
-    else:
-        documents = collect_and_publish(*common, **layout)
-    return print_documents(documents, Location(spark, args.output)) if args.pdf else documents
+        return publish_catalog(*common, csv_folder=args.csv_folder, **layout)
+    return collect_and_publish(*common, **layout)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpress.functions.images import base64_length, image_format, is_complete, pixel_size
 from shelfpress.operators.captures import current_images, newest
-from shelfpress.operators.images import WEBP_QUALITY, photo_entries, shown_images, to_webp
+from shelfpress.operators.images import photo_entries, shown_images
 from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 from shelfpress.sources.tables import Tables
@@ -83,18 +83,3 @@ def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = current.groupBy("content_sha256").agg(F.min("url").alias("canonical_url"), F.count("*").alias("n_urls"))
     copies = lookup(current, groups.where(F.col("n_urls") > 1), ["content_sha256"], spread_by=["url"], how="inner")
     return copies.select("url", "canonical_url", "content_sha256", "n_bytes", "n_urls")
-
-
-def transcode_images_webp(
-    spark: SparkSession, data_dir: str, output: str | None = None, quality: int = WEBP_QUALITY
-) -> DataFrame:
-    """Write ``webp_images``: each URL's current image as WebP, so that documents with inlined images stay small.
-
-    Cut-off files and error texts are kept as they are. Returns the sizes before and after.
-    """
-    images = Tables(spark, data_dir)["captured_images"]
-    current = current_images(images, [*images.drop("url").columns, "n_bytes"])
-    converted = to_webp(current.withColumnRenamed("n_bytes", "original_bytes"), quality)
-    written = write_table(converted, output_folder(spark, output, "transcode_images_webp") / "webp_images")
-    n_bytes = F.length("content").cast("long").alias("n_bytes")
-    return written.select("url", "image_id", "converted", "mime", "original_bytes", n_bytes)

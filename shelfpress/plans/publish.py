@@ -17,7 +17,7 @@ from shelfpress.operators.captures import current_images
 from shelfpress.operators.changes import compare_documents, mark_categories
 from shelfpress.operators.chunks import assign_chunks, cut_into_chunks
 from shelfpress.operators.extract import extract, first_text
-from shelfpress.operators.images import photo_entries, photos_with_images, shown_images, to_webp
+from shelfpress.operators.images import photo_entries, photos_with_images
 from shelfpress.operators.lookup import thin_out
 from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
@@ -41,20 +41,17 @@ def _images_for(products: DataFrame, tables: Tables) -> DataFrame:
     return current_images(thin_out(tables["captured_images"], photo_entries(products), ["url"]))
 
 
-def _pieces(products: DataFrame, tables: Tables, chunking: Chunking, labels: Labels, webp: bool) -> DataFrame:
+def _pieces(products: DataFrame, tables: Tables, chunking: Chunking, labels: Labels) -> DataFrame:
     """The pieces of all documents. Chunks are assigned first, so that no image takes part in the ranking."""
     chunked = _chunked(products, chunking)
-    images = _images_for(chunked, tables)
-    if webp:
-        images = to_webp(shown_images(images, chunked))
-    return R.document_pieces(chunked, images, tables["shops"], labels)
+    return R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"], labels)
 
 
 def build_documents(
-    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels(), webp: bool = False
+    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels()
 ) -> DataFrame:
-    """One row per document, with images as stored or, for smaller documents, converted to ``webp``."""
-    return R.assemble_documents(_pieces(products, tables, chunking, labels, webp))
+    """One row per document, with its images inlined."""
+    return R.assemble_documents(_pieces(products, tables, chunking, labels))
 
 
 def write_documents(documents: DataFrame, folder: Location) -> None:
@@ -91,7 +88,6 @@ def publish_catalog(
     csv_folder: str | None = None,
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
-    webp: bool = False,
     return_html: bool = True,
 ) -> DataFrame:
     """Publish the category CSV files of one shop or of all. Returns the documents.
@@ -102,7 +98,7 @@ def publish_catalog(
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_catalog")
     records = load_records(tables, csv_folder)
     write_table(problems_in(records), report_folder(folder, site) / "quarantine")
-    return _publish(_pieces(products_in(records), tables, chunking, labels, webp), folder, site, return_html)
+    return _publish(_pieces(products_in(records), tables, chunking, labels), folder, site, return_html)
 
 
 def publish_stored_products(
@@ -112,14 +108,13 @@ def publish_stored_products(
     site: str = ALL_SITES,
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
-    webp: bool = False,
 ) -> DataFrame:
     """Publish the stored product table as it stands. Returns the list of documents, without their markup.
 
     A stored category has no bound on its size, so each file is written piece by piece.
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_stored_products")
-    return _publish(_pieces(tables["stored_products"], tables, chunking, labels, webp), folder, site, return_html=False)
+    return _publish(_pieces(tables["stored_products"], tables, chunking, labels), folder, site, return_html=False)
 
 
 def collect_and_publish(
@@ -129,7 +124,6 @@ def collect_and_publish(
     site: str = ALL_SITES,
     chunking: Chunking = Chunking(),
     labels: Labels = Labels(),
-    webp: bool = False,
     markup: Markup = Markup(),
     return_html: bool = True,
 ) -> DataFrame:
@@ -144,7 +138,7 @@ def collect_and_publish(
         run_collection(tables, folder, markup=markup)
         progress.write_note(collected)
     products = materialize(for_site(product_table(folder).read(), site))
-    documents = _publish(_pieces(products, tables, chunking, labels, webp), folder, site, return_html)
+    documents = _publish(_pieces(products, tables, chunking, labels), folder, site, return_html)
     progress.write_note("published")
     return documents
 

@@ -6,11 +6,9 @@ import importlib
 import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable
-from ctypes.util import find_library
 from functools import cache
 from pathlib import Path
 
-import pytest
 from pyspark.sql import DataFrame
 
 from shelfpress import plans, streaming
@@ -53,10 +51,6 @@ def files_in(folder: Path, pattern: str = "*") -> dict[str, bytes]:
     return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
 
 
-def needs_library(name: str) -> pytest.MarkDecorator:
-    return pytest.mark.skipif(find_library(name) is None, reason=f"lib{name} is not installed")
-
-
 class Stopped(Exception):
     """Stands for a machine that went down."""
 

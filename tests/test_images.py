@@ -1,17 +1,11 @@
-"""Reading and converting pictures."""
+"""Reading pictures. The damaged ones are made up."""
 
 from __future__ import annotations
 
-import struct
-
-import pyarrow.parquet as pq
 import pytest
 
-from shelfpress.functions.codec import Codec
-from shelfpress.functions.images import read_pixel_size
-from shelfpress.plans.images import image_audit, transcode_images_webp
+from shelfpress.plans.images import image_audit
 from shelfpress.plans.publish_steps import image_scan
-from tests.helpers import needs_library, rows_of
 
 
 @pytest.mark.parametrize("job", [image_audit])
@@ -25,21 +19,3 @@ def test_audit_of_damaged_images(job, result_of):
     assert audits["empty.png"] == ("other", None, None, False, False)
     sizes = {row["url"]: row["n_bytes"] for row in result_of(image_scan)}
     assert sorted((row["url"], row["n_bytes"]) for row in result_of(job)) == sorted(sizes.items())
-
-
-@needs_library("gd")
-def test_whole_pictures_become_webp_of_the_audited_size(spark, data_dir, result_of, tmp_path):
-    report = rows_of(transcode_images_webp(spark, data_dir, tmp_path))
-    audits = {row["url"]: row for row in result_of(image_audit)}
-    assert sorted(row["url"] for row in report) == sorted(audits)
-
-    codec = Codec()
-    for image in pq.read_table(tmp_path / "webp_images").to_pylist():
-        audit, content = audits[image["url"]], image["content"]
-        assert image["converted"] == audit["complete"]
-        if image["converted"]:
-            assert (image["mime"], content[:4], content[8:16]) == ("image/webp", b"RIFF", b"WEBPVP8 ")
-            assert struct.unpack_from("<HH", content, 26) == (audit["width"], audit["height"])
-            assert read_pixel_size(codec.to_jpeg(content)) == (audit["width"], audit["height"])
-        else:
-            assert len(content) == audit["n_bytes"]
