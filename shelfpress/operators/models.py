@@ -1,23 +1,26 @@
-"""Text models, fitted with Spark's own machine learning library. Each scores a DataFrame by itself once saved."""
+"""Text models: a labeller that is a table of words, and page and section models from Spark's own library."""
 
 from __future__ import annotations
 
-import math
+import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.functions.text import WORD
+from shelfpress.functions.text import WORD, word_set
 from shelfpress.operators.lookup import lookup
 from shelfpress.workspace import materialize
 
-# A model holds labels times vocabulary numbers, whatever the size of the data.
-MAX_LABELS = 128
-VOCABULARY_SIZE = 1 << 15
+logger = logging.getLogger(__name__)
+
+# Every word is hashed to one of this many features, so none is left out.
+HASHED_FEATURES = 1 << 15
+# A word is trusted as if it had also been seen this many times with other labels.
+_DOUBT = 3
 
 
 def split_of(label: Column, row_id: Column) -> Column:
@@ -26,34 +29,38 @@ def split_of(label: Column, row_id: Column) -> Column:
 
 
 def _hashing() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=VOCABULARY_SIZE, binary=True)
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+
+
+def _report_fit(what: str, n_iterations: int, max_iterations: int) -> None:
+    if n_iterations >= max_iterations:
+        logger.warning("%s stopped at max_iterations=%d and may not have converged.", what, max_iterations)
+
+
+def _clues() -> Column:
+    """The words of ``text``, and the empty word, which every text has and which so stands for the commonest label."""
+    return F.explode(F.array_append(word_set("text"), "")).alias("word")
 
 
-def fit_labeller(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``label`` from ``text``; None without examples. The model adds ``predicted`` and ``probability``.
+def fit_labeller(examples: DataFrame) -> DataFrame:
+    """Learn ``label`` from ``text``: for every ``word``, the label that it has ``predicted`` best and the ``confidence``.
 
-    One word of a product text usually decides the label and the others are noise, which calls for a lasso.
-    Its penalty falls with the noise, as the root of the number of examples. The model chooses among the
-    ``MAX_LABELS`` commonest labels.
+    One word of a product text usually decides the label and the others are noise, which calls for a decision list
+    (Yarowsky, 1994). The model is a table, so neither the words nor the labels are limited in number.
     """
-    counts = dict(examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
-    if not counts:
-        return None
-    indexer = StringIndexerModel.from_labels(list(counts), "label", "label_index", handleInvalid="skip")
-    stages = [
-        # The end of the text counts as a word, so that the vocabulary is never empty.
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=rf"{WORD}|\z", gaps=False, minTokenLength=0),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        LogisticRegression(
-            labelCol="label_index",
-            family="multinomial",
-            elasticNetParam=1.0,
-            regParam=0.35 / math.sqrt(sum(counts.values())),
-            maxIter=15,
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=list(counts)),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+    counts = examples.select("label", _clues()).groupBy("word", "label").count()
+    return counts.groupBy("word").agg(
+        F.max_by("label", F.struct("count", "label")).alias("predicted"),
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
+    )
+
+
+def apply_labeller(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by the answer of its most confident word; null without a model. The other columns must be a key."""
+    others = rows.drop("text").columns
+    answers = lookup(rows.select(*others, _clues()), model, ["word"], spread_by=others)
+    best = answers.groupBy(*others).agg(F.max(F.struct("confidence", "predicted")).alias("best"))
+    return best.select(*others, "best.predicted", "best.confidence")
 
 
 def page_features() -> PipelineModel:
@@ -61,7 +68,7 @@ def page_features() -> PipelineModel:
     return PipelineModel([RegexTokenizer(inputCol="html", outputCol="words", pattern=WORD, gaps=False), _hashing()])
 
 
-def fit_detector(examples: DataFrame) -> PipelineModel | None:
+def fit_detector(examples: DataFrame, max_iterations: int) -> PipelineModel | None:
     """Learn a boolean ``label`` from ``page_features``; None unless both values occur.
 
     Both classes get the same total weight, or the few error pages would be drowned out.
@@ -75,22 +82,26 @@ def fit_detector(examples: DataFrame) -> PipelineModel | None:
         F.when(F.col("label"), counts[False] / counts[True]).otherwise(1.0).alias("weight"),
     )
     learner = LogisticRegression(
-        labelCol="target", weightCol="weight", regParam=0.01, standardization=False, maxIter=20
+        labelCol="target", weightCol="weight", regParam=0.01, standardization=False, maxIter=max_iterations
     )
-    return PipelineModel([*page_features().stages, learner.fit(weighted)])
+    classifier = learner.fit(weighted)
+    _report_fit("The error page detector", classifier.summary.totalIterations, max_iterations)
+    return PipelineModel([*page_features().stages, classifier])
 
 
-def cluster_word_sets(sets: DataFrame, n_sections: int, seed: int = 0, attempts: int = 5) -> DataFrame:
+def cluster_word_sets(sets: DataFrame, n_sections: int, seed: int, max_iterations: int, attempts: int = 5) -> DataFrame:
     """Add a ``section`` to each row of distinct ``words`` with a ``weight``, by spherical k-means.
 
     K-means can leave a section empty or let one swallow most rows. It is then started again from other
     seeds, and the most even result is kept.
     """
     vectors = _hashing().transform(sets)
-    learner = KMeans(k=n_sections, distanceMeasure="cosine", weightCol="weight", predictionCol="section", maxIter=12)
+    learner = KMeans(k=n_sections, distanceMeasure="cosine", weightCol="weight", predictionCol="section")
     results = []
     for attempt in range(attempts):
-        sections = materialize(learner.setSeed(seed + attempt).fit(vectors).transform(vectors).drop("features"))
+        model = learner.setMaxIter(max_iterations).setSeed(seed + attempt).fit(vectors)
+        _report_fit("Clustering", model.summary.numIter, max_iterations)
+        sections = materialize(model.transform(vectors).drop("features"))
         sizes = [size for _, size in sections.groupBy("section").sum("weight").take(n_sections)]
         n_unused, largest_share = n_sections - len(sizes), max(sizes) / sum(sizes)
         if n_unused == 0 and largest_share <= 0.5:

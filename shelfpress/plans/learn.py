@@ -31,14 +31,8 @@ def _predict_label(table: DataFrame, id_column: str, label: Column, folder: Loca
         label.alias("label"),
         F.concat_ws(" ", "title", "subtitle").alias("text"),
     )
-    model = M.fit_labeller(rows.where(F.col("split") == "train"))
-    if model is None:
-        scored = rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    else:
-        confidence = F.array_max(vector_to_array("probability"))
-        scored = _saved(model, folder).transform(rows).withColumn("confidence", confidence)
-    scored = scored.select(id_column, "split", "label", "predicted", "confidence")
-    predictions = write_table(scored, folder / "predictions")
+    model = write_table(M.fit_labeller(rows.where(F.col("split") == "train")), folder / "model")
+    predictions = write_table(M.apply_labeller(model, rows), folder / "predictions")
     right = (F.col("predicted") == F.col("label")).cast("double")
     held_out = predictions.where(F.col("split") == "test")
     accuracy = held_out.agg(F.count("*").alias("n_test_rows"), F.avg(right).alias("accuracy"))
@@ -60,10 +54,13 @@ def predict_namespace(spark: SparkSession, data_dir: str, output: str | None = N
     return _predict_label(Tables(spark, data_dir)["product_index"], "record_id", F.get("namespaces", 0), folder)
 
 
-def detect_soft_error_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def detect_soft_error_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_iterations: int = 50
+) -> DataFrame:
     """Learn from HTTP statuses what error pages look like, and flag the look-alikes served as a success.
 
-    The ``model`` is saved, and the flagged pages are written to ``refetch``.
+    The ``model`` is saved, and the flagged pages are written to ``refetch``. A fit that has not converged after
+    ``max_iterations`` is used as it is, with a warning in the log.
     """
     folder = output_folder(spark, output, "detect_soft_error_pages")
     received = Tables(spark, data_dir).on_all_cores("captured_pages").where(F.isnotnull("html"))
@@ -73,7 +70,7 @@ def detect_soft_error_pages(spark: SparkSession, data_dir: str, output: str | No
     )
     pages = materialize(pages.dropDuplicates(["page_id"]))
 
-    model = M.fit_detector(pages.where(F.col("split") == "train"))
+    model = M.fit_detector(pages.where(F.col("split") == "train"), max_iterations)
     if model is None:
         scored = pages.withColumn("error_score", F.lit(0.0))
     else:
@@ -84,14 +81,20 @@ def detect_soft_error_pages(spark: SparkSession, data_dir: str, output: str | No
     return scored.select("page_id", "split", "label", "error_score", "suspect")
 
 
-def cluster_catalog_sections(spark: SparkSession, data_dir: str, n_sections: int = 12, seed: int = 0) -> DataFrame:
+def cluster_catalog_sections(
+    spark: SparkSession, data_dir: str, n_sections: int = 12, seed: int = 0, max_iterations: int = 30
+) -> DataFrame:
     """Sort the products of all shops into sections of similar wording, for a joint catalogue.
 
-    Products with the same words are clustered as one weighted row.
+    Products with the same words are clustered as one weighted row. Sections that still move after
+    ``max_iterations`` are used as they are, with a warning in the log.
     """
     products = Tables(spark, data_dir)["stored_products"].withColumn("words", word_set("title", "subtitle"))
     products = materialize(products.select("row_id", "words", word_set_id("words").alias("set_id")))
     sets = materialize(products.where(F.size("words") > 0).groupBy("set_id", "words").agg(F.count("*").alias("weight")))
-    sections = sets.withColumn("section", F.lit(0)) if sets.isEmpty() else M.cluster_word_sets(sets, n_sections, seed)
+    if sets.isEmpty():
+        sections = sets.withColumn("section", F.lit(0))
+    else:
+        sections = M.cluster_word_sets(sets, n_sections, seed, max_iterations)
     rows = products.select("set_id", "row_id", F.size("words").alias("n_words"))
     return lookup(rows, M.with_section_similarity(sections), ["set_id"], spread_by=["row_id"]).drop("set_id")

@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from shelfpress.operators.models import apply_labeller, fit_labeller
 from shelfpress.plans.learn import (
     cluster_catalog_sections,
     detect_soft_error_pages,
@@ -97,8 +98,23 @@ def test_a_saved_model_scores_new_text_and_never_learns_from_test_rows(spark, cr
         crawl.stored("beta", "bags", position, "A1", title="Crimson tote", colours=colours)
     assert {row.predicted for row in predict_colour_group(spark, crawl.write(), tmp_path).collect()} == {"red"}
     assert spark.read.parquet(str(tmp_path / "accuracy")).collect() == [(1, 0.0)]
-    later = spark.createDataFrame([("crimson belt",)], "text string")
-    assert PipelineModel.load(str(tmp_path / "model")).transform(later).first().predicted == "red"
+    later = spark.createDataFrame([(1, "crimson belt")], "id int, text string")
+    assert apply_labeller(spark.read.parquet(str(tmp_path / "model")), later).first().predicted == "red"
+
+
+def test_the_rarest_words_decide_among_hundreds_of_labels(spark):
+    # Each of 40,000 filler words occurs about twice as often as any word that gives a label away.
+    fillers = "array_join(transform(sequence(0, 79), n -> concat('f', pmod(hash(id, n), 40000))), ' ')"
+    rows = spark.range(4000).selectExpr("id", "string(id div 5) AS label", f"concat('w', id div 5, ' ', {fillers}) AS text")
+    model = fit_labeller(rows.where("id % 5 != 0"))
+    answers = apply_labeller(model, rows.where("id % 5 = 0")).collect()
+    assert model.count() > 40_000 and len(answers) == 800
+    assert all(row.predicted == row.label for row in answers)
+
+
+def test_a_fit_that_is_cut_short_is_reported(spark, data_dir, caplog):
+    cluster_catalog_sections(spark, data_dir, max_iterations=1)
+    assert "max_iterations=1 " in caplog.text
 
 
 def test_error_pages_are_recognised_on_held_out_rows(spark, data_dir, tmp_path):
