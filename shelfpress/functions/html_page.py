@@ -1,13 +1,14 @@
 """Just enough of the HTML standard to find a page's elements where a browser finds them.
 
 Spark's XML functions refuse ordinary HTML, so this helper runs inside the extraction tasks. It follows the
-standard on comments, scripts, quoting, entities, cut-off tags and omitted end tags. It does not reopen or
-copy inline elements that were left unclosed, nor move stray content out of tables.
+standard on comments, scripts, quoting, entities, cut-off tags, omitted end tags, misnested and unclosed
+formatting, and stray content in tables. Nesting may be of any depth.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
@@ -17,8 +18,11 @@ from shelfpress.settings import Selector
 # Element groups of the HTML standard.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TABLE_PARTS = frozenset("caption colgroup tbody td tfoot th thead tr".split())
-_SCOPE = frozenset("applet caption marquee object table td th".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_GRID = frozenset("table tbody tfoot thead tr".split())
+_TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
+_CELLS = frozenset("applet caption marquee object td th".split())
+_SCOPE = _CELLS | {"table"}
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form header hgroup hr li main menu nav ol p pre search section summary table ul".split()
@@ -27,20 +31,15 @@ _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "noscript", "select"}
 _FRAME = frozenset("html head body".split())
 _TEXT_ONLY = "iframe|noembed|noframes|script|style|template|textarea|title|xmp"
 
-# Only this many open elements are remembered, so that endless nesting cannot make reading quadratic.
-_MAX_OPEN = 512
-
 # What a tag closes: (the open elements that it ends, the open elements that shield them from it).
 _PARAGRAPH = ({"p"}, _SCOPE | {"button"})
 _ITEM_SHIELDS = _SPECIAL - {"address", "div", "p"}
 _START_CLOSES = {
-    "a": ({"a"}, _SPECIAL),
     "button": ({"button"}, _SCOPE),
     "li": ({"li"}, _ITEM_SHIELDS),
     "option": ({"option"}, _SPECIAL),
-    "tr": ({"tr"}, {"table"}),
+    "table": ({"table"}, _CELLS),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SHIELDS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
 }
 _END_CLOSES = {
     **{tag: ({tag}, _SCOPE) for tag in _SPECIAL},
@@ -65,7 +64,7 @@ _RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]+|<(?!/\2[\s/>]))*+)[^>
 _TOKEN = re.compile(rf"(?:({_COMMENT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|^)({_TEXT})?", _FLAGS)
 _START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#([xX])?0*([0-9a-fA-F]+);?|[0-9A-Za-z]+[;=]?)")
+_ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([0-9A-Za-z]+[;=]?))")
 _WORD = re.compile(r"\S+", re.ASCII)
 
 
@@ -83,9 +82,10 @@ def start_tag_pattern(tags: Collection[str | None]) -> str:
 def _decode(text: str, in_attribute: bool = False) -> str:
     def character(entity: re.Match) -> str:
         # In an attribute, "&copy=1" is part of a query string and not a copyright sign.
-        if in_attribute and not entity[2] and entity[0][1:] not in html5:
+        if in_attribute and entity[2] and entity[2] not in html5:
             return entity[0]
-        return "\N{REPLACEMENT CHARACTER}" if len(entity[2] or "") > 1000 else unescape(entity[0])
+        # Eight digits are already beyond Unicode, and so mean the same as any more.
+        return unescape(f"&#{entity[1][:8]};" if entity[1] else entity[0])
 
     return _ENTITY.sub(character, text) if "&" in text else text
 
@@ -117,70 +117,141 @@ class Element:
     def children(self) -> list[Element]:
         return [node for node in self.nodes if isinstance(node, Element)]
 
-    def text(self) -> str:
-        pieces, pending = [], [self]
+    def descendants(self) -> Iterator[Element | str | None]:
+        pending = self.nodes[::-1]
         while pending:
-            node = pending.pop()
+            yield (node := pending.pop())
             if isinstance(node, Element):
-                pending.extend(reversed(node.nodes))
-            elif node:
-                pieces.append(node)
-        return "".join(pieces)
+                pending += node.nodes[::-1]
+
+    def text(self) -> str:
+        return "".join([node for node in self.descendants() if isinstance(node, str)])
+
+
+class _OpenElements:
+    """The ``stack`` of open elements, the ``depths`` of each tag in it, and the unended ``formatting`` of each cell."""
+
+    def __init__(self, root: Element) -> None:
+        self.stack, self.depths, self.formatting = [root], defaultdict(lambda: [0]), [[]]
+
+    def depth(self, tags: Collection[str]) -> int:
+        return max([self.depths[tag][-1] for tag in tags])
+
+    def push(self, element: Element) -> Element:
+        self.depths[element.tag].append(len(self.stack))
+        self.stack.append(element)
+        if element.tag in _CELLS:
+            self.formatting.append([])
+        return element
+
+    def cut(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            self.depths[tag := self.stack.pop().tag].pop()
+            if tag in _CELLS:
+                self.formatting.pop()
+
+    def close(self, ended: Collection[str], shields: Collection[str]) -> bool:
+        if closes := 0 < (depth := self.depth(ended)) and self.depth(shields) <= depth:
+            self.cut(depth)
+        return closes
+
+    def add(self, node: Element | str | None, fits_table: bool = False) -> Element | str | None:
+        """Append to the innermost element. What does not belong between a table's cells goes before the table."""
+        stray = self.stack[-1].tag in _GRID and not fits_table
+        nodes = self.stack[self.depths["table"][-1] - 1 if stray else -1].nodes
+        place = len(nodes) - stray
+        if place and isinstance(node, str) and isinstance(nodes[place - 1], str):
+            nodes[place - 1] += node
+        else:
+            nodes.insert(place, node)
+        return node
+
+    def _depth_of(self, element: Element) -> int:
+        return next((depth for depth in reversed(self.depths[element.tag]) if self.stack[depth] is element), 0)
+
+    def _open_copy(self, element: Element) -> Element:
+        return self.push(self.add(Element(element.tag, element.attributes)))
+
+    def reopen_formatting(self) -> None:
+        unended, closed = self.formatting[-1], []
+        while unended and not self._depth_of(unended[-1]):
+            closed.append(unended.pop())
+        unended.extend(map(self._open_copy, reversed(closed)))
+
+    def start_formatting(self, element: Element) -> None:
+        unended = self.formatting[-1]
+        if len(twins := [each for each in unended if each.attributes == element.attributes and each.tag == element.tag]) > 2:
+            unended.remove(twins[0])
+        unended.append(element)
+
+    def end_formatting(self, tag: str) -> None:
+        """The standard's adoption: a block that is still open moves out of the element and gets a copy of it inside."""
+        unended = self.formatting[-1]
+        for _ in range(8):
+            element = next((each for each in reversed(unended) if each.tag == tag), None)
+            if element is None:
+                self.close({tag}, _SPECIAL)
+            if element is None or 0 < (depth := self._depth_of(element)) < self.depths["table"][-1]:
+                return
+            del unended[place := unended.index(element)]
+            inner = self.stack[depth:] if depth else []
+            self.cut(len(self.stack) - len(inner))
+            if not (at := next((at for at, each in enumerate(inner) if each.tag in _SPECIAL), 0)):
+                return
+            for between in (each for each in inner[max(at - 3, 1) : at] if each in unended):
+                unended[(place := unended.index(between) + 1) - 1] = self._open_copy(between)
+            block = self.push(self.add(inner[at - 1].nodes.pop()))
+            unended.insert(place, copy := self.push(Element(tag, element.attributes)))
+            copy.nodes, block.nodes = block.nodes, [copy]
+            for each in inner[at + 1 :]:
+                self.push(each)
 
 
 def _nest(html: str) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
-    # The names of the open elements, outermost first, and the list of nodes of each.
-    elements, open_tags, open_nodes = [], [""], [[]]
-
-    def close(ended: Collection[str], shields: Collection[str]) -> bool:
-        for depth in range(len(open_tags) - 1, 0, -1):
-            if open_tags[depth] in ended:
-                del open_tags[depth:], open_nodes[depth:]
-                return True
-            if open_tags[depth] in shields:
-                break
-        return False
-
-    def add(tag: str, attributes: str = "") -> list:
-        element = Element(tag, attributes)
-        open_nodes[-1].append(element)
-        elements.append(element)
-        return element.nodes
-
+    tree = _OpenElements(root := Element(""))
+    stack, depths = tree.stack, tree.depths
     for comment, raw_tag, raw_text, is_end, tag, attributes, whole, text in _TOKEN.findall(html):
         tag = tag.lower()
-        if is_end and tag == open_tags[-1]:
-            del open_tags[-1], open_nodes[-1]
+        if is_end and tag in _FORMATTING:
+            tree.end_formatting(tag)
+        elif is_end and tag == stack[-1].tag:
+            tree.cut(len(stack) - 1)
         elif comment:
-            open_nodes[-1].append(None)
+            tree.add(None, fits_table=True)
         elif raw_tag:
-            nodes = add(tag := raw_tag.lower())
+            element = tree.add(Element(tag := raw_tag.lower()), tag in ("script", "style", "template"))
             if raw_text and tag != "template":
-                nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
-        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and "table" not in open_tags):
+                element.nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
+        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and not depths["table"][-1]):
             pass
         elif is_end:
-            if not close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
-                add(tag)
+            if not tree.close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
+                tree.add(Element(tag))
         else:
-            if tag in _START_CLOSES:
-                close(*_START_CLOSES[tag])
-            if tag in _BLOCKS and "p" in open_tags:
-                close(*_PARAGRAPH)
-            if tag in _HEADINGS and open_tags[-1] in _HEADINGS:
-                close(_HEADINGS, ())
-            nodes = add(tag, attributes)
-            self_closed = attributes[-1:] == "/" and (tag == "svg" or "svg" in open_tags)
-            if tag not in _VOID and not self_closed:
-                open_tags.append(tag)
-                open_nodes.append(nodes)
-                if len(open_tags) > _MAX_OPEN:
-                    del open_tags[1], open_nodes[1]
+            if tag in _TABLE_PARTS:
+                tree.cut(tree.depth(_GRID if tag in ("td", "th") else _GRID - {tag} if tag == "tr" else {"table"}) + 1)
+            elif tag in _START_CLOSES:
+                tree.close(*_START_CLOSES[tag])
+            elif tag == "a" and tree.formatting[-1]:
+                tree.end_formatting(tag)
+            if tag in _BLOCKS and depths["p"][-1]:
+                tree.close(*_PARAGRAPH)
+            if tag in _HEADINGS and stack[-1].tag in _HEADINGS:
+                tree.cut(len(stack) - 1)
+            if tree.formatting[-1] and tag not in _BLOCKS and tag not in _TABLE_PARTS:
+                tree.reopen_formatting()
+            element = tree.add(Element(tag, attributes), tag in _TABLE_PARTS)
+            if tag not in _VOID and not (attributes[-1:] == "/" and (tag == "svg" or depths["svg"][-1])):
+                tree.push(element)
+                if tag in _FORMATTING:
+                    tree.start_formatting(element)
         if text:
-            nodes, text = open_nodes[-1], _decode(text) if "&" in text else text
-            nodes.append(nodes.pop() + text if nodes and isinstance(nodes[-1], str) else text)
-    return elements
+            padding = stack[-1].tag in _GRID and not _WORD.search(text)
+            if tree.formatting[-1] and not padding:
+                tree.reopen_formatting()
+            tree.add(_decode(text) if "&" in text else text, padding)
+    return [node for node in root.descendants() if isinstance(node, Element)]
 
 
 class Page:
