@@ -3,8 +3,9 @@
 Shop services answer with JSON of no fixed shape, and the rules depend on fine points: an absent key is not
 a null, ``"12"`` is not ``12``, and a cut-off body is worth nothing. ``from_json`` can read any value as a
 string, but then strings look like everything else; ``VARIANT`` keeps types, but reorders keys, rewrites
-numbers and refuses repeated keys. So ``parse`` first puts a mark at the start of every string value. From
-there on a *value* is a text whose first character tells its type, and JSON's null is SQL's null.
+numbers and refuses repeated keys. So ``parse`` first puts a mark at the start of every string value, and turns
+each decimal into a string with another mark, so that it keeps its written digits. From there on
+a *value* is a text whose first character tells its type, and JSON's null is SQL's null.
 """
 
 from __future__ import annotations
@@ -15,9 +16,15 @@ from pyspark.sql import functions as F
 from shelfpress.functions.text import replace_each
 
 _MARK = "'"
+_DECIMAL_MARK = "#"
 _STRING_REST = r'(?:[^"\\]+|\\.)*+"'
-# From the end of the previous match through the opening quote of the next string that is not a key.
-_THROUGH_NEXT_VALUE = rf'\G((?:[^"]+|"{_STRING_REST}\s*+:)*+")'
+# From the end of the previous match up to the next string that is not a key.
+_BEFORE_NEXT_VALUE = rf'\G((?:[^"]+|"{_STRING_REST}\s*+:)*+)'
+# The same up to the next number with a fraction or an exponent, and then that number unless it stands for a key.
+_NEXT_DECIMAL = (
+    rf'\G((?:[^"\d-]+|"{_STRING_REST}|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
 # Any backslash but those of the two escapes that together spell one character.
 _BACKSLASH_OUTSIDE_PAIR = r"\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,7 +37,8 @@ def _read_whole(text: Column) -> Column:
     The parser ignores whatever follows the first value, so the text is read as the first element of an
     array. The second is a string without the mark, which no input can forge.
     """
-    marked = F.regexp_replace(text, f"{_THROUGH_NEXT_VALUE}({_STRING_REST})", f"$1{_MARK}$2")
+    marked = F.regexp_replace(text, f'{_BEFORE_NEXT_VALUE}"({_STRING_REST})', f'$1"{_MARK}$2')
+    marked = F.regexp_replace(marked, _NEXT_DECIMAL, f'$1"{_DECIMAL_MARK}$2"')
     pair = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
     return F.get(F.filter(F.array(pair), lambda read: F.get(read, 1) == "end"), 0)
 
@@ -118,7 +126,8 @@ def _with_emoji(text: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """A value other than a string as compact JSON text."""
-    unmarked = F.regexp_replace(value, f"{_THROUGH_NEXT_VALUE}{_MARK}({_STRING_REST})", "$1$2")
+    marked = f'{_BEFORE_NEXT_VALUE}(?:("){_MARK}({_STRING_REST})|"{_DECIMAL_MARK}([^"]*)")'
+    unmarked = F.regexp_replace(F.ltrim(value, F.lit(_DECIMAL_MARK)), marked, "$1$2$3$4")
     return F.get(F.transform(F.array(unmarked), _with_emoji), 0)
 
 

@@ -38,6 +38,16 @@ def test_json_is_valid_and_reads_exactly_when_the_standard_library_says_so(spark
         assert (valid, found) == ((False, None) if value is INVALID else (True, json_text(value))), source
 
 
+def test_decimals_keep_their_written_digits(spark):
+    numbers = ["12345678.5", "0.0001", "-1.50", "1E+400", "12345678901234567.890123", "12345678901234567890123"]
+    compact = {number: number for number in numbers}
+    compact |= {f'{{"1.5": [{number}, "#2.5", 7]}}': f'{{"1.5":[{number},"#2.5",7]}}' for number in numbers}
+    compact |= {'"#2.5"': "#2.5"} | dict.fromkeys(["01.5", "1.", "1.5.5", "[1.5 2.5]", "{1.5: 2}", "1e", "-.5"])
+    texts = spark.createDataFrame(zip(compact), ["text"])
+    assert dict(texts.select("text", J.as_text(J.parse(F.col("text")))).collect()) == compact
+    assert texts.select(J.type_name(J.parse(F.lit("0.5"))), J.as_string(J.parse(F.lit("0.5")))).first() == ("number", None)
+
+
 def test_emoji_survive_in_compact_json_beside_any_escape(spark):
     chance, emoji = random.Random(5), ("😀", '\\😀"\x01\n', "\\uD83D\\uDE00", "😀😀\\")
     values = [random_value(chance, more_texts=emoji) for _ in range(1000)]
