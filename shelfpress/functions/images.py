@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
-import struct
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +16,9 @@ SIGNATURES = {
 }
 
 # JPEG markers: those that start a frame, those without a length, and those after which no frame header comes.
-_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-_BARE_MARKERS = frozenset({0x01, *range(0xD0, 0xD9)})
-_FINAL_MARKERS = frozenset({0xD9, 0xDA})
-_MARKER = re.compile(rb"\xff++([^\x00])")
+_FRAME_MARKERS = sorted(set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC})
+_BARE_MARKERS = [0x01, *range(0xD0, 0xD9)]
+_FINAL_MARKERS = [0x00, 0xD9, 0xDA]
 
 
 def mime_type(declared: Column) -> Column:
@@ -54,28 +51,39 @@ def is_complete(content: Column, found_format: Column) -> Column:
     return F.coalesce(*endings, F.lit(False))
 
 
-def read_pixel_size(content: bytes) -> tuple[int, int] | None:
-    """The width and height that a PNG or JPEG header declares."""
-    if content.startswith(SIGNATURES["png"][0]):
-        return struct.unpack_from(">II", content, 16) if content[12:16] == b"IHDR" and len(content) >= 24 else None
-    position = 2
-    while content.startswith(SIGNATURES["jpeg"][0]) and (found := _MARKER.match(content, position)):
-        marker, position = ord(found[1]), found.end()
-        if marker in _FINAL_MARKERS or len(content) < position + 7:
-            break
-        if marker in _FRAME_MARKERS:
-            height, width = struct.unpack_from(">HH", content, position + 3)
-            return width, height
-        if marker not in _BARE_MARKERS:
-            position += int.from_bytes(content[position : position + 2])
-    return None
+def _number_at(content: Column, place: Column | int, n_bytes: int) -> Column:
+    """The big-endian number at a place counted from 1."""
+    return F.conv(F.hex(F.substring(content, place, n_bytes)), 16, 10).cast("long")
 
 
-def pixel_size(content: Column) -> Column:
-    """``read_pixel_size`` as a ``[width, height]`` column. Walking a JPEG's segments needs a loop."""
+def _frame_place(content: Column) -> Column:
+    """The place of a JPEG's first frame marker, or null. The walk keeps a found place as its negative."""
 
-    @F.arrow_udf("array<bigint>")
-    def read_pixel_sizes(contents: pa.Array) -> pa.Array:
-        return pa.array([read_pixel_size(each.as_py() or b"") for each in contents], pa.list_(pa.int64()))
+    def next_segment(place: Column) -> Column:
+        marker = _number_at(content, place, 2) - 0xFF00
+        return (
+            F.when((F.length(content) < place + 8) | (marker < 0) | marker.isin(_FINAL_MARKERS), None)
+            .when(marker.isin(_FRAME_MARKERS), -place)
+            .when(marker == 0xFF, place + 1)
+            .when(marker.isin(_BARE_MARKERS), place + 2)
+            .otherwise(place + 2 + _number_at(content, place + 2, 2).cast("int"))
+        )
 
-    return read_pixel_sizes(content)
+    # Spark's loops cannot end early. Three nested short ones allow a step per byte, yet are soon over once done.
+    turns = F.sequence(F.lit(0), F.ceil(F.cbrt(F.length(content))))
+
+    def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda start: F.aggregate(turns, start, lambda place, _: F.when(place > 0, step(place)).otherwise(place))
+
+    return -repeated(repeated(repeated(next_segment)))(F.lit(3))
+
+
+def pixel_size(content: Column, found_format: Column) -> Column:
+    """The ``[width, height]`` that a PNG or JPEG header declares."""
+
+    def of_frame(place: Column) -> Column:
+        return F.array(_number_at(content, place + 7, 2), _number_at(content, place + 5, 2))
+
+    has_header = (found_format == "png") & (F.substring(content, 13, 4) == b"IHDR") & (F.length(content) >= 24)
+    of_png = F.when(has_header, F.array(_number_at(content, 17, 4), _number_at(content, 21, 4)))
+    return of_png.when(found_format == "jpeg", F.transform(F.array(_frame_place(content)), of_frame)[0])

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.operators.lookup import lookup_payloads
+from shelfpress.operators.captures import current_images
+from shelfpress.operators.lookup import lookup_payloads, thin_out
 from shelfpress.schemas import ITEM_KEY
 
 
@@ -17,6 +18,11 @@ def photo_entries(products: DataFrame, keep: Sequence[str] = ITEM_KEY) -> DataFr
     return entries.where(F.col("url").isNotNull())
 
 
+def images_for(products: DataFrame, captures: DataFrame) -> DataFrame:
+    """The current images of the products' photos. Nearly all other captures are dropped as they are read."""
+    return current_images(thin_out(captures, photo_entries(products, keep=[]), ["url"]))
+
+
 def photos_with_images(products: DataFrame, images: DataFrame, keep: Sequence[str] = ITEM_KEY) -> DataFrame:
     """The ``photo_entries`` that have an image, with its columns. ``images`` has one row per URL.
 

@@ -19,7 +19,7 @@ def image_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     content, found = F.col("content"), F.col("format")
     images = Tables(spark, data_dir)["captured_images"].withColumn("format", image_format(content))
     facts = {
-        "size": pixel_size(content),
+        "size": pixel_size(content, found),
         "complete": is_complete(content, found),
         "mime_matches": (found != "other") & F.lower("mime").eqNullSafe(F.concat(F.lit("image/"), found)),
     }

@@ -13,12 +13,10 @@ from shelfpress.functions.images import data_uri, mime_type
 from shelfpress.functions.names import document_name, first_path_segment, safe_file_name
 from shelfpress.functions.text import empty_to_null, or_missing
 from shelfpress.operators import render as R
-from shelfpress.operators.captures import current_images
 from shelfpress.operators.changes import compare_documents, mark_categories
 from shelfpress.operators.chunks import assign_chunks, cut_into_chunks
 from shelfpress.operators.extract import extract, first_text
-from shelfpress.operators.images import photo_entries, photos_with_images
-from shelfpress.operators.lookup import thin_out
+from shelfpress.operators.images import images_for, photos_with_images
 from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
 from shelfpress.plans.category_files import load_records
@@ -37,14 +35,10 @@ def _chunked(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return materialize(assign_chunks(products.select(*ITEM_KEY, *R.SHOWN_FIELDS), chunking))
 
 
-def _images_for(products: DataFrame, tables: Tables) -> DataFrame:
-    return current_images(thin_out(tables["captured_images"], photo_entries(products), ["url"]))
-
-
 def _pieces(products: DataFrame, tables: Tables, chunking: Chunking, labels: Labels) -> DataFrame:
     """The pieces of all documents. Chunks are assigned first, so that no image takes part in the ranking."""
     chunked = _chunked(products, chunking)
-    return R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"], labels)
+    return R.document_pieces(chunked, images_for(chunked, tables["captured_images"]), tables["shops"], labels)
 
 
 def build_documents(
@@ -162,7 +156,7 @@ def publish_capped_documents(
 
 def _stream_documents(chunked: DataFrame, tables: Tables, folder: Location) -> None:
     """Write documents piece by piece, so that one of a huge category need not fit into a row."""
-    pieces = R.document_pieces(chunked, _images_for(chunked, tables), tables["shops"])
+    pieces = R.document_pieces(chunked, images_for(chunked, tables["captured_images"]), tables["shops"])
     write_files(R.in_file_order(pieces), folder / "html", _document_path(), F.col("markup"))
 
 
@@ -216,7 +210,8 @@ def balanced_chunks(spark: SparkSession, data_dir: str, chunking: Chunking = Chu
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored photo that has an image, as an inline data URI. ``image_pos`` closes the gaps."""
     tables = Tables(spark, data_dir)
-    photos = photos_with_images(tables["stored_products"], current_images(tables["captured_images"]))
+    products = tables["stored_products"]
+    photos = photos_with_images(products, images_for(products, tables["captured_images"]))
     image_pos = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy("photo_pos")) - 1
     # Encoding comes after the window, so that the smaller raw bytes are what is shuffled.
     uri = data_uri(mime_type(F.col("mime")), F.col("content")).alias("data_uri")
@@ -226,8 +221,8 @@ def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_product_cards(spark: SparkSession, data_dir: str, labels: Labels = Labels()) -> DataFrame:
     """One HTML card per stored product, in the layout of its kind of shop, with all scraped text escaped."""
     tables = Tables(spark, data_dir)
-    images = current_images(tables["captured_images"])
-    return R.render_cards(tables["stored_products"], images, tables["shops"], labels)
+    products = tables["stored_products"]
+    return R.render_cards(products, images_for(products, tables["captured_images"]), tables["shops"], labels)
 
 
 def outline_web_pages(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfpress.functions.images import data_uri, mime_type
 from shelfpress.functions.names import document_heading, document_name
 from shelfpress.operators.captures import current_images
 from shelfpress.operators.chunks import assign_chunks
+from shelfpress.operators.images import images_for
 from shelfpress.operators.lookup import lookup
 from shelfpress.operators.outcomes import as_text
 from shelfpress.operators.render import render_cards
@@ -129,7 +130,7 @@ def document_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cards_in_layout(tables: Tables, name: str) -> DataFrame:
     products = with_kind(tables["stored_products"], tables["shops"]).where(layout() == name).drop("kind")
-    cards = render_cards(products, current_images(tables["captured_images"]), tables["shops"])
+    cards = render_cards(products, images_for(products, tables["captured_images"]), tables["shops"])
     return cards.select(*ITEM_KEY, "n_images", "card_html")
 
 

@@ -19,3 +19,9 @@ def test_audit_of_damaged_images(job, result_of):
     assert audits["empty.png"] == ("other", None, None, False, False)
     sizes = {row["url"]: row["n_bytes"] for row in result_of(image_scan)}
     assert sorted((row["url"], row["n_bytes"]) for row in result_of(job)) == sorted(sizes.items())
+
+
+def test_a_frame_is_found_behind_any_number_of_segments(spark, crawl):
+    comments, frame = bytes.fromhex("FFFFFE0004FFC0FFD0") * 5000, bytes.fromhex("FFC2000B0800100020")
+    crawl.image("late.jpg", bytes.fromhex("FFD8") + comments + frame)
+    assert image_audit(spark, crawl.write()).select("width", "height").collect() == [(32, 16)]

@@ -28,7 +28,7 @@ def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
 
 
-@pytest.mark.parametrize("name", ["balanced_chunks", "render_product_cards", "product_details", "colour_facets"])
+@pytest.mark.parametrize("name", ["balanced_chunks", "image_audit", "product_details", "colour_facets"])
 def test_native_jobs_need_no_python_no_cross_join_and_no_single_task(name, scattered, data_dir, plan_of, monkeypatch):
     monkeypatch.setattr("shelfpress.sources.tables.MAX_BROADCAST_SHOP_BYTES", 0)
     plan = plan_of(job_named(name)(scattered, data_dir))
@@ -51,6 +51,17 @@ def test_images_are_shuffled_to_their_url_and_to_their_product_only(scattered, d
     assert len([columns for columns in shuffles if re.search("content|valueWithExtremumOrdering", columns)]) == 2
 
 
+@pytest.mark.parametrize("name", ["attach_images", "render_product_cards", "render_size_cards"])
+def test_images_that_nobody_shows_are_dropped_before_any_sort_or_shuffle(name, scattered, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("shelfpress.sources.tables.MAX_BROADCAST_SHOP_BYTES", 0)
+    plan = plan_of(job_named(name)(scattered, data_dir))
+    after_scan = plan[plan.index("captured_images.parquet") :]
+    assert re.search(r"Join type: LeftSemi|\) Sort\n|Exchange\nInput[^\n]*content", after_scan)[0] == "Join type: LeftSemi"
+    # The filter, which has a fixed size, is all that is broadcast.
+    assert re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan) == ["_word"]
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_only_the_wanted_tags_of_a_page_are_shuffled(spark, crawl):
     crawl.page("p", f"<p>Long text</p><!-- {listing('decoy')} -->{listing('p1')}<a href='other'>")
     pages = current_pages(Tables(spark, crawl.write())["captured_pages"], showing=[Markup().product_link])
