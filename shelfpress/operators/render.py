@@ -29,6 +29,7 @@ h1 { margin: 0 0 10mm; font-weight: 300; letter-spacing: .08em; text-align: cent
 .card + .card { border-top: 1px solid #d8d8d8 }
 .photos { display: grid; grid-template-columns: repeat(3, 1fr); gap: 3mm; align-content: start }
 .photos img { width: 100% }
+.photos img:first-child { grid-column: 1 / -1 }
 .card h2 { margin: 0; font-size: 22px; text-transform: uppercase }
 .card p { overflow-wrap: anywhere }
 """
@@ -36,6 +37,9 @@ h1 { margin: 0 0 10mm; font-weight: 300; letter-spacing: .08em; text-align: cent
 # The product fields that a card shows. A change to any other leaves its document as it is.
 SHOWN_FIELDS = ["article", "title", "subtitle", "more_details", "materials", "size_and_fit", "photos"]
 
+# The most products of one document that a single task sorts and renders.
+PART_ROWS = 1000
+
 _CARD_START = '<article class="card">\n<div class="photos">'
 _BEFORE_PHOTOS, _AFTER_PHOTOS = -1, 2**31 - 1
 
@@ -121,16 +125,16 @@ def document_pieces(chunked: DataFrame, images: DataFrame, shops: DataFrame, lab
     before = F.concat_ws("", F.when(place == 0, head), F.lit(f"\n{_CARD_START}"))
     after = F.concat_ws("", _card_end(labels), F.when(place == F.col("n_records") - 1, "\n</body>\n</html>\n"))
 
-    keep = [*DOCUMENT_KEY, "item_pos"]
+    chunked, keep = chunked.withColumn("part", F.floor(place / PART_ROWS)), [*DOCUMENT_KEY, "part", "item_pos"]
     frame = F.create_map(F.lit(_BEFORE_PHOTOS), before, F.lit(_AFTER_PHOTOS), after)
     cards = with_kind(chunked, shops).withColumns(escaped_fields())
     texts = cards.select(*keep, F.explode(frame).alias("slot", "markup"))
     return texts.unionByName(_picture_pieces(chunked, images, keep), allowMissingColumns=True)
 
 
-def in_file_order(pieces: DataFrame) -> DataFrame:
+def in_file_order(pieces: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Arrange ``document_pieces`` for ``write_files``, which needs no row to hold a whole document."""
-    return pieces.repartition(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY, "item_pos", "slot")
+    return pieces.repartition(*file_key).sortWithinPartitions(*file_key, "item_pos", "slot")
 
 
 def _document_facts() -> list[Column]:

@@ -6,6 +6,8 @@ stopped run leaves none half written and is simply started again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,57 +23,61 @@ from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
 from shelfpress.plans.category_files import load_records
 from shelfpress.plans.collect import collect, product_table, run_collection
-from shelfpress.schemas import DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
+from shelfpress.schemas import CATEGORY_KEY, DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Chunking, Labels, Markup, Selector
 from shelfpress.sinks.category_table import CategoryTable, partition_folder
-from shelfpress.sinks.named_files import in_site_folder, remove_own_files, through_files, write_files
+from shelfpress.sinks.named_files import in_site_folder, join_files, remove_own_files, through_files, write_files
 from shelfpress.sources.category_csv import problems_in, products_in
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location, materialize, output_folder, report_folder, stage, write_table
+from shelfpress.workspace import Location, materialize, output_folder, report_folder, scratch_folder, stage, write_table
 
 
-def _chunked(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def chunk_products(products: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The shown fields with their chunks. These are assigned first, so that no image takes part in the ranking."""
     return materialize(assign_chunks(products.select(*ITEM_KEY, *R.SHOWN_FIELDS), chunking))
 
 
-def _pieces(products: DataFrame, tables: Tables, chunking: Chunking, labels: Labels) -> DataFrame:
-    """The pieces of all documents. Chunks are assigned first, so that no image takes part in the ranking."""
-    chunked = _chunked(products, chunking)
+def _pieces(chunked: DataFrame, tables: Tables, labels: Labels) -> DataFrame:
     return R.document_pieces(chunked, images_for(chunked, tables["captured_images"]), tables["shops"], labels)
 
 
-def build_documents(
-    products: DataFrame, tables: Tables, chunking: Chunking = Chunking(), labels: Labels = Labels()
-) -> DataFrame:
-    """One row per document, with its images inlined."""
-    return R.assemble_documents(_pieces(products, tables, chunking, labels))
-
-
-def write_documents(documents: DataFrame, folder: Location) -> None:
-    """Write each document to ``html/<site>/<file_name>``."""
-    write_files(documents, folder / "html", in_site_folder(F.col("file_name")), F.col("html"))
+def build_documents(chunked: DataFrame, tables: Tables, labels: Labels = Labels()) -> DataFrame:
+    """One row per document, with its whole ``html``. Nothing is put together until the rows are read."""
+    return R.assemble_documents(_pieces(chunked, tables, labels))
 
 
 def _document_path() -> Column:
     return in_site_folder(document_name(*DOCUMENT_KEY))
 
 
-def _publish(pieces: DataFrame, folder: Location, site: str, return_html: bool) -> DataFrame:
-    """Write the files, and then the report that lists them as this run's edition.
+def _stream_pieces(pieces: DataFrame, file_key: Sequence[str], folder: Location, path: Column) -> DataFrame:
+    facts = pieces.drop("markup").columns
+    return through_files(R.in_file_order(pieces, file_key), folder, path, F.col("markup"), facts)
+
+
+def write_documents(chunked: DataFrame, tables: Tables, folder: Location, labels: Labels = Labels()) -> DataFrame:
+    """Write the documents of chunked products to ``html``. Returns their list, with each file's ``path`` there.
 
-    Unless their ``html`` is to be returned, documents are never put together: the pieces run straight into the
-    files, which spares a stored copy of them all and sets no limit to their size.
+    No document is ever put together in a row: its pieces run straight into the file, which may be of any size. One
+    of over ``PART_ROWS`` products is rendered in parts by many tasks, and the parts are then copied end to end.
     """
-    report = report_folder(folder, site) / "documents"
-    if not return_html:
-        facts = pieces.drop("markup").columns
-        written = through_files(R.in_file_order(pieces), folder / "html", _document_path(), F.col("markup"), facts)
-        return write_table(R.list_documents(written), report)
-    documents = materialize(R.assemble_documents(pieces))
-    write_documents(documents, folder)
-    write_table(documents.drop("html"), report)
-    return documents
+    large, html = F.col("n_records") > R.PART_ROWS, folder / "html"
+    written = _stream_pieces(_pieces(chunked.where(~large), tables, labels), DOCUMENT_KEY, html, _document_path())
+    if not chunked.where(large).isEmpty():
+        drafts, part_key = scratch_folder(tables.spark, "parts"), [*DOCUMENT_KEY, "part"]
+        part_path = F.format_string("%s/%012d", F.sha2(_document_path(), 256), "part")
+        parts = stage(_stream_pieces(_pieces(chunked.where(large), tables, labels), part_key, drafts, part_path))
+        join_files(parts.select(_document_path().alias("path"), F.col("path").alias("part")), drafts, html)
+        written = written.union(parts)
+    return materialize(R.list_documents(written).withColumn("path", _document_path()))
+
+
+def _publish(chunked: DataFrame, tables: Tables, folder: Location, labels: Labels, return_html: bool) -> DataFrame:
+    """Write the files, and then the report that lists them as this run's edition."""
+    listed = write_documents(chunked, tables, folder, labels)
+    report = write_table(listed, report_folder(folder, tables.site) / "documents")
+    return build_documents(chunked, tables, labels) if return_html else report.drop("path")
 
 
 def publish_catalog(
@@ -86,13 +92,13 @@ def publish_catalog(
 ) -> DataFrame:
     """Publish the category CSV files of one shop or of all. Returns the documents.
 
-    Unreadable files and records go to the ``quarantine`` report; a missing image is left out. A caller that
-    needs only the files turns off ``return_html``, and they may then be of any size.
+    Unreadable files and records go to the ``quarantine`` report; a missing image is left out. Files may be of
+    any size, whereas a returned row must stay under 2 GB; turn off ``return_html`` to get just the list.
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_catalog")
     records = load_records(tables, csv_folder)
     write_table(problems_in(records), report_folder(folder, site) / "quarantine")
-    return _publish(_pieces(products_in(records), tables, chunking, labels), folder, site, return_html)
+    return _publish(chunk_products(products_in(records), chunking), tables, folder, labels, return_html)
 
 
 def publish_stored_products(
@@ -100,15 +106,15 @@ def publish_stored_products(
     data_dir: str,
     output: str | None = None,
     site: str = ALL_SITES,
-    chunking: Chunking = Chunking(),
+    chunking: Chunking = Chunking(max_rows=R.PART_ROWS),
     labels: Labels = Labels(),
 ) -> DataFrame:
     """Publish the stored product table as it stands. Returns the list of documents, without their markup.
 
-    A stored category has no bound on its size, so each file is written piece by piece.
+    A stored category has no bound on its size, so by default it gets a document per thousand products or fewer.
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_stored_products")
-    return _publish(_pieces(tables["stored_products"], tables, chunking, labels), folder, site, return_html=False)
+    return _publish(chunk_products(tables["stored_products"], chunking), tables, folder, labels, return_html=False)
 
 
 def collect_and_publish(
@@ -121,18 +127,21 @@ def collect_and_publish(
     markup: Markup = Markup(),
     return_html: bool = True,
 ) -> DataFrame:
-    """The whole run: collect into the product table, then publish that table. Returns the documents.
+    """The whole run: collect into the product table, then publish what was collected. Returns the documents.
 
     If an earlier run into the same folder stopped while publishing, its products are not collected again.
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "collect_and_publish")
     progress, collected = report_folder(folder, site) / "_progress", f"collected {data_dir}"
+    categories = report_folder(folder, site) / "collected_categories"
     if progress.read_note() != collected:
         progress.write_note("collecting")
-        run_collection(tables, folder, markup=markup)
+        write_table(run_collection(tables, folder, markup=markup).categories.select(*CATEGORY_KEY), categories)
         progress.write_note(collected)
-    products = materialize(for_site(product_table(folder).read(), site))
-    documents = _publish(_pieces(products, tables, chunking, labels), folder, site, return_html)
+    products = for_site(product_table(folder).read(), site)
+    if not folder.fresh:
+        products = mark_categories(products, spark.read.parquet(categories.path)).where("selected")
+    documents = _publish(chunk_products(materialize(products), chunking), tables, folder, labels, return_html)
     progress.write_note("published")
     return documents
 
@@ -143,23 +152,19 @@ def publish_capped_documents(
     """Publish the stored products with at most ``max_rows`` per document, so that every file opens.
 
     The result is the ``documents`` table. Each category's files lie in ``_html`` inside its partition, so
-    when a rerun replaces the partition, no file of a category that has shrunk is left over.
+    when a rerun replaces the partition, no file of a category that has shrunk or gone is left over.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "publish_capped_documents")
     table = CategoryTable(folder / "documents", DOCUMENTS, position="chunk", positions_per_file=64)
-    table.replace(build_documents(tables["stored_products"], tables, Chunking(max_rows=max_rows)))
+    earlier = None if folder.fresh else materialize(table.read().select(*CATEGORY_KEY).distinct())
+    chunked = chunk_products(tables["stored_products"], Chunking(max_rows=max_rows))
+    table.replace(build_documents(chunked, tables), earlier)
     documents = table.read(partition_folder().alias("folder"))
     path = F.concat("folder", F.lit("/_html/"), safe_file_name(F.col("file_name")))
     write_files(documents, table.location, path, F.col("html"))
     return documents.drop("folder")
 
 
-def _stream_documents(chunked: DataFrame, tables: Tables, folder: Location) -> None:
-    """Write documents piece by piece, so that one of a huge category need not fit into a row."""
-    pieces = R.document_pieces(chunked, images_for(chunked, tables["captured_images"]), tables["shops"])
-    write_files(R.in_file_order(pieces), folder / "html", _document_path(), F.col("markup"))
-
-
 def update_publication(old: DataFrame, new: DataFrame, tables: Tables, folder: Location) -> DataFrame:
     """Turn a folder that holds the documents of the chunked products ``old`` into those of ``new``.
 
@@ -168,7 +173,7 @@ def update_publication(old: DataFrame, new: DataFrame, tables: Tables, folder: L
     """
     changes, action = write_table(compare_documents(old, new), folder / "changes"), F.col("action")
     due = new.join(changes.where(action.isin("created", "rewritten")), DOCUMENT_KEY, "left_semi")
-    _stream_documents(materialize(due), tables, folder)
+    write_documents(materialize(due), tables, folder)
     gone = changes.where(action == "deleted").select(_document_path().alias("path"))
     withdrawn = write_table(gone, folder / "withdrawn")
     if folder.fresh:
@@ -187,16 +192,16 @@ def republish_changed_documents(
     stored = tables["stored_products"]
 
     def old_edition() -> DataFrame:
-        chunked = _chunked(stored)
+        chunked = chunk_products(stored)
         if not (folder / "_started").exists():
-            _stream_documents(chunked, tables, folder)
+            write_documents(chunked, tables, folder)
             (folder / "_started").write_note(str(data_dir))
         return chunked
 
     def new_edition() -> DataFrame:
         collection = collect(tables, markup=markup)
         kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
-        return _chunked(kept.unionByName(collection.products, allowMissingColumns=True))
+        return chunk_products(kept.unionByName(collection.products, allowMissingColumns=True))
 
     return update_publication(*together(spark, old_edition, new_edition), tables, folder)
 

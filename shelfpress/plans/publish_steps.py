@@ -16,12 +16,12 @@ from shelfpress.operators.outcomes import as_text
 from shelfpress.operators.render import render_cards
 from shelfpress.operators.targets import layout, with_kind
 from shelfpress.plans.category_files import load_records
-from shelfpress.plans.publish import build_documents, write_documents
+from shelfpress.plans.publish import build_documents, chunk_products, write_documents
 from shelfpress.schemas import CATEGORY_KEY, DOCUMENT_KEY, ITEM_KEY, LAYOUTS, PRODUCT_FIELDS
 from shelfpress.sinks.category_csv import write_category_csv
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources.category_csv import categories_in, products_in, read_records, with_header
-from shelfpress.sources.folders import read_site_folders
+from shelfpress.sources.folders import file_digests
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import output_folder
 
@@ -147,16 +147,12 @@ def render_size_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the category files make: a publication that writes nothing."""
     tables = Tables(spark, data_dir)
-    return build_documents(products_in(load_records(tables)), tables)
+    return build_documents(chunk_products(products_in(load_records(tables))), tables)
 
 
 def document_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write those documents to ``html``, and return each file's size and digest as read back."""
-    folder = output_folder(spark, output, "document_write")
-    write_documents(assemble_documents(spark, data_dir), folder)
-    return read_site_folders(spark, (folder / "html").path).select(
-        "site",
-        "file_name",
-        F.octet_length("content").cast("long").alias("n_bytes"),
-        F.sha2("content", 256).alias("html_sha256"),
-    )
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "document_write")
+    written = write_documents(chunk_products(products_in(load_records(tables))), tables, folder)
+    read_back = file_digests(written.select("site", "file_name", "path"), folder / "html")
+    return read_back.withColumnRenamed("sha256", "html_sha256").drop("path")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.names import safe_file_name
+from shelfpress.session import shuffle_width
 from shelfpress.workspace import Location, open_in_task
 
 
@@ -72,6 +74,25 @@ def write_files(rows: DataFrame, folder: Location, path: Column, content: Column
     _run(through_files(rows, folder, path, content))
 
 
+def join_files(parts: DataFrame, source: Location, folder: Location) -> None:
+    """Write each ``path`` in ``folder`` as its ``part`` files in ``source``, end to end in the order of their names."""
+    folder.create()
+    source_uri, uri = source.uri, folder.uri
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (sources, source_root), (file_system, root) = open_in_task(source_uri), open_in_task(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            file_system.create_dir(posixpath.dirname(path := f"{root}/{file['path']}"))
+            with _whole_file(file_system, path) as stream:
+                for name in sorted(file["parts"]):
+                    with sources.open_input_stream(f"{source_root}/{name}", compression=None) as part:
+                        shutil.copyfileobj(part, stream)
+        return iter(())
+
+    files = parts.groupBy("path").agg(F.collect_set("part").alias("parts"))
+    _run(files.repartition(shuffle_width(folder.spark)).mapInArrow(join, "done boolean"))
+
+
 def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:
     """Remove files that this run wrote earlier into a folder that it created. Any other folder is refused."""
     if not folder.fresh:

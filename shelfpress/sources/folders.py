@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,6 +57,24 @@ def read_site_folders(spark: SparkSession, folder: str, site: str = ALL_SITES) -
     return files.withColumn("content", _as_text("content"))
 
 
+def file_digests(files: DataFrame, folder: Location) -> DataFrame:
+    """Add the ``n_bytes`` and ``sha256`` of the file at each relative ``path``, which is read block by block."""
+    uri = folder.uri
+
+    @F.arrow_udf("n_bytes bigint, sha256 string")
+    def measure(paths: pa.Array) -> pa.Array:
+        file_system, top = open_in_task(uri)
+        sizes, digests = [], []
+        for path in paths.to_pylist():
+            with file_system.open_input_file(f"{top}/{path}") as stream:
+                sizes.append(stream.size())
+                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
+        return pa.StructArray.from_arrays([sizes, digests], ["n_bytes", "sha256"])
+
+    measured = files.repartition(shuffle_width(folder.spark)).withColumn("file", measure("path"))
+    return measured.select(*files.columns, "file.*")
+
+
 def is_export(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_category_csv`` wrote this folder."""
     return any(name.startswith("site=") for name in Location(spark, str(folder)).children())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpress.plans.publish import build_documents, write_documents
+from shelfpress.plans.publish import build_documents, chunk_products, write_documents
 from shelfpress.schemas import CATEGORY_KEY, DOCUMENTS
 from shelfpress.settings import Chunking, Labels, Pace
 from shelfpress.sinks.keyed_table import GroupedTable
@@ -35,9 +35,9 @@ def stream_publish_catalog(
             return
         records = materialize(read_records(files))
         write_table(problems_in(records), folder / "quarantine" / f"batch={batch_id}")
-        documents = materialize(build_documents(products_in(records), tables, chunking, labels))
-        write_documents(documents, folder)
-        table.replace(batch_id, documents, categories_in(records))
+        chunked = chunk_products(products_in(records), chunking)
+        write_documents(chunked, tables, folder, labels)
+        table.replace(batch_id, build_documents(chunked, tables, labels), categories_in(records))
 
     run_stream(tables.stream("catalog_files", pace.files_per_batch), folder, pace, write_batch)
     return table.read()

@@ -118,6 +118,15 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
     return replace(shared_folder(spark) / f"{job}-{uuid.uuid4().hex}", fresh=True)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty folder in shared storage, which is removed when the application ends."""
+    folder = output_folder(spark, None, purpose)
+    file_system, path = folder._open()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def report_folder(folder: Location, site: str) -> Location:
     """Reports are kept per choice of site, so a run for one shop leaves those of the others."""
     return folder / "reports" / f"for-{quote(site, safe='')}"
@@ -157,8 +166,6 @@ def stage(rows: DataFrame) -> DataFrame:
     It costs a little more to write. In return readers can skip columns and the optimizer knows the true
     size, which matters in loops, where inherited estimates multiply without bound.
     """
-    table = output_folder(rows.sparkSession, None, "stage")
-    rows.write.parquet(table.path)
-    file_system, path = table._open()
-    file_system.deleteOnExit(path)
+    table = scratch_folder(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

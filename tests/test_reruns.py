@@ -24,7 +24,7 @@ from shelfpress.schemas import REJECTS
 from shelfpress.sinks.keyed_table import GroupedTable, KeyedTable, read_table
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, write_table
-from tests.builders import HTML_HEADER, at, detail_body, gallery, hit, listing, png, product_page, search_body
+from tests.builders import HTML_HEADER, Crawl, at, detail_body, gallery, hit, listing, png, product_page, search_body
 from tests.helpers import Stopped, assert_same_rows, files_in, rows_of, stop
 
 
@@ -136,6 +136,15 @@ def test_publishing_restarts_without_collecting_again(spark, two_shops, tmp_path
         publish.collect_and_publish(spark, data_dir, tmp_path / "out")
 
 
+def test_a_rerun_publishes_no_category_whose_target_is_gone(spark, two_shops, tmp_path):
+    earlier = Crawl(tmp_path / "earlier")
+    earlier.stored("alpha", "gloves", 0, "A1")
+    products = Tables(spark, earlier.write())["stored_products"]
+    product_table(Location(spark, str(tmp_path / "out"))).replace(products)
+    documents = publish.collect_and_publish(spark, two_shops.write(), tmp_path / "out")
+    assert categories(documents) == ["bags", "coats", "hats"] and len(files_in(tmp_path / "out/html")) == 3
+
+
 def test_the_command_line_publishes_the_files_that_it_collected(two_shops, tmp_path, capsys):
     folders = ["--data", two_shops.write(), "--output", str(tmp_path / "out")]
     main(["collect", *folders])
