@@ -12,6 +12,8 @@ MAX_FILE_NAME_BYTES = 250
 
 # The file that marks a table whose category folders have URL-encoded names.
 ENCODED_NAMES = "_encoded_names"
+# The table, inside a CSV export, of the categories whose ``folder`` bears a stand-in name.
+STAND_IN_NAMES = "_stand_ins/names"
 
 
 def category_from_url(url: Column) -> Column:

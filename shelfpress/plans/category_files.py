@@ -11,7 +11,7 @@ from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
 from shelfpress.schemas import CATEGORY_KEY
 from shelfpress.settings import ALL_SITES
-from shelfpress.sinks.category_csv import csv_records, write_category_csv
+from shelfpress.sinks.category_csv import csv_records, write_category_csv, write_named_csv
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources import category_csv as C
 from shelfpress.sources.folders import is_export, read_exported_csv, read_site_folders
@@ -37,12 +37,20 @@ def load_records(tables: Tables, csv_folder: str | None = None) -> DataFrame:
     return files.unionByName(numbered.withColumn("item_pos", F.col("rank")).select(*parts.columns))
 
 
-def export_category_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the stored products to ``csv``, by site and category. Returns each record with its header."""
-    tables = Tables(spark, data_dir)
-    products, shops = tables["stored_products"], tables["shops"]
-    write_category_csv(products, shops, output_folder(spark, output, "export_category_csv") / "csv")
-    return csv_records(products, shops)
+def export_category_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, one_file_each: bool = False
+) -> DataFrame:
+    """Write the stored products to ``csv``, by site and category. Returns each record with its header.
+
+    A category is a folder of files, or with ``one_file_each`` the single file ``<site>/<category>.csv``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "export_category_csv") / "csv"
+    records = csv_records(tables["stored_products"], tables["shops"])
+    if one_file_each:
+        write_named_csv(records, folder)
+    else:
+        write_category_csv(tables["stored_products"], tables["shops"], folder)
+    return records
 
 
 def import_catalog_files(

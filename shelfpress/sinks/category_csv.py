@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpress.functions.names import STAND_IN_NAMES
 from shelfpress.functions.text import field_text
 from shelfpress.operators.targets import layout, with_kind
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS
 from shelfpress.session import shuffle_width, together
 from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_folders
-from shelfpress.workspace import Location
+from shelfpress.sinks.named_files import in_site_folder, join_files, through_files
+from shelfpress.workspace import Location, scratch_folder
+
+# A file is read back as one row, so its size must be bounded.
+RECORDS_PER_FILE = 10_000
 
 # Quotes are doubled, nothing is trimmed, and a field is quoted only if it holds a separator, a quote or a
 # line break. The comment character would force quotes too, so it is one that does so anyway.
@@ -40,24 +48,46 @@ def csv_records(products: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def write_category_csv(
-    products: DataFrame, shops: DataFrame, folder: Location, categories: DataFrame | None = None
+    products: DataFrame,
+    shops: DataFrame,
+    folder: Location,
+    categories: DataFrame | None = None,
+    kinds: Sequence[str] = tuple(LAYOUTS),
 ) -> None:
     """Replace the files of every category in ``products``, and leave other ``categories`` a bare header.
 
-    A large category is split by position into several files. Each starts with the header, and in the
-    order of their names they hold the records in listing order.
+    A category is split by position into files of at most ``RECORDS_PER_FILE``. Each starts with the header, and in
+    the order of their numbers they hold the records in listing order. ``kinds`` are the kinds of shop that may
+    occur. A name that no folder can bear is first recorded with its stand-in, so that it is read back unchanged.
     """
     in_folder = {"category": category_folder(folder)}
+    named = (products if categories is None else categories).select(in_folder["category"].alias("folder"), "category")
+    stand_ins = named.where(~F.col("folder").isin(F.col("category"), F.url_encode("category"))).distinct()
+    if not stand_ins.isEmpty():
+        stand_ins.write.mode("append").parquet((folder / STAND_IN_NAMES).path)
 
     def write_layout(kind: str) -> None:
         rows = with_kind(products, shops).where(layout() == kind).withColumns(in_folder)
         ordered = rows.repartitionByRange(shuffle_width(folder.spark), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
         writer = replacing_folders(ordered.select(*CATEGORY_KEY, *_fields(kind)))
-        writer.options(**DIALECT).csv(folder.path, header=True)
+        writer.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder.path, header=True)
 
     def write_emptied() -> None:
         if categories is not None:
             emptied = with_kind(categories_without_rows(categories, products), shops).withColumns(in_folder)
             replacing_folders(emptied.select(*CATEGORY_KEY, _header())).csv(folder.path)
 
-    together(folder.spark, lambda: write_layout("html"), lambda: write_layout("json"), write_emptied)
+    together(folder.spark, *(partial(write_layout, kind) for kind in kinds), write_emptied)
+
+
+def write_named_csv(records: DataFrame, folder: Location) -> None:
+    """Write ``csv_records`` as one ``<site>/<category>.csv`` each. Stretches of a category are written side by side."""
+    path, drafts = in_site_folder(F.concat("category", F.lit(".csv"))).alias("file"), scratch_folder(folder.spark, "csv")
+    lines = records.select(path, "item_pos", F.col("record").alias("line"))
+    lines = lines.unionByName(records.select(path, F.col("header").alias("line")).distinct(), allowMissingColumns=True)
+    # The header is part 0. Positions may be negative, so the numbers of the other parts are shifted.
+    stretch = F.coalesce(F.floor(F.col("item_pos") / RECORDS_PER_FILE) + (1 << 62), F.lit(0))
+    parted = lines.withColumn("part", F.format_string("%s-%019d", F.sha2("file", 256), stretch))
+    ordered = parted.repartition("part").sortWithinPartitions("part", "item_pos")
+    written = through_files(ordered, drafts, F.col("part"), F.concat("line", F.lit("\n")), keep=["file"])
+    join_files(written.toDF("part", "path"), drafts, folder)

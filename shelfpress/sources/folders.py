@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpress.functions.images import image_format
-from shelfpress.functions.names import ENCODED_NAMES
+from shelfpress.functions.names import ENCODED_NAMES, STAND_IN_NAMES
+from shelfpress.operators.lookup import lookup
 from shelfpress.operators.targets import for_site
 from shelfpress.session import shuffle_width
 from shelfpress.settings import ALL_SITES
@@ -85,15 +86,20 @@ def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     A category may have several files; ``part`` orders them.
     """
-    encoded = (Location(spark, str(folder)) / ENCODED_NAMES).exists()
-    reader = spark.read.schema("value string, site string, category string")
-    return reader.text(str(folder), wholetext=True).select(
+    root = Location(spark, str(folder))
+    numbers = F.regexp_extract_all("_metadata.file_name", F.lit(r"(?<=^part-)\d+|\d+(?=\.csv$)"), 0)
+    files = spark.read.schema("value string, site string, category string").text(root.path, wholetext=True).select(
         "site",
-        F.concat(F.try_url_decode("category") if encoded else "category", F.lit(".csv")).alias("file_name"),
+        F.col("category").alias("folder"),
         F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("_metadata.file_name").alias("part"),
+        numbers.cast("array<bigint>").alias("part"),
         _as_text("value").alias("content"),
     )
+    category = F.try_url_decode("folder") if (root / ENCODED_NAMES).exists() else F.col("folder")
+    if (root / STAND_IN_NAMES).exists():
+        names = spark.read.schema("folder string, category string").parquet((root / STAND_IN_NAMES).path).distinct()
+        files, category = lookup(files, names, ["folder"], ["site", "part"]), F.coalesce("category", category)
+    return files.select("site", F.concat(category, F.lit(".csv")).alias("file_name"), "written_at", "part", "content")
 
 
 def _read_mirror(spark: SparkSession, folder: str, scheme: str) -> DataFrame:

@@ -210,6 +210,25 @@ def test_products_survive_the_trip_through_csv(spark, crawl):
     assert products.collect() == expected
 
 
+def test_any_category_name_survives_the_trip_through_files_of_bounded_size(spark, crawl, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfpress.sinks.category_csv.RECORDS_PER_FILE", 2)
+    expected = [(name, position, f"A{position}") for name in ("", "a\tb", "plain", "x" * 241) for position in range(12)]
+    for product in expected:
+        crawl.stored("alpha", *product)
+    products = csv_write(spark, crawl.write(), tmp_path / "out").select("category", "item_pos", "article")
+    assert sorted(products.collect()) == expected
+    assert max(content.count(b"\n") for content in files_in(tmp_path / "out", "*.csv").values()) == 3
+
+
+def test_a_category_can_be_exported_as_one_named_file(spark, crawl, tmp_path):
+    positions = (-20_000, -1, 3, 50_000, 900_000)
+    for position in positions:
+        crawl.stored("alpha", "été", position, str(position))
+    export_category_csv(spark, crawl.write(), tmp_path / "out", one_file_each=True)
+    records = "".join(f"{position};;;;;;[]\n" for position in positions)
+    assert files_in(tmp_path / "out/csv") == {"alpha/été.csv": f"{HTML_HEADER}\n{records}".encode()}
+
+
 def test_merging_the_same_delivery_again_changes_no_record(spark, crawl, tmp_path):
     for position, (article, minutes) in enumerate((("kept", 0), ("older", -1), ("same time", 0))):
         crawl.stored("alpha", "coats", position, article, when=at(minutes), title="stored")
