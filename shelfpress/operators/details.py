@@ -47,7 +47,7 @@ def enrich_hits(hits: DataFrame, responses: DataFrame, shops: DataFrame) -> Data
     """
     found = lookup(
         hits.select(*ITEM_KEY, "article", "members"),
-        current_details(responses),
+        current_details(thin_out(responses, hits, ARTICLE_KEY)),
         on=ARTICLE_KEY,
         spread_by=ITEM_KEY,
         load=lambda asked: asked.withColumn("detail", detail_members(J.parse(F.col("body")))).drop("body"),

@@ -25,7 +25,7 @@ from shelfpress.operators.search import as_hits, search
 from shelfpress.operators.targets import for_site, resolve_targets
 from shelfpress.operators.translations import for_languages
 from shelfpress.plans.discover import KINDS, discover, read_targets
-from shelfpress.schemas import LAYOUTS, REJECTS
+from shelfpress.schemas import ITEM_KEY, LAYOUTS, REJECTS
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sinks.category_csv import write_category_csv
@@ -80,7 +80,7 @@ def collect(
         return materialize(O.collect_links(D.listed_links(discovery), pages, answers, markup))
 
     def from_hits() -> DataFrame:
-        hits = D.listed_hits(discovery)
+        hits = materialize(D.listed_hits(discovery).select(*ITEM_KEY, "article", "members"))
         return materialize(O.collect_hits(hits, tables["detail_responses"], pages, tables["shops"], markup))
 
     branches = {"html": from_links, "json": from_hits}
@@ -100,12 +100,15 @@ def run_collection(
         lambda: materialize(discover(tables, kinds, markup)),
         lambda: write_table(targets.where(F.col("state") != "usable"), reports / "unusable_targets"),
     )
-    write_table(D.count_discovered(discovery), reports / "discovered_counts")
-    collection = collect(tables, kinds, markup, discovery)
+    collection, _ = together(
+        tables.spark,
+        lambda: collect(tables, kinds, markup, discovery),
+        lambda: write_table(D.count_discovered(discovery), reports / "discovered_counts"),
+    )
 
     def export() -> None:
         if csv:
-            write_category_csv(collection.products, tables["shops"], folder / "csv", collection.categories)
+            write_category_csv(collection.products, tables["shops"], folder / "csv", collection.categories, kinds)
 
     collection.write(folder, export)
     return collection

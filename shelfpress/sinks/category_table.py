@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from shelfpress.functions.names import ENCODED_NAMES, stand_in_name
 from shelfpress.schemas import CATEGORY_KEY, PRODUCTS
 from shelfpress.session import shuffle_width
-from shelfpress.workspace import LARGE_ROWS, Location, materialize
+from shelfpress.workspace import LARGE_ROWS, Location, write_table
 
 _FULL_NAME = "full_category"
+_UNFINISHED = "unfinished"
 # File systems allow 255 bytes, and Spark escapes a punctuation mark as three.
 _MAX_FOLDER_BYTES = 240
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -57,8 +58,8 @@ class CategoryTable:
     """Rows that belong to a category and have a ``position`` in it.
 
     A category is spread over one task and file per ``positions_per_file`` positions. A table with only a few
-    rows per category does without a ``folder_per_category``, and is then rewritten site by site. That suits
-    only rows that the next run can recreate, since a crash in the midst of the swap may lose a site's folder.
+    rows per category does without a ``folder_per_category``, and is then rewritten site by site. The new content
+    of those sites is first saved beside the table, so the next call can finish a swap that a crash cut short.
     """
 
     location: Location
@@ -73,12 +74,26 @@ class CategoryTable:
         Spark replaces only folders that receive a row, so an emptied category gets a placeholder without a
         position, which ``read`` skips. Repeating the call after a failure gives the same table.
         """
+        self._finish_swap()
         is_new = not self.location.exists()
         if not is_new and categories is not None:
             rows = rows.unionByName(categories_without_rows(categories, rows), allowMissingColumns=True)
-        if not is_new and not self.folder_per_category:
-            rows = rows.unionByName(self._other_categories(rows))
+        if is_new or self.folder_per_category:
+            self._write(rows, is_new)
+        else:
+            write_table(rows.unionByName(self._other_categories(rows)), self._beside("swap"))
+            self._beside("swap-state").write_note(_UNFINISHED)
+            self._finish_swap()
+
+    def _beside(self, ending: str) -> Location:
+        return Location(self.location.spark, f"{self.location.path}.{ending}")
+
+    def _finish_swap(self) -> None:
+        if not self.folder_per_category and self._beside("swap-state").read_note() == _UNFINISHED:
+            self._write(self.location.spark.read.schema(self.schema).parquet(self._beside("swap").path), is_new=False)
+            self._beside("swap-state").write_note("finished")
 
+    def _write(self, rows: DataFrame, is_new: bool) -> None:
         category = F.col("category")
         folder = category_folder(self.location)
         rows = rows.withColumns({"category": folder, _FULL_NAME: F.when(folder != category, category)})
@@ -92,10 +107,10 @@ class CategoryTable:
         writer.options(**LARGE_ROWS).parquet(self.location.path)
 
     def _other_categories(self, rows: DataFrame) -> DataFrame:
-        """What the sites of ``rows`` hold besides their categories, copied so that it outlives the rewrite."""
+        """What the sites of ``rows`` hold besides their categories."""
         replaced = rows.select(*CATEGORY_KEY).distinct()
         of_these_sites = self.read().join(replaced.select("site").distinct(), "site", "left_semi")
-        return materialize(of_these_sites.join(replaced, CATEGORY_KEY, "left_anti"))
+        return of_these_sites.join(replaced, CATEGORY_KEY, "left_anti")
 
     def read(self, *extra: Column) -> DataFrame:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""

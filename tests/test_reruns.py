@@ -76,6 +76,24 @@ def test_rejects_of_other_categories_survive_the_rewrite_of_their_site(spark, tm
     assert sorted(table.read().collect()) == [(*unnamed, 0, "old"), (*coats, 0, "new")]
 
 
+def test_a_swap_of_rejects_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    def rejects(reason, *keys):
+        return spark.createDataFrame([(*key, 0, reason) for key in keys], REJECTS)
+
+    def lose_folder_and_stop(*_):
+        (tmp_path / "rejects/site=alpha").rename(tmp_path / "lost")
+        stop()
+
+    coats, hats, bags = ("alpha", "coats"), ("alpha", "hats"), ("beta", "bags")
+    table = reject_table(Location(spark, str(tmp_path)))
+    table.replace(rejects("old", coats, hats, bags))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("shelfpress.sinks.category_table.replacing_folders", lose_folder_and_stop)
+        table.replace(rejects("new", coats))
+    table.replace(rejects("new", bags))
+    assert sorted(table.read().collect()) == [(*coats, 0, "new"), (*hats, 0, "old"), (*bags, 0, "new")]
+
+
 def test_without_a_utf8_locale_folder_names_are_encoded_for_good(spark, crawl, tmp_path, monkeypatch):
     crawl.stored("alpha", "été 100%", 0, "A1")
     products = Tables(spark, crawl.write())["stored_products"]
