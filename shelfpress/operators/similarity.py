@@ -13,7 +13,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.operators.lookup import lookup
+from shelfpress.operators.lookup import lookup, lookup_payloads
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import materialize, stage
 
@@ -85,9 +85,9 @@ def similar_word_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # A set first learns which other owners have its signature, so that sets of one owner never meet.
     owners = smaller.select("signature", "owner_a").distinct()
     routed = lookup(larger, owners, ["signature"], spread_by=["set_b"], how="inner")
+    foreign = materialize(routed.where(F.col("owner_a") != F.col("owner_b")))
     candidates = (
-        routed.where(F.col("owner_a") != F.col("owner_b"))
-        .join(smaller, ["signature", "owner_a"])
+        lookup(foreign, smaller, ["signature", "owner_a"], spread_by=["set_b"], how="inner")
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
         .where(F.col("size_a") >= _ceil_times(F.col("size_b"), threshold))
         .select("set_a", "set_b")
@@ -144,7 +144,9 @@ def _text_candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
     crowds = stage(sizes.where(F.col("count") > CROWD).select("signature"))
 
     uncrowded = targets.join(crowds, "signature", "left_anti").select("signature", F.col("key").alias("right_key"))
-    met = probes.select("signature", F.col("key").alias("left_key")).join(uncrowded.hint("shuffle_merge"), "signature")
+    # Many probes may share a signature too, or one with nothing left to split it by. Those are spread over tasks.
+    asking = probes.select("signature", F.col("key").alias("left_key"))
+    met = lookup_payloads(asking, uncrowded.hint("shuffle_merge"), ["signature"], spread_by=["left_key"])
     if crowds.isEmpty():
         return met.drop("signature")
     probes, targets = (materialize(side.join(crowds, "signature", "left_semi")) for side in (probes, targets))
