@@ -23,3 +23,8 @@ def utc_day(moment: Column | str) -> Column:
 
 def utc_hour(moment: Column | str) -> Column:
     return F.timestamp_seconds(time_slot(moment, timedelta(hours=1)) * 3600)
+
+
+def day_partition(width: timedelta) -> str:
+    """SQL for the day of a ``slot`` of this width. Days wrap around after some years, so their number is bounded."""
+    return f"pmod(floor(slot * {width.total_seconds()}D / 86400), 1024)"

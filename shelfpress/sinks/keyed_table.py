@@ -3,89 +3,89 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpress.operators.lookup import thin_out
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.workspace import LARGE_ROWS, Location
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table kept as numbered versions, each a Parquet folder that is written once.
+    """Numbered versions of changed rows, written once, with a folder per partition.
 
-    Most versions hold only the rows that changed, so an update costs as much as the change and not as much
-    as the table. Every ``full_every``-th holds all rows, which bounds what a reader merges and makes all
-    folders before it safe to expire. A version counts once Spark has committed it, so a stopped write
-    changes nothing and writing it again is safe.
+    ``partition`` is SQL over the keys that gives a bounded number of values; by default it hashes them. A version
+    counts once its note lists the folders of every partition, so a stopped write changes nothing. A partition with
+    over ``max_folders`` merges its newest, sparing any older one that outweighs them: no write redoes the whole table.
     """
 
     location: Location
     keys: Sequence[str]
     schema: str
-    full_every: int = 16
-
-    def _folder(self, version: int) -> Location:
-        return self.location / f"v{version:08d}"
+    partition: str | None = None
+    max_folders: int = 8
 
     def has(self, version: int) -> bool:
-        return (self._folder(version) / "_SUCCESS").exists()
+        return (self.location / f"v{version:08d}/_SUCCESS").exists()
 
     def next_version(self) -> int:
-        started = [int(name[1:]) for name in self.location.children() if re.fullmatch(r"v\d+", name)]
-        last = max(started, default=0)
+        last = max((int(name[1:]) for name in self.location.children() if name[1:].isdecimal()), default=0)
         return last + 1 if self.has(last) else last
 
     def read(self, version: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest.
-
-        ``wanted`` may give values for some of the key columns. Other rows are then left out where that is cheap.
-        """
-        version = self.next_version() - 1 if version is None else version
-        if version < 0:
-            return self.location.spark.createDataFrame([], self.schema).limit(0)
-        stored = self._stored(version)
-        if wanted is not None and version > 0:
-            stored = thin_out(stored, wanted, wanted.columns)
-        return (self._merged(stored) if version % self.full_every else stored).drop("_version", "_deleted")
-
-    def write(self, version: int, changes: DataFrame, deleted: Column | None = None) -> None:
-        """Apply ``changes``, one row per key; those for which ``deleted`` holds remove their key.
-
-        Versions must follow each other from 0. One that already exists is left as it is.
-        """
+        """The rows as of ``version``, by default the latest; given ``wanted`` key columns, only of their partitions."""
+        listed = self._folders(self.next_version() - 1 if version is None else version)
+        if wanted is not None and listed:
+            listed = {part: listed.get(f"_part={part}", {}) for (part,) in wanted.select(self._part()).distinct().collect()}
+        stored = self._stored([name for sizes in listed.values() for name in sizes])
+        stored = stored if wanted is None else thin_out(stored, wanted, wanted.columns)
+        latest = self._merged(stored) if any(len(sizes) > 1 for sizes in listed.values()) else stored
+        return latest.where(~F.col("_deleted")).drop("_version", "_deleted")
+
+    def write(self, version: int, changes: DataFrame, deleted: Column | bool = False) -> None:
+        """Apply ``changes``, one row per key, as the next version unless it exists. ``deleted`` rows remove their key."""
         if self.has(version):
             return
-        marks = {"_deleted": F.lit(False) if deleted is None else deleted, "_version": F.lit(version).cast("long")}
-        rows = changes.withColumns(marks)
-        if version == 0:
-            layout = {"keys": list(self.keys), "schema": self.schema, "full_every": self.full_every}
-            (self.location / "_layout").write_note(json.dumps({"grouped": isinstance(self, GroupedTable), **layout}))
-            rows = rows.where(~F.col("_deleted"))
-        elif version % self.full_every == 0:
-            rows = self._merged(self._stored(version - 1).unionByName(rows))
-        rows.write.mode("overwrite").options(**LARGE_ROWS).parquet(self._folder(version).path)
-
-    def _stored(self, version: int) -> DataFrame:
-        folders = [self._folder(each).path for each in range(version - version % self.full_every, version + 1)]
-        reader = self.location.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
-        return reader.parquet(*folders)
+        listed, name = self._folders(version - 1), f"v{version:08d}"
+        self._add(changes.withColumns({"_deleted": F.lit(deleted), "_version": F.lit(version)}), f"{name}/new", listed)
+        merging = []
+        for sizes in (sizes for sizes in listed.values() if len(sizes) > self.max_folders):
+            newest = [sizes.popitem(), sizes.popitem()]
+            while sizes and [*sizes.values()][-1] <= sum(size for _, size in newest):
+                newest.append(sizes.popitem())
+            merging += dict(newest)
+        if merging:
+            self._add(self._merged(self._stored(merging)), f"{name}/merged", listed)
+        layout = {"keys": list(self.keys), "schema": self.schema, "grouped": isinstance(self, GroupedTable)}
+        (self.location / f"{name}/_layout").write_note(json.dumps({**layout, "folders": listed}))
+        (self.location / f"{name}/_SUCCESS").write_note("")
+
+    def _part(self) -> Column:
+        return F.expr(self.partition) if self.partition else F.pmod(F.xxhash64(*self.keys), F.lit(16))
+
+    def _folders(self, version: int) -> dict[str, dict[str, int]]:
+        return _layout(self.location, version)["folders"] if version >= 0 else {}
+
+    def _add(self, rows: DataFrame, name: str, listed: dict[str, dict[str, int]]) -> None:
+        writer = rows.withColumn("_part", self._part()).hint("rebalance", "_part").write.partitionBy("_part")
+        writer.mode("overwrite").options(**LARGE_ROWS).parquet((folder := self.location / name).path)
+        for part in (part for part in folder.children() if part.startswith("_part=")):
+            listed.setdefault(part, {})[f"{name}/{part}"] = (folder / part).n_bytes()
+
+    def _stored(self, names: Sequence[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
+        return reader.parquet(*((self.location / name).path for name in names)) if names else reader.parquet().limit(0)
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*stored.drop(*self.keys).columns), "_version").alias("latest")
-        rows = stored.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return rows.where(~F.col("_deleted")).select(*stored.columns)
+        return stored.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*").select(*stored.columns)
 
 
 class GroupedTable(KeyedTable):
-    """A ``KeyedTable`` with several rows per key, which are always replaced together.
-
-    It suits groups that come from one payload, such as a category's hits, and are therefore bounded.
-    """
+    """A ``KeyedTable`` with several rows per key, told apart by their next column and always replaced together."""
 
     def replace(self, version: int, rows: DataFrame, groups: DataFrame) -> None:
         """Make ``rows`` the whole content of ``groups``, also of those that have no row."""
@@ -93,16 +93,18 @@ class GroupedTable(KeyedTable):
         self.write(version, rows.unionByName(clearings, allowMissingColumns=True), F.isnotnull("_deleted"))
 
     def _merged(self, stored: DataFrame) -> DataFrame:
-        dated = stored.withColumn("_latest", F.max("_version").over(Window.partitionBy(*self.keys)))
-        return dated.where((F.col("_version") == F.col("_latest")) & ~F.col("_deleted")).drop("_latest")
+        latest, place = stored.groupBy(*self.keys).agg(F.max("_version").alias("_version")), stored.drop(*self.keys).columns[:1]
+        return lookup(stored, latest, latest.columns, place, "inner").select(*stored.columns)
+
+
+def _layout(location: Location, version: int) -> dict:
+    if (note := (location / f"v{version:08d}/_layout").read_note()) is None:
+        raise FileNotFoundError(f"There is no keyed table in {location.path}, or it lacks a version.")
+    return json.loads(note)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest rows of the keyed or grouped table in this folder. It is safe while a job writes to it."""
     location = Location(spark, str(path))
-    note = (location / "_layout").read_note()
-    if note is None:
-        raise FileNotFoundError(f"There is no keyed table in {path}.")
-    layout = json.loads(note)
-    kind = GroupedTable if layout.pop("grouped") else KeyedTable
-    return kind(location, **layout).read()
+    layout = _layout(location, KeyedTable(location, [], "").next_version() - 1)
+    return (GroupedTable if layout["grouped"] else KeyedTable)(location, layout["keys"], layout["schema"]).read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions import json_values as J
-from shelfpress.functions.clock import micros, time_slot
+from shelfpress.functions.clock import day_partition, micros, time_slot
 from shelfpress.operators.captures import newest
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.translations import newest_answer, read_answers
@@ -25,6 +25,7 @@ _HITS = (
     "article string, title string, subtitle string, colours string"
 )
 _CELL = [*ARTICLE_KEY, "slot"]
+_TICKS_PER_SLOT = 4096
 _EVENTS = (
     "site string, article string, slot bigint, fetched_at timestamp, "
     "response_id bigint, item_pos bigint, category string, detail_id bigint"
@@ -57,7 +58,7 @@ def stream_category_hits(
         age = F.struct("fetched_at", "response_id")
         readable = responses.where(~unreadable)
         arrived = newest(readable, CATEGORY_KEY, "response_id", ["response_id", "fetched_at", "hits"])
-        before = shown.read(batch_id - 1).select(*CATEGORY_KEY, age.alias("shown"))
+        before = shown.read(batch_id - 1, readable.select(*CATEGORY_KEY)).select(*CATEGORY_KEY, age.alias("shown"))
         compared = arrived.join(before, CATEGORY_KEY, "left")
         newer = materialize(compared.where(F.isnull("shown") | (age > F.col("shown"))).drop("shown"))
         unpacked = unpack_hits(newer, F.col("hits"), [*CATEGORY_KEY, "response_id"])
@@ -84,10 +85,17 @@ def stream_translation_table(
 
 
 def _answer_hits(events: DataFrame, patience: timedelta) -> DataFrame:
-    """Give each hit the first detail of its cell from its own time on. No hit is paired with every detail."""
-    from_the_end = Window.partitionBy(*_CELL).orderBy(F.desc("fetched_at"))
-    detail = F.when(F.isnotnull("detail_id"), F.struct("fetched_at", "detail_id"))
-    hits = events.withColumn("answer", F.min(detail).over(from_the_end)).where(F.isnotnull("response_id"))
+    """Give each hit the first detail of its cell from its own time on. No hit is paired with every detail.
+
+    A busy cell is split into ticks. A hit takes the first detail in its own tick, or else that of the ticks after it.
+    """
+    tick = [*_CELL, "tick"]
+    events = events.withColumn("tick", F.floor(F.unix_micros("fetched_at") / (micros(patience) / _TICKS_PER_SLOT)))
+    first = F.min(F.when(F.isnotnull("detail_id"), F.struct("fetched_at", "detail_id")))
+    later_ticks = Window.partitionBy(*_CELL).orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
+    ticks = events.groupBy(*tick).agg(first.alias("later")).withColumn("later", F.min("later").over(later_ticks))
+    events = events.withColumn("soon", first.over(Window.partitionBy(*tick).orderBy(F.desc("fetched_at"))))
+    hits = events.where(F.isnotnull("response_id")).join(ticks, tick).withColumn("answer", F.coalesce("soon", "later"))
     wait = F.unix_micros("answer.fetched_at") - F.unix_micros("fetched_at")
     in_time = wait <= micros(patience)
     return hits.select(
@@ -108,10 +116,12 @@ def stream_hit_detail_match(
 
     Hits and details are filed in cells of one article and one time slot, a detail also in the slot before
     its own. A cell then holds every answer that its hits can have, a busy article is spread over time, and a
-    batch recomputes only the cells that it adds to. A late detail thus corrects a hit reported unanswered.
+    batch reads only the days and recomputes only the cells that it adds to. A late detail thus corrects a hit
+    reported unanswered.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "stream_hit_detail_match")
-    events = KeyedTable(folder / "events", [*_CELL, "response_id", "item_pos", "detail_id"], _EVENTS)
+    by_day = day_partition(patience)
+    events = KeyedTable(folder / "events", [*_CELL, "response_id", "item_pos", "detail_id"], _EVENTS, by_day)
     matches = KeyedTable(folder / "matches", ["response_id", "item_pos"], _MATCHES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

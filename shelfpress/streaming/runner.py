@@ -64,7 +64,7 @@ def run_stream(updates: DataFrame, folder: Location, pace: Pace, write_batch: Ca
 
 
 def maintain_table(
-    updates: DataFrame, folder: Location, pace: Pace, name: str, keys: Sequence[str], deleted: Column | None = None
+    updates: DataFrame, folder: Location, pace: Pace, name: str, keys: Sequence[str], deleted: Column | bool = False
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only changed rows. Returns the table."""
     table = KeyedTable(folder / name, keys, updates.schema.toNullable().toDDL())

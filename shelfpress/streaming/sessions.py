@@ -2,7 +2,8 @@
 
 Spark's session windows need a watermark, which would drop late captures. Instead, time is cut into slots as
 long as the gap. All captures of a slot then belong to one session, so sessions can be found from one row per
-shop and slot, however many captures there are. A batch recounts only the sessions that it touches.
+shop and slot, however many captures there are. A batch recounts only the sessions that it touches, and reads
+the captures of only their days.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpress.functions.clock import micros, time_slot
+from shelfpress.functions.clock import day_partition, micros, time_slot
 from shelfpress.operators.lookup import lookup
 from shelfpress.settings import Pace
 from shelfpress.sinks.keyed_table import KeyedTable
@@ -53,14 +54,14 @@ def stream_crawl_sessions(
     A late capture may extend a session or join two; the sessions that it replaces are deleted.
     """
     folder = output_folder(spark, output, "stream_crawl_sessions")
-    fetches = KeyedTable(folder / "fetches", [*_SLOT_KEY, "page_id"], _FETCHES)
-    slots = KeyedTable(folder / "slots", _SLOT_KEY, _SLOTS)
+    fetches = KeyedTable(folder / "fetches", [*_SLOT_KEY, "page_id"], _FETCHES, day_partition(gap))
+    slots = KeyedTable(folder / "slots", _SLOT_KEY, _SLOTS, partition="pmod(xxhash64(site), 16)")
     sessions = KeyedTable(folder / "sessions", _SLOT_KEY, _SESSIONS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
         fetches.write(batch_id, batch.drop("fetched_at"))
-        known = slots.read(batch_id - 1).withColumn("new", F.lit(False))
+        known = slots.read(batch_id - 1, batch.select("site")).withColumn("new", F.lit(False))
         arrived = batch.select(*_SLOT_KEY, "fetched_at", "fetched_at", F.lit(True))
         touched = materialize(_slots_of_touched_sessions(_spans(known.union(arrived)), gap))
         slots.write(batch_id, touched.where("new").select(*_SLOT_KEY, "started_at", "ended_at"))

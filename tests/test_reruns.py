@@ -287,14 +287,14 @@ def test_compacted_stores_hold_the_current_payloads_unchanged(spark, crawl, tmp_
     assert files_in(crawl.folder) == inputs
 
 
-def test_a_keyed_table_follows_its_changes_through_full_versions_and_stops(spark, tmp_path):
-    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], "key string, value int", full_every=3)
+def test_a_keyed_table_follows_its_changes_through_merges_and_stops(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], "key string, value int", max_folders=2)
     expected = {}
     for changes in ({"a": 1, "b": 1, "x": None}, {"a": None}, {"c": 1}, {"b": 2}, {"a": 3, "c": None}):
         version = table.next_version()
         # What a stopped write leaves behind: a folder that was never committed.
-        (tmp_path / f"v{version:08d}").mkdir()
-        (tmp_path / f"v{version:08d}/part-0.parquet").write_text("half")
+        (tmp_path / f"v{version:08d}/new/_part=0").mkdir(parents=True)
+        (tmp_path / f"v{version:08d}/new/_part=0/part-0.parquet").write_text("half")
         assert table.next_version() == version and dict(table.read().collect()) == expected
         for _ in range(2):
             table.write(version, spark.createDataFrame(changes.items(), table.schema), deleted=F.isnull("value"))
@@ -302,8 +302,19 @@ def test_a_keyed_table_follows_its_changes_through_full_versions_and_stops(spark
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
-def test_a_grouped_table_replaces_whole_groups_through_full_versions(spark, tmp_path):
-    table = GroupedTable(Location(spark, str(tmp_path)), ["key"], "key string, value int", full_every=2)
+def test_small_changes_read_only_their_partition_and_leave_its_bulk_unwritten(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], "key long, value int", "key div 10000", max_folders=2)
+    table.write(0, spark.range(30_000).selectExpr("id AS key", "hash(id) AS value"))
+    for version, change in enumerate(((10_001, 7), (10_002, None)), 1):
+        table.write(version, spark.createDataFrame([change], table.schema), deleted=F.isnull("value"))
+    rows = table.read(wanted=spark.range(10_001, 10_003).toDF("key"))
+    assert rows.collect() == [(10_001, 7)] and table.read().count() == 29_999
+    folders = {"/".join(name.split("/")[-4:-1]) for name in rows.inputFiles()}
+    assert folders == {"v00000000/new/_part=1", "v00000002/merged/_part=1"}
+
+
+def test_a_grouped_table_replaces_whole_groups_through_merges(spark, tmp_path):
+    table = GroupedTable(Location(spark, str(tmp_path)), ["key"], "key string, value int", max_folders=2)
     expected = {}
     for version, groups in enumerate(({"a": [1, 2, 3], "b": [1], "c": [1]}, {"a": [4]}, {"b": []}, {"b": [5, 5]})):
         rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], table.schema)

@@ -118,6 +118,19 @@ def test_a_late_capture_joins_two_sessions(spark, crawl, tmp_path):
     assert last["n_fetches"] == 1
 
 
+def test_a_batch_does_not_read_the_days_that_it_does_not_touch(spark, crawl, tmp_path):
+    week = 7 * 24 * 60
+    for minutes in (0, week):
+        crawl.search("beta", "bags", search_body(hit("S1")), at(minutes))
+    stream_hit_detail_match(spark, crawl.write(), tmp_path / "out")
+    first_day, _ = sorted((tmp_path / "out/events").rglob("*.parquet"))
+    first_day.write_text("unreadable")
+    for microseconds in (-1, 2000, 90_000_000):
+        crawl.detail("beta", "S1_C1", "{}", at(week, microseconds))
+    matches = stream_hit_detail_match(spark, crawl.write(), tmp_path / "out").orderBy("response_id")
+    assert [row.wait_ms for row in matches.collect()] == [None, 2]
+
+
 def test_an_empty_response_clears_a_category_for_good(spark, crawl, tmp_path):
     for minutes, hits, expected in ((1, [hit("S1"), hit("S2")], 2), (3, [], 0), (2, [hit("S3")], 0)):
         crawl.search("beta", "bags", search_body(*hits), at(minutes))
