@@ -140,7 +140,7 @@ def window_gradients(
         np.multiply(of_state - kept, 1 - proposal * proposal, out=of_proposal)
         np.multiply(of_state, before - proposal, out=of_update)
         np.multiply(of_proposal, recalled, out=of_reset)
-        of_sums[: 2 * size] *= gates - gates * gates
+        of_sums[: 2 * size] *= gates * (2 - 2 * gates)
         of_biases += of_sums
         slopes["input"] += of_sums @ embedded
         of_inputs[:, step] = weights["input"].T @ of_sums
