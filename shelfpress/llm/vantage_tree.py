@@ -37,11 +37,13 @@ def _branches(points: DataFrame, vantages: DataFrame, radius: int) -> DataFrame:
 
 
 def shard_points(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Each distinct ``fingerprint`` of a stored table once for every ``node`` at the foot of the top tree that holds it.
+    """Each ``fingerprint`` of a stored table once for every ``node`` at the foot of the top tree that holds it.
 
     A node has at most ``shard_size`` points, unless all of them lie within ``radius`` of one.
     """
-    level = points.select(F.lit(0).cast("long").alias("node"), "fingerprint", F.lit(False).alias("whole"))
+    # With a literal for the root, Spark would turn the joins on ``node`` into nested loops.
+    root = F.col("fingerprint").bitwiseAND(0)
+    level = points.select(root.alias("node"), "fingerprint", F.lit(False).alias("whole"))
     shards = []
     while True:
         vantage = F.min_by("fingerprint", F.xxhash64("fingerprint", "node")).alias("vantage")
