@@ -61,7 +61,7 @@ def join_fields(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has one row per ``key``; they are null where it has none."""
     key_name, name = spare_name(rows, "key"), spare_name(rows, "fields")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(name))
-    return _unpacked(rows.join(packed, key == F.col(key_name), "left").drop(key_name), name)
+    return _unpacked(rows.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name), name)
 
 
 def keeping_columns(step: Stage) -> Stage:
