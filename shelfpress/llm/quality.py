@@ -25,7 +25,7 @@ def _n_repeat_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         def repeated(window: Column, place: Column) -> Column:
-            return (window["hash"] == F.get(windows, place - 1)["hash"]) | (window["hash"] == F.get(windows, place + 1)["hash"])
+            return window["hash"].isin(F.get(windows, place - 1)["hash"], F.get(windows, place + 1)["hash"])
 
         spans = F.transform(F.filter(windows, repeated), lambda window: F.sequence(window["at"], window["at"] + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
@@ -83,7 +83,7 @@ def _distances(points: DataFrame, size: int, min_peers: int, support: float, max
 
 
 def judge_quality(
-    docs: DataFrame, confidence: float = 0.999, support: float = 0.7, min_peers: int = 50, max_steps: int = 20
+    docs: DataFrame, confidence: float = 0.999999, support: float = 0.7, min_peers: int = 50, max_steps: int = 20
 ) -> DataFrame:
     """Every row without its ``text``, with that whole text's counts and whether it is ``kept``.
 
