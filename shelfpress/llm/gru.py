@@ -108,7 +108,7 @@ def _predict(weights: Weights, hidden: np.ndarray, targets: np.ndarray, slopes:
 def _emit(
     weights: Weights, states: np.ndarray, targets: np.ndarray, real: np.ndarray, slopes: Weights | None = None
 ) -> np.ndarray:
-    """``_predict`` for the ``real`` targets of a window, sorted by symbol and in parts that fit the processor's cache."""
+    """``_predict`` for the ``real`` targets of a window, in sorted parts that fit the processor's cache."""
     places, flat_states, scores = np.flatnonzero(real), states.reshape(targets.size, -1), np.zeros(targets.size)
     places = places[np.argsort(targets.ravel()[places], kind="stable")]
     for start in range(0, len(places), _CACHED_TOKENS):

@@ -43,8 +43,9 @@ def _own_violations(node: Column) -> Column:
 
     def checks(kinds: Column) -> Column:
         number = F.when(F.array_contains(kinds, "number"), F.try_variant_get(value, "$", "double"))
+        allowed = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
         broken = {
-            "type": ~F.arrays_overlap(kinds, F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))),
+            "type": ~F.arrays_overlap(kinds, allowed),
             "enum": ~F.array_contains(F.transform(rule("enum", "array<variant>"), canonical), canonical(value)),
             "minimum": number < rule("minimum", "double"),
             "maximum": number > rule("maximum", "double"),

@@ -119,7 +119,8 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     longest = summed(labelled.mapInArrow(longest_grams, "lang string, gram long, count long"))
     leads = F.array(*(F.lit(1 << 8 * length) for length in range(1, order + 2)))
-    suffixes = F.transform(F.filter(leads, lambda lead: lead <= F.col("gram")), lambda lead: F.col("gram") % lead + lead)
+    gram = F.col("gram")
+    suffixes = F.transform(F.filter(leads, lambda lead: lead <= gram), lambda lead: gram % lead + lead)
     return summed(longest.withColumn("gram", F.explode(suffixes)))
 
 

@@ -41,8 +41,10 @@ class TemplateSet:
 
     def __init__(self, templates: Labelled, threshold: float):
         words = [_words(text) for _, text in templates]
-        if not 0 < threshold <= 1 or min(map(len, words), default=0) < 2 or sum(map(len, words)) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"Give a threshold up to 1 and templates of two words or more, {MAX_TEMPLATE_WORDS} in all.")
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        if min(map(len, words), default=0) < 2 or sum(map(len, words)) > MAX_TEMPLATE_WORDS:
+            raise ValueError(f"Templates need two words or more, and at most {MAX_TEMPLATE_WORDS} in all.")
         tokens = [sorted({" ".join(pair) for pair in zip(own, own[1:])}) for own in words]
         self.rows = [
             {"template": number, "label": label, "tokens": own, "need": math.ceil(round(threshold * len(own), 9))}
@@ -65,7 +67,8 @@ def match_blocks(occurrences: DataFrame, templates: TemplateSet) -> DataFrame:
     """
     wanted = templates.tokens(occurrences.sparkSession)
     counts = occurrences.select("token").union(wanted.select("token")).groupBy("token").count()
-    ranks = F.broadcast(stage(counts.select("token", F.row_number().over(Window.orderBy("count", "token")).alias("rank"))))
+    rarest_first = F.row_number().over(Window.orderBy("count", "token"))
+    ranks = F.broadcast(stage(counts.select("token", rarest_first.alias("rank"))))
 
     def with_prefix(sets: DataFrame, tokens: str, need: Column, place: str) -> DataFrame:
         prefix = F.slice(tokens, 1, F.greatest(F.size(tokens) - need + 1, F.lit(0)))
@@ -82,10 +85,11 @@ def match_blocks(occurrences: DataFrame, templates: TemplateSet) -> DataFrame:
     sharing_prefix = with_prefix(blocks, "has", least_need, "found_at").join(postings, "rank")
     long_enough = F.size("has") >= need
     early_enough = F.least(F.size("wants") - F.col("wanted_at"), F.size("has") - F.col("found_at")) >= need
-    candidates = sharing_prefix.where(long_enough & early_enough).withColumn("common", F.array_intersect("wants", "has"))
+    candidates = sharing_prefix.where(long_enough & early_enough)
+    common = F.array_intersect("wants", "has")
     # A pair is reported only at its rarest common token, and so only once.
-    matches = candidates.where((F.size("common") >= need) & (F.array_min("common") == F.col("rank")))
-    return matches.select("key", "block", "template", "label", (F.size("common") / F.size("wants")).alias("containment"))
+    matches = candidates.where((F.size(common) >= need) & (F.array_min(common) == F.col("rank")))
+    return matches.select("key", "block", "template", "label", (F.size(common) / F.size("wants")).alias("containment"))
 
 
 def _read(words: Column, phrases: Labelled, vocabulary: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ _STANDARD_ERRORS = 6
 
 
 def line_table(docs: DataFrame, site: str = "source") -> DataFrame:
-    """One row per line that is not blank: its document's ``key``, its ``number``, and hashes of ``line`` and ``site``."""
+    """Each line that is not blank: its document's ``key``, its ``number``, and hashes of ``line`` and ``site``."""
     texts = docs.select(document_key().alias("key"), F.xxhash64(site).alias("site"), "text")
     lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.col("line") != "")
@@ -27,7 +27,7 @@ def line_table(docs: DataFrame, site: str = "source") -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
-    """Each ``line`` of a stored ``line_table`` on at least ``min_sites``, with ``n_sites`` and whether that is ``exact``."""
+    """Each ``line`` of a ``line_table`` on at least ``min_sites``, with ``n_sites`` and if that is ``exact``."""
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
     margin = 1 + min_sites * _STANDARD_ERRORS * 1.04 / 2 ** (precision / 2)
     estimates = sketches.select("line", F.hll_sketch_estimate("sketch").alias("n_sites"))
@@ -48,7 +48,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 8, site: str = "source", precision: int = 10) -> DataFrame:
-    """Cut from every ``text`` the lines that stand on at least ``min_sites``, and add their numbers as ``removed_lines``.
+    """Cut from every ``text`` the lines that stand on at least ``min_sites``; ``removed_lines`` has their numbers.
 
     Lines end at line feeds, count from 0, and are compared without their outer white space. Blank lines stay.
     ``site`` names the column that tells sites apart, and a sketch has up to ``2 ** precision`` registers.

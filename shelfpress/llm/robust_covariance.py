@@ -62,7 +62,8 @@ def _inverted(matrix: Column, size: int) -> Column:
                 .otherwise(value - cells[row * size + pivot] * cells[pivot * size + column] / head)
             )
 
-        return F.struct(F.transform(cells, updated).alias("precision"), (state["log_det"] + F.log(head)).alias("log_det"))
+        log_det = state["log_det"] + F.log(head)
+        return F.struct(F.transform(cells, updated).alias("precision"), log_det.alias("log_det"))
 
     start = F.struct(matrix.alias("precision"), F.lit(0.0).alias("log_det"))
     return F.aggregate(F.lit(list(range(size))), start, eliminate)
@@ -85,7 +86,8 @@ class _Moments:
         self._inverse = once(_inverted(F.expr(f"array({', '.join(cells)})"), size)).alias("inverse")
 
     def estimates(self, sums: DataFrame) -> DataFrame:
-        return sums.select("group", "start", self._centre, self._inverse).select("group", "start", "centre", "inverse.*")
+        inverted = sums.select("group", "start", self._centre, self._inverse)
+        return inverted.select("group", "start", "centre", "inverse.*")
 
 
 def fit_groups(points: DataFrame, size: int, support: float, max_steps: int) -> DataFrame:

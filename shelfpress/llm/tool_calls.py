@@ -57,7 +57,8 @@ def _call(block: Column) -> Column:
         listed = F.try_variant_get(call, "$.depends_on", "array<string>")
         single = F.array(F.try_variant_get(call, "$.depends_on", "string"))
         needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(listed, single))))
-        body = _object(role=F.col("role"), tool_call=_object(id=call_id, name=name, arguments=arguments, depends_on=needs))
+        request = _object(id=call_id, name=name, arguments=arguments, depends_on=needs)
+        body = _object(role=F.col("role"), tool_call=request)
         message = _message("call", body, id=call_id, name=name, arguments=canonical(arguments), needs=needs)
         complete = call_id.isNotNull() & name.isNotNull() & arguments.isNotNull()
         return F.when(complete, message).otherwise(_plain(block, "malformed_call"))
@@ -67,7 +68,8 @@ def _call(block: Column) -> Column:
 
 def _result(block: Column) -> Column:
     def read(result: Column) -> Column:
-        call_id, content = F.try_variant_get(result, "$.id", "string"), F.try_variant_get(result, "$.content", "variant")
+        call_id = F.try_variant_get(result, "$.id", "string")
+        content = F.try_variant_get(result, "$.content", "variant")
         message = _message("result", _object(role=F.col("role"), tool_call_id=call_id, content=content), id=call_id)
         return F.when(call_id.isNotNull(), message).otherwise(_plain(block, "malformed_result"))
 
@@ -75,7 +77,7 @@ def _result(block: Column) -> Column:
 
 
 def _topological(calls: Column) -> Column:
-    """Kahn's order: again and again, the calls that need none of those still waiting. What is left is on or behind a cycle."""
+    """Kahn's order: again and again, the calls that need none of those still waiting. A cycle leaves some stuck."""
 
     def release(state: Column, _: Column) -> Column:
         def split(waiting_ids: Column) -> Column:
@@ -122,7 +124,7 @@ def split_turns(turns: DataFrame) -> DataFrame:
 
 
 def _links(uses: DataFrame) -> DataFrame:
-    """Per ``slot`` of a call or result: its ``link_errors``, and for a result the slot of the call that it ``answers``."""
+    """Per ``slot`` of a call or result: its ``link_errors``, and the slot of the call that a result ``answers``."""
     slot, is_call = F.col("slot"), F.col("kind") == "call"
     firsts = uses.groupBy("conversation", "id").agg(
         F.min(F.when(is_call, slot)).alias("call"), F.min(F.when(~is_call, slot)).alias("result")
@@ -163,10 +165,11 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     own_errors = F.array_compact(F.array("error"))
     errors = F.concat(own_errors, "link_errors", F.when(F.col("kind") == "call", broken).otherwise(F.array()))
 
-    kept = ["conv_id", "conversation", "kind", "json"]
-    plain = messages.where(F.col("kind") == "text").select(*kept, own_errors.alias("errors"), "slot", F.lit(False).alias("moved"))
+    kept, placing = ["conv_id", "conversation", "kind", "json"], ["slot", "moved"]
+    plain = messages.where(F.col("kind") == "text").select(*kept, own_errors, "slot", F.lit(False))
     linked = checked.select(*kept, F.sort_array(errors), F.coalesce("answers", "slot"), F.isnotnull("answers"))
-    numbered = running_total(plain.union(stage(linked.toDF(*plain.columns))), ["conversation"], ["slot", "moved"], F.lit(1), "position")
+    placed = stage(linked.toDF(*kept, "errors", *placing)).union(plain)
+    numbered = running_total(placed, ["conversation"], placing, F.lit(1), "position")
     return numbered.select("conv_id", "position", "kind", "json", "errors")
 
 

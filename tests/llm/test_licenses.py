@@ -20,16 +20,20 @@ def words(text: str | None) -> list[str]:
 
 
 def exhaustive_scan(doc: Doc, threshold: float) -> tuple:
-    own = words(doc.text)
-    places = [(at, label) for label, text in PHRASES for at in range(len(own)) if own[at : at + len(text.split())] == text.split()]
-    wanted, matches = [(label, set(pairwise(words(text)))) for label, text in TEMPLATES], []
-    for start in range(0, len(own), 64):
-        shares = ((label, len(tokens.intersection(pairwise(own[start : start + 129]))) / len(tokens)) for label, tokens in wanted)
-        matches += [(start, label, share) for label, share in shares if share >= threshold]
+    own, places, matches = words(doc.text), [], []
+    for label, text in PHRASES:
+        phrase = words(text)
+        places += [(at, label) for at in range(len(own)) if own[at : at + len(phrase)] == phrase]
+    for label, text in TEMPLATES:
+        tokens = set(pairwise(words(text)))
+        for start in range(0, len(own), 64):
+            share = len(tokens.intersection(pairwise(own[start : start + 129]))) / len(tokens)
+            matches += [(start, label, share)] * (share >= threshold)
     starts, base = [at for at, _ in places], {label for _, label in places}
     labels = (",".join(sorted(each)) for each in (base, base | {label for _, label, _ in matches}))
+    first, last = min(starts, default=None), max(starts, default=None)
     score = max((share for *_, share in matches), default=0)
-    return (doc.doc_id, len(own), len(starts), min(starts, default=None), max(starts, default=None), *labels, score, *sorted(matches))
+    return doc.doc_id, len(own), len(starts), first, last, *labels, score, *sorted(matches)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
@@ -38,7 +42,8 @@ def test_the_filters_lose_no_match(scattered, threshold):
     for number in range(200):
         notice = [word for word in chance.choice(TEMPLATES)[1].split() if chance.random() > 0.1]
         around = [prose(chance, chance.choice([0, chance.randrange(200)])) for _ in range(2)]
-        docs.append(Doc(number, f" {chance.choice([' ', '\n# ']).join(notice)} ".join(around)))
+        wrapped = chance.choice([" ", "\n# "]).join(notice)
+        docs.append(Doc(number, f" {wrapped} ".join(around)))
     docs += [docs[-1], Doc(None, "MIT_license, mit\nLICENSE; submit license, apache licenses, GENERAL public-License")]
     rows = rows_of(scan_licenses(documents(scattered, docs), threshold=threshold))
     names = "doc_id n_words n_base first_word last_word base_labels labels score".split()

@@ -30,7 +30,8 @@ def test_lines_go_by_their_number_of_sites(scattered, broadcast_rows, monkeypatc
 
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     lines = spark.range(1, 400).selectExpr("id AS line", "id AS key", "0 AS number", "explode(sequence(1, id)) AS site")
-    found = widespread_lines(lines.selectExpr("line", "key", "number", "xxhash64(line, site) AS site"), 100, 6).collect()
+    hashed = lines.selectExpr("line", "key", "number", "xxhash64(line, site) AS site")
+    found = widespread_lines(hashed, min_sites=100, precision=6).collect()
     assert sorted(row.line for row in found) == list(range(100, 400))
     assert all(row.n_sites == row.line for row in found if row.exact)
     assert any(row.n_sites != row.line for row in found)

@@ -21,7 +21,8 @@ from tests.llm.corpus import Doc, documents, lower, odd_docs, sample_dir, sql_ro
 @pytest.fixture
 def weights():
     noise = np.random.default_rng(0)
-    return {name: noise.normal(0, 0.5, values.shape) for name, values in gru.initial_weights(np.ones((3, 4)), 4, 0).items()}
+    shaped = gru.initial_weights(np.ones((3, 4)), 4, 0)
+    return {name: noise.normal(0, 0.5, values.shape) for name, values in shaped.items()}
 
 
 def plain_log_likelihood(weights, symbols) -> float:
@@ -61,7 +62,8 @@ def test_word_order_is_learned_over_several_shards_and_odd_rows_are_counted_exac
     training = [Doc(number, " ".join((cycle * 9)[number % 7 :])) for number in range(300)] + odd_docs()
     settings = Training(hidden=8, classes=4, class_width=8, shard_tokens=15_000, head_words=40)
     model = train_language_model(documents(scattered, training), settings)
-    docs = [Doc(1, " ".join(cycle * 5)), Doc(2, " ".join(chance.sample(cycle * 5, 35))), Doc(3, "never seen"), *odd_docs()]
+    texts = [" ".join(cycle * 5), " ".join(chance.sample(cycle * 5, 35)), "never seen"]
+    docs = [Doc(number, text) for number, text in enumerate(texts, 1)] + odd_docs()
     rows = rows_of(score_documents(documents(scattered, docs), model))
 
     counts = Counter(token for doc in training for token in [*words(lower(doc.text)), ""])
@@ -70,7 +72,8 @@ def test_word_order_is_learned_over_several_shards_and_odd_rows_are_counted_exac
         own = [counts[token] for token in [*words(lower(doc.text)), ""]]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         expected.append((doc.doc_id, len(own), sum(map(bool, own)), counts.total(), round(base, 5)))
-    found = [(row["doc_id"], row["n_tokens"], row["n_known"], row["train_tokens"], round(row["base_score"], 5)) for row in rows]
+    names = ("doc_id", "n_tokens", "n_known", "train_tokens")
+    found = [(*map(row.get, names), round(row["base_score"], 5)) for row in rows]
     assert Counter(found) == Counter(expected)
     assert all(-math.inf < row["score"] < 0 and row["key"] == "mine" for row in rows)
     ordered, shuffled = (next(row for row in rows if row["doc_id"] == doc_id) for doc_id in (1, 2))
@@ -85,7 +88,8 @@ def test_an_empty_table_gives_an_untrained_model_and_no_scores(spark):
 
 
 def test_the_model_beats_word_counts_on_held_out_sample_documents(spark):
-    scores, docs = language_model_scores(spark, sample_dir()).toArrow(), pq.read_table(f"{sample_dir()}/documents.parquet")
+    scores = language_model_scores(spark, sample_dir()).toArrow()
+    docs = pq.read_table(f"{sample_dir()}/documents.parquet")
     rows = {row["doc_id"]: row for row in scores.to_pylist()}
     assert len(rows) == len(scores) == len(docs)
     for expected in sql_rows(WORD_COUNT_SCORES, documents=docs, folds=scores.select(["doc_id", "held_out"])):

@@ -76,7 +76,8 @@ def test_instruction_data_keeps_all_three_limits_and_every_id(scattered):
     members = grouped(rows, "sequence_id", order=["offset"])
     for sequence in rows_of(assemble_sequences(pieces, 7, limits)):
         n_padding = 0 if sequence["n_tokens"].bit_count() == 1 else 96 - sequence["n_tokens"]
-        assert sequence["ids"] == b"".join(row["ids"] for row in members[sequence["sequence_id"]]) + b"\7\0\0\0" * n_padding
+        content = b"".join(row["ids"] for row in members[sequence["sequence_id"]])
+        assert sequence["ids"] == content + b"\7\0\0\0" * n_padding
 
 
 def test_a_pool_that_is_fuller_than_guessed_is_packed_in_portions(spark):

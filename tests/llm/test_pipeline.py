@@ -13,7 +13,8 @@ from tests.llm.corpus import Doc, documents, odd_docs, prose, words
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     chance = random.Random(13)
     clean = [Doc(number, f"Accept cookies\n{prose(chance, 80)}", source=f"site{number % 9}") for number in range(90)]
-    planted = [Doc(100, "12 + 34"), Doc(101, "Accept cookies"), Doc(102, clean[0].text.split("\n")[1].replace(" ", "  "))]
+    respaced = clean[0].text.split("\n")[1].replace(" ", "  ")
+    planted = [Doc(100, "12 + 34"), Doc(101, "Accept cookies"), Doc(102, respaced)]
     docs = documents(spark, [*clean, *planted, *odd_docs()])
     columns, results = docs.columns, []
     for _, step in STAGES:

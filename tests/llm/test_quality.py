@@ -48,7 +48,8 @@ def test_counts_are_exact_and_documents_are_judged_among_their_peers(spark):
     docs += [*junk, *halves, Doc(400, "#x\n#x\n \n \n#x\r\na a a a"), *odd_docs()]
     rows = rows_of(judge_quality(documents(spark, docs)))
 
-    assert Counter((row["doc_id"], *map(row.get, BASE_COLUMNS), row["base_failed"]) for row in rows) == Counter(map(plain_counts, docs))
+    found = [(row["doc_id"], *map(row.get, BASE_COLUMNS), row["base_failed"]) for row in rows]
+    assert Counter(found) == Counter(map(plain_counts, docs))
     assert all(row["kept"] == (not row["base_failed"] and row["doc_id"] not in range(200, 220)) for row in rows)
     assert sum(not row["kept"] and not row["base_failed"] for row in rows) > 15
     assert all(row["distance"] is None for row in rows if row["lang"] != "aa")

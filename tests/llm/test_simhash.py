@@ -43,13 +43,15 @@ def test_groups_and_leaders_equal_brute_force(spark):
     docs += [Doc(None, docs[-1].text), Doc(500, "two words"), Doc(501, "Two\twords"), Doc(502, "one")]
     prints = [plain_fingerprint(doc.text) for doc in docs]
     reach = groups_of(prints, close_pairs(set(prints)))
-    ids = [[doc.doc_id for doc, other in zip(docs, prints) if other in reach[own] and doc.doc_id is not None] for own in prints]
+    named = [(doc.doc_id, own) for doc, own in zip(docs, prints) if doc.doc_id is not None]
+    ids = [[doc_id for doc_id, other in named if other in reach[own]] for own in prints]
     expected = [(doc.doc_id, own, min(others, default=None)) for doc, own, others in zip(docs, prints, ids)]
     assert max(map(len, reach.values())) > 3
 
     table = documents(spark, docs)
     groups = stage(near_duplicate_groups(table))
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()) == Counter(expected)
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
+    assert Counter(found) == Counter(expected)
     kept = keep_leaders(table, groups).collect()
     assert Counter(row.doc_id for row in kept) == Counter({reach[own]: first for _, own, first in expected}.values())
     assert list(kept[0].asDict()) == table.columns
