@@ -180,7 +180,8 @@ class _OpenElements:
 
     def start_formatting(self, element: Element) -> None:
         unended = self.formatting[-1]
-        if len(twins := [each for each in unended if each.attributes == element.attributes and each.tag == element.tag]) > 2:
+        twins = [each for each in unended if each.attributes == element.attributes and each.tag == element.tag]
+        if len(twins) > 2:
             unended.remove(twins[0])
         unended.append(element)
 

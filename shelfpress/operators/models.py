@@ -43,7 +43,7 @@ def _clues() -> Column:
 
 
 def fit_labeller(examples: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``text``: for every ``word``, the label that it has ``predicted`` best and the ``confidence``.
+    """Learn ``label`` from ``text``: for every ``word``, its commonest label as ``predicted``, with a ``confidence``.
 
     One word of a product text usually decides the label and the others are noise, which calls for a decision list
     (Yarowsky, 1994). The model is a table, so neither the words nor the labels are limited in number.
@@ -56,7 +56,7 @@ def fit_labeller(examples: DataFrame) -> DataFrame:
 
 
 def apply_labeller(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the answer of its most confident word; null without a model. The other columns must be a key."""
+    """Replace ``text`` by the answer of its most confident word, if any. The other columns must be a key."""
     others = rows.drop("text").columns
     answers = lookup(rows.select(*others, _clues()), model, ["word"], spread_by=others)
     best = answers.groupBy(*others).agg(F.max(F.struct("confidence", "predicted")).alias("best"))

@@ -82,7 +82,8 @@ def write_category_csv(
 
 def write_named_csv(records: DataFrame, folder: Location) -> None:
     """Write ``csv_records`` as one ``<site>/<category>.csv`` each. Stretches of a category are written side by side."""
-    path, drafts = in_site_folder(F.concat("category", F.lit(".csv"))).alias("file"), scratch_folder(folder.spark, "csv")
+    path = in_site_folder(F.concat("category", F.lit(".csv"))).alias("file")
+    drafts = scratch_folder(folder.spark, "csv")
     lines = records.select(path, "item_pos", F.col("record").alias("line"))
     lines = lines.unionByName(records.select(path, F.col("header").alias("line")).distinct(), allowMissingColumns=True)
     # The header is part 0. Positions may be negative, so the numbers of the other parts are shifted.

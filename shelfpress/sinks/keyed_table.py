@@ -39,14 +39,15 @@ class KeyedTable:
         """The rows as of ``version``, by default the latest; given ``wanted`` key columns, only of their partitions."""
         listed = self._folders(self.next_version() - 1 if version is None else version)
         if wanted is not None and listed:
-            listed = {part: listed.get(f"_part={part}", {}) for (part,) in wanted.select(self._part()).distinct().collect()}
+            parts = wanted.select(self._part()).distinct().collect()
+            listed = {part: listed.get(f"_part={part}", {}) for (part,) in parts}
         stored = self._stored([name for sizes in listed.values() for name in sizes])
         stored = stored if wanted is None else thin_out(stored, wanted, wanted.columns)
         latest = self._merged(stored) if any(len(sizes) > 1 for sizes in listed.values()) else stored
         return latest.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def write(self, version: int, changes: DataFrame, deleted: Column | bool = False) -> None:
-        """Apply ``changes``, one row per key, as the next version unless it exists. ``deleted`` rows remove their key."""
+        """Apply ``changes``, one row per key, as the next version unless it exists. ``deleted`` ones remove a key."""
         if self.has(version):
             return
         listed, name = self._folders(version - 1), f"v{version:08d}"
@@ -93,8 +94,8 @@ class GroupedTable(KeyedTable):
         self.write(version, rows.unionByName(clearings, allowMissingColumns=True), F.isnotnull("_deleted"))
 
     def _merged(self, stored: DataFrame) -> DataFrame:
-        latest, place = stored.groupBy(*self.keys).agg(F.max("_version").alias("_version")), stored.drop(*self.keys).columns[:1]
-        return lookup(stored, latest, latest.columns, place, "inner").select(*stored.columns)
+        latest = stored.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return lookup(stored, latest, latest.columns, stored.drop(*self.keys).columns[:1], "inner")[stored.columns]
 
 
 def _layout(location: Location, version: int) -> dict:

@@ -105,7 +105,8 @@ def test_a_saved_model_scores_new_text_and_never_learns_from_test_rows(spark, cr
 def test_the_rarest_words_decide_among_hundreds_of_labels(spark):
     # Each of 40,000 filler words occurs about twice as often as any word that gives a label away.
     fillers = "array_join(transform(sequence(0, 79), n -> concat('f', pmod(hash(id, n), 40000))), ' ')"
-    rows = spark.range(4000).selectExpr("id", "string(id div 5) AS label", f"concat('w', id div 5, ' ', {fillers}) AS text")
+    text = f"concat('w', id div 5, ' ', {fillers}) AS text"
+    rows = spark.range(4000).selectExpr("id", "string(id div 5) AS label", text)
     model = fit_labeller(rows.where("id % 5 != 0"))
     answers = apply_labeller(model, rows.where("id % 5 = 0")).collect()
     assert model.count() > 40_000 and len(answers) == 800

@@ -45,7 +45,8 @@ def test_decimals_keep_their_written_digits(spark):
     compact |= {'"#2.5"': "#2.5"} | dict.fromkeys(["01.5", "1.", "1.5.5", "[1.5 2.5]", "{1.5: 2}", "1e", "-.5"])
     texts = spark.createDataFrame(zip(compact), ["text"])
     assert dict(texts.select("text", J.as_text(J.parse(F.col("text")))).collect()) == compact
-    assert texts.select(J.type_name(J.parse(F.lit("0.5"))), J.as_string(J.parse(F.lit("0.5")))).first() == ("number", None)
+    half = J.parse(F.lit("0.5"))
+    assert texts.select(J.type_name(half), J.as_string(half)).first() == ("number", None)
 
 
 def test_emoji_survive_in_compact_json_beside_any_escape(spark):

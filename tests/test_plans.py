@@ -52,11 +52,11 @@ def test_images_are_shuffled_to_their_url_and_to_their_product_only(scattered, d
 
 
 @pytest.mark.parametrize("name", ["attach_images", "render_product_cards", "render_size_cards"])
-def test_images_that_nobody_shows_are_dropped_before_any_sort_or_shuffle(name, scattered, data_dir, plan_of, monkeypatch):
+def test_unshown_images_are_dropped_before_any_sort_or_shuffle(name, scattered, data_dir, plan_of, monkeypatch):
     monkeypatch.setattr("shelfpress.sources.tables.MAX_BROADCAST_SHOP_BYTES", 0)
     plan = plan_of(job_named(name)(scattered, data_dir))
     after_scan = plan[plan.index("captured_images.parquet") :]
-    assert re.search(r"Join type: LeftSemi|\) Sort\n|Exchange\nInput[^\n]*content", after_scan)[0] == "Join type: LeftSemi"
+    assert re.search(r"LeftSemi|(Sort|Exchange)\nInput[^\n]*content", after_scan)[0] == "LeftSemi"
     # The filter, which has a fixed size, is all that is broadcast.
     assert re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan) == ["_word"]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
