@@ -29,6 +29,8 @@ from shelfpress.workspace import stage
 END_WORD = ""
 _SLAB_BYTES = 8 << 20
 _WAVE_GROWTH = 6
+# Longer words are left to the join however common they are, so that the head has a bounded size in bytes.
+_HEAD_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def _lexicon(counts: DataFrame, n_ends: int, training: Training) -> Lexicon:
     n_symbols = training.classes * training.class_width
-    n_own, words = n_symbols * 3 // 4, counts.where(F.col("word") != END_WORD)
+    n_own, words = n_symbols * 3 // 4, counts.where(F.octet_length("word").between(1, _HEAD_WORD_BYTES))
     first = words.orderBy(F.desc("count"), "word").limit(n_own - 1)
     head = pa.concat_tables([first.toArrow(), commonest(words, training.head_words).toArrow()])
     head = head.group_by(head.column_names).aggregate([]).sort_by([("count", "descending"), ("word", "ascending")])
@@ -231,7 +233,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return read.drop_columns("symbols").append_column("log_unit", [log_unit]).to_struct_array().combine_chunks()
 
     measured = Measured(docs, measure(F.col("text").cast("string")))
-    rare = measured.rows.select("key", F.explode("rare").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
+    rare = measured.rows.select("key", F.explode("rare").alias("word")).join(model.counts, "word")
     of_rare = rare.select("key", F.lit(1), F.log10(F.col("count") + 1), F.lit(0.0))
     terms = measured.rows.select("key", "n_known", "log_counts", "log_unit", "n_tokens")
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)

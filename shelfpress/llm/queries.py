@@ -25,13 +25,16 @@ N_NEIGHBOURS = 20
 _SPLIT_BYTES = 4 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, shuffled only if it is too small to occupy all cores."""
-    table, cores = Location(spark, f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
-    rows = spark.read.parquet(table.path)
+def read_parquet(table: Location) -> DataFrame:
+    """A table, shuffled only if it is too small to occupy all cores."""
+    rows, cores = table.spark.read.parquet(table.path), table.spark.sparkContext.defaultParallelism
     return rows if table.n_bytes() >= cores * _SPLIT_BYTES else rows.repartition(cores)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(Location(spark, f"{data_dir}/{name}.parquet"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The production vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)

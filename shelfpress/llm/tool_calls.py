@@ -174,7 +174,7 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def chat_records(messages: DataFrame, max_messages: int = 4096) -> DataFrame:
-    """One JSON record per conversation of ``link_tool_calls``, with its counts, its ``errors`` and whether it is ``valid``.
+    """One JSON record per conversation of ``link_tool_calls``, with counts, ``errors`` and whether it is ``valid``.
 
     A conversation of over ``max_messages`` goes on in further rows, numbered by ``part``.
     """

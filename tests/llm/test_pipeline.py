@@ -7,6 +7,7 @@ from collections import Counter
 
 from corpus_pipeline import STAGES, run
 from shelfpress.workspace import stage
+from tests.helpers import stop
 from tests.llm.corpus import Doc, documents, odd_docs, prose, words
 
 
@@ -33,6 +34,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     assert Counter(row.doc_id for row in results[4] if row.start == 0) == mixed
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert run(spark, str(tmp_path)).isEmpty()
+    assert run(spark, str(tmp_path), tmp_path / "out").isEmpty()
+    monkeypatch.setattr("corpus_pipeline.write_table", stop)
+    assert run(spark, str(tmp_path), tmp_path / "out").isEmpty()
