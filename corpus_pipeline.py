@@ -14,10 +14,10 @@ from shelfpress.llm.language_id import UNDETERMINED, identify_languages, learn_l
 from shelfpress.llm.line_dedup import remove_boilerplate
 from shelfpress.llm.mixing import mix_sources, repeating_weights, take_mix
 from shelfpress.llm.packing import pack_documents
-from shelfpress.llm.queries import END_ID, SOURCE_WEIGHTS, read_table, tokenizer_file
+from shelfpress.llm.queries import END_ID, SOURCE_WEIGHTS, read_parquet, read_table, tokenizer_file
 from shelfpress.llm.simhash import keep_leaders, near_duplicate_groups
 from shelfpress.llm.text import WORD
-from shelfpress.workspace import stage
+from shelfpress.workspace import Location, scratch_folder, write_table
 
 
 @keeping_columns
@@ -62,9 +62,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result but the last is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result but the last is written as Parquet and read back.
+
+    They go to shared scratch space, or to a folder per stage in ``output``. A run into an ``output`` that already
+    holds finished stages goes on after them, so each corpus needs an ``output`` of its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir))
+    folder = scratch_folder(spark, "corpus") if output is None else Location(spark, str(output))
+    for name, step in STAGES[:-1]:
+        if not (folder / name / "_SUCCESS").exists():
+            write_table(step(spark, docs, sf_dir), folder / name)
+        docs = read_parquet(folder / name)
     return STAGES[-1][1](spark, docs, sf_dir)
