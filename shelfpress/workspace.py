@@ -100,14 +100,22 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + path
 
 
+def _until_exit(new_folder: Location) -> Location:
+    file_system, path = new_folder._open()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return new_folder
+
+
 def shared_folder(spark: SparkSession) -> Location:
-    """The cluster's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The cluster's checkpoint folder. Only a local session without one gets a temporary one, until it ends."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfpress-"))
+        folder = configured or _until_exit(Location(spark, tempfile.mkdtemp(prefix="shelfpress-"))).path
+        context.setCheckpointDir(folder)
     return Location(spark, configured or context.getCheckpointDir())
 
 
@@ -120,11 +128,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder in shared storage, which is removed when the application ends."""
-    folder = output_folder(spark, None, purpose)
-    file_system, path = folder._open()
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _until_exit(output_folder(spark, None, purpose))
 
 
 def report_folder(folder: Location, site: str) -> Location:
