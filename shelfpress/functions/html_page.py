@@ -91,12 +91,12 @@ def _decode(text: str, in_attribute: bool = False) -> str:
 
 
 class Element:
-    """An element. Its ``nodes`` are elements, texts and, for each comment, None."""
+    """An element. Its ``nodes`` are elements, texts and, for each comment, None. A copy stems from a repair."""
 
-    __slots__ = ("tag", "attributes", "nodes")
+    __slots__ = ("tag", "attributes", "is_copy", "nodes")
 
-    def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag, self.attributes, self.nodes = tag, attributes, []
+    def __init__(self, tag: str, attributes: str = "", is_copy: bool = False) -> None:
+        self.tag, self.attributes, self.is_copy, self.nodes = tag, attributes, is_copy, []
 
     def get(self, name: str) -> str | None:
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes):
@@ -170,7 +170,7 @@ class _OpenElements:
         return next((depth for depth in reversed(self.depths[element.tag]) if self.stack[depth] is element), 0)
 
     def _open_copy(self, element: Element) -> Element:
-        return self.push(self.add(Element(element.tag, element.attributes)))
+        return self.push(self.add(Element(element.tag, element.attributes, is_copy=True)))
 
     def reopen_formatting(self) -> None:
         unended, closed = self.formatting[-1], []
@@ -202,7 +202,7 @@ class _OpenElements:
             for between in (each for each in inner[max(at - 3, 1) : at] if each in unended):
                 unended[(place := unended.index(between) + 1) - 1] = self._open_copy(between)
             block = self.push(self.add(inner[at - 1].nodes.pop()))
-            unended.insert(place, copy := self.push(Element(tag, element.attributes)))
+            unended.insert(place, copy := self.push(Element(tag, element.attributes, is_copy=True)))
             copy.nodes, block.nodes = block.nodes, [copy]
             for each in inner[at + 1 :]:
                 self.push(each)

@@ -102,8 +102,8 @@ def present(selector: Selector) -> Field:
 
 
 def attributes(selector: Selector, name: str) -> Field:
-    """One attribute of every match, in document order; null where an element lacks it."""
-    return Field(_TEXTS, lambda page: [element.get(name) for element in page.select(selector)], selector)
+    """One attribute of every match that the page spells out, in order; null where an element lacks it."""
+    return Field(_TEXTS, lambda page: [each.get(name) for each in page.select(selector) if not each.is_copy], selector)
 
 
 def first_text(selector: Selector) -> Field:
