@@ -57,6 +57,8 @@ def slabs(sizes: np.ndarray, limit: int = SLAB_BYTES) -> Iterator[slice]:
     while start < len(sizes):
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
+        # Arrow's allocator would otherwise hold on to every size of buffer that it has ever needed.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -26,7 +26,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfpress.llm.batches import byte_lengths, offsets_of, share, slabs
 from shelfpress.llm.tokenizing import Encoder
 
-_SLAB_BYTES = 8 << 20
 _PIECE = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "example_id", "start", "length", "loss_tokens", "doc_tokens")),
@@ -65,17 +64,18 @@ def cut_pieces(examples: DataFrame, encoder: Encoder, end_id: int, limits: Limit
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
-            for rows in slabs(byte_lengths(batch["prompt"]) + byte_lengths(batch["text"]), _SLAB_BYTES):
+            for rows in slabs(byte_lengths(batch["prompt"]) + byte_lengths(batch["text"])):
                 slab, pieces = batch[rows], []
                 prompts, texts = (shared.value.encode(slab[name]) for name in ("prompt", "text"))
-                for doc_id, key, prompt, text in zip(slab["doc_id"].to_pylist(), slab["key"].to_pylist(), prompts, texts):
+                doc_ids, keys = (slab[name].to_pylist() for name in ("doc_id", "key"))
+                for doc_id, key, prompt, text in zip(doc_ids, keys, prompts, texts):
                     ids = np.concatenate([prompt, text, end]).astype("<u4", copy=False)
                     # Repeats of a row get ids of their own, which sends them to different pools.
                     example_id = key ^ seen[key]
                     seen[key] += 1
                     for start, stop in _cuts(len(prompt), len(ids), limits):
-                        n_loss = max(stop - max(start, len(prompt)), 0)
-                        pieces.append((doc_id, example_id, start, stop - start, n_loss, len(ids), ids[start:stop].tobytes()))
+                        n_loss, packed = max(stop - max(start, len(prompt)), 0), ids[start:stop].tobytes()
+                        pieces.append((doc_id, example_id, start, stop - start, n_loss, len(ids), packed))
                 yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECE)
 
     keyed = examples.withColumn("key", F.xxhash64("doc_id", "prompt", "text"))

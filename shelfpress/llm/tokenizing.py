@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ class Encoder:
     """Encodes whole texts without special tokens; their spellings in a text are ordinary text.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then
-    encoded once and the latest ``cache_words`` are remembered, which is several times faster and gives the same ids.
+    encoded once and remembered in about ``cache_bytes``, which is several times faster and gives the same ids.
     """
 
-    def __init__(self, definition: str, cache_words: int = 1 << 20):
-        self._definition, self._cache_words = definition, cache_words
+    def __init__(self, definition: str, cache_bytes: int = 40 << 20):
+        self._definition, self._cache_bytes = definition, cache_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _load(self) -> Tokenizer:
@@ -47,28 +47,28 @@ class Encoder:
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer, tokenizer.token_to_id(_SEPARATOR)
 
-    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode_each(self, texts: Iterable[str]) -> list[np.ndarray]:
         calls = (self._setup[0].encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, np.uint32) for encoding in chain.from_iterable(calls)]
+        return [np.array(encoding.ids, np.uint32) for (encoding,) in calls]
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        ids = np.concatenate(
-            self._encode_each(["", *(_SEPARATOR.join([*words[at : at + _WORDS_PER_CALL], ""]) for at in calls)])
-        )
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate(self._encode_each(_SEPARATOR.join([*call, ""]) for call in calls))
         ends = ids == self._setup[1]
         return as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
-    def _remember(self, distinct: pa.Array) -> None:
-        """Move these words and their ids to the front of the cache, in their order."""
+    def _cached(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in the cache. A full cache keeps its older words, which are the frequent ones."""
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+            self._words, self._ids = (held[: len(held) * 3 // 4] for held in (self._words, self._ids))
         wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
+        places = np.full(len(distinct), -1, np.int32)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new = distinct.filter(pa.array(places < 0))
         places[places < 0] = len(self._words) + np.arange(len(new))
-        order = np.concatenate([places, np.flatnonzero(wanted_at < 0)[: self._cache_words]])
-        self._words = pa.concat_arrays([self._words, new]).take(order)
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())]).take(order)
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text; none for null."""
@@ -78,7 +78,7 @@ class Encoder:
         if len(words) == 0:
             return [np.zeros(0, np.uint32)] * len(texts)
         coded = words.dictionary_encode()
-        self._remember(coded.dictionary)
-        ids = self._ids.take(coded.indices)
+        places = self._cached(coded.dictionary)
+        ids = self._ids.take(places).take(coded.indices)
         lengths = run_sums(list_lengths(ids), offsets_of(n_words))
         return np.split(ids.flatten().to_numpy(), np.cumsum(lengths)[:-1])

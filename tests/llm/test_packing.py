@@ -42,7 +42,7 @@ def assert_gapless(pieces: list[dict], limits: Limits) -> None:
 def test_the_word_cache_changes_no_id(name):
     chance, path = random.Random(7), os.path.join(os.environ["TOKENIZER_DIR"], name)
     parts = [*" \t\n\r\x0b\x1f\x85  '.,1İΣßÀéÿ×J̌́😀\x00", "it's", "Word", "kato", " ", "<|endoftext|>"]
-    encoder = Encoder(Path(path).read_text(encoding="utf-8"), cache_words=50)
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"), cache_bytes=3000)
     for _ in range(4):
         texts = [None, *("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(600))]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, path)
