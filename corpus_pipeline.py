@@ -17,7 +17,7 @@ from shelfpress.llm.packing import pack_documents
 from shelfpress.llm.queries import END_ID, SOURCE_WEIGHTS, read_parquet, read_table, tokenizer_file
 from shelfpress.llm.simhash import keep_leaders, near_duplicate_groups
 from shelfpress.llm.text import WORD
-from shelfpress.workspace import Location, scratch_folder, write_table
+from shelfpress.workspace import Location, scratch_folder
 
 
 @keeping_columns
@@ -71,7 +71,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_folder(spark, "corpus") if output is None else Location(spark, str(output))
     for name, step in STAGES[:-1]:
-        if not (folder / name / "_SUCCESS").exists():
-            write_table(step(spark, docs, sf_dir), folder / name)
-        docs = read_parquet(folder / name)
+        finished = folder / f"{name}.finished"
+        if not finished.read_note():
+            attempt = folder.new_child(name)
+            step(spark, docs, sf_dir).write.parquet(attempt.path)
+            finished.write_note(attempt.name)
+        docs = read_parquet(folder / finished.read_note())
     return STAGES[-1][1](spark, docs, sf_dir)
