@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpress.functions.names import ENCODED_NAMES, stand_in_name
 from shelfpress.schemas import CATEGORY_KEY, PRODUCTS
 from shelfpress.session import shuffle_width
-from shelfpress.workspace import LARGE_ROWS, Location, write_table
+from shelfpress.workspace import LARGE_ROWS, Location, keep_until_exit
 
 _FULL_NAME = "full_category"
 _UNFINISHED = "unfinished"
@@ -81,17 +81,19 @@ class CategoryTable:
         if is_new or self.folder_per_category:
             self._write(rows, is_new)
         else:
-            write_table(rows.unionByName(self._other_categories(rows)), self._beside("swap"))
-            self._beside("swap-state").write_note(_UNFINISHED)
+            saved = self._swaps().new_child("sites")
+            rows.unionByName(self._other_categories(rows)).write.parquet(saved.path)
+            (self._swaps() / _UNFINISHED).write_note(saved.name)
             self._finish_swap()
+            keep_until_exit(saved)
 
-    def _beside(self, ending: str) -> Location:
-        return Location(self.location.spark, f"{self.location.path}.{ending}")
+    def _swaps(self) -> Location:
+        return Location(self.location.spark, f"{self.location.path}.swaps")
 
     def _finish_swap(self) -> None:
-        if not self.folder_per_category and self._beside("swap-state").read_note() == _UNFINISHED:
-            self._write(self.location.spark.read.schema(self.schema).parquet(self._beside("swap").path), is_new=False)
-            self._beside("swap-state").write_note("finished")
+        if not self.folder_per_category and (name := (self._swaps() / _UNFINISHED).read_note()):
+            self._write(self.location.spark.read.schema(self.schema).parquet((self._swaps() / name).path), is_new=False)
+            (self._swaps() / _UNFINISHED).write_note("")
 
     def _write(self, rows: DataFrame, is_new: bool) -> None:
         category = F.col("category")

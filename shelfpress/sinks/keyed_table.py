@@ -51,7 +51,7 @@ class KeyedTable:
         if self.has(version):
             return
         listed, name = self._folders(version - 1), f"v{version:08d}"
-        self._add(changes.withColumns({"_deleted": F.lit(deleted), "_version": F.lit(version)}), f"{name}/new", listed)
+        self._add(changes.withColumns({"_deleted": F.lit(deleted), "_version": F.lit(version)}), name, listed)
         merging = []
         for sizes in (sizes for sizes in listed.values() if len(sizes) > self.max_folders):
             newest = [sizes.popitem(), sizes.popitem()]
@@ -59,7 +59,7 @@ class KeyedTable:
                 newest.append(sizes.popitem())
             merging += dict(newest)
         if merging:
-            self._add(self._merged(self._stored(merging)), f"{name}/merged", listed)
+            self._add(self._merged(self._stored(merging)), name, listed)
         layout = {"keys": list(self.keys), "schema": self.schema, "grouped": isinstance(self, GroupedTable)}
         (self.location / f"{name}/_layout").write_note(json.dumps({**layout, "folders": listed}))
         (self.location / f"{name}/_SUCCESS").write_note("")
@@ -72,9 +72,9 @@ class KeyedTable:
 
     def _add(self, rows: DataFrame, name: str, listed: dict[str, dict[str, int]]) -> None:
         writer = rows.withColumn("_part", self._part()).hint("rebalance", "_part").write.partitionBy("_part")
-        writer.mode("overwrite").options(**LARGE_ROWS).parquet((folder := self.location / name).path)
+        writer.options(**LARGE_ROWS).parquet((folder := (self.location / name).new_child("rows")).path)
         for part in (part for part in folder.children() if part.startswith("_part=")):
-            listed.setdefault(part, {})[f"{name}/{part}"] = (folder / part).n_bytes()
+            listed.setdefault(part, {})[f"{name}/{folder.name}/{part}"] = (folder / part).n_bytes()
 
     def _stored(self, names: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")

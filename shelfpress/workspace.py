@@ -38,6 +38,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
+    def new_child(self, purpose: str) -> Location:
+        """A folder in this one under a name that nothing has, so that writing it replaces nothing."""
+        return replace(self / f"{purpose}-{uuid.uuid4().hex}", fresh=True)
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -100,7 +108,10 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + path
 
 
-def _until_exit(new_folder: Location) -> Location:
+def keep_until_exit(new_folder: Location) -> Location:
+    """Have a folder that this run created removed when the application ends. Any other folder is refused."""
+    if not new_folder.fresh:
+        raise ValueError(f"{new_folder.path} was not created by this run, so it is not removed.")
     file_system, path = new_folder._open()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
@@ -114,7 +125,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if context.getCheckpointDir() is None:
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = configured or _until_exit(Location(spark, tempfile.mkdtemp(prefix="shelfpress-"))).path
+        folder = configured or keep_until_exit(Location(spark, tempfile.mkdtemp(prefix="shelfpress-"), fresh=True)).path
         context.setCheckpointDir(folder)
     return Location(spark, configured or context.getCheckpointDir())
 
@@ -123,12 +134,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Location
     """The folder that the caller chose, or else a new one for this run of ``job``."""
     if output is not None:
         return Location(spark, str(output))
-    return replace(shared_folder(spark) / f"{job}-{uuid.uuid4().hex}", fresh=True)
+    return shared_folder(spark).new_child(job)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder in shared storage, which is removed when the application ends."""
-    return _until_exit(output_folder(spark, None, purpose))
+    return keep_until_exit(output_folder(spark, None, purpose))
 
 
 def report_folder(folder: Location, site: str) -> Location:

@@ -309,8 +309,8 @@ def test_small_changes_read_only_their_partition_and_leave_its_bulk_unwritten(sp
         table.write(version, spark.createDataFrame([change], table.schema), deleted=F.isnull("value"))
     rows = table.read(wanted=spark.range(10_001, 10_003).toDF("key"))
     assert rows.collect() == [(10_001, 7)] and table.read().count() == 29_999
-    folders = {"/".join(name.split("/")[-4:-1]) for name in rows.inputFiles()}
-    assert folders == {"v00000000/new/_part=1", "v00000002/merged/_part=1"}
+    folders = {tuple(name.split("/")[-4::2]) for name in rows.inputFiles()}
+    assert folders == {("v00000000", "_part=1"), ("v00000002", "_part=1")}
 
 
 def test_a_grouped_table_replaces_whole_groups_through_merges(spark, tmp_path):
