@@ -78,7 +78,7 @@ class Block:
     """
 
     def __init__(self, rows: pa.Table):
-        lists, vectors = (rows.filter(rows[name].is_valid()).sort_by("node") for name in ("members", "packed"))
+        lists, vectors = (rows.filter(rows[name].is_valid()).sort_by("node") for name in ("n_fresh", "packed"))
         self.nodes, self.vectors, self.floors = vectors["node"].to_numpy(), _matrix(vectors), vectors["floor"].to_numpy()
         self.centres, self.n_fresh = lists["node"].to_numpy(), lists["n_fresh"].to_numpy()
         sizes = list_lengths(lists["members"])

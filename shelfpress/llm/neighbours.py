@@ -119,7 +119,8 @@ def _blocks(graph: DataFrame, n_blocks: int, degree: int, seed: int) -> DataFram
     lists = stage(joined.select(block, "node", members.alias("members"), F.size(fresh).alias("n_fresh")))
     needed = lists.select("block", F.explode(F.array_append("members", F.col("node"))).alias("node")).distinct()
     vectors = needed.join(graph.select("node", "packed", _floor(degree)), "node")
-    return lists.unionByName(vectors, allowMissingColumns=True)
+    # Spark takes quadratic time to hand a run of null lists to Python, but not a run of empty ones.
+    return lists.unionByName(vectors.withColumn("members", F.array().cast("array<long>")), allowMissingColumns=True)
 
 
 def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent()) -> NeighbourGraph:
