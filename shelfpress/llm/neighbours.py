@@ -134,7 +134,8 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     sizes = usable.agg(F.count_distinct(F.xxhash64("vector")), F.max(F.size("vector")), F.max(_largest_component()))
     n_nodes, dimensions, scale = (value or 1 for value in sizes.first())
     block_nodes = min(descent.block_nodes, max(descent.block_bytes // (8 * degree * dimensions), 64))
-    n_blocks = math.ceil(n_nodes / block_nodes)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_nodes / block_nodes), min(cores, n_nodes // _START_GROUP))
 
     ranked = usable.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
     distinct = ranked.where(F.col("turn") <= max_results + 1).groupBy("vector").agg(F.collect_list("vec_id").alias("ids"))
