@@ -67,8 +67,9 @@ def _offers(nodes: np.ndarray, parts: Iterable[Links], limit: int) -> pa.Table:
     return pa.table({"node": nodes, "links": lists}).filter(pa.array(list_lengths(lists) > 0))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["packed"].to_numpy()), np.float32).reshape(len(rows), -1)
+def unpack(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``packed`` vectors of some rows as a matrix."""
+    return np.frombuffer(b"".join(rows["packed"].to_numpy(zero_copy_only=False)), np.float32).reshape(len(rows), -1)
 
 
 class Block:
@@ -79,7 +80,7 @@ class Block:
 
     def __init__(self, rows: pa.Table):
         lists, vectors = (rows.filter(rows[name].is_valid()).sort_by("node") for name in ("n_fresh", "packed"))
-        self.nodes, self.vectors, self.floors = vectors["node"].to_numpy(), _matrix(vectors), vectors["floor"].to_numpy()
+        self.nodes, self.vectors, self.floors = vectors["node"].to_numpy(), unpack(vectors), vectors["floor"].to_numpy()
         self.centres, self.n_fresh = lists["node"].to_numpy(), lists["n_fresh"].to_numpy()
         sizes = list_lengths(lists["members"])
         self.filled = np.arange(sizes.max() + 1) < sizes[:, None]
@@ -94,7 +95,7 @@ class Block:
 def first_links(group: pa.Table, limit: int) -> pa.Table:
     """Offer each node of a small random group its nearest in that group."""
     group = group.sort_by("node")
-    nodes, vectors = group["node"].to_numpy(), _matrix(group)
+    nodes, vectors = group["node"].to_numpy(), unpack(group)
     scores, n_kept = vectors @ vectors.T, min(limit, len(nodes) - 1)
     np.fill_diagonal(scores, -np.inf)
     rows, columns = np.repeat(np.arange(len(nodes)), n_kept), np.argpartition(-scores, n_kept)[:, :n_kept].ravel()
@@ -113,7 +114,8 @@ def introduce_neighbours(rows: pa.Table, limit: int) -> pa.Table:
             better = np.flatnonzero(scores > np.where(filled, block.floors[members], np.inf)[:, :, None])
             centre, one, other = np.unravel_index(better, scores.shape)
             new = (one != other) & filled[centre, other] & (np.minimum(one, other) < block.n_fresh[step][centre])
-            yield Links.found(members[centre, one], block.nodes[members[centre, other]], scores.ravel()[better]).take(new)
+            offered = block.nodes[members[centre, other]]
+            yield Links.found(members[centre, one], offered, scores.ravel()[better]).take(new)
 
     return _offers(block.nodes, introductions(), limit)
 
@@ -123,7 +125,7 @@ def visit(requests: pa.Table, rows: pa.Table, limit: int) -> pa.Table:
     queries = requests["node"].to_numpy()
     if not len(requests) or not len(rows):
         return _offers(queries, [], limit)
-    block, vectors, floors = Block(rows), _matrix(requests), requests["floor"].to_numpy()
+    block, vectors, floors = Block(rows), unpack(requests), requests["floor"].to_numpy()
     centres, exists = find(block.centres, requests["visits"].combine_chunks().flatten().to_numpy())
     centres, askers = centres[exists], np.repeat(np.arange(len(requests)), list_lengths(requests["visits"]))[exists]
 

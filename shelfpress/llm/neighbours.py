@@ -2,7 +2,8 @@
 
 NN-descent starts from random groups. Each pass joins every node to its neighbours, compares those with each other,
 and joins the better links back to their owners. A query keeps a beam of the best nodes it has seen and visits their
-neighbours, one join per hop, until the beam stops changing.
+neighbours, one join per hop, until the beam stops changing. A few queries are also held against every node, and the
+beam is widened if they show that too much was missed.
 
 Equal vectors are one node. The nodes are dealt into blocks of bounded size, and a vector travels once to each block
 that needs it. Every pass and hop is written to shared storage.
@@ -10,7 +11,9 @@ that needs it. Every pass and hop is written to shared storage.
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.llm.batches import list_lengths
-from shelfpress.llm.link_lists import LINKS, OFFERS, accept_offers, first_links, introduce_neighbours, visit
+from shelfpress.llm.link_lists import LINKS, OFFERS, accept_offers, first_links, introduce_neighbours, unpack, visit
 from shelfpress.operators.lookup import lookup
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 _START_GROUP = 1024
 _ENTRY_NODES = 4
-_MERGED_LINKS = 1 << 18
+_ROUNDING = 1e-5
+_MERGED_LINKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,19 @@ class Descent:
     block_bytes: int = 160 << 20
 
 
+@dataclass(frozen=True)
+class Walk:
+    """A query keeps its best ``beam`` nodes. Recall is measured on ``probe_queries`` random queries; while it is under
+    ``min_recall``, the beam is doubled up to ``max_beam``. A task serves about ``task_queries`` at most.
+    """
+
+    beam: int = 256
+    max_beam: int = 4096
+    min_recall: float = 0.93
+    probe_queries: int = 256
+    task_queries: int = 1 << 15
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """``nodes`` has each ``node``'s ``vector`` and ``ids``; ``links`` has its ``packed`` vector and its ``links``."""
@@ -71,7 +90,8 @@ def _packed(dimensions: int, scale: Column) -> Column:
     def pack(vectors: pa.Array, scales: pa.Array) -> pa.Array:
         matrix = np.zeros((len(vectors), dimensions))
         matrix[np.arange(dimensions) < list_lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
-        return pa.array([row.tobytes() for row in (matrix / scales.to_numpy()[:, None]).astype(np.float32)], pa.binary())
+        scaled = (matrix / scales.to_numpy()[:, None]).astype(np.float32)
+        return pa.array([row.tobytes() for row in scaled], pa.binary())
 
     return pack(F.slice("vector", 1, dimensions), scale).alias("packed")
 
@@ -94,13 +114,12 @@ def _n_fresh(rows: DataFrame) -> int:
 
 
 def _accepted(rows: DataFrame, offers: DataFrame, n_rows: int, limit: int) -> DataFrame:
-    def grouped(side: DataFrame):
-        return side.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(n_rows * limit // _MERGED_LINKS + 1))).groupBy("part")
-
     def accept(own: pa.Table, offered: pa.Table) -> pa.Table:
         return accept_offers(own, offered, limit)
 
-    return stage(grouped(rows).cogroup(grouped(offers)).applyInArrow(accept, f"node long, packed binary, links {LINKS}"))
+    part = F.pmod(F.xxhash64("node"), F.lit(n_rows * limit // _MERGED_LINKS + 1))
+    owners, offering = (side.withColumn("part", part).groupBy("part") for side in (rows, offers))
+    return stage(owners.cogroup(offering).applyInArrow(accept, f"node long, packed binary, links {LINKS}"))
 
 
 def _blocks(graph: DataFrame, n_blocks: int, degree: int, seed: int) -> DataFrame:
@@ -138,7 +157,8 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     n_blocks = max(math.ceil(n_nodes / block_nodes), min(cores, n_nodes // _START_GROUP))
 
     ranked = usable.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
-    distinct = ranked.where(F.col("turn") <= max_results + 1).groupBy("vector").agg(F.collect_list("vec_id").alias("ids"))
+    ids = F.collect_list("vec_id").alias("ids")
+    distinct = ranked.where(F.col("turn") <= max_results + 1).groupBy("vector").agg(ids)
     block = F.pmod(F.xxhash64("vector"), F.lit(n_blocks))
     slot = F.row_number().over(Window.partitionBy(block).orderBy(F.xxhash64("vector"), "vector")).cast("long") - 1
     numbered = distinct.withColumn("node", slot * n_blocks + block)
@@ -178,47 +198,77 @@ def _sightings(requests: DataFrame, blocks: DataFrame, beam: int, n_queries: int
     copies = blocks.join(crowded, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
     spread = lookup(requests, crowded, ["block"], ["node"]).withColumn("copy", F.pmod(F.xxhash64("node"), "n_copies"))
     in_place = served(spread.where(F.isnull("copy")), blocks, "block")
-    return in_place.union(served(spread.where(F.isnotnull("copy")), copies, "block", "copy"))
+    return in_place.union(served(spread.where(F.isnotnull("copy")), copies.drop("n_copies"), "block", "copy"))
 
 
-def _walk(graph: NeighbourGraph, starts: DataFrame, beam: int, task_queries: int) -> DataFrame:
+def _beams(graph: NeighbourGraph, blocks: DataFrame, starts: DataFrame, beam: int, task_queries: int) -> DataFrame:
     """The final beam of each row of ``starts``, which names the nodes that it ``visits`` first."""
-    blocks = stage(_blocks(graph.links, graph.n_blocks, graph.degree, seed=-1))
-    blocks = blocks.repartition(shuffle_width(starts.sparkSession), "block").sortWithinPartitions("block").persist()
     block = F.explode(F.array_distinct(F.transform("visits", lambda node: node % graph.n_blocks)))
     in_block = F.filter("visits", lambda node: node % graph.n_blocks == F.col("block"))
-
     n_queries, beams = starts.count(), _unlinked(starts)
     moves = starts.select("node", "packed", F.lit(-math.inf).cast("float").alias("floor"), "visits")
     while True:
         requests = moves.withColumn("block", block).withColumn("visits", in_block)
         beams = _accepted(beams, _sightings(requests, blocks, beam, n_queries, task_queries), n_queries, beam)
         if not _n_fresh(beams):
-            blocks.unpersist()
             return beams
         moves = beams.select("node", "packed", _floor(beam), _fresh("links").alias("visits"))
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 96, task_queries: int = 1 << 15) -> DataFrame:
+def _true_floors(graph: NeighbourGraph, probes: pa.Table, limit: int) -> DataFrame:
+    """By brute force, for each probe's ``node``: the ``least`` of its ``n_best`` scores, which are up to ``limit``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.zeros((len(probes), 0), np.float32)
+        for batch in batches if len(probes) else ():
+            best = np.sort(np.hstack([best, unpack(probes) @ unpack(batch).T]))[:, -limit:]
+        yield pa.record_batch({"node": np.repeat(probes["node"].to_numpy(), best.shape[1]), "score": best.ravel()})
+
+    scores = graph.links.select("packed").mapInArrow(compare, "node long, score float")
+    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"))))
+    best = ranked.where(F.col("rank") <= limit).groupBy("node")
+    return best.agg(F.count("*").alias("n_best"), F.min("score").alias("least"))
+
+
+def _good_beams(graph: NeighbourGraph, starts: DataFrame, limit: int, walk: Walk) -> tuple[DataFrame, float]:
+    """Beams that hold enough of their queries' best ``limit`` nodes, and the share of those that the probes found."""
+    blocks = stage(_blocks(graph.links, graph.n_blocks, graph.degree, seed=-1))
+    blocks = blocks.repartition(shuffle_width(starts.sparkSession), "block").sortWithinPartitions("block").persist()
+    probes = starts.orderBy(F.xxhash64("query_id")).select("node", "packed").limit(walk.probe_queries).toArrow()
+    truth = F.broadcast(stage(_true_floors(graph, probes, limit)))
+    good = F.filter("links.score", lambda score: score >= F.col("least") - _ROUNDING * F.abs("least"))
+    share, beam = F.avg(F.least(F.size(good), "n_best") / F.col("n_best")), max(walk.beam, limit)
+    while True:
+        beams = _beams(graph, blocks, starts, beam, walk.task_queries)
+        (recall,) = beams.join(truth, "node").agg(F.coalesce(share, F.lit(1.0))).first()
+        if recall >= walk.min_recall or 2 * beam > walk.max_beam:
+            blocks.unpersist()
+            return beams, recall
+        logger.info("A beam of %d has recall %.3f, so it is doubled.", beam, recall)
+        beam *= 2
+
+
+def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk()) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    A wider ``beam`` finds more of the true neighbours and costs more. A query never finds its own ``vec_id``, ties go
-    to the smaller id, and there are fewer than ``k`` results only if fewer rows can be reached. Queries follow the rules of
+    Every row also has the ``recall`` that was measured. A query never finds its own ``vec_id``, ties go to the smaller
+    id, and there are fewer than ``k`` results only if fewer rows can be reached. Queries follow the rules of
     ``build_graph`` for odd rows, and an empty table on either side gives an empty result.
     """
-    if not 0 < k <= graph.max_results or beam <= k:
-        raise ValueError(f"k must be between 1 and {graph.max_results}, and less than the beam.")
+    if not 0 < k <= graph.max_results:
+        raise ValueError(f"This graph serves from 1 to {graph.max_results} results.")
     asked = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
     # A query enters at a few nodes of a random block and, if its vector is in the graph, there too.
     located = lookup(asked, graph.nodes.select("vector", F.col("node").alias("home")), ["vector"], ["query_id"])
-    entries = (F.pmod(F.xxhash64("query_id"), F.lit(graph.n_blocks)) + slot * graph.n_blocks for slot in range(_ENTRY_NODES))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(graph.n_blocks))
+    entries = (block + slot * graph.n_blocks for slot in range(_ENTRY_NODES))
     visits, packed = F.array_compact(F.array("home", *entries)), _packed(graph.dimensions, _largest_component())
     starts = stage(located.select("*", F.monotonically_increasing_id().alias("node"), packed, visits.alias("visits")))
 
     # Whatever single precision could have put in the wrong order is scored again in double precision.
-    least = _floor(k + 1) - 1e-5 * graph.dimensions
-    beams = _walk(graph, starts, beam, task_queries).join(starts.select("node", "query_id", "vector"), "node")
-    finalists = beams.select(
+    least = F.col("floor") - _ROUNDING * graph.dimensions
+    beams, recall = _good_beams(graph, starts, k + 1, walk)
+    finalists = beams.select("node", "links", _floor(k + 1)).join(starts, "node").select(
         F.col("node").alias("query"),
         "query_id",
         F.col("vector").alias("wanted"),
@@ -229,4 +279,5 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 96, ta
     scored = lookup(finalists, graph.nodes, ["node"], ["query"], "inner").withColumn("score", score)
     found = scored.withColumn("vec_id", F.explode("ids")).where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", F.lit(recall).alias("recall"))
+    return ranked.where(F.col("rank") <= k)
