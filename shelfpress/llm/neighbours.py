@@ -179,6 +179,8 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
             break
         offers = _blocks(graph, n_blocks, degree, number).groupBy("block").applyInArrow(introduce, OFFERS)
         graph = _accepted(graph, offers, n_nodes, degree)
+    else:
+        logger.warning("The neighbour graph may still have been changing after max_passes=%d.", descent.max_passes)
     return NeighbourGraph(nodes.drop("packed"), graph, n_blocks, dimensions, degree, max_results)
 
 
@@ -268,6 +270,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk(
     # Whatever single precision could have put in the wrong order is scored again in double precision.
     least = F.col("floor") - _ROUNDING * graph.dimensions
     beams, recall = _good_beams(graph, starts, k + 1, walk)
+    if recall < walk.min_recall:
+        logger.warning("Recall is only %.3f within max_beam=%d.", recall, walk.max_beam)
     finalists = beams.select("node", "links", _floor(k + 1)).join(starts, "node").select(
         F.col("node").alias("query"),
         "query_id",

@@ -11,6 +11,7 @@ scale a feature so that a difference of one is too small to matter.
 
 from __future__ import annotations
 
+import logging
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from shelfpress.llm.frames import attach, once
 from shelfpress.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 _RINGS_PER_DOUBLING = 16
 _TOLERANCE = 0.01
 
@@ -94,7 +97,7 @@ def fit_groups(points: DataFrame, size: int, support: float, max_steps: int) ->
     """The robust ``centre`` and ``precision`` of each ``group`` of ``points``, which have a ``key`` and a vector ``x``.
 
     The tightest part is the share ``support`` of a group. Its covariance is scaled up to that of a whole normal
-    population. Steps end when no determinant falls by another hundredth, or after ``max_steps``.
+    population. Steps end when no determinant falls by another hundredth, or with a warning after ``max_steps``.
     """
     edge = chi_square_quantile(support, size)
     moments = _Moments(size, support / _cube_root_law(size + 2).cdf((edge / (size + 2)) ** (1 / 3)))
@@ -117,5 +120,7 @@ def fit_groups(points: DataFrame, size: int, support: float, max_steps: int) ->
         models = stage(moments.estimates(sums).join(before, ["group", "start"]).hint("rebalance"))
         if models.where(F.col("log_det") < F.col("before") - _TOLERANCE).isEmpty():
             break
+    else:
+        logger.warning("Some covariance determinants were still falling after max_steps=%d.", max_steps)
     best = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
     return stage(models.groupBy("group").agg(best).select("group", "best.centre", "best.precision"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from corpus_pipeline import STAGES, run
+from shelfpress.session import together
 from shelfpress.workspace import stage
 from tests.helpers import stop
 from tests.llm.corpus import Doc, documents, odd_docs, prose, words
@@ -34,6 +35,17 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     assert Counter(row.doc_id for row in results[4] if row.start == 0) == mixed
 
 
+def test_later_stages_cope_with_odd_rows_that_the_first_would_drop(spark):
+    docs = documents(spark, odd_docs())
+    steps = (lambda step=step: step(spark, docs, "unused").collect() for _, step in STAGES[1:])
+    stripped, distinct, mixed, pieces = together(spark, *steps)
+    assert Counter(row[:5] for row in stripped) == Counter(odd_docs())
+    worded = {doc.text for doc in odd_docs() if words(doc.text)}
+    assert Counter(row.text for row in distinct) == Counter([None, *worded])
+    assert mixed and all(words(row.text) for row in mixed)
+    assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(doc.doc_id for doc in odd_docs())
+
+
 def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path), tmp_path / "out").isEmpty()
