@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but the last return
-the columns that they were given. Every stage accepts nulls in any column, repeated rows and an empty table.
+the columns that they were given, whatever extra ones are called. Every stage reads whole texts, gives an empty table
+for an empty one, and treats a null ``doc_id`` or ``source`` as a value like any other.
 """
 
 from __future__ import annotations
@@ -22,14 +23,21 @@ from shelfpress.workspace import Location, scratch_folder
 
 @keeping_columns
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are clearly in none of the labelled languages, and fill in missing labels."""
+    """Drop the documents that are clearly in none of the labelled languages, and fill in missing labels.
+
+    Null, empty and letterless texts go, and so does a text on which two languages tie. Repeated rows share their
+    fate. If no row has a label, every text with a letter stays.
+    """
     accepted = identify_languages(docs, learn_languages(docs)).where("accepted")
     return accepted.withColumn("lang", F.coalesce("lang", F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))))
 
 
 @keeping_columns
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many sources share, and drop the documents that this leaves without a word."""
+    """Cut out the lines that many sources share, and drop the documents that this leaves without a word.
+
+    Null and empty texts and repeated rows stay. ``n_chars`` is counted anew where the text changes.
+    """
     changed = F.size("removed_lines") > 0
     cleaned = remove_boilerplate(docs).where(~changed | F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
@@ -37,18 +45,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays, and equal ids go by a hash of the text. Texts without words form one group.
+    """
     return keep_leaders(docs, near_duplicate_groups(docs))
 
 
 @keeping_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from never to three times, under its own id."""
+    """Each document as often as the mix takes it, from never to three times, under its own id.
+
+    Texts without words are never taken. Repeated rows are taken equally often, and ties go by a seeded hash.
+    """
     return take_mix(mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, each with its ids and its place in a sequence of 4,096 tokens."""
+    """The pieces of all documents, each with its ids and its place in a sequence of 4,096 tokens.
+
+    A null or empty text is the end id alone, a long one is cut, and a repeated row is packed again.
+    """
     pieces = pack_documents(docs, tokenizer_file(), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
