@@ -97,8 +97,12 @@ def publish_catalog(
     """
     tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "publish_catalog")
     records = load_records(tables, csv_folder)
-    write_table(problems_in(records), report_folder(folder, site) / "quarantine")
-    return _publish(chunk_products(products_in(records), chunking), tables, folder, labels, return_html)
+    chunked, _ = together(
+        spark,
+        lambda: chunk_products(products_in(records), chunking),
+        lambda: write_table(problems_in(records), report_folder(folder, site) / "quarantine"),
+    )
+    return _publish(chunked, tables, folder, labels, return_html)
 
 
 def publish_stored_products(
