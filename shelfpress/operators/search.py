@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY
 PRODUCT_TYPE = "PRODUCT"
 DEFAULT_HIT_LIMIT = 1000
 HIT_FIELDS = ["style_ref", "color", "title", "subtitle", "products", "size"]
+_SERVICE_ORDER = ["sort_rank", "record_id"]
 
 
 def indexed_products(index: DataFrame) -> DataFrame:
@@ -23,11 +26,22 @@ def indexed_products(index: DataFrame) -> DataFrame:
     return index.where(F.col("type") == PRODUCT_TYPE)
 
 
-def match_targets(index: DataFrame, targets: DataFrame) -> DataFrame:
+def _within_default_limit(targets: DataFrame) -> bool:
+    return targets.where(F.col("hit_limit") > DEFAULT_HIT_LIMIT).isEmpty()
+
+
+def _leading(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's rows up to the default limit, with their ``place`` from 1."""
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*_SERVICE_ORDER)))
+    return placed.where(F.col("place") <= DEFAULT_HIT_LIMIT)
+
+
+def match_targets(index: DataFrame, targets: DataFrame, only_hits: bool = False) -> DataFrame:
     """One row per JSON target and indexed product that share a namespace.
 
     Both lists are unnested and joined on site and namespace, so a record meets only the targets that want
-    it, however many its shop has.
+    it, however many its shop has. For ``only_hits``, records too far down their namespace to be anybody's hit are
+    dropped first, so that many targets on one namespace do not each meet all its records.
     """
     namespace = F.explode(F.array_distinct("namespaces")).alias("namespace")
     hit_limit = F.coalesce("hit_limit", F.lit(DEFAULT_HIT_LIMIT)).alias("hit_limit")
@@ -35,6 +49,8 @@ def match_targets(index: DataFrame, targets: DataFrame) -> DataFrame:
     offered = indexed_products(index).select(
         "site", "record_id", "sort_rank", F.col("color.group").alias("colour_group"), namespace
     )
+    if only_hits and _within_default_limit(targets):
+        offered = _leading(offered, ["site", "namespace"]).drop("place")
     matches = lookup(offered, wanted, ["site", "namespace"], spread_by=["record_id"], how="inner")
     return matches.drop("namespace").distinct()
 
@@ -45,19 +61,18 @@ def first_matches(matches: DataFrame, targets: DataFrame) -> DataFrame:
     Up to the default limit, Spark keeps each task's best before it shuffles. It does not for greater limits,
     so if a target has one, all matches are ranked in blocks instead.
     """
-    order, narrow = ["sort_rank", "record_id"], matches.drop("colour_group")
-    if targets.where(F.col("hit_limit") > DEFAULT_HIT_LIMIT).isEmpty():
-        placed = narrow.withColumn("place", F.row_number().over(Window.partitionBy(*CATEGORY_KEY).orderBy(*order)))
-        ranked = placed.where(F.col("place") <= DEFAULT_HIT_LIMIT).withColumn("rank", F.col("place").cast("long") - 1)
+    narrow = matches.drop("colour_group")
+    if _within_default_limit(targets):
+        ranked = _leading(narrow, CATEGORY_KEY).withColumn("rank", F.col("place").cast("long") - 1)
     else:
-        ranked = number_rows(narrow, CATEGORY_KEY, order)
+        ranked = number_rows(narrow, CATEGORY_KEY, _SERVICE_ORDER)
     kept = ranked.where(F.col("rank") < F.col("hit_limit"))
     return kept.select(*CATEGORY_KEY, F.col("rank").alias("item_pos"), "record_id")
 
 
 def search(index: DataFrame, targets: DataFrame) -> DataFrame:
     """The hits of every target. Only ids are ranked; the wide fields are fetched for the winners."""
-    winners = first_matches(match_targets(index, targets), targets)
+    winners = first_matches(match_targets(index, targets, only_hits=True), targets)
     return winners.join(index.select("record_id", *HIT_FIELDS), "record_id")
 
 

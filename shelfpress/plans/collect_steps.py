@@ -182,7 +182,7 @@ def limit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index records that also fall within the category's hit limit, with their places."""
     tables = Tables(spark, data_dir)
     targets = read_targets(tables)
-    return first_matches(match_targets(tables["product_index"], targets), targets)
+    return first_matches(match_targets(tables["product_index"], targets, only_hits=True), targets)
 
 
 def hit_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfpress.operators import graph, lookup, similarity
 from shelfpress.operators.chunks import assign_chunks
 from shelfpress.operators.ordering import number_rows, number_runs
-from shelfpress.operators.search import first_matches
+from shelfpress.operators.search import first_matches, match_targets
 from shelfpress.operators.similarity import near_texts, similar_word_sets
 from shelfpress.settings import Chunking
 from tests.brute_force import edit_distance
@@ -179,3 +179,14 @@ def test_hit_limits_on_both_sides_of_the_default(scattered, hit_limit):
     matches = scattered.range(1500).selectExpr(*columns)
     kept = first_matches(matches, targets=matches.limit(1)).select("item_pos", "record_id")
     assert sorted(kept.collect()) == list(enumerate([*range(0, 1500, 2), *range(1, 1500, 2)]))[:hit_limit]
+
+
+def test_targets_that_share_a_namespace_meet_only_its_possible_hits(scattered):
+    record = ("id record_id", "-id sort_rank", "array(string(id % 2)) namespaces", "named_struct('group', '') color")
+    index = scattered.range(5000).selectExpr("'beta' site", "'PRODUCT' type", *record)
+    target = ("string(id) category", "array('0', '1') namespaces", "1000 hit_limit")
+    targets = scattered.range(3).selectExpr("'beta' site", "'json' kind", *target)
+    matches = match_targets(index, targets, only_hits=True)
+    assert matches.count() == 3 * 2 * 1000
+    hits = first_matches(matches, targets).select("item_pos", "record_id").collect()
+    assert Counter(hits) == Counter([*enumerate(range(4999, 3999, -1))] * 3)
