@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 _START_GROUP = 1024
 _ENTRY_NODES = 4
 _ROUNDING = 1e-5
+# Products of components up to this stay finite in single precision.
+_VAST = 1e15
 _MERGED_LINKS = 1 << 17
 
 
@@ -84,7 +86,7 @@ def _largest_component() -> Column:
 
 
 def _packed(dimensions: int, scale: Column) -> Column:
-    """``vector / scale`` as the bytes of ``dimensions`` single-precision numbers. Scaling keeps products finite."""
+    """``vector / scale`` as the bytes of ``dimensions`` single-precision numbers, shrunk further if it is vast."""
 
     @F.arrow_udf("binary")
     def pack(vectors: pa.Array, scales: pa.Array) -> pa.Array:
@@ -93,7 +95,7 @@ def _packed(dimensions: int, scale: Column) -> Column:
         scaled = (matrix / scales.to_numpy()[:, None]).astype(np.float32)
         return pa.array([row.tobytes() for row in scaled], pa.binary())
 
-    return pack(F.slice("vector", 1, dimensions), scale).alias("packed")
+    return pack(F.slice("vector", 1, dimensions), F.greatest(scale, _largest_component() / _VAST)).alias("packed")
 
 
 def _floor(limit: int) -> Column:
@@ -150,7 +152,8 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     lists only as many ids of equal vectors as a search could return.
     """
     usable, degree = _usable(vectors), descent.degree
-    sizes = usable.agg(F.count_distinct(F.xxhash64("vector")), F.max(F.size("vector")), F.max(_largest_component()))
+    typical = F.pow(F.lit(2.0), F.floor(F.avg(F.log2(_largest_component()))))
+    sizes = usable.agg(F.count_distinct(F.xxhash64("vector")), F.max(F.size("vector")), typical)
     n_nodes, dimensions, scale = (value or 1 for value in sizes.first())
     block_nodes = min(descent.block_nodes, max(descent.block_bytes // (8 * degree * dimensions), 64))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
@@ -268,7 +271,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk(
     starts = stage(located.select("*", F.monotonically_increasing_id().alias("node"), packed, visits.alias("visits")))
 
     # Whatever single precision could have put in the wrong order is scored again in double precision.
-    least = F.col("floor") - _ROUNDING * graph.dimensions
+    least = F.col("floor") - _ROUNDING * (graph.dimensions + F.abs("floor"))
     beams, recall = _good_beams(graph, starts, k + 1, walk)
     if recall < walk.min_recall:
         logger.warning("Recall is only %.3f within max_beam=%d.", recall, walk.max_beam)

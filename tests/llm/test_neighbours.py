@@ -35,6 +35,8 @@ def test_descent_and_search_find_nearly_all_true_neighbours(spark, monkeypatch):
 
 def test_a_beam_that_misses_too_much_is_widened(spark, caplog):
     vectors = np.random.default_rng(5).normal(size=(400, 32)).astype(np.float32)
+    # One vast vector must not make the products of all others vanish.
+    vectors[-1] *= 1e30
     table = frame(spark, enumerate(vectors.tolist()), VECTORS)
     graph = build_graph(table.where("vec_id >= 50"), 4, Descent(degree=12, max_passes=0))
     with caplog.at_level("INFO", "shelfpress"):
