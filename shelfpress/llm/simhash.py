@@ -6,14 +6,15 @@ The points are linked on a vantage-point tree, and groups are the connected comp
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from shelfpress.llm.batches import list_lengths, slabs
-from shelfpress.llm.frames import document_key, once, spare_name
-from shelfpress.llm.text import ascii_lower, indices, words_of
+from shelfpress.llm.frames import document_key, spare_name
 from shelfpress.llm.vantage_tree import close_links
 from shelfpress.operators.graph import connected_components
 from shelfpress.operators.lookup import lookup
@@ -22,39 +23,32 @@ from shelfpress.workspace import stage
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SHARD_SIZE = 1 << 17
+_HASH_SEED = 42
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """For each list of hashes, the bits that are set in over half of them. Bytes are tallied, not single bits."""
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
-    lengths, result = list_lengths(hashes), np.zeros((len(hashes), 8), np.uint8)
-    for rows in slabs(lengths + 256, 1 << 18):
-        counts = lengths[rows]
-        values = hashes[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        cells = np.repeat(np.arange(len(counts)) * 256, counts)
-        for byte in range(8):
-            tally = np.bincount(cells + values[:, byte], minlength=256 * len(counts)).reshape(-1, 256)
-            result[rows, byte] = np.packbits(2 * (tally @ bits_of_byte) > counts[:, None], axis=1)[:, 0]
-    return pa.array(result.view(np.int64)[:, 0])
+def simhash(text: bytes, shingle_words: int) -> bytes:
+    """The bits that are set in over half of the XXH64 hashes of a text's word shingles, as eight bytes.
+
+    A to Z are lower-cased and repeated shingles count again. A text of fewer words is one shingle, and a text
+    without words has no bit set.
+    """
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[step:] for step in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each ``doc_id`` and ``key`` with a ``fingerprint``: the majority of the XXH64 hashes of all its word shingles.
+    """Each ``doc_id`` and ``key`` with the ``simhash`` of its whole text as a long ``fingerprint``."""
 
-    A to Z are lower-cased and repeated shingles count again. A text of fewer words is one shingle, and a text
-    without words has fingerprint 0.
-    """
-    words = F.col("words")
-    n_shingles = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-    hashes = F.transform(
-        indices(n_shingles),
-        lambda start: F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words)))),
-    )
-    return (
-        docs.select("doc_id", document_key().alias("key"), once(words_of(ascii_lower(F.col("text")))).alias("words"))
-        .select("doc_id", "key", once(hashes).alias("hashes"))
-        .select("doc_id", "key", F.arrow_udf(_majority_bits, "long")("hashes").alias("fingerprint"))
-    )
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        packed = b"".join(simhash(text.as_py() or b"", shingle_words) for text in texts)
+        return pa.array(np.frombuffer(packed, np.int64))
+
+    bits = fingerprint(F.col("text").cast("binary"))
+    return docs.select("doc_id", document_key().alias("key"), bits.alias("fingerprint"))
 
 
 def near_duplicate_groups(
