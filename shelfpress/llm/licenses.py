@@ -23,8 +23,10 @@ from shelfpress.llm.license_notices import PHRASES, TEMPLATES
 from shelfpress.llm.text import ascii_lower, indices, let, words_of
 from shelfpress.workspace import stage
 
-# Runs of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of digits, lower-case ASCII letters and characters beyond ASCII. The separators are listed one by one,
+# as Java looks those up in a table but tries ranges in turn.
+_SEPARATORS = (code for code in range(128) if not (chr(code).isdigit() or chr(code).islower()))
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 # The templates are sent to every task, so there is a limit to their words.
 MAX_TEMPLATE_WORDS = 50_000
 _MIN_STRIDE = 64
