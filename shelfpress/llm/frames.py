@@ -17,6 +17,7 @@ from shelfpress.operators.lookup import lookup
 from shelfpress.workspace import stage
 
 MAX_BROADCAST_ROWS = 100_000
+_BINS_PER_DOUBLING = 8
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -121,11 +122,12 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
 def commonest(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:
     """The rows with the highest ``count``: at most ``limit``, or that many for each of a few values of ``per``.
 
-    Equal counts stay or go together. The cut is read off the histogram of counts, which has fewer rows than the
-    square root of twice their sum, so the table itself is neither sorted nor shuffled.
+    Nearly equal counts stay or go together. The cut is read off a histogram of the counts' logarithms, which has at
+    most a few hundred rows, so the table itself is neither sorted nor shuffled.
     """
     rows = counts.withColumn("_group", F.col(per) if per else F.isnull("count"))
-    histogram = rows.groupBy("_group", "count").agg(F.count("*").alias("n_rows"))
+    bins = rows.groupBy("_group", F.floor(F.log2("count") * _BINS_PER_DOUBLING))
+    histogram = bins.agg(F.min("count").alias("count"), F.count("*").alias("n_rows"))
     ranked = histogram.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy("_group").orderBy(F.desc("count"))))
     cuts = ranked.where(F.col("n_rows") <= limit).groupBy("_group").agg(F.min("count").alias("_least"))
     return rows.join(F.broadcast(cuts), "_group").where(F.col("count") >= F.col("_least")).select(counts.columns)
