@@ -3,33 +3,102 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import string
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from shelfpress.llm.batches import as_lists, list_lengths, offsets_of, run_sums, split_words
+from shelfpress.llm.batches import as_lists, byte_lengths, list_lengths, offsets_of, run_sums
 
-_PROBE = " It's  a\tprobe:\n\nof 12 Wörds, \r\n\x0b\x0c(and) 3 more . "
+_PROBE = " It's  a\tprobe:\n\nof 12 Wörds, \r\n\x0b\x0c(AND) 3 more . As e.g., this.One, too..."
 _SEPARATOR = "\n"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# The small letters of Latin-1. Normalizing leaves a run of them as it is, and nothing cuts it.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+# From words without white space to a list of ids for each.
+WordEncoder = Callable[[pa.Array], pa.Array]
+
+
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and the offsets of each text's words.
+
+    So that one word has few spellings, a full stop or comma after an ASCII letter starts a new word, and A to Z are
+    lower-cased unless an accent could follow.
+    """
+    offsets = offsets_of(byte_lengths(texts))
+    padded = np.frombuffer(b"".join([b" ", *texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), b" "]), np.uint8)
+    before, data, after = padded[:-2], padded[1:-1], padded[2:]
+    blank = (padded == ord(" ")) | (padded - ord("\t") < 5)
+    starts = blank[1:] & ~blank[:-1]
+    starts[:-1] |= ((data == ord(".")) | (data == ord(","))) & ((before | 32) - ord("a") < 26)
+    starts[offsets] = True
+    lowered = data + ((data - ord("A") < 26) & (after < 128)) * np.uint8(32)
+    cuts = np.flatnonzero(starts)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(lowered))
+    return words, np.searchsorted(cuts, offsets)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> list[np.ndarray]:
+    calls = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return [np.array(encoding.ids, np.uint32) for (encoding,) in calls]
+
+
+def _joined_ids(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+    return np.concatenate(_encode_each(tokenizer, (_SEPARATOR.join([*call, ""]) for call in calls)))
+
+
+def _any_words(whole: Tokenizer) -> WordEncoder | None:
+    """Takes words through all steps of the tokenizer, and tells their ids apart by an added separator."""
+    if whole.token_to_id(_SEPARATOR) is not None:
+        return None
+    tokenizer = Tokenizer(whole.model)
+    tokenizer.normalizer, tokenizer.pre_tokenizer = whole.normalizer, whole.pre_tokenizer
+    tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+
+    def encode(words: pa.Array) -> pa.Array:
+        ids = _joined_ids(tokenizer, words)
+        ends = ids == tokenizer.token_to_id(_SEPARATOR)
+        return as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+
+    return encode
+
+
+def _plain_words(whole: Tokenizer) -> WordEncoder | None:
+    """Takes words of plain letters straight to a model that marks their ends, which halves the time."""
+    suffix = getattr(whole.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    tokenizer = Tokenizer(whole.model)
+    tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    last_ids = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+    def encode(words: pa.Array) -> pa.Array:
+        ids = _joined_ids(tokenizer, words)
+        return as_lists(ids, np.diff(np.flatnonzero(np.isin(ids, last_ids)), prepend=-1))
+
+    return encode
 
 
 class Encoder:
     """Encodes whole texts without special tokens; their spellings in a text are ordinary text.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then
-    encoded once and remembered in about ``cache_bytes``, which is several times faster and gives the same ids.
+    If the tokenizer drops white space and case, a text's ids are those of its words in turn. Each distinct word is
+    then encoded once and remembered in about ``cache_bytes``, which is several times faster and gives the same ids.
     """
 
     def __init__(self, definition: str, cache_bytes: int = 40 << 20):
         self._definition, self._cache_bytes = definition, cache_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def _whole(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
@@ -37,25 +106,20 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _proven(self, encode: WordEncoder | None, probe: str) -> WordEncoder | None:
+        """``encode``, if word by word it gives the ids of the whole ``probe``."""
+        if encode is None or not all(token.special for token in self._whole.get_added_tokens_decoder().values()):
+            return None
+        by_words = encode(pc.ascii_trim_whitespace(_cut_words(pa.array([probe]))[0])).flatten()
+        return encode if np.array_equal(by_words, *_encode_each(self._whole, [probe])) else None
+
     @cached_property
-    def _setup(self) -> tuple[Tokenizer, int | None]:
-        """The tokenizer and, if it can go word by word, an added id that parts the words of one call."""
-        tokenizer = self._load()
-        whole, *words = tokenizer.encode_batch_fast([_PROBE, *_PROBE.split()], add_special_tokens=False)
-        if whole.ids != [each for word in words for each in word.ids] or tokenizer.token_to_id(_SEPARATOR) is not None:
-            return tokenizer, None
-        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        return tokenizer, tokenizer.token_to_id(_SEPARATOR)
-
-    def _encode_each(self, texts: Iterable[str]) -> list[np.ndarray]:
-        calls = (self._setup[0].encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, np.uint32) for (encoding,) in calls]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words) + 1, _WORDS_PER_CALL))
-        ids = np.concatenate(self._encode_each(_SEPARATOR.join([*call, ""]) for call in calls))
-        ends = ids == self._setup[1]
-        return as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
+    def _encode_any(self) -> WordEncoder | None:
+        return self._proven(_any_words(self._whole), _PROBE)
+
+    @cached_property
+    def _encode_plain(self) -> WordEncoder | None:
+        return self._proven(_plain_words(self._whole), " ".join([_PLAIN_LETTERS, *_PLAIN_LETTERS])) or self._encode_any
 
     def _cached(self, distinct: pa.Array) -> np.ndarray:
         """The place of each word in the cache. A full cache keeps its older words, which are the frequent ones."""
@@ -64,21 +128,25 @@ class Encoder:
         wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1, np.int32)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = distinct.filter(pa.array(places < 0))
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        self._words = pa.concat_arrays([self._words, new])
+
+        new = np.flatnonzero(places < 0)
+        words = pc.ascii_trim_whitespace(distinct.take(new))
+        plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        plain_ids, other_ids = self._encode_plain(words.filter(plain)), self._encode_any(words.filter(~plain))
+        new = np.concatenate([new[plain], new[~plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, plain_ids, other_ids])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
         return places
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text; none for null."""
-        if self._setup[1] is None:
-            return self._encode_each(texts.fill_null("").to_pylist())
-        words, n_words = split_words(texts.cast(pa.string()))
+        if self._encode_any is None:
+            return _encode_each(self._whole, texts.fill_null("").to_pylist())
+        words, offsets = _cut_words(texts)
         if len(words) == 0:
             return [np.zeros(0, np.uint32)] * len(texts)
         coded = words.dictionary_encode()
         places = self._cached(coded.dictionary)
         ids = self._ids.take(places).take(coded.indices)
-        lengths = run_sums(list_lengths(ids), offsets_of(n_words))
-        return np.split(ids.flatten().to_numpy(), np.cumsum(lengths)[:-1])
+        return np.split(ids.flatten().to_numpy(), np.cumsum(run_sums(list_lengths(ids), offsets))[:-1])

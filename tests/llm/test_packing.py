@@ -6,7 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +48,14 @@ def test_the_word_cache_changes_no_id(name):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, path)
 
 
+def test_cutting_and_folding_words_early_changes_no_id():
+    letters = [*"aHJtWsßÿÉΣ1'.,@[`{ \n", "\u0301", "\u0308", "\u030a", "\u030c", "\u0331"]
+    texts = [*map("".join, product(letters, repeat=3)), "", None, "we'll. I'D, a.b,C", "ß" * 3000]
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, tokenizer_file())
+    assert [len(ids) for ids in encoder.encode(pa.array([None, ""]))] == [0, 0]
+
+
 def test_the_heuristic_pairs_pieces_with_opposite_demands():
     demands = np.array([[5, 1, 5], [4, 1, 1], [5, 1, 0], [6, 1, 5]])
     assert [members.tolist() for members in dot_product_bins(demands, np.array([10, 2, 6]))] == [[3, 1], [0, 2]]
