@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfpress {collect,publish,run} --data DIR --output DIR``."""
+"""The command line: ``python -m shelfpress {collect,deliver,publish,run} --data DIR --output DIR``."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpress.plans.category_files import deliver_catalog_folder
 from shelfpress.plans.collect import collect_all_sites
 from shelfpress.plans.publish import collect_and_publish, publish_catalog
 from shelfpress.session import build_session
 from shelfpress.settings import ALL_SITES, Chunking, Markup
 
+_WRITTEN = {"collect": "products", "deliver": "files", "publish": "documents", "run": "documents"}
+
 
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
@@ -24,10 +27,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfpress", description="Collect products and publish catalogues.")
     commands = parser.add_subparsers(dest="command", required=True)
     collect = commands.add_parser("collect", help="turn captures into the product table and category CSV files")
+    deliver = commands.add_parser("deliver", help="write the stored products as one named CSV file per category")
     publish = commands.add_parser("publish", help="turn category CSV files into HTML catalogues")
     run = commands.add_parser("run", help="collect, then publish the product table")
 
-    for command in (collect, publish, run):
+    for command in (collect, deliver, publish, run):
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--site", default=ALL_SITES, help="one shop's name (default: all)")
@@ -44,6 +48,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "collect":
         markup = Markup(recover_articles=args.recover_articles, resolve_links=args.resolve_links)
         return collect_all_sites(*common, markup=markup, csv=True)
+    if args.command == "deliver":
+        return deliver_catalog_folder(*common)
 
     layout = {"chunking": Chunking(max_rows=args.max_rows), "return_html": False}
     if args.command == "publish":
@@ -56,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfpress").setLevel(logging.INFO)
     n_written = _run(build_session(), args).count()
-    print(f"Wrote {n_written} {'products' if args.command == 'collect' else 'documents'} to {args.output}")
+    print(f"Wrote {n_written} {_WRITTEN[args.command]} to {args.output}")
 
 
 if __name__ == "__main__":

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 LANGUAGE_PREFIX = "en/"
 
 MAX_FILE_NAME_BYTES = 250
+_POSIX_NAME_BYTES = 255
 
 # The file that marks a table whose category folders have URL-encoded names.
 ENCODED_NAMES = "_encoded_names"
@@ -52,6 +53,12 @@ def stand_in_name(name: Column) -> Column:
     return F.concat(F.left(F.sha2(name, 256), F.lit(24)), F.lit("-"), ending)
 
 
+def possible_file_name(name: Column) -> Column:
+    """The name itself wherever a POSIX file can bear it: for files whose names are read back as data."""
+    impossible = name.rlike(r"[/\x00]|^\.{0,2}\z") | (F.octet_length(name) > _POSIX_NAME_BYTES)
+    return F.when(impossible, stand_in_name(name)).otherwise(name)
+
+
 def safe_file_name(name: Column) -> Column:
     """The name itself, unless a file system would refuse it or read it as a path to somewhere else."""
     unsafe = name.rlike(r"[/\\\x00-\x1f]|^\.{0,2}\z") | (F.octet_length(name) > MAX_FILE_NAME_BYTES)

@@ -35,14 +35,14 @@ def current_pages(pages: DataFrame, keep: Sequence[str] = ("html",), showing: Se
     return newest(received, ["url"], "page_id", keep)
 
 
-def current_searches(responses: DataFrame) -> DataFrame:
+def current_searches(responses: DataFrame, keep: Sequence[str] = ("body",)) -> DataFrame:
     """The newest search response that was received for each category, readable or not."""
-    return newest(responses.where(F.col("body").isNotNull()), CATEGORY_KEY, "response_id", ["body"])
+    return newest(responses.where(F.col("body").isNotNull()), CATEGORY_KEY, "response_id", keep)
 
 
-def current_details(responses: DataFrame) -> DataFrame:
+def current_details(responses: DataFrame, keep: Sequence[str] = ("body",)) -> DataFrame:
     """The newest detail response that was received for each article, readable or not."""
-    return newest(responses.where(F.col("body").isNotNull()), ARTICLE_KEY, "detail_id", ["body"])
+    return newest(responses.where(F.col("body").isNotNull()), ARTICLE_KEY, "detail_id", keep)
 
 
 def current_images(images: DataFrame, keep: Sequence[str] = ("mime", "content")) -> DataFrame:

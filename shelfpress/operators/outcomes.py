@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.functions.text import NO_COLOUR, field_text
@@ -29,17 +29,17 @@ class IncompleteCollection(RuntimeError):
     """A category's products and rejects do not add up to its discovered items."""
 
 
-def _as_outcomes(items: DataFrame, kind: str, reason: Column) -> DataFrame:
+def _as_outcomes(items: DataFrame, kind: str) -> DataFrame:
     accepted = F.col("reason").isNull()
     fields = [
         (F.when(accepted, F.col(name)) if name in LAYOUTS[kind] else F.lit(None)).cast(data_type).alias(name)
         for name, data_type in PRODUCT_FIELDS.items()
     ]
-    return items.withColumn("reason", reason).select(*ITEM_KEY, *fields, "reason")
+    return items.select(*ITEM_KEY, *fields, "reason")
 
 
-def follow_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
-    """The untranslated outcome of each link, from the current page at exactly its ``href``."""
+def judge_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
+    """Each link with its ``url``, what the current page there says, and the ``reason`` if that makes no product."""
     links = links.withColumnRenamed("href", "url")
     items = lookup(
         links,
@@ -54,7 +54,12 @@ def follow_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup())
         .when(F.col("article").isNull(), "article_missing")
         .when(F.col("photo_src_missing"), "photo_src_missing")
     )
-    return _as_outcomes(items.withColumn("colours", F.lit(NO_COLOUR)), "html", reason)
+    return items.withColumns({"colours": F.lit(NO_COLOUR), "reason": reason})
+
+
+def follow_links(links: DataFrame, pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
+    """The untranslated outcome of each link, from the current page at exactly its ``href``."""
+    return _as_outcomes(judge_links(links, pages, markup), "html")
 
 
 def collect_links(
@@ -66,17 +71,24 @@ def collect_links(
     return translate_products(outcomes, translations).drop("n_changed")
 
 
-def collect_hits(
+def judge_hits(
     hits: DataFrame, details: DataFrame, pages: DataFrame, shops: DataFrame, markup: Markup = Markup()
 ) -> DataFrame:
-    """The outcomes of a JSON shop's hits. Here a product needs a detail response and at least one photo."""
+    """Each hit with its detail, its ``gallery``, and the ``reason`` if these make no product."""
     items = choose_galleries(materialize(enrich_hits(hits, details, shops)), pages, ITEM_KEY, markup)
     reason = (
         F.when(F.col("article").isNull(), "key_missing")
         .when(~has_gallery_addresses(), "detail_missing")
         .otherwise(F.col("reason"))
     )
-    return _as_outcomes(items, "json", reason)
+    return items.withColumn("reason", reason)
+
+
+def collect_hits(
+    hits: DataFrame, details: DataFrame, pages: DataFrame, shops: DataFrame, markup: Markup = Markup()
+) -> DataFrame:
+    """The outcomes of a JSON shop's hits. Here a product needs a detail response and at least one photo."""
+    return _as_outcomes(judge_hits(hits, details, pages, shops, markup), "json")
 
 
 def products_of(outcomes: DataFrame) -> DataFrame:

@@ -9,12 +9,20 @@ from shelfpress.functions.text import encode_photos, list_to_breaks
 from shelfpress.operators.lookup import lookup
 from shelfpress.operators.ordering import number_rows
 from shelfpress.operators.targets import for_site
+from shelfpress.plans.discover import read_targets
 from shelfpress.schemas import CATEGORY_KEY
 from shelfpress.settings import ALL_SITES
-from shelfpress.sinks.category_csv import csv_records, write_category_csv, write_named_csv
+from shelfpress.sinks.category_csv import (
+    csv_headers,
+    csv_name,
+    csv_path,
+    csv_records,
+    write_category_csv,
+    write_named_csv,
+)
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources import category_csv as C
-from shelfpress.sources.folders import is_export, read_exported_csv, read_site_folders
+from shelfpress.sources.folders import file_digests, is_export, read_exported_csv, read_site_folders
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import materialize, output_folder, report_folder, write_table
 
@@ -53,6 +61,24 @@ def export_category_csv(
     return records
 
 
+def deliver_catalog_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES
+) -> DataFrame:
+    """Hand the stored products over as ``delivery/<site>/<category>.csv``, with CRLF line ends.
+
+    A target without products gets a file of just the header, so that a receiver can tell "empty" from "missing".
+    A rerun replaces each file whole and leaves all others. Returns the report ``manifest``: each file's ``path``, its
+    number of records, and its size and SHA-256 as read back.
+    """
+    tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "deliver_catalog_folder")
+    headers = csv_headers(read_targets(tables), tables["shops"])
+    records = csv_records(tables["stored_products"], tables["shops"]).unionByName(headers, allowMissingColumns=True)
+    write_named_csv(records, folder / "delivery", line_end="\r\n")
+    counts = records.groupBy(*CATEGORY_KEY).agg(F.count("item_pos").alias("n_records"))
+    files = counts.select(*CATEGORY_KEY, csv_name().alias("file_name"), csv_path().alias("path"), "n_records")
+    return write_table(file_digests(files, folder / "delivery"), report_folder(folder, site) / "manifest")
+
+
 def import_catalog_files(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES, csv_folder: str | None = None
 ) -> DataFrame:

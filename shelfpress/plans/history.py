@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions import json_values as J
+from shelfpress.operators.assortment import listing_of_target, offer_periods, page_snapshots, search_snapshots
 from shelfpress.operators.discovery import distinct_links
 from shelfpress.operators.hits import detail_members, hit_values, member_text, unpack_hits
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.operators.ordering import number_rows, number_runs, with_neighbour
+from shelfpress.plans.discover import read_targets
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY
 from shelfpress.settings import Markup
 from shelfpress.sources.tables import Tables
@@ -55,6 +58,26 @@ def listing_churn(spark: SparkSession, data_dir: str, markup: Markup = Markup())
     )
 
 
+def assortment_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, markup: Markup = Markup()
+) -> DataFrame:
+    """Write ``assortment``: the periods in which each link or article was on offer in each target's category.
+
+    Every capture counts, however late it arrived. A period ends with the first readable capture that lacks its item,
+    whose time is ``delisted_at``; failed and unreadable captures end nothing. Only an item's last period can be open.
+    """
+    tables = Tables(spark, data_dir)
+    targets = materialize(read_targets(tables).select(*CATEGORY_KEY, "url", listing_of_target()))
+    pages = thin_out(tables.on_all_cores("captured_pages"), targets, ["url"])
+    responses = thin_out(tables.on_all_cores("search_responses"), targets, CATEGORY_KEY)
+    periods = materialize(offer_periods(page_snapshots(pages, markup).unionByName(search_snapshots(responses))))
+    history = lookup(periods, targets, ["listing"], spread_by=["item", "period"], how="inner")
+    return write_table(
+        history.select(*CATEGORY_KEY, *periods.drop("listing").columns),
+        output_folder(spark, output, "assortment_history") / "assortment",
+    )
+
+
 def search_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each article moved between the two latest readable search responses of its category."""
     responses = Tables(spark, data_dir)["search_responses"].dropDuplicates(["response_id"])

@@ -796,6 +796,69 @@ class BruteForce:
             for before, now in zip([None, *rows], rows)
         ]
 
+    def _offers(self, target):
+        """The time and the items of each readable capture of a target, oldest first."""
+        if target["kind"] == "html":
+            pages = self._history("captured_pages", "page_id", "url")[target["url"]]
+            offers = ((row["fetched_at"], set(product_links(row["html"] or "")) - {None, ""}) for row in pages)
+            return [(when, links) for when, links in offers if links]
+        responses = self._history("search_responses", "response_id", "site", "category")
+        return [
+            (row["fetched_at"], {hit_fields(hit)["article"] for hit in hits} - {None})
+            for row in responses[target["site"], target["category"]]
+            if (hits := hits_in(row["body"])) is not None
+        ]
+
+    @cache
+    def _history(self, name, id_column, *keys):
+        return grouped(self._table(name), *keys, order=["fetched_at", id_column])
+
+    def assortment_history(self):
+        periods = []
+        for (site, category), target in self._targets.items():
+            on_offer, n_periods = {}, Counter()
+            for when, items in self._offers(target):
+                for item in on_offer.keys() - items:
+                    on_offer.pop(item)["delisted_at"] = when
+                for item in items - on_offer.keys():
+                    n_periods[item] += 1
+                    on_offer[item] = {"site": site, "category": category, "item": item, "period": n_periods[item]}
+                    on_offer[item] |= {"listed_from": when, "last_seen": when, "delisted_at": None, "n_snapshots": 0}
+                    periods.append(on_offer[item])
+                for period in on_offer.values():
+                    period |= {"last_seen": when, "n_snapshots": period["n_snapshots"] + 1}
+        return periods
+
+    def trace_product_sources(self):
+        pages, rows = self._current("captured_pages", "url"), []
+        for product in self._products:
+            site, target = product["site"], self._targets[product["site"], product["category"]]
+            item = target["items"][product["item_pos"]]
+            if target["kind"] == "html":
+                listing, detail, page = pages[target["url"]], {}, pages[item]
+            else:
+                listing = self._current("search_responses", "site", "category")[site, product["category"]]
+                detail = self._current("detail_responses", "site", "article")[site, product["article"]]
+                page = pages[self._addresses(site, item | product_in(detail["body"]))[product["gallery"] == "fallback"]]
+            oldest_at = min(capture["fetched_at"] for capture in (listing, detail, page) if capture)
+            rows.append(
+                pick(product, *KEY, "article")
+                | {"listing_id": next(iter(listing.values())), "detail_id": detail.get("detail_id")}
+                | {"page_id": page["page_id"], "listed_at": listing["fetched_at"], "oldest_at": oldest_at}
+                | {"stale": oldest_at < listing["fetched_at"]}
+            )
+        return rows
+
+    def deliver_catalog_folder(self):
+        """The number of records and the bytes of each category's file."""
+        products, files = grouped(self._table("stored_products"), "site", "category", order=["item_pos"]), {}
+        for site, category in {*products, *self._targets}:
+            fields, text = JSON_FIELDS if self._kind({"site": site}) == "json" else HTML_FIELDS, io.StringIO()
+            records = [pick(product, *fields).values() for product in products[site, category]]
+            csv.writer(text, delimiter=";").writerows([fields, *records])
+            files[site, category] = len(records), text.getvalue().encode()
+        return files
+
     def stream_new_links(self):
         sightings = (row | {"href": href} for row in self._snapshots() for href in row["links"])
         return [

@@ -28,6 +28,7 @@ BRUTE_FORCE_JOBS = jobs(
     stream_translation_table search_hits_scan article_fallback extract_links extract_gallery extract_translation
     follow_links product_projection translate_fields require_photos reject_rows union_sites csv_read_html_source
     csv_read_json_source photos_decode category_overwrite chunk_collect publish_stored_products resolve_relative_links
+    assortment_history trace_product_sources
     """
 )
 
@@ -91,6 +92,7 @@ def test_jobs_that_loop_learn_or_read_back_cope_with_empty_tables(spark, crawl):
         collect_and_publish publish_capped_documents document_write csv_write upsert_article_master
         follow_listing_pagination crawl_depth page_link_rank product_identity_groups suggest_near_translations
         predict_namespace detect_soft_error_pages cluster_catalog_sections stream_crawl_sessions
+        assortment_history trace_product_sources deliver_catalog_folder
         """
     )
     data_dir = crawl.write()
