@@ -8,13 +8,16 @@ Many texts run side by side as *lanes*. Windows of symbols are (steps, lanes), a
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from shelfpress.llm.batches import offsets_of
 
 END = 0
 _WINDOW_TOKENS = 1 << 14
-_CACHED_TOKENS = 1 << 10
+# No power of two: rows of that length would all compete for the same lines of the processor's cache.
+_CACHED_TOKENS = 1200
 _SAFE_LOGIT = 40
 _MAX_LANES = 512
 _MIN_UPDATES = 300
@@ -50,12 +53,12 @@ def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list |
 
     Reading ``END`` clears a lane's state first. ``tape`` gets what the backward pass needs.
     """
-    size, embedded = len(state), weights["embedding"].take(inputs, axis=0)
+    size, driving = len(state), np.hstack([weights["input"], weights["gate_bias"]])
+    embedded = np.hstack([weights["embedding"], np.ones_like(weights["embedding"][:, :1])]).take(inputs, axis=0)
     states = np.ones((*inputs.shape, size + 1), state.dtype)
     for step, carry in enumerate((inputs != END).astype(state.dtype)):
         before = state * carry
-        sums, recalled = weights["input"].dot(embedded[step].T), weights["recurrent"].dot(before)
-        sums += weights["gate_bias"]
+        sums, recalled = driving @ embedded[step].T, weights["recurrent"] @ before
         # The update and the reset gate. (1 + tanh) / 2 is the logistic function of twice the sum.
         gates, proposal = sums[: 2 * size], sums[2 * size :]
         gates += recalled[: 2 * size]
@@ -69,40 +72,54 @@ def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list |
         state += proposal
         states[step, :, :size] = state.T
         if tape is not None:
-            tape.append((carry, before, gates, recalled[2 * size :].copy(), proposal, embedded[step]))
+            tape.append((carry, before, gates, recalled[2 * size :], proposal, embedded[step]))
     return states
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> np.ndarray:
-    """The log probability of the chosen row in each column. On request, ``logits`` becomes the slopes of the loss."""
-    picked = chosen, np.arange(len(chosen))
+def _rough_exp(values: np.ndarray) -> np.ndarray:
+    """The exponentials to within 3%, written straight into the bits of single-precision numbers (Schraudolph, 1999).
+
+    That is close enough for a noisy slope and several times faster. ``values`` is used up.
+    """
+    values *= np.float32(2**23 / np.log(2))
+    values += np.float32((127 - 0.0437) * 2**23)
+    return values.clip(0, 2**31, out=values).astype(np.int32).view(np.float32)
+
+
+def _softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of the chosen row in each column, and on request the slopes of the loss. Uses up ``logits``.
+
+    Only training takes ``_rough_exp``; scores without slopes are exact.
+    """
+    picked = chosen * np.intp(len(chosen)) + np.arange(len(chosen))
     if np.abs(peaks := logits.max(axis=0)).max() > _SAFE_LOGIT:
         logits -= peaks
-    scores = logits[picked]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    scores = logits.take(picked)
+    odds = _rough_exp(logits) if with_slopes and logits.dtype == np.float32 else np.exp(logits, out=logits)
+    totals = np.ones(len(odds), odds.dtype) @ odds
     if with_slopes:
-        logits *= 1 / totals
-        logits[picked] -= 1
-    return scores - np.log(totals)
+        odds *= 1 / totals
+        odds.ravel()[picked] -= 1
+    return scores - np.log(totals), odds if with_slopes else None
 
 
 def _predict(weights: Weights, hidden: np.ndarray, targets: np.ndarray, slopes: Weights | None) -> np.ndarray:
     """The log probabilities of sorted targets. Given ``slopes``, adds to them and turns ``hidden`` into its own."""
     classes, members = np.divmod(targets, weights["member"].shape[1])
-    bounds = np.searchsorted(classes, np.arange(len(weights["class"]) + 1))
-    runs = [(each, slice(bounds[each], bounds[each + 1])) for each in np.flatnonzero(np.diff(bounds))]
-    by_class = weights["class"] @ hidden.T
+    bounds = np.searchsorted(classes, np.arange(len(weights["class"]) + 1)).tolist()
+    runs = [(each, slice(start, stop)) for each, (start, stop) in enumerate(pairwise(bounds)) if start < stop]
     by_member = np.empty((weights["member"].shape[1], len(hidden)), hidden.dtype)
     for each, run in runs:
         np.matmul(weights["member"][each], hidden[run].T, out=by_member[:, run])
-    scores = _softmax(by_class, classes, slopes is not None) + _softmax(by_member, members, slopes is not None)
+    member_scores, by_member = _softmax(by_member, members, slopes is not None)
+    class_scores, by_class = _softmax(weights["class"] @ hidden.T, classes, slopes is not None)
     if slopes is not None:
         slopes["class"] += by_class @ hidden
         for each, run in runs:
             slopes["member"][each] += by_member[:, run] @ hidden[run]
             np.matmul(by_member[:, run].T, weights["member"][each], out=hidden[run])
         hidden += by_class.T @ weights["class"]
-    return scores
+    return class_scores + member_scores
 
 
 def _emit(
@@ -131,7 +148,8 @@ def window_gradients(
     states[~real] = 0
 
     of_state, of_sums = np.zeros_like(state), np.empty((3 * size, inputs.shape[1]), state.dtype)
-    of_biases, of_inputs = np.zeros_like(of_sums), np.empty((weights["input"].shape[1], *inputs.shape))
+    n_inputs = weights["input"].shape[1]
+    of_driving, of_inputs = np.zeros((3 * size, n_inputs + 1), state.dtype), np.empty((n_inputs, *inputs.shape))
     of_update, of_reset, of_proposal = np.split(of_sums, 3)
     for step in reversed(range(len(inputs))):
         carry, before, gates, recalled, proposal, embedded = tape.pop()
@@ -141,14 +159,13 @@ def window_gradients(
         np.multiply(of_state, before - proposal, out=of_update)
         np.multiply(of_proposal, recalled, out=of_reset)
         of_sums[: 2 * size] *= gates * (2 - 2 * gates)
-        of_biases += of_sums
-        slopes["input"] += of_sums @ embedded
+        of_driving += of_sums @ embedded
         of_inputs[:, step] = weights["input"].T @ of_sums
         of_proposal *= gates[size:]
         slopes["recurrent"] += of_sums @ before.T
         of_state = (kept + weights["recurrent"].T @ of_sums) * carry
 
-    slopes["gate_bias"], read = of_biases.sum(axis=1, keepdims=True), inputs.ravel().astype(np.intp)
+    slopes["input"], slopes["gate_bias"], read = of_driving[:, :-1], of_driving[:, -1:], inputs.ravel().astype(np.intp)
     for column, values in enumerate(of_inputs):
         slopes["embedding"][:, column] = np.bincount(read, values.ravel(), len(slopes["embedding"]))
     return loss, slopes, last_state

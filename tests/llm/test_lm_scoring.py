@@ -48,6 +48,17 @@ def test_slopes_equal_finite_differences(weights):
         assert (above - below) / 2 == pytest.approx(np.vdot(slopes[name], step), rel=1e-5), name
 
 
+@pytest.mark.parametrize("boldness", [1, 300])
+def test_slopes_in_single_precision_stay_near_the_exact_ones(weights, boldness):
+    noise = np.random.default_rng(3)
+    weights |= {name: weights[name] * boldness for name in ("class", "member")}
+    window, state = (*noise.integers(0, 12, (2, 6, 50)), noise.random((6, 50)) < 0.8), noise.normal(size=(4, 50))
+    _, exact, _ = gru.window_gradients(weights, *window, state)
+    single = {name: values.astype(np.float32) for name, values in weights.items()}
+    _, rough, _ = gru.window_gradients(single, *window, state.astype(np.float32))
+    assert all(np.linalg.norm(rough[name] - exact[name]) < 0.03 * np.linalg.norm(exact[name]) for name in weights)
+
+
 def test_state_is_carried_across_windows_but_not_across_documents(weights, monkeypatch):
     monkeypatch.setattr(gru, "_WINDOW_TOKENS", 8)
     monkeypatch.setattr(gru, "_MAX_LANES", 3)
