@@ -147,6 +147,7 @@ def pack_documents(
     limits: Limits = Limits(),
     prompt: str | None = None,
     pool_size: int = 4096,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -155,7 +156,7 @@ def pack_documents(
 
     A piece has its ``doc_id``, the example's ``doc_tokens``, its own ``start`` among them, its ``length``, its
     ``loss_tokens`` (the last so many), its ``ids`` as little-endian 32-bit numbers, and its ``sequence_id`` and
-    ``offset``. Ties go by a hash, so reruns agree.
+    ``offset``. Ties go by a hash, so reruns agree. ``specials_as_text`` is that of the ``Encoder``.
 
     Null counts as an empty text, which gives the end id alone. Repeated rows are packed as often as they occur, and
     ``doc_id`` may be null. Other columns are ignored, and an empty table gives an empty result.
@@ -168,7 +169,8 @@ def pack_documents(
     n_rows, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", "prompt", "text")))).first()
     # About three bytes make a token. A wrong guess only changes how large the pools are.
     n_pieces = n_rows + (n_bytes or 0) / (3 * min(limits.tokens, limits.loss_tokens))
-    pieces = cut_pieces(examples, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")), end_id, limits)
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), specials_as_text=specials_as_text)
+    pieces = cut_pieces(examples, encoder, end_id, limits)
     return place_pieces(pieces, limits, max(math.ceil(n_pieces / pool_size), 1), 2 * pool_size).drop("example_id")
 
 

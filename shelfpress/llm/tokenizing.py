@@ -87,21 +87,23 @@ def _plain_words(whole: Tokenizer) -> WordEncoder | None:
 
 
 class Encoder:
-    """Encodes whole texts without special tokens; their spellings in a text are ordinary text.
+    """Gives whole texts the ids that the tokenizer gives them, and adds no special tokens.
+
+    A special token that a text spells out gets its id, unless ``specials_as_text`` makes it ordinary text.
 
     If the tokenizer drops white space and case, a text's ids are those of its words in turn. Each distinct word is
     then encoded once and remembered in about ``cache_bytes``, which is several times faster and gives the same ids.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = 40 << 20):
-        self._definition, self._cache_bytes = definition, cache_bytes
+    def __init__(self, definition: str, cache_bytes: int = 40 << 20, specials_as_text: bool = False):
+        self._definition, self._cache_bytes, self._specials_as_text = definition, cache_bytes, specials_as_text
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
     def _whole(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -139,10 +141,24 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, distinct.take(new)])
         return places
 
+    def _spelling_specials(self, texts: pa.Array) -> list[int]:
+        """The places of the texts that may hold a special token. Those must be encoded whole."""
+        tokens = [token.content for token in self._whole.get_added_tokens_decoder().values()]
+        if self._specials_as_text or not tokens:
+            return []
+        spelt = pc.match_substring_regex(texts, "|".join(rf"\Q{token}\E" for token in tokens), ignore_case=True)
+        return pc.indices_nonzero(spelt).to_pylist()
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text; none for null."""
         if self._encode_any is None:
             return _encode_each(self._whole, texts.fill_null("").to_pylist())
+        encoded = self._word_by_word(texts)
+        for place in self._spelling_specials(texts):
+            (encoded[place],) = _encode_each(self._whole, [texts[place].as_py()])
+        return encoded
+
+    def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words, offsets = _cut_words(texts)
         if len(words) == 0:
             return [np.zeros(0, np.uint32)] * len(texts)

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import accumulate, product
+from operator import le, sub
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +26,10 @@ from tests.helpers import rows_of
 from tests.llm.corpus import Doc, documents, odd_docs, prose, sample_dir
 
 
-def plain_ids(texts: list[str | None], path: str) -> list[list[int]]:
+def plain_ids(texts: list[str | None], path: str, specials_as_text: bool = False) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    if specials_as_text:
+        tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -39,13 +41,15 @@ def assert_gapless(pieces: list[dict], limits: Limits) -> None:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_the_word_cache_changes_no_id(name):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_the_word_cache_changes_no_id(name, specials_as_text):
     chance, path = random.Random(7), os.path.join(os.environ["TOKENIZER_DIR"], name)
     parts = [*" \t\n\r\x0b\x1f\x85  '.,1İΣßÀéÿ×J̌́😀\x00", "it's", "Word", "kato", " ", "<|endoftext|>"]
-    encoder = Encoder(Path(path).read_text(encoding="utf-8"), cache_bytes=3000)
+    parts += ["<|startoftext|>", "<|StartOfText|>", "<|ENDOFTEXT|>"]
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"), 3000, specials_as_text)
     for _ in range(4):
         texts = [None, *("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(600))]
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, path)
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, path, specials_as_text)
 
 
 def test_cutting_and_folding_words_early_changes_no_id():
@@ -61,6 +65,22 @@ def test_the_heuristic_pairs_pieces_with_opposite_demands():
     assert [members.tolist() for members in dot_product_bins(demands, np.array([10, 2, 6]))] == [[3, 1], [0, 2]]
 
 
+def test_every_choice_is_the_largest_dot_product_among_the_pieces_that_fit():
+    chance, capacity = random.Random(9), (64, 4, 32)
+    for _ in range(100):
+        demands = [(length := chance.randint(1, 64), 1, chance.randint(0, min(length, 32))) for _ in range(40)]
+        waiting, expected = list(range(40)), []
+        while waiting:
+            room, members = capacity, []
+            while fitting := [each for each in waiting if all(map(le, demands[each], room))]:
+                scores = [sum(a * b / c**2 for a, b, c in zip(demands[each], room, capacity)) for each in fitting]
+                members.append(best := fitting[scores.index(max(scores))])
+                waiting.remove(best)
+                room = tuple(map(sub, room, demands[best]))
+            expected.append(members)
+        assert [members.tolist() for members in dot_product_bins(np.array(demands), np.array(capacity))] == expected
+
+
 def test_instruction_data_keeps_all_three_limits_and_every_id(scattered):
     chance, limits = random.Random(8), Limits(tokens=96, segments=4, loss_tokens=60)
     docs = [*(Doc(number, prose(chance, chance.randrange(30)), source=prose(chance, number)) for number in range(80))]
