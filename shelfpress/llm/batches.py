@@ -72,3 +72,35 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = pieces.flatten()
     real = byte_lengths(words) > 0
     return words.filter(pa.array(real)), run_sums(real, offsets_of(list_lengths(pieces)))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row of each run of rows that agree in all columns."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(starts)
+
+
+def as_blobs(records: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of each run of fixed-width records. Spark moves those far faster than lists of structs."""
+    records = np.ascontiguousarray(records)
+    offsets = offsets_of(lengths) * (records.nbytes // max(len(records), 1))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.reshape(-1).view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records and lengths that ``as_blobs`` was given."""
+    records = np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), record)
+    return records, byte_lengths(blobs) // record.itemsize
+
+
+def count_by_text(words: pa.Array, n_words: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts; then, ordered by word and text, each pair's word, text and count."""
+    coded, n_texts = words.dictionary_encode(), len(n_words)
+    pairs = coded.indices.to_numpy().astype(np.int64) * n_texts + np.repeat(np.arange(n_texts), n_words)
+    pairs.sort()
+    starts = run_starts(pairs)
+    return coded.dictionary, *np.divmod(pairs[starts], n_texts), np.diff(starts, append=len(pairs))

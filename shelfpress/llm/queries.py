@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpress.llm.best_fit import cut_documents, pack_best_fit
+from shelfpress.llm.divergence import audit_sources
 from shelfpress.llm.language_id import identify_languages, learn_languages
+from shelfpress.llm.lexical_search import build_index, rank_documents
 from shelfpress.llm.licenses import scan_licenses
 from shelfpress.llm.line_dedup import remove_boilerplate
 from shelfpress.llm.lm_scoring import score_documents, train_language_model
@@ -21,6 +24,7 @@ from shelfpress.workspace import Location
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
+BEST_FIT_END_ID = 1
 N_NEIGHBOURS = 20
 _SPLIT_BYTES = 4 << 20
 
@@ -101,3 +105,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the fixed rules and resembles its language and source."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
     return judge_quality(docs).drop("lang", "source")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25: where to look for leaked test data."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return rank_documents(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words lies from that of the others in its language, and what it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in few sequences of 4,096 tokens, cut only if it is longer. Checksums stand for ids."""
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), BEST_FIT_END_ID)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

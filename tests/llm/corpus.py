@@ -6,10 +6,12 @@ import os
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +42,13 @@ def prose(chance: random.Random, n_words: int, lang: str = "aa") -> str:
     return " ".join("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
 
 
+@cache
+def huge_text() -> str:
+    """Over a megabyte, in 200,000 words."""
+    chance = random.Random(0)
+    return "\n".join(prose(chance, 100) for _ in range(2000))
+
+
 def odd_docs() -> list[Doc]:
     """Nulls in every column, empty and very long texts, odd characters, repeated rows and repeated ids."""
     chance = random.Random(1)
@@ -79,6 +88,10 @@ def sample_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sample_table(name: str, scale: str = "sf0.01") -> pa.Table:
+    return pq.read_table(f"{sample_dir(scale)}/{name}.parquet")
+
+
 def sql_rows(statement: str, **views: pa.Table) -> list[dict]:
     database = duckdb.connect()
     for name, table in views.items():
