@@ -2,16 +2,19 @@
 
 Spark's XML functions refuse ordinary HTML, so this helper runs inside the extraction tasks. It follows the
 standard on comments, scripts, quoting, entities, cut-off tags, omitted end tags, misnested and unclosed
-formatting, and stray content in tables. Nesting may be of any depth.
+formatting, and stray content in tables. Nesting may be of any depth, and a tree is in proportion to its page.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
+from itertools import count
+from operator import attrgetter
 
 from shelfpress.settings import Selector
 
@@ -66,6 +69,7 @@ _START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([0-9A-Za-z]+[;=]?))")
 _WORD = re.compile(r"\S+", re.ASCII)
+_LEVEL, _RANK, _REACH = map(attrgetter, ("level", "rank", "reach"))
 
 
 def start_tag_pattern(tags: Collection[str | None]) -> str:
@@ -91,12 +95,19 @@ def _decode(text: str, in_attribute: bool = False) -> str:
 
 
 class Element:
-    """An element. Its ``nodes`` are elements, texts and, for each comment, None. A copy stems from a repair."""
+    """An element. Its ``nodes`` are elements, texts and, for each comment, None.
 
-    __slots__ = ("tag", "attributes", "is_copy", "nodes")
+    A browser copies all unclosed formatting into every later block, each copy the only child of the one before. They
+    all hold the same text and lead to the same nodes, so the innermost stands for the whole *nest* of ``n_copies``.
+    """
+
+    __slots__ = ("tag", "attributes", "n_copies", "nodes", "level", "rank", "reach")
+
+    def __init__(self, tag: str, attributes: str = "", n_copies: int = 0, rank: int = 0) -> None:
+        self.tag, self.attributes, self.n_copies, self.rank, self.nodes = tag, attributes, n_copies, rank, []
 
-    def __init__(self, tag: str, attributes: str = "", is_copy: bool = False) -> None:
-        self.tag, self.attributes, self.is_copy, self.nodes = tag, attributes, is_copy, []
+    def copy(self, n_copies: int = 1) -> Element:
+        return Element(self.tag, self.attributes, n_copies, self.rank)
 
     def get(self, name: str) -> str | None:
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes):
@@ -129,127 +140,163 @@ class Element:
 
 
 class _OpenElements:
-    """The ``stack`` of open elements, the ``depths`` of each tag in it, and the unended ``formatting`` of each cell."""
+    """The ``stack`` of open elements, and the formatting that is ``unended``, which alone has a rising ``rank``.
 
-    def __init__(self, root: Element) -> None:
-        self.stack, self.depths, self.formatting = [root], defaultdict(lambda: [0]), [[]]
-
-    def depth(self, tags: Collection[str]) -> int:
-        return max([self.depths[tag][-1] for tag in tags])
+    Two numbers rise along the stack, so it is never searched step by step: ``level`` counts the special elements so
+    far, and formatting up to the rank ``reach`` needs no reopening. ``levels`` has those of each tag's open elements.
+    """
 
-    def push(self, element: Element) -> Element:
-        self.depths[element.tag].append(len(self.stack))
-        self.stack.append(element)
+    def __init__(self, root: Element) -> None:
+        root.level, root.reach = 1, 0
+        self.stack, self.levels, self.unended = [root], defaultdict(lambda: [0]), []
+        # For the page and each open cell, its formatting by tag, and by tag and attributes.
+        self._named, self._ranks = [defaultdict(list)], count(1)
+
+    def _n_up_to(self, rank: int) -> int:
+        return bisect_right(self.unended, rank, key=_RANK)
+
+    def push(self, element: Element, at: int = 0) -> None:
+        below, tag = self.stack[at - 1], element.tag
+        element.level, element.reach = below.level + (tag in _SPECIAL), element.rank or below.reach
+        self.stack.insert(at or len(self.stack), element)
+        insort(self.levels[tag], element.level)
+        if tag in _CELLS:
+            self._named.append(defaultdict(list))
+            element.reach = next(self._ranks)
+
+    def pop(self, at: int = -1) -> Element:
+        levels = self.levels[(element := self.stack.pop(at)).tag]
+        del levels[bisect_right(levels, element.level) - 1]
         if element.tag in _CELLS:
-            self.formatting.append([])
+            del self._named[-1], self.unended[self._n_up_to(element.reach) :]
         return element
 
-    def cut(self, depth: int) -> None:
-        while len(self.stack) > depth:
-            self.depths[tag := self.stack.pop().tag].pop()
-            if tag in _CELLS:
-                self.formatting.pop()
+    def return_to(self, tags: Collection[str]) -> None:
+        while self.stack[-1].tag not in tags:
+            self.pop()
 
     def close(self, ended: Collection[str], shields: Collection[str]) -> bool:
-        if closes := 0 < (depth := self.depth(ended)) and self.depth(shields) <= depth:
-            self.cut(depth)
+        level = max([self.levels[tag][-1] for tag in ended])
+        if closes := level > 0 and all(self.levels[tag][-1] <= level for tag in shields):
+            self.return_to(ended)
+            self.pop()
         return closes
 
-    def add(self, node: Element | str | None, fits_table: bool = False) -> Element | str | None:
-        """Append to the innermost element. What does not belong between a table's cells goes before the table."""
-        stray = self.stack[-1].tag in _GRID and not fits_table
-        nodes = self.stack[self.depths["table"][-1] - 1 if stray else -1].nodes
-        place = len(nodes) - stray
+    def add(self, node: Element | str | None, fits_table: bool = False, at: int = -1) -> Element | str | None:
+        """Append to an open element. What does not belong between a table's cells goes before the table."""
+        if stray := self.stack[at].tag in _GRID and not fits_table:
+            at = bisect_left(self.stack, self.levels["table"][-1], key=_LEVEL) - 1
+        place = len(nodes := self.stack[at].nodes) - stray
         if place and isinstance(node, str) and isinstance(nodes[place - 1], str):
-            nodes[place - 1] += node
-        else:
-            nodes.insert(place, node)
+            # Once out of the list, a text can grow without being copied.
+            node, ending = nodes.pop(place := place - 1), node
+            node += ending
+        nodes.insert(place, node)
         return node
 
-    def _depth_of(self, element: Element) -> int:
-        return next((depth for depth in reversed(self.depths[element.tag]) if self.stack[depth] is element), 0)
-
-    def _open_copy(self, element: Element) -> Element:
-        return self.push(self.add(Element(element.tag, element.attributes, is_copy=True)))
-
     def reopen_formatting(self) -> None:
-        unended, closed = self.formatting[-1], []
-        while unended and not self._depth_of(unended[-1]):
-            closed.append(unended.pop())
-        unended.extend(map(self._open_copy, reversed(closed)))
+        if self.unended[-1].rank > (reach := self.stack[-1].reach):
+            self.push(self.add(self.unended[-1].copy(len(self.unended) - self._n_up_to(reach))))
+
+    def _locate(self, entry: Element, alone: bool = True) -> int:
+        """The place on the stack of unended formatting, split from the inner or the whole rest of its nest."""
+        if (at := bisect_left(self.stack, entry.rank, key=_REACH)) == len(self.stack):
+            return at
+        if (nest := self.stack[at]).reach > entry.rank:
+            inner = self.pop(at).copy(self._n_up_to(nest.reach) - self._n_up_to(entry.rank))
+            inner.nodes, nest.nodes, nest.n_copies = nest.nodes, [inner], nest.n_copies - inner.n_copies
+            nest.tag, nest.attributes, nest.rank = entry.tag, entry.attributes, entry.rank
+            self.push(inner, at)
+            self.push(nest, at)
+        if alone and nest.n_copies > 1:
+            return self._locate(self.unended[self._n_up_to(entry.rank) - 2], alone=False) + 1
+        return at
+
+    def _forget(self, entry: Element) -> None:
+        del self.unended[self._n_up_to(entry.rank) - 1]
+        entry.rank = 0
 
     def start_formatting(self, element: Element) -> None:
-        unended = self.formatting[-1]
-        twins = [each for each in unended if each.attributes == element.attributes and each.tag == element.tag]
+        twins, element.rank = self._named[-1][element.tag, element.attributes], next(self._ranks)
+        twins[:] = filter(_RANK, twins)
         if len(twins) > 2:
-            unended.remove(twins[0])
-        unended.append(element)
+            self._locate(twins[0])
+            self._forget(twins[0])
+        for entries in (twins, self._named[-1][element.tag], self.unended):
+            entries.append(element)
 
     def end_formatting(self, tag: str) -> None:
+        stack, named = self.stack, self._named[-1][tag]
+        while named and not named[-1].rank:
+            named.pop()
+        if not named:
+            self.close({tag}, _SPECIAL)
+        for _ in range(8 if named else 0):
+            if (at := self._locate(named[-1])) == len(stack) or stack[at].level == stack[-1].level:
+                while len(stack) > at:
+                    self.pop()
+                return self._forget(named.pop())
+            if stack[at].level >= self.levels["table"][-1]:
+                self._adopt(named[-1], at, stack[bisect_right(stack, stack[at].level, key=_LEVEL)])
+
+    def _adopt(self, entry: Element, at: int, block: Element) -> None:
         """The standard's adoption: a block that is still open moves out of the element and gets a copy of it inside."""
-        unended = self.formatting[-1]
-        for _ in range(8):
-            element = next((each for each in reversed(unended) if each.tag == tag), None)
-            if element is None:
-                self.close({tag}, _SPECIAL)
-            if element is None or 0 < (depth := self._depth_of(element)) < self.depths["table"][-1]:
-                return
-            del unended[place := unended.index(element)]
-            inner = self.stack[depth:] if depth else []
-            self.cut(len(self.stack) - len(inner))
-            if not (at := next((at for at, each in enumerate(inner) if each.tag in _SPECIAL), 0)):
-                return
-            for between in (each for each in inner[max(at - 3, 1) : at] if each in unended):
-                unended[(place := unended.index(between) + 1) - 1] = self._open_copy(between)
-            block = self.push(self.add(inner[at - 1].nodes.pop()))
-            unended.insert(place, copy := self.push(Element(tag, element.attributes, is_copy=True)))
-            copy.nodes, block.nodes = block.nodes, [copy]
-            for each in inner[at + 1 :]:
-                self.push(each)
-
-
-def _nest(html: str) -> list[Element]:
+        passed = slice(self._n_up_to(entry.rank) - 1, self._n_up_to(block.reach))
+        near = {each: self._locate(each) for each in self.unended[passed][1:][-3:]}
+        top, ranks = self.stack.index(block, at), [each.rank for each in self.unended[passed]]
+        moved = [*(each for each in near if near[each] >= top - 3), entry]
+        for each in self.unended[passed]:
+            each.rank = ranks[moved.index(each)] if each in moved else 0
+        self.unended[passed], (*around, inside) = moved, map(Element.copy, moved)
+        inside.nodes, block.nodes = self.stack[top - 1].nodes.pop().nodes, []
+        for place in range(top, at - 1, -1):
+            self.pop(place)
+        for place, each in enumerate([*around, block, inside], at):
+            self.push(self.add(each, at=place - 1), place)
+
+
+def _tree_elements(html: str) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
     tree = _OpenElements(root := Element(""))
-    stack, depths = tree.stack, tree.depths
+    stack, levels, unended = tree.stack, tree.levels, tree.unended
     for comment, raw_tag, raw_text, is_end, tag, attributes, whole, text in _TOKEN.findall(html):
         tag = tag.lower()
         if is_end and tag in _FORMATTING:
             tree.end_formatting(tag)
         elif is_end and tag == stack[-1].tag:
-            tree.cut(len(stack) - 1)
+            tree.pop()
         elif comment:
             tree.add(None, fits_table=True)
         elif raw_tag:
             element = tree.add(Element(tag := raw_tag.lower()), tag in ("script", "style", "template"))
             if raw_text and tag != "template":
                 element.nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
-        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and not depths["table"][-1]):
+        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and not levels["table"][-1]):
             pass
         elif is_end:
             if not tree.close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
                 tree.add(Element(tag))
         else:
             if tag in _TABLE_PARTS:
-                tree.cut(tree.depth(_GRID if tag in ("td", "th") else _GRID - {tag} if tag == "tr" else {"table"}) + 1)
+                tree.return_to(_GRID if tag in ("td", "th") else _GRID - {tag} if tag == "tr" else {"table"})
             elif tag in _START_CLOSES:
                 tree.close(*_START_CLOSES[tag])
-            elif tag == "a" and tree.formatting[-1]:
+            elif tag == "a" and unended:
                 tree.end_formatting(tag)
-            if tag in _BLOCKS and depths["p"][-1]:
+            if tag in _BLOCKS and levels["p"][-1]:
                 tree.close(*_PARAGRAPH)
             if tag in _HEADINGS and stack[-1].tag in _HEADINGS:
-                tree.cut(len(stack) - 1)
-            if tree.formatting[-1] and tag not in _BLOCKS and tag not in _TABLE_PARTS:
+                tree.pop()
+            if unended and tag not in _BLOCKS and tag not in _TABLE_PARTS:
                 tree.reopen_formatting()
             element = tree.add(Element(tag, attributes), tag in _TABLE_PARTS)
-            if tag not in _VOID and not (attributes[-1:] == "/" and (tag == "svg" or depths["svg"][-1])):
-                tree.push(element)
+            if tag not in _VOID and not (attributes[-1:] == "/" and (tag == "svg" or levels["svg"][-1])):
                 if tag in _FORMATTING:
                     tree.start_formatting(element)
+                tree.push(element)
         if text:
             padding = stack[-1].tag in _GRID and not _WORD.search(text)
-            if tree.formatting[-1] and not padding:
+            if unended and not padding:
                 tree.reopen_formatting()
             tree.add(_decode(text) if "&" in text else text, padding)
     return [node for node in root.descendants() if isinstance(node, Element)]
@@ -263,9 +310,13 @@ class Page:
         if start_tags:
             self._elements = [Element(tag.lower(), attributes) for tag, attributes in _START_TAG.findall(html)]
         else:
-            self._elements = _nest(html)
+            self._elements = _tree_elements(html)
 
     def select(self, selector: Selector) -> Iterator[Element]:
-        """The matching elements in document order."""
-        tag = selector.tag
-        return (each for each in self._elements if (tag is None or each.tag == tag) and each.matches(selector))
+        """The matching elements in document order. Attributes that many copies share are judged once."""
+        tag, verdicts = selector.tag, {}
+        for each in self._elements if tag is None else [each for each in self._elements if each.tag == tag]:
+            if (verdict := verdicts.get(each.attributes)) is None:
+                verdict = verdicts[each.attributes] = each.matches(selector)
+            if verdict:
+                yield each

@@ -103,7 +103,11 @@ def present(selector: Selector) -> Field:
 
 def attributes(selector: Selector, name: str) -> Field:
     """One attribute of every match that the page spells out, in order; null where an element lacks it."""
-    return Field(_TEXTS, lambda page: [each.get(name) for each in page.select(selector) if not each.is_copy], selector)
+
+    def read(page: Page) -> list[str | None]:
+        return [each.get(name) for each in page.select(selector) if not each.n_copies]
+
+    return Field(_TEXTS, read, selector)
 
 
 def first_text(selector: Selector) -> Field:
@@ -123,12 +127,16 @@ def first_child_text(selector: Selector) -> Field:
 
 
 def sole_texts(selector: Selector) -> Field:
-    """The text of every match that holds nothing else, directly or through a chain of only children."""
+    """Each text that is all that some match holds, directly or through a chain of only children.
+
+    A text within many nested matches is given once, so the answer is never larger than the page.
+    """
 
     def read(page: Page) -> list[str]:
-        texts = []
+        texts, passed = [], set()
         for node in page.select(selector):
-            while isinstance(node, Element) and len(node.nodes) == 1:
+            while isinstance(node, Element) and len(node.nodes) == 1 and node not in passed:
+                passed.add(node)
                 node = node.nodes[0]
             if isinstance(node, str):
                 texts.append(node)
@@ -151,7 +159,7 @@ def tab_body(tabs: Selector, number: int) -> Field:
         if not bodies:
             return None
         # Containers may be nested, so the first container need not hold the first body.
-        body = next(each for each in page.select(Selector(None)) if each in bodies)
+        body = next(each for each in page.select(Selector(None)) if each in bodies) if len(bodies) > 1 else bodies.pop()
         nodes = [(True, each.text()) if isinstance(each, Element) else (False, each or "") for each in body.nodes]
         return body.tag, nodes
 

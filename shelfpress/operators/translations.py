@@ -11,6 +11,8 @@ from shelfpress.operators.lookup import lookup
 from shelfpress.schemas import ITEM_KEY, TRANSLATION_KEY
 from shelfpress.settings import Markup
 
+TRANSLATED_FIELDS = ("title", "subtitle", "more_details", "materials")
+
 
 def for_languages(captures: DataFrame, source: str = "en", target: str = "ru") -> DataFrame:
     """The requests for one language pair."""
@@ -60,26 +62,20 @@ def translate_products(products: DataFrame, translations: DataFrame) -> DataFram
     """Translate each of the ``translatable_texts`` whole, and count in ``n_changed`` those that now differ.
 
     ``translations`` holds one language pair. Text without an entry stays, as does the ``--`` placeholder.
-    All four fields share a single lookup.
+    All four fields share a single lookup, and its answers go back by position, so a list may be of any length.
     """
-    found = lookup(
-        text_uses(products),
-        translations.select("source_text", "translated_text"),
-        on=["source_text"],
-        spread_by=ITEM_KEY,
-        how="inner",
+    texts = products.select(*ITEM_KEY, F.posexplode(translatable_texts()).alias("place", "source_text"))
+    entries = translations.where(F.col("source_text") != MISSING).select("source_text", "translated_text")
+    answer = F.struct("place", F.coalesce("translated_text", "source_text").alias("text"))
+    answers = lookup(texts, entries, on=["source_text"], spread_by=ITEM_KEY).groupBy(*ITEM_KEY).agg(
+        F.sort_array(F.collect_list(answer))["text"].alias("_texts"),
+        F.count_if(F.col("translated_text") != F.col("source_text")).cast("int").alias("n_changed"),
     )
-    glossary = F.map_from_entries(F.collect_set(F.struct("source_text", "translated_text")))
-    glossaries = found.groupBy(*ITEM_KEY).agg(glossary.alias("glossary"))
-
-    def translated(text: Column) -> Column:
-        return F.coalesce(F.try_element_at("glossary", text), text)
-
+    n_details, n_materials = F.array_size("more_details"), F.array_size("materials")
     fields = {
-        "title": translated(F.col("title")),
-        "subtitle": translated(F.col("subtitle")),
-        "more_details": F.transform("more_details", translated),
-        "materials": F.transform("materials", translated),
-        "n_changed": F.size(F.filter(translatable_texts(), lambda text: translated(text) != text)),
+        "title": F.col("_texts")[0],
+        "subtitle": F.col("_texts")[1],
+        "more_details": F.slice("_texts", 3, n_details),
+        "materials": F.slice("_texts", 3 + F.coalesce(n_details, F.lit(0)), n_materials),
     }
-    return products.join(glossaries, ITEM_KEY, "left").withColumns(fields).drop("glossary")
+    return products.join(answers, ITEM_KEY).withColumns(fields).drop("_texts")

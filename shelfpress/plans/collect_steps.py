@@ -14,11 +14,10 @@ from shelfpress.operators.discovery import listed_hits, listed_links
 from shelfpress.operators.extract import attributes, extract
 from shelfpress.operators.hits import hit_values, unpack_hits
 from shelfpress.operators.search import HIT_FIELDS, first_matches, indexed_products, match_targets
-from shelfpress.operators.translations import read_answers
+from shelfpress.operators.translations import TRANSLATED_FIELDS, read_answers
 from shelfpress.plans.collect import collect
 from shelfpress.plans.discover import discover, read_targets
 from shelfpress.plans.pages import current_page_fields, product_details
-from shelfpress.plans.translate import TRANSLATED_FIELDS
 from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY, ITEM_KEY, LAYOUTS
 from shelfpress.settings import ALL_SITES, Markup
 from shelfpress.sources.tables import Tables
