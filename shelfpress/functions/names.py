@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # What stands before the category in a listing URL.
 LANGUAGE_PREFIX = "en/"
 
-MAX_FILE_NAME_BYTES = 250
 _POSIX_NAME_BYTES = 255
 
+# What writing leaves beside a file: the draft of a stopped task, or Hadoop's checksum.
+WORKING_FILE = r"(?s)^\.(?:[0-9a-f]{32}\.draft|.+\.crc)\z"
 # The file that marks a table whose category folders have URL-encoded names.
 ENCODED_NAMES = "_encoded_names"
 # The table, inside a CSV export, of the categories whose ``folder`` bears a stand-in name.
@@ -54,12 +55,6 @@ def stand_in_name(name: Column) -> Column:
 
 
 def possible_file_name(name: Column) -> Column:
-    """The name itself wherever a POSIX file can bear it: for files whose names are read back as data."""
+    """The name itself wherever a POSIX file can bear it. No name leads to another folder."""
     impossible = name.rlike(r"[/\x00]|^\.{0,2}\z") | (F.octet_length(name) > _POSIX_NAME_BYTES)
     return F.when(impossible, stand_in_name(name)).otherwise(name)
-
-
-def safe_file_name(name: Column) -> Column:
-    """The name itself, unless a file system would refuse it or read it as a path to somewhere else."""
-    unsafe = name.rlike(r"[/\\\x00-\x1f]|^\.{0,2}\z") | (F.octet_length(name) > MAX_FILE_NAME_BYTES)
-    return F.when(unsafe, stand_in_name(name)).otherwise(name)

@@ -22,9 +22,18 @@ from shelfpress.sinks.category_csv import (
 )
 from shelfpress.sinks.category_table import CategoryTable
 from shelfpress.sources import category_csv as C
-from shelfpress.sources.folders import file_digests, is_export, read_exported_csv, read_site_folders
+from shelfpress.sources.csv_parts import join_parts, read_in_parts
+from shelfpress.sources.folders import is_export, list_site_folders, read_exported_csv
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import materialize, output_folder, report_folder, write_table
+from shelfpress.workspace import Location, materialize, output_folder, report_folder, write_table
+
+
+def _site_folder_records(root: Location, site: str) -> DataFrame:
+    """Every CSV file below ``root`` is either read, however large it is, or reported as ``misplaced``."""
+    files = list_site_folders(root, site)
+    parts = materialize(C.read_records(read_in_parts(files.where("NOT misplaced").drop("misplaced"), root)))
+    strays = files.where(F.col("misplaced") & F.col("file_name").endswith(C.ENDING)).drop("misplaced")
+    return join_parts(parts).unionByName(strays.withColumn("problem", F.lit("misplaced")), allowMissingColumns=True)
 
 
 def load_records(tables: Tables, csv_folder: str | None = None) -> DataFrame:
@@ -36,7 +45,7 @@ def load_records(tables: Tables, csv_folder: str | None = None) -> DataFrame:
     if csv_folder is None:
         return materialize(C.read_records(tables.on_all_cores("catalog_files")))
     if not is_export(tables.spark, csv_folder):
-        return materialize(C.read_records(read_site_folders(tables.spark, csv_folder, tables.site)))
+        return _site_folder_records(Location(tables.spark, str(csv_folder)), tables.site)
 
     # An exported category may have several files, whose records are numbered through.
     parts = materialize(C.read_records(for_site(read_exported_csv(tables.spark, csv_folder), tables.site)))
@@ -61,6 +70,17 @@ def export_category_csv(
     return records
 
 
+def deliver(tables: Tables, folder: Location) -> DataFrame:
+    """Write the files and the manifest of ``deliver_catalog_folder``, and return the manifest."""
+    headers = csv_headers(read_targets(tables), tables["shops"])
+    records = csv_records(tables["stored_products"], tables["shops"]).unionByName(headers, allowMissingColumns=True)
+    written = write_named_csv(records, folder / "delivery", line_end="\r\n")
+    counts = records.groupBy(*CATEGORY_KEY).agg(F.count("item_pos").alias("n_records"))
+    files = counts.select(*CATEGORY_KEY, csv_name().alias("file_name"), csv_path().alias("path"), "n_records")
+    manifest = files.join(written, "path").select(*files.columns, "n_bytes", "sha256")
+    return write_table(manifest, report_folder(folder, tables.site) / "manifest")
+
+
 def deliver_catalog_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, site: str = ALL_SITES
 ) -> DataFrame:
@@ -68,15 +88,9 @@ def deliver_catalog_folder(
 
     A target without products gets a file of just the header, so that a receiver can tell "empty" from "missing".
     A rerun replaces each file whole and leaves all others. Returns the report ``manifest``: each file's ``path``, its
-    number of records, and its size and SHA-256 as read back.
+    number of records, its size and its SHA-256. Publishing takes from it the true name behind each stand-in.
     """
-    tables, folder = Tables(spark, data_dir, site), output_folder(spark, output, "deliver_catalog_folder")
-    headers = csv_headers(read_targets(tables), tables["shops"])
-    records = csv_records(tables["stored_products"], tables["shops"]).unionByName(headers, allowMissingColumns=True)
-    write_named_csv(records, folder / "delivery", line_end="\r\n")
-    counts = records.groupBy(*CATEGORY_KEY).agg(F.count("item_pos").alias("n_records"))
-    files = counts.select(*CATEGORY_KEY, csv_name().alias("file_name"), csv_path().alias("path"), "n_records")
-    return write_table(file_digests(files, folder / "delivery"), report_folder(folder, site) / "manifest")
+    return deliver(Tables(spark, data_dir, site), output_folder(spark, output, "deliver_catalog_folder"))
 
 
 def import_catalog_files(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpress.functions.images import data_uri, mime_type
-from shelfpress.functions.names import document_name, first_path_segment, safe_file_name
+from shelfpress.functions.names import document_name, first_path_segment, possible_file_name
 from shelfpress.functions.text import empty_to_null, or_missing
 from shelfpress.operators import render as R
 from shelfpress.operators.changes import compare_documents, mark_categories
@@ -27,8 +27,10 @@ from shelfpress.schemas import CATEGORY_KEY, DOCUMENT_KEY, DOCUMENTS, ITEM_KEY
 from shelfpress.session import together
 from shelfpress.settings import ALL_SITES, Chunking, Labels, Markup, Selector
 from shelfpress.sinks.category_table import CategoryTable, partition_folder
+from shelfpress.sinks.image_store import ImageStore
 from shelfpress.sinks.named_files import in_site_folder, join_files, remove_own_files, through_files, write_files
 from shelfpress.sources.category_csv import problems_in, products_in
+from shelfpress.sources.folders import with_file_text
 from shelfpress.sources.tables import Tables
 from shelfpress.workspace import Location, materialize, output_folder, report_folder, scratch_folder, stage, write_table
 
@@ -38,13 +40,10 @@ def chunk_products(products: DataFrame, chunking: Chunking = Chunking()) -> Data
     return materialize(assign_chunks(products.select(*ITEM_KEY, *R.SHOWN_FIELDS), chunking))
 
 
-def _pieces(chunked: DataFrame, tables: Tables, labels: Labels) -> DataFrame:
-    return R.document_pieces(chunked, images_for(chunked, tables["captured_images"]), tables["shops"], labels)
-
-
 def build_documents(chunked: DataFrame, tables: Tables, labels: Labels = Labels()) -> DataFrame:
     """One row per document, with its whole ``html``. Nothing is put together until the rows are read."""
-    return R.assemble_documents(_pieces(chunked, tables, labels))
+    images = images_for(chunked, tables["captured_images"])
+    return R.assemble_documents(R.document_pieces(chunked, images, tables["shops"], labels))
 
 
 def _document_path() -> Column:
@@ -56,28 +55,43 @@ def _stream_pieces(pieces: DataFrame, file_key: Sequence[str], folder: Location,
     return through_files(R.in_file_order(pieces, file_key), folder, path, F.col("markup"), facts)
 
 
-def write_documents(chunked: DataFrame, tables: Tables, folder: Location, labels: Labels = Labels()) -> DataFrame:
+def write_documents(
+    chunked: DataFrame, tables: Tables, folder: Location, labels: Labels = Labels(), store: ImageStore | None = None
+) -> DataFrame:
     """Write the documents of chunked products to ``html``. Returns their list, with each file's ``path`` there.
 
     No document is ever put together in a row: its pieces run straight into the file, which may be of any size. One
     of over ``PART_ROWS`` products is rendered in parts by many tasks, and the parts are then copied end to end.
+    The images are read once: from the ``store`` if there is one, else from the captures.
     """
+    images = store.images_for(chunked) if store else images_for(chunked, tables["captured_images"])
     large, html = F.col("n_records") > R.PART_ROWS, folder / "html"
-    written = _stream_pieces(_pieces(chunked.where(~large), tables, labels), DOCUMENT_KEY, html, _document_path())
-    if not chunked.where(large).isEmpty():
+    if has_large := not chunked.where(large).isEmpty():
+        images = stage(images)
+
+    def pieces(chosen: Column) -> DataFrame:
+        return R.document_pieces(chunked.where(chosen), images, tables["shops"], labels)
+
+    written = _stream_pieces(pieces(~large), DOCUMENT_KEY, html, _document_path())
+    if has_large:
         drafts, part_key = scratch_folder(tables.spark, "parts"), [*DOCUMENT_KEY, "part"]
         part_path = F.format_string("%s/%012d", F.sha2(_document_path(), 256), "part")
-        parts = stage(_stream_pieces(_pieces(chunked.where(large), tables, labels), part_key, drafts, part_path))
+        parts = stage(_stream_pieces(pieces(large), part_key, drafts, part_path))
         join_files(parts.select(_document_path().alias("path"), F.col("path").alias("part")), drafts, html)
         written = written.union(parts)
     return materialize(R.list_documents(written).withColumn("path", _document_path()))
 
 
+def read_documents(listed: DataFrame, folder: Location) -> DataFrame:
+    """The documents that ``write_documents`` listed, with the ``html`` of their files: nothing is rendered again."""
+    return with_file_text(listed, folder / "html", "html").drop("path")
+
+
 def _publish(chunked: DataFrame, tables: Tables, folder: Location, labels: Labels, return_html: bool) -> DataFrame:
     """Write the files, and then the report that lists them as this run's edition."""
     listed = write_documents(chunked, tables, folder, labels)
     report = write_table(listed, report_folder(folder, tables.site) / "documents")
-    return build_documents(chunked, tables, labels) if return_html else report.drop("path")
+    return read_documents(report, folder) if return_html else report.drop("path")
 
 
 def publish_catalog(
@@ -164,7 +178,7 @@ def publish_capped_documents(
     chunked = chunk_products(tables["stored_products"], Chunking(max_rows=max_rows))
     table.replace(build_documents(chunked, tables), earlier)
     documents = table.read(partition_folder().alias("folder"))
-    path = F.concat("folder", F.lit("/_html/"), safe_file_name(F.col("file_name")))
+    path = F.concat("folder", F.lit("/_html/"), possible_file_name(F.col("file_name")))
     write_files(documents, table.location, path, F.col("html"))
     return documents.drop("folder")
 

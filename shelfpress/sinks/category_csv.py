@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.functions.names import STAND_IN_NAMES, possible_file_name
+from shelfpress.functions.names import STAND_IN_NAMES
 from shelfpress.functions.text import field_text
 from shelfpress.operators.targets import layout, with_kind
 from shelfpress.schemas import CATEGORY_KEY, ITEM_KEY, LAYOUTS
 from shelfpress.session import shuffle_width, together
 from shelfpress.sinks.category_table import categories_without_rows, category_folder, replacing_folders
-from shelfpress.sinks.named_files import join_files, through_files
+from shelfpress.sinks.named_files import in_site_folder, join_files, through_files
 from shelfpress.workspace import Location, scratch_folder
 
 # A file is read back as one row, so its size must be bounded.
@@ -57,8 +57,8 @@ def csv_name() -> Column:
 
 
 def csv_path() -> Column:
-    """Where ``write_named_csv`` puts a category. Neither part can lead out of the folder."""
-    return F.concat_ws("/", possible_file_name(F.col("site")), possible_file_name(csv_name()))
+    """Where ``write_named_csv`` puts a category."""
+    return in_site_folder(csv_name())
 
 
 def write_category_csv(
@@ -94,10 +94,11 @@ def write_category_csv(
     together(folder.spark, *(partial(write_layout, kind) for kind in kinds), write_emptied)
 
 
-def write_named_csv(records: DataFrame, folder: Location, line_end: str = "\n") -> None:
+def write_named_csv(records: DataFrame, folder: Location, line_end: str = "\n") -> DataFrame:
     """Write ``csv_records`` as one ``<site>/<category>.csv`` each. Stretches of a category are written side by side.
 
-    A row without an ``item_pos`` adds no record, but sees to it that its category has a file.
+    A row without an ``item_pos`` adds no record, but sees to it that its category has a file. Returns each file's
+    ``path``, ``n_bytes`` and ``sha256``.
     """
     path, drafts = csv_path().alias("file"), scratch_folder(folder.spark, "csv")
     lines = records.where(F.isnotnull("item_pos")).select(path, "item_pos", F.col("record").alias("line"))
@@ -107,4 +108,4 @@ def write_named_csv(records: DataFrame, folder: Location, line_end: str = "\n")
     parted = lines.withColumn("part", F.format_string("%s-%019d", F.sha2("file", 256), stretch))
     ordered = parted.repartition("part").sortWithinPartitions("part", "item_pos")
     written = through_files(ordered, drafts, F.col("part"), F.concat("line", F.lit(line_end)), keep=["file"])
-    join_files(written.toDF("part", "path"), drafts, folder)
+    return join_files(written.toDF("part", "path"), drafts, folder)

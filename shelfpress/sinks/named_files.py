@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -14,21 +14,23 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.functions.names import safe_file_name
+from shelfpress.functions.names import possible_file_name
 from shelfpress.session import shuffle_width
-from shelfpress.workspace import Location, open_in_task
+from shelfpress.workspace import Location, open_in_task, stage
+
+_BUFFER_BYTES = 1 << 20
 
 
 def in_site_folder(file_name: Column) -> Column:
     """The relative path ``<site>/<file_name>``. Neither part can lead out of the folder."""
-    return F.concat(safe_file_name(F.col("site")), F.lit("/"), safe_file_name(file_name))
+    return F.concat(possible_file_name(F.col("site")), F.lit("/"), possible_file_name(file_name))
 
 
 @contextmanager
 def _whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename, so that no reader or retry ever sees half a file."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
-    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
     try:
         with stream:
             yield stream
@@ -74,23 +76,32 @@ def write_files(rows: DataFrame, folder: Location, path: Column, content: Column
     _run(through_files(rows, folder, path, content))
 
 
-def join_files(parts: DataFrame, source: Location, folder: Location) -> None:
-    """Write each ``path`` in ``folder`` as its ``part`` files in ``source``, end to end in the order of their names."""
+def join_files(parts: DataFrame, source: Location, folder: Location) -> DataFrame:
+    """Write each ``path`` in ``folder`` as its ``part`` files in ``source``, end to end in the order of their names.
+
+    Returns each ``path`` with the ``n_bytes`` and ``sha256`` of what was written.
+    """
     folder.create()
     source_uri, uri = source.uri, folder.uri
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (sources, source_root), (file_system, root) = open_in_task(source_uri), open_in_task(uri)
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            file_system.create_dir(posixpath.dirname(path := f"{root}/{file['path']}"))
-            with _whole_file(file_system, path) as stream:
-                for name in sorted(file["parts"]):
+
+        def copy(path: str, parts: list[str]) -> dict:
+            file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            digest, n_bytes = hashlib.sha256(), 0
+            with _whole_file(file_system, f"{root}/{path}") as stream:
+                for name in sorted(parts):
                     with sources.open_input_stream(f"{source_root}/{name}", compression=None) as part:
-                        shutil.copyfileobj(part, stream)
-        return iter(())
+                        while block := part.read(_BUFFER_BYTES):
+                            digest.update(block)
+                            n_bytes += stream.write(block)
+            return {"path": path, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+        return (pa.RecordBatch.from_pylist([copy(**file) for file in batch.to_pylist()]) for batch in batches)
 
-    files = parts.groupBy("path").agg(F.collect_set("part").alias("parts"))
-    _run(files.repartition(shuffle_width(folder.spark)).mapInArrow(join, "done boolean"))
+    files = parts.groupBy("path").agg(F.collect_set("part").alias("parts")).repartition(shuffle_width(folder.spark))
+    return stage(files.mapInArrow(join, "path string, n_bytes bigint, sha256 string"))
 
 
 def remove_own_files(rows: DataFrame, folder: Location, path: Column) -> None:

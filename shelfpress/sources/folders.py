@@ -9,53 +9,95 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfpress.functions.images import image_format
-from shelfpress.functions.names import ENCODED_NAMES, STAND_IN_NAMES
+from shelfpress.functions.names import ENCODED_NAMES, STAND_IN_NAMES, WORKING_FILE, possible_file_name
 from shelfpress.operators.lookup import lookup
-from shelfpress.operators.targets import for_site
 from shelfpress.session import shuffle_width
 from shelfpress.settings import ALL_SITES
-from shelfpress.workspace import Location, open_in_task
+from shelfpress.workspace import Location, open_in_task, stage
 
-_LISTED = "site string, file_name string, written_at timestamp"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64(), "written_at": pa.timestamp("us", "UTC")}
+)
+_BATCH_BYTES = 8 << 20
 
 
 def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def read_site_folders(spark: SparkSession, folder: str, site: str = ALL_SITES) -> DataFrame:
-    """The files at ``<folder>/<site>/<file_name>``, with ``written_at`` and their ``content`` as text.
+def _entries(paths: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """What lies in each relative ``path`` that is a folder. Any other stands for itself."""
 
-    Tasks list and read them, skipping only names that start with a dot. Spark's file sources would also pass
-    over empty files and names with a leading underscore, which must be reported or published like any other.
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = open_in_task(uri)
+        for path in (f"{top}/{name}".rstrip("/") for batch in batches for name in batch["path"].to_pylist()):
+            found = [file_system.get_file_info(path)]
+            if found[0].type == fs.FileType.Directory:
+                found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+            rows = [(each.path[len(top) + 1 :], each.is_file, each.size, each.mtime) for each in found]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+
+    return paths.mapInArrow(list_entries, from_arrow_schema(_ENTRY))
+
+
+def _true_names(files: DataFrame, root: Location) -> DataFrame:
+    """Undo the stand-in names of a delivery, from the manifests that lie beside it."""
+    reports = root.parent / "reports"
+    manifests = [each.path for each in (reports / name / "manifest" for name in reports.children()) if each.exists()]
+    if not manifests:
+        return files
+    listed = root.spark.read.schema("path string, site string, file_name string").parquet(*manifests)
+    renamed = listed.where(F.col("path") != F.concat_ws("/", "site", "file_name")).distinct()
+    names = {name: F.coalesce(f"true_{name}", name) for name in ("site", "file_name")}
+    known = files.join(renamed.toDF("path", "true_site", "true_file_name"), "path", "left")
+    return known.withColumns(names).select(files.columns)
+
+
+def list_site_folders(root: Location, site: str = ALL_SITES) -> DataFrame:
+    """The ``site``, ``file_name``, ``path``, ``n_bytes`` and ``written_at`` of every file in the chosen sites' folders.
+
+    Tasks list them, skipping only drafts and checksum files. Spark's file sources would also pass over empty files and
+    names with a leading dot or underscore, which must be reported or published like any other. A file is ``misplaced``
+    if it lies deeper than ``<site>/<file_name>``, or in no site's folder at all.
     """
-    root = Location(spark, str(folder))
     if not root.exists():
         raise FileNotFoundError(root.path)
-    uri, listed = root.uri, to_arrow_schema(StructType.fromDDL(_LISTED))
+    tops = _entries(root.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), root.uri, recursive=False)
+    if site != ALL_SITES:
+        tops = tops.where(F.col("path") == possible_file_name(F.lit(site)))
+    found, steps = _entries(tops.repartition(shuffle_width(root.spark)), root.uri, recursive=True), F.split("path", "/")
+    files = found.where(F.col("is_file") & ~F.element_at(steps, -1).rlike(WORKING_FILE)).select(
+        F.when(F.size(steps) > 1, steps[0]).alias("site"),
+        F.regexp_replace("path", "^[^/]*/", "").alias("file_name"),
+        "path",
+        "n_bytes",
+        "written_at",
+        (F.size(steps) != 2).alias("misplaced"),
+    )
+    return stage(_true_names(files, root))
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = open_in_task(uri)
-        for name in (name for batch in batches for name in batch.column("site").to_pylist()):
-            if not file_system.get_file_info(f"{top}/{name}").is_file:
-                found = file_system.get_file_info(fs.FileSelector(f"{top}/{name}"))
-                rows = [dict(zip(listed.names, (name, each.base_name, each.mtime))) for each in found if each.is_file]
-                yield pa.RecordBatch.from_pylist(rows, listed)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_file_text(files: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Add the whole text of the file at each relative ``path`` as the column ``name``."""
+    uri = folder.uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, top = open_in_task(uri)
-        for file in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-            with file_system.open_input_file(f"{top}/{file['site'][0]}/{file['file_name'][0]}") as stream:
-                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for stop, path in enumerate(batch["path"].to_pylist(), 1):
+                with file_system.open_input_file(f"{top}/{path}") as file:
+                    contents.append(file.read())
+                if (n_bytes := n_bytes + len(contents[-1])) >= _BATCH_BYTES or stop == len(batch):
+                    yield batch[stop - len(contents) : stop].append_column(name, pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
 
-    sites = for_site(spark.createDataFrame(pa.table({"site": pa.array(root.children(), pa.string())})), site)
-    names = sites.mapInArrow(list_files, _LISTED).where(~F.col("file_name").startswith("."))
-    files = names.repartition(shuffle_width(spark)).mapInArrow(read_files, f"{_LISTED}, content binary")
-    return files.withColumn("content", _as_text("content"))
+    spread = files.repartition(shuffle_width(folder.spark))
+    contents = spread.mapInArrow(read, f"{files.schema.toNullable().toDDL()}, {name} binary")
+    return contents.withColumn(name, F.col(name).cast("string"))
 
 
 def file_digests(files: DataFrame, folder: Location) -> DataFrame:
@@ -78,11 +120,13 @@ def file_digests(files: DataFrame, folder: Location) -> DataFrame:
 
 def is_export(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_category_csv`` wrote this folder."""
-    return any(name.startswith("site=") for name in Location(spark, str(folder)).children())
+    root = Location(spark, str(folder))
+    sites = (root / name for name in root.children() if name.startswith("site="))
+    return any(name.startswith("category=") for site in sites for name in site.children())
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that ``write_category_csv`` wrote, shaped as by ``read_site_folders``.
+    """The files that ``write_category_csv`` wrote, with ``site``, ``file_name``, ``written_at`` and ``content``.
 
     A category may have several files; ``part`` orders them.
     """

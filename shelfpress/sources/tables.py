@@ -35,8 +35,11 @@ class Tables:
     site: str = ALL_SITES
     as_of: datetime | None = None
 
+    def location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
-        table = Location(self.spark, f"{self.folder}/{name}.parquet")
+        table = self.location(name)
         rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(table.path)
         if name == "shops" and table.n_bytes() <= MAX_BROADCAST_SHOP_BYTES:
             return F.broadcast(rows)

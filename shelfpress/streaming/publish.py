@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpress.plans.publish import build_documents, chunk_products, write_documents
+from shelfpress.plans.publish import chunk_products, read_documents, write_documents
 from shelfpress.schemas import CATEGORY_KEY, DOCUMENTS
 from shelfpress.settings import Chunking, Labels, Pace
+from shelfpress.sinks.image_store import ImageStore
 from shelfpress.sinks.keyed_table import GroupedTable
 from shelfpress.sources.category_csv import categories_in, problems_in, products_in, read_records
 from shelfpress.sources.tables import Tables
@@ -25,19 +28,20 @@ def stream_publish_catalog(
     """Write each arriving file's documents to ``html`` and to the ``documents`` table, which is returned.
 
     A file is a whole category, so batches do not depend on each other and finished ones are never repeated.
-    Refused files and records go to ``quarantine``.
+    Refused files and records go to ``quarantine``. The current images are stored once in ``images``, where a batch
+    opens only the buckets that its photos fall into. Images captured later are taken in at the next start.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "stream_publish_catalog")
     table = GroupedTable(folder / "documents", CATEGORY_KEY, DOCUMENTS)
+    store = cache(lambda: ImageStore.of(tables, folder / "images"))
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
         records = materialize(read_records(files))
         write_table(problems_in(records), folder / "quarantine" / f"batch={batch_id}")
-        chunked = chunk_products(products_in(records), chunking)
-        write_documents(chunked, tables, folder, labels)
-        table.replace(batch_id, build_documents(chunked, tables, labels), categories_in(records))
+        listed = write_documents(chunk_products(products_in(records), chunking), tables, folder, labels, store())
+        table.replace(batch_id, read_documents(listed, folder), categories_in(records))
 
     run_stream(tables.stream("catalog_files", pace.files_per_batch), folder, pace, write_batch)
     return table.read()

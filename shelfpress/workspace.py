@@ -56,6 +56,10 @@ class Location:
         file_system, path = self._open()
         return file_system.makeQualified(path).toString()
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
     def takes_any_name(self) -> bool:
         """False on a local disk under a JVM that was started without a UTF-8 locale, which can write only ASCII."""
         encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
@@ -70,6 +74,11 @@ class Location:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength()
 
+    def modified_at(self) -> int:
+        """When this file, or the list of this folder's files, last changed, in milliseconds."""
+        file_system, path = self._open()
+        return file_system.getFileStatus(path).getModificationTime()
+
     def create(self) -> None:
         file_system, path = self._open()
         file_system.mkdirs(path)
