@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpress.functions.text import MISSING
+from shelfpress.functions.text import MISSING, WORD, word_set
 from shelfpress.operators import translations as T
 from shelfpress.operators.captures import current_pages
+from shelfpress.operators.lexicon import Alignment, draft_texts, learn_lexicon
 from shelfpress.operators.ordering import number_runs, with_neighbour
 from shelfpress.operators.outcomes import as_text
 from shelfpress.operators.product_pages import read_product_pages
@@ -17,10 +18,11 @@ from shelfpress.schemas import INPUT_TABLES, TRANSLATION_KEY
 from shelfpress.settings import Markup
 from shelfpress.sinks.keyed_table import KeyedTable
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import materialize, output_folder, write_table
+from shelfpress.workspace import materialize, output_folder, stage, write_table
 
-TRANSLATED_FIELDS = ("title", "subtitle", "more_details", "materials")
 _LANGUAGES = ["src_lang", "dst_lang"]
+# One answer in so many is held out of training.
+_TEST_FOLDS = 5
 
 
 def build_translation_table(
@@ -34,7 +36,7 @@ def build_translation_table(
 def translation_backlog(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
     """Each text on a current page that has no Russian translation yet, with its use and earlier attempts."""
     tables = Tables(spark, data_dir)
-    pages = read_product_pages(current_pages(tables["captured_pages"]), TRANSLATED_FIELDS, markup)
+    pages = read_product_pages(current_pages(tables["captured_pages"]), T.TRANSLATED_FIELDS, markup)
     uses = (
         pages.select("url", F.explode(T.translatable_texts()).alias("source_text"))
         .where(~F.col("source_text").isin(MISSING, ""))
@@ -63,7 +65,7 @@ def retranslate_stored_products(
     translations = T.translation_table(T.for_languages(tables.on_all_cores("translation_pages")), markup)
     repaired = materialize(T.translate_products(of_kind(stored, tables["shops"], "html"), translations))
     table.write(table.next_version(), repaired.where(F.col("n_changed") > 0).select(*stored.columns))
-    return as_text(repaired, [*TRANSLATED_FIELDS, "n_changed"])
+    return as_text(repaired, [*T.TRANSLATED_FIELDS, "n_changed"])
 
 
 def translation_block_spells(spark: SparkSession, data_dir: str, markup: Markup = Markup()) -> DataFrame:
@@ -106,3 +108,42 @@ def suggest_near_translations(
     known = texts.where(answered).withColumnRenamed("source_text", "known_text")
     near = near_texts(unanswered, "source_text", known, "known_text")
     return near.select("source_text", "known_text", "distance", "translated_text")
+
+
+def _agreement_report(tested: DataFrame) -> DataFrame:
+    """The mean share of words that draft and true translation have in common: overall, and without unknown words."""
+    drafted, true = word_set("draft"), word_set("translated_text")
+    agreement = F.size(F.array_intersect(drafted, true)) / F.size(F.array_union(drafted, true))
+    all_known = F.col("n_unknown") == 0
+    return tested.agg(
+        F.count("*").alias("n_texts"),
+        F.avg(agreement).alias("mean_agreement"),
+        F.count_if(all_known).alias("n_known_texts"),
+        F.avg(F.when(all_known, agreement)).alias("mean_known_agreement"),
+    )
+
+
+def draft_missing_translations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    alignment: Alignment = Alignment(),
+    markup: Markup = Markup(),
+) -> DataFrame:
+    """Learn Russian from the translator's answers, and draft it for the texts that would otherwise stay English.
+
+    Returns every text ever sent with its ``draft`` and its ``split``: ``open`` if it has no answer with a word,
+    ``test`` if its answer is held out, else ``train``. The open texts' ``drafts`` are written for an editor, apart
+    from real translations. ``agreement`` says how good the held-out ones are, and ``lexicon`` is the model, which
+    ``operators.lexicon.draft_texts`` applies to later texts.
+    """
+    folder = output_folder(spark, output, "draft_missing_translations")
+    captures = T.for_languages(Tables(spark, data_dir).on_all_cores("translation_pages"))
+    fold = F.when(F.col("translation_id") % _TEST_FOLDS == 0, "test").otherwise("train")
+    answered, split = F.when(F.lower("translated_text").rlike(WORD), fold), F.col("split")
+    texts = stage(T.requested_texts(captures, markup).withColumn("split", answered.otherwise("open")))
+    lexicon = write_table(learn_lexicon(texts.where(split == "train"), alignment), folder / "lexicon")
+    drafted = stage(draft_texts(texts, lexicon))
+    write_table(_agreement_report(drafted.where(split == "test")), folder / "agreement")
+    write_table(drafted.where(split == "open").select(*TRANSLATION_KEY, "n_unknown", "draft"), folder / "drafts")
+    return drafted.select("source_text", "split", "n_unknown", "draft")
