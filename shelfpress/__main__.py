@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfpress {collect,deliver,publish,run} --data DIR --output DIR``."""
+"""The command line: ``python -m shelfpress {collect,deliver,verify,publish,run,withdraw} --data DIR --output DIR``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpress.plans.category_files import deliver_catalog_folder
 from shelfpress.plans.collect import collect_all_sites
+from shelfpress.plans.handover import verify_catalog_handover
 from shelfpress.plans.publish import collect_and_publish, publish_catalog
+from shelfpress.plans.withdraw import withdraw_shop
 from shelfpress.session import build_session
 from shelfpress.settings import ALL_SITES, Chunking, Markup
 
-_WRITTEN = {"collect": "products", "deliver": "files", "publish": "documents", "run": "documents"}
+_WRITTEN = {
+    "collect": "products",
+    "deliver": "files",
+    "verify": "checked products",
+    "publish": "documents",
+    "run": "documents",
+    "withdraw": "decisions and the remaining tables",
+}
 
 
 def _positive(text: str) -> int:
@@ -28,13 +37,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     collect = commands.add_parser("collect", help="turn captures into the product table and category CSV files")
     deliver = commands.add_parser("deliver", help="write the stored products as one named CSV file per category")
+    verify = commands.add_parser("verify", help="deliver, read the files back, and report what that alters")
     publish = commands.add_parser("publish", help="turn category CSV files into HTML catalogues")
     run = commands.add_parser("run", help="collect, then publish the product table")
+    withdraw = commands.add_parser("withdraw", help="write the tables anew without one shop")
 
-    for command in (collect, deliver, publish, run):
+    for command in (collect, deliver, verify, publish, run, withdraw):
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", required=True, help="the folder to write to")
+    for command in (collect, deliver, verify, publish, run):
         command.add_argument("--site", default=ALL_SITES, help="one shop's name (default: all)")
+    withdraw.add_argument("--site", required=True, help="the shop to take out")
     collect.add_argument("--recover-articles", action="store_true", help="guess missing articles from details")
     collect.add_argument("--resolve-links", action="store_true", help="follow relative product links too")
     publish.add_argument("--csv-folder", help="read the files here instead of the catalog_files table")
@@ -48,8 +61,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "collect":
         markup = Markup(recover_articles=args.recover_articles, resolve_links=args.resolve_links)
         return collect_all_sites(*common, markup=markup, csv=True)
-    if args.command == "deliver":
-        return deliver_catalog_folder(*common)
+    plain = {"deliver": deliver_catalog_folder, "verify": verify_catalog_handover, "withdraw": withdraw_shop}
+    if args.command in plain:
+        return plain[args.command](*common)
 
     layout = {"chunking": Chunking(max_rows=args.max_rows), "return_html": False}
     if args.command == "publish":

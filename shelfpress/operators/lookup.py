@@ -65,8 +65,8 @@ def lookup_payloads(rows: DataFrame, table: DataFrame, on: Sequence[str], spread
     return rows.where(~hot).join(table, list(on)).unionByName(spread)
 
 
-def thin_out(captures: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop most of the captures that none of ``rows`` asks for, without shuffling any.
+def thin_out(captures: DataFrame, rows: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Drop most of the captures that none of ``rows`` asks for, without shuffling any. ``left_anti`` gives those.
 
     So a run for one shop does not shuffle or parse the payloads of all the others. The keys are folded into a
     Bloom filter, each setting three bits of one word, and so no more than ``FILTER_WORDS`` rows are ever broadcast.
@@ -77,4 +77,4 @@ def thin_out(captures: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     places = ((F.shiftrightunsigned(digest, shift) % 64).cast("int") for shift in (46, 52, 58))
     bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
     asked = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return captures.join(asked, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    return captures.join(asked, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)

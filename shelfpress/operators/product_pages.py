@@ -15,7 +15,7 @@ PAGE_FIELDS = ("article", "title", "subtitle", "more_details", "materials", "pho
 
 
 def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, markup: Markup = Markup()) -> DataFrame:
-    """Replace ``html`` by the chosen ``PAGE_FIELDS``, or by ``recovered`` (see ``recovered_article``).
+    """Replace ``html`` by the chosen ``PAGE_FIELDS``, all ``pictures``, or ``recovered`` (see ``recovered_article``).
 
     A page without an article line has a null article. Other missing fields are ``--``.
     """
@@ -26,6 +26,7 @@ def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, ma
         "_details": X.tab_body(markup.tabs, markup.details_tab),
         "_materials": X.tab_body(markup.tabs, markup.materials_tab),
         "_sources": X.attributes(markup.photo, "src"),
+        "_pictures": X.attributes(Selector("img"), "src"),
     }
     needed = {}
 
@@ -48,6 +49,7 @@ def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, ma
         "more_details": lambda: detail_items(part("_details"), markup.details_tail),
         "materials": lambda: material_items(part("_materials")),
         "photos": lambda: F.array_compact(part("_sources")),
+        "pictures": lambda: F.array_compact(part("_pictures")),
         "photo_src_missing": lambda: F.exists(part("_sources"), F.isnull),
     }
     columns = {field: rules[field]() for field in fields}

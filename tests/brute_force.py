@@ -859,6 +859,27 @@ class BruteForce:
             files[site, category] = len(records), text.getvalue().encode()
         return files
 
+    def withdraw_shop(self, site):
+        urls, texts = defaultdict(set), defaultdict(set)
+        for row in self._table("stored_products") + self._imported:
+            for url in row["photos"]:
+                urls[url].add(row["site"])
+        for page in self._table("captured_pages"):
+            fields = page_fields(page["html"])
+            for picture in tree(page["html"]).find("img"):
+                urls[picture.attrs.get("src")].add(page["site"])
+            for text in {fields["title"], fields["subtitle"], *fields["more_details"], *fields["materials"]} - {"--"}:
+                texts[text].add(page["site"])
+        owned = "crawl_targets captured_pages search_responses detail_responses product_index catalog_files"
+        record = []
+        for name in [*owned.split(), "stored_products", "captured_images", "translation_pages"]:
+            for row in self._table(name):
+                shared = urls[row["url"]] if name == "captured_images" else texts[row.get("source_text")]
+                users = {row["site"]} if "site" in row else shared
+                decision = {"n_other_sites": len(users) - 1, "action": "kept" if len(users) > 1 else "removed"}
+                record += [{"table_name": name, "row_key": next(iter(row.values()))} | decision] * (site in users)
+        return record
+
     def stream_new_links(self):
         sightings = (row | {"href": href} for row in self._snapshots() for href in row["links"])
         return [

@@ -92,7 +92,8 @@ def test_jobs_that_loop_learn_or_read_back_cope_with_empty_tables(spark, crawl):
         collect_and_publish publish_capped_documents document_write csv_write upsert_article_master
         follow_listing_pagination crawl_depth page_link_rank product_identity_groups suggest_near_translations
         predict_namespace detect_soft_error_pages cluster_catalog_sections stream_crawl_sessions
-        assortment_history trace_product_sources deliver_catalog_folder
+        assortment_history trace_product_sources deliver_catalog_folder verify_catalog_handover withdraw_shop
+        draft_missing_translations
         """
     )
     data_dir = crawl.write()
