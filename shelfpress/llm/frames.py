@@ -119,15 +119,14 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return blocks.join(F.broadcast(carried), [*keys, "_block"], "left").select(*rows.columns, total.alias(name))
 
 
-def commonest(counts: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """The rows with the highest ``count``: at most ``limit``, or that many for each of a few values of ``per``.
+def commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``count``, at most ``limit``. Nearly equal counts stay or go together.
 
-    Nearly equal counts stay or go together. The cut is read off a histogram of the counts' logarithms, which has at
-    most a few hundred rows, so the table itself is neither sorted nor shuffled.
+    The cut is read off a histogram of the counts' logarithms, which has at most a few hundred rows, so the table
+    itself is neither sorted nor shuffled.
     """
-    rows = counts.withColumn("_group", F.col(per) if per else F.isnull("count"))
-    bins = rows.groupBy("_group", F.floor(F.log2("count") * _BINS_PER_DOUBLING))
-    histogram = bins.agg(F.min("count").alias("count"), F.count("*").alias("n_rows"))
-    ranked = histogram.withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy("_group").orderBy(F.desc("count"))))
-    cuts = ranked.where(F.col("n_rows") <= limit).groupBy("_group").agg(F.min("count").alias("_least"))
-    return rows.join(F.broadcast(cuts), "_group").where(F.col("count") >= F.col("_least")).select(counts.columns)
+    bins = counts.groupBy(F.floor(F.log2("count") * _BINS_PER_DOUBLING)).agg(F.max("count"), F.count("*"))
+    for _, highest, n_rows in sorted(bins.collect(), reverse=True):
+        if (limit := limit - n_rows) < 0:
+            return counts.where(F.col("count") > highest)
+    return counts

@@ -15,16 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.llm.batches import byte_lengths, find, offsets_of, run_sums, share
-from shelfpress.llm.frames import commonest, with_fields
+from shelfpress.llm.frames import with_fields
 from shelfpress.workspace import stage
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 _SLAB_BYTES = 1 << 20
+_LOTS_PER_DOUBLING = 8
+_LEAST_SHARE_BYTES = 1024
 # Code lengths are added up as whole multiples of this, so that a sum does not depend on how rows are batched.
 _BIT_UNIT = 2.0**-24
 
@@ -103,8 +105,8 @@ class LanguageTrees:
         return units * _BIT_UNIT
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of every ``gram`` of 1 to ``order + 1`` bytes per ``lang``, over all labelled texts."""
+def count_grams(labelled: DataFrame, order: int) -> DataFrame:
+    """The ``count`` of every ``gram`` of 1 to ``order + 1`` bytes per ``lang``, over every ``text``."""
 
     def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +118,6 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     longest = summed(labelled.mapInArrow(longest_grams, "lang string, gram long, count long"))
     leads = F.array(*(F.lit(1 << 8 * length) for length in range(1, order + 2)))
     gram = F.col("gram")
@@ -124,24 +125,35 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
     return summed(longest.withColumn("gram", F.explode(suffixes)))
 
 
-def learn_languages(docs: DataFrame, order: int = 3, max_grams: int = 1 << 22) -> LanguageTrees:
-    """Count all documents that have a ``text`` and a ``lang``, with contexts of up to ``order`` bytes.
+def labelled_sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
+    """Whole labelled texts of about ``sample_bytes`` at most, of which every language gets an equal share.
 
-    Repeated rows count again. ``max_grams`` bounds the model and is shared equally by the languages. A tree that
-    would outgrow its share loses its rarest branches, whose bytes are then coded by an escape to a shorter context.
+    A hash puts each row in a lot, and each lot is about a tenth larger than the last. A language takes its lots in
+    turn until it has its share, so only a few hundred totals per language are shuffled.
+    """
+    lot = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + 1) * _LOTS_PER_DOUBLING)
+    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"), lot.alias("lot")).dropna()
+    lots = stage(labelled.groupBy("lang", "lot").agg(F.sum(F.octet_length("text")).alias("n_bytes")))
+    if (n_languages := lots.select("lang").distinct().count()) * _LEAST_SHARE_BYTES > sample_bytes:
+        raise ValueError(f"{n_languages} languages need sample_bytes of at least {n_languages * _LEAST_SHARE_BYTES}.")
+    before = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("lot")) - F.col("n_bytes")
+    taken = lots.withColumn("before", before).where(F.col("before") < sample_bytes / max(n_languages, 1))
+    lasts = F.broadcast(taken.groupBy("lang").agg(F.max("lot").alias("last")))
+    return labelled.join(lasts, "lang").where(F.col("lot") <= F.col("last")).select("lang", "text")
+
+
+def learn_languages(docs: DataFrame, order: int = 3, sample_bytes: int = 32 << 20) -> LanguageTrees:
+    """Count contexts of up to ``order`` bytes in the documents that have a ``text`` and a ``lang``.
+
+    ``sample_bytes`` bounds the ``labelled_sample`` that is counted, and so the model, which keeps every context that
+    it meets. Repeated rows count again, and an empty table gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
-    counts = stage(count_grams(docs, order))
-    n_languages = counts.select("lang").distinct().count()
-    room = max_grams // max(n_languages, 1) - 256
-    if room < 0:
-        raise ValueError(f"{n_languages} languages need max_grams of at least {256 * n_languages}.")
-    at_root = F.col("gram") < 1 << 16
-    kept = counts.where(at_root).union(commonest(counts.where(~at_root), room, per="lang")).toArrow()
+    counts = count_grams(labelled_sample(docs, sample_bytes), order).toArrow()
     trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
     return LanguageTrees(trees, order)
 
@@ -156,8 +168,8 @@ def identify_languages(
     text that no tree compresses is in none of the languages.
 
     A text that is null, empty or without a letter is ``und`` with score 0, and is not accepted. A model without
-    languages calls every text ``und`` and accepts those with a letter. Repeated rows get the same answer. Other
-    columns pass through, unless they have the name of a result.
+    languages calls every text ``und`` and accepts those with a letter. Repeated rows get the same answer, and an
+    empty table gives an empty result. Other columns pass through, unless they have the name of a result.
     """
     shared = share(docs.sparkSession, model)
 

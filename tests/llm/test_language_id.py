@@ -13,10 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfpress.llm import language_id
-from shelfpress.llm.language_id import identify_languages, learn_languages
+from shelfpress.llm.language_id import identify_languages, labelled_sample, learn_languages
 from shelfpress.llm.queries import predicted_languages
 from tests.helpers import rows_of
-from tests.llm.corpus import Doc, documents, odd_docs, prose, sample_dir
+from tests.llm.corpus import Doc, documents, huge_text, odd_docs, prose, sample_dir
 
 CHANCE = random.Random(2)
 LABELLED = [Doc(number, prose(CHANCE, 40, lang), lang) for number, lang in enumerate(["aa", "bb"] * 10)] + odd_docs()
@@ -58,10 +58,23 @@ def test_code_lengths_are_exact_wherever_slabs_end(model, monkeypatch):
         assert found[:, column] == pytest.approx(textbook_bits(training, [text.encode() for text in texts], 3))
 
 
-def test_a_pruned_tree_stays_within_its_size_and_sums_to_one(spark):
-    pruned = learn_languages(documents(spark, LABELLED), order=2, max_grams=600)
-    assert sum(len(tree.grams) for tree in pruned.trees.values()) <= 600
-    for tree in pruned.trees.values():
+def test_scores_are_the_shares_of_the_textbook_probabilities(spark, model):
+    docs = [Doc(number, text) for number, text in enumerate(["m", "ri", "u o", "ka vël", "lm ra"])]
+    training = [[doc.text.encode() for doc in LABELLED if doc.lang == lang and doc.text] for lang in model.trees]
+    odds = np.exp2(-np.array([textbook_bits(own, [doc.text.encode() for doc in docs], 3) for own in training]))
+    rows = identify_languages(documents(spark, docs), model).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx(odds.max(axis=0) / odds.sum(axis=0))
+
+
+def test_the_sample_is_bounded_and_spares_small_languages(spark):
+    docs = [Doc(number, f"{number:0100}", "aa" if number > 4 else "bb") for number in range(3000)]
+    sample = labelled_sample(documents(spark, docs), sample_bytes=20_000).collect()
+    sizes = Counter(row.lang for row in sample)
+    assert 100 <= sizes["aa"] <= 125 and sizes["bb"] == 5 and all(len(row.text) == 100 for row in sample)
+
+
+def test_every_context_sums_to_one(model):
+    for tree in model.trees.values():
         for context in (b"\1", b"\1k", b"\1ka", b"\1ch", b"\1??"):
             bits = tree.code_lengths((int.from_bytes(context) << 8) + np.arange(256))
             assert np.exp2(-bits).sum() == pytest.approx(1)
@@ -69,7 +82,7 @@ def test_a_pruned_tree_stays_within_its_size_and_sums_to_one(spark):
 
 def test_odd_rows_get_defined_answers_from_their_whole_text(spark, model):
     late = Doc(1, f"{prose(CHANCE, 2000)} {prose(CHANCE, 6000, 'bb')}")
-    docs = [late, Doc(2, "完全に別の文字"), *odd_docs()]
+    docs = [late, Doc(2, "完全に別の文字"), Doc(9003, huge_text()), *odd_docs()]
     rows = rows_of(identify_languages(documents(spark, docs), model))
     answers = {row["text"]: (row["lang_pred"], row["accepted"]) for row in rows}
     assert len(rows) == len(docs) and all(row["key"] == "mine" and 0 <= row["score"] <= 1 for row in rows)
