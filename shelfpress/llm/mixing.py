@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.llm.frames import attach, digest, document_key, join_fields, running_total
+from shelfpress.llm.frames import attach, digest, document_key, join_fields, running_total, spare_name, with_fields
 from shelfpress.llm.text import indices, word_count
 from shelfpress.workspace import stage
 
@@ -41,16 +41,20 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         n_full, level = now_full, max(level, (budget - (given or 0)) / open_weight)
 
 
-def _schedule(items: DataFrame, budget: float, seed: int) -> DataFrame:
-    """The ``key`` and ``position`` of every turn that an item gets before the budget is used up."""
-    epochs = indices(F.ceil(F.try_divide("target", "source_size")).cast("int"))
-    turns = items.where(F.col("load") > 0).select("key", "queue", "load", "target", F.explode(epochs).alias("epoch"))
+def _schedule(items: DataFrame, budget: float, seed: int, cut_last: bool) -> DataFrame:
+    """The ``key``, ``position`` and ``size`` of every turn that an item gets before the budget is used up."""
+    epochs = F.explode(indices(F.ceil(F.try_divide("target", "source_size")).cast("int")))
+    turns = items.where(F.col("load") > 0).select("key", "queue", "size", "load", "target", epochs.alias("epoch"))
     shuffled = turns.withColumn("draw", F.xxhash64("key", "epoch", F.lit(seed)))
     queued = running_total(shuffled, ["queue"], ["epoch", "draw", "key"], F.col("load"), "served")
+    if cut_last:
+        n_copies = F.expr("load div size")
+        size = F.least("size", F.floor((F.col("target") - F.col("served")) / n_copies))
+        queued = queued.withColumns({"size": size, "load": size * n_copies}).where(F.col("size") > 0)
     finish = ((F.col("served") + F.col("load")) / F.col("target")).alias("finish")
-    due = queued.where(F.col("served") < F.col("target")).select("key", "load", "draw", finish)
+    due = queued.where(F.col("served") < F.col("target")).select("key", "size", "load", "draw", finish)
     merged = running_total(due, [], ["finish", "draw", "key"], F.col("load"), "position")
-    return merged.where(F.col("position") + F.col("load") <= budget).select("key", "position")
+    return merged.where(F.col("position") + F.col("load") <= budget).select("key", "position", "size")
 
 
 def mix_sources(
@@ -60,6 +64,7 @@ def mix_sources(
     max_epochs: int = 3,
     size: Column | None = None,
     seed: int = 0,
+    cut_last: bool = False,
 ) -> DataFrame:
     """Add to every document what a mix of ``share`` times the whole corpus takes of it.
 
@@ -67,10 +72,11 @@ def mix_sources(
 
     * ``size``, ``source_size``, and the source's ``target``, which is at most ``max_epochs`` times its size;
     * ``positions``: for each time that the document is taken, how much of the mix comes before it;
-    * ``taken``: its size times the number of positions.
+    * ``taken``: how much of it the mix holds, repeats counted.
 
-    Documents are taken whole, however long. A source misses its target by less than its largest document, and the
-    mix never exceeds the budget. Ties go by a seeded hash, so the result depends on nothing but the rows.
+    Documents are taken whole, however long, so a source may miss its target by almost its largest one. With
+    ``cut_last``, the document that crosses a source's target is taken in part, and every target is met but for
+    rounding. The mix never exceeds the budget. Ties go by a seeded hash, so the result depends only on the rows.
 
     Null is a source like any other. A source without a positive weight and a null or empty text are never taken.
     Rows that agree in ``doc_id``, ``source`` and ``text`` all count, and move as one document with shared positions.
@@ -87,19 +93,29 @@ def mix_sources(
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     items = attach(items, _targets(sources, budget, max_epochs), "queue", spread_by=["key"])
 
-    turns = _schedule(items, budget, seed).groupBy("key").agg(F.sort_array(F.collect_list("position")).alias("turns"))
-    positions = F.coalesce("turns", F.array())
+    schedule = _schedule(items, budget, seed, cut_last).groupBy("key")
+    turns = schedule.agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions"))
     findings = items.join(turns, "key", "left").select(
         "key",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size(positions)).alias("taken"),
-        positions.alias("positions"),
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("positions", F.array()).alias("positions"),
     )
     return join_fields(docs, key, findings)
 
 
 def take_mix(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix_sources`` once per time that it is taken. Sort by ``position`` to read it."""
-    return mixed.withColumn("position", F.explode("positions")).drop("positions")
+    """The mix itself: each row of ``mix_sources`` once per time that it is taken, with the ``turn_size`` taken then.
+
+    Sort by ``position`` to read it.
+    """
+
+    def turn(position: Column, number: Column) -> Column:
+        turn_size = F.least("size", F.col("taken") - number * F.col("size"))
+        return F.struct(position.alias("position"), turn_size.alias("turn_size"))
+
+    name = spare_name(mixed, "turn")
+    turns = mixed.withColumn(name, F.explode(F.transform("positions", turn)))
+    return with_fields(turns, F.col(name)).drop(name, "positions")

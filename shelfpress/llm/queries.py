@@ -59,7 +59,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with up to three epochs per source."""
     docs = read_table(spark, data_dir, "documents")
-    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
+    mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS), cut_last=True)
     first_position = F.get("positions", 0).alias("first_position")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", first_position)
 

@@ -7,11 +7,15 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfpress.llm.frames import document_key
 from shelfpress.llm.mixing import mix_sources, repeating_weights, take_mix
+from shelfpress.llm.queries import source_mix
 from shelfpress.workspace import stage
+from tests.brute_force import grouped
 from tests.helpers import rows_of
-from tests.llm.corpus import Doc, documents, frame, odd_docs, prose, words
+from tests.llm.corpus import Doc, documents, frame, huge_text, odd_docs, prose, sample_dir, sample_table, words
 
 
 def shared_out(sizes: Counter, weights: dict) -> dict:
@@ -51,8 +55,52 @@ def test_every_stretch_of_the_mix_is_fair_whatever_the_layout(spark, scattered,
 
 
 def test_odd_rows_are_all_accounted_for(spark):
-    docs, weights = odd_docs(), frame(spark, [("news", 1.0), ("absent", 9.0)], "source string, weight double")
+    docs = [*odd_docs(), Doc(1, huge_text())]
+    weights = frame(spark, [("news", 1.0), ("absent", 9.0)], "source string, weight double")
     rows = rows_of(mix_sources(documents(spark, docs), weights, share=5.0))
     expected = [(doc.doc_id, size := len(words(doc.text)), 3 * size * (doc.source == "news")) for doc in docs]
     assert Counter((row["doc_id"], row["size"], row["taken"]) for row in rows) == Counter(expected)
     assert all(row["key"] == row["a.b"] == "mine" and bool(row["positions"]) == bool(row["taken"]) for row in rows)
+
+
+def test_the_schedule_is_that_of_serving_the_queues_one_document_at_a_time(spark):
+    chance, weights = random.Random(4), {"a": 1.0, "b": 2.5, "c": 4.0}
+    docs = [Doc(number, prose(chance, chance.randint(1, 300)), source=chance.choice("aaabbc")) for number in range(60)]
+    table = documents(spark, docs)
+    draws = F.array(*(F.xxhash64(document_key("source"), F.lit(epoch), F.lit(0)) for epoch in range(3)))
+    draws = dict(table.select("doc_id", draws).collect())
+    targets = shared_out(Counter(doc.source for doc in docs for _ in words(doc.text)), weights)
+    turns = sorted((epoch, draws[doc.doc_id][epoch], doc) for doc in docs for epoch in range(3))
+    queues = {source: [(draw, doc) for _, draw, doc in turns if doc.source == source] for source in weights}
+    served, expected = Counter(), []
+
+    def next_turn(source):
+        draw, doc = queues[source][0]
+        size = min(len(words(doc.text)), int(targets[source] - served[source]))
+        return (served[source] + size) / targets[source], draw, size, doc
+
+    while hungry := [source for source in weights if targets[source] - served[source] >= 1]:
+        *_, size, doc = min(map(next_turn, hungry))
+        expected.append((served.total(), doc.doc_id, size))
+        served[doc.source] += size
+        del queues[doc.source][0]
+    mixed = mix_sources(table, frame(spark, weights.items(), "source string, weight double"), cut_last=True)
+    assert sorted(take_mix(mixed).select("position", "doc_id", "turn_size").collect()) == expected
+
+
+def test_the_job_meets_the_target_of_even_the_smallest_source(spark):
+    docs = sample_table("documents", "sf0.001").to_pylist()
+    sizes = Counter(doc["source"] for doc in docs for _ in words(doc["text"]))
+    targets = shared_out(sizes, {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes))})
+    rows = rows_of(source_mix(spark, sample_dir("sf0.001")))
+    assert list(rows[0])[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    assert {row["doc_id"]: row["size"] for row in rows} == {doc["doc_id"]: len(words(doc["text"])) for doc in docs}
+    for source, own in grouped(rows, "source").items():
+        assert all(row["source_size"] == sizes[source] and row["taken"] <= 3 * row["size"] for row in own)
+        assert own[0]["target"] == pytest.approx(targets[source])
+        assert sum(row["taken"] for row in own) == pytest.approx(targets[source], abs=1)
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    docs = documents(spark, [])
+    assert mix_sources(docs, repeating_weights(docs, [1]), cut_last=True).isEmpty()
