@@ -15,7 +15,7 @@ from shelfpress.llm.language_id import UNDETERMINED, identify_languages, learn_l
 from shelfpress.llm.line_dedup import remove_boilerplate
 from shelfpress.llm.mixing import mix_sources, repeating_weights, take_mix
 from shelfpress.llm.packing import pack_documents
-from shelfpress.llm.queries import END_ID, SOURCE_WEIGHTS, read_parquet, read_table, tokenizer_file
+from shelfpress.llm.queries import END_ID, SOURCE_WEIGHTS, read_parquet, tokenizer_file
 from shelfpress.llm.simhash import keep_leaders, near_duplicate_groups
 from shelfpress.llm.text import WORD
 from shelfpress.workspace import Location, scratch_folder
@@ -36,10 +36,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that many sources share, and drop the documents that this leaves without a word.
 
-    Null and empty texts and repeated rows stay. ``n_chars`` is counted anew where the text changes.
+    Of a whole text that many sources share, the first copy stays. So do null and empty texts and repeated rows.
+    ``n_chars`` is counted anew where the text changes.
     """
     changed = F.size("removed_lines") > 0
-    cleaned = remove_boilerplate(docs).where(~changed | F.col("text").rlike(WORD))
+    cleaned = remove_boilerplate(docs, spare_originals=True).where(~changed | F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
 
 
@@ -83,10 +84,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``. Each result but the last is written as Parquet and read back.
 
     They go to shared scratch space, or to a folder per stage in ``output``. A run into an ``output`` that already
-    holds finished stages goes on after them, so each corpus needs an ``output`` of its own.
+    holds finished stages goes on after them, and is refused if those stem from another or a changed table.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    table = Location(spark, f"{sf_dir}/documents.parquet")
+    docs, source = read_parquet(table), f"{table.uri} of {table.n_bytes()} bytes"
     folder = scratch_folder(spark, "corpus") if output is None else Location(spark, str(output))
+    if not (earlier := (folder / "input").read_note()):
+        (folder / "input").write_note(source)
+    elif earlier != source:
+        raise ValueError(f"{folder.path} holds the stages for {earlier}. Choose another output folder.")
     for name, step in STAGES[:-1]:
         finished = folder / f"{name}.finished"
         if not finished.read_note():

@@ -47,20 +47,36 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), rest), "\n")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 8, site: str = "source", precision: int = 10) -> DataFrame:
+def _originals(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
+    """The ``key`` of the copy with the smallest ``doc_id`` of each whole text that stands on at least ``min_sites``."""
+    rank = F.struct(F.isnull("doc_id"), "doc_id", document_key().alias("key"))
+    copies = docs.select(F.xxhash64("text").alias("content"), F.xxhash64(site).alias("site"), rank.alias("first"))
+    on_sites = copies.groupBy("content", "site").agg(F.min("first").alias("first"))
+    texts = on_sites.groupBy("content").agg(F.count("*").alias("n_sites"), F.min("first").alias("first"))
+    return texts.where(F.col("n_sites") >= min_sites).select("first.key")
+
+
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 8, site: str = "source", precision: int = 10, spare_originals: bool = False
+) -> DataFrame:
     """Cut from every ``text`` the lines that stand on at least ``min_sites``; ``removed_lines`` has their numbers.
 
     Lines end at line feeds, count from 0, and are compared without their outer white space. Blank lines stay.
     ``site`` names the column that tells sites apart, and a sketch has up to ``2 ** precision`` registers.
 
-    Every row comes back. A null text stays null, and a text of nothing but boilerplate becomes empty; so does a
-    whole document that enough sites have copied. All null sites count as one. Repeated rows add no site and are
-    cut alike, and ``doc_id`` may be null or repeated. Other columns pass through, except ``removed_lines``.
+    A text of nothing but boilerplate becomes empty, and so does a whole document that enough sites have copied. With
+    ``spare_originals``, that document's copy with the smallest ``doc_id`` is left as it is.
+
+    Every row comes back, so an empty table gives an empty result. A null text stays null, and a long one is read whole.
+    All null sites count as one. Repeated rows add no site and are cut alike, and ``doc_id`` may be null or repeated.
+    Other columns pass through, except ``removed_lines``.
     """
     lines = stage(line_table(docs, site))
     boilerplate = stage(widespread_lines(lines, min_sites, precision).select("line"))
     found = attach(lines, boilerplate, "line", spread_by=["key", "number"])
     numbers = found.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    if spare_originals:
+        numbers = numbers.join(_originals(docs, min_sites, site), "key", "left_anti")
     text, removed = F.col("text"), F.col("removed_lines")
     return join_fields(docs, document_key(), numbers).withColumns(
         {

@@ -11,7 +11,7 @@ from shelfpress.llm.line_dedup import remove_boilerplate, widespread_lines
 from shelfpress.llm.queries import boilerplate_free_texts
 from shelfpress.llm.statements import BOILERPLATE_FREE_TEXTS
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import Doc, documents, odd_docs, prose, sample_dir, sql_rows
+from tests.llm.corpus import Doc, documents, huge_text, odd_docs, prose, sample_dir, sql_rows
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
@@ -41,3 +41,14 @@ def test_the_sample_documents_equal_their_sql(spark):
     expected = sql_rows(BOILERPLATE_FREE_TEXTS, documents=pq.read_table(f"{sample_dir()}/documents.parquet"))
     assert any(row["n_removed"] for row in expected)
     assert_same_rows(rows_of(boilerplate_free_texts(spark, sample_dir())), expected)
+
+
+def test_a_huge_text_loses_only_its_boilerplate_and_a_copied_one_can_keep_its_original(spark):
+    copies = [Doc(number or None, "Copied\neverywhere", source=str(number)) for number in range(8)]
+    table = documents(spark, [*copies, Doc(9, f"{huge_text()}\neverywhere")])
+    texts = dict(remove_boilerplate(table, spare_originals=True).select("doc_id", "text").collect())
+    assert texts == dict.fromkeys([None, *range(2, 8)], "") | {1: "Copied\neverywhere", 9: huge_text()}
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert remove_boilerplate(documents(spark, []), spare_originals=True).isEmpty()

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+import pytest
+
+from corpus_pipeline import STAGES, run, strip_boilerplate
 from shelfpress.session import together
 from shelfpress.workspace import stage
 from tests.helpers import stop
-from tests.llm.corpus import Doc, documents, odd_docs, prose, words
+from tests.llm.corpus import Doc, documents, huge_text, odd_docs, prose, words
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):
@@ -36,14 +38,15 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
 
 
 def test_later_stages_cope_with_odd_rows_that_the_first_would_drop(spark):
-    docs = documents(spark, odd_docs())
+    odd = [*odd_docs(), Doc(1, huge_text().replace("a", "e"))]
+    docs = documents(spark, odd)
     steps = (lambda step=step: step(spark, docs, "unused").collect() for _, step in STAGES[1:])
     stripped, distinct, mixed, pieces = together(spark, *steps)
-    assert Counter(row[:5] for row in stripped) == Counter(odd_docs())
-    worded = {doc.text for doc in odd_docs() if words(doc.text)}
+    assert Counter(row[:5] for row in stripped) == Counter(odd)
+    worded = {doc.text for doc in odd if words(doc.text)}
     assert Counter(row.text for row in distinct) == Counter([None, *worded])
     assert mixed and all(words(row.text) for row in mixed)
-    assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(doc.doc_id for doc in odd_docs())
+    assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(doc.doc_id for doc in odd)
 
 
 def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
@@ -51,3 +54,12 @@ def test_an_empty_corpus_gives_no_pieces_and_a_restart_repeats_no_stage(spark, t
     assert run(spark, str(tmp_path), tmp_path / "out").isEmpty()
     monkeypatch.setattr("corpus_pipeline.STAGES", [*((name, stop) for name, _ in STAGES[:-1]), STAGES[-1]])
     assert run(spark, str(tmp_path), tmp_path / "out").isEmpty()
+    documents(spark, [Doc(1, "more")]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="another output folder"):
+        run(spark, str(tmp_path), tmp_path / "out")
+
+
+def test_one_copy_of_a_text_that_many_sources_share_is_kept(spark):
+    text = prose(random.Random(14), 80)
+    copies = [Doc(20 - number, text, source=f"site{number}") for number in range(10)]
+    assert [row[:5] for row in strip_boilerplate(spark, documents(spark, copies), "unused").collect()] == copies[-1:]
