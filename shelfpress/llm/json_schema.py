@@ -1,7 +1,8 @@
 """Checking JSON values against JSON schemas that are data themselves, as a native column expression.
 
-The keywords checked are ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``,
-``additionalProperties`` and ``items``, to any depth. Other keywords are ignored.
+Keywords that judge a value by itself are checked, and ``properties``, ``additionalProperties``, ``items`` and
+``allOf`` are followed to any depth. Any other keyword that could reject a value, such as ``anyOf`` or ``$ref``, is
+reported as ``unchecked``, so no value passes for a rule that was never applied.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfpress.llm.text import indices, let
 
-_OBJECT = "map<string, variant>"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _KIND_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# Keywords that only describe, and those that lead on to further schemas.
+_ANNOTATIONS = (
+    "$comment $defs $id $schema default definitions deprecated description examples format readOnly title writeOnly"
+).split()
+_FOLLOWED = ["additionalProperties", "allOf", "items", "properties"]
 
 
 def canonical(value: Column) -> Column:
@@ -20,78 +26,106 @@ def canonical(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
-def _kinds(value: Column) -> Column:
-    """The schema types that a value has; a whole number has two."""
+def _as(value: Column, of_type: str) -> Column:
+    return F.try_variant_get(value, "$", of_type)
+
+
+def _kind(value: Column) -> Column:
     names = F.create_map(*(F.lit(each) for pair in _KIND_BY_FIRST_CHARACTER.items() for each in pair))
-    kind = F.try_element_at(names, F.left(canonical(value), F.lit(1)))
-    whole = F.when(F.try_variant_get(value, "$", "double") % 1 == 0, "integer").otherwise("number")
-    return F.when(kind.isNull(), F.array(F.lit("number"), whole)).otherwise(F.array(kind))
+    return F.coalesce(F.try_element_at(names, F.left(canonical(value), F.lit(1))), F.lit("number"))
 
 
 def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
+def _failures(value: Column, kind: Column, rule: Column) -> dict[str, Column]:
+    """By keyword, whether ``value`` breaks the ``rule`` given there; null if that concerns another kind of value."""
+    number, text = F.when(kind == "number", _as(value, "double")), F.when(kind == "string", _as(value, "string"))
+    items, members, limit = _as(value, _ARRAY), _as(value, _OBJECT), _as(rule, "double")
+    kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
+    failures = {
+        "type": ~F.arrays_overlap(kinds, F.coalesce(_as(rule, "array<string>"), F.array(_as(rule, "string")))),
+        "enum": ~F.array_contains(F.transform(_as(rule, _ARRAY), canonical), canonical(value)),
+        "const": canonical(rule) != canonical(value),
+        "minimum": number < limit,
+        "maximum": number > limit,
+        "exclusiveMinimum": number <= limit,
+        "exclusiveMaximum": number >= limit,
+        "pattern": ~F.regexp_like(text, _as(rule, "string")),
+        "uniqueItems": _as(rule, "boolean") & (F.size(F.array_distinct(F.transform(items, canonical))) < F.size(items)),
+    }
+    sizes = {"Length": F.length(text), "Items": F.array_size(items), "Properties": F.array_size(F.map_keys(members))}
+    for name, size in sizes.items():
+        failures |= {f"min{name}": size < limit, f"max{name}": size > limit}
+    return failures
+
+
 def _own_violations(node: Column) -> Column:
     path, value = node["path"], node["value"]
 
-    def rule(keyword: str, of_type: str) -> Column:
-        return F.try_variant_get(node["schema"], f"$.{keyword}", of_type)
-
-    def at_keys(keyword: str, keys: Column) -> Column:
-        return F.transform(_or_empty(keys), lambda key: F.concat(F.lit(f"{keyword}:"), path, F.lit("."), key))
-
-    def checks(kinds: Column) -> Column:
-        number = F.when(F.array_contains(kinds, "number"), F.try_variant_get(value, "$", "double"))
-        allowed = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
-        broken = {
-            "type": ~F.arrays_overlap(kinds, allowed),
-            "enum": ~F.array_contains(F.transform(rule("enum", "array<variant>"), canonical), canonical(value)),
-            "minimum": number < rule("minimum", "double"),
-            "maximum": number > rule("maximum", "double"),
-        }
-        return F.array(*(F.when(fails, F.concat(F.lit(f"{keyword}:"), path)) for keyword, fails in broken.items()))
-
-    keys = F.map_keys(F.try_variant_get(value, "$", _OBJECT))
-    unlisted = F.array_except(keys, _or_empty(F.map_keys(rule("properties", _OBJECT))))
-    return F.array_compact(
-        F.concat(
-            let(_kinds(value), checks),
-            at_keys("required", F.array_except(rule("required", "array<string>"), keys)),
-            at_keys("additionalProperties", F.when(rule("additionalProperties", "string") == "false", unlisted)),
+    def of_keyword(entry: Column) -> Column:
+        keyword, rule = entry["key"], entry["value"]
+        failures = _failures(value, node["kind"], rule)
+        fails = F.coalesce(*(F.when(keyword == name, failure) for name, failure in failures.items()))
+        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _as(rule, "string"))
+        unchecked = ~keyword.isin(*failures, *_ANNOTATIONS, *_FOLLOWED) | ((keyword == "pattern") & compiled.isNull())
+        absent = F.array_except(_as(rule, "array<string>"), F.map_keys(_as(value, _OBJECT)))
+        return (
+            F.when(keyword == "required", F.transform(_or_empty(absent), lambda key: _at(keyword, path, key)))
+            .when(unchecked, F.array(_at(F.lit("unchecked"), keyword)))
+            .when(fails, F.array(_at(keyword, path)))
+            .otherwise(F.array())
         )
-    )
 
+    # A schema that is no object is true, which takes any value, or false, which takes none.
+    written = canonical(node["schema"])
+    bare = F.when(written == "false", _at(node["via"], path))
+    bare = bare.when(written != "true", _at(F.lit("unchecked"), node["via"]))
+    by_keywords = F.flatten(F.transform(F.map_entries(_as(node["schema"], _OBJECT)), of_keyword))
+    return F.coalesce(by_keywords, F.array_compact(F.array(bare)))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+def _at(keyword: Column, *steps: Column) -> Column:
+    return F.concat(keyword, F.lit(":"), F.concat_ws(".", *steps))
+
+
+def _node(via: Column, path: Column, value: Column, schema: Column) -> Column:
+    fields = {"via": via, "path": path, "value": value, "kind": _kind(value), "schema": schema}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def _children(node: Column) -> Column:
+    def rule(keyword: str, of_type: str = "variant") -> Column:
+        return F.try_variant_get(node["schema"], f"$.{keyword}", of_type)
+
     def of_member(member: Column) -> Column:
-        listed = F.try_element_at(F.try_variant_get(node["schema"], "$.properties", _OBJECT), member["key"])
-        schema = F.coalesce(listed, F.try_variant_get(node["schema"], "$.additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], member["key"]), member["value"], schema)
+        listed = F.try_element_at(rule("properties", _OBJECT), member["key"])
+        via = F.when(listed.isNull(), "additionalProperties").otherwise("properties")
+        path = F.concat_ws(".", node["path"], member["key"])
+        return _node(via, path, member["value"], F.coalesce(listed, rule("additionalProperties")))
 
     def of_item(item: Column, place: Column) -> Column:
-        schema = F.try_variant_get(node["schema"], "$.items", "variant")
-        return _node(F.format_string("%s[%d]", node["path"], place), item, schema)
+        return _node(F.lit("items"), F.format_string("%s[%d]", node["path"], place), item, rule("items"))
 
-    members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), of_member)
-    items = F.transform(F.try_variant_get(node["value"], "$", "array<variant>"), of_item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child["schema"].isNotNull())
+    members = F.transform(F.map_entries(_as(node["value"], _OBJECT)), of_member)
+    items = F.transform(_as(node["value"], _ARRAY), of_item)
+    parts = F.transform(rule("allOf", _ARRAY), lambda part: _node(F.lit("allOf"), node["path"], node["value"], part))
+    children = F.concat(F.coalesce(members, items, F.array()), _or_empty(parts))
+    return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
 def violations(value: Column, schema: Column) -> Column:
     """Each rule of the JSON text ``schema`` that the JSON text ``value`` breaks, as ``keyword:path``.
 
-    Both are walked together level by level; a schema has no more levels than opening braces.
+    A rule that cannot be applied gives ``unchecked:keyword``. Value and schema are walked together level by level;
+    below its top, a schema has no more levels than opening braces.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
+        found = F.array_union(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
         return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
 
-    root = _node(F.lit("$"), F.try_parse_json(value), F.try_parse_json(schema))
+    root = _node(F.lit("schema"), F.lit("$"), F.try_parse_json(value), F.try_parse_json(schema))
     start = F.struct(F.array(root).alias("nodes"), F.array().cast("array<string>").alias("found"))
-    return F.aggregate(indices(F.regexp_count(schema, F.lit(r"\{"))), start, descend)["found"]
+    return F.aggregate(indices(F.regexp_count(schema, F.lit(r"\{")) + 1), start, descend)["found"]

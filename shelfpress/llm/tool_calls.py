@@ -8,11 +8,14 @@ A turn has a ``conv_id``, a ``turn`` number, a ``role`` and a ``text``. An ``ass
 
 Each turn is cut into messages. The calls of a turn are sorted so that none comes before one that it depends on, and
 each result is joined to its call by id and moved right behind it. Nothing is dropped: a message that cannot be
-linked or checked stays where it is and carries its ``errors``.
+linked or checked stays where it is and carries its ``errors``. Unknown keys of a block go into ``extra``, and a block
+with a number that canonical JSON would round is also kept ``raw``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,48 +35,85 @@ _MESSAGE_FIELDS = {
     "name": "string",
     "arguments": "string",
     "needs": "array<string>",
-    "error": "string",
+    "errors": "array<string>",
 }
+_PLACE = ["number", "conversation", "slot"]
+# Steps over strings and plain numbers. Group 1 is a number with an exponent or with over 38 digits.
+_RISKY_NUMBER = r'(?s)"(?:[^"\\]++|\\.)*+"|(\d[\d.]*+[eE][+-]?\d++|\d[\d.]{38,}+)|\d[\d.]*+'
 
 
 def _object(**fields: Column) -> Column:
     return F.struct(*(fields[name].alias(name) for name in sorted(fields)))
 
 
-def _message(kind: str, body: Column, **fields: Column) -> Column:
-    fields |= {"kind": F.lit(kind), "json": F.to_json(body, {"ignoreNullFields": "false"})}
+def _json(**members: Column) -> Column:
+    return F.to_json(_object(role=F.col("role"), **members), {"ignoreNullFields": "false"})
+
+
+def _message(kind: str, error: Column, **fields: Column) -> Column:
+    fields |= {"kind": F.lit(kind), "errors": F.array_compact(F.array(error))}
     return F.struct(*(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _MESSAGE_FIELDS.items()))
 
 
 def _plain(content: Column, error: str | None = None) -> Column:
-    return _message("text", _object(role=F.col("role"), content=content), error=F.lit(error))
+    return _message("text", F.lit(error), json=_json(content=content))
+
+
+def _loses_digits(json: Column) -> Column:
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\.", ""), F.lit("0"))
+
+    numbers = F.array_remove(F.regexp_extract_all(json, F.lit(_RISKY_NUMBER)), "")
+    return F.exists(numbers, lambda number: digits(number) != digits(canonical(F.try_parse_json(number))))
+
+
+def _read_block(block: Column, known: list[str], read: Callable[[Column], Column]) -> Column:
+    """Apply ``read`` to a struct of the block's ``value``, its ``extra`` members, and its ``raw`` text if need be."""
+
+    def parts(value: Column) -> Column:
+        extra = F.map_filter(F.try_variant_get(value, "$", "map<string, variant>"), lambda key, _: ~key.isin(known))
+        inexact = _loses_digits(F.concat_ws(" ", block, F.try_variant_get(value, "$.arguments", "string")))
+        return _object(value=value, extra=extra, raw=F.when(inexact, block))
+
+    return let(let(F.try_parse_json(block), parts), read)
+
+
+def _tool_message(kind: str, parsed: Column, members: dict[str, Column], **fields: Column) -> Column:
+    extra, raw = parsed["extra"], parsed["raw"]
+    unusual = F.when((F.size(extra) > 0) | raw.isNotNull(), _json(extra=extra, raw=raw, **members))
+    return _message(kind, F.when(raw.isNotNull(), "inexact_number"), json=unusual.otherwise(_json(**members)), **fields)
 
 
 def _call(block: Column) -> Column:
-    def read(call: Column) -> Column:
+    def request(call: Column) -> Column:
         call_id, name = (F.try_variant_get(call, path, "string") for path in ("$.id", "$.name"))
         # Some logs give the arguments as a string of JSON.
         arguments = F.try_parse_json(F.coalesce(F.try_variant_get(call, "$.arguments", "string"), F.lit("{}")))
         listed = F.try_variant_get(call, "$.depends_on", "array<string>")
         single = F.array(F.try_variant_get(call, "$.depends_on", "string"))
         needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(listed, single))))
-        request = _object(id=call_id, name=name, arguments=arguments, depends_on=needs)
-        body = _object(role=F.col("role"), tool_call=request)
-        message = _message("call", body, id=call_id, name=name, arguments=canonical(arguments), needs=needs)
-        complete = call_id.isNotNull() & name.isNotNull() & arguments.isNotNull()
-        return F.when(complete, message).otherwise(_plain(block, "malformed_call"))
+        return _object(id=call_id, name=name, arguments=arguments, depends_on=needs)
+
+    def read(parsed: Column) -> Column:
+        def message(call: Column) -> Column:
+            named = {"id": call["id"], "name": call["name"], "needs": call["depends_on"]}
+            whole = _tool_message("call", parsed, {"tool_call": call}, arguments=canonical(call["arguments"]), **named)
+            complete = call["id"].isNotNull() & call["name"].isNotNull() & call["arguments"].isNotNull()
+            return F.when(complete, whole).otherwise(_plain(block, "malformed_call"))
+
+        return let(request(parsed["value"]), message)
 
-    return let(F.try_parse_json(block), read)
+    return _read_block(block, ["id", "name", "arguments", "depends_on"], read)
 
 
 def _result(block: Column) -> Column:
-    def read(result: Column) -> Column:
-        call_id = F.try_variant_get(result, "$.id", "string")
-        content = F.try_variant_get(result, "$.content", "variant")
-        message = _message("result", _object(role=F.col("role"), tool_call_id=call_id, content=content), id=call_id)
+    def read(parsed: Column) -> Column:
+        call_id = F.try_variant_get(parsed["value"], "$.id", "string")
+        content = F.try_variant_get(parsed["value"], "$.content", "variant")
+        message = _tool_message("result", parsed, {"tool_call_id": call_id, "content": content}, id=call_id)
         return F.when(call_id.isNotNull(), message).otherwise(_plain(block, "malformed_result"))
 
-    return let(F.try_parse_json(block), read)
+    return _read_block(block, ["id", "content"], read)
 
 
 def _topological(calls: Column) -> Column:
@@ -90,15 +130,17 @@ def _topological(calls: Column) -> Column:
     def blocked(call: Column, waiting_ids: Column) -> Column:
         return F.coalesce(F.arrays_overlap(call["needs"], waiting_ids), F.lit(False))
 
+    def stuck(call: Column) -> Column:
+        return call.withField("errors", F.array_append(call["errors"], "dependency_cycle"))
+
     def finish(state: Column) -> Column:
-        stuck = F.transform(state["waiting"], lambda call: call.withField("error", F.lit("dependency_cycle")))
-        return F.concat(state["done"], stuck)
+        return F.concat(state["done"], F.transform(state["waiting"], stuck))
 
     return F.aggregate(calls, _object(done=F.slice(calls, 1, 0), waiting=calls, before=F.lit(-1)), release, finish)
 
 
 def split_turns(turns: DataFrame) -> DataFrame:
-    """One row per message, with its ``conversation`` and a ``slot`` that gives its order there."""
+    """One row per message, with a ``number``, its ``conversation``, and a ``slot`` that gives its order there."""
     role, text = F.col("role"), F.col("text")
 
     def with_blocks(pattern: str, messages: Column) -> Column:
@@ -120,65 +162,77 @@ def split_turns(turns: DataFrame) -> DataFrame:
     )
     placed = turns.select("conv_id", digest("conv_id").alias("conversation"), place.alias("place"), "role", "text")
     cut = placed.select("conv_id", "conversation", "place", F.posexplode(messages).alias("step", "message"))
-    return cut.select("conv_id", "conversation", F.struct("place", "step").alias("slot"), "message.*")
+    number, slot = F.monotonically_increasing_id().alias("number"), F.struct("place", "step").alias("slot")
+    return cut.select(number, "conv_id", "conversation", slot, "message.*")
 
 
 def _links(uses: DataFrame) -> DataFrame:
-    """Per ``slot`` of a call or result: its ``link_errors``, and the slot of the call that a result ``answers``."""
+    """For each id that a call or result mentions: the ``faults`` of that link, and the call that it ``answers``."""
     slot, is_call = F.col("slot"), F.col("kind") == "call"
     firsts = uses.groupBy("conversation", "id").agg(
         F.min(F.when(is_call, slot)).alias("call"), F.min(F.when(~is_call, slot)).alias("result")
     )
     named = F.posexplode(F.concat(F.array("id"), F.coalesce("needs", F.array()))).alias("mention", "id")
-    mentions = uses.select("conversation", "slot", "kind", named)
-    joined = lookup(mentions, firsts, ["conversation", "id"], ["slot"], load=lambda rows: rows.hint("shuffle_hash"))
+    mentions = uses.select(*_PLACE, "kind", named)
+    joined = lookup(mentions, firsts, ["conversation", "id"], ["number"], load=lambda rows: rows.hint("shuffle_hash"))
     call, result = F.col("call"), F.col("result")
     of_need = F.when(call.isNull(), "unknown_dependency").when(call["place"] > slot["place"], "later_dependency")
     of_call = F.when(slot != call, "duplicate_call").when(result.isNull(), "missing_result")
     of_result = F.when(call.isNull(), "orphan_result").when(slot != result, "duplicate_result")
+    of_result = of_result.when(slot < call, "early_result")
     error = F.when(F.col("mention") > 0, of_need).when(is_call, of_call).otherwise(of_result)
-    answers = F.min(F.when(slot == result, call))
-    return joined.groupBy("slot").agg(F.collect_set(error).alias("link_errors"), answers.alias("answers"))
+    faults, answers = F.array_compact(F.array(error)), F.when(slot == result, call)
+    return joined.select(*_PLACE, faults.alias("faults"), answers.alias("answers"))
+
+
+def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """The ``faults`` of each call's arguments."""
+    readable = tools.where(F.try_parse_json("parameters").isNotNull())
+    schemas = readable.groupBy("name").agg(F.max("parameters").alias("parameters"))
+    unknown = F.when(F.isnull("parameters"), F.array(F.lit("unknown_tool")))
+    faults = unknown.otherwise(violations(F.col("arguments"), F.col("parameters")))
+    return lookup(calls, schemas, ["name"], ["number"]).select(*_PLACE, faults.alias("faults"))
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message: ``conv_id``, ``position`` from 0, ``kind``, canonical ``json`` and sorted ``errors``.
+    """One row per message: ``conv_id``, ``position`` from 0, ``kind``, canonical ``json``, sorted ``errors``, and
+    whether it is a result that ``follows_call``.
 
     ``tools`` has each tool's ``name`` and its ``parameters``, a JSON schema. Ids hold within one conversation, where
     the first call and the first result with an id own it. The errors are ``malformed_call``, ``malformed_result``,
-    ``duplicate_call``, ``duplicate_result``, ``missing_result``, ``orphan_result``, ``unknown_dependency``,
-    ``later_dependency`` (on a call of a later turn), ``dependency_cycle``, ``unknown_tool``, and each broken rule of
-    the schema as ``keyword:path``.
+    ``duplicate_call``, ``duplicate_result``, ``missing_result``, ``orphan_result``, ``early_result`` (given before its
+    call), ``unknown_dependency``, ``later_dependency`` (on a call of a later turn), ``dependency_cycle``,
+    ``inexact_number``, ``unknown_tool``, and the ``violations`` of the schema.
 
     A null role or text is written as JSON null. Turns without a ``conv_id`` form one conversation. Turns without a
     number come last, and those with equal numbers go by a hash of role and text. Repeated rows stay repeated. A
     conversation may have any length. Other columns are ignored, and an empty table gives an empty result.
     """
     messages = stage(split_turns(turns))
-    uses = messages.where(F.col("kind") != "text")
-    readable = tools.where(F.try_parse_json("parameters").isNotNull())
-    schemas = readable.groupBy("name").agg(F.max("parameters").alias("parameters"))
-    checked = lookup(uses, schemas, ["name"], ["slot"]).join(_links(uses), "slot")
-    broken = F.when(F.isnull("parameters"), F.array(F.lit("unknown_tool"))).otherwise(
-        violations(F.col("arguments"), F.col("parameters"))
-    )
-    own_errors = F.array_compact(F.array("error"))
-    errors = F.concat(own_errors, "link_errors", F.when(F.col("kind") == "call", broken).otherwise(F.array()))
+    kind = F.col("kind")
+    links, checks = _links(messages.where(kind != "text")), _checked(messages.where(kind == "call"), tools)
+    uses = links.unionByName(checks, allowMissingColumns=True).groupBy(*_PLACE)
+    faults, answers = F.flatten(F.collect_set("faults")), F.get(F.collect_list("answers"), 0)
+    judged = uses.agg(faults.alias("faults"), answers.alias("answers"))
+    places = judged.unionByName(messages.where(kind == "text").select(_PLACE), allowMissingColumns=True)
 
-    kept, placing = ["conv_id", "conversation", "kind", "json"], ["slot", "moved"]
-    plain = messages.where(F.col("kind") == "text").select(*kept, own_errors, "slot", F.lit(False))
-    linked = checked.select(*kept, F.sort_array(errors), F.coalesce("answers", "slot"), F.isnotnull("answers"))
-    placed = stage(linked.toDF(*kept, "errors", *placing)).union(plain)
-    numbered = running_total(placed, ["conversation"], placing, F.lit(1), "position")
-    return numbered.select("conv_id", "position", "kind", "json", "errors")
+    # Only places are sorted and counted. The bodies, which are stored once, join them last.
+    order = {"slot": F.coalesce("answers", "slot"), "follows_call": F.isnotnull("answers")}
+    counted = running_total(places.withColumns(order).drop("answers"), ["conversation"], [*order], F.lit(1), "position")
+    errors = F.sort_array(F.array_union("errors", F.coalesce("faults", F.array()))).alias("errors")
+    return messages.join(counted, "number").select("conv_id", "position", "kind", "json", errors, "follows_call")
 
 
 def chat_records(messages: DataFrame, max_messages: int = 4096) -> DataFrame:
     """One JSON record per conversation of ``link_tool_calls``, with counts, ``errors`` and whether it is ``valid``.
 
-    A conversation of over ``max_messages`` goes on in further rows, numbered by ``part``.
+    A record has at most ``max_messages``. A conversation that reaches as many goes on in further rows, numbered by
+    ``part``, and is never cut between a call and its result.
     """
-    parts = messages.groupBy("conv_id", F.floor(F.col("position") / max_messages).alias("part"))
+    if max_messages < 2:
+        raise ValueError("A record must have room for a call and its result.")
+    opener = F.col("position") - F.col("follows_call").cast("int")
+    parts = messages.groupBy("conv_id", F.floor(opener / (max_messages - 1)).alias("part"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     return parts.agg(
         F.count("*").alias("n_messages"),
