@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpress.llm.frames import Measured, attach, digest
 from shelfpress.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
 from shelfpress.llm.text import WORD, indices, let, words_of
+from shelfpress.operators.lookup import lookup
 from shelfpress.workspace import stage
 
 MIN_WORDS = 50
@@ -73,36 +74,44 @@ def _features() -> list[Column]:
     ]
 
 
-def _distances(points: DataFrame, size: int, min_peers: int, support: float, max_steps: int) -> DataFrame:
-    """The squared ``distance`` of each ``key`` from the first of its ``groups`` that has ``min_peers``."""
-    members = points.select("key", "x", F.posexplode("groups").alias("choice", "group"))
-    large = stage(members.groupBy("group").count().where(F.col("count") >= min_peers).select("group"))
-    members = stage(attach(members, large, "group", ["key"]))
-    judged = attach(members, fit_groups(members, size, support, max_steps), "group", ["key"])
+def _judging_groups(members: DataFrame, min_peers: int) -> DataFrame:
+    """Each ``group`` that is, for some document, the first of its ``groups`` with ``min_peers``, or else the last."""
+    options = members.groupBy("groups", "choice", "group").count()
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_peers"))
+    will_do = (F.col("n_peers") >= min_peers) | (F.col("choice") == F.size("groups") - 1)
+    sized = lookup(options, sizes, ["group"], spread_by=["groups"]).where(will_do)
+    return sized.groupBy("groups").agg(F.min_by("group", "choice").alias("group")).select("group").distinct()
+
+
+def _distances(points: DataFrame, size: int, min_peers: int, support: float) -> DataFrame:
+    """The squared ``distance`` of each ``key`` from the group that judges it."""
+    members = points.select("*", F.posexplode("groups").alias("choice", "group"))
+    members = stage(attach(members.drop("groups"), stage(_judging_groups(members, min_peers)), "group", ["key"]))
+    judged = attach(members, fit_groups(members, size, support), "group", ["key"])
     return judged.groupBy("key").agg(F.min_by(squared_distance(size), "choice").alias("distance"))
 
 
 def judge_quality(
-    docs: DataFrame, confidence: float = 0.999999, support: float = 0.7, min_peers: int = 50, max_steps: int = 20
+    docs: DataFrame, confidence: float = 0.999999, support: float = 0.7, min_peers: int = 50
 ) -> DataFrame:
     """Every row without its ``text``, with that whole text's counts and whether it is ``kept``.
 
     ``base_failed`` marks fewer than 50 words, or over half of them in repeated three-word windows. Any other
     document has a Mahalanobis ``distance`` from its peers, and is kept if a normal population would have the share
-    ``confidence`` of its members no further out. ``support`` and ``max_steps`` are those of ``fit_groups``.
+    ``confidence`` of its members no further out. ``support`` is that of ``fit_groups``.
 
-    With under ``min_peers`` in its language and source, a document is held against its whole language; if that has
-    too few as well, it has no distance and is kept. Null is a language or source like any other. A null or empty
-    text has no words and fails. Repeated rows all count and get the same verdict, and an empty table gives an empty
-    result. Other columns pass through, unless they have the name of a result.
+    With under ``min_peers`` in its language and source, a document is held against its whole language, and if that
+    has too few as well, against the whole corpus. Null is a language or source like any other. A null or empty text
+    has no words and fails. Repeated rows all count, and peers that tie in their counts get the same verdict. An empty
+    table gives an empty result. Other columns pass through, unless they have the name of a result.
     """
-    groups = F.array(digest("lang", "source"), digest("lang"))
+    groups = F.array(digest("lang", "source"), digest("lang"), F.lit(b"corpus"))
     measured = Measured(docs, let(text_statistics(F.col("text")), lambda counts: counts.withField("groups", groups)))
     n_words, features = F.col("n_words"), _features()
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
     points = measured.rows.where(~failed).select("key", "groups", F.array(*features).alias("x"))
-    distances = _distances(points, len(features), min_peers, support, max_steps)
-    inside = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(features)), F.lit(True))
+    distances = _distances(points, len(features), min_peers, support)
+    inside = F.col("distance") <= chi_square_quantile(confidence, len(features))
     findings = measured.rows.join(distances, "key", "left").select(
         "key", failed.alias("base_failed"), (~failed & inside).alias("kept"), F.sqrt("distance").alias("distance")
     )

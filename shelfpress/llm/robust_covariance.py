@@ -11,7 +11,7 @@ scale a feature so that a difference of one is too small to matter.
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from shelfpress.llm.frames import attach, once
 from shelfpress.workspace import stage
 
-logger = logging.getLogger(__name__)
-
 _RINGS_PER_DOUBLING = 16
 _TOLERANCE = 0.01
 
@@ -93,11 +91,11 @@ class _Moments:
         return inverted.select("group", "start", "centre", "inverse.*")
 
 
-def fit_groups(points: DataFrame, size: int, support: float, max_steps: int) -> DataFrame:
+def fit_groups(points: DataFrame, size: int, support: float) -> DataFrame:
     """The robust ``centre`` and ``precision`` of each ``group`` of ``points``, which have a ``key`` and a vector ``x``.
 
     The tightest part is the share ``support`` of a group. Its covariance is scaled up to that of a whole normal
-    population. Steps end when no determinant falls by another hundredth, or with a warning after ``max_steps``.
+    population. A start is followed until its determinant, which is at least one, stops falling by a hundredth.
     """
     edge = chi_square_quantile(support, size)
     moments = _Moments(size, support / _cube_root_law(size + 2).cdf((edge / (size + 2)) ** (1 / 3)))
@@ -113,14 +111,14 @@ def fit_groups(points: DataFrame, size: int, support: float, max_steps: int) ->
     room = support * F.sum("n").over(run) - (F.sum("n").over(run.orderBy("ring")) - F.col("n"))
     # The outermost ring that is needed counts in part, so the part has exactly its share of the rows.
     weight = F.least(F.greatest(room / F.col("n"), F.lit(0.0)), F.lit(1.0))
-    for _ in range(max_steps):
+    falling, settled = F.col("log_det") < F.col("before") - _TOLERANCE, []
+    while not settled or not models.isEmpty():
         rings = attach(points, models, "group", ["key"]).groupBy("group", "start", ring).agg(*moments.sums)
         sums = rings.withColumn("weight", weight).groupBy("group", "start").agg(*moments.weighted)
         before = models.select("group", "start", F.col("log_det").alias("before"))
-        models = stage(moments.estimates(sums).join(before, ["group", "start"]).hint("rebalance"))
-        if models.where(F.col("log_det") < F.col("before") - _TOLERANCE).isEmpty():
-            break
-    else:
-        logger.warning("Some covariance determinants were still falling after max_steps=%d.", max_steps)
+        stepped = stage(moments.estimates(sums).join(before, ["group", "start"]).hint("rebalance"))
+        settled.append(stepped.where(~falling))
+        models = stepped.where(falling)
     best = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
-    return stage(models.groupBy("group").agg(best).select("group", "best.centre", "best.precision"))
+    winners = reduce(DataFrame.union, settled).groupBy("group").agg(best)
+    return stage(winners.select("group", "best.centre", "best.precision"))

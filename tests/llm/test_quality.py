@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from shelfpress.llm.quality import BASE_COLUMNS, judge_quality
+from shelfpress.llm.queries import quality_verdicts
 from shelfpress.llm.robust_covariance import fit_groups
 from tests.helpers import rows_of
-from tests.llm.corpus import Doc, documents, frame, odd_docs, prose, words
+from tests.llm.corpus import Doc, documents, frame, huge_text, odd_docs, prose, sample_dir, sample_table, words
 
 
 def plain_counts(doc: Doc) -> tuple:
@@ -28,13 +30,32 @@ def test_a_quarter_of_outliers_moves_neither_centre_nor_covariance(spark):
     clean = noise.multivariate_normal([0, 0], covariance, 6000)
     clouds = {"clean": clean, "dirty": np.vstack([clean, noise.normal([60, -60], 3, (2000, 2))]), "flat": clean * 0}
     rows = [(group, key, x) for group, cloud in clouds.items() for key, x in enumerate(cloud.tolist())]
-    fitted = fit_groups(frame(spark, rows, "group string, key long, x array<double>"), 2, 0.7, 20).collect()
+    fitted = fit_groups(frame(spark, rows, "group string, key long, x array<double>"), 2, 0.7).collect()
     found = {row.group: np.linalg.inv(np.reshape(row.precision, (2, 2))) for row in fitted}
     assert all(row.centre == pytest.approx([0, 0], abs=2) for row in fitted)
     assert found["clean"] == pytest.approx(covariance, rel=0.15) and found["flat"] == pytest.approx(np.eye(2))
     assert found["dirty"] / found["dirty"][0, 0] == pytest.approx(covariance / 900, rel=0.1)
 
 
+def test_the_fit_is_that_of_the_subset_with_the_least_determinant(spark):
+    noise = np.random.default_rng(5)
+    cloud = np.vstack([noise.normal(0, 20, (12, 2)), noise.normal([300, -200], 60, (4, 2))])
+    tightest = np.array(min(combinations(cloud, 12), key=lambda part: np.linalg.det(np.cov(part, rowvar=False))))
+    rows = [("all", key, x) for key, x in enumerate(cloud.tolist())]
+    (fitted,) = fit_groups(frame(spark, rows, "group string, key long, x array<double>"), 2, 0.75).collect()
+    scales = (np.linalg.inv(np.reshape(fitted.precision, (2, 2))) - np.eye(2)) / np.cov(tightest, rowvar=False)
+    assert fitted.centre == pytest.approx(tightest.mean(axis=0)) and scales == pytest.approx(scales[0, 0])
+
+
+def test_the_job_counts_exactly_and_agrees_with_the_labels(spark):
+    found = quality_verdicts(spark, sample_dir()).select("doc_id", *BASE_COLUMNS, "base_failed", "kept").collect()
+    docs = [Doc(**row) for row in sample_table("documents").to_pylist()]
+    assert Counter(row[:-1] for row in found) == Counter(map(plain_counts, docs))
+    labels = {row["doc_id"]: row["quality"] for row in sample_table("labels").to_pylist()}
+    judged = [row for row in found if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) >= 0.98
+
+
 def test_counts_are_exact_and_documents_are_judged_among_their_peers(spark):
     chance = random.Random(12)
 
@@ -45,14 +66,18 @@ def test_counts_are_exact_and_documents_are_judged_among_their_peers(spark):
     docs += [Doc(number, piped(), source="tables") for number in range(100, 160)]
     junk = [Doc(200 + number, piped() if number % 2 else prose(chance, 80).upper()) for number in range(20)]
     halves = [Doc(300 + extra, "a b c " * 10 + " ".join(map(str, range(29 + extra))), "cc") for extra in (0, 1)]
+    # A language of ten documents is held against the corpus, in which pipes are common but capitals are not.
+    docs += [Doc(500 + number, prose(chance, 90), "rare") for number in range(9)]
+    docs += [Doc(509, prose(chance, 90).upper(), "rare"), Doc(600, huge_text())]
     docs += [*junk, *halves, Doc(400, "#x\n#x\n \n \n#x\r\na a a a"), *odd_docs()]
     rows = rows_of(judge_quality(documents(spark, docs)))
 
     found = [(row["doc_id"], *map(row.get, BASE_COLUMNS), row["base_failed"]) for row in rows]
     assert Counter(found) == Counter(map(plain_counts, docs))
-    assert all(row["kept"] == (not row["base_failed"] and row["doc_id"] not in range(200, 220)) for row in rows)
+    outliers = {*range(200, 220), 301, 509}
+    assert not [row for row in rows if row["kept"] == (row["base_failed"] or row["doc_id"] in outliers)]
     assert sum(not row["kept"] and not row["base_failed"] for row in rows) > 15
-    assert all(row["distance"] is None for row in rows if row["lang"] != "aa")
+    assert all((row["distance"] is None) == row["base_failed"] for row in rows)
     assert all(row["group"] == "mine" for row in rows)
 
 
