@@ -24,6 +24,10 @@ TEMPLATES = (
     ("cc-by", "Creative Commons Attribution 4.0"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
     ("cc-by-nd", "CC BY-ND"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "CC BY-SA"),

@@ -1,8 +1,8 @@
 """Finding licence notices by an exact set-similarity join (Xiao, Wang, Lin and Yu, 2008). All steps are native.
 
-Tokens are pairs of adjacent words. A text is cut into overlapping blocks, so that every passage as long as the
-longest template lies whole in one of them, wherever its lines break. A block matches a template if it holds a given
-share of the template's tokens.
+Tokens are pairs of adjacent words. For each size of template, a text is cut into overlapping blocks so that every
+passage of that size lies whole in one of them, wherever its lines break. A block matches a template of its size if it
+holds a given share of the template's tokens.
 
 Tokens are ordered by their frequency in the whole corpus, rarest first. A match must then share one of the first
 few tokens of both sets, so a block of common words meets no template at all.
@@ -29,7 +29,6 @@ _SEPARATORS = (code for code in range(128) if not (chr(code).isdigit() or chr(co
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 # The templates are sent to every task, so there is a limit to their words.
 MAX_TEMPLATE_WORDS = 50_000
-_MIN_STRIDE = 64
 
 Labelled = Sequence[tuple[str, str]]
 
@@ -39,7 +38,10 @@ def _words(text: str) -> list[str]:
 
 
 class TemplateSet:
-    """Templates as sets of tokens, with the number of them that a block must hold to reach ``threshold``."""
+    """Templates as sets of tokens, with the number of them that a block must hold to reach ``threshold``.
+
+    A template's ``stride`` is its number of words, rounded up to a power of two.
+    """
 
     def __init__(self, templates: Labelled, threshold: float):
         words = [_words(text) for _, text in templates]
@@ -49,20 +51,25 @@ class TemplateSet:
             raise ValueError(f"Templates need two words or more, and at most {MAX_TEMPLATE_WORDS} in all.")
         tokens = [sorted({" ".join(pair) for pair in zip(own, own[1:])}) for own in words]
         self.rows = [
-            {"template": number, "label": label, "tokens": own, "need": math.ceil(round(threshold * len(own), 9))}
-            for number, ((label, _), own) in enumerate(zip(templates, tokens))
+            {
+                "template": number,
+                "label": label,
+                "tokens": tokens[number],
+                "need": math.ceil(round(threshold * len(tokens[number]), 9)),
+                "stride": 1 << (len(words[number]) - 1).bit_length(),
+            }
+            for number, (label, _) in enumerate(templates)
         ]
         self.vocabulary = sorted(set().union(*tokens))
-        self.stride = max(_MIN_STRIDE, *map(len, words))
 
     def tokens(self, spark: SparkSession) -> DataFrame:
-        schema = "array<struct<template: int, label: string, tokens: array<string>, need: int>>"
+        schema = "array<struct<template: int, label: string, tokens: array<string>, need: int, stride: int>>"
         rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(self.rows)), schema)))
-        return rows.select("template", "label", "need", F.explode("tokens").alias("token"))
+        return rows.select("template", "label", "need", "stride", F.explode("tokens").alias("token"))
 
 
 def match_blocks(occurrences: DataFrame, templates: TemplateSet) -> DataFrame:
-    """Every ``key``, ``block`` and ``template`` that match, with the ``label`` and the ``containment``.
+    """Every ``key`` and ``template`` that match, with the block's ``first_word``, the ``label`` and ``containment``.
 
     ``occurrences`` has a document's ``key``, a ``token`` of any template, and the word ``at`` which it starts.
     Block ``b`` holds the tokens that start in strides ``b`` and ``b + 1``.
@@ -77,21 +84,23 @@ def match_blocks(occurrences: DataFrame, templates: TemplateSet) -> DataFrame:
         return sets.select("*", F.posexplode(prefix).alias(place, "rank"))
 
     in_order, need = F.sort_array(F.collect_set("rank")), F.col("need")
-    sets = wanted.join(ranks, "token").groupBy("template", "label", "need").agg(in_order.alias("wants"))
-    stride = F.floor(F.col("at") / templates.stride)
-    placed = occurrences.join(ranks, "token").withColumn("block", F.explode(F.array(stride - 1, stride)))
-    blocks = placed.where(F.col("block") >= 0).groupBy("key", "block").agg(in_order.alias("has"))
+    sets = wanted.join(ranks, "token").groupBy("template", "label", "need", "stride").agg(in_order.alias("wants"))
+    least_need = F.min("need").over(Window.partitionBy("stride")).alias("least_need")
+    sizes = F.broadcast(wanted.select("token", "stride", least_need).distinct().join(ranks, "token"))
+    later = F.floor(F.col("at") / F.col("stride"))
+    placed = occurrences.join(sizes, "token").withColumn("block", F.explode(F.array(later - 1, later)))
+    blocks = placed.where("block >= 0").groupBy("key", "stride", "least_need", "block").agg(in_order.alias("has"))
 
-    least_need = F.lit(min(row["need"] for row in templates.rows))
     postings = F.broadcast(with_prefix(sets, "wants", need, "wanted_at"))
-    sharing_prefix = with_prefix(blocks, "has", least_need, "found_at").join(postings, "rank")
+    sharing_prefix = with_prefix(blocks, "has", F.col("least_need"), "found_at").join(postings, ["rank", "stride"])
     long_enough = F.size("has") >= need
     early_enough = F.least(F.size("wants") - F.col("wanted_at"), F.size("has") - F.col("found_at")) >= need
     candidates = sharing_prefix.where(long_enough & early_enough)
     common = F.array_intersect("wants", "has")
     # A pair is reported only at its rarest common token, and so only once.
     matches = candidates.where((F.size(common) >= need) & (F.array_min(common) == F.col("rank")))
-    return matches.select("key", "block", "template", "label", (F.size(common) / F.size("wants")).alias("containment"))
+    first_word, containment = F.col("block") * F.col("stride"), F.size(common) / F.size("wants")
+    return matches.select("key", "template", first_word.alias("first_word"), "label", containment.alias("containment"))
 
 
 def _read(words: Column, phrases: Labelled, vocabulary: Sequence[str]) -> Column:
@@ -135,7 +144,7 @@ def scan_licenses(
     sets = TemplateSet(templates, threshold)
     words = words_of(ascii_lower(F.col("text")), WORD)
     measured = Measured(docs, let(words, lambda bound: _read(bound, phrases, sets.vocabulary)))
-    match = F.struct((F.col("block") * sets.stride).alias("first_word"), "label", "containment")
+    match = F.struct("first_word", "label", "containment")
     matched = match_blocks(measured.rows.select("key", F.inline("tokens")), sets)
     matches = matched.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pytest
 
 from shelfpress.llm.license_notices import PHRASES, TEMPLATES
 from shelfpress.llm.licenses import scan_licenses
+from shelfpress.llm.queries import license_findings
 from tests.helpers import rows_of
-from tests.llm.corpus import Doc, documents, lower, odd_docs, prose
+from tests.llm.corpus import Doc, documents, huge_text, lower, odd_docs, prose, sample_dir, sample_table
+
+NAMES = "doc_id n_words n_base first_word last_word base_labels labels score".split()
 
 
 def words(text: str | None) -> list[str]:
@@ -25,9 +28,9 @@ def exhaustive_scan(doc: Doc, threshold: float) -> tuple:
         phrase = words(text)
         places += [(at, label) for at in range(len(own)) if own[at : at + len(phrase)] == phrase]
     for label, text in TEMPLATES:
-        tokens = set(pairwise(words(text)))
-        for start in range(0, len(own), 64):
-            share = len(tokens.intersection(pairwise(own[start : start + 129]))) / len(tokens)
+        tokens, stride = set(pairwise(words(text))), next(2**n for n in count() if 2**n >= len(words(text)))
+        for start in range(0, len(own), stride):
+            share = len(tokens.intersection(pairwise(own[start : start + 2 * stride + 1]))) / len(tokens)
             matches += [(start, label, share)] * (share >= threshold)
     starts, base = [at for at, _ in places], {label for _, label in places}
     labels = (",".join(sorted(each)) for each in (base, base | {label for _, label, _ in matches}))
@@ -46,12 +49,27 @@ def test_the_filters_lose_no_match(scattered, threshold):
         docs.append(Doc(number, f" {wrapped} ".join(around)))
     docs += [docs[-1], Doc(None, "MIT_license, mit\nLICENSE; submit license, apache licenses, GENERAL public-License")]
     rows = rows_of(scan_licenses(documents(scattered, docs), threshold=threshold))
-    names = "doc_id n_words n_base first_word last_word base_labels labels score".split()
-    found = [(*map(row.get, names), *(tuple(match.values()) for match in row["matches"])) for row in rows]
+    found = [(*map(row.get, NAMES), *(tuple(match.values()) for match in row["matches"])) for row in rows]
     assert Counter(found) == Counter(exhaustive_scan(doc, threshold) for doc in docs)
     assert sum(0 < row["score"] < 1 for row in rows) > 10 and all(row["key"] == "mine" for row in rows)
 
 
+def test_the_job_equals_the_exhaustive_scan(spark):
+    docs = [Doc(**row) for row in sample_table("documents").to_pylist()]
+    found = license_findings(spark, sample_dir()).select(NAMES).collect()
+    assert Counter(map(tuple, found)) == Counter(exhaustive_scan(doc, 0.8)[: len(NAMES)] for doc in docs)
+
+
+def test_related_licences_are_told_apart_and_scattered_words_are_no_notice(spark):
+    labels = {
+        f"{huge_text()} CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa",
+        "CC BY-NC-ND 4.0": "cc-by-nc,cc-by-nc-nd",
+        f"all rights {'and ' * 20} rights reserved": "",
+    }
+    found = scan_licenses(documents(spark, [Doc(*each) for each in enumerate(labels)])).orderBy("doc_id")
+    assert [row.labels for row in found.collect()] == list(labels.values())
+
+
 def test_an_empty_table_gives_no_findings(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
