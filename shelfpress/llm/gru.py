@@ -76,26 +76,13 @@ def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list |
     return states
 
 
-def _rough_exp(values: np.ndarray) -> np.ndarray:
-    """The exponentials to within 3%, written straight into the bits of single-precision numbers (Schraudolph, 1999).
-
-    That is close enough for a noisy slope and several times faster. ``values`` is used up.
-    """
-    values *= np.float32(2**23 / np.log(2))
-    values += np.float32((127 - 0.0437) * 2**23)
-    return values.clip(0, 2**31, out=values).astype(np.int32).view(np.float32)
-
-
 def _softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of the chosen row in each column, and on request the slopes of the loss. Uses up ``logits``.
-
-    Only training takes ``_rough_exp``; scores without slopes are exact.
-    """
+    """The log probability of each column's chosen row, and on request the slopes of the loss. Uses up ``logits``."""
     picked = chosen * np.intp(len(chosen)) + np.arange(len(chosen))
     if np.abs(peaks := logits.max(axis=0)).max() > _SAFE_LOGIT:
         logits -= peaks
     scores = logits.take(picked)
-    odds = _rough_exp(logits) if with_slopes and logits.dtype == np.float32 else np.exp(logits, out=logits)
+    odds = np.exp(logits, out=logits)
     totals = np.ones(len(odds), odds.dtype) @ odds
     if with_slopes:
         odds *= 1 / totals

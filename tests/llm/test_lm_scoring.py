@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +17,7 @@ from shelfpress.llm.lm_scoring import Training, score_documents, train_language_
 from shelfpress.llm.queries import language_model_scores
 from shelfpress.llm.statements import WORD_COUNT_SCORES
 from tests.helpers import rows_of
-from tests.llm.corpus import Doc, documents, lower, odd_docs, sample_dir, sql_rows, words
+from tests.llm.corpus import Doc, documents, huge_text, lower, odd_docs, sample_dir, sql_rows, words
 
 
 @pytest.fixture
@@ -26,13 +28,13 @@ def weights():
 
 
 def plain_log_likelihood(weights, symbols) -> float:
-    state, total = np.zeros(4), 0.0
+    state, width, total = np.zeros(weights["recurrent"].shape[1]), weights["member"].shape[1], 0.0
     for read, target in zip([gru.END, *symbols], symbols):
         driven = np.split(weights["input"] @ weights["embedding"][read] + weights["gate_bias"][:, 0], 3)
         recalled = np.split(weights["recurrent"] @ state, 3)
         update, reset = (1 / (1 + np.exp(-2 * (driven[gate] + recalled[gate]))) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
-        for matrix, chosen in ((weights["class"], target // 4), (weights["member"][target // 4], target % 4)):
+        for matrix, chosen in zip((weights["class"], weights["member"][target // width]), divmod(target, width)):
             odds = np.exp(matrix @ np.append(state, 1))
             total += math.log(odds[chosen] / odds.sum())
     return total
@@ -56,7 +58,7 @@ def test_slopes_in_single_precision_stay_near_the_exact_ones(weights, boldness):
     _, exact, _ = gru.window_gradients(weights, *window, state)
     single = {name: values.astype(np.float32) for name, values in weights.items()}
     _, rough, _ = gru.window_gradients(single, *window, state.astype(np.float32))
-    assert all(np.linalg.norm(rough[name] - exact[name]) < 0.03 * np.linalg.norm(exact[name]) for name in weights)
+    assert all(np.linalg.norm(rough[name] - exact[name]) < 0.001 * np.linalg.norm(exact[name]) for name in weights)
 
 
 def test_state_is_carried_across_windows_but_not_across_documents(weights, monkeypatch):
@@ -73,7 +75,7 @@ def test_word_order_is_learned_over_several_shards_and_odd_rows_are_counted_exac
     training = [Doc(number, " ".join((cycle * 9)[number % 7 :])) for number in range(300)] + odd_docs()
     settings = Training(hidden=8, classes=4, class_width=8, shard_tokens=15_000, head_words=40)
     model = train_language_model(documents(scattered, training), settings)
-    texts = [" ".join(cycle * 5), " ".join(chance.sample(cycle * 5, 35)), "never seen"]
+    texts = [" ".join(cycle * 5), " ".join(chance.sample(cycle * 5, 35)), "never seen", huge_text()]
     docs = [Doc(number, text) for number, text in enumerate(texts, 1)] + odd_docs()
     rows = rows_of(score_documents(documents(scattered, docs), model))
 
@@ -81,7 +83,7 @@ def test_word_order_is_learned_over_several_shards_and_odd_rows_are_counted_exac
     expected = []
     for doc in docs:
         own = [counts[token] for token in [*words(lower(doc.text)), ""]]
-        base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
+        base = math.fsum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         expected.append((doc.doc_id, len(own), sum(map(bool, own)), counts.total(), round(base, 5)))
     names = ("doc_id", "n_tokens", "n_known", "train_tokens")
     found = [(*map(row.get, names), round(row["base_score"], 5)) for row in rows]
@@ -90,6 +92,17 @@ def test_word_order_is_learned_over_several_shards_and_odd_rows_are_counted_exac
     ordered, shuffled = (next(row for row in rows if row["doc_id"] == doc_id) for doc_id in (1, 2))
     assert ordered["score"] > max(ordered["base_score"], shuffled["score"]) + 10
 
+    scores = {row["doc_id"]: row["score"] for row in rows}
+    symbol_of = dict(zip(counts, model.lexicon.look_up(pa.array(counts))[0].tolist()))
+    for doc in (doc for doc in docs if doc.doc_id in (1, 3, -1, 9000)):
+        tokens = [*words(lower(doc.text)), ""]
+        symbols = model.lexicon.look_up(pa.array(tokens))[0].tolist()
+        plain = plain_log_likelihood(model.weights, symbols) / math.log(10)
+        for token, symbol in zip(tokens, symbols):
+            mass = sum(counts[other] + 1 for other in counts if symbol_of[other] == symbol)
+            plain += math.log10((counts[token] + 1) / (mass + (symbol >= model.lexicon.n_own)))
+        assert scores[doc.doc_id] == pytest.approx(plain, rel=1e-4)
+
 
 def test_an_empty_table_gives_an_untrained_model_and_no_scores(spark):
     model = train_language_model(documents(spark, []))
@@ -103,6 +116,7 @@ def test_the_model_beats_word_counts_on_held_out_sample_documents(spark):
     docs = pq.read_table(f"{sample_dir()}/documents.parquet")
     rows = {row["doc_id"]: row for row in scores.to_pylist()}
     assert len(rows) == len(scores) == len(docs)
-    for expected in sql_rows(WORD_COUNT_SCORES, documents=docs, folds=scores.select(["doc_id", "held_out"])):
+    folds = pa.table({"doc_id": list(rows), "held_out": [zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id in rows]})
+    for expected in sql_rows(WORD_COUNT_SCORES, documents=docs, folds=folds):
         assert {name: rows[expected["doc_id"]][name] for name in expected} == pytest.approx(expected)
     assert np.mean([row["score"] > row["base_score"] for row in rows.values() if row["held_out"]]) > 0.9
