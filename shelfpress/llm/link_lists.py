@@ -139,6 +139,23 @@ def visit(requests: pa.Table, rows: pa.Table, limit: int) -> pa.Table:
     return _offers(queries, sightings(), limit)
 
 
+def visit_all(requests: pa.Table, rows: pa.Table, limit: int) -> pa.Table:
+    """Offer each query its nearest among all ``rows``."""
+    queries = requests["node"].to_numpy()
+    if not len(requests) or not len(rows):
+        return _offers(queries, [], limit)
+    nodes, vectors, wanted = rows["node"].to_numpy(), unpack(rows), unpack(requests)
+    n_kept, step = min(limit, len(nodes)), max(_PENDING_LINKS // len(nodes), 1)
+
+    def sightings() -> Iterator[Links]:
+        for start in range(0, len(queries), step):
+            scores = wanted[start : start + step] @ vectors.T
+            row, column = np.repeat(np.arange(len(scores)), n_kept), scores.argpartition(-n_kept)[:, -n_kept:].ravel()
+            yield Links.found(start + row, nodes[column], scores[row, column])
+
+    return _offers(queries, sightings(), limit)
+
+
 def accept_offers(rows: pa.Table, offers: pa.Table, limit: int) -> pa.Table:
     """The rows with the best of their own and the offered ``links``. Only the newcomers are fresh afterwards."""
     rows = rows.sort_by("node")

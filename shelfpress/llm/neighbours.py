@@ -3,7 +3,7 @@
 NN-descent starts from random groups. Each pass joins every node to its neighbours, compares those with each other,
 and joins the better links back to their owners. A query keeps a beam of the best nodes it has seen and visits their
 neighbours, one join per hop, until the beam stops changing. A few queries are also held against every node, and the
-beam is widened if they show that too much was missed.
+beam is widened if they show that too much was missed. Where the widest beam fails, blocks of queries meet every node.
 
 Equal vectors are one node. The nodes are dealt into blocks of bounded size, and a vector travels once to each block
 that needs it. Every pass and hop is written to shared storage.
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpress.llm.batches import list_lengths
-from shelfpress.llm.link_lists import LINKS, OFFERS, accept_offers, first_links, introduce_neighbours, unpack, visit
+from shelfpress.llm.link_lists import (
+    LINKS,
+    OFFERS,
+    accept_offers,
+    first_links,
+    introduce_neighbours,
+    unpack,
+    visit,
+    visit_all,
+)
 from shelfpress.operators.lookup import lookup
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import stage
@@ -53,7 +63,8 @@ class Descent:
 @dataclass(frozen=True)
 class Walk:
     """A query keeps its best ``beam`` nodes. Recall is measured on ``probe_queries`` random queries; while it is under
-    ``min_recall``, the beam is doubled up to ``max_beam``. A task serves about ``task_queries`` at most.
+    ``min_recall``, the beam is doubled, and beyond ``max_beam`` the search is exact. A task serves about
+    ``task_queries`` at most.
     """
 
     beam: int = 256
@@ -187,11 +198,11 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     return NeighbourGraph(nodes.drop("packed"), graph, n_blocks, dimensions, degree, max_results)
 
 
-def _sightings(requests: DataFrame, blocks: DataFrame, beam: int, n_queries: int, task_queries: int) -> DataFrame:
+def _sightings(requests: DataFrame, blocks: DataFrame, look: Callable, n_queries: int, task_queries: int) -> DataFrame:
     """Serve the requests at their blocks. A block that over ``task_queries`` ask for is copied to several tasks."""
 
     def serve(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        return visit(asked, rows, beam)
+        return look(asked, rows)
 
     def served(asked: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
         return asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(serve, OFFERS)
@@ -210,16 +221,27 @@ def _beams(graph: NeighbourGraph, blocks: DataFrame, starts: DataFrame, beam: in
     """The final beam of each row of ``starts``, which names the nodes that it ``visits`` first."""
     block = F.explode(F.array_distinct(F.transform("visits", lambda node: node % graph.n_blocks)))
     in_block = F.filter("visits", lambda node: node % graph.n_blocks == F.col("block"))
-    n_queries, beams = starts.count(), _unlinked(starts)
+    n_queries, beams, finished, look = starts.count(), _unlinked(starts), [], partial(visit, limit=beam)
     moves = starts.select("node", "packed", F.lit(-math.inf).cast("float").alias("floor"), "visits")
     while True:
         requests = moves.withColumn("block", block).withColumn("visits", in_block)
-        beams = _accepted(beams, _sightings(requests, blocks, beam, n_queries, task_queries), n_queries, beam)
-        if not _n_fresh(beams):
-            return beams
+        beams = _accepted(beams, _sightings(requests, blocks, look, n_queries, task_queries), n_queries, beam)
+        moving = F.array_contains("links.fresh", True)
+        finished.append(beams.where(~moving))
+        beams = beams.where(moving)
+        if not (n_queries := beams.count()):
+            return reduce(DataFrame.union, finished)
         moves = beams.select("node", "packed", _floor(beam), _fresh("links").alias("visits"))
 
 
+def _exact_beams(graph: NeighbourGraph, starts: DataFrame, beam: int, task_queries: int) -> DataFrame:
+    """The true best ``beam`` nodes of each query, found by sending it to every block."""
+    requests = starts.select("node", "packed", F.expr(f"explode(sequence(0L, {graph.n_blocks - 1})) AS block"))
+    blocks, n_queries = graph.links.selectExpr("node", "packed", f"node % {graph.n_blocks} AS block"), starts.count()
+    offers = _sightings(requests, blocks, partial(visit_all, limit=beam), n_queries, task_queries)
+    return _accepted(_unlinked(starts), offers, n_queries, beam)
+
+
 def _true_floors(graph: NeighbourGraph, probes: pa.Table, limit: int) -> DataFrame:
     """By brute force, for each probe's ``node``: the ``least`` of its ``n_best`` scores, which are up to ``limit``."""
 
@@ -243,14 +265,19 @@ def _good_beams(graph: NeighbourGraph, starts: DataFrame, limit: int, walk: Walk
     truth = F.broadcast(stage(_true_floors(graph, probes, limit)))
     good = F.filter("links.score", lambda score: score >= F.col("least") - _ROUNDING * F.abs("least"))
     share, beam = F.avg(F.least(F.size(good), "n_best") / F.col("n_best")), max(walk.beam, limit)
+    entries = starts
     while True:
-        beams = _beams(graph, blocks, starts, beam, walk.task_queries)
+        beams = _beams(graph, blocks, entries, beam, walk.task_queries)
         (recall,) = beams.join(truth, "node").agg(F.coalesce(share, F.lit(1.0))).first()
         if recall >= walk.min_recall or 2 * beam > walk.max_beam:
-            blocks.unpersist()
-            return beams, recall
+            break
         logger.info("A beam of %d has recall %.3f, so it is doubled.", beam, recall)
-        beam *= 2
+        entries, beam = beams.withColumn("visits", F.col("links.node")), 2 * beam
+    blocks.unpersist()
+    if recall >= walk.min_recall:
+        return beams, recall
+    logger.warning("Recall is only %.3f within max_beam=%d, so every node is compared.", recall, walk.max_beam)
+    return _exact_beams(graph, starts, max(walk.beam, limit), walk.task_queries), 1.0
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk()) -> DataFrame:
@@ -273,8 +300,6 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk(
     # Whatever single precision could have put in the wrong order is scored again in double precision.
     least = F.col("floor") - _ROUNDING * (graph.dimensions + F.abs("floor"))
     beams, recall = _good_beams(graph, starts, k + 1, walk)
-    if recall < walk.min_recall:
-        logger.warning("Recall is only %.3f within max_beam=%d.", recall, walk.max_beam)
     finalists = beams.select("node", "links", _floor(k + 1)).join(starts, "node").select(
         F.col("node").alias("query"),
         "query_id",

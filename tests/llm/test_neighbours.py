@@ -9,7 +9,8 @@ import pytest
 
 from shelfpress.llm import neighbours
 from shelfpress.llm.neighbours import Descent, Walk, build_graph, search
-from tests.llm.corpus import frame, with_clashes
+from shelfpress.llm.queries import nearest_embeddings
+from tests.llm.corpus import frame, sample_dir, sample_table, with_clashes
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -46,6 +47,27 @@ def test_a_beam_that_misses_too_much_is_widened(spark, caplog):
     assert np.mean([row.vec_id in exact[row.query_id] for row in found]) == pytest.approx(found[0].recall, abs=0.04)
 
 
+def test_the_search_is_exact_where_the_widest_beam_misses_too_much(spark):
+    vectors = np.random.default_rng(6).normal(size=(400, 32)).astype(np.float32)
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    graph = build_graph(table.where("vec_id >= 50"), 4, Descent(degree=1, max_passes=0, block_nodes=100))
+    found = search(graph, table.where("vec_id < 50"), 4, Walk(beam=5, max_beam=5)).collect()
+    assert [row.vec_id - 50 for row in sorted(found)] == list(np.argsort(-vectors[:50] @ vectors[50:].T)[:, :4].flat)
+
+
+def test_the_job_answers_every_twentieth_embedding(spark):
+    table = sample_table("embeddings")
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = {query: np.argsort(-scores[query])[:20] for query in np.flatnonzero(ids % 20 == 0)}
+    exact = {(ids[query], ids[other]): scores[query, other] for query in nearest for other in nearest[query]}
+    found = nearest_embeddings(spark, sample_dir())
+    assert found.dtypes[:4] == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    right = [exact.get((row.query_id, row.vec_id)) == pytest.approx(row.score) for row in found.collect()]
+    assert len(right) == len(exact) and np.mean(right) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [1.0, 0.0]), (4, [-3.0])]
     odd = [*enumerate([None, [], [0.0, -0.0], [9.0, None], [9.0, math.nan], [math.inf]], 5), (None, [9.0])]
