@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpress.llm.text import indices, let
+from shelfpress.llm.text import indices
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _KIND_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
