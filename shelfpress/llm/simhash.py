@@ -1,11 +1,13 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002).
 
 Equal fingerprints are reduced to one before anything is compared, so a group of copies of any size is one point.
-The points are linked on a vantage-point tree, and groups are the connected components of those links.
+The points are linked on vantage-point trees, and groups are the connected components of those links.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +26,22 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SHARD_SIZE = 1 << 17
 _HASH_SEED = 42
+_SLAB_BYTES = 1 << 18
+_GAP = re.compile(rb"\s")
+
+
+def _hash_slabs(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of a text's shingles, a slab of the text at a time. The last words of a slab also open the next."""
+    start, words, width = 0, [], shingle_words
+    while start < len(text):
+        gap = _GAP.search(text, start + _SLAB_BYTES)
+        stop, had_shingle = gap.end() if gap else len(text), len(words) >= shingle_words
+        words = words[-shingle_words:] + text[start:stop].lower().split()
+        if stop == len(text):
+            width = min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(words[had_shingle + step :] for step in range(width))))
+        yield np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+        start = stop
 
 
 def simhash(text: bytes, shingle_words: int) -> bytes:
@@ -32,11 +50,11 @@ def simhash(text: bytes, shingle_words: int) -> bytes:
     A to Z are lower-cased and repeated shingles count again. A text of fewer words is one shingle, and a text
     without words has no bit set.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[step:] for step in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).tobytes()
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for hashes in _hash_slabs(text, shingle_words):
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return np.packbits(votes > n_shingles // 2).tobytes()
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -60,9 +78,9 @@ def near_duplicate_groups(
     that can be reached over links, and ``leader`` is the ``document_key`` of that document. ``shard_size`` is how
     many fingerprints one task compares; it never changes the result.
 
-    Null and empty texts have fingerprint 0 and link like any other. A null ``doc_id`` counts as larger than all
-    others, equal ids are told apart by their keys, and repeated rows come back repeated. Other columns are ignored,
-    and an empty table gives an empty result.
+    Null and empty texts have fingerprint 0 and link like any other, and long ones are read whole, slab by slab. A null
+    ``doc_id`` counts as larger than all others, equal ids are told apart by their keys, and repeated rows come back
+    repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     prints = stage(fingerprints(docs, shingle_words))
 

@@ -1,74 +1,144 @@
-"""An exact self-join of 64-bit fingerprints by Hamming distance, on a vantage-point tree (Yianilos, 1993).
+"""An exact self-join of 64-bit fingerprints by Hamming distance, on vantage-point trees (Yianilos, 1993).
 
-A node measures the distance of its points to one of them and cuts near the median. The outer branch takes the
-points beyond the cut; the inner one takes the others and those up to ``radius`` beyond it. By the triangle
-inequality, two points within ``radius`` of each other then share a branch, and no other pairs need comparing.
+A node measures the distance of its points to one of them and cuts near the median. If its branches overlap by
+``radius``, the triangle inequality puts any two points within ``radius`` into a common branch, and no other pairs
+need comparing.
 
-Spark grows the top of the tree level by level until each node is a shard that fits a task. The task grows the rest.
-The overlap makes each level about a fifth larger than the last at radius 2, so large shards are cheaper.
+Overlaps would multiply from level to level. But a close pair agrees on all of one of ``radius + 1`` bands of bits.
+So the root forks into a tree per band, whose nodes measure distance on that band, where the triangle bound asks for no
+overlap. A point is thus copied ``radius + 1`` times however many there are. Only a node that is still crowded when its
+points agree on the whole band overlaps its branches, or forks again if that takes fewer copies.
+
+The top of the tree is fitted on a bounded sample, and one pass routes every point to its shards, in which tasks grow
+the rest. The sample decides only how even the shards are, never which pairs are found.
 """
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpress.llm.frames import attach
-from shelfpress.workspace import stage
+from shelfpress.llm.batches import offsets_of, share
 
+MAX_SAMPLE = 1 << 19
+_SAMPLE_PER_SHARD = 256
+_LEAST_SAMPLE_PER_SHARD = 8
 _LEAF_POINTS = 192
+# Overlapping cuts copy less than a fork while a node is at most this many times too large and they are this even.
+_OVERLAP_EXCESS = 8
+_OVERLAP_SHARE = 0.7
 
 
-def _branches(points: DataFrame, vantages: DataFrame, radius: int) -> DataFrame:
-    """Move the points of each ``node`` in ``vantages`` one level down; ``whole`` marks a node too tight to cut."""
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
-    measured = attach(points, vantages, "node", spread_by=["fingerprint"]).withColumn("distance", distance)
-    middle = F.greatest(F.floor(F.median("distance")) - radius // 2, F.lit(0))
-    cuts = stage(measured.groupBy("node", "vantage").agg(F.least(middle, F.max("distance") - radius - 1).alias("cut")))
-    cut = F.col("cut")
-    sides = F.array(F.when((cut >= 0) & (distance <= cut + radius), "inner"), F.when(distance > cut, "outer"))
-    placed = attach(points, cuts, "node", spread_by=["fingerprint"]).withColumn("side", F.explode(sides)).dropna()
-    return placed.select(F.xxhash64("node", "side").alias("node"), "fingerprint", (cut < 0).alias("whole"))
-
+class Branch(NamedTuple):
+    """The points at a distance from ``nearest`` to ``farthest`` of the ``vantage``, on the bits ``measured``.
 
-def shard_points(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Each ``fingerprint`` of a stored table once for every ``node`` at the foot of the top tree that holds it.
+    Below it, only pairs that are equal on the bits ``agreed`` need be found; other branches find the rest.
+    """
 
-    A node has at most ``shard_size`` points, unless all of them lie within ``radius`` of one.
+    agreed: int = 0
+    vantage: int = 0
+    measured: int = 0
+    nearest: int = 0
+    farthest: int = 64
+
+    def distances(self, prints: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((prints ^ self.vantage) & self.measured)
+
+    def holds(self, prints: np.ndarray) -> np.ndarray:
+        distances = self.distances(prints)
+        return (distances >= self.nearest) & (distances <= self.farthest)
+
+
+def _fork(prints: np.ndarray, agreed: int, radius: int) -> list[Branch]:
+    """Deal the bits on which the points differ into bands that tell them apart equally well; none if too few do."""
+    n_set = [int(np.count_nonzero(prints & (1 << bit))) for bit in range(64)]
+    varying = sorted((min(n, len(prints) - n), 1 << bit) for bit, n in enumerate(n_set) if 0 < n < len(prints))
+    bands = [sum(bit for _, bit in varying[first :: radius + 1]) for first in range(radius + 1)]
+    return [Branch(agreed | band) for band in bands] if all(bands) else []
+
+
+def _cut(prints: np.ndarray, whole: Branch, overlap: int) -> list[Branch]:
+    """An inner and an outer branch that meet near the median distance; none if the points are too close for that."""
+    n_within = np.bincount(whole.distances(prints)).cumsum()
+    border = min(int(n_within.searchsorted(len(prints) / 2)) - overlap // 2, len(n_within) - overlap - 2)
+    return [whole._replace(farthest=border + overlap), whole._replace(nearest=border + 1)] if border >= 0 else []
+
+
+def _branches(prints: np.ndarray, agreed: int, radius: int, limit: int, random: np.random.Generator) -> list[Branch]:
+    """The branches of a node, unless it has at most ``limit`` points."""
+    if len(prints) <= limit:
+        return []
+    vantage = int(random.choice(prints))
+    if on_band := _cut(prints, Branch(agreed, vantage, agreed), 0):
+        return on_band
+    if len(prints) <= _OVERLAP_EXCESS * limit:
+        overlapping = _cut(prints, Branch(agreed, vantage, agreed ^ (2**64 - 1)), radius)
+        if overlapping and all(branch.holds(prints).mean() <= _OVERLAP_SHARE for branch in overlapping):
+            return overlapping
+    return _fork(prints, agreed, radius)
+
+
+class TopTree:
+    """The levels above the shards as a table of nodes, breadth first. A shard has up to ``limit`` of the sample."""
+
+    def __init__(self, sample: np.ndarray, radius: int, limit: int):
+        trees, random = _fork(sample, 0, radius), np.random.default_rng(0)
+        nodes, n_children, waiting = [Branch(), *trees], [len(trees)], deque((tree, sample) for tree in trees)
+        while waiting:
+            node, prints = waiting.popleft()
+            branches = _branches(prints, node.agreed, radius, limit, random)
+            nodes += branches
+            n_children.append(len(branches))
+            waiting += [(branch, prints[branch.holds(prints)]) for branch in branches]
+        self._nodes, self._n_children = np.array(nodes, np.uint64), np.array(n_children)
+        self._first_children = offsets_of(self._n_children) + 1
+
+    def route(self, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each ``fingerprint`` with every shard's ``node`` that holds it, and the bits ``agreed`` there."""
+        nodes = np.zeros(len(prints), np.int64)
+        while len(nodes):
+            n_children = self._n_children[nodes]
+            found = {"node": nodes, "agreed": self._nodes[nodes, 0], "fingerprint": prints}
+            yield pa.record_batch({name: values[n_children == 0].view(np.int64) for name, values in found.items()})
+            above = np.repeat(np.arange(len(nodes)), n_children)
+            below = self._first_children[nodes[above]] + np.arange(len(above)) - offsets_of(n_children)[above]
+            inside = Branch(*self._nodes[below].T).holds(prints[above])
+            nodes, prints = below[inside], prints[above[inside]]
+
+
+def shard_points(points: DataFrame, radius: int, shard_size: int, max_sample: int = MAX_SAMPLE) -> DataFrame:
+    """Route each distinct ``fingerprint`` of a stored table through a ``TopTree`` fitted on at most ``max_sample``.
+
+    A shard has up to about ``shard_size`` points, or more once there are so many shards that the sample runs thin.
     """
-    # With a literal for the root, Spark would turn the joins on ``node`` into nested loops.
-    root = F.col("fingerprint").bitwiseAND(0)
-    level = points.select(root.alias("node"), "fingerprint", F.lit(False).alias("whole"))
-    shards = []
-    while True:
-        vantage = F.min_by("fingerprint", F.xxhash64("fingerprint", "node")).alias("vantage")
-        nodes = level.where(~F.col("whole")).groupBy("node").agg(F.count("*").alias("size"), vantage)
-        crowded = stage(nodes.where(F.col("size") > shard_size).drop("size"))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, shards, level.select("node", "fingerprint"))
-        marked = attach(level, crowded, "node", spread_by=["fingerprint"], how="left")
-        shards.append(marked.where(F.isnull("vantage")).select("node", "fingerprint"))
-        level = stage(_branches(level, crowded, radius))
-
-
-def _leaves(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    stride = max(shard_size // _SAMPLE_PER_SHARD, math.ceil(points.count() / max_sample), 1)
+    drawn = points.select("fingerprint").where(F.xxhash64("fingerprint") % stride == 0).limit(max_sample)
+    sample = np.sort(drawn.toArrow()["fingerprint"].to_numpy()).view(np.uint64)
+    tree = share(points.sparkSession, TopTree(sample, radius, max(shard_size // stride, _LEAST_SAMPLE_PER_SHARD)))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from tree.value.route(batch["fingerprint"].to_numpy().view(np.uint64))
+
+    return points.select("fingerprint").mapInArrow(route, "node long, agreed long, fingerprint long")
+
+
+def _leaves(prints: np.ndarray, agreed: int, radius: int) -> Iterator[np.ndarray]:
     """The places in ``prints`` that each leaf of a shard's tree holds."""
-    nodes, random = [np.arange(len(prints))], np.random.default_rng(0)
+    nodes, random = [(np.arange(len(prints)), agreed)], np.random.default_rng(0)
     while nodes:
-        node = nodes.pop()
-        if len(node) > _LEAF_POINTS:
-            distances = np.bitwise_count(prints[node] ^ prints[node[random.integers(len(node))]])
-            middle = max(int(np.median(distances)) - radius // 2, 0)
-            cut = min(middle, int(distances.max()) - radius - 1)
-            if cut >= 0:
-                nodes += [node[distances <= cut + radius], node[distances > cut]]
-                continue
-        yield node
+        places, agreed = nodes.pop()
+        branches = _branches(own := prints[places], agreed, radius, _LEAF_POINTS, random)
+        nodes += [(places[branch.holds(own)], branch.agreed) for branch in branches]
+        if not branches:
+            yield places
 
 
 def _roots(parents: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -95,7 +165,7 @@ def close_links(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
     def link(shard: pa.Table) -> pa.Table:
         signed = np.sort(shard["fingerprint"].to_numpy())
         prints, parents = signed.view(np.uint64), np.arange(len(signed))
-        for leaf in _leaves(prints, radius):
+        for leaf in _leaves(prints, shard["agreed"][0].as_py() % 2**64, radius):
             for start in range(0, len(leaf), _LEAF_POINTS):
                 rows, columns = leaf[start : start + _LEAF_POINTS], leaf[start:]
                 close = np.flatnonzero(np.bitwise_count(prints[rows, None] ^ prints[columns]) <= radius)

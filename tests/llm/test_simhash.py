@@ -6,12 +6,17 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from shelfpress.llm.simhash import keep_leaders, near_duplicate_groups
+from shelfpress.llm import vantage_tree
+from shelfpress.llm.queries import simhash_components
+from shelfpress.llm.simhash import keep_leaders, near_duplicate_groups, simhash
 from shelfpress.llm.vantage_tree import close_links, shard_points
 from shelfpress.workspace import stage
-from tests.llm.corpus import Doc, documents, frame, lower, odd_docs, prose, words
+from tests.llm.corpus import Doc, documents, frame, huge_text, lower, odd_docs, prose, sample_dir, sample_table, words
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -73,3 +78,46 @@ def test_overlapping_shards_lose_no_link_in_clouds_chains_or_noise(spark, monkey
 def test_points_too_close_to_part_stay_one_shard(spark):
     table = stage(frame(spark, zip(range(4)), "fingerprint long"))
     assert sorted(close_links(table, 2, shard_size=1).collect()) == [(0, 1), (0, 2), (0, 3)]
+
+
+def test_copies_stay_level_over_a_wide_range_of_sizes_and_take_no_join(spark):
+    for n_points in (4000, 20_000, 100_000):
+        points = spark.range(n_points).select(F.xxhash64("id").alias("fingerprint"))
+        shards = shard_points(points, 2, shard_size=1000, max_sample=8000)
+        sizes = [row["count"] for row in shards.groupBy("node").count().collect()]
+        assert sum(sizes) == 3 * n_points and max(sizes) <= 1500
+        assert "Join" not in shards._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_every_close_pair_of_a_crowded_band_meets_in_a_leaf(radius, monkeypatch):
+    monkeypatch.setattr(vantage_tree, "_LEAF_POINTS", 100)
+    noise, band = np.random.default_rng(radius), 2**21 - 1
+    flips = np.uint64(1) << noise.integers(21, 64, (4, 1500), np.uint64)
+    spread = noise.integers(2**43, size=350, dtype=np.uint64) << 21
+    for points in ([spread, spread ^ np.bitwise_or.reduce(flips[:radius, :350])], np.bitwise_xor.accumulate(flips)):
+        prints = np.unique(points)
+        met = np.zeros((len(prints), len(prints)), bool)
+        for leaf in vantage_tree._leaves(prints, band, radius):
+            assert len(leaf) <= 100
+            met[np.ix_(leaf, leaf)] = True
+        assert met[np.bitwise_count(prints[:, None] ^ prints) <= radius].all()
+
+
+def test_slabs_change_no_fingerprint(monkeypatch):
+    assert int.from_bytes(simhash(huge_text().encode(), 3), "little") == plain_fingerprint(huge_text())
+    monkeypatch.setattr("shelfpress.llm.simhash._SLAB_BYTES", 2)
+    chance = random.Random(7)
+    for text in ("".join(chance.choices("aB é\n ", k=chance.randrange(25))) for _ in range(2000)):
+        assert int.from_bytes(simhash(text.encode(), 3), "little") == plain_fingerprint(text), text
+
+
+def test_the_job_equals_brute_force(spark):
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample_table("documents").to_pylist()}
+    reach = groups_of(prints.values(), close_pairs(set(prints.values())))
+    expected = [
+        (doc_id, f"{own:016x}", min(other for other in prints if prints[other] in reach[own]))
+        for doc_id, own in prints.items()
+    ]
+    found = simhash_components(spark, sample_dir())
+    assert found.columns == ["doc_id", "fingerprint", "component_id"] and sorted(found.collect()) == sorted(expected)
