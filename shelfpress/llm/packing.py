@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfpress.llm.batches import byte_lengths, offsets_of, share, slabs
 from shelfpress.llm.tokenizing import Encoder
 
+_MAX_TASKS = 1 << 16
 _PIECE = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "example_id", "start", "length", "loss_tokens", "doc_tokens")),
@@ -136,7 +137,7 @@ def place_pieces(pieces: DataFrame, limits: Limits, n_pools: int, max_pieces: in
                 yield from pa.table([*rows.columns, sequence_ids, offsets], schema=_PLACED).to_batches()
 
     draw = F.xxhash64("example_id", "start")
-    dealt = pieces.withColumn("pool", F.pmod(draw, F.lit(n_pools))).repartition("pool")
+    dealt = pieces.withColumn("pool", F.pmod(draw, F.lit(n_pools))).repartition(min(n_pools, _MAX_TASKS), "pool")
     return dealt.sortWithinPartitions("pool", draw).mapInArrow(place, from_arrow_schema(_PLACED))
 
 
