@@ -65,7 +65,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, each with its ids and its place in a sequence of 4,096 tokens.
 
-    A null or empty text is the end id alone, a long one is cut, and a repeated row is packed again.
+    Pieces are dealt to the sequences by hash, so any stretch of them has the mix's proportions on average. A null or
+    empty text is the end id alone, a long one is cut, and a repeated row is packed again.
     """
     pieces = pack_documents(docs, tokenizer_file(), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
