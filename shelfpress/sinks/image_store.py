@@ -12,7 +12,7 @@ from shelfpress.operators.captures import current_images
 from shelfpress.operators.images import photo_entries
 from shelfpress.operators.lookup import thin_out
 from shelfpress.sources.tables import Tables
-from shelfpress.workspace import Location, replaceable
+from shelfpress.workspace import Location
 
 BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 1 << 16
@@ -28,18 +28,21 @@ class ImageStore:
     filled: frozenset[str]
 
     @classmethod
-    def of(cls, tables: Tables, location: Location) -> ImageStore:
-        """The store of ``captured_images``. It is written anew only if that table has changed since it was made."""
-        source, note = tables.location("captured_images"), Location(tables.spark, f"{location.path}.source")
+    def of(cls, tables: Tables, folder: Location) -> ImageStore:
+        """The store of ``captured_images`` in ``folder``. A new one is added only if that table has changed.
+
+        The note ``_current`` names the store in use; the others may be expired.
+        """
+        source, note = tables.location("captured_images"), folder / "_current"
         n_buckets = min(max(math.ceil((n_bytes := source.n_bytes()) / BUCKET_BYTES), 1), MAX_BUCKETS)
         state = f"{n_buckets} buckets of {source.uri}, which had {n_bytes} bytes at {source.modified_at()}"
-        if note.read_note() != state:
-            note.write_note("")
+        name, _, stored_state = (note.read_note() or "").partition("\n")
+        if stored_state != state:
             images = current_images(tables["captured_images"]).withColumn("bucket", _bucket(n_buckets))
-            writer = images.hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(replaceable(location))
-            note.write_note(state)
-        return cls(location, n_buckets, frozenset(location.children()))
+            name = folder.new_child("buckets").name
+            images.hint("rebalance", "bucket").write.partitionBy("bucket").parquet((folder / name).path)
+            note.write_note(f"{name}\n{state}")
+        return cls(folder / name, n_buckets, frozenset((folder / name).children()))
 
     def images_for(self, products: DataFrame) -> DataFrame:
         """The current images of the products' photos, and a few others. No other bucket than theirs is opened."""
