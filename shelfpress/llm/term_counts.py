@@ -26,6 +26,7 @@ _ENTRY = np.dtype([(name, "<i8") for name in ("lang", "source", "document", "cou
 # In place of a document's number: the language is known to have enough of them.
 _ENOUGH = -1
 _SLAB_BYTES = 12 << 20
+_TALLIES = "word string, tally binary"
 
 
 def _tallies(words: pa.Array, word: np.ndarray, entries: np.ndarray, min_documents: int) -> pa.RecordBatch:
@@ -62,18 +63,18 @@ def count_chunks(docs: DataFrame, min_documents: int) -> DataFrame:
                 yield count_slab(batch.take(order[rows]))
 
     numbered = docs.select("lang", "source", F.monotonically_increasing_id().alias("document"), "text")
-    return numbered.mapInArrow(count, "word string, tally binary")
+    return numbered.mapInArrow(count, _TALLIES)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """One tally per word, from rows sorted by word. Only the last word of a batch is held over to the next."""
+    """One tally per word and batch. The last word of a batch is held over, so rows sorted by word give one in all."""
     held = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch.cast(pa.schema({"word": pa.string(), "tally": pa.binary()}))])
         coded, (entries, sizes) = rows["word"].dictionary_encode(), from_blobs(rows["tally"], _ENTRY)
         word = np.repeat(coded.indices.to_numpy(), sizes)
         order = np.lexsort([entries["document"], entries["source"], entries["lang"], word])
-        merged = _tallies(coded.dictionary, word, entries.take(order), min_documents)
+        merged = _tallies(coded.dictionary, word[order], entries.take(order), min_documents)
         held = [merged[-1:]]
         yield merged[:-1]
     yield from held
@@ -86,7 +87,7 @@ def count_terms(docs: DataFrame, pattern: str, min_documents: int) -> DataFrame:
     which must not span white space, in the text with A to Z lower-cased.
     """
 
-    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(batches, min_documents)
 
     def common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +101,8 @@ def count_terms(docs: DataFrame, pattern: str, min_documents: int) -> DataFrame:
     def by_word(tallies: DataFrame) -> DataFrame:
         return tallies.repartition("word").sortWithinPartitions(F.xxhash64("word"), "word")
 
-    chunks = by_word(count_chunks(docs, min_documents)).mapInArrow(merge_chunks, "word string, tally binary")
+    chunks = by_word(count_chunks(docs, min_documents)).mapInArrow(merge, _TALLIES)
     terms = chunks.select(F.explode(words_of(F.col("word"), pattern)).alias("word"), "tally")
-    return by_word(terms).mapInArrow(common_terms, "lang long, source long, count long, term string")
+    # A term such as "https" stands in countless chunks, so each task merges its own before the shuffle.
+    combined = terms.mapInArrow(merge, _TALLIES)
+    return by_word(combined).mapInArrow(common_terms, "lang long, source long, count long, term string")
