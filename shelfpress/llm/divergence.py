@@ -20,9 +20,9 @@ from shelfpress.workspace import stage
 # A term is a run of ASCII letters and characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _BILLION = 10**9
-# A task compares two tiles of about this many sources, on as many terms as give it this many shares.
+# Sources are compared two tiles at a time, on one block of terms.
 _TILE_SOURCES = 256
-_TASK_SHARES = 1 << 19
+_BLOCK_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def _compare_tiles(rows: pa.Table) -> pa.Table:
 def _distances(shares: DataFrame, totals: DataFrame, smoothing: int) -> DataFrame:
     """The ``value`` between each ``source`` and each ``other`` of its language, added up over blocks of terms."""
     n_tiles = F.ceil(F.col("n_sources") / _TILE_SOURCES)
-    n_blocks = F.floor(F.col("n_terms") * F.least("n_sources", F.lit(2 * _TILE_SOURCES)) / _TASK_SHARES) + 1
+    n_blocks = F.floor(F.col("n_terms") / _BLOCK_TERMS) + 1
     common = ["lang", "source", F.pmod("source", n_tiles).alias("tile"), n_tiles.alias("n_tiles")]
     held = shares.select(*common, F.pmod(F.xxhash64("term"), n_blocks).alias("block"), "term", "share")
     every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))

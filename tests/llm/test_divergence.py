@@ -36,7 +36,7 @@ def test_the_job_equals_its_sql(spark):
 def test_odd_rows_give_the_same_in_small_slabs_tiles_and_blocks(small_batches, monkeypatch):
     monkeypatch.setattr(term_counts, "_SLAB_BYTES", 2000)
     monkeypatch.setattr(divergence, "_TILE_SOURCES", 3)
-    monkeypatch.setattr(divergence, "_TASK_SHARES", 200)
+    monkeypatch.setattr(divergence, "_BLOCK_TERMS", 30)
     chance, sources = random.Random(3), ["hot", "hot", "hot", "b", "é", "Z", "", None]
     languages = [("aa", "aa")] * 150 + [("bb", None), ("bb", "")] * 25 + [("bb", "rare")] * 5
     docs = [Doc(1, prose(chance, 150, own).replace("a ", "A,"), lang, chance.choice(sources)) for own, lang in languages]
