@@ -11,6 +11,7 @@ makes as small a row as a rare one, and all results stay exact.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,26 +45,37 @@ def _tallies(words: pa.Array, word: np.ndarray, entries: np.ndarray, min_documen
     return pa.record_batch({"word": words, "tally": as_blobs(folded, np.bincount(word[starts]))})
 
 
+def _told_apart(hashes: list[int], seen: Counter) -> Iterator[int]:
+    """Gives each repeat of a row a number of its own."""
+    for each in hashes:
+        yield each + seen[each]
+        seen[each] += 1
+
+
 def count_chunks(docs: DataFrame, min_documents: int) -> DataFrame:
-    """The ``tally`` of each lower-cased chunk, as ``word``, in each slab of documents that a task reads."""
+    """The ``tally`` of each lower-cased chunk, as ``word``, in each slab of documents that a task reads.
+
+    Documents are numbered by content and not by order, so a task that is run again gives them the same numbers.
+    """
 
-    def count_slab(slab: pa.RecordBatch) -> pa.RecordBatch:
+    def count_slab(slab: pa.RecordBatch, seen: Counter) -> pa.RecordBatch:
         chunks, chunk, text, count = count_by_text(*split_words(pc.ascii_lower(slab["text"].cast(pa.string()))))
         owners = np.zeros(len(slab), _ENTRY)
-        for name in ("lang", "source", "document"):
-            owners[name] = slab[name].to_numpy()
+        owners["lang"], owners["source"] = slab["lang"].to_numpy(), slab["source"].to_numpy()
+        owners["document"] = list(_told_apart(slab["content"].to_pylist(), seen))
         entries = owners.take(text)
         entries["count"] = count
         return _tallies(chunks, chunk, entries, min_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
         for batch in batches:
             order = pc.sort_indices(batch, [("lang", "ascending"), ("source", "ascending")]).to_numpy()
             for rows in slabs(byte_lengths(batch["text"])[order], _SLAB_BYTES):
-                yield count_slab(batch.take(order[rows]))
+                yield count_slab(batch.take(order[rows]), seen)
 
-    numbered = docs.select("lang", "source", F.monotonically_increasing_id().alias("document"), "text")
-    return numbered.mapInArrow(count, _TALLIES)
+    content = F.shiftrightunsigned(F.xxhash64("lang", "source", "text", F.spark_partition_id()), 2)
+    return docs.select("lang", "source", content.alias("content"), "text").mapInArrow(count, _TALLIES)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,8 @@ def test_odd_rows_give_the_same_in_small_slabs_tiles_and_blocks(small_batches, m
     monkeypatch.setattr(divergence, "_BLOCK_TERMS", 30)
     chance, sources = random.Random(3), ["hot", "hot", "hot", "b", "é", "Z", "", None]
     languages = [("aa", "aa")] * 150 + [("bb", None), ("bb", "")] * 25 + [("bb", "rare")] * 5
-    docs = [Doc(1, prose(chance, 150, own).replace("a ", "A,"), lang, chance.choice(sources)) for own, lang in languages]
+    texts = [(prose(chance, 150, own).replace("a ", "A,"), lang) for own, lang in languages]
+    docs = [Doc(1, text, lang, chance.choice(sources)) for text, lang in texts]
     docs += [Doc(2, "12 !", source="wordless"), Doc(3, huge_text()), Doc(4, "ka-" * 9000), *odd_docs()]
     table = documents(small_batches, docs)
     expected = sql_rows(SOURCE_DIVERGENCE, documents=table.toArrow())
@@ -54,6 +55,13 @@ def test_a_document_counts_once_for_a_term_whichever_chunks_hold_it(small_batche
     assert sorted(counts.collect()) == [(0, 1, 2, "three"), (0, 2, 1, "three")]
 
 
+def test_a_task_that_gets_its_rows_in_another_order_numbers_them_alike(spark):
+    texts = frame(spark, [(0, 0, text) for text in ("one", "two", "two", "three")], NUMBERED).coalesce(1)
+    orders = (texts.sortWithinPartitions("text", ascending=rising) for rising in (True, False))
+    first, again = (dict(count_chunks(rows, 30).collect()) for rows in orders)
+    assert first == again and len(first["two"]) == 2 * len(first["one"])
+
+
 def test_a_chunk_in_every_document_is_as_small_as_a_rare_one(spark):
     texts = frame(spark, [(0, 0, "the")] * 3000 + [(0, 0, "rare")], NUMBERED)
     assert len({len(row.tally) for row in count_chunks(texts, 30).collect()}) == 1
