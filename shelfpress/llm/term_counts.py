@@ -11,6 +11,7 @@ makes as small a row as a rare one, and all results stay exact.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpress.llm.batches import as_blobs, byte_lengths, count_by_text, from_blobs, run_starts, slabs, split_words
-from shelfpress.llm.text import words_of
 
 _ENTRY = np.dtype([(name, "<i8") for name in ("lang", "source", "document", "count")])
 # In place of a document's number: the language is known to have enough of them.
@@ -92,6 +92,13 @@ def _merged(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[p
     yield from held
 
 
+def _terms_of(chunks: pa.RecordBatch, pattern: re.Pattern) -> pa.RecordBatch:
+    """Tokenize distinct chunks, and join each term to the tally of its chunk."""
+    texts = (chunk.decode(errors="replace") for chunk in chunks["word"].cast(pa.binary()).to_pylist())
+    terms = pa.array(map(pattern.findall, texts), pa.list_(pa.string()))
+    return pa.record_batch({"word": terms.flatten(), "tally": chunks["tally"].take(terms.value_parent_indices())})
+
+
 def count_terms(docs: DataFrame, pattern: str, min_documents: int) -> DataFrame:
     """The ``count`` of each ``term`` per ``lang`` and ``source``, if ``min_documents`` of the language hold the term.
 
@@ -99,8 +106,10 @@ def count_terms(docs: DataFrame, pattern: str, min_documents: int) -> DataFrame:
     which must not span white space, in the text with A to Z lower-cased.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged(batches, min_documents)
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = (_terms_of(chunks, re.compile(pattern)) for chunks in _merged(batches, min_documents))
+        # A term such as "https" stands in countless chunks, so each task merges its own before the shuffle.
+        return _merged(terms, min_documents)
 
     def common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms in _merged(batches, min_documents):
@@ -113,8 +122,5 @@ def count_terms(docs: DataFrame, pattern: str, min_documents: int) -> DataFrame:
     def by_word(tallies: DataFrame) -> DataFrame:
         return tallies.repartition("word").sortWithinPartitions(F.xxhash64("word"), "word")
 
-    chunks = by_word(count_chunks(docs, min_documents)).mapInArrow(merge, _TALLIES)
-    terms = chunks.select(F.explode(words_of(F.col("word"), pattern)).alias("word"), "tally")
-    # A term such as "https" stands in countless chunks, so each task merges its own before the shuffle.
-    combined = terms.mapInArrow(merge, _TALLIES)
-    return by_word(combined).mapInArrow(common_terms, "lang long, source long, count long, term string")
+    terms = by_word(count_chunks(docs, min_documents)).mapInArrow(tokenize, _TALLIES)
+    return by_word(terms).mapInArrow(common_terms, "lang long, source long, count long, term string")
