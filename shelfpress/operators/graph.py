@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpress.operators.lookup import lookup
 from shelfpress.session import shuffle_width
-from shelfpress.workspace import materialize, stage
+from shelfpress.workspace import LoopStages, materialize, stage
 
 _MAX_WAYS_IN = 4
 _LONGEST_SHORTCUT = 1 << 24
@@ -25,16 +25,17 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
     twenty passes.
     """
     reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("distance"))
-    jumps, stride = edges, 1
+    jumps, stride, reaches, strides = edges, 1, LoopStages(), LoopStages()
     while True:
         jumped = lookup(reached, jumps.toDF("node", "dst"), ["node"], spread_by=["start"], how="inner")
         further = jumped.select("start", "dst", F.col("distance") + stride)
-        reached = stage(reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance")))
+        nearest = reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance"))
+        reached = reaches.replace_all(nearest)
         stride *= 2
         if reached.where(F.col("distance") == stride - 1).isEmpty():
             return reached
         doubled = lookup(jumps.toDF("src", "via"), jumps.toDF("via", "dst"), ["via"], spread_by=["src"], how="inner")
-        jumps = stage(doubled.select("src", "dst"))
+        jumps = strides.replace_all(doubled.select("src", "dst"))
 
 
 def nearest_roots(roots: DataFrame, edges: DataFrame, levels: int = 16) -> DataFrame:
@@ -62,11 +63,12 @@ def _settle(labels: DataFrame, edges: DataFrame) -> DataFrame:
     save passes: the result is exact because the plain edges are always followed as well.
     """
     paths = shortcuts = stage(edges.select("src", "dst", F.lit(1).alias("length")))
+    passes, shortest = LoopStages(), F.min(F.struct("depth", "root", "improved")).alias("best")
     while True:
         offers = labels.join(paths, F.col("node") == F.col("src"))
         offers = offers.select("dst", "root", F.col("depth") + F.col("length"), F.lit(True))
         choices = labels.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
-        best = stage(choices.agg(F.min(F.struct("depth", "root", "improved")).alias("best")).select("node", "best.*"))
+        best = passes.replace_all(choices.agg(shortest).select("node", "best.*"))
         labels = best.select("node", "root", "depth")
         if best.where("improved").isEmpty():
             return labels

@@ -190,6 +190,32 @@ def stage(rows: DataFrame) -> DataFrame:
     It costs a little more to write. In return readers can skip columns and the optimizer knows the true
     size, which matters in loops, where inherited estimates multiply without bound.
     """
-    table = scratch_folder(rows.sparkSession, "stage")
+    return _staged_in(scratch_folder(rows.sparkSession, "stage"), rows)
+
+
+def _staged_in(table: Location, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+class LoopStages:
+    """The staged tables of a loop, which take the room of two passes however many there are.
+
+    Only folders that this object made are removed, and only once their successor is complete.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[Location] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Like ``stage``, but the result can be read only until the next ``replace_all`` has returned."""
+        self._tables.append(scratch_folder(rows.sparkSession, "stage"))
+        return _staged_in(self._tables[-1], rows)
+
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Add the whole state of the next pass, and remove the tables that were added before it."""
+        staged = self.add(rows)
+        while len(self._tables) > 1:
+            file_system, path = self._tables.pop(0)._open()
+            file_system.delete(path, True)
+        return staged

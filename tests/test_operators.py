@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfpress import workspace
 from shelfpress.operators import graph, lookup, similarity
 from shelfpress.operators.chunks import assign_chunks
 from shelfpress.operators.ordering import number_rows, number_runs
@@ -165,12 +166,12 @@ def test_depths_in_long_chains_are_exact_and_take_few_passes(scattered, chance,
             expected[node] = (node, root, depth)
             queue += [(dst, root, depth + 1) for src, dst in edges if src == node]
 
-    monkeypatch.setattr(graph, "stage", Mock(wraps=graph.stage))
+    monkeypatch.setattr(workspace, "scratch_folder", Mock(wraps=workspace.scratch_folder))
     roots = scattered.createDataFrame([(0, "a"), (1000, "b")], ["node", "root"])
     found = graph.nearest_roots(roots, scattered.createDataFrame(edges, ["src", "dst"]), levels=2)
     assert sorted(found.collect()) == sorted(expected.values())
     # A pass stages two tables. Level by level, this graph would take 250 passes.
-    assert graph.stage.call_count < 2 * 20
+    assert 0 < workspace.scratch_folder.call_count < 2 * 20
 
 
 @pytest.mark.parametrize("hit_limit", [1000, 1001])
