@@ -1,24 +1,59 @@
-"""What a task does with one block of the neighbour graph: comparing vectors and keeping the best links."""
+"""What a task does with one block of the neighbour graph or of its queries: comparing vectors and keeping links.
+
+Every step reads some kinds of ``parcels`` and sends others. ``neighbours`` puts the steps together.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from shelfpress.llm.batches import as_lists, find, list_lengths, offsets_of
+from shelfpress.llm.batches import find, offsets_of, run_starts
+from shelfpress.llm.parcels import Mail, block_of, scramble
 
-LINKS = "array<struct<node: long, score: float, fresh: boolean>>"
-OFFERS = f"node long, links {LINKS}"
+LINK = np.dtype([("owner", "<i8"), ("node", "<i8"), ("score", "<f4"), ("fresh", "?")])
+ROUNDING = 1e-5
+_NODE = np.dtype("<i8")
 _NODE_BITS = 40
-_PENDING_LINKS = 1 << 20
+_PENDING_LINKS = 1 << 21
 _STEP_FLOATS = 1 << 18
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The shape of a graph, and so of its records."""
+
+    n_blocks: int
+    dimensions: int
+    degree: int
+
+    def vector(self, coarse: bool = False) -> np.dtype:
+        """A vector is its ``values`` times their ``unit``; a coarse one has a byte per value.
+
+        ``floor`` is the score that a new link of the ``node`` must beat.
+        """
+        values = ("values", "i1" if coarse else "<f4", (self.dimensions,))
+        return np.dtype([("node", "<i8"), ("floor", "<f4"), ("unit", "<f4"), values])
+
+    def neighbourhood(self) -> np.dtype:
+        """``members`` are places among the nodes that the block wants: fresh ones first, filled up with the centre."""
+        members = ("members", "<i4", (2 * self.degree + 1,))
+        return np.dtype([("centre", "<i8"), ("size", "<i4"), ("n_fresh", "<i4"), members])
+
+
+def as_records(record: np.dtype, *fields: np.ndarray | float) -> np.ndarray:
+    records = np.empty(len(fields[0]), record)
+    for name, values in zip(record.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
 class Links(NamedTuple):
-    """Links from rows of a table to nodes. A link is ``fresh`` until its node's neighbours have been looked at."""
+    """Links from places in a sorted array of owners to nodes. A link is ``fresh`` until it has been followed."""
 
     row: np.ndarray
     node: np.ndarray
@@ -30,25 +65,35 @@ class Links(NamedTuple):
         return cls(row, node, score, np.ones(len(row), bool))
 
     @classmethod
-    def read(cls, lists: pa.ChunkedArray, rows: np.ndarray) -> Links:
-        fields = (field.to_numpy(zero_copy_only=False) for field in lists.combine_chunks().flatten().flatten())
-        return cls(np.repeat(rows, list_lengths(lists)), *fields)
+    def read(cls, mail: Mail, kind: str, owners: np.ndarray) -> Links:
+        links = mail.read(kind, LINK)
+        return cls(np.searchsorted(owners, links["owner"]), links["node"], links["score"], links["fresh"])
 
     def take(self, places: np.ndarray) -> Links:
         return Links(*(column[places] for column in self))
 
-    def lists(self, n_rows: int) -> pa.Array:
-        return as_lists(pa.StructArray.from_arrays(self[1:], self._fields[1:]), np.bincount(self.row, minlength=n_rows))
+    def records(self, owners: np.ndarray) -> np.ndarray:
+        return as_records(LINK, owners[self.row], *self[1:])
+
+    def ranks(self) -> np.ndarray:
+        """Each link's place in its row, if the links are in the order of their rows."""
+        return np.arange(len(self.row)) - offsets_of(np.bincount(self.row))[self.row]
+
+    def floors(self, n_rows: int, limit: int) -> np.ndarray:
+        """The least of each row's best ``limit`` scores, or minus infinity if it has fewer."""
+        floors, last = np.full(n_rows, -np.inf, np.float32), self.take(self.ranks() == limit - 1)
+        floors[last.row] = last.score
+        return floors
 
 
 def _top(parts: list[Links], limit: int) -> Links:
     links = Links(*map(np.concatenate, zip(*parts)))
-    links = links.take(np.unique(links.row << _NODE_BITS | links.node, return_index=True)[1])
+    order = np.argsort(pairs := links.row << _NODE_BITS | links.node)
+    links = links.take(np.minimum.reduceat(order, run_starts(pairs[order])))
     # The bits of a float, changed so that they rise as it falls.
     bits = links.score.view(np.uint32)
     order = np.argsort(links.row << 32 | np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF), kind="stable")
-    rank = np.arange(len(order)) - offsets_of(np.bincount(links.row))[links.row]
-    return links.take(order[rank < limit])
+    return links.take(order[links.ranks() < limit])
 
 
 def best_links(parts: Iterable[Links], limit: int) -> Links:
@@ -62,105 +107,190 @@ def best_links(parts: Iterable[Links], limit: int) -> Links:
     return _top(held, limit)
 
 
-def _offers(nodes: np.ndarray, parts: Iterable[Links], limit: int) -> pa.Table:
-    lists = best_links(parts, limit).lists(len(nodes))
-    return pa.table({"node": nodes, "links": lists}).filter(pa.array(list_lengths(lists) > 0))
+class Vectors:
+    """The ``records`` of some vectors in the order of their ``nodes``."""
+
+    def __init__(self, mail: Mail, kind: str, record: np.dtype):
+        records = mail.read(kind, record)
+        self.records = records.take(np.argsort(records["node"]))
+        self.nodes, self.floors = self.records["node"].copy(), self.records["floor"].copy()
+
+    def matrix(self) -> np.ndarray:
+        return self.records["values"] * self.records["unit"][:, None]
+
+
+def _send_best(mail: Mail, kind: str, owners: np.ndarray, parts: Iterable[Links], limit: int, n_blocks: int) -> None:
+    links = best_links(parts, limit)
+    mail.send(kind, links.records(owners), block_of(owners, n_blocks)[links.row])
 
 
-def unpack(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``packed`` vectors of some rows as a matrix."""
-    return np.frombuffer(b"".join(rows["packed"].to_numpy(zero_copy_only=False)), np.float32).reshape(len(rows), -1)
+def _steps(n_neighbourhoods: int, layout: Layout) -> Iterator[slice]:
+    size = max(_STEP_FLOATS // (2 * layout.degree * max(layout.dimensions, 2 * layout.degree)), 1)
+    return (slice(start, start + size) for start in range(0, n_neighbourhoods, size))
 
 
-class Block:
-    """Some *centres* with the members of their neighbourhoods, and the vector and ``floor`` of every such node.
+def merge_links(mail: Mail, kind: str, limit: int) -> None:
+    """Pass on only each owner's best links."""
+    owners = np.unique(mail.read(kind, LINK)["owner"])
+    mail.keep(kind, best_links([Links.read(mail, kind, owners)], limit).records(owners))
 
-    ``members`` holds places in ``nodes``, fresh members first. Each row is filled up with its own centre.
+
+def deal_vectors(mail: Mail, layout: Layout) -> None:
+    """Keep a ``coarse`` copy of each of the block's ``vectors``, and have another ``dealt`` to a random block."""
+    vectors = Vectors(mail, "vectors", layout.vector())
+    matrix = vectors.matrix()
+    units = np.maximum(np.abs(matrix).max(axis=1) / 127, np.finfo(np.float32).tiny)
+    coarse = as_records(layout.vector(coarse=True), vectors.nodes, -np.inf, units, np.rint(matrix / units[:, None]))
+    mail.keep("vectors", vectors.records)
+    mail.keep("coarse", coarse)
+    mail.send("dealt", coarse, scramble(vectors.nodes, 1) % layout.n_blocks)
+
+
+def offer_first_links(mail: Mail, layout: Layout, group_size: int) -> None:
+    """Offer each node its nearest in a random group of its own block, and in one of the block it was dealt to."""
+
+    def nearest(vectors: Vectors, seed: int) -> Iterator[Links]:
+        matrix, shuffled = vectors.matrix(), np.argsort(scramble(vectors.nodes, seed))
+        for group in np.array_split(shuffled, math.ceil(len(shuffled) / group_size)) if len(shuffled) else ():
+            scores, n_kept = matrix[group] @ matrix[group].T, min(layout.degree, len(group) - 1)
+            np.fill_diagonal(scores, -np.inf)
+            row, column = np.repeat(np.arange(len(group)), n_kept), np.argpartition(-scores, n_kept)[:, :n_kept].ravel()
+            yield Links.found(group[row], vectors.nodes[group[column]], scores[row, column])
+
+    for seed, kind in enumerate(["coarse", "dealt"], 2):
+        vectors = Vectors(mail, kind, layout.vector(coarse=True))
+        _send_best(mail, "offers", vectors.nodes, nearest(vectors, seed), layout.degree, layout.n_blocks)
+
+
+def accept_offers(mail: Mail, layout: Layout, seed: int) -> None:
+    """Keep the best of each node's ``links`` and ``offers``. Only newcomers are fresh, and are noted as ``changes``.
+
+    The next neighbourhoods need no scores: only the ``centres``, their links ``forward``, and the links sent ``back``
+    to the nodes that they lead to, which rank by a random draw.
     """
+    vectors = Vectors(mail, "coarse", layout.vector(coarse=True))
+    own, offered = (Links.read(mail, kind, vectors.nodes) for kind in ("links", "offers"))
+    links = best_links([own._replace(fresh=np.zeros_like(own.fresh)), offered], layout.degree)
+    vectors.records["floor"], owners = links.floors(len(vectors.nodes), layout.degree), vectors.nodes[links.row]
+    mail.keep("coarse", vectors.records)
+    mail.keep("links", links.records(vectors.nodes))
+    mail.keep("changes", links.fresh[links.fresh])
+
+    mail.keep("centres", vectors.nodes)
+    mail.keep("forward", links._replace(score=0).records(vectors.nodes))
+    targets, rows = np.unique(links.node, return_inverse=True)
+    draws = (scramble(scramble(owners, seed) ^ links.node, seed) % 128 + 128).astype(np.float32)
+    _send_best(mail, "back", targets, [Links(rows, owners, draws, links.fresh)], layout.degree, layout.n_blocks)
 
-    def __init__(self, rows: pa.Table):
-        lists, vectors = (rows.filter(rows[name].is_valid()).sort_by("node") for name in ("n_fresh", "packed"))
-        self.nodes, self.vectors, self.floors = vectors["node"].to_numpy(), unpack(vectors), vectors["floor"].to_numpy()
-        self.centres, self.n_fresh = lists["node"].to_numpy(), lists["n_fresh"].to_numpy()
-        sizes = list_lengths(lists["members"])
-        self.filled = np.arange(sizes.max() + 1) < sizes[:, None]
-        self.members = np.repeat(np.searchsorted(self.nodes, self.centres)[:, None], self.filled.shape[1], axis=1)
-        self.members[self.filled] = np.searchsorted(self.nodes, lists["members"].combine_chunks().flatten().to_numpy())
 
-    def steps(self, n_rows: int) -> Iterator[slice]:
-        size = max(_STEP_FLOATS // (self.members.shape[1] * max(self.vectors.shape[1], self.members.shape[1])), 1)
-        return (slice(start, start + size) for start in range(0, n_rows, size))
+def gather_neighbourhoods(mail: Mail, layout: Layout, only_fresh: bool) -> None:
+    """Keep the ``neighbourhoods`` of the block's nodes, and tell their members' blocks that these are ``wanted``.
+
+    The members are a node's own neighbours and, as NN-descent has it, as many drawn from those that link to it.
+    """
+    centres = mail.read("centres", _NODE)
+    sides = [Links.read(mail, "forward", centres), best_links([Links.read(mail, "back", centres)], layout.degree)]
+    fresh_first = [side.take(side.fresh == fresh) for fresh in (True, False) for side in sides]
+    links = best_links((side._replace(score=side.fresh.astype(np.float32)) for side in fresh_first), 2 * layout.degree)
+    members = np.repeat(centres[:, None], 2 * layout.degree + 1, axis=1)
+    members[links.row, links.ranks()] = links.node
+    sizes, n_fresh = (np.bincount(rows, minlength=len(centres)) for rows in (links.row, links.row[links.fresh]))
 
+    kept = n_fresh > 0 if only_fresh else slice(None)
+    wanted, places = np.unique(members[kept], return_inverse=True)
+    places = places.reshape(-1, members.shape[1])
+    mail.keep("neighbourhoods", as_records(layout.neighbourhood(), centres[kept], sizes[kept], n_fresh[kept], places))
+    mail.send("wanted", wanted, block_of(wanted, layout.n_blocks))
 
-def first_links(group: pa.Table, limit: int) -> pa.Table:
-    """Offer each node of a small random group its nearest in that group."""
-    group = group.sort_by("node")
-    nodes, vectors = group["node"].to_numpy(), unpack(group)
-    scores, n_kept = vectors @ vectors.T, min(limit, len(nodes) - 1)
-    np.fill_diagonal(scores, -np.inf)
-    rows, columns = np.repeat(np.arange(len(nodes)), n_kept), np.argpartition(-scores, n_kept)[:, :n_kept].ravel()
-    return _offers(nodes, [Links.found(rows, nodes[columns], scores[rows, columns])], limit)
 
+def supply_vectors(mail: Mail, layout: Layout, coarse: bool) -> None:
+    """Have each ``wanted`` vector ``supplied`` once to every block that asks for it."""
+    vectors = Vectors(mail, "coarse" if coarse else "vectors", layout.vector(coarse))
+    wanted = np.searchsorted(vectors.nodes, mail.read("wanted", _NODE))
+    mail.send("supplied", vectors.records.take(wanted), mail.senders("wanted"))
 
-def introduce_neighbours(rows: pa.Table, limit: int) -> pa.Table:
+
+def introduce_neighbours(mail: Mail, layout: Layout) -> None:
     """Offer two members of a neighbourhood to each other if one is fresh and the link beats the receiver's floor."""
-    block = Block(rows)
+    vectors = Vectors(mail, "supplied", layout.vector(coarse=True))
+    matrix, neighbourhoods = vectors.matrix(), mail.read("neighbourhoods", layout.neighbourhood())
+    neighbourhoods = neighbourhoods.take(np.argsort(neighbourhoods["n_fresh"], kind="stable"))
 
     def introductions() -> Iterator[Links]:
-        for step in block.steps(len(block.centres)):
-            members, filled = block.members[step], block.filled[step]
-            vectors = block.vectors.take(members, axis=0)
-            scores = vectors @ vectors.transpose(0, 2, 1).copy()
-            better = np.flatnonzero(scores > np.where(filled, block.floors[members], np.inf)[:, :, None])
+        for some in (neighbourhoods[step] for step in _steps(len(neighbourhoods), layout)):
+            members, n_fresh = some["members"].astype(np.int64), some["n_fresh"].max()
+            values = matrix.take(members, axis=0)
+            scores = values @ values[:, :n_fresh].transpose(0, 2, 1).copy()
+            floors = np.where(np.arange(members.shape[1]) < some["size"][:, None], vectors.floors[members], np.nan)
+            better = np.flatnonzero(scores > np.minimum(floors[:, :, None], floors[:, None, :n_fresh]))
             centre, one, other = np.unravel_index(better, scores.shape)
-            new = (one != other) & filled[centre, other] & (np.minimum(one, other) < block.n_fresh[step][centre])
-            offered = block.nodes[members[centre, other]]
-            yield Links.found(members[centre, one], offered, scores.ravel()[better]).take(new)
+            new = (other < one) & (other < some["n_fresh"][centre])
+            one, other, score = members[centre, one][new], members[centre, other][new], scores.ravel()[better[new]]
+            for receiver, offered in ((one, other), (other, one)):
+                yield Links.found(receiver, vectors.nodes[offered], score).take(score > vectors.floors[receiver])
+
+    _send_best(mail, "offers", vectors.nodes, introductions(), layout.degree, layout.n_blocks)
 
-    return _offers(block.nodes, introductions(), limit)
 
+def advance_beams(mail: Mail, layout: Layout, beam: int, stride: int) -> None:
+    """Merge ``offers`` into the ``beams`` of a block of ``queries``, and send each on to its best unvisited nodes.
 
-def visit(requests: pa.Table, rows: pa.Table, limit: int) -> pa.Table:
-    """Offer each query the nodes that it ``visits`` and their neighbours, where they beat its ``floor``."""
-    queries = requests["node"].to_numpy()
-    if not len(requests) or not len(rows):
-        return _offers(queries, [], limit)
-    block, vectors, floors = Block(rows), unpack(requests), requests["floor"].to_numpy()
-    centres, exists = find(block.centres, requests["visits"].combine_chunks().flatten().to_numpy())
-    centres, askers = centres[exists], np.repeat(np.arange(len(requests)), list_lengths(requests["visits"]))[exists]
+    A query ``visits`` its ``entries`` and then ``stride`` nodes a hop, and its vector goes along once per block, among
+    the ``visitors``. Once it has visited its whole beam, that is ``finished`` and the query takes no further part.
+    """
+    queries = Vectors(mail, "queries", layout.vector())
+    links = best_links((Links.read(mail, kind, queries.nodes) for kind in ("beams", "offers")), beam)
+    due = np.flatnonzero(links.fresh)[links.take(links.fresh).ranks() < stride]
+    links.fresh[due], queries.records["floor"] = False, links.floors(len(queries.nodes), beam)
+    visits = Links(*map(np.concatenate, zip(links.take(due), Links.read(mail, "entries", queries.nodes))))
+
+    moving = np.bincount(visits.row, minlength=len(queries.nodes)) > 0
+    mail.keep("queries", queries.records[moving])
+    mail.keep("beams", links.take(moving[links.row]).records(queries.nodes))
+    mail.keep("finished", links.take(~moving[links.row]).records(queries.nodes))
+    blocks = block_of(visits.node, layout.n_blocks)
+    mail.send("visits", visits._replace(score=0).records(queries.nodes), blocks)
+    visitors, hosts = np.divmod(np.unique(visits.row * layout.n_blocks + blocks), layout.n_blocks)
+    mail.send("visitors", queries.records.take(visitors), hosts)
+
+
+def visit(mail: Mail, layout: Layout, beam: int, n_query_blocks: int) -> None:
+    """Offer each visitor the nodes that it ``visits`` and their neighbours, where they beat its floor."""
+    queries, vectors = (Vectors(mail, kind, layout.vector()) for kind in ("visitors", "supplied"))
+    neighbourhoods = mail.read("neighbourhoods", layout.neighbourhood())
+    visits = Links.read(mail, "visits", queries.nodes)
+    centres, exists = find(neighbourhoods["centre"], visits.node)
+    centres, rows, wanted, matrix = centres[exists], visits.row[exists], queries.matrix(), vectors.matrix()
 
     def sightings() -> Iterator[Links]:
-        for step in block.steps(len(centres)):
-            members, asker = block.members[centres[step]], askers[step]
-            scores = (block.vectors.take(members, axis=0) @ vectors[asker, :, None])[:, :, 0]
-            row, column = np.nonzero(scores > floors[asker, None])
-            yield Links.found(asker[row], block.nodes[members[row, column]], scores[row, column])
+        for step in _steps(len(centres), layout):
+            members, asker = neighbourhoods["members"][centres[step]], rows[step]
+            scores = (matrix.take(members, axis=0) @ wanted[asker, :, None])[:, :, 0]
+            row, column = np.nonzero(scores > queries.floors[asker, None])
+            yield Links.found(asker[row], vectors.nodes[members[row, column]], scores[row, column])
 
-    return _offers(queries, sightings(), limit)
+    _send_best(mail, "offers", queries.nodes, sightings(), beam, n_query_blocks)
 
 
-def visit_all(requests: pa.Table, rows: pa.Table, limit: int) -> pa.Table:
-    """Offer each query its nearest among all ``rows``."""
-    queries = requests["node"].to_numpy()
-    if not len(requests) or not len(rows):
-        return _offers(queries, [], limit)
-    nodes, vectors, wanted = rows["node"].to_numpy(), unpack(rows), unpack(requests)
-    n_kept, step = min(limit, len(nodes)), max(_PENDING_LINKS // len(nodes), 1)
+def visit_all(mail: Mail, layout: Layout, beam: int, n_query_blocks: int) -> None:
+    """Offer each visitor its nearest among all of the block's ``vectors``."""
+    queries, vectors = (Vectors(mail, kind, layout.vector()) for kind in ("visitors", "vectors"))
+    wanted, matrix = queries.matrix(), vectors.matrix()
+    n_kept, step = min(beam, len(matrix)), max(_PENDING_LINKS // len(matrix), 1)
 
     def sightings() -> Iterator[Links]:
-        for start in range(0, len(queries), step):
-            scores = wanted[start : start + step] @ vectors.T
+        for start in range(0, len(wanted), step):
+            scores = wanted[start : start + step] @ matrix.T
             row, column = np.repeat(np.arange(len(scores)), n_kept), scores.argpartition(-n_kept)[:, -n_kept:].ravel()
-            yield Links.found(start + row, nodes[column], scores[row, column])
+            yield Links.found(start + row, vectors.nodes[column], scores[row, column])
 
-    return _offers(queries, sightings(), limit)
+    _send_best(mail, "offers", queries.nodes, sightings(), beam, n_query_blocks)
 
 
-def accept_offers(rows: pa.Table, offers: pa.Table, limit: int) -> pa.Table:
-    """The rows with the best of their own and the offered ``links``. Only the newcomers are fresh afterwards."""
-    rows = rows.sort_by("node")
-    own = Links.read(rows["links"], np.arange(len(rows)))
-    parts = [own._replace(fresh=np.zeros_like(own.fresh))]
-    if len(offers):
-        parts.append(Links.read(offers["links"], np.searchsorted(rows["node"].to_numpy(), offers["node"].to_numpy())))
-    return rows.select(["node", "packed"]).append_column("links", best_links(parts, limit).lists(len(rows)))
+def choose_finalists(mail: Mail, layout: Layout, kind: str, beam: int, limit: int) -> None:
+    """Keep each beam's best ``limit`` links, and those that single precision could have put behind them wrongly."""
+    queries = np.unique(mail.read(kind, LINK)["owner"])
+    links = best_links([Links.read(mail, kind, queries)], beam)
+    floors = links.floors(len(queries), limit)[links.row]
+    close = links.score >= floors - ROUNDING * (layout.dimensions + np.abs(floors))
+    mail.keep("finalists", links.take(close).records(queries))

@@ -1,19 +1,20 @@
 """Nearest neighbours by inner product: NN-descent builds a graph (Dong, Charikar and Li, 2011), and queries walk it.
 
 NN-descent starts from random groups. Each pass joins every node to its neighbours, compares those with each other,
-and joins the better links back to their owners. A query keeps a beam of the best nodes it has seen and visits their
-neighbours, one join per hop, until the beam stops changing. A few queries are also held against every node, and the
+and joins the better links back to their owners. A query keeps a beam of the best nodes it has seen and visits the
+best unvisited ones, one join per hop, until none is left. A few queries are also held against every node, and the
 beam is widened if they show that too much was missed. Where the widest beam fails, blocks of queries meet every node.
 
-Equal vectors are one node. The nodes are dealt into blocks of bounded size, and a vector travels once to each block
-that needs it. Every pass and hop is written to shared storage.
+Equal vectors are one node. The nodes are dealt into blocks of bounded size, between which links and vectors travel in
+``parcels``. A vector goes once to each block that needs it, with a byte per component while the graph is built;
+searches compare in single precision and score in double. Every pass and hop is written to shared storage.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,26 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpress.llm import link_lists as steps
 from shelfpress.llm.batches import list_lengths
-from shelfpress.llm.link_lists import (
-    LINKS,
-    OFFERS,
-    accept_offers,
-    first_links,
-    introduce_neighbours,
-    unpack,
-    visit,
-    visit_all,
-)
+from shelfpress.llm.link_lists import LINK, ROUNDING, Layout, as_records
+from shelfpress.llm.parcels import PARCELS, answer, count_records, exchange, of_kind, relay, to_parcels, to_rows
 from shelfpress.operators.lookup import lookup
-from shelfpress.session import shuffle_width
-from shelfpress.workspace import stage
+from shelfpress.workspace import LoopStages, stage
 
 logger = logging.getLogger(__name__)
 
 _START_GROUP = 1024
 _ENTRY_NODES = 4
-_ROUNDING = 1e-5
+# A hop visits this share of a beam. Less would waste fewer visits on nodes that drop out again, but take more joins.
+_STRIDE = 0.25
 # Products of components up to this stay finite in single precision.
 _VAST = 1e15
 _MERGED_LINKS = 1 << 17
@@ -51,6 +45,7 @@ _MERGED_LINKS = 1 << 17
 class Descent:
     """A node links to ``degree`` others. Building ends once a pass changes under ``tolerance`` of the links, or after
     ``max_passes``. A block has up to ``block_nodes``, fewer if its neighbours' vectors could exceed ``block_bytes``.
+    Every block may send links to one hub, so no task merges those of more than ``fan_in`` senders.
     """
 
     degree: int = 32
@@ -58,6 +53,11 @@ class Descent:
     max_passes: int = 12
     block_nodes: int = 1 << 14
     block_bytes: int = 160 << 20
+    fan_in: int = 1024
+
+    def __post_init__(self):
+        if self.degree < 1 or self.fan_in < 2:
+            raise ValueError("The degree must be at least 1, and fan_in at least 2.")
 
 
 @dataclass(frozen=True)
@@ -76,15 +76,19 @@ class Walk:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has each ``node``'s ``vector`` and ``ids``; ``links`` has its ``packed`` vector and its ``links``."""
+    """``nodes`` has each ``node``'s ``vector`` and ``ids``. ``vectors`` and ``links`` are the blocks' parcels."""
 
     nodes: DataFrame
+    vectors: DataFrame
     links: DataFrame
-    n_blocks: int
-    dimensions: int
-    degree: int
+    layout: Layout
+    fan_in: int
     max_results: int
 
+    def edges(self) -> DataFrame:
+        """One row per link from an ``owner`` to a ``node``, with the rough ``score`` by which it was chosen."""
+        return to_rows(of_kind(self.links, "links"), LINK).drop("fresh")
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -96,63 +100,55 @@ def _largest_component() -> Column:
     return F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
 
 
-def _packed(dimensions: int, scale: Column) -> Column:
-    """``vector / scale`` as the bytes of ``dimensions`` single-precision numbers, shrunk further if it is vast."""
-
-    @F.arrow_udf("binary")
-    def pack(vectors: pa.Array, scales: pa.Array) -> pa.Array:
-        matrix = np.zeros((len(vectors), dimensions))
-        matrix[np.arange(dimensions) < list_lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
-        scaled = (matrix / scales.to_numpy()[:, None]).astype(np.float32)
-        return pa.array([row.tobytes() for row in scaled], pa.binary())
-
-    return pack(F.slice("vector", 1, dimensions), F.greatest(scale, _largest_component() / _VAST)).alias("packed")
-
+def _vector_parcels(rows: DataFrame, kind: str, scale: Column, layout: Layout, n_blocks: int) -> DataFrame:
+    """Each ``node``'s ``vector / scale`` in single precision, shrunk further if it is vast."""
 
-def _floor(limit: int) -> Column:
-    """The score that a new link must beat to enter a list of at most ``limit``."""
-    return F.coalesce(F.get("links.score", limit - 1), F.lit(-math.inf).cast("float")).alias("floor")
+    def convert(batch: pa.RecordBatch) -> np.ndarray:
+        matrix, vectors = np.zeros((len(batch), layout.dimensions)), batch["vector"]
+        matrix[np.arange(layout.dimensions) < list_lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
+        scaled = matrix / batch["scale"].to_numpy()[:, None]
+        return as_records(layout.vector(), batch["node"].to_numpy(), -np.inf, 1, scaled)
 
+    vector, scale = F.slice("vector", 1, layout.dimensions), F.greatest(scale, _largest_component() / _VAST)
+    return to_parcels(rows.select("node", vector.alias("vector"), scale.alias("scale")), kind, convert, n_blocks)
 
-def _fresh(links: Column | str) -> Column:
-    return F.filter(links, lambda link: link["fresh"])["node"]
 
+def _merged(parcels: DataFrame, kind: str, limit: int, layout: Layout, fan_in: int) -> DataFrame:
+    return relay(partial(steps.merge_links, kind=kind, limit=limit), of_kind(parcels, kind), layout.n_blocks, fan_in)
 
-def _unlinked(rows: DataFrame) -> DataFrame:
-    return rows.select("node", "packed", F.array().cast(LINKS).alias("links"))
 
+def _gathered(links: DataFrame, layout: Layout, fan_in: int, only_fresh: bool) -> DataFrame:
+    gather = partial(steps.gather_neighbourhoods, layout=layout, only_fresh=only_fresh)
+    back = _merged(links, "back", layout.degree, layout, fan_in)
+    return exchange(gather, layout.n_blocks, of_kind(links, "centres", "forward"), back)
 
-def _n_fresh(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.size(F.array_remove("links.fresh", False)))).first()[0] or 0
 
+def _furnished(gathered: DataFrame, vectors: DataFrame, layout: Layout, coarse: bool) -> DataFrame:
+    """Each block's neighbourhoods, and the vectors of all their members."""
+    supply = partial(steps.supply_vectors, layout=layout, coarse=coarse)
+    supplied = exchange(supply, layout.n_blocks, vectors, of_kind(gathered, "wanted"))
+    return of_kind(gathered, "neighbourhoods").unionByName(supplied)
 
-def _accepted(rows: DataFrame, offers: DataFrame, n_rows: int, limit: int) -> DataFrame:
-    def accept(own: pa.Table, offered: pa.Table) -> pa.Table:
-        return accept_offers(own, offered, limit)
 
-    part = F.pmod(F.xxhash64("node"), F.lit(n_rows * limit // _MERGED_LINKS + 1))
-    owners, offering = (side.withColumn("part", part).groupBy("part") for side in (rows, offers))
-    return stage(owners.cogroup(offering).applyInArrow(accept, f"node long, packed binary, links {LINKS}"))
+def _descend(dealt: DataFrame, n_nodes: int, layout: Layout, descent: Descent) -> DataFrame:
+    """The parcels that the last ``accept_offers`` leaves. Those of earlier passes are removed on the way."""
+    stages, n_blocks = LoopStages(), layout.n_blocks
 
+    def accepted(links: DataFrame, offers: DataFrame, seed: int) -> DataFrame:
+        accept = partial(steps.accept_offers, layout=layout, seed=seed)
+        offers = _merged(offers, "offers", layout.degree, layout, descent.fan_in)
+        return stages.replace_all(exchange(accept, n_blocks, of_kind(links, "coarse", "links"), offers))
 
-def _blocks(graph: DataFrame, n_blocks: int, degree: int, seed: int) -> DataFrame:
-    """The rows of every ``link_lists.Block``: each node's ``members``, and the vectors that each ``block`` needs.
-
-    The members are a node's own neighbours and, as NN-descent has it, as many drawn from those that link to it.
-    """
-    edges = graph.select(F.col("node").alias("source"), F.inline("links"))
-    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("source", "node", F.lit(seed))))
-    drawn = edges.select("node", "source", "fresh", turn.alias("turn")).where(F.col("turn") <= degree)
-    back = drawn.groupBy("node").agg(F.collect_list(F.struct(F.col("source").alias("node"), "fresh")).alias("back"))
-    fresh = F.array_union(_fresh("links"), F.coalesce(_fresh("back"), F.array()))
-    members = F.array_union(fresh, F.concat("links.node", F.coalesce("back.node", F.array())))
-    block = (F.col("node") % n_blocks).alias("block")
-    joined = graph.select("node", "links").join(back, "node", "left")
-    lists = stage(joined.select(block, "node", members.alias("members"), F.size(fresh).alias("n_fresh")))
-    needed = lists.select("block", F.explode(F.array_append("members", F.col("node"))).alias("node")).distinct()
-    vectors = needed.join(graph.select("node", "packed", _floor(degree)), "node")
-    # Spark takes quadratic time to hand a run of null lists to Python, but not a run of empty ones.
-    return lists.unionByName(vectors.withColumn("members", F.array().cast("array<long>")), allowMissingColumns=True)
+    start = partial(steps.offer_first_links, layout=layout, group_size=_START_GROUP)
+    links = accepted(dealt, exchange(start, n_blocks, of_kind(dealt, "coarse", "dealt")), seed=0)
+    for number in range(1, descent.max_passes + 1):
+        if count_records(links, "changes") <= descent.tolerance * n_nodes * layout.degree:
+            return links
+        gathered = stages.add(_gathered(links, layout, descent.fan_in, only_fresh=True))
+        blocks = _furnished(gathered, of_kind(links, "coarse"), layout, coarse=True)
+        links = accepted(links, exchange(partial(steps.introduce_neighbours, layout=layout), n_blocks, blocks), number)
+    logger.warning("The neighbour graph may still have been changing after max_passes=%d.", descent.max_passes)
+    return links
 
 
 def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent()) -> NeighbourGraph:
@@ -169,115 +165,114 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     block_nodes = min(descent.block_nodes, max(descent.block_bytes // (8 * degree * dimensions), 64))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_nodes / block_nodes), min(cores, n_nodes // _START_GROUP))
+    layout = Layout(n_blocks, dimensions, degree)
 
     ranked = usable.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
     ids = F.collect_list("vec_id").alias("ids")
     distinct = ranked.where(F.col("turn") <= max_results + 1).groupBy("vector").agg(ids)
-    block = F.pmod(F.xxhash64("vector"), F.lit(n_blocks))
-    slot = F.row_number().over(Window.partitionBy(block).orderBy(F.xxhash64("vector"), "vector")).cast("long") - 1
-    numbered = distinct.withColumn("node", slot * n_blocks + block)
-    nodes = stage(numbered.select("*", _packed(dimensions, F.lit(float(scale)))))
-
-    def start(group: pa.Table) -> pa.Table:
-        return first_links(group, degree)
-
-    def introduce(rows: pa.Table) -> pa.Table:
-        return introduce_neighbours(rows, degree)
-
-    # Two independent deals, so that neighbours of neighbours lead out of a node's own groups.
-    dealt = nodes.select("node", "packed", F.explode(F.lit([0, 1])).alias("deal"))
-    groups = dealt.withColumn("hand", F.pmod(F.xxhash64("node", "deal"), F.lit(math.ceil(n_nodes / _START_GROUP))))
-    graph = _accepted(_unlinked(nodes), groups.groupBy("deal", "hand").applyInArrow(start, OFFERS), n_nodes, degree)
-    for number in range(descent.max_passes):
-        if _n_fresh(graph) <= descent.tolerance * n_nodes * degree:
-            break
-        offers = _blocks(graph, n_blocks, degree, number).groupBy("block").applyInArrow(introduce, OFFERS)
-        graph = _accepted(graph, offers, n_nodes, degree)
-    else:
-        logger.warning("The neighbour graph may still have been changing after max_passes=%d.", descent.max_passes)
-    return NeighbourGraph(nodes.drop("packed"), graph, n_blocks, dimensions, degree, max_results)
-
-
-def _sightings(requests: DataFrame, blocks: DataFrame, look: Callable, n_queries: int, task_queries: int) -> DataFrame:
-    """Serve the requests at their blocks. A block that over ``task_queries`` ask for is copied to several tasks."""
-
-    def serve(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        return look(asked, rows)
-
-    def served(asked: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-        return asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(serve, OFFERS)
-
-    if n_queries <= task_queries:
-        return served(requests, blocks, "block")
-    loads = requests.groupBy("block").agg(F.ceil(F.count("*") / task_queries).alias("n_copies"))
-    crowded = stage(loads.where(F.col("n_copies") > 1))
-    copies = blocks.join(crowded, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    spread = lookup(requests, crowded, ["block"], ["node"]).withColumn("copy", F.pmod(F.xxhash64("node"), "n_copies"))
-    in_place = served(spread.where(F.isnull("copy")), blocks, "block")
-    return in_place.union(served(spread.where(F.isnotnull("copy")), copies.drop("n_copies"), "block", "copy"))
-
-
-def _beams(graph: NeighbourGraph, blocks: DataFrame, starts: DataFrame, beam: int, task_queries: int) -> DataFrame:
-    """The final beam of each row of ``starts``, which names the nodes that it ``visits`` first."""
-    block = F.explode(F.array_distinct(F.transform("visits", lambda node: node % graph.n_blocks)))
-    in_block = F.filter("visits", lambda node: node % graph.n_blocks == F.col("block"))
-    n_queries, beams, finished, look = starts.count(), _unlinked(starts), [], partial(visit, limit=beam)
-    moves = starts.select("node", "packed", F.lit(-math.inf).cast("float").alias("floor"), "visits")
+    series = F.pmod(F.xxhash64("vector"), F.lit(n_blocks))
+    slot = F.row_number().over(Window.partitionBy(series).orderBy(F.xxhash64("vector"), "vector")).cast("long") - 1
+    nodes = stage(distinct.withColumn("node", slot * n_blocks + series))
+
+    parcels = _vector_parcels(nodes, "vectors", F.lit(float(scale)), layout, n_blocks)
+    dealt = stage(exchange(partial(steps.deal_vectors, layout=layout), n_blocks, parcels))
+    links = _descend(dealt, n_nodes, layout, descent)
+    return NeighbourGraph(nodes, of_kind(dealt, "vectors"), links, layout, descent.fan_in, max_results)
+
+
+class _Beams:
+    """The ``n_queries`` rows of ``starts``, dealt into blocks whose beams of one ``width`` a task can merge."""
+
+    def __init__(self, graph: NeighbourGraph, starts: DataFrame, n_queries: int, width: int, task_queries: int):
+        self._graph, self._layout, self._width = graph, graph.layout, width
+        self._task_queries, self._may_crowd = task_queries, n_queries > task_queries
+        self._n_blocks = max(n_queries * width // _MERGED_LINKS, n_queries // task_queries) + 1
+        self._queries = _vector_parcels(starts, "queries", _largest_component(), graph.layout, self._n_blocks)
+
+    def walk(self, blocks: DataFrame, entries: DataFrame) -> DataFrame:
+        """The ``finished`` beams, if each ``owner`` first visits the ``node`` of each of its ``entries``."""
+
+        def convert(batch: pa.RecordBatch) -> np.ndarray:
+            return as_records(LINK, batch["owner"].to_numpy(), batch["node"].to_numpy(), 0, False)
+
+        stride, finished = math.ceil(_STRIDE * self._width), []
+        advance = partial(steps.advance_beams, layout=self._layout, beam=self._width, stride=stride)
+        state, news = self._queries, to_parcels(entries, "entries", convert, self._n_blocks)
+        while True:
+            hop = stage(exchange(advance, self._n_blocks, state, news))
+            finished.append(of_kind(hop, "finished"))
+            if of_kind(hop, "queries").isEmpty():
+                return reduce(DataFrame.union, finished)
+            state, requests = of_kind(hop, "queries", "beams"), of_kind(hop, "visits", "visitors")
+            news = self._served(steps.visit, requests, blocks)
+
+    def exact(self, limit: int) -> DataFrame:
+        """The true ``finalists`` of each query, found by sending it to every block."""
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(self._layout.n_blocks - 1)))
+        requests = self._queries.withColumn("kind", F.lit("visitors")).withColumn("block", every_block)
+        blocks = self._graph.vectors.repartitionById(self._layout.n_blocks, "block")
+        offers = self._served(steps.visit_all, requests, blocks)
+        return self.finalists(_merged(offers, "offers", self._width, self._layout, self._graph.fan_in), "offers", limit)
+
+    def finalists(self, beams: DataFrame, kind: str, limit: int) -> DataFrame:
+        """Each ``node`` that may be among the best ``limit`` of an ``owner``'s beam, with its ``score``."""
+        choose = partial(steps.choose_finalists, layout=self._layout, kind=kind, beam=self._width, limit=limit)
+        return to_rows(exchange(choose, self._n_blocks, beams), LINK).drop("fresh")
+
+    def _served(self, look: Callable, requests: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Serve the requests at their blocks. A block with too many visitors is copied to several tasks."""
+        step = partial(look, layout=self._layout, beam=self._width, n_query_blocks=self._n_blocks)
+
+        def serve(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return answer(step, asked, held) if len(asked) and len(held) else asked.select(PARCELS.names)[:0]
+
+        def in_place(asked: DataFrame) -> DataFrame:
+            by_block = asked.repartitionById(self._layout.n_blocks, "block").groupBy("block")
+            return by_block.cogroup(blocks.groupBy("block")).applyInArrow(serve, PARCELS)
+
+        if not self._may_crowd:
+            return in_place(requests)
+        n_copies = F.ceil(F.sum("n_records") / self._task_queries).alias("n_copies")
+        crowded = stage(of_kind(requests, "visitors").groupBy("block").agg(n_copies).where(F.col("n_copies") > 1))
+        copies = blocks.join(crowded, "block").withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))"))
+        spread = lookup(requests, crowded, ["block"], ["sender"]).withColumn("copy", F.expr("sender % n_copies"))
+        sides = (spread.where(F.isnotnull("copy")), copies)
+        asked, held = (side.drop("n_copies").groupBy("block", "copy") for side in sides)
+        return in_place(spread.where(F.isnull("copy"))).union(asked.cogroup(held).applyInArrow(serve, PARCELS))
+
+
+def _recall(finalists: DataFrame, truth: DataFrame) -> float:
+    """The probes' mean share of their ``n_best`` nodes, which score at ``least`` so much, that are among finalists."""
+    good = F.col("score") >= F.col("least") - ROUNDING * F.abs("least")
+    found = finalists.join(F.broadcast(truth), "owner").where(good).groupBy("owner").count()
+    share = F.least(F.coalesce("count", F.lit(0)), "n_best") / F.col("n_best")
+    return truth.join(found, "owner", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+
+
+def _good_finalists(graph: NeighbourGraph, starts: DataFrame, limit: int, walk: Walk) -> tuple[DataFrame, float]:
+    """Finalists that hold enough of their queries' best ``limit`` nodes, and the share that the probes found."""
+    layout, width = graph.layout, max(walk.beam, limit)
+    probes = starts.orderBy(F.xxhash64("query_id"), "node").limit(walk.probe_queries)
+    best = _Beams(graph, probes, walk.probe_queries, limit, walk.task_queries).exact(limit)
+    truth = stage(best.groupBy("owner").agg(F.count("*").alias("n_best"), F.min("score").alias("least")))
+
+    gathered = stage(_gathered(graph.links, layout, graph.fan_in, only_fresh=False))
+    blocks = _furnished(gathered, graph.vectors, layout, coarse=False).repartitionById(layout.n_blocks, "block")
+    blocks = blocks.sortWithinPartitions("block").persist()
+    beams_of = partial(_Beams, graph, starts, starts.count(), task_queries=walk.task_queries)
+    entries = starts.select(F.col("node").alias("owner"), F.explode("entries").alias("node"))
     while True:
-        requests = moves.withColumn("block", block).withColumn("visits", in_block)
-        beams = _accepted(beams, _sightings(requests, blocks, look, n_queries, task_queries), n_queries, beam)
-        moving = F.array_contains("links.fresh", True)
-        finished.append(beams.where(~moving))
-        beams = beams.where(moving)
-        if not (n_queries := beams.count()):
-            return reduce(DataFrame.union, finished)
-        moves = beams.select("node", "packed", _floor(beam), _fresh("links").alias("visits"))
-
-
-def _exact_beams(graph: NeighbourGraph, starts: DataFrame, beam: int, task_queries: int) -> DataFrame:
-    """The true best ``beam`` nodes of each query, found by sending it to every block."""
-    requests = starts.select("node", "packed", F.expr(f"explode(sequence(0L, {graph.n_blocks - 1})) AS block"))
-    blocks, n_queries = graph.links.selectExpr("node", "packed", f"node % {graph.n_blocks} AS block"), starts.count()
-    offers = _sightings(requests, blocks, partial(visit_all, limit=beam), n_queries, task_queries)
-    return _accepted(_unlinked(starts), offers, n_queries, beam)
-
-
-def _true_floors(graph: NeighbourGraph, probes: pa.Table, limit: int) -> DataFrame:
-    """By brute force, for each probe's ``node``: the ``least`` of its ``n_best`` scores, which are up to ``limit``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.zeros((len(probes), 0), np.float32)
-        for batch in batches if len(probes) else ():
-            best = np.sort(np.hstack([best, unpack(probes) @ unpack(batch).T]))[:, -limit:]
-        yield pa.record_batch({"node": np.repeat(probes["node"].to_numpy(), best.shape[1]), "score": best.ravel()})
-
-    scores = graph.links.select("packed").mapInArrow(compare, "node long, score float")
-    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"))))
-    best = ranked.where(F.col("rank") <= limit).groupBy("node")
-    return best.agg(F.count("*").alias("n_best"), F.min("score").alias("least"))
-
-
-def _good_beams(graph: NeighbourGraph, starts: DataFrame, limit: int, walk: Walk) -> tuple[DataFrame, float]:
-    """Beams that hold enough of their queries' best ``limit`` nodes, and the share of those that the probes found."""
-    blocks = stage(_blocks(graph.links, graph.n_blocks, graph.degree, seed=-1))
-    blocks = blocks.repartition(shuffle_width(starts.sparkSession), "block").sortWithinPartitions("block").persist()
-    probes = starts.orderBy(F.xxhash64("query_id")).select("node", "packed").limit(walk.probe_queries).toArrow()
-    truth = F.broadcast(stage(_true_floors(graph, probes, limit)))
-    good = F.filter("links.score", lambda score: score >= F.col("least") - _ROUNDING * F.abs("least"))
-    share, beam = F.avg(F.least(F.size(good), "n_best") / F.col("n_best")), max(walk.beam, limit)
-    entries = starts
-    while True:
-        beams = _beams(graph, blocks, entries, beam, walk.task_queries)
-        (recall,) = beams.join(truth, "node").agg(F.coalesce(share, F.lit(1.0))).first()
-        if recall >= walk.min_recall or 2 * beam > walk.max_beam:
+        finished = (beams := beams_of(width)).walk(blocks, entries)
+        finalists = stage(beams.finalists(finished, "finished", limit))
+        if (recall := _recall(finalists, truth)) >= walk.min_recall or 2 * width > walk.max_beam:
             break
-        logger.info("A beam of %d has recall %.3f, so it is doubled.", beam, recall)
-        entries, beam = beams.withColumn("visits", F.col("links.node")), 2 * beam
+        logger.info("A beam of %d has recall %.3f, so it is doubled.", width, recall)
+        entries, width = to_rows(finished, LINK), 2 * width
     blocks.unpersist()
     if recall >= walk.min_recall:
-        return beams, recall
+        return finalists, recall
     logger.warning("Recall is only %.3f within max_beam=%d, so every node is compared.", recall, walk.max_beam)
-    return _exact_beams(graph, starts, max(walk.beam, limit), walk.task_queries), 1.0
+    return beams_of(max(walk.beam, limit)).exact(limit), 1.0
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk()) -> DataFrame:
@@ -289,27 +284,19 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk(
     """
     if not 0 < k <= graph.max_results:
         raise ValueError(f"This graph serves from 1 to {graph.max_results} results.")
-    asked = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
-    # A query enters at a few nodes of a random block and, if its vector is in the graph, there too.
+    asked, n_series = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id"), graph.layout.n_blocks
+    # A query enters at a few random nodes and, if its vector is in the graph, there too.
     located = lookup(asked, graph.nodes.select("vector", F.col("node").alias("home")), ["vector"], ["query_id"])
-    block = F.pmod(F.xxhash64("query_id"), F.lit(graph.n_blocks))
-    entries = (block + slot * graph.n_blocks for slot in range(_ENTRY_NODES))
-    visits, packed = F.array_compact(F.array("home", *entries)), _packed(graph.dimensions, _largest_component())
-    starts = stage(located.select("*", F.monotonically_increasing_id().alias("node"), packed, visits.alias("visits")))
-
-    # Whatever single precision could have put in the wrong order is scored again in double precision.
-    least = F.col("floor") - _ROUNDING * (graph.dimensions + F.abs("floor"))
-    beams, recall = _good_beams(graph, starts, k + 1, walk)
-    finalists = beams.select("node", "links", _floor(k + 1)).join(starts, "node").select(
-        F.col("node").alias("query"),
-        "query_id",
-        F.col("vector").alias("wanted"),
-        F.explode(F.filter("links", lambda link: link["score"] >= least)["node"]).alias("node"),
-    )
+    series = F.pmod(F.xxhash64("query_id"), F.lit(n_series))
+    entries = F.array_compact(F.array("home", *(series + slot * n_series for slot in range(_ENTRY_NODES))))
+    starts = stage(located.select("*", F.monotonically_increasing_id().alias("node"), entries.alias("entries")))
+
+    finalists, recall = _good_finalists(graph, starts, k + 1, walk)
+    wanted = starts.select(F.col("node").alias("owner"), "query_id", F.col("vector").alias("wanted"))
+    pairs = lookup(finalists.drop("score"), graph.nodes, ["node"], ["owner"], "inner").join(wanted, "owner")
     products = F.zip_with("wanted", "vector", lambda one, other: F.coalesce(one.cast("double") * other, F.lit(0.0)))
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    scored = lookup(finalists, graph.nodes, ["node"], ["query"], "inner").withColumn("score", score)
+    scored = pairs.withColumn("score", F.aggregate(products, F.lit(0.0), lambda total, product: total + product))
     found = scored.withColumn("vec_id", F.explode("ids")).where(F.col("vec_id") != F.col("query_id"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", F.lit(recall).alias("recall"))
     return ranked.where(F.col("rank") <= k)

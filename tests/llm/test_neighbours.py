@@ -34,6 +34,25 @@ def test_descent_and_search_find_nearly_all_true_neighbours(spark, monkeypatch):
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_the_graph_holds_nearly_all_nearest_links_and_is_the_same_when_hubs_are_relayed(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_START_GROUP", 40)
+    vectors = np.random.default_rng(4).normal(size=(500, 6)).astype(np.float32)
+    # Half of all vectors point roughly the way of this one, which makes it their nearest.
+    vectors[0] *= 50
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    direct, relayed = (build_graph(table, 5, Descent(degree=10, block_nodes=60, fan_in=n)) for n in (1024, 3))
+    edges = sorted(direct.edges().collect())
+    assert edges == sorted(relayed.edges().collect())
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(own, other) for own, nearest in enumerate(np.argsort(-scores)[:, :10]) for other in nearest}
+    ids = {row.node: row.ids[0] for row in direct.nodes.collect()}
+    found = {(ids[edge.owner], ids[edge.node]) for edge in edges}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+    assert sum(other == 0 for _, other in found) > len(vectors) / 3
+
+
 def test_a_beam_that_misses_too_much_is_widened(spark, caplog):
     vectors = np.random.default_rng(5).normal(size=(400, 32)).astype(np.float32)
     # One vast vector must not make the products of all others vanish.
