@@ -217,7 +217,8 @@ class _Beams:
     def finalists(self, beams: DataFrame, kind: str, limit: int) -> DataFrame:
         """Each ``node`` that may be among the best ``limit`` of an ``owner``'s beam, with its ``score``."""
         choose = partial(steps.choose_finalists, layout=self._layout, kind=kind, beam=self._width, limit=limit)
-        return to_rows(exchange(choose, self._n_blocks, beams), LINK).drop("fresh")
+        # Staged in between, or every task would need a second Python worker, which stays with all its memory.
+        return to_rows(stage(exchange(choose, self._n_blocks, beams)), LINK).drop("fresh")
 
     def _served(self, look: Callable, requests: DataFrame, blocks: DataFrame) -> DataFrame:
         """Serve the requests at their blocks. A block with too many visitors is copied to several tasks."""
@@ -263,7 +264,7 @@ def _good_finalists(graph: NeighbourGraph, starts: DataFrame, limit: int, walk:
     entries = starts.select(F.col("node").alias("owner"), F.explode("entries").alias("node"))
     while True:
         finished = (beams := beams_of(width)).walk(blocks, entries)
-        finalists = stage(beams.finalists(finished, "finished", limit))
+        finalists = beams.finalists(finished, "finished", limit)
         if (recall := _recall(finalists, truth)) >= walk.min_recall or 2 * width > walk.max_beam:
             break
         logger.info("A beam of %d has recall %.3f, so it is doubled.", width, recall)

@@ -7,7 +7,7 @@ that they join to, and a shuffle on ``block`` brings each block its parcels of e
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,6 +31,7 @@ _PARCEL = pa.schema(
 )
 PARCELS = from_arrow_schema(_PARCEL)
 _PARCEL_BYTES = 1 << 14
+_BATCH_BYTES = 1 << 20
 
 
 def scramble(numbers: np.ndarray, seed: int) -> np.ndarray:
@@ -45,48 +46,52 @@ def block_of(nodes: np.ndarray, n_blocks: int) -> np.ndarray:
     return scramble(nodes, 0) % n_blocks
 
 
-def _wrap(kind: str, records: np.ndarray, blocks: np.ndarray, sender: int | None) -> pa.RecordBatch:
+def _wrap(kind: str, records: np.ndarray, blocks: np.ndarray, sender: int | None) -> Iterator[pa.RecordBatch]:
     """A parcel has its records' first bytes, then their second bytes and so on, so that unused ones compress away."""
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
-    blocks, data = blocks[order], records.take(order).view(np.uint8).reshape(len(order), records.itemsize)
-    starts = run_starts(blocks, np.arange(len(order)) // math.ceil(_PARCEL_BYTES / records.itemsize))
-    sizes, senders = np.diff(starts, append=len(order)), blocks[starts] if sender is None else [sender] * len(starts)
-    planes = [data[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
-    return pa.record_batch([blocks[starts], senders, [kind] * len(starts), starts, sizes, planes], schema=_PARCEL)
+    per_parcel, per_batch = (math.ceil(n_bytes / records.itemsize) for n_bytes in (_PARCEL_BYTES, _BATCH_BYTES))
+    for first in range(0, len(order), per_batch):
+        some = order[first : first + per_batch]
+        data = records.take(some).view(np.uint8).reshape(len(some), -1)
+        starts = run_starts(blocks[some], np.arange(len(some)) // per_parcel)
+        sizes, receivers = np.diff(starts, append=len(some)), blocks[some[starts]]
+        senders = receivers if sender is None else [sender] * len(starts)
+        planes = [data[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
+        yield pa.record_batch([receivers, senders, [kind] * len(starts), first + starts, sizes, planes], schema=_PARCEL)
 
 
-def _unwrap(parcels: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
-    data, start = np.empty((parcels["n_records"].to_numpy().sum(), record.itemsize), np.uint8), 0
-    for parcel in parcels["records"]:
-        planes = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1)
-        data[start : (start := start + planes.shape[1])] = planes.T
-    return data.view(record).ravel()
+def _unwrap(parcels: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1).T for parcel in parcels]
+    data = np.empty((sum(map(len, parts)), record.itemsize), np.uint8)
+    return np.concatenate([data[:0], *parts], out=data).view(record).ravel()
 
 
 class Mail:
     """The parcels that reached one ``block``, and those that its task has ``sent``."""
 
     def __init__(self, parcels: pa.Table, sender: int):
-        self._parcels = parcels.sort_by([("sender", "ascending"), ("first", "ascending")])
+        labels = parcels.drop_columns("records").append_column("place", [np.arange(len(parcels))])
+        self._labels = labels.sort_by([("sender", "ascending"), ("first", "ascending")])
+        self._records = parcels["records"]
         self.block, self._sender, self.sent = parcels["block"][0].as_py(), sender, []
 
     def read(self, kind: str, record: np.dtype) -> np.ndarray:
         """The records of a kind, by sender and then as they were sent, however the shuffle delivered them."""
-        return _unwrap(self._of_kind(kind), record)
+        return _unwrap((self._records[place] for place in self._of_kind(kind)["place"].to_pylist()), record)
 
     def senders(self, kind: str) -> np.ndarray:
         """Where each of those records came from."""
-        parcels = self._of_kind(kind)
-        return np.repeat(parcels["sender"].to_numpy(), parcels["n_records"].to_numpy())
+        labels = self._of_kind(kind)
+        return np.repeat(labels["sender"].to_numpy(), labels["n_records"].to_numpy())
 
     def send(self, kind: str, records: np.ndarray, blocks: np.ndarray) -> None:
-        self.sent.append(_wrap(kind, records, blocks, self._sender))
+        self.sent += _wrap(kind, records, blocks, self._sender)
 
     def keep(self, kind: str, records: np.ndarray) -> None:
         self.send(kind, records, np.full(len(records), self.block))
 
     def _of_kind(self, kind: str) -> pa.Table:
-        return self._parcels.filter(pc.equal(self._parcels["kind"], kind))
+        return self._labels.filter(pc.equal(self._labels["kind"], kind))
 
 
 Step = Callable[[Mail], None]
@@ -96,7 +101,8 @@ def answer(step: Step, *tables: pa.Table, signed: str = "block") -> pa.Table:
     """The parcels that a step sends for those of one block, in the name of their column ``signed``."""
     parcels = pa.concat_tables(table.select(_PARCEL.names).cast(_PARCEL) for table in tables)
     step(mail := Mail(parcels, parcels[signed][0].as_py()))
-    return pa.Table.from_batches(mail.sent, _PARCEL).combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(mail.sent, _PARCEL)
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
@@ -135,7 +141,7 @@ def to_parcels(rows: DataFrame, kind: str, convert: Callable[[pa.RecordBatch], n
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in map(convert, batches):
-            yield _wrap(kind, records, block_of(records[records.dtype.names[0]], n_blocks), None)
+            yield from _wrap(kind, records, block_of(records[records.dtype.names[0]], n_blocks), None)
 
     return rows.mapInArrow(bundle, PARCELS)
 
@@ -145,7 +151,7 @@ def to_rows(parcels: DataFrame, record: np.dtype) -> DataFrame:
     schema = pa.schema({name: pa.from_numpy_dtype(record[name]) for name in record.names})
 
     def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in (_unwrap(batch, record) for batch in batches):
+        for records in (_unwrap(batch["records"], record) for batch in batches):
             yield pa.record_batch([np.ascontiguousarray(records[name]) for name in record.names], schema=schema)
 
     return parcels.mapInArrow(unbundle, from_arrow_schema(schema))
