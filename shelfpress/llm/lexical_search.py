@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfpress.llm.batches import as_blobs, byte_lengths, count_by_text, from_blobs, list_lengths, offsets_of, slabs
 from shelfpress.llm.text import ascii_lower, words_of
 from shelfpress.llm.top_k import Postings, best_documents
-from shelfpress.operators.lookup import thin_out
+from shelfpress.operators.lookup import lookup, thin_out
 from shelfpress.session import shuffle_width
 from shelfpress.workspace import stage
 
@@ -147,6 +147,15 @@ def _rank_segment(lists: pa.Table, segment: pa.Table, corpus: tuple[int, int], k
     return pa.table([query, segment["doc_ids"][0].values.take(document), score], schema=_HIT)
 
 
+def _with_uses(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the lists to their terms' uses. A common term has a long list in every segment, too much for one task.
+
+    So a list draws one of as many salts as it has postings, and a term is spread in proportion to its load.
+    """
+    drawn = lists.withColumn("draw", F.pmod(F.xxhash64("segment"), "n_documents"))
+    return lookup(drawn, wanted, ["term"], spread_by=["draw"], how="inner")
+
+
 def rank_documents(index: LexicalIndex, queries: DataFrame, k: int = 10, ranking: Ranking = Ranking()) -> DataFrame:
     """The ``k`` best documents for the ``text`` of each query: ``item_id``, ``rank`` from 1, ``doc_id``, ``score``.
 
@@ -172,7 +181,7 @@ def rank_documents(index: LexicalIndex, queries: DataFrame, k: int = 10, ranking
     repeats = uses.groupBy("term", "query").count().groupBy("term", block)
     weighted = F.transform("uses", lambda use: F.struct(use["query"], (use["count"] * F.col("weight")).alias("weight")))
     wanted = repeats.agg(F.collect_list(F.struct("query", "count")).alias("uses")).join(weights, "term")
-    requests = lists.join(wanted, "term").select("segment", "block", "postings", weighted.alias("uses"))
+    requests = _with_uses(lists, wanted).select("segment", "block", "postings", weighted.alias("uses"))
     every_block = f"explode(sequence(0L, {n_blocks - 1})) AS block"
     segments = index.segments.selectExpr("segment AS segment", every_block, "doc_ids", "lengths")
 

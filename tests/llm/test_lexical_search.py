@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfpress.llm import top_k
+from shelfpress.llm import lexical_search, top_k
 from shelfpress.llm.lexical_search import Ranking, build_index, rank_documents
 from shelfpress.llm.queries import benchmark_matches
 from shelfpress.llm.statements import BENCHMARK_MATCHES
@@ -75,6 +76,17 @@ def test_odd_rows_rank_alike_in_any_segments_and_blocks(spark, ranking):
     assert_same_rows(rows_of(rank_documents(build_index(table, segment_bytes=6000), items, 10, ranking)), expected)
 
 
+def test_the_lists_of_a_common_term_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    terms = frame(session, [("common", 5000), ("rare", 1)], "term string, n_documents long")
+    lists = terms.withColumn("segment", F.expr("explode(sequence(1, 400))"))
+    joined = lexical_search._with_uses(lists, terms.select("term")).withColumn("task", F.spark_partition_id())
+    common, rare = joined.groupBy("term").agg(F.count("*"), F.count_distinct("task")).orderBy("term").collect()
+    assert common[1] == rare[1] == 400 and common[2] > 3 and rare[2] == 1
+
+
 def test_nothing_is_found_in_or_for_nothing(spark):
     for docs, items in [([], [(1, "ka")]), ([Doc(1, None), Doc(2, "...")], [(1, "ka")]), ([Doc(1, "ka")], [])]:
         assert rank_documents(build_index(documents(spark, docs)), frame(spark, items, ITEMS)).collect() == []
