@@ -1,7 +1,8 @@
 """What the jobs return, stated a second time as DuckDB SQL. The tests hold the jobs to it.
 
 ``sql/<job>.sql`` lies beside the job's code and reads the input tables as views. ``{{name}}`` stands for the
-statement in ``name.sql``, which may be another job's or one of the ``shared`` parts.
+statement in ``name.sql``, which may be another job's or one of the ``shared`` parts. ``{{stylesheet}}``
+selects the documents' styles.
 """
 
 from __future__ import annotations
@@ -9,15 +10,20 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+from shelfpress.operators.render import STYLESHEET
 
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/**/*.sql"))}
+
+
+def _statement(name: str) -> str:
+    return f"SELECT $${STYLESHEET}$$" if name == "stylesheet" else expand(_FILES[name].read_text(encoding="utf-8"))
 
-def sql_statements() -> dict[str, str]:
-    """The self-contained statement of every job that has one, by the job's name."""
-    files = {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/**/*.sql"))}
 
-    def expand(name: str) -> str:
-        text = files[name].read_text(encoding="utf-8")
-        return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{expand(part[1])})", text)
+def expand(sql: str) -> str:
+    """A statement with each ``{{name}}`` written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{_statement(part[1])})", sql)
 
-    return {name: expand(name) for name, path in files.items() if path.parent.name == "sql"}
+
+def sql_statements() -> dict[str, str]:
+    """The self-contained statement of every job that has one, by the job's name."""
+    return {name: _statement(name) for name, path in _FILES.items() if path.parent.name == "sql"}
