@@ -249,10 +249,13 @@ class _OpenElements:
             each.rank = ranks[moved.index(each)] if each in moved else 0
         self.unended[passed], (*around, inside) = moved, map(Element.copy, moved)
         inside.nodes, block.nodes = self.stack[top - 1].nodes.pop().nodes, []
-        for place in range(top, at - 1, -1):
+        for place in sorted({*range(at + 1, top)} - {*map(near.get, moved)}, reverse=True):
             self.pop(place)
+        # The rest only trade places, as taking them out and putting them back would shift all that lies above.
+        self.levels[entry.tag][bisect_left(self.levels[entry.tag], block.level) - 1] = block.level
         for place, each in enumerate([*around, block, inside], at):
-            self.push(self.add(each, at=place - 1), place)
+            below, self.stack[place] = self.stack[place - 1], self.add(each, at=place - 1)
+            each.level, each.reach = below.level + (each is block), each.rank or below.reach
 
 
 def _tree_elements(html: str) -> list[Element]:

@@ -9,7 +9,7 @@ from itertools import count
 
 import pytest
 
-from shelfpress.functions.html_page import Element, Page
+from shelfpress.functions.html_page import Element, Page, _OpenElements
 from shelfpress.operators import extract as X
 from shelfpress.plans import collect_steps, pages
 from shelfpress.plans.collect import collect_html_catalog
@@ -33,6 +33,7 @@ HOSTILE = {
     "ended by other tags": lambda n: numbered("<b id={0}>", n) + "x</i>" * n,
     "ended under later ones": lambda n: "<p>" + numbered("<b id={0}>", n) + numbered("<i id={0}>", n) + "<p>x</b>" * n,
     "ended under deep blocks": lambda n: numbered("<b id={0}>", n) + "<div>" * n + "</b>" * n,
+    "ended past others": lambda n: numbered("<b id={0}>", n) + numbered("<i id={0}><div>", n) + "</b>" * n,
     "ended under spans": lambda n: numbered("<b id={0}>", n) + "<span>" * n + "<div>" + "</b>" * n,
     "ended in a table": lambda n: numbered("<b id={0}>", n) + "<table>" + "x</b>" * n,
     "pushed out by twins": lambda n: numbered("<p><b id={0}>", n) * 4,
@@ -77,6 +78,20 @@ def test_work_and_memory_are_in_proportion_to_the_page(kind):
     assert len(list(page.select(Selector(None)))) <= len(markup) and peak <= 200 * len(markup)
 
 
+@pytest.mark.parametrize("kind", HOSTILE)
+def test_few_open_elements_are_shifted(kind, monkeypatch):
+    """Taking an element from the middle of the stack is one line of Python, but moves all that lies above it."""
+    shifted, pop = [], _OpenElements.pop
+
+    def counting_pop(tree, at=-1):
+        shifted.append(~at % len(tree.stack))
+        return pop(tree, at)
+
+    monkeypatch.setattr(_OpenElements, "pop", counting_pop)
+    Page(markup := HOSTILE[kind](600))
+    assert sum(shifted) <= len(markup)
+
+
 def assert_same_nodes(nodes, plain_nodes, markup):
     for node, plain in zip(nodes, plain_nodes, strict=True):
         if not isinstance(node, Element):
