@@ -29,11 +29,11 @@ from shelfpress.workspace import Location, materialize, output_folder, report_fo
 
 
 def _site_folder_records(root: Location, site: str) -> DataFrame:
-    """Every CSV file below ``root`` is either read, however large it is, or reported as ``misplaced``."""
+    """Every CSV file below ``root`` is either read, however large it is, or reported with its problem."""
     files = list_site_folders(root, site)
-    parts = materialize(C.read_records(read_in_parts(files.where("NOT misplaced").drop("misplaced"), root)))
-    strays = files.where(F.col("misplaced") & F.col("file_name").endswith(C.ENDING)).drop("misplaced")
-    return join_parts(parts).unionByName(strays.withColumn("problem", F.lit("misplaced")), allowMissingColumns=True)
+    parts = materialize(C.read_records(read_in_parts(files.where(F.isnull("problem")).drop("problem"), root)))
+    strays = files.where(F.isnotnull("problem") & F.col("file_name").endswith(C.ENDING))
+    return join_parts(parts).unionByName(strays, allowMissingColumns=True)
 
 
 def load_records(tables: Tables, csv_folder: str | None = None) -> DataFrame:

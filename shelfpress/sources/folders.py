@@ -19,7 +19,13 @@ from shelfpress.settings import ALL_SITES
 from shelfpress.workspace import Location, open_in_task, stage
 
 _ENTRY = pa.schema(
-    {"path": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64(), "written_at": pa.timestamp("us", "UTC")}
+    {
+        "raw_path": pa.binary(),
+        "path": pa.string(),
+        "is_file": pa.bool_(),
+        "n_bytes": pa.int64(),
+        "written_at": pa.timestamp("us", "UTC"),
+    }
 )
 _BATCH_BYTES = 8 << 20
 
@@ -28,17 +34,31 @@ def _as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
+def _entry(found: fs.FileInfo, top: bytes) -> tuple:
+    try:
+        raw = found.path.encode()
+    except UnicodeDecodeError as error:
+        # Arrow has no other way to hand out a path that is not UTF-8.
+        raw = error.object
+    relative = raw[len(top) + 1 :]
+    return relative, relative.decode(errors="backslashreplace"), found.is_file, found.size, found.mtime
+
+
 def _entries(paths: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """What lies in each relative ``path`` that is a folder. Any other stands for itself."""
+    """What lies in each relative ``raw_path`` that is a folder. Any other stands for itself.
+
+    ``path`` is the same as text, in which bytes that are not UTF-8 are escaped.
+    """
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, top = open_in_task(uri)
-        for path in (f"{top}/{name}".rstrip("/") for batch in batches for name in batch["path"].to_pylist()):
+        file_system, folder = open_in_task(uri)
+        top = folder.encode()
+        for name in (name for batch in batches for name in batch["raw_path"].to_pylist()):
+            path = top + b"/" + name if name else top
             found = [file_system.get_file_info(path)]
             if found[0].type == fs.FileType.Directory:
                 found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-            rows = [(each.path[len(top) + 1 :], each.is_file, each.size, each.mtime) for each in found]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+            yield pa.RecordBatch.from_struct_array(pa.array([_entry(each, top) for each in found], pa.struct(_ENTRY)))
 
     return paths.mapInArrow(list_entries, from_arrow_schema(_ENTRY))
 
@@ -60,22 +80,26 @@ def list_site_folders(root: Location, site: str = ALL_SITES) -> DataFrame:
     """The ``site``, ``file_name``, ``path``, ``n_bytes`` and ``written_at`` of every file in the chosen sites' folders.
 
     Tasks list them, skipping only drafts and checksum files. Spark's file sources would also pass over empty files and
-    names with a leading dot or underscore, which must be reported or published like any other. A file is ``misplaced``
-    if it lies deeper than ``<site>/<file_name>``, or in no site's folder at all.
+    names with a leading dot or underscore, which must be reported or published like any other.
+
+    A file that names no category has a ``problem``. It is ``misplaced`` if it lies deeper than ``<site>/<file_name>``
+    or in no site's folder at all, and has a ``bad_name`` if its path is not UTF-8, as after unpacking an old archive.
     """
     if not root.exists():
         raise FileNotFoundError(root.path)
-    tops = _entries(root.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), root.uri, recursive=False)
+    start = root.spark.range(1, numPartitions=1).select(F.lit(b"").alias("raw_path"))
+    tops = _entries(start, root.uri, recursive=False)
     if site != ALL_SITES:
         tops = tops.where(F.col("path") == possible_file_name(F.lit(site)))
     found, steps = _entries(tops.repartition(shuffle_width(root.spark)), root.uri, recursive=True), F.split("path", "/")
+    legible = F.is_valid_utf8(F.col("raw_path").cast("string"))
     files = found.where(F.col("is_file") & ~F.element_at(steps, -1).rlike(WORKING_FILE)).select(
         F.when(F.size(steps) > 1, steps[0]).alias("site"),
         F.regexp_replace("path", "^[^/]*/", "").alias("file_name"),
         "path",
         "n_bytes",
         "written_at",
-        (F.size(steps) != 2).alias("misplaced"),
+        F.when(F.size(steps) != 2, "misplaced").when(~legible, "bad_name").alias("problem"),
     )
     return stage(_true_names(files, root))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -35,6 +36,19 @@ def test_every_csv_file_is_read_or_reported(spark, tmp_path):
     assert {(row.site, row.file_name): row.problem for row in problems_in(records).collect()} == reported
 
 
+def test_a_name_in_another_encoding_is_reported_and_stops_no_other_file(spark, tmp_path):
+    legacy = os.fsdecode("юбки".encode("cp1251"))
+    names = ["a/юбки.csv", f"a/{legacy}.csv", f"{legacy}/coats.csv", f"{legacy}.csv"]
+    records = load_records(Tables(spark, "unused"), write_folder(tmp_path, dict.fromkeys(names, ONE_PRODUCT)))
+    assert [(row.site, row.category) for row in products_in(records).collect()] == [("a", "юбки")]
+    escaped = r"\xfe\xe1\xea\xe8"
+    assert {(row.site, row.file_name): row.problem for row in problems_in(records).collect()} == {
+        ("a", f"{escaped}.csv"): "bad_name",
+        (escaped, "coats.csv"): "bad_name",
+        (None, f"{escaped}.csv"): "misplaced",
+    }
+
+
 def test_files_read_in_parts_equal_files_read_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_parts, "BLOCK_BYTES", 13)
     chance, pieces = random.Random(6), [*';;;;;;"aд \r\n\n', '""', ';"', '";', "\r\n", "\n1;2;3;4;5;6\n"]
