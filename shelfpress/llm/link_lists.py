@@ -18,16 +18,23 @@ from shelfpress.llm.parcels import Mail, block_of, scramble
 LINK = np.dtype([("owner", "<i8"), ("node", "<i8"), ("score", "<f4"), ("fresh", "?")])
 ROUNDING = 1e-5
 _NODE = np.dtype("<i8")
+_SLOT = np.dtype("<i4")
+_ASKER = np.dtype([("owner", "<i8"), ("n_slots", "<i4")])
 _NODE_BITS = 40
 _PENDING_LINKS = 1 << 20
 _STEP_FLOATS = 1 << 18
+_CACHED_FLOATS = 1 << 15
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of a graph, and so of its records."""
+    """The shape of a graph, and so of its records.
+
+    It is built in blocks and searched on shelves. ``divmod(node, n_shelves)`` gives a node's slot and its shelf.
+    """
 
     n_blocks: int
+    n_shelves: int
     dimensions: int
     degree: int
 
@@ -44,6 +51,12 @@ class Layout:
         members = ("members", "<i4", (2 * self.degree + 1,))
         return np.dtype([("centre", "<i8"), ("size", "<i4"), ("n_fresh", "<i4"), members])
 
+    def signpost(self) -> np.dtype:
+        """Where the ``size`` members of a neighbourhood lie, its centre included."""
+        shape = (2 * self.degree + 1,)
+        shelves = ("shelves", np.min_scalar_type(self.n_shelves), shape)
+        return np.dtype([("centre", "<i8"), ("size", "<i4"), ("slots", _SLOT, shape), shelves])
+
 
 def as_records(record: np.dtype, *fields: np.ndarray | float) -> np.ndarray:
     records = np.empty(len(fields[0]), record)
@@ -136,12 +149,12 @@ def merge_links(mail: Mail, kind: str, limit: int) -> None:
 
 
 def deal_vectors(mail: Mail, layout: Layout) -> None:
-    """Keep a ``coarse`` copy of each of the block's ``vectors``, and have another ``dealt`` to a random block."""
+    """Shelve the block's ``vectors``, keep a ``coarse`` copy of each, and have another ``dealt`` to a random block."""
     vectors = Vectors(mail, "vectors", layout.vector())
     matrix = vectors.matrix()
     units = np.maximum(np.abs(matrix).max(axis=1) / 127, np.finfo(np.float32).tiny)
     coarse = as_records(layout.vector(coarse=True), vectors.nodes, -np.inf, units, np.rint(matrix / units[:, None]))
-    mail.keep("vectors", vectors.records)
+    mail.send("vectors", vectors.records, vectors.nodes % layout.n_shelves)
     mail.keep("coarse", coarse)
     mail.send("dealt", coarse, scramble(vectors.nodes, 1) % layout.n_blocks)
 
@@ -162,20 +175,23 @@ def offer_first_links(mail: Mail, layout: Layout, group_size: int) -> None:
         _send_best(mail, "offers", vectors.nodes, nearest(vectors, seed), layout.degree, layout.n_blocks)
 
 
-def accept_offers(mail: Mail, layout: Layout, seed: int) -> None:
+def accept_offers(mail: Mail, layout: Layout, seed: int, first: bool, last: bool) -> None:
     """Keep the best of each node's ``links`` and ``offers``. Only newcomers are fresh, and are noted as ``changes``.
 
     The next neighbourhoods need no scores: only the ``centres``, their links ``forward``, and the links sent ``back``
-    to the nodes that they lead to, which rank by a random draw.
+    to the nodes that they lead to, which rank by a random draw. A pass may bring its offers in waves: links age only
+    before the ``first``, and the neighbourhoods are prepared only after the ``last``.
     """
     vectors = Vectors(mail, "coarse", layout.vector(coarse=True))
     own, offered = (Links.read(mail, kind, vectors.nodes) for kind in ("links", "offers"))
-    links = best_links([own._replace(fresh=np.zeros_like(own.fresh)), offered], layout.degree)
+    links = best_links([own._replace(fresh=own.fresh & (not first)), offered], layout.degree)
     vectors.records["floor"], owners = links.floors(len(vectors.nodes), layout.degree), vectors.nodes[links.row]
     mail.keep("coarse", vectors.records)
     mail.keep("links", links.records(vectors.nodes))
-    mail.keep("changes", links.fresh[links.fresh])
+    if not last:
+        return
 
+    mail.keep("changes", links.fresh[links.fresh])
     mail.keep("centres", vectors.nodes)
     mail.keep("forward", links._replace(score=0).records(vectors.nodes))
     targets, rows = np.unique(links.node, return_inverse=True)
@@ -183,8 +199,8 @@ def accept_offers(mail: Mail, layout: Layout, seed: int) -> None:
     _send_best(mail, "back", targets, [Links(rows, owners, draws, links.fresh)], layout.degree, layout.n_blocks)
 
 
-def gather_neighbourhoods(mail: Mail, layout: Layout, only_fresh: bool) -> None:
-    """Keep the ``neighbourhoods`` of the block's nodes, and tell their members' blocks that these are ``wanted``.
+def _neighbourhoods(mail: Mail, layout: Layout) -> tuple[np.ndarray, ...]:
+    """The block's centres, how many members and how many fresh ones each has, and the members themselves.
 
     The members are a node's own neighbours and, as NN-descent has it, as many drawn from those that link to it.
     """
@@ -195,17 +211,29 @@ def gather_neighbourhoods(mail: Mail, layout: Layout, only_fresh: bool) -> None:
     members = np.repeat(centres[:, None], 2 * layout.degree + 1, axis=1)
     members[links.row, links.ranks()] = links.node
     sizes, n_fresh = (np.bincount(rows, minlength=len(centres)) for rows in (links.row, links.row[links.fresh]))
+    return centres, sizes, n_fresh, members
+
 
-    kept = n_fresh > 0 if only_fresh else slice(None)
+def gather_neighbourhoods(mail: Mail, layout: Layout) -> None:
+    """Keep the ``neighbourhoods`` with a fresh member, and tell their members' blocks that these are ``wanted``."""
+    centres, sizes, n_fresh, members = _neighbourhoods(mail, layout)
+    kept = n_fresh > 0
     wanted, places = np.unique(members[kept], return_inverse=True)
     places = places.reshape(-1, members.shape[1])
     mail.keep("neighbourhoods", as_records(layout.neighbourhood(), centres[kept], sizes[kept], n_fresh[kept], places))
     mail.send("wanted", wanted, block_of(wanted, layout.n_blocks))
 
 
-def supply_vectors(mail: Mail, layout: Layout, coarse: bool) -> None:
+def shelve_neighbourhoods(mail: Mail, layout: Layout) -> None:
+    """Send the neighbourhoods of the block's nodes to their shelves, as ``signposts``."""
+    centres, sizes, _, members = _neighbourhoods(mail, layout)
+    signposts = as_records(layout.signpost(), centres, sizes + 1, *np.divmod(members, layout.n_shelves))
+    mail.send("signposts", signposts, centres % layout.n_shelves)
+
+
+def supply_vectors(mail: Mail, layout: Layout) -> None:
     """Have each ``wanted`` vector ``supplied`` once to every block that asks for it."""
-    vectors = Vectors(mail, "coarse" if coarse else "vectors", layout.vector(coarse))
+    vectors = Vectors(mail, "coarse", layout.vector(coarse=True))
     wanted = np.searchsorted(vectors.nodes, mail.read("wanted", _NODE))
     mail.send("supplied", vectors.records.take(wanted), mail.senders("wanted"))
 
@@ -232,50 +260,75 @@ def introduce_neighbours(mail: Mail, layout: Layout) -> None:
     _send_best(mail, "offers", vectors.nodes, introductions(), layout.degree, layout.n_blocks)
 
 
-def advance_beams(mail: Mail, layout: Layout, beam: int, stride: int) -> None:
+def advance_beams(mail: Mail, layout: Layout, beam: int, stride: int, n_places: int) -> None:
     """Merge ``offers`` into the ``beams`` of a block of ``queries``, and send each on to its best unvisited nodes.
 
-    A query ``visits`` its ``entries`` and then ``stride`` nodes a hop, and its vector goes along once per block, among
-    the ``visitors``. Once it has visited its whole beam, that is ``finished`` and the query takes no further part.
+    A query ``visits`` its ``entries`` and then ``stride`` nodes a hop, and its vector goes once to each shelf, among
+    the ``visitors``. An entry that has a score joins the beam at once, which saves it a second visit. Once a query has
+    visited its whole beam, that is ``finished`` and goes to one of ``n_places`` blocks; the query takes no more part.
     """
     queries = Vectors(mail, "queries", layout.vector())
-    links = best_links((Links.read(mail, kind, queries.nodes) for kind in ("beams", "offers")), beam)
+    entries, beams, offers = (Links.read(mail, kind, queries.nodes) for kind in ("entries", "beams", "offers"))
+    links = best_links([entries.take(~np.isnan(entries.score)), beams, offers], beam)
     due = np.flatnonzero(links.fresh)[links.take(links.fresh).ranks() < stride]
     links.fresh[due], queries.records["floor"] = False, links.floors(len(queries.nodes), beam)
-    visits = Links(*map(np.concatenate, zip(links.take(due), Links.read(mail, "entries", queries.nodes))))
+    visits = Links(*map(np.concatenate, zip(links.take(due), entries)))
 
     moving = np.bincount(visits.row, minlength=len(queries.nodes)) > 0
     mail.keep("queries", queries.records[moving])
     mail.keep("beams", links.take(moving[links.row]).records(queries.nodes))
-    mail.keep("finished", links.take(~moving[links.row]).records(queries.nodes))
-    blocks = block_of(visits.node, layout.n_blocks)
-    mail.send("visits", visits._replace(score=0).records(queries.nodes), blocks)
-    visitors, hosts = np.divmod(np.unique(visits.row * layout.n_blocks + blocks), layout.n_blocks)
-    mail.send("visitors", queries.records.take(visitors), hosts)
-
-
-def visit(mail: Mail, layout: Layout, beam: int, n_query_blocks: int) -> None:
-    """Offer each visitor the nodes that it ``visits`` and their neighbours, where they beat its floor."""
-    queries, vectors = (Vectors(mail, kind, layout.vector()) for kind in ("visitors", "supplied"))
-    neighbourhoods = mail.read("neighbourhoods", layout.neighbourhood())
-    visits = Links.read(mail, "visits", queries.nodes)
-    centres, exists = find(neighbourhoods["centre"], visits.node)
-    centres, rows, wanted, matrix = centres[exists], visits.row[exists], queries.matrix(), vectors.matrix()
+    finished = links.take(~moving[links.row])
+    mail.send("finished", finished.records(queries.nodes), block_of(queries.nodes, n_places)[finished.row])
+    mail.send("visits", visits._replace(score=0).records(queries.nodes), visits.node % layout.n_shelves)
+
+
+def visit(mail: Mail, layout: Layout) -> None:
+    """Follow the ``visits`` to a shelf: tell the shelves of all members which ``slots`` the ``askers`` want scored."""
+    signposts, visits = mail.read("signposts", layout.signpost()), mail.read("visits", LINK)
+    if not len(signposts):
+        return
+    order = np.argsort(signposts["centre"])
+    places, exists = find(signposts["centre"][order], visits["node"])
+    places, visitors, step = order[places[exists]], visits["owner"][exists], math.ceil(_STEP_FLOATS / layout.degree)
+    for start in range(0, len(places), step):
+        some = signposts.take(places[start : start + step])
+        real = np.arange(2 * layout.degree + 1) < some["size"][:, None]
+        by_shelf = np.argsort(shelves := some["shelves"][real], kind="stable")
+        shelves, owners = shelves[by_shelf], np.repeat(visitors[start : start + step], some["size"])[by_shelf]
+        runs = run_starts(shelves, owners)
+        mail.send("askers", as_records(_ASKER, owners[runs], np.diff(runs, append=len(owners))), shelves[runs])
+        mail.send("slots", some["slots"][real][by_shelf], shelves)
+
+
+def score_slots(mail: Mail, layout: Layout, beam: int, n_query_blocks: int) -> None:
+    """Offer the ``askers`` the nodes in the ``slots`` that they name, where these beat their floor."""
+    askers, all_slots = mail.read("askers", _ASKER), mail.read("slots", _SLOT)
+    if not len(askers):
+        return
+    queries, vectors = (Vectors(mail, kind, layout.vector()) for kind in ("visitors", "vectors"))
+    all_rows = np.repeat(np.searchsorted(queries.nodes, askers["owner"]).astype(np.int32), askers["n_slots"])
+    wanted, step = queries.matrix(), math.ceil(_CACHED_FLOATS / layout.dimensions)
+    shelf = np.zeros((vectors.nodes[-1] // layout.n_shelves + 1, layout.dimensions), np.float32)
+    shelf[vectors.nodes // layout.n_shelves] = vectors.matrix()
 
     def sightings() -> Iterator[Links]:
-        for step in _steps(len(centres), layout):
-            members, asker = neighbourhoods["members"][centres[step]], rows[step]
-            scores = (matrix.take(members, axis=0) @ wanted[asker, :, None])[:, :, 0]
-            row, column = np.nonzero(scores > queries.floors[asker, None])
-            yield Links.found(asker[row], vectors.nodes[members[row, column]], scores[row, column])
+        for start in range(0, len(all_slots), _STEP_FLOATS):
+            rows, slots = (each[start : start + _STEP_FLOATS].astype(np.int64) for each in (all_rows, all_slots))
+            parts = (slice(first, first + step) for first in range(0, len(rows), step))
+            sides = ((wanted.take(rows[part], axis=0), shelf.take(slots[part], axis=0)) for part in parts)
+            scores = np.concatenate([np.einsum("ij,ij->i", *both) for both in sides])
+            better = np.flatnonzero(scores > queries.floors[rows])
+            yield Links.found(rows[better], slots[better] * layout.n_shelves + mail.block, scores[better])
 
     _send_best(mail, "offers", queries.nodes, sightings(), beam, n_query_blocks)
 
 
 def visit_all(mail: Mail, layout: Layout, beam: int, n_query_blocks: int) -> None:
-    """Offer each visitor its nearest among all of the block's ``vectors``."""
+    """Offer each visitor its nearest among all of the shelf's ``vectors``."""
     queries, vectors = (Vectors(mail, kind, layout.vector()) for kind in ("visitors", "vectors"))
     wanted, matrix = queries.matrix(), vectors.matrix()
+    if not len(matrix):
+        return
     n_kept, step = min(beam, len(matrix)), max(_PENDING_LINKS // len(matrix), 1)
 
     def sightings() -> Iterator[Links]:

@@ -6,8 +6,10 @@ best unvisited ones, one join per hop, until none is left. A few queries are als
 beam is widened if they show that too much was missed. Where the widest beam fails, blocks of queries meet every node.
 
 Equal vectors are one node. The nodes are dealt into blocks of bounded size, between which links and vectors travel in
-``parcels``. A vector goes once to each block that needs it, with a byte per component while the graph is built;
-searches compare in single precision and score in double. Every pass and hop is written to shared storage.
+``parcels``. While the graph is built, a vector goes once to each block that needs it, with a byte per component. A
+search leaves the vectors on their shelves and sends the queries there; it compares in single precision and scores in
+double. Blocks take their turn in waves and queries set out in groups, so what is under way stays in proportion to the
+graph. Every wave and hop is written to shared storage, and removed when the next is complete.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfpress.llm import link_lists as steps
 from shelfpress.llm.batches import list_lengths
 from shelfpress.llm.link_lists import LINK, ROUNDING, Layout, as_records
-from shelfpress.llm.parcels import PARCELS, answer, count_records, exchange, of_kind, relay, to_parcels, to_rows
+from shelfpress.llm.parcels import Step, count_records, exchange, of_kind, relay, to_parcels, to_rows
 from shelfpress.operators.lookup import lookup
 from shelfpress.workspace import LoopStages, stage
 
@@ -39,6 +41,10 @@ _STRIDE = 0.25
 # Products of components up to this stay finite in single precision.
 _VAST = 1e15
 _MERGED_LINKS = 1 << 17
+_MAX_WAVES = 8
+# A shelf holds no vectors but its own, so it has room for the nodes of several blocks.
+_SHELF_BLOCKS = 4
+_USUAL_HOPS = 8
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class Descent:
 class Walk:
     """A query keeps its best ``beam`` nodes. Recall is measured on ``probe_queries`` random queries; while it is under
     ``min_recall``, the beam is doubled, and beyond ``max_beam`` the search is exact. A task serves about
-    ``task_queries`` at most.
+    ``task_queries`` at most, and a hop follows about ``block_links`` links per block of the graph; other queries wait.
     """
 
     beam: int = 256
@@ -72,11 +78,12 @@ class Walk:
     min_recall: float = 0.93
     probe_queries: int = 256
     task_queries: int = 1 << 15
+    block_links: int = 1 << 21
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has each ``node``'s ``vector`` and ``ids``. ``vectors`` and ``links`` are the blocks' parcels."""
+    """``nodes`` has each ``node``'s ``vector`` and ``ids``. ``vectors`` has parcels by shelf, ``links`` by block."""
 
     nodes: DataFrame
     vectors: DataFrame
@@ -117,36 +124,40 @@ def _merged(parcels: DataFrame, kind: str, limit: int, layout: Layout, fan_in: i
     return relay(partial(steps.merge_links, kind=kind, limit=limit), of_kind(parcels, kind), layout.n_blocks, fan_in)
 
 
-def _gathered(links: DataFrame, layout: Layout, fan_in: int, only_fresh: bool) -> DataFrame:
-    gather = partial(steps.gather_neighbourhoods, layout=layout, only_fresh=only_fresh)
+def _gathered(gather: Step, links: DataFrame, layout: Layout, fan_in: int) -> DataFrame:
     back = _merged(links, "back", layout.degree, layout, fan_in)
     return exchange(gather, layout.n_blocks, of_kind(links, "centres", "forward"), back)
 
 
-def _furnished(gathered: DataFrame, vectors: DataFrame, layout: Layout, coarse: bool) -> DataFrame:
-    """Each block's neighbourhoods, and the vectors of all their members."""
-    supply = partial(steps.supply_vectors, layout=layout, coarse=coarse)
-    supplied = exchange(supply, layout.n_blocks, vectors, of_kind(gathered, "wanted"))
-    return of_kind(gathered, "neighbourhoods").unionByName(supplied)
+def _introduced(gathered: DataFrame, links: DataFrame, layout: Layout) -> DataFrame:
+    """The offers that come of the ``gathered`` neighbourhoods, once they have the vectors of all their members."""
+    supply, introduce = (partial(step, layout=layout) for step in (steps.supply_vectors, steps.introduce_neighbours))
+    supplied = exchange(supply, layout.n_blocks, of_kind(links, "coarse"), of_kind(gathered, "wanted"))
+    return exchange(introduce, layout.n_blocks, of_kind(gathered, "neighbourhoods"), supplied)
 
 
 def _descend(dealt: DataFrame, n_nodes: int, layout: Layout, descent: Descent) -> DataFrame:
     """The parcels that the last ``accept_offers`` leaves. Those of earlier passes are removed on the way."""
-    stages, n_blocks = LoopStages(), layout.n_blocks
+    stages, gatherings, n_blocks = LoopStages(), LoopStages(), layout.n_blocks
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
+    waves = range(0, n_blocks, cores * math.ceil(n_blocks / (cores * _MAX_WAVES)))
 
-    def accepted(links: DataFrame, offers: DataFrame, seed: int) -> DataFrame:
-        accept = partial(steps.accept_offers, layout=layout, seed=seed)
+    def accepted(links: DataFrame, offers: DataFrame, seed: int, first: bool = True, last: bool = True) -> DataFrame:
+        accept = partial(steps.accept_offers, layout=layout, seed=seed, first=first, last=last)
         offers = _merged(offers, "offers", layout.degree, layout, descent.fan_in)
         return stages.replace_all(exchange(accept, n_blocks, of_kind(links, "coarse", "links"), offers))
 
     start = partial(steps.offer_first_links, layout=layout, group_size=_START_GROUP)
+    gather = partial(steps.gather_neighbourhoods, layout=layout)
     links = accepted(dealt, exchange(start, n_blocks, of_kind(dealt, "coarse", "dealt")), seed=0)
     for number in range(1, descent.max_passes + 1):
         if count_records(links, "changes") <= descent.tolerance * n_nodes * layout.degree:
             return links
-        gathered = stages.add(_gathered(links, layout, descent.fan_in, only_fresh=True))
-        blocks = _furnished(gathered, of_kind(links, "coarse"), layout, coarse=True)
-        links = accepted(links, exchange(partial(steps.introduce_neighbours, layout=layout), n_blocks, blocks), number)
+        gathered = gatherings.add(_gathered(gather, links, layout, descent.fan_in))
+        for wave in waves:
+            offers = _introduced(gathered.where(F.col("sender").between(wave, wave + waves.step - 1)), links, layout)
+            links = accepted(links, offers, number, first=wave == waves[0], last=wave == waves[-1])
+        gatherings.clear()
     logger.warning("The neighbour graph may still have been changing after max_passes=%d.", descent.max_passes)
     return links
 
@@ -165,81 +176,105 @@ def build_graph(vectors: DataFrame, max_results: int, descent: Descent = Descent
     block_nodes = min(descent.block_nodes, max(descent.block_bytes // (8 * degree * dimensions), 64))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_nodes / block_nodes), min(cores, n_nodes // _START_GROUP))
-    layout = Layout(n_blocks, dimensions, degree)
+    n_shelves = min(n_blocks, cores * math.ceil(n_blocks / (cores * _SHELF_BLOCKS)))
+    layout, kept = Layout(n_blocks, n_shelves, dimensions, degree), LoopStages()
 
     ranked = usable.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
     ids = F.collect_list("vec_id").alias("ids")
     distinct = ranked.where(F.col("turn") <= max_results + 1).groupBy("vector").agg(ids)
     series = F.pmod(F.xxhash64("vector"), F.lit(n_blocks))
     slot = F.row_number().over(Window.partitionBy(series).orderBy(F.xxhash64("vector"), "vector")).cast("long") - 1
-    nodes = stage(distinct.withColumn("node", slot * n_blocks + series))
+    nodes = kept.add(distinct.withColumn("node", slot * n_blocks + series))
 
     parcels = _vector_parcels(nodes, "vectors", F.lit(float(scale)), layout, n_blocks)
-    dealt = stage(exchange(partial(steps.deal_vectors, layout=layout), n_blocks, parcels))
+    dealt = kept.add(exchange(partial(steps.deal_vectors, layout=layout), n_blocks, parcels))
     links = _descend(dealt, n_nodes, layout, descent)
     return NeighbourGraph(nodes, of_kind(dealt, "vectors"), links, layout, descent.fan_in, max_results)
 
 
 class _Beams:
-    """The ``n_queries`` rows of ``starts``, dealt into blocks whose beams of one ``width`` a task can merge."""
+    """The ``n_queries`` rows of ``starts``, in groups that set out one after the other.
 
-    def __init__(self, graph: NeighbourGraph, starts: DataFrame, n_queries: int, width: int, task_queries: int):
-        self._graph, self._layout, self._width = graph, graph.layout, width
-        self._task_queries, self._may_crowd = task_queries, n_queries > task_queries
-        self._n_blocks = max(n_queries * width // _MERGED_LINKS, n_queries // task_queries) + 1
-        self._queries = _vector_parcels(starts, "queries", _largest_component(), graph.layout, self._n_blocks)
+    A query follows about ``n_links`` links. Each group is dealt into blocks whose beams of one ``width`` a task can
+    merge. Neither changes what a query finds.
+    """
+
+    def __init__(self, graph: NeighbourGraph, starts: DataFrame, n_queries: int, walk: Walk, width: int, n_links: int):
+        self._graph, self._layout, self._width, self._stages = graph, graph.layout, width, LoopStages()
+        # On its way to a shelf, each component of a query takes about the room of a link.
+        load = n_links + _USUAL_HOPS * graph.layout.n_shelves * graph.layout.dimensions
+        group_size = min(math.ceil(walk.block_links * graph.layout.n_blocks / load), math.ceil(walk.task_queries / 2))
+        self._n_groups = math.ceil(n_queries / group_size) or 1
+        self._max_ahead = min(_USUAL_HOPS * group_size, walk.task_queries - group_size)
+        self._n_blocks = min(group_size, n_queries) * width // _MERGED_LINKS + 1
+        self._n_places = self._n_groups * self._n_blocks
+        self._queries = _vector_parcels(starts, "queries", _largest_component(), graph.layout, self._n_places)
 
-    def walk(self, blocks: DataFrame, entries: DataFrame) -> DataFrame:
-        """The ``finished`` beams, if each ``owner`` first visits the ``node`` of each of its ``entries``."""
+    def enter(self, entries: DataFrame) -> DataFrame:
+        """Stage the queries with the ``node`` and, if known, the ``score`` of each ``owner``'s ``entries``."""
 
         def convert(batch: pa.RecordBatch) -> np.ndarray:
-            return as_records(LINK, batch["owner"].to_numpy(), batch["node"].to_numpy(), 0, False)
-
-        stride, finished = math.ceil(_STRIDE * self._width), []
-        advance = partial(steps.advance_beams, layout=self._layout, beam=self._width, stride=stride)
-        state, news = self._queries, to_parcels(entries, "entries", convert, self._n_blocks)
-        while True:
-            hop = stage(exchange(advance, self._n_blocks, state, news))
-            finished.append(of_kind(hop, "finished"))
-            if of_kind(hop, "queries").isEmpty():
-                return reduce(DataFrame.union, finished)
-            state, requests = of_kind(hop, "queries", "beams"), of_kind(hop, "visits", "visitors")
-            news = self._served(steps.visit, requests, blocks)
+            return as_records(LINK, *(batch[name].to_numpy() for name in ("owner", "node", "score")), False)
+
+        return self._stages.add(self._queries.union(to_parcels(entries, "entries", convert, self._n_places)))
+
+    def walk(self, entered: DataFrame, signposts: DataFrame, kept: LoopStages) -> DataFrame:
+        """The ``finished`` beams of the ``entered`` queries. They are added to ``kept``, and all else is removed."""
+        stride, hops, finished = math.ceil(_STRIDE * self._width), LoopStages(), []
+        advance = partial(
+            steps.advance_beams, layout=self._layout, beam=self._width, stride=stride, n_places=self._n_places
+        )
+        visit, n_records = partial(steps.visit, layout=self._layout), F.col("n_records")
+        totals = [F.sum(F.when(F.col("kind") == kind, n_records)).alias(kind) for kind in ("queries", "finished")]
+        n_started, n_moving, parcels = 0, 0, []
+        while n_moving or n_started < self._n_groups:
+            if n_started < self._n_groups and n_moving <= self._max_ahead:
+                parcels.append(self._group(entered, n_started))
+                n_started += 1
+            hop = hops.replace_all(exchange(advance, self._n_blocks, *parcels).observe(sent := Observation(), *totals))
+            n_moving, parcels = sent.get["queries"] or 0, []
+            if sent.get["finished"] or not n_moving:
+                finished.append(kept.add(of_kind(hop, "finished")))
+            if n_moving:
+                slots = exchange(visit, self._layout.n_shelves, signposts, of_kind(hop, "visits"))
+                parcels = [of_kind(hop, "queries", "beams"), self._offers(steps.score_slots, hop, slots)]
+        hops.clear()
+        self._stages.clear()
+        return reduce(DataFrame.union, finished)
 
     def exact(self, limit: int) -> DataFrame:
-        """The true ``finalists`` of each query, found by sending it to every block."""
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(self._layout.n_blocks - 1)))
-        requests = self._queries.withColumn("kind", F.lit("visitors")).withColumn("block", every_block)
-        blocks = self._graph.vectors.repartitionById(self._layout.n_blocks, "block")
-        offers = self._served(steps.visit_all, requests, blocks)
-        return self.finalists(_merged(offers, "offers", self._width, self._layout, self._graph.fan_in), "offers", limit)
-
-    def finalists(self, beams: DataFrame, kind: str, limit: int) -> DataFrame:
+        """The true ``finalists`` of each query, found by holding it against every node."""
+        queries, chosen = self._stages.add(self._queries), []
+        for number in range(self._n_groups):
+            offers = self._offers(steps.visit_all, self._group(queries, number))
+            offers = _merged(offers, "offers", self._width, self._layout, self._graph.fan_in)
+            chosen.append(self._chosen(offers, "offers", limit, self._n_blocks))
+        return to_rows(reduce(DataFrame.union, chosen), LINK).drop("fresh")
+
+    def finalists(self, finished: DataFrame, limit: int) -> DataFrame:
         """Each ``node`` that may be among the best ``limit`` of an ``owner``'s beam, with its ``score``."""
+        return to_rows(self._chosen(finished, "finished", limit, self._n_places), LINK).drop("fresh")
+
+    def _chosen(self, beams: DataFrame, kind: str, limit: int, n_blocks: int) -> DataFrame:
         choose = partial(steps.choose_finalists, layout=self._layout, kind=kind, beam=self._width, limit=limit)
-        # Staged in between, or every task would need a second Python worker, which stays with all its memory.
-        return to_rows(stage(exchange(choose, self._n_blocks, beams)), LINK).drop("fresh")
+        # Staged before it is unpacked, or every task would need a second Python worker, which stays with its memory.
+        return self._stages.add(exchange(choose, n_blocks, beams))
 
-    def _served(self, look: Callable, requests: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Serve the requests at their blocks. A block with too many visitors is copied to several tasks."""
-        step = partial(look, layout=self._layout, beam=self._width, n_query_blocks=self._n_blocks)
+    def _group(self, parcels: DataFrame, number: int) -> DataFrame:
+        first, block = number * self._n_blocks, F.col("block")
+        return parcels.where(block.between(first, first + self._n_blocks - 1)).withColumn("block", block - first)
 
-        def serve(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return answer(step, asked, held) if len(asked) and len(held) else asked.select(PARCELS.names)[:0]
+    def _offers(self, look: Callable, queries: DataFrame, *requests: DataFrame) -> DataFrame:
+        """What the shelves offer when the queries come to each of them as ``visitors``."""
+        step = partial(look, layout=self._layout, beam=self._width, n_query_blocks=self._n_blocks)
+        every_shelf = F.explode(F.sequence(F.lit(0), F.lit(self._layout.n_shelves - 1)))
+        visitors = of_kind(queries, "queries").withColumn("kind", F.lit("visitors")).withColumn("block", every_shelf)
+        return exchange(step, self._layout.n_shelves, self._graph.vectors, visitors, *requests)
 
-        def in_place(asked: DataFrame) -> DataFrame:
-            by_block = asked.repartitionById(self._layout.n_blocks, "block").groupBy("block")
-            return by_block.cogroup(blocks.groupBy("block")).applyInArrow(serve, PARCELS)
 
-        if not self._may_crowd:
-            return in_place(requests)
-        n_copies = F.ceil(F.sum("n_records") / self._task_queries).alias("n_copies")
-        crowded = stage(of_kind(requests, "visitors").groupBy("block").agg(n_copies).where(F.col("n_copies") > 1))
-        copies = blocks.join(crowded, "block").withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))"))
-        spread = lookup(requests, crowded, ["block"], ["sender"]).withColumn("copy", F.expr("sender % n_copies"))
-        sides = (spread.where(F.isnotnull("copy")), copies)
-        asked, held = (side.drop("n_copies").groupBy("block", "copy") for side in sides)
-        return in_place(spread.where(F.isnull("copy"))).union(asked.cogroup(held).applyInArrow(serve, PARCELS))
+def _exact(graph: NeighbourGraph, starts: DataFrame, n_queries: int, walk: Walk, width: int, limit: int) -> DataFrame:
+    # An offer carries its owner and its score, and so takes the room of about three links.
+    return _Beams(graph, starts, n_queries, walk, width, 3 * width * graph.layout.n_shelves).exact(limit)
 
 
 def _recall(finalists: DataFrame, truth: DataFrame) -> float:
@@ -254,26 +289,30 @@ def _good_finalists(graph: NeighbourGraph, starts: DataFrame, limit: int, walk:
     """Finalists that hold enough of their queries' best ``limit`` nodes, and the share that the probes found."""
     layout, width = graph.layout, max(walk.beam, limit)
     probes = starts.orderBy(F.xxhash64("query_id"), "node").limit(walk.probe_queries)
-    best = _Beams(graph, probes, walk.probe_queries, limit, walk.task_queries).exact(limit)
+    best = _exact(graph, probes, walk.probe_queries, walk, limit, limit)
     truth = stage(best.groupBy("owner").agg(F.count("*").alias("n_best"), F.min("score").alias("least")))
 
-    gathered = stage(_gathered(graph.links, layout, graph.fan_in, only_fresh=False))
-    blocks = _furnished(gathered, graph.vectors, layout, coarse=False).repartitionById(layout.n_blocks, "block")
-    blocks = blocks.sortWithinPartitions("block").persist()
-    beams_of = partial(_Beams, graph, starts, starts.count(), task_queries=walk.task_queries)
-    entries = starts.select(F.col("node").alias("owner"), F.explode("entries").alias("node"))
+    shelved, kept, n_queries = LoopStages(), LoopStages(), starts.count()
+    shelve = partial(steps.shelve_neighbourhoods, layout=layout)
+    signposts = shelved.add(_gathered(shelve, graph.links, layout, graph.fan_in))
+    unknown = F.lit(math.nan).alias("score")
+    entries = starts.select(F.col("node").alias("owner"), F.explode("entries").alias("node"), unknown)
     while True:
-        finished = (beams := beams_of(width)).walk(blocks, entries)
-        finalists = beams.finalists(finished, "finished", limit)
+        beams = _Beams(graph, starts, n_queries, walk, width, 2 * layout.degree * width)
+        entered = beams.enter(entries)
+        kept.clear()
+        finished = beams.walk(entered, signposts, kept)
+        finalists = beams.finalists(finished, limit)
         if (recall := _recall(finalists, truth)) >= walk.min_recall or 2 * width > walk.max_beam:
             break
         logger.info("A beam of %d has recall %.3f, so it is doubled.", width, recall)
         entries, width = to_rows(finished, LINK), 2 * width
-    blocks.unpersist()
+    shelved.clear()
+    kept.clear()
     if recall >= walk.min_recall:
         return finalists, recall
     logger.warning("Recall is only %.3f within max_beam=%d, so every node is compared.", recall, walk.max_beam)
-    return beams_of(max(walk.beam, limit)).exact(limit), 1.0
+    return _exact(graph, starts, n_queries, walk, max(walk.beam, limit), limit), 1.0
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk()) -> DataFrame:
@@ -290,7 +329,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int, walk: Walk = Walk(
     located = lookup(asked, graph.nodes.select("vector", F.col("node").alias("home")), ["vector"], ["query_id"])
     series = F.pmod(F.xxhash64("query_id"), F.lit(n_series))
     entries = F.array_compact(F.array("home", *(series + slot * n_series for slot in range(_ENTRY_NODES))))
-    starts = stage(located.select("*", F.monotonically_increasing_id().alias("node"), entries.alias("entries")))
+    numbered = located.select("*", F.monotonically_increasing_id().alias("node"), entries.alias("entries"))
+    starts = LoopStages().add(numbered)
 
     finalists, recall = _good_finalists(graph, starts, k + 1, walk)
     wanted = starts.select(F.col("node").alias("owner"), "query_id", F.col("vector").alias("wanted"))

@@ -46,7 +46,9 @@ def block_of(nodes: np.ndarray, n_blocks: int) -> np.ndarray:
     return scramble(nodes, 0) % n_blocks
 
 
-def _wrap(kind: str, records: np.ndarray, blocks: np.ndarray, sender: int | None) -> Iterator[pa.RecordBatch]:
+def _wrap(
+    kind: str, records: np.ndarray, blocks: np.ndarray, sender: int | None, n_before: int = 0
+) -> Iterator[pa.RecordBatch]:
     """A parcel has its records' first bytes, then their second bytes and so on, so that unused ones compress away."""
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
     per_parcel, per_batch = (math.ceil(n_bytes / records.itemsize) for n_bytes in (_PARCEL_BYTES, _BATCH_BYTES))
@@ -57,7 +59,8 @@ def _wrap(kind: str, records: np.ndarray, blocks: np.ndarray, sender: int | None
         sizes, receivers = np.diff(starts, append=len(some)), blocks[some[starts]]
         senders = receivers if sender is None else [sender] * len(starts)
         planes = [data[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
-        yield pa.record_batch([receivers, senders, [kind] * len(starts), first + starts, sizes, planes], schema=_PARCEL)
+        firsts = n_before + first + starts
+        yield pa.record_batch([receivers, senders, [kind] * len(starts), firsts, sizes, planes], schema=_PARCEL)
 
 
 def _unwrap(parcels: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
@@ -72,7 +75,7 @@ class Mail:
     def __init__(self, parcels: pa.Table, sender: int):
         labels = parcels.drop_columns("records").append_column("place", [np.arange(len(parcels))])
         self._labels = labels.sort_by([("sender", "ascending"), ("first", "ascending")])
-        self._records = parcels["records"]
+        self._records, self._n_sent = parcels["records"], 0
         self.block, self._sender, self.sent = parcels["block"][0].as_py(), sender, []
 
     def read(self, kind: str, record: np.dtype) -> np.ndarray:
@@ -85,7 +88,8 @@ class Mail:
         return np.repeat(labels["sender"].to_numpy(), labels["n_records"].to_numpy())
 
     def send(self, kind: str, records: np.ndarray, blocks: np.ndarray) -> None:
-        self.sent += _wrap(kind, records, blocks, self._sender)
+        self.sent += _wrap(kind, records, blocks, self._sender, self._n_sent)
+        self._n_sent += len(records)
 
     def keep(self, kind: str, records: np.ndarray) -> None:
         self.send(kind, records, np.full(len(records), self.block))

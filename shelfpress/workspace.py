@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
@@ -16,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parquet would otherwise buffer a hundred rows before it looks at their size, and a row may be a whole document.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
@@ -198,24 +201,42 @@ def _staged_in(table: Location, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, unless the session has made its own choice."""
+    if undecided := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 class LoopStages:
     """The staged tables of a loop, which take the room of two passes however many there are.
 
-    Only folders that this object made are removed, and only once their successor is complete.
+    Only folders that this object made are removed, and only once their successor is complete. Spark drops the shuffle
+    files behind a table as soon as it is written; they would otherwise pile up until the driver collects its garbage.
     """
 
     def __init__(self) -> None:
         self._tables: list[Location] = []
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Like ``stage``, but the result can be read only until the next ``replace_all`` has returned."""
+        """Like ``stage``, but the result can be read only until the next ``replace_all`` or ``clear`` has returned."""
         self._tables.append(scratch_folder(rows.sparkSession, "stage"))
-        return _staged_in(self._tables[-1], rows)
+        with _dropping_shuffles(rows.sparkSession):
+            return _staged_in(self._tables[-1], rows)
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Add the whole state of the next pass, and remove the tables that were added before it."""
         staged = self.add(rows)
-        while len(self._tables) > 1:
+        self.clear(n_spared=1)
+        return staged
+
+    def clear(self, n_spared: int = 0) -> None:
+        """Remove all tables but the last ``n_spared``."""
+        while len(self._tables) > n_spared:
             file_system, path = self._tables.pop(0)._open()
             file_system.delete(path, True)
-        return staged

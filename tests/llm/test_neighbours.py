@@ -10,6 +10,7 @@ import pytest
 from shelfpress.llm import neighbours
 from shelfpress.llm.neighbours import Descent, Walk, build_graph, search
 from shelfpress.llm.queries import nearest_embeddings
+from shelfpress.workspace import Location
 from tests.llm.corpus import frame, sample_dir, sample_table, with_clashes
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -53,6 +54,28 @@ def test_the_graph_holds_nearly_all_nearest_links_and_is_the_same_when_hubs_are_
     assert sum(other == 0 for _, other in found) > len(vectors) / 3
 
 
+def test_the_graph_is_the_same_when_its_blocks_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_START_GROUP", 40)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    table = frame(spark, enumerate(np.random.default_rng(7).normal(size=(300, 6)).tolist()), VECTORS)
+    descent = Descent(degree=6, max_passes=2, block_nodes=75)
+    in_waves = sorted(build_graph(table, 5, descent).edges().collect())
+    monkeypatch.setattr(neighbours, "_MAX_WAVES", 1)
+    assert len(in_waves) == 300 * 6 and in_waves == sorted(build_graph(table, 5, descent).edges().collect())
+
+
+def test_a_search_keeps_no_hops_in_storage_and_finds_the_same_in_groups(spark, monkeypatch, tmp_path):
+    storage = Location(spark, str(tmp_path))
+    monkeypatch.setattr("shelfpress.workspace.shared_folder", lambda _: storage)
+    table = frame(spark, enumerate(np.random.default_rng(8).normal(size=(600, 16)).tolist()), VECTORS)
+    graph = build_graph(table, 5, Descent(max_passes=0, block_nodes=300))
+    n_bytes = storage.n_bytes()
+    at_once = sorted(search(graph, table, 5, Walk(beam=64)).collect())
+    # The queries and their finalists stay, at well under 400 bytes a query; one hop's beams alone take more.
+    assert len(at_once) == 600 * 5 and 0 < storage.n_bytes() - n_bytes < 600 * 400
+    assert sorted(search(graph, table, 5, Walk(beam=64, block_links=500_000)).collect()) == at_once
+
+
 def test_a_beam_that_misses_too_much_is_widened(spark, caplog):
     vectors = np.random.default_rng(5).normal(size=(400, 32)).astype(np.float32)
     # One vast vector must not make the products of all others vanish.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from glob import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,3 +28,20 @@ def test_a_pass_that_fails_leaves_the_one_before(spark):
     with pytest.raises(Exception, match="stopped"):
         stages.replace_all(rows.where(F.raise_error("stopped").isNull()))
     assert rows.count() == 3
+
+
+def test_a_pass_leaves_no_shuffle_files_and_no_changed_setting(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[str]:
+        return {file for folder in folders for file in glob(f"{folder}/*/shuffle_*.data")}
+
+    before, settings, stages = shuffle_files(), spark.conf.getAll, LoopStages()
+    rows = stages.add(spark.range(1000).repartition(3))
+    # Spark removes them in the background.
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and spark.conf.getAll == settings and rows.count() == 1000
+    stages.clear()
+    assert not Location(spark, rows.inputFiles()[0]).exists()
