@@ -14,6 +14,7 @@ from html.entities import html5
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,9 @@ from shelfpress.settings import Selector
 _TEXTS = T.ArrayType(T.StringType())
 _NODE = T.StructType().add("is_element", T.BooleanType()).add("text", T.StringType())
 _TAB_BODY = T.StructType().add("tag", T.StringType()).add("nodes", T.ArrayType(_NODE))
+# As Python objects, the answers take several times the room of their pages, and some even for an empty page.
+_SLICE_BYTES = 1 << 18
+_SLICE_PAGES = 1024
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,9 @@ class Field:
 def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null markup reads as an empty page.
 
-    All fields share one reading of a page, and equal pages within a batch are read once. If the fields ask
-    only about start tags, a native expression finds those first and the rest never reaches Python.
+    All fields share one reading of a page. A batch is answered in small slices, so a task's working memory does not
+    grow with it, and equal pages within a slice are read once. If the fields ask only about start tags, a native
+    expression finds those first and the rest never reaches Python.
     """
     kept = pages.drop("html").schema
     schema = T.StructType([*kept, *(T.StructField(name, field.data_type) for name, field in fields.items())])
@@ -56,15 +61,20 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
         page = Page(markup.as_py().decode("utf-8", "replace"), start_tags=only_tags)
         return [read(page) for read in readers]
 
+    def read_slice(some: pa.RecordBatch) -> pa.RecordBatch:
+        markup = some.column("html").dictionary_encode()
+        answers = [read_page(distinct) for distinct in markup.dictionary]
+        columns = [
+            pa.array([answer[place] for answer in answers], arrow_type).take(markup.indices)
+            for place, arrow_type in enumerate(arrow_types)
+        ]
+        return pa.RecordBatch.from_arrays([*some.columns[:-1], *columns], names=schema.names)
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            markup = batch.column("html").dictionary_encode()
-            answers = [read_page(distinct) for distinct in markup.dictionary]
-            columns = [
-                pa.array([answer[place] for answer in answers], arrow_type).take(markup.indices)
-                for place, arrow_type in enumerate(arrow_types)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
+            yield from map(read_slice, _slices(batch))
+            # Arrow's allocator would otherwise hold on to every size of buffer that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     html = F.coalesce("html", F.lit(""))
     if only_tags:
@@ -73,6 +83,16 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     return pages.select(*kept.names, html.cast("binary").alias("html")).mapInArrow(read_batches, schema)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of whole pages. A run ends with the page that fills it."""
+    start, n_bytes = 0, 0
+    for stop, size in enumerate(pc.binary_length(batch.column("html")).to_pylist(), 1):
+        n_bytes += size
+        if n_bytes >= _SLICE_BYTES or stop - start == _SLICE_PAGES or stop == len(batch):
+            yield batch[start:stop]
+            start, n_bytes = stop, 0
+
+
 def candidate_tags(html: Column, selectors: Sequence[Selector]) -> Column:
     """A page reduced to the start tags that may match one of the selectors."""
     tags = F.regexp_extract_all(html, F.lit(start_tag_pattern({each.tag for each in selectors})), 1)
