@@ -173,7 +173,7 @@ def publish_capped_documents(
     when a rerun replaces the partition, no file of a category that has shrunk or gone is left over.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "publish_capped_documents")
-    table = CategoryTable(folder / "documents", DOCUMENTS, position="chunk", positions_per_file=64)
+    table = CategoryTable(folder / "documents", DOCUMENTS, position="chunk", positions_per_file=64, large_rows=True)
     earlier = None if folder.fresh else materialize(table.read().select(*CATEGORY_KEY).distinct())
     chunked = chunk_products(tables["stored_products"], Chunking(max_rows=max_rows))
     table.replace(build_documents(chunked, tables), earlier)

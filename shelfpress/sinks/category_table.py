@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from shelfpress.functions.names import ENCODED_NAMES, stand_in_name
 from shelfpress.schemas import CATEGORY_KEY, PRODUCTS
 from shelfpress.session import shuffle_width
+from shelfpress.sinks.small_partitions import NULL_FOLDER, create_partitioned
 from shelfpress.workspace import LARGE_ROWS, Location, keep_until_exit
 
 _FULL_NAME = "full_category"
 _UNFINISHED = "unfinished"
 # File systems allow 255 bytes, and Spark escapes a punctuation mark as three.
 _MAX_FOLDER_BYTES = 240
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Parquet pages carry their own checksums. Hadoop's would double the number of files on a local disk.
+_PAGE_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 
 
 def _encodes_names(table: Location) -> bool:
@@ -34,7 +40,7 @@ def category_folder(table: Location) -> Column:
     """The partition value of a row's category: its name, unless that cannot be read back from a folder's."""
     category = F.url_encode("category") if _encodes_names(table) else F.col("category")
     n_bytes = F.octet_length(category) + 2 * F.regexp_count(category, F.lit(r"\p{Punct}"))
-    fits = n_bytes.between(1, _MAX_FOLDER_BYTES) & ~category.rlike(rf"\p{{Cntrl}}|^{_NULL_FOLDER}$")
+    fits = n_bytes.between(1, _MAX_FOLDER_BYTES) & ~category.rlike(rf"\p{{Cntrl}}|^{NULL_FOLDER}$")
     return F.when(fits, category).otherwise(stand_in_name(category))
 
 
@@ -60,6 +66,7 @@ class CategoryTable:
     A category is spread over one task and file per ``positions_per_file`` positions. A table with only a few
     rows per category does without a ``folder_per_category``, and is then rewritten site by site. The new content
     of those sites is first saved beside the table, so the next call can finish a swap that a crash cut short.
+    With ``large_rows``, such as whole documents, no row passes through Python.
     """
 
     location: Location
@@ -67,6 +74,7 @@ class CategoryTable:
     position: str = "item_pos"
     positions_per_file: int = 250_000
     folder_per_category: bool = True
+    large_rows: bool = False
 
     def replace(self, rows: DataFrame, categories: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of ``categories``, by default of those that occur in the rows.
@@ -103,10 +111,12 @@ class CategoryTable:
         if self.folder_per_category:
             part = F.floor(F.col(self.position) / self.positions_per_file)
             folders, spread = CATEGORY_KEY, rows.repartition(n_tasks, *CATEGORY_KEY, part)
+            if is_new and not self.large_rows and self.location.is_local() and self.location.takes_any_name():
+                return create_partitioned(spread, self.location, folders, part)
         else:
             folders, spread = ["site"], rows.repartitionByRange(n_tasks, *CATEGORY_KEY, self.position)
         writer = spread.write.mode("append").partitionBy(*folders) if is_new else replacing_folders(spread, folders)
-        writer.options(**LARGE_ROWS).parquet(self.location.path)
+        writer.options(**LARGE_ROWS, **_PAGE_CHECKSUMS).parquet(self.location.path)
 
     def _other_categories(self, rows: DataFrame) -> DataFrame:
         """What the sites of ``rows`` hold besides their categories."""
@@ -118,7 +128,7 @@ class CategoryTable:
         """The table, plus any ``extra`` columns computed from Spark's file metadata."""
         if not self.location.exists():
             return self.location.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.location.spark.read.schema(f"{self.schema}, {_FULL_NAME} string")
+        reader = self.location.spark.read.schema(f"{self.schema}, {_FULL_NAME} string").options(**_PAGE_CHECKSUMS)
         stored = reader.parquet(self.location.path).where(F.col(self.position).isNotNull())
         return stored.select(
             F.coalesce("site", F.lit("")).alias("site"),

@@ -66,7 +66,11 @@ class Location:
     def takes_any_name(self) -> bool:
         """False on a local disk under a JVM that was started without a UTF-8 locale, which can write only ASCII."""
         encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        return encoding == "UTF-8" or not self.uri.startswith("file:")
+        return encoding == "UTF-8" or not self.is_local()
+
+    def is_local(self) -> bool:
+        """True on a disk or a mount, as opposed to a store that Hadoop reaches over the network."""
+        return self.uri.startswith("file:")
 
     def exists(self) -> bool:
         file_system, path = self._open()
@@ -86,6 +90,12 @@ class Location:
         file_system, path = self._open()
         file_system.mkdirs(path)
 
+    def move_to(self, target: Location) -> None:
+        """Give a folder that this run created its final name, which must still be free."""
+        file_system, path = self._open()
+        if not self.fresh or target.exists() or not file_system.rename(path, target._open()[1]):
+            raise OSError(f"{self.path} cannot become {target.path}.")
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         file_system, path = self._open()
