@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfpress.functions.html_page import Element, Page, start_tag_pattern
+from shelfpress.session import use_small_batches
 from shelfpress.settings import Selector
 
 _TEXTS = T.ArrayType(T.StringType())
@@ -46,10 +47,11 @@ class Field:
 def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null markup reads as an empty page.
 
-    All fields share one reading of a page. A batch is answered in small slices, so a task's working memory does not
-    grow with it, and equal pages within a slice are read once. If the fields ask only about start tags, a native
-    expression finds those first and the rest never reaches Python.
+    All fields share one reading of a page. Pages arrive in small batches (see ``use_small_batches``) and are answered
+    in smaller slices, so a task's memory does not grow with its partition. Equal pages within a slice are read once. If
+    the fields ask only about start tags, a native expression finds those first and the rest never reaches Python.
     """
+    use_small_batches(pages.sparkSession)
     kept = pages.drop("html").schema
     schema = T.StructType([*kept, *(T.StructField(name, field.data_type) for name, field in fields.items())])
     arrow_types = [to_arrow_type(field.data_type) for field in fields.values()]

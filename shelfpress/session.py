@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,6 +44,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python ``ARROW_BATCH_BYTES`` of rows at a time, unless the session has made its own choice.
+
+    By default a batch grows with its partition up to 64 MB, and a worker takes the room of several. A larger row still
+    arrives whole. Spark reads the setting when a plan runs, not when it is built, so it stays on the session.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -6,9 +6,14 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from shelfpress.operators.extract import extract, sole_texts
+from shelfpress.plans.collect_steps import union_sites
 from shelfpress.settings import Selector
+from tests.builders import listing, product_page
+
+MB = 1 << 20
 
 
 def list_page(number: int, n_items: int) -> str:
@@ -23,6 +28,31 @@ def read_batches(spark, monkeypatch):
     return extract(pages, items=sole_texts(Selector("li")))
 
 
+@pytest.fixture
+def crowded(spark):
+    """A session of its own whose shuffles put all rows into one task, as large tables put many into each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    return session
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """Accumulates the size in bytes of every batch that Spark hands to Python."""
+    sizes, frame = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def noted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes.add([batch.nbytes])
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return sizes
+
+
 def test_working_memory_does_not_grow_with_the_batch(read_batches):
     def peak(n_pages: int) -> int:
         batch = pa.record_batch({"number": range(n_pages), "html": [list_page(n, 10).encode() for n in range(n_pages)]})
@@ -42,3 +72,40 @@ def test_every_page_keeps_its_row_and_is_read_whole(spark):
     pages = spark.createDataFrame(rows, "number long, html string").coalesce(1)
     found = dict(extract(pages, items=sole_texts(Selector("li"))).collect())
     assert found == {number: [f"{number} {item:0200d}" for item in range(size)] for number, size in enumerate(sizes)}
+
+
+def test_a_large_partition_reaches_python_in_small_batches(crowded, batch_sizes):
+    pages = crowded.range(300, numPartitions=1).selectExpr("id", "concat(repeat('x', 50000), '<li>', id) AS html")
+    found = dict(extract(pages, items=sole_texts(Selector("li"))).collect())
+    assert found == {number: [str(number)] for number in range(300)}
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
+
+
+def test_a_page_larger_than_a_batch_is_read_to_its_end(crowded):
+    pages = crowded.range(3, numPartitions=1).selectExpr("id", f"concat(repeat('x', {9 * MB}), '<li>', id) AS html")
+    assert dict(extract(pages, items=sole_texts(Selector("li"))).collect()) == {0: ["0"], 1: ["1"], 2: ["2"]}
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(crowded):
+    crowded.conf.set(setting := "spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    extract(crowded.createDataFrame([], "html string"), items=sole_texts(Selector("li")))
+    assert crowded.conf.get(setting) == "32m"
+
+
+@pytest.fixture
+def long_pages(crawl) -> str:
+    """Tables in which one category lists 300 product pages of 50 KB."""
+    crawl.target("alpha", "coats", "https://alpha.example/en/coats")
+    crawl.page("https://alpha.example/en/coats", listing(*(f"p{number}" for number in range(300))))
+    for number in range(300):
+        crawl.page(f"p{number}", "x" * 50_000 + product_page("Coat", f"Ref. {number}", "photo"))
+    return crawl.write()
+
+
+def assert_all_articles(products) -> None:
+    assert sorted(products.select("item_pos", "article").collect()) == [(n, f"Ref. {n}") for n in range(300)]
+
+
+def test_a_collection_reads_its_pages_in_small_batches(crowded, long_pages, batch_sizes):
+    assert_all_articles(union_sites(crowded, long_pages))
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
