@@ -10,6 +10,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 
 from shelfpress.operators.extract import extract, sole_texts
 from shelfpress.plans.collect_steps import union_sites
+from shelfpress.plans.lineage import trace_product_sources
 from shelfpress.settings import Selector
 from tests.builders import listing, product_page
 
@@ -109,3 +110,8 @@ def assert_all_articles(products) -> None:
 def test_a_collection_reads_its_pages_in_small_batches(crowded, long_pages, batch_sizes):
     assert_all_articles(union_sites(crowded, long_pages))
     assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
+
+
+def test_tracing_sources_reads_pages_in_small_batches(crowded, long_pages, batch_sizes, tmp_path):
+    assert_all_articles(trace_product_sources(crowded, long_pages, tmp_path / "out"))
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
