@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfpress.session import use_small_batches
 from shelfpress.workspace import Location, keep_until_exit, open_in_task
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -47,7 +48,9 @@ def create_partitioned(rows: DataFrame, table: Location, folders: Sequence[str],
     """Write a ``table`` that does not exist yet, partitioned by the text columns ``folders``.
 
     Each task writes a file per partition and ``part`` of which it has rows. The table appears whole or not at all.
+    Rows arrive in small batches (see ``use_small_batches``), so a task's memory does not grow with its share of them.
     """
+    use_small_batches(rows.sparkSession)
     draft = keep_until_exit(table.parent.new_child(f".{table.name}"))
     uri, data = draft.uri, rows.drop(*folders).schema.toNullable()
     schema = to_arrow_schema(data)

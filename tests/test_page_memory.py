@@ -11,7 +11,10 @@ from pyspark.accumulators import AddingAccumulatorParam
 from shelfpress.operators.extract import extract, sole_texts
 from shelfpress.plans.collect_steps import union_sites
 from shelfpress.plans.lineage import trace_product_sources
+from shelfpress.plans.maintain import refresh_categories
 from shelfpress.settings import Selector
+from shelfpress.sinks.category_table import CategoryTable
+from shelfpress.workspace import Location
 from tests.builders import listing, product_page
 
 MB = 1 << 20
@@ -115,3 +118,17 @@ def test_a_collection_reads_its_pages_in_small_batches(crowded, long_pages, batc
 def test_tracing_sources_reads_pages_in_small_batches(crowded, long_pages, batch_sizes, tmp_path):
     assert_all_articles(trace_product_sources(crowded, long_pages, tmp_path / "out"))
     assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
+
+
+def test_a_refresh_reads_its_pages_in_small_batches(crowded, long_pages, batch_sizes, tmp_path):
+    assert_all_articles(refresh_categories(crowded, long_pages, tmp_path / "out"))
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
+
+
+def test_a_new_table_is_written_in_small_batches_before_any_page_was_read(crowded, batch_sizes, tmp_path):
+    columns = ["'alpha' AS site", "'coats' AS category", "id AS item_pos", "concat(repeat('x', 50000), id) AS title"]
+    rows = crowded.range(300).selectExpr(*columns)
+    table = CategoryTable(Location(crowded, str(tmp_path / "products")), rows.schema.toNullable().toDDL())
+    table.replace(rows)
+    assert sorted(table.read().collect()) == rows.collect()
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
