@@ -9,6 +9,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from shelfpress.operators.extract import extract, sole_texts
+from shelfpress.plans.collect import replay_collection_as_of
 from shelfpress.plans.collect_steps import union_sites
 from shelfpress.plans.lineage import trace_product_sources
 from shelfpress.plans.maintain import refresh_categories
@@ -132,3 +133,8 @@ def test_a_new_table_is_written_in_small_batches_before_any_page_was_read(crowde
     table.replace(rows)
     assert sorted(table.read().collect()) == rows.collect()
     assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
+
+
+def test_a_replay_reads_its_pages_in_small_batches(crowded, long_pages, batch_sizes, tmp_path):
+    assert_all_articles(replay_collection_as_of(crowded, long_pages, tmp_path / "out"))
+    assert max(batch_sizes.value) < 5 * MB < sum(batch_sizes.value)
