@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from shelfpress.schemas import ARTICLE_KEY, CATEGORY_KEY, DOCUMENT_KEY, ITEM_KEY
 DESCRIBING_FIELDS = [name for name in PRODUCT_FIELDS if name != "article"]
 
 
-def mark_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``selected``: whether a product's category is one of ``categories``."""
+def mark_categories(products: DataFrame, categories: DataFrame, key: Sequence[str] = ITEM_KEY) -> DataFrame:
+    """Add ``selected``: whether a product's category is one of ``categories``. Other rows name their own ``key``."""
     marks = categories.select(*CATEGORY_KEY, F.lit(True).alias("selected"))
-    marked = lookup(products, marks, CATEGORY_KEY, spread_by=ITEM_KEY)
+    marked = lookup(products, marks, CATEGORY_KEY, spread_by=key)
     return marked.withColumn("selected", F.col("selected").isNotNull())
 
 
@@ -73,6 +75,16 @@ def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     return documents.select(*DOCUMENT_KEY, file_name, action.alias("action"), "old_records", "new_records")
 
 
+def keep_other_categories(changes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Complete a ``compare_documents`` whose new side held only ``categories``: other documents are unchanged."""
+    selected = F.col("selected")
+    fields = {
+        "action": F.when(selected, F.col("action")).otherwise("unchanged"),
+        "new_records": F.when(selected, F.col("new_records")).otherwise(F.col("old_records")),
+    }
+    return mark_categories(changes, categories, DOCUMENT_KEY).withColumns(fields).select(*changes.columns)
+
+
 def latest_per_article(products: DataFrame, seen_at: str) -> DataFrame:
     """One record per shop and article: the one seen last, then the first by category and position."""
     record = F.struct("category", "item_pos", *DESCRIBING_FIELDS, F.col(seen_at).alias("seen_at"))

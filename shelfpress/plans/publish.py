@@ -15,7 +15,7 @@ from shelfpress.functions.images import data_uri, mime_type
 from shelfpress.functions.names import document_name, first_path_segment, possible_file_name
 from shelfpress.functions.text import empty_to_null, or_missing
 from shelfpress.operators import render as R
-from shelfpress.operators.changes import compare_documents, mark_categories
+from shelfpress.operators.changes import compare_documents, keep_other_categories, mark_categories
 from shelfpress.operators.chunks import assign_chunks, cut_into_chunks
 from shelfpress.operators.extract import extract, first_text
 from shelfpress.operators.images import images_for, photos_with_images
@@ -183,13 +183,20 @@ def publish_capped_documents(
     return documents.drop("folder")
 
 
-def update_publication(old: DataFrame, new: DataFrame, tables: Tables, folder: Location) -> DataFrame:
+def update_publication(
+    old: DataFrame, new: DataFrame, tables: Tables, folder: Location, categories: DataFrame | None = None
+) -> DataFrame:
     """Turn a folder that holds the documents of the chunked products ``old`` into those of ``new``.
 
+    Given ``categories``, ``new`` holds only the products of those, and all other categories stay as they are.
+
     Returns the ``action`` taken on every document. Those that no longer exist are listed in ``withdrawn``.
     They are also removed if this run made the folder; from a folder that a caller names, they never are.
     """
-    changes, action = write_table(compare_documents(old, new), folder / "changes"), F.col("action")
+    compared = compare_documents(old, new)
+    if categories is not None:
+        compared = keep_other_categories(materialize(compared), categories)
+    changes, action = write_table(compared, folder / "changes"), F.col("action")
     due = new.join(changes.where(action.isin("created", "rewritten")), DOCUMENT_KEY, "left_semi")
     write_documents(materialize(due), tables, folder)
     gone = changes.where(action == "deleted").select(_document_path().alias("path"))
@@ -205,6 +212,7 @@ def republish_changed_documents(
     """Bring a publication of the stored products up to date with a new collection, rewriting only what changed.
 
     The stored products are published first, unless the folder already holds them. See ``update_publication``.
+    Each category is chunked on its own, so one that the collection does not replace needs no new chunks.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "republish_changed_documents")
     stored = tables["stored_products"]
@@ -216,12 +224,12 @@ def republish_changed_documents(
             (folder / "_started").write_note(str(data_dir))
         return chunked
 
-    def new_edition() -> DataFrame:
+    def new_edition() -> tuple[DataFrame, DataFrame]:
         collection = collect(tables, markup=markup)
-        kept = mark_categories(stored, collection.categories).where(~F.col("selected"))
-        return chunk_products(kept.unionByName(collection.products, allowMissingColumns=True))
+        return chunk_products(collection.products), collection.categories
 
-    return update_publication(*together(spark, old_edition, new_edition), tables, folder)
+    old, (new, categories) = together(spark, old_edition, new_edition)
+    return update_publication(old, new, tables, folder, categories)
 
 
 def balanced_chunks(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
