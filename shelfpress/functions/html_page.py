Spare sound markup the bookkeeping that repairs need

Symptom: stream_product_pages took 2,697 CPU seconds per GB at 10 times sf0.1, of which 2,258 in Python.
Evidence: Building a page's tree was four fifths of reading it. Every tag was a token of its own, went through the repair steps for broken markup, and was then visited again to list it.
Fix: Give sound markup a direct path: an element of plain text is one token and is never opened, nodes are appended in place, and the tree is walked only if a repair moved something. The trees are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 982 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 84 -> 54 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6499 -> 3801 s, shuffle 1.45 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 261 -> 162 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 1570 -> 1032 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 108 -> 56 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -55,16 +55,27 @@ _END_CLOSES = {
 # The pieces of the syntax, in the dialect that Python and Java share. None of them backtracks.
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 # All up to the ">" that ends a tag; one inside a quoted value does not.
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
 # Text, including any "<" that opens nothing.
-_TEXT = r"(?:[^<]+|<(?![a-z!?]|/.))++"
+_LESS_THAN = r"<(?![a-z!?]|/.)"
+_TEXT = rf"(?:[^<]+|{_LESS_THAN})++"
+_TEXT_IF_ANY = rf"[^<]*+(?:{_LESS_THAN}[^<]*+)*+"
 # A comment, or what browsers treat like one: a doctype, "<?...>" or an end tag without a name.
 _COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 _NAME = r"[a-z][^\s/>]*+"
 # A text-only element: its name, which must be group 2 of the whole pattern, and its content.
 _RAW = rf"<({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}>((?:[^<]+|<(?!/\2[\s/>]))*+)[^>]*+>?"
-# A token is a comment, a text-only element or a tag, together with the text after it.
-_TOKEN = re.compile(rf"(?:({_COMMENT})|{_RAW}|<(/?)({_NAME})({_ATTRIBUTES})(>?)|^)({_TEXT})?", _FLAGS)
+# A token is one of these, together with the text after it.
+_MARKUP = (
+    rf"</({_NAME}){_ATTRIBUTES}>",
+    _RAW,
+    # A start tag, with the element's content and its end tag if only text lies between the two.
+    rf"<(?P<tag>{_NAME})({_ATTRIBUTES})>(?:([^<]*+)(</(?P=tag)>)|)",
+    rf"({_COMMENT})",
+    # Tags that the end of the page cuts off.
+    rf"</({_NAME}){_ATTRIBUTES}|<{_NAME}{_ATTRIBUTES}",
+)
+_TOKEN = re.compile(rf"(?:{'|'.join(_MARKUP)}|^)({_TEXT_IF_ANY})", _FLAGS)
 _START_TAG = re.compile(rf"<({_NAME})({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX][0-9a-fA-F]+;?|([0-9A-Za-z]+[;=]?))")
@@ -136,6 +147,8 @@ class Element:
                 pending += node.nodes[::-1]
 
     def text(self) -> str:
+        if len(self.nodes) == 1 and isinstance(self.nodes[0], str):
+            return self.nodes[0]
         return "".join([node for node in self.descendants() if isinstance(node, str)])
 
 
@@ -144,11 +157,14 @@ class _OpenElements:
 
     Two numbers rise along the stack, so it is never searched step by step: ``level`` counts the special elements so
     far, and formatting up to the rank ``reach`` needs no reopening. ``levels`` has those of each tag's open elements.
+
+    ``elements`` lists them as they are added, which is document order unless a repair has ``moved`` some.
     """
 
     def __init__(self, root: Element) -> None:
         root.level, root.reach = 1, 0
         self.stack, self.levels, self.unended = [root], defaultdict(lambda: [0]), []
+        self.elements, self.moved = [], False
         # For the page and each open cell, its formatting by tag, and by tag and attributes.
         self._named, self._ranks = [defaultdict(list)], count(1)
 
@@ -158,8 +174,12 @@ class _OpenElements:
     def push(self, element: Element, at: int = 0) -> None:
         below, tag = self.stack[at - 1], element.tag
         element.level, element.reach = below.level + (tag in _SPECIAL), element.rank or below.reach
-        self.stack.insert(at or len(self.stack), element)
-        insort(self.levels[tag], element.level)
+        if at:
+            self.stack.insert(at, element)
+            insort(self.levels[tag], element.level)
+        else:
+            self.stack.append(element)
+            self.levels[tag].append(element.level)
         if tag in _CELLS:
             self._named.append(defaultdict(list))
             element.reach = next(self._ranks)
@@ -176,6 +196,8 @@ class _OpenElements:
             self.pop()
 
     def close(self, ended: Collection[str], shields: Collection[str]) -> bool:
+        if (innermost := self.stack[-1].tag) in shields and innermost not in ended:
+            return False
         level = max([self.levels[tag][-1] for tag in ended])
         if closes := level > 0 and all(self.levels[tag][-1] <= level for tag in shields):
             self.return_to(ended)
@@ -187,13 +209,70 @@ class _OpenElements:
         if stray := self.stack[at].tag in _GRID and not fits_table:
             at = bisect_left(self.stack, self.levels["table"][-1], key=_LEVEL) - 1
         place = len(nodes := self.stack[at].nodes) - stray
-        if place and isinstance(node, str) and isinstance(nodes[place - 1], str):
+        if isinstance(node, Element):
+            self.elements.append(node)
+            self.moved |= stray
+        elif place and isinstance(node, str) and isinstance(nodes[place - 1], str):
             # Once out of the list, a text can grow without being copied.
             node, ending = nodes.pop(place := place - 1), node
             node += ending
         nodes.insert(place, node)
         return node
 
+    def add_text(self, text: str) -> None:
+        parent, decoded = self.stack[-1], _decode(text) if "&" in text else text
+        if parent.tag in _GRID or self.unended or (parent.nodes and isinstance(parent.nodes[-1], str)):
+            padding = parent.tag in _GRID and not _WORD.search(text)
+            if self.unended and not padding:
+                self.reopen_formatting()
+            self.add(decoded, padding)
+        else:
+            parent.nodes.append(decoded)
+
+    def start(self, tag: str, attributes: str) -> Element | None:
+        """Close what a start tag ends and add its element. That is returned, not yet open, if it can hold anything."""
+        stack, levels = self.stack, self.levels
+        if tag in _FRAME:
+            return None
+        if tag in _TABLE_PARTS:
+            if not levels["table"][-1]:
+                return None
+            self.return_to(_GRID if tag in ("td", "th") else _GRID - {tag} if tag == "tr" else {"table"})
+        elif tag in _START_CLOSES:
+            self.close(*_START_CLOSES[tag])
+        elif tag == "a" and self.unended:
+            self.end_formatting(tag)
+        if tag in _BLOCKS and levels["p"][-1]:
+            self.close(*_PARAGRAPH)
+        if tag in _HEADINGS and stack[-1].tag in _HEADINGS:
+            self.pop()
+        if self.unended and tag not in _BLOCKS and tag not in _TABLE_PARTS:
+            self.reopen_formatting()
+        element = Element(tag, attributes)
+        if stack[-1].tag in _GRID:
+            self.add(element, tag in _TABLE_PARTS)
+        else:
+            stack[-1].nodes.append(element)
+            self.elements.append(element)
+        if tag in _VOID or ((tag == "svg" or levels["svg"][-1]) and attributes[-1:] == "/"):
+            return None
+        return element
+
+    def open(self, element: Element) -> None:
+        if element.tag in _FORMATTING:
+            self.start_formatting(element)
+        self.push(element)
+
+    def end(self, tag: str) -> None:
+        if tag in _FORMATTING:
+            self.end_formatting(tag)
+        elif tag == self.stack[-1].tag:
+            self.pop()
+        elif tag in _FRAME or (tag in _TABLE_PARTS and not self.levels["table"][-1]):
+            pass
+        elif not self.close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
+            self.add(Element(tag))
+
     def reopen_formatting(self) -> None:
         if self.unended[-1].rank > (reach := self.stack[-1].reach):
             self.push(self.add(self.unended[-1].copy(len(self.unended) - self._n_up_to(reach))))
@@ -203,6 +282,7 @@ class _OpenElements:
         if (at := bisect_left(self.stack, entry.rank, key=_REACH)) == len(self.stack):
             return at
         if (nest := self.stack[at]).reach > entry.rank:
+            self.moved = True
             inner = self.pop(at).copy(self._n_up_to(nest.reach) - self._n_up_to(entry.rank))
             inner.nodes, nest.nodes, nest.n_copies = nest.nodes, [inner], nest.n_copies - inner.n_copies
             nest.tag, nest.attributes, nest.rank = entry.tag, entry.attributes, entry.rank
@@ -241,6 +321,7 @@ class _OpenElements:
 
     def _adopt(self, entry: Element, at: int, block: Element) -> None:
         """The standard's adoption: a block that is still open moves out of the element and gets a copy of it inside."""
+        self.moved = True
         passed = slice(self._n_up_to(entry.rank) - 1, self._n_up_to(block.reach))
         near = {each: self._locate(each) for each in self.unended[passed][1:][-3:]}
         top, ranks = self.stack.index(block, at), [each.rank for each in self.unended[passed]]
@@ -261,48 +342,33 @@ class _OpenElements:
 def _tree_elements(html: str) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
     tree = _OpenElements(root := Element(""))
-    stack, levels, unended = tree.stack, tree.levels, tree.unended
-    for comment, raw_tag, raw_text, is_end, tag, attributes, whole, text in _TOKEN.findall(html):
-        tag = tag.lower()
-        if is_end and tag in _FORMATTING:
-            tree.end_formatting(tag)
-        elif is_end and tag == stack[-1].tag:
-            tree.pop()
-        elif comment:
-            tree.add(None, fits_table=True)
+    for ended, raw_tag, raw_text, tag, attributes, content, own_end, comment, cut_end, text in _TOKEN.findall(html):
+        if ended:
+            tree.end(ended.lower())
+        elif tag:
+            element = tree.start(tag := tag.lower(), attributes)
+            if element and own_end and not tree.unended and tag not in _GRID:
+                # Such an element leaves nothing to repair, so it need not be opened and ended.
+                if content:
+                    element.nodes.append(_decode(content) if "&" in content else content)
+            else:
+                if element:
+                    tree.open(element)
+                if content:
+                    tree.add_text(content)
+                if own_end:
+                    tree.end(tag)
         elif raw_tag:
             element = tree.add(Element(tag := raw_tag.lower()), tag in ("script", "style", "template"))
             if raw_text and tag != "template":
                 element.nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
-        elif not whole or tag in _FRAME or (tag in _TABLE_PARTS and not levels["table"][-1]):
-            pass
-        elif is_end:
-            if not tree.close(*_END_CLOSES.get(tag, ({tag}, _SPECIAL))) and tag in ("br", "p"):
-                tree.add(Element(tag))
-        else:
-            if tag in _TABLE_PARTS:
-                tree.return_to(_GRID if tag in ("td", "th") else _GRID - {tag} if tag == "tr" else {"table"})
-            elif tag in _START_CLOSES:
-                tree.close(*_START_CLOSES[tag])
-            elif tag == "a" and unended:
-                tree.end_formatting(tag)
-            if tag in _BLOCKS and levels["p"][-1]:
-                tree.close(*_PARAGRAPH)
-            if tag in _HEADINGS and stack[-1].tag in _HEADINGS:
-                tree.pop()
-            if unended and tag not in _BLOCKS and tag not in _TABLE_PARTS:
-                tree.reopen_formatting()
-            element = tree.add(Element(tag, attributes), tag in _TABLE_PARTS)
-            if tag not in _VOID and not (attributes[-1:] == "/" and (tag == "svg" or levels["svg"][-1])):
-                if tag in _FORMATTING:
-                    tree.start_formatting(element)
-                tree.push(element)
+        elif comment:
+            tree.add(None, fits_table=True)
+        elif cut_end.lower() in _FORMATTING:
+            tree.end_formatting(cut_end.lower())
         if text:
-            padding = stack[-1].tag in _GRID and not _WORD.search(text)
-            if unended and not padding:
-                tree.reopen_formatting()
-            tree.add(_decode(text) if "&" in text else text, padding)
-    return [node for node in root.descendants() if isinstance(node, Element)]
+            tree.add_text(text)
+    return [node for node in root.descendants() if isinstance(node, Element)] if tree.moved else tree.elements
 
 
 class Page:
