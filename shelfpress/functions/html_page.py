Build no tree for a streamed page that cannot show an article

Symptom: stream_product_pages built the tree and read every field of listings and galleries too, although it only records that they have no article.
Evidence: About half of the profiled pages had no article line, and splitting a page into tags costs only a third of building its tree.
Fix: Look through the tags for a list item that may hold an article label or code, and build the tree only then. With a custom article pattern or recovered articles, every page is still read whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1284 -> 982 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 84 -> 54 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6499 -> 3801 s, shuffle 1.45 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 261 -> 162 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 1570 -> 1032 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 108 -> 56 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -33,6 +33,7 @@ _BLOCKS = _HEADINGS | frozenset(
 _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | {"button", "noscript", "select"}
 _FRAME = frozenset("html head body".split())
 _TEXT_ONLY = "iframe|noembed|noframes|script|style|template|textarea|title|xmp"
+_DECODED = frozenset("textarea title".split())
 
 # What a tag closes: (the open elements that it ends, the open elements that shield them from it).
 _PARAGRAPH = ({"p"}, _SCOPE | {"button"})
@@ -339,10 +340,35 @@ class _OpenElements:
             each.level, each.reach = below.level + (each is block), each.rank or below.reach
 
 
-def _tree_elements(html: str) -> list[Element]:
+def _item_beginnings(tokens: list[tuple[str, ...]]) -> str:
+    """The first text within each ``li``, end to end, found without a tree. A text may run on but is never cut short.
+
+    End tags may be ignored, so that the texts around them join. Only a tag that is sure to start an element ends one.
+    """
+    texts, wanted, begun = [], False, False
+    for _, raw_tag, raw_text, tag, _, content, _, _, _, text in tokens:
+        if tag := (tag or raw_tag).lower():
+            if tag == "li":
+                wanted, begun = True, False
+            elif begun and tag not in _FRAME and tag not in _TABLE_PARTS:
+                wanted = begun = False
+        if wanted and (raw_text or content or text):
+            texts += [_decode(raw_text) if tag in _DECODED else raw_text, _decode(content), _decode(text)]
+            begun = True
+    return "".join(texts)
+
+
+def _items_may_show(tokens: list[tuple[str, ...]], signs: Collection[str]) -> bool:
+    """False only if no sign is in the first text of any ``li``. Items of plain text are quick to try first."""
+    pattern = "|".join(signs)
+    plain_items = "".join([content for _, _, _, tag, _, content, _, _, _, _ in tokens if tag == "li"])
+    return bool(re.search(pattern, plain_items) or re.search(pattern, _item_beginnings(tokens)))
+
+
+def _tree_elements(tokens: list[tuple[str, ...]]) -> list[Element]:
     """All elements in document order, each holding its child nodes."""
     tree = _OpenElements(root := Element(""))
-    for ended, raw_tag, raw_text, tag, attributes, content, own_end, comment, cut_end, text in _TOKEN.findall(html):
+    for ended, raw_tag, raw_text, tag, attributes, content, own_end, comment, cut_end, text in tokens:
         if ended:
             tree.end(ended.lower())
         elif tag:
@@ -361,7 +387,7 @@ def _tree_elements(html: str) -> list[Element]:
         elif raw_tag:
             element = tree.add(Element(tag := raw_tag.lower()), tag in ("script", "style", "template"))
             if raw_text and tag != "template":
-                element.nodes.append(_decode(raw_text) if tag in ("textarea", "title") else raw_text)
+                element.nodes.append(_decode(raw_text) if tag in _DECODED else raw_text)
         elif comment:
             tree.add(None, fits_table=True)
         elif cut_end.lower() in _FORMATTING:
@@ -372,14 +398,19 @@ def _tree_elements(html: str) -> list[Element]:
 
 
 class Page:
-    """The elements of one page. A page that was reduced to some of its ``start_tags`` has no structure."""
+    """The elements of one page. A page that was reduced to some of its ``start_tags`` has no structure.
+
+    ``item_signs`` are patterns without anchors or lookarounds. If there are any, and none is found in the first text
+    of any ``li``, the page may be left without elements, which spares building its tree.
+    """
 
-    def __init__(self, html: str, start_tags: bool = False) -> None:
+    def __init__(self, html: str, start_tags: bool = False, item_signs: Collection[str] = ()) -> None:
         html = html.replace("\r\n", "\n").replace("\r", "\n")
         if start_tags:
             self._elements = [Element(tag.lower(), attributes) for tag, attributes in _START_TAG.findall(html)]
         else:
-            self._elements = _tree_elements(html)
+            tokens = _TOKEN.findall(html)
+            self._elements = _tree_elements(tokens) if not item_signs or _items_may_show(tokens, item_signs) else []
 
     def select(self, selector: Selector) -> Iterator[Element]:
         """The matching elements in document order. Attributes that many copies share are judged once."""

@@ -44,12 +44,13 @@ class Field:
     start_tags: Selector | None = None
 
 
-def extract(pages: DataFrame, **fields: Field) -> DataFrame:
+def extract(pages: DataFrame, item_signs: Sequence[str] = (), **fields: Field) -> DataFrame:
     """Replace the ``html`` column by one column per field. Null markup reads as an empty page.
 
     All fields share one reading of a page. Pages arrive in small batches (see ``use_small_batches``) and are answered
     in smaller slices, so a task's memory does not grow with its partition. Equal pages within a slice are read once. If
     the fields ask only about start tags, a native expression finds those first and the rest never reaches Python.
+    Given ``item_signs``, a page whose list items show none of them may read as an empty one (see ``Page``).
     """
     use_small_batches(pages.sparkSession)
     kept = pages.drop("html").schema
@@ -60,7 +61,7 @@ def extract(pages: DataFrame, **fields: Field) -> DataFrame:
     only_tags = all(selectors)
 
     def read_page(markup: pa.Scalar) -> list:
-        page = Page(markup.as_py().decode("utf-8", "replace"), start_tags=only_tags)
+        page = Page(markup.as_py().decode("utf-8", "replace"), start_tags=only_tags, item_signs=item_signs)
         return [read(page) for read in readers]
 
     def read_slice(some: pa.RecordBatch) -> pa.RecordBatch:

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfpress.functions.text import MISSING, or_missing
 from shelfpress.operators import extract as X
-from shelfpress.settings import ARTICLE_CODE, Markup, Selector
+from shelfpress.settings import ARTICLE_CODE, ARTICLE_SIGNS, Markup, Selector
 
 PAGE_FIELDS = ("article", "title", "subtitle", "more_details", "materials", "photos", "photo_src_missing")
 
 
-def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, markup: Markup = Markup()) -> DataFrame:
+def read_product_pages(
+    pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, markup: Markup = Markup(), only_articles: bool = False
+) -> DataFrame:
     """Replace ``html`` by the chosen ``PAGE_FIELDS``, all ``pictures``, or ``recovered`` (see ``recovered_article``).
 
-    A page without an article line has a null article. Other missing fields are ``--``.
+    A page without an article line has a null article. Other missing fields are ``--``. A caller that wants
+    ``only_articles`` still gets a row for such a page, but its other fields may be left unread.
     """
     parts = {
         "_title": X.first_text(markup.title),
@@ -53,7 +56,13 @@ def read_product_pages(pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, ma
         "photo_src_missing": lambda: F.exists(part("_sources"), F.isnull),
     }
     columns = {field: rules[field]() for field in fields}
-    return X.extract(pages, **needed).withColumns(columns).drop(*needed)
+    signs = _article_signs(markup) if only_articles else ()
+    return X.extract(pages, signs, **needed).withColumns(columns).drop(*needed)
+
+
+def _article_signs(markup: Markup) -> Sequence[str]:
+    """What a page with an article shows in a list item. Nothing is known of other patterns or of recovered articles."""
+    return ARTICLE_SIGNS if markup.article_pattern == Markup().article_pattern and not markup.recover_articles else ()
 
 
 def _element_texts(nodes: Column) -> Column:

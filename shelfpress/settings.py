@@ -10,6 +10,8 @@ ALL_SITES = "all"
 # An article line either carries a label or holds a code shaped like AAA-BBB-CCC/DDD.
 ARTICLE_LABEL = r"R[eé]f"
 ARTICLE_CODE = r"(?<![A-Z0-9])(?:[A-Z0-9]{3,}-){2}[A-Z0-9]{3,}/[A-Z0-9]{3,}"
+# So every such line holds one of these, which are quick to search for.
+ARTICLE_SIGNS = (ARTICLE_LABEL, r"/[A-Z0-9]{3}")
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def stream_product_pages(
     capture = ["site", "page_id", "fetched_at"]
     fields = ["article", "title", "subtitle", "more_details", "materials", "photos"]
     captures = Tables(spark, data_dir).stream("captured_pages", pace.files_per_batch, on_all_cores=True)
-    pages = read_product_pages(captures.where(F.isnotnull("html")).drop("status"), fields, markup)
+    pages = read_product_pages(captures.where(F.isnotnull("html")).drop("status"), fields, markup, only_articles=True)
     current = newest(pages, ["url"], "page_id", [*capture, *fields])
     folder = output_folder(spark, output, "stream_product_pages")
     products = maintain_table(current, folder, pace, "products", ["url"], deleted=F.isnull("article"))

@@ -17,13 +17,13 @@ from pyspark.errors import StreamingQueryException
 
 from shelfpress.schemas import INPUT_TABLES
 from shelfpress.session import together
-from shelfpress.settings import Pace
+from shelfpress.settings import Markup, Pace
 from shelfpress.sinks.keyed_table import KeyedTable, read_table
 from shelfpress.streaming.pages import stream_fetch_health, stream_new_links, stream_product_pages
 from shelfpress.streaming.publish import stream_publish_catalog
 from shelfpress.streaming.responses import stream_category_hits, stream_hit_detail_match, stream_translation_table
 from shelfpress.streaming.sessions import stream_crawl_sessions
-from tests.builders import HTML_HEADER, at, hit, product_page, search_body
+from tests.builders import HTML_HEADER, at, hit, product_page, search_body, tabs
 from tests.helpers import assert_same_rows, files_in, rows_of, stop
 
 
@@ -107,6 +107,33 @@ def test_a_late_capture_does_not_bring_a_removed_product_back(spark, crawl, tmp_
         assert stream_product_pages(spark, crawl.write(), tmp_path / "out").count() == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        (Markup(), {"split": "Réf. 1", "code": "AAA-BBB-CCC/DDD M", None: "Ref. 2"}),
+        (Markup(article_pattern="^SKU"), {"sku": "SKU 7"}),
+        (
+            Markup(recover_articles=True),
+            {"split": "Réf. 1", "code": "AAA-BBB-CCC/DDD M", None: "Ref. 2", "sku": "SKU 7"},
+        ),
+    ],
+)
+def test_the_live_products_have_every_article_however_it_is_written(markup, expected, spark, crawl):
+    pages = {
+        "split": "<li><b>R</span>&eacute;f. 1",
+        "code": "<li>AAA-BBB-CCC/DDD M",
+        "sku": tabs("<ul><li>Lined<li>SKU 7<li>end</ul>"),
+        None: product_page("Coat", "Ref. 2"),
+        "empty": "",
+        "failed": None,
+    }
+    for url, page in pages.items():
+        crawl.page(url, page)
+        crawl.repeat_last("captured_pages")
+    products = stream_product_pages(spark, crawl.write(), markup=markup).select("url", "article").collect()
+    assert dict(products) == expected and len(products) == len(expected)
+
+
 def test_a_late_capture_joins_two_sessions(spark, crawl, tmp_path):
     for minutes in (10, 70):
         crawl.page("p", "", at(minutes))
